@@ -39,6 +39,12 @@ def approx_place_story_counts(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.story_counts(inputs.articles, inputs.scores())
 
 
+def enrichment_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """For each section, how many articles survive each stage of enrichment."""
+    inputs = Inputs(spark, folder)
+    return coverage.enrichment_yield(inputs.articles, inputs.gazetteer)
+
+
 def place_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of places that share articles, and how much more often than by chance."""
     return network.cooccurrence(network.place_sets(Inputs(spark, folder).scores()))

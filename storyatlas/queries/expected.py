@@ -15,19 +15,25 @@ def step_names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
 
 
-def with_steps(statement: str) -> str:
-    """Make a statement self-contained by putting the files that it reads into a ``WITH`` clause."""
+def steps_of(statement: str) -> dict[str, str]:
+    """The files that a statement reads, directly or not, each after those that it reads itself."""
     known, steps = set(step_names()), {}
 
-    def add_steps_of(sql: str) -> None:
+    def visit(sql: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
             if name in known and name not in steps:
                 body = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-                add_steps_of(body)
-                steps[name] = f"{name} AS MATERIALIZED (\n{body})"
+                visit(body)
+                steps[name] = body
+
+    visit(statement)
+    return steps
 
-    add_steps_of(statement)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM ({statement})"
+
+def with_steps(statement: str) -> str:
+    """Make a statement self-contained by putting the files that it reads into a ``WITH`` clause."""
+    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in steps_of(statement).items())
+    return f"WITH {steps}\nSELECT * FROM ({statement})"
 
 
 def expected_sql(name: str) -> str:

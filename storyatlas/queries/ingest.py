@@ -58,7 +58,8 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages_to_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The articles of the recorded feed, read as a batch."""
-    return ingest.feed_articles(Inputs(spark, folder).deliveries)
+    articles = ingest.feed_articles(Inputs(spark, folder).deliveries)
+    return articles.select("message_id", "record_no", "sent_at", *scraped_csv.ARTICLE_COLUMNS)
 
 
 def publish_archive(spark: SparkSession, folder: str) -> DataFrame:
