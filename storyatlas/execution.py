@@ -53,10 +53,14 @@ def total_bytes() -> Column:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Materialize and measure ``frame``, and hint a broadcast only if it is within the limit."""
-    frame = materialize(frame)
+    """Measure a materialized join side. It is broadcast if it is within the limit, and shuffled otherwise."""
     size = frame.agg(total_bytes()).first()[0]
-    return F.broadcast(frame) if size <= broadcast_limit(frame.sparkSession) else frame
+    return F.broadcast(frame) if size <= broadcast_limit(frame.sparkSession) else unbounded(frame)
+
+
+def unbounded(frame: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that Spark never broadcasts it on an estimate."""
+    return frame.hint("merge")
 
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,8 @@
 """English date phrases: how they are written and which day each one means."""
 
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ class DateForm:
     day: str
 
 
+@dataclass(frozen=True)
+class DateGrammar:
+    """Date forms, of which the first that fits wins, and all the words that can open one of their phrases."""
+
+    forms: tuple[DateForm, ...]
+    first_words: tuple[str, ...]
+
+
 def _part(pattern: str) -> str:
     return f"regexp_extract(wording, '{pattern}', 0)"
 
@@ -69,8 +79,7 @@ _direction = "IF(wording LIKE 'last%', -1, 1)"
 _count = f"""int(CASE WHEN wording RLIKE '[0-9]' THEN int({_part("[0-9]+")}) WHEN wording LIKE '%couple%' THEN 2
     ELSE greatest(1, {_position(_part(f"(?:{'|'.join(NUMBER_WORDS)})(?= )"), NUMBER_WORDS)}) END)"""
 
-# The unambiguous forms. Where several fit at one place, the first listed wins.
-STANDARD_FORMS = (
+_STANDARD_FORMS = (
     DateForm("full", f"{_MONTH} {_DAY},? {_YEAR}|{_DAY} {_MONTH},? {_YEAR}", _calendar_day(_year, _month, _day)),
     DateForm("full", f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}", "try_cast(wording AS date)"),
     DateForm("month_year", f"{_MONTH},? {_YEAR}", _calendar_day(_year, _month, "1")),
@@ -90,8 +99,13 @@ STANDARD_FORMS = (
     DateForm("year", f"in {_YEAR}(?!-)", _calendar_day(_year, "1", "1")),
 )
 
+# The wordings that leave no doubt.
+STANDARD_GRAMMAR = DateGrammar(
+    _STANDARD_FORMS, (*MONTHS, *WEEKDAYS, *NUMBER_WORDS, "today", "yesterday", "tomorrow", "last", "next", "in")
+)
+
 
-def free_forms(day_first: bool = True, fiscal_start_month: int = 7) -> tuple[DateForm, ...]:
+def free_grammar(day_first: bool = True, fiscal_start_month: int = 7) -> DateGrammar:
     """The standard forms plus wordings that take a convention to resolve. A period means its first day.
 
     Args:
@@ -107,7 +121,7 @@ def free_forms(day_first: bool = True, fiscal_start_month: int = 7) -> tuple[Dat
     quarter = f"coalesce(try_cast({_part('(?<=q)[1-4]')} AS int), {_position(_part('|'.join(ordinals)), ordinals)})"
     days_ahead = f"int(pmod({_position(_part(_WEEKDAY), WEEKDAYS)} - 1 - weekday(publication_date), 7))"
     no_number_follows = "(?!,? [0-9])"
-    return (
+    forms = (
         DateForm(
             "numeric",
             "|".join(f"[0-9]{{1,2}}{mark}[0-9]{{1,2}}{mark}{_YEAR}" for mark in ("/", "[.]", "-")),
@@ -169,20 +183,37 @@ def free_forms(day_first: bool = True, fiscal_start_month: int = 7) -> tuple[Dat
         DateForm("ago", f"{_ANY_COUNT} {_ANY_UNIT}s? (?:ago|back)", _moved(f"-{_count}")),
         DateForm("ahead", f"in {_ANY_COUNT} {_ANY_UNIT}s?|{_ANY_COUNT} {_ANY_UNIT}s? from now", _moved(_count)),
         DateForm("year", f"(?:since|until|by|during) {_YEAR}(?![/-])", _calendar_day(_year, "1", "1")),
-        *STANDARD_FORMS,
     )
+    first_words = "a by day during early financial fiscal for from late mid on since this tonight until".split()
+    abbreviations = [*(f"fy{digit}" for digit in " 0123456789"), "q1", "q2", "q3", "q4"]
+    return DateGrammar(
+        (*forms, *_STANDARD_FORMS), (*first_words, *ordinals, *abbreviations, *STANDARD_GRAMMAR.first_words)
+    )
+
 
+def phrase_pattern(grammar: DateGrammar) -> str:
+    """A regular expression whose second group is a phrase, in any ASCII case, that adjoins no word character.
 
-def phrase_pattern(forms: tuple[DateForm, ...]) -> str:
-    """A regular expression for any of the forms, in any ASCII case, not adjoining a word character."""
-    alternatives = "|".join(form.pattern for form in forms)
+    The first group is the character before it, so the text must be given a leading space. Most words
+    are turned away by their first three letters, which makes the scan three times as fast.
+    """
+    openings = sorted({f"{word} "[:3] for word in grammar.first_words})
+    letters = "".join(f"[{''.join(sorted(set(column)))}]" for column in zip(*openings))
+    by_initial = (f"{initial}(?:{'|'.join(o[1:] for o in group)})" for initial, group in groupby(openings, itemgetter(0)))
+    may_open = f"(?=[0-9]|(?={letters})(?:{'|'.join(by_initial)}))"
     # Java looks behind by whole code points only if the pattern holds a character beyond U+FFFF.
-    return rf"(?<![\p{{L}}\p{{N}}_{chr(0x10000)}])(?i:{alternatives})(?!{WORD_CHARACTER})"
+    after_no_word = rf"(?<![\p{{L}}\p{{N}}_{chr(0x10000)}])"
+    forms = "|".join(form.pattern for form in grammar.forms)
+    return rf"(?i)(\W){may_open}{after_no_word}({forms})(?!{WORD_CHARACTER})"
 
 
-def form_number(wording: Column, forms: tuple[DateForm, ...]) -> Column:
-    """The index of the first form that the lower-case phrase fits."""
-    return F.coalesce(*(F.when(wording.rlike(f"^(?:{form.pattern})$"), index) for index, form in enumerate(forms)))
+def reading(grammar: DateGrammar) -> str:
+    """Spark SQL for the ``kind`` and ``day`` of the lower-case ``wording``, by the first form that it fits."""
+    cases = (
+        f"WHEN wording RLIKE '^(?:{form.pattern})$' THEN named_struct('kind', '{form.kind}', 'day', {form.day})"
+        for form in grammar.forms
+    )
+    return f"CASE {' '.join(cases)} END"
 
 
 def exact_date(value: Column | str) -> Column:

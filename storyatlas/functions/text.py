@@ -1,5 +1,7 @@
 """Words, segments, footers and datelines of newspaper text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,11 +57,12 @@ def topic_words(text: Column | str) -> Column:
     return F.filter(pieces, lambda piece: ~piece.isin("", *COMMON_WORDS))
 
 
-def terms(text: Column | str) -> Column:
-    """The runs of two or more word characters within :func:`topic_words`, found in a single scan."""
-    common_word = f"(?<!{NOT_WHITE_SPACE})(?:{'|'.join(COMMON_WORDS)})(?!{NOT_WHITE_SPACE})"
-    pattern = f"{common_word}|({WORD_CHARACTER}{WORD_CHARACTER}+)"
-    return F.array_remove(F.regexp_extract_all(F.lower(without_soft_hyphens(text)), F.lit(pattern), 1), "")
+def terms(text: Column | str, common_words: Iterable[str] = COMMON_WORDS) -> Column:
+    """The runs of two or more word characters within :func:`topic_words`, without cutting those out first."""
+    lowered = F.lower(without_soft_hyphens(text))
+    if standing_alone := "|".join(f"{word}(?<!{NOT_WHITE_SPACE}{word})(?!{NOT_WHITE_SPACE})" for word in common_words):
+        lowered = F.regexp_replace(lowered, standing_alone, "")
+    return F.regexp_extract_all(lowered, F.lit(f"{WORD_CHARACTER}{WORD_CHARACTER}+"), 0)
 
 
 def without_footer(text: Column | str) -> Column:

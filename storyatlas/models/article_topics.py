@@ -126,7 +126,8 @@ def per_article_topics(articles: DataFrame, lexicon: Lexicon, topics: int = 3, t
                 yield pa.record_batch([matrices.articles.ids, *picked], names)
 
     pieces = F.split(text.without_footer("detail"), r"(?<=[.?\n])")
-    sentences = articles.select("article_id", F.transform(pieces, lambda piece: text.terms(piece)).alias("sentences"))
+    words = F.transform(pieces, lambda piece: text.terms(piece, lexicon.unlisted(text.COMMON_WORDS)))
+    sentences = articles.select("article_id", words.alias("sentences"))
     content = f"transform(sentences, words -> filter(words, word -> NOT {lexicon.is_stop_word('word')}))"
     id_type = articles.schema["article_id"].dataType.simpleString()
     return (

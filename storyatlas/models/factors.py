@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks
+from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks, unbounded
 from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, unpack
 from storyatlas.models.solvers import Solver
 
@@ -120,11 +120,11 @@ class TableFactors(Factors):
 
         needed = (
             blocks.selectExpr("block_id", "posexplode(terms) AS (position, term)")
-            .join(self._table.hint("merge"), "term")
+            .join(unbounded(self._table), "term")
             .groupBy("block_id")
             .agg(F.expr("sort_array(collect_list(struct(position, factors))).factors AS factors"))
         )
-        return blocks.join(needed.hint("merge"), "block_id").mapInArrow(apply, schema)
+        return blocks.join(unbounded(needed), "block_id").mapInArrow(apply, schema)
 
     def advance(self, blocks: DataFrame, pass_no: int) -> tuple[Factors, np.ndarray]:
         solver, summary = self.solver, self.summary
@@ -153,7 +153,7 @@ class TableFactors(Factors):
         )
         total_rows = sums.where("total_no >= 0").select("total_no", "sums").collect()
         totals = np.column_stack([row.sums for row in sorted(total_rows)])
-        updated = self._table.join(sums.hint("merge"), "term").mapInArrow(update, "term string, factors array<double>")
+        updated = self._table.join(unbounded(sums), "term").mapInArrow(update, "term string, factors array<double>")
         return TableFactors(solver, updated), totals
 
 

@@ -6,7 +6,7 @@ from storyatlas.models.topics import TopicModel
 from storyatlas.operators.terms import Vocabulary
 from storyatlas.sources.store import Dataset, Store
 
-CORPUS = Dataset("corpus", "articles bigint")
+CORPUS = Dataset("corpus", "articles bigint, uses bigint, size bigint")
 VOCABULARY = Dataset("vocabulary", "term string, df bigint, idf double")
 MODEL = Dataset("model", "kind string, topics int, seed int, passes int, explained double")
 FACTORS = Dataset("factors", "term string, factors array<double>")
@@ -16,7 +16,7 @@ def _vocabulary_frames(store: Store, vocabulary: Vocabulary) -> dict:
     """Columns that the terms have besides the standard ones are saved with them."""
     return {
         Dataset(VOCABULARY.name, vocabulary.terms.schema.toDDL()): vocabulary.terms,
-        CORPUS: CORPUS.single_row(store.spark, vocabulary.articles),
+        CORPUS: CORPUS.single_row(store.spark, vocabulary.articles, vocabulary.uses, vocabulary.size),
     }
 
 
@@ -30,7 +30,7 @@ def load_vocabulary(store: Store) -> Vocabulary:
     corpus = store.read(CORPUS).first()
     if corpus is None:
         raise FileNotFoundError(f"No vocabulary has been saved in {store.path}.")
-    return Vocabulary(store.read(VOCABULARY), corpus.articles)
+    return Vocabulary(store.read(VOCABULARY), *corpus)
 
 
 def save_topic_model(store: Store, model: TopicModel, vocabulary: Vocabulary) -> None:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import concurrently, ship_with_tasks
+from storyatlas.execution import concurrently, ship_with_tasks, unbounded
 from storyatlas.models.blocks import Block, as_lists, matrix_to_lists, to_blocks
 from storyatlas.models.factors import Factors, hold_factors
 from storyatlas.models.solvers import Lda, Nmf, Solver
@@ -115,4 +115,4 @@ def consensus_topics(corpus: Corpus, topics: int = 3, terms: int = 3, model_topi
         model.article_terms(blocks, topics, terms).withColumnRenamed("terms", f"{model.factors.solver.name}_terms")
         for model in models
     )
-    return lda.join(nmf, "article_id").withColumn("topics", agreed_terms("lda_terms", "nmf_terms"))
+    return lda.join(unbounded(nmf), "article_id").withColumn("topics", agreed_terms("lda_terms", "nmf_terms"))

@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyatlas.execution import unbounded
 from storyatlas.functions import dates, text
-from storyatlas.functions.dates import STANDARD_FORMS, DateForm
+from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar
 
 # The sections of an article in reading order, with the weight of a date that appears in each.
 SECTION_WEIGHTS = {"Header": 10, "Summary": 5, "Details": 2}
@@ -42,18 +43,16 @@ def stack_sections(articles: DataFrame) -> DataFrame:
     )
 
 
-def date_mentions(articles: DataFrame, forms: tuple[DateForm, ...] = STANDARD_FORMS) -> DataFrame:
+def date_mentions(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
     """One row for each date phrase: its section's columns, ``char_offset, phrase, kind`` and ``tag_date``.
 
     ``tag_date`` is null for an impossible day, and for a relative phrase without a publication date.
     """
     # One scan marks the phrases, so that the pieces between marks alternate between gap and phrase.
-    unmarked = F.replace("section_text", F.lit("#"), F.lit("*"))
-    pieces = F.split(F.regexp_replace(unmarked, dates.phrase_pattern(forms), "#$0#"), "#", -1)
+    padded = F.expr("' ' || replace(section_text, '#', '*')")
+    pieces = F.split(F.regexp_replace(padded, dates.phrase_pattern(grammar), "$1#$2#"), "#", -1)
     running_length = """sum(gap + length(phrase)) OVER (
         PARTITION BY article_id, section_order ORDER BY piece_no ROWS UNBOUNDED PRECEDING)"""
-    kinds = ", ".join(repr(form.kind) for form in forms)
-    days = " ".join(f"WHEN {number} THEN {form.day}" for number, form in enumerate(forms))
     return (
         stack_sections(articles.select("article_id", "publication_date", "header", "summary", "detail"))
         .withColumn("pieces", pieces)
@@ -61,19 +60,16 @@ def date_mentions(articles: DataFrame, forms: tuple[DateForm, ...] = STANDARD_FO
         .where("piece_no % 2 = 1")
         .selectExpr("* EXCEPT (section_text, pieces)", "length(pieces[piece_no - 1]) AS gap")
         .repartition("article_id")
-        .selectExpr("*", f"int({running_length}) - length(phrase) AS char_offset", "lower(phrase) AS wording")
-        .withColumn("form", dates.form_number(F.col("wording"), forms))
+        .selectExpr("*", f"int({running_length}) - length(phrase) - 1 AS char_offset", "lower(phrase) AS wording")
         # Exploding one value keeps later filters on the day from resolving the phrase all over again.
-        .selectExpr("*", f"elt(form + 1, {kinds}) AS kind", f"explode(array(CASE form {days} END)) AS day")
-        .selectExpr(
-            "* EXCEPT (piece_no, gap, wording, form, day)", "IF(year(day) BETWEEN 1 AND 9999, day, NULL) AS tag_date"
-        )
+        .selectExpr("*", f"inline(array({dates.reading(grammar)}))")
+        .selectExpr("* EXCEPT (piece_no, gap, wording, day)", "IF(year(day) BETWEEN 1 AND 9999, day, NULL) AS tag_date")
     )
 
 
-def resolved_dates(articles: DataFrame, forms: tuple[DateForm, ...] = STANDARD_FORMS) -> DataFrame:
+def resolved_dates(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
     """The date mentions that mean a real day."""
-    return date_mentions(articles, forms).where("tag_date IS NOT NULL")
+    return date_mentions(articles, grammar).where("tag_date IS NOT NULL")
 
 
 def time_tags(resolved: DataFrame) -> DataFrame:
@@ -107,14 +103,13 @@ def by_position(tags: DataFrame) -> DataFrame:
     return tags.groupBy("article_id").agg(F.expr(f"{HEAVIEST_DAY} AS focus_time"), F.expr("max(weight) AS weight"))
 
 
-def with_focus_time(
-    articles: DataFrame, rule: FocusRule = by_frequency, resolved: DataFrame | None = None
-) -> DataFrame:
-    """Add the rule's columns. An article that names no day gets its publication date as ``focus_time``.
+def focus_times(articles: DataFrame, rule: FocusRule = by_frequency, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
+    """The rule's choice for each article that names a day."""
+    return rule(time_tags(resolved_dates(articles, grammar)))
 
-    Pass ``resolved`` to reuse mentions, or to use those of another set of date forms.
-    """
-    chosen = rule(time_tags(resolved_dates(articles) if resolved is None else resolved))
-    return articles.join(chosen, "article_id", "left").withColumn(
+
+def with_focus_time(articles: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add the columns of :func:`focus_times`. An article that names no day gets its publication date."""
+    return articles.join(unbounded(chosen), "article_id", "left").withColumn(
         "focus_time", F.coalesce("focus_time", "publication_date")
     )

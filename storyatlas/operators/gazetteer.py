@@ -66,8 +66,10 @@ class Gazetteer:
         return self._for_join(self.names.groupBy(F.expr("words[0] AS word")).agg(F.expr("collect_list(name) AS names")))
 
     def first_word_index(self, threshold: int) -> DataFrame:
-        """Each first ``word`` with the smallest name that it starts, indexed for a fuzzy join."""
-        first_words = self.names.groupBy(F.expr("words[0] AS word")).agg(F.expr("min(name) AS first_name"))
+        """Each first ``word`` with its smallest name and the most words that follow it, indexed for a fuzzy join."""
+        first_words = self.names.groupBy(F.expr("words[0] AS word")).agg(
+            F.expr("min(name) AS first_name"), F.expr("max(size(words)) - 1 AS reach")
+        )
         return self._for_join(piece_index(first_words, threshold))
 
     def continuations(self, every_name: bool) -> DataFrame:

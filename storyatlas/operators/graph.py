@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, ship_with_tasks
+from storyatlas.execution import materialize, ship_with_tasks, unbounded
 
 ship_with_tasks(__name__)
 
@@ -100,7 +100,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             state = materialize(state)
         own = [F.expr(f"max({name}) FILTER (WHERE node = target) AS {name}") for name in state.columns[1:]]
         state = (
-            arcs.join(state, "node")
+            arcs.join(unbounded(state), "node")
             .groupBy("target")
             .agg(F.expr("coalesce(sum(try_divide(score * weight, strength)), 0) AS inflow"), *own)
             .selectExpr(

@@ -33,6 +33,10 @@ class Lexicon(ABC):
     def lemma(self, word: str) -> str:
         """The lemma of a lower-case word, or null if it is no listed form."""
 
+    def unlisted(self, words: Iterable[str]) -> list[str]:
+        """Those of the words that may not be stop words."""
+        return list(words)
+
     def base_form(self, spelling: str) -> str:
         """The spelling in lower case, replaced once by its lemma if it has one."""
         return f"coalesce({self.lemma(f'lower({spelling})')}, lower({spelling}))"
@@ -66,8 +70,8 @@ def load_lexicon(stop_words: DataFrame, lemmas: DataFrame | None = None, inline_
 
 
 def _literal(value: str) -> str:
-    """A SQL string constant that needs no escaping."""
-    return f"string(X'{value.encode().hex()}')"
+    """A SQL string constant. Anything but letters and digits is given as bytes, so nothing needs escaping."""
+    return f"'{value}'" if value.isalnum() else f"string(X'{value.encode().hex()}')"
 
 
 class InlineLexicon(Lexicon):
@@ -75,7 +79,7 @@ class InlineLexicon(Lexicon):
 
     def __init__(self, entries: Iterable[tuple[str, str | None]]) -> None:
         entries = set(map(tuple, entries))
-        self._stop_words = ", ".join(sorted(_literal(word) for word, lemma in entries if lemma is None))
+        self._stop_words = sorted(word for word, lemma in entries if lemma is None)
         # Many small maps, because Spark searches a single map from end to end.
         buckets: list[dict[str, str]] = [{} for _ in range(len(entries) // 2 + 1)]
         for _, lemma, form in sorted((len(lemma), lemma, form) for form, lemma in entries if lemma is not None):
@@ -87,7 +91,10 @@ class InlineLexicon(Lexicon):
         return frame.withColumn("lemmas", self._buckets)
 
     def is_stop_word(self, word: str) -> str:
-        return f"({word} IN ({self._stop_words}))" if self._stop_words else "false"
+        return f"({word} IN ({', '.join(map(_literal, self._stop_words))}))" if self._stop_words else "false"
+
+    def unlisted(self, words: Iterable[str]) -> list[str]:
+        return [word for word in words if word not in self._stop_words]
 
     def lemma(self, word: str) -> str:
         return f"lemmas[int(crc32({word}) % {self._bucket_count})][{word}]"

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyatlas.execution import unbounded
 from storyatlas.functions import similarity, text
 from storyatlas.operators.fuzzy_join import fuzzy_join
 from storyatlas.operators.gazetteer import Gazetteer
@@ -68,14 +69,14 @@ def place_candidates(
             look_ahead=look_ahead,
         )
     else:
-        tokens = with_neighbours(tokens, look_ahead).join(headed, "article_id")
+        tokens = with_neighbours(tokens, look_ahead).join(unbounded(headed), "article_id")
     return tokens.where("is_candidate").select("article_id", "seg", "pos", "token", "before", "after", "header")
 
 
 def match_first_words(rows: DataFrame, gazetteer: Gazetteer, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Pair each row's ``token`` with the first words of names that it resembles.
 
-    Adds the ``word``, its ``ratio`` and ``first_name``, the smallest name that starts with it.
+    Adds the ``word``, its ``ratio``, its smallest name as ``first_name``, and the ``reach`` of its longest.
     """
     return fuzzy_join(rows, gazetteer.first_word_index(rules.first_word_ratio), rules.first_word_ratio)
 
@@ -97,17 +98,18 @@ def match_later_words(
         similarity.masks_allow(
             f"get(after_masks, {i})", f"get(masks, {i})", f"get(after_widths, {i}) + get(widths, {i})", threshold
         )
+        + " AND "
+        + similarity.edits_allow(f"get(after, {i})", f"get(later_words, {i})", threshold)
         for i in range(gazetteer.most_words - 1)
     ]
-    ahead = f"slice(after, 1, {gazetteer.most_words - 1})"
     hits = f"""filter(coalesce(later_words, array()), (later, i) -> IF(
         {similarity.edits_allow("get(after, i)", "later", threshold)},
         {similarity.ratio("after[i]", "later")} >= {threshold}, false))"""
     return (
         starts.selectExpr(
             "*",
-            f"transform({ahead}, text -> length(text)) AS after_widths",
-            f"transform({ahead}, text -> {similarity.letter_mask('text')}) AS after_masks",
+            "transform(slice(after, 1, reach), text -> length(text)) AS after_widths",
+            f"transform(slice(after, 1, reach), text -> {similarity.letter_mask('text')}) AS after_masks",
         )
         .join(
             gazetteer.continuations(every_name),
@@ -243,9 +245,9 @@ def article_locations(
 
 def with_focus_location(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Add ``focus_location`` to every article; it is null where no known place is named."""
-    return articles.join(article_locations(articles, gazetteer, rules), "article_id", "left")
+    return articles.join(unbounded(article_locations(articles, gazetteer, rules)), "article_id", "left")
 
 
 def located_articles(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Keep the articles that have a ``focus_location``, and add it."""
-    return articles.join(article_locations(articles, gazetteer, rules), "article_id")
+    return articles.join(unbounded(article_locations(articles, gazetteer, rules)), "article_id")

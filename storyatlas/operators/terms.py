@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_limit, materialize
+from storyatlas.execution import broadcast_limit, materialize, unbounded
 from storyatlas.functions import text
 from storyatlas.operators.lexicon import Lexicon
 from storyatlas.operators.numbering import with_row_index
@@ -15,39 +15,48 @@ _ROW_BYTES = 48
 _ORDINARY_TERM_BYTES = 48
 
 
-def term_bags(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace ``detail`` with ``terms``: the body's terms with repeats, without stop words or the footer."""
-    words = articles.withColumn("detail", text.terms(text.without_footer("detail")))
-    kept = [name for name in articles.columns if name != "detail"]
-    return lexicon.attach(words, "detail").selectExpr(
-        *kept, f"filter(detail, term -> NOT {lexicon.is_stop_word('term')}) AS terms"
+def term_bags(articles: DataFrame, lexicon: Lexicon, key: str = "article_id") -> DataFrame:
+    """The ``key`` of each article and its body's ``terms``, with repeats and without stop words or the footer."""
+    words = text.terms(text.without_footer("detail"), lexicon.unlisted(text.COMMON_WORDS))
+    return lexicon.attach(articles.select(key, words.alias("words")), "words").selectExpr(
+        key, f"filter(words, word -> NOT {lexicon.is_stop_word('word')}) AS terms"
     )
 
 
-def idf(df: str, articles: str) -> str:
+def idf(df: str, articles: int) -> str:
     """Spark SQL for the smoothed inverse document frequency."""
-    return f"ln((1 + {articles}) / (1 + {df})) + 1"
+    return f"ln({1 + articles} / (1 + {df})) + 1"
+
+
+def distinct_terms() -> Column:
+    """Generator of each ``term`` of a bag once, and of the empty term, whose count is thus the size of the corpus."""
+    return F.expr("explode(array_union(coalesce(terms, array()), array(''))) AS term")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``term, df, idf`` of a corpus, and how many ``articles`` it has. It may be of any size."""
+    """The terms of a corpus, of which there may be any number.
+
+    Attributes:
+        terms: ``term, df, idf``.
+        articles: the size of the corpus, counting articles without text.
+        uses: at least the sum of ``df``.
+        size: at least the bytes that the terms take.
+    """
 
     terms: DataFrame
     articles: int
+    uses: int
+    size: int
 
     @classmethod
     def fit(cls, bags: DataFrame, max_df_percent: int = 90, min_df: int = 1) -> "Vocabulary":
         """Count the articles that have each term, and drop the terms that are too common or too rare."""
-        articles = bags.count()
-        terms = (
-            bags.selectExpr("explode(array_distinct(terms)) AS term")
-            .groupBy("term")
-            .agg(F.expr("count(*) AS df"))
-            .where(f"df >= {min_df} AND df * 100 <= {articles * max_df_percent}")
-            .selectExpr("*", f"{idf('df', str(articles))} AS idf")
-        )
-        return cls(materialize(terms), articles)
+        counts = materialize(bags.select(distinct_terms()).groupBy("term").agg(F.expr("count(*) AS df")))
+        totals = counts.selectExpr("max(df)", "sum(df)", f"sum(octet_length(term) + {_ROW_BYTES}L)").first()
+        articles, uses, size = (total or 0 for total in totals)
+        kept = counts.where(f"term != '' AND df >= {min_df} AND df * 100 <= {articles * max_df_percent}")
+        return cls(kept.selectExpr("*", f"{idf('df', articles)} AS idf"), articles, uses, size)
 
     def with_idf(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``term`` is in the vocabulary, and add its ``idf``.
@@ -56,39 +65,36 @@ class Vocabulary:
         each hold an ``n``-th of all uses, so those are broadcast; only the rows of the other, rare
         terms are shuffled, and none of them is a hot key.
         """
-        size, uses = self.terms.selectExpr(f"sum(octet_length(term) + {_ROW_BYTES}L)", "sum(df)").first()
         limit = broadcast_limit(rows.sparkSession)
-        if (size or 0) <= limit:
+        if self.size <= limit:
             return rows.join(F.broadcast(self.terms.select("term", "idf")), "term")
         room = max(limit // (_ROW_BYTES + _ORDINARY_TERM_BYTES), 1)
-        is_common = F.expr(f"df > {uses // room} AND octet_length(term) <= {_ORDINARY_TERM_BYTES}")
+        is_common = F.expr(f"df > {self.uses // room} AND octet_length(term) <= {_ORDINARY_TERM_BYTES}")
         common = F.broadcast(self.terms.where(is_common).select("term", "idf"))
-        rare = self.terms.where(~is_common).select("term", "idf").hint("merge")
+        rare = unbounded(self.terms.where(~is_common).select("term", "idf"))
         return rows.join(common, "term").unionByName(rows.join(common, "term", "left_anti").join(rare, "term"))
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """Articles as term bags, tokenized once, with the vocabulary that weighs them."""
+    """Articles as ``article_id, terms`` bags, with the vocabulary that weighs them.
+
+    The vocabulary may come from other articles. Terms that it lacks are ignored.
+    """
 
     bags: DataFrame
     vocabulary: Vocabulary
 
     @classmethod
     def fit(cls, articles: DataFrame, lexicon: Lexicon, max_df_percent: int = 90, min_df: int = 1) -> "Corpus":
-        """Fit a vocabulary on these articles. Those without text count towards the size of the corpus."""
-        bags = materialize(term_bags(articles.select("article_id", "detail"), lexicon))
+        """Tokenize these articles once, and fit a vocabulary on them."""
+        bags = materialize(term_bags(articles, lexicon))
         return cls(bags, Vocabulary.fit(bags, max_df_percent, min_df))
 
-    @classmethod
-    def weighed_by(cls, vocabulary: Vocabulary, articles: DataFrame, lexicon: Lexicon) -> "Corpus":
-        """Weigh new articles by a vocabulary fitted earlier. Terms that it lacks are ignored."""
-        return cls(term_bags(articles.select("article_id", "detail"), lexicon), vocabulary)
-
     def term_statistics(self) -> DataFrame:
         """The vocabulary with each term's ``term_index``, in code point order, and its total ``occurrences``."""
         uses = self.bags.selectExpr("explode(terms) AS term").groupBy("term").agg(F.expr("count(*) AS occurrences"))
-        numbered = with_row_index(self.vocabulary.terms.join(uses, "term"), "term", "term_index")
+        numbered = with_row_index(self.vocabulary.terms.join(unbounded(uses), "term"), "term", "term_index")
         return numbered.select("term", "term_index", "df", "occurrences", "idf")
 
     def raw_weights(self) -> DataFrame:

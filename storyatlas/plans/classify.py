@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize
+from storyatlas.execution import materialize, unbounded
 from storyatlas.functions.text import WHITE_SPACE
 from storyatlas.models.classifier import TextClassifier, text_features
 from storyatlas.operators import places
@@ -60,5 +60,5 @@ def infer_provinces(articles: DataFrame, gazetteer: Gazetteer, output: Store) ->
         gazetteer.lookup("name AS focus_location", "province AS label"), "focus_location"
     )
     place_words = load_lexicon(gazetteer.names.selectExpr("explode(words) AS word").distinct())
-    labelled = articles.join(provinces, "article_id", "left")
+    labelled = articles.join(unbounded(provinces), "article_id", "left")
     return _learn_and_predict(text_features(labelled, gazetteer.lexicon, place_words), "unlocated", output)

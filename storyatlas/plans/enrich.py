@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize
+from storyatlas.execution import concurrently, materialize, unbounded
 from storyatlas.functions import text
+from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar
 from storyatlas.models.topics import consensus_topics
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
-from storyatlas.operators.terms import Corpus, Vocabulary
+from storyatlas.operators.terms import Corpus, Vocabulary, term_bags
 from storyatlas.plans.ingest import ARCHIVE_QUARANTINE
 from storyatlas.sources.store import JSON, Dataset, Store
 
@@ -27,12 +28,14 @@ class Recipe:
         focus_rule: ``by_frequency`` or ``by_position``, from :mod:`storyatlas.operators.focus_time`.
         pick_topics: gives ``article_id, topics`` for a corpus.
         match_rules: how places are recognised.
+        date_grammar: which date phrases are recognised.
         vocabulary: weighs the terms. Without one, it is fitted on the located articles.
     """
 
     focus_rule: focus_time.FocusRule = focus_time.by_frequency
     pick_topics: Callable[[Corpus], DataFrame] = Corpus.keywords
     match_rules: places.MatchRules = places.DEFAULT_RULES
+    date_grammar: DateGrammar = STANDARD_GRAMMAR
     vocabulary: Vocabulary | None = None
 
 
@@ -42,18 +45,21 @@ BROAD_CONSENSUS = Recipe(focus_time.by_position, partial(consensus_topics, topic
 
 
 def enrich(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS) -> DataFrame:
-    """One flat record for each article that has a focus location. The others take no part in topic fitting."""
-    located = articles.join(
-        materialize(places.article_locations(articles, gazetteer, recipe.match_rules)), "article_id"
+    """One flat record for each article that has a focus location. The others take no part in topic fitting.
+
+    Places, dates and terms are found side by side where the text is read. Unlocated articles are
+    dropped from those small results, which costs less than shuffling the text to drop them first.
+    """
+    locations, times, bags = concurrently(
+        lambda: materialize(places.article_locations(articles, gazetteer, recipe.match_rules)),
+        lambda: materialize(focus_time.focus_times(articles, recipe.focus_rule, recipe.date_grammar)),
+        lambda: materialize(term_bags(articles, gazetteer.lexicon)),
     )
-    if recipe.vocabulary is None:
-        corpus = Corpus.fit(located, gazetteer.lexicon)
-    else:
-        corpus = Corpus.weighed_by(recipe.vocabulary, located, gazetteer.lexicon)
-    dated = focus_time.with_focus_time(located, recipe.focus_rule, focus_time.resolved_dates(articles))
+    bags = bags.join(unbounded(locations), "article_id", "left_semi")
+    topics = recipe.pick_topics(Corpus(bags, recipe.vocabulary or Vocabulary.fit(bags)))
     return (
-        _record_fields(dated)
-        .join(recipe.pick_topics(corpus).select("article_id", "topics"), "article_id", "left")
+        _record_fields(focus_time.with_focus_time(articles.join(unbounded(locations), "article_id"), times))
+        .join(unbounded(topics.select("article_id", "topics")), "article_id", "left")
         .withColumn("topics", F.expr("coalesce(topics, array())"))
     )
 
@@ -87,15 +93,18 @@ def tagged_records(
     articles: DataFrame, gazetteer: Gazetteer, rules: places.MatchRules = places.DEFAULT_RULES
 ) -> DataFrame:
     """Nested records of the located articles, with each section's date phrases as its ``tags``."""
-    resolved = materialize(focus_time.resolved_dates(articles))
+    locations, resolved = concurrently(
+        lambda: materialize(places.article_locations(articles, gazetteer, rules)),
+        lambda: materialize(focus_time.resolved_dates(articles)),
+    )
     tag_lists = "sort_array(collect_list(struct(char_offset, struct(phrase, char_offset, tag_date) AS tag))"
     tags = resolved.groupBy("article_id").agg(
         *(F.expr(f"{tag_lists} FILTER (WHERE lower(section) = '{name}')).tag AS {name}_tags") for name in SECTIONS)
     )
-    located = places.located_articles(articles, gazetteer, rules)
-    records = _record_fields(focus_time.with_focus_time(located, focus_time.by_position, resolved))
+    located = articles.join(unbounded(locations), "article_id")
+    records = _record_fields(focus_time.with_focus_time(located, focus_time.by_position(focus_time.time_tags(resolved))))
     sections = {name: F.expr(f"struct({name} AS text, coalesce({name}_tags, array()) AS tags)") for name in SECTIONS}
-    return records.join(tags, "article_id", "left").withColumns(sections).select(*records.columns)
+    return records.join(unbounded(tags), "article_id", "left").withColumns(sections).select(*records.columns)
 
 
 def write_records(records: DataFrame, output: Store, others: dict[Dataset, DataFrame] | None = None) -> DataFrame:

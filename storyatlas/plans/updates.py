@@ -7,7 +7,7 @@ changes nothing, and the next run picks the work up.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize
+from storyatlas.execution import broadcast_if_small, materialize, unbounded
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.sources.store import Dataset, Store
@@ -51,9 +51,8 @@ RELOCATIONS = Dataset(
 
 def _with_place_and_time(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Add ``focus_location``, and ``focus_time`` where there is a location."""
-    dated = focus_time.with_focus_time(
-        places.with_focus_location(articles, gazetteer), resolved=focus_time.resolved_dates(articles)
-    )
+    placed = places.with_focus_location(articles, gazetteer)
+    dated = focus_time.with_focus_time(placed, focus_time.focus_times(articles))
     return dated.withColumn("focus_time", F.expr("nvl2(focus_location, focus_time, NULL)"))
 
 
@@ -64,11 +63,11 @@ def _archive_articles(files: DataFrame) -> DataFrame:
 def _unseen_files(archive: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The keys of the CSV files that are not among the ``seen`` keys, and those files.
 
-    The comparison reads no file's text.
+    The comparison reads no file's text, and a small number of new files is picked out without a shuffle.
     """
     files, key = scraped_csv.csv_files(archive), F.struct(*seen.columns).alias("key")
-    unseen = materialize(files.select(key).join(seen.select(key), "key", "left_anti").select("key.*"))
-    return unseen, files.join(unseen, "file_path", "left_semi")
+    unseen = materialize(files.select(key).join(unbounded(seen.select(key)), "key", "left_anti").select("key.*"))
+    return unseen, files.join(broadcast_if_small(unseen), "file_path", "left_semi")
 
 
 def _merge_versions(store: Store, versions: DataFrame, files: DataFrame) -> None:
@@ -108,7 +107,7 @@ def enrich_new_files(archive: DataFrame, gazetteer: Gazetteer, store: Store) ->
             F.expr("min(focus_time) AS first_focus_time"),
             F.expr("max(focus_time) AS last_focus_time"),
         )
-        ledger = unseen.join(figures, "file_path", "left").fillna(0, ["articles", "located"])
+        ledger = unseen.join(unbounded(figures), "file_path", "left").fillna(0, ["articles", "located"])
         store.append({ENRICHED: articles.where("focus_location IS NOT NULL"), LEDGER: ledger})
     return store.read(LEDGER)
 
@@ -130,7 +129,7 @@ def relocate(articles: DataFrame, gazetteer: Gazetteer, store: Store) -> DataFra
     old = store.read(LOCATIONS).selectExpr("article_id", "focus_location AS old_location")
     new = places.with_focus_location(articles, gazetteer).selectExpr("article_id", "focus_location AS new_location")
     changes = materialize(
-        old.join(new, "article_id", "right")
+        old.join(unbounded(new), "article_id", "right")
         .where("old_location IS DISTINCT FROM new_location")
         .selectExpr(
             "*",

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyatlas.execution import concurrently, materialize
 from storyatlas.models.solvers import Nmf
 from storyatlas.models.topics import fit_models
 from storyatlas.operators import focus_time
@@ -58,8 +57,8 @@ def place_centrality(spark: SparkSession, folder: str) -> DataFrame:
 def place_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten heaviest terms of the news from each place."""
     inputs = Inputs(spark, folder)
-    locations, corpus = inputs.locations_and_corpus()
-    return themes.place_keywords(locations, corpus, inputs.gazetteer)
+    located, corpus = inputs.located_beside(lambda: inputs.corpus)
+    return themes.place_keywords(located, corpus, inputs.gazetteer)
 
 
 def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,21 +70,19 @@ def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
 def place_topic_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of topics in each place's news, month by month."""
     inputs = Inputs(spark, folder)
-    locations, (blocks, (model,)) = concurrently(
-        lambda: materialize(inputs.locations()), lambda: fit_models(inputs.corpus, Nmf())
-    )
-    return themes.place_topic_trends(inputs.articles.join(locations, "article_id"), model, blocks)
+    located, (blocks, (model,)) = inputs.located_beside(lambda: fit_models(inputs.corpus, Nmf()))
+    return themes.place_topic_trends(located, model, blocks)
 
 
 def related_articles(spark: SparkSession, folder: str) -> DataFrame:
     """For each article, the three closest other reports about the same place and day."""
     inputs = Inputs(spark, folder)
-    locations, corpus = inputs.locations_and_corpus()
-    return stories.related_articles(inputs.with_focus_time(inputs.articles.join(locations, "article_id")), corpus)
+    located, corpus = inputs.located_beside(lambda: inputs.corpus)
+    return stories.related_articles(inputs.with_focus_time(located), corpus)
 
 
 def story_threads(spark: SparkSession, folder: str) -> DataFrame:
     """Articles chained into running stories that share a place and a keyword within three days."""
     inputs = Inputs(spark, folder)
-    locations, corpus = inputs.locations_and_corpus()
-    return stories.story_threads(inputs.articles.join(locations, "article_id"), corpus.keywords(), inputs.gazetteer)
+    located, corpus = inputs.located_beside(lambda: inputs.corpus)
+    return stories.story_threads(located, corpus.keywords(), inputs.gazetteer)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyatlas.functions.dates import free_forms
+from storyatlas.functions.dates import free_grammar
 from storyatlas.operators import focus_time
 from storyatlas.queries.inputs import Inputs
 from storyatlas.reports import timing
@@ -22,7 +22,7 @@ def resolve_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def free_form_date_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved dates in looser wording too: numeric dates, bare months, fiscal years, "a fortnight ago"."""
-    return focus_time.resolved_dates(Inputs(spark, folder).articles, free_forms()).select(*_MENTION, "tag_date")
+    return focus_time.resolved_dates(Inputs(spark, folder).articles, free_grammar()).select(*_MENTION, "tag_date")
 
 
 def time_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,13 +38,15 @@ def time_tag_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def focus_time_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The day that each article is about, as its most mentioned day."""
-    dated = focus_time.with_focus_time(Inputs(spark, folder).articles, focus_time.by_frequency)
+    articles = Inputs(spark, folder).articles
+    dated = focus_time.with_focus_time(articles, focus_time.focus_times(articles, focus_time.by_frequency))
     return dated.selectExpr("article_id", "focus_time", "coalesce(mentions, 0) AS mentions")
 
 
 def focus_time_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """The day that each article is about, favouring days that appear early and in the headline."""
-    dated = focus_time.with_focus_time(Inputs(spark, folder).articles, focus_time.by_position)
+    articles = Inputs(spark, folder).articles
+    dated = focus_time.with_focus_time(articles, focus_time.focus_times(articles, focus_time.by_position))
     return dated.select("article_id", "focus_time", "weight")
 
 

@@ -1,11 +1,13 @@
 """The tables of a data folder, as the queries use them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyatlas.execution import concurrently, materialize, scratch_folder
+from storyatlas.execution import concurrently, materialize, scratch_folder, unbounded
 from storyatlas.operators import focus_time, places
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon, load_lexicon
@@ -16,6 +18,8 @@ from storyatlas.sources.feed import FolderTopic
 from storyatlas.sources.store import Store
 from storyatlas.streaming.receiver import Receiver
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -71,11 +75,12 @@ class Inputs:
         return places.located_articles(self.articles, self.gazetteer)
 
     def with_focus_time(self, located: DataFrame) -> DataFrame:
-        return focus_time.with_focus_time(located, resolved=focus_time.resolved_dates(self.articles))
+        return focus_time.with_focus_time(located, focus_time.focus_times(self.articles))
 
-    def locations_and_corpus(self) -> list:
-        """Both passes over the text, side by side."""
-        return concurrently(lambda: materialize(self.locations()), lambda: self.corpus)
+    def located_beside(self, other_work: Callable[[], T]) -> tuple[DataFrame, T]:
+        """The located articles and the result of another pass over the text, computed side by side."""
+        locations, other_result = concurrently(lambda: materialize(self.locations()), other_work)
+        return self.articles.join(unbounded(locations), "article_id"), other_result
 
     def new_store(self) -> Store:
         return Store(self.spark, scratch_folder(self.spark))

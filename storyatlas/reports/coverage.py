@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize
+from storyatlas.execution import materialize, unbounded
 from storyatlas.functions import text
 from storyatlas.operators import focus_time, places
 from storyatlas.operators.gazetteer import Gazetteer
@@ -69,7 +69,7 @@ def upcoming_dates(locations: DataFrame, time_tags: DataFrame) -> DataFrame:
     """For each place, the days that its articles named ahead of time, and how much notice they gave."""
     return (
         time_tags.where("tag_date > publication_date")
-        .join(locations.select("article_id", "focus_location"), "article_id")
+        .join(unbounded(locations.select("article_id", "focus_location")), "article_id")
         .groupBy("focus_location", "tag_date")
         .agg(
             F.expr("count(*) AS articles"),
@@ -88,7 +88,7 @@ def story_counts(articles: DataFrame, scores: DataFrame, precision_bits: int = 1
     return (
         articles.where("link IS NOT NULL AND publication_date IS NOT NULL")
         .selectExpr("article_id", "xxhash64(link) AS story", "left(string(publication_date), 7) AS month")
-        .join(scores.where("place IS NOT NULL"), "article_id")
+        .join(unbounded(scores.where("place IS NOT NULL")), "article_id")
         .groupBy("place", "month")
         .agg(F.expr(f"hll_sketch_agg(story, {precision_bits}) AS sketch"))
         .selectExpr("place", "explode(array(month, 'all')) AS period", "sketch")
@@ -107,8 +107,8 @@ def enrichment_yield(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return (
         lexicon.attach(words, "words")
         .selectExpr("article_id", "category", has_tokens)
-        .join(outcomes, "article_id", "left")
-        .join(dated, "article_id", "left")
+        .join(unbounded(outcomes), "article_id", "left")
+        .join(unbounded(dated), "article_id", "left")
         .groupBy("category")
         .agg(
             F.expr("count(*) AS articles"),

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import concurrently, materialize
+from storyatlas.execution import concurrently, materialize, unbounded
 from storyatlas.functions import similarity, text
 from storyatlas.operators import places
 from storyatlas.operators.gazetteer import Gazetteer
@@ -50,7 +50,7 @@ def dateline_agreement(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRu
         _dateline_labels(articles, gazetteer)
         .groupBy("article_id", "dateline")
         .agg(F.expr("sort_array(collect_set(place)) AS dateline_places"))
-        .join(places.article_locations(articles, gazetteer, rules), "article_id", "left")
+        .join(unbounded(places.article_locations(articles, gazetteer, rules)), "article_id", "left")
         .selectExpr("*", outcome)
     )
 
@@ -62,7 +62,7 @@ def unknown_places(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRules
         .where("place IS NULL AND label != ''")
         .select("article_id", "publication_date", "label")
         .distinct()
-        .join(places.article_locations(articles, gazetteer, rules), "article_id", "left")
+        .join(unbounded(places.article_locations(articles, gazetteer, rules)), "article_id", "left")
         .groupBy("label")
         .agg(
             F.expr("count(*) AS articles"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize
+from storyatlas.execution import materialize, unbounded
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.graph import connected_components
 from storyatlas.operators.neighbours import nearest_peers
@@ -15,7 +15,7 @@ def related_articles(located: DataFrame, corpus: Corpus, count: int = 3) -> Data
     """For each article, the closest other reports with the same ``focus_location`` and ``focus_time``."""
     group = ["focus_location", "focus_time"]
     members = located.dropna(subset=group).select("article_id", "link", *group)
-    return nearest_peers(corpus.vectors().join(members, "article_id"), group, count)
+    return nearest_peers(corpus.vectors().join(unbounded(members), "article_id"), group, count)
 
 
 def story_threads(located: DataFrame, keywords: DataFrame, gazetteer: Gazetteer, max_gap_days: int = 3) -> DataFrame:
@@ -29,7 +29,7 @@ def story_threads(located: DataFrame, keywords: DataFrame, gazetteer: Gazetteer,
             "article_id", "focus_location", "publication_date AS day"
         )
     )
-    uses = members.join(keywords.selectExpr("article_id", "explode(topics) AS term"), "article_id")
+    uses = members.join(unbounded(keywords.selectExpr("article_id", "explode(topics) AS term")), "article_id")
     uses = materialize(without_own_place_words(uses, gazetteer))
     by_day = "OVER (PARTITION BY focus_location, term ORDER BY day)"
     anchors = (
@@ -41,7 +41,7 @@ def story_threads(located: DataFrame, keywords: DataFrame, gazetteer: Gazetteer,
     )
     links = uses.join(anchors, ["focus_location", "term", "day"]).selectExpr("article_id AS a", "anchor AS b")
     components = connected_components(links.where("a != b")).toDF("article_id", "component")
-    threaded = members.join(components, "article_id", "left").withColumn(
+    threaded = members.join(unbounded(components), "article_id", "left").withColumn(
         "component", F.coalesce("component", "article_id")
     )
     threads = threaded.groupBy("component").agg(

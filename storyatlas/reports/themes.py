@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize
+from storyatlas.execution import materialize, unbounded
 from storyatlas.functions import text
 from storyatlas.models.solvers import Nmf
 from storyatlas.models.topics import TopicModel, fit_models
@@ -27,7 +27,7 @@ def place_keywords(locations: DataFrame, corpus: Corpus, gazetteer: Gazetteer, c
     """Each place's terms with the greatest summed weight, other than its own name."""
     scores = (
         corpus.weights()
-        .join(locations, "article_id")
+        .join(unbounded(locations), "article_id")
         .groupBy("focus_location", "term")
         .agg(F.expr("sum(weight) AS score"), F.expr("count(*) AS articles"))
     )
@@ -42,11 +42,11 @@ def trending_terms(articles: DataFrame, corpus: Corpus, count: int = 10) -> Data
         "article_id", "trunc(publication_date, 'week') AS week_start"
     )
     weekly = materialize(
-        corpus.bags.join(weeks, "article_id")
+        corpus.bags.join(unbounded(weeks), "article_id")
         .selectExpr("week_start", "explode(array_distinct(terms)) AS term")
         .groupBy("week_start", "term")
         .agg(F.expr("count(*) AS articles"))
-        .join(corpus.vocabulary.terms, "term", "left_semi")
+        .join(unbounded(corpus.vocabulary.terms), "term", "left_semi")
     )
     by_week = "OVER (PARTITION BY term ORDER BY week_start)"
     growth = weekly.selectExpr(
@@ -64,7 +64,7 @@ def place_topic_trends(located: DataFrame, model: TopicModel, blocks: DataFrame)
         "article_id", "focus_location", "trunc(publication_date, 'month') AS month_start"
     )
     return (
-        months.join(model.shares(blocks), "article_id")
+        months.join(unbounded(model.shares(blocks)), "article_id")
         .selectExpr("focus_location", "month_start", "posexplode(shares) AS (topic, share)")
         .groupBy("focus_location", "month_start", "topic")
         .agg(F.expr("count(*) AS articles"), F.expr("avg(share) AS mean_share"))

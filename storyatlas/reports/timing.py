@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyatlas.execution import unbounded
 from storyatlas.operators import focus_time
 
 
@@ -11,10 +12,9 @@ def focus_lag_profile(articles: DataFrame, percentiles: tuple[int, ...] = (10, 5
 
     Percentiles are read off a histogram, so a category takes one row for each distinct lag.
     """
-    chosen = focus_time.by_frequency(focus_time.time_tags(focus_time.resolved_dates(articles)))
     return (
         articles.where("publication_date IS NOT NULL")
-        .join(chosen, "article_id")
+        .join(unbounded(focus_time.focus_times(articles)), "article_id")
         .groupBy("category", F.expr("date_diff(focus_time, publication_date) AS lag"))
         .agg(F.expr("count(*) AS articles"))
         .selectExpr(
@@ -44,7 +44,7 @@ def focus_rule_agreement(articles: DataFrame) -> DataFrame:
         .where("days_named >= 2")
     )
     return (
-        articles.join(gaps, "article_id")
+        articles.join(unbounded(gaps), "article_id")
         .groupBy("category")
         .agg(
             F.expr("count(*) AS articles"),

@@ -133,20 +133,14 @@ def place_episodes(receiver: Receiver, gazetteer: Gazetteer) -> DataFrame:
 def term_vocabulary(receiver: Receiver, lexicon: Lexicon, max_df_percent: int = 90) -> DataFrame:
     """Keep each term's document frequency; its ``idf`` and ``too_common`` follow from the current counts."""
 
-    def uses(articles: DataFrame) -> dict[Dataset, DataFrame]:
-        bags = terms.term_bags(articles.select("sent_at", "detail"), lexicon)
-        return {
-            FREQUENCIES: bags.selectExpr(
-                "explode(array_union(coalesce(terms, array()), array(''))) AS term",
-                "1L AS df",
-                "sent_at AS first_sent_at",
-            )
-        }
+    def counts(articles: DataFrame) -> dict[Dataset, DataFrame]:
+        uses = terms.term_bags(articles, lexicon, key="sent_at").select("sent_at", terms.distinct_terms())
+        return {FREQUENCIES: uses.selectExpr("term", "1L AS df", "sent_at AS first_sent_at")}
 
-    frequencies = receiver.process_articles(uses).read(FREQUENCIES)
+    frequencies = receiver.process_articles(counts).read(FREQUENCIES)
     articles = frequencies.where("term = ''").selectExpr("coalesce(sum(df), 0)").first()[0]
     return frequencies.where("term != ''").selectExpr(
-        "*", f"{terms.idf('df', str(articles))} AS idf", f"df * 100 > {articles * max_df_percent} AS too_common"
+        "*", f"{terms.idf('df', articles)} AS idf", f"df * 100 > {articles * max_df_percent} AS too_common"
     )
 
 
