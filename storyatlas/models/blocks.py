@@ -31,6 +31,13 @@ class Block:
     columns: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def of(cls, vectors: pa.RecordBatch) -> "Block":
+        """The block of some ``article_id, terms, weights`` rows."""
+        entries = vectors["terms"].flatten().dictionary_encode()
+        sizes, weights = vectors["terms"].value_lengths().to_numpy(), vectors["weights"].flatten().to_numpy()
+        return cls(vectors["article_id"], entries.dictionary, sizes, entries.indices.to_numpy().astype(np.intp), weights)
+
     def by_article(self, values: np.ndarray) -> np.ndarray:
         """Sum values of the entries, along the last axis, for each article."""
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)
@@ -52,15 +59,14 @@ def to_blocks(vectors: DataFrame) -> DataFrame:
     """Pack ``article_id, terms, weights`` rows into one row for each Arrow batch, and materialize them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = batch["terms"].flatten().dictionary_encode()
+        for block in map(Block.of, batches):
             yield pa.record_batch(
                 {
-                    "ids": as_lists(batch["article_id"], [len(batch)]),
-                    "terms": as_lists(entries.dictionary, [len(entries.dictionary)]),
-                    "sizes": [batch["terms"].value_lengths().to_numpy().astype(np.int32).tobytes()],
-                    "columns": [entries.indices.to_numpy().astype(np.int32).tobytes()],
-                    "weights": [batch["weights"].flatten().to_numpy().tobytes()],
+                    "ids": as_lists(block.ids, [len(block.ids)]),
+                    "terms": as_lists(block.terms, [len(block.terms)]),
+                    "sizes": [block.sizes.astype(np.int32).tobytes()],
+                    "columns": [block.columns.astype(np.int32).tobytes()],
+                    "weights": [block.weights.tobytes()],
                 }
             )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks, unbounded
 from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, unpack
 from storyatlas.models.solvers import Solver
+from storyatlas.operators.terms import Vocabulary
 
 ship_with_tasks(__name__)
 
@@ -47,13 +48,12 @@ class Factors(ABC):
         """Make one pass over the corpus. Returns the next factors, and the totals seen under these."""
 
 
-def hold_factors(table: DataFrame, solver: Solver) -> Factors:
-    """Measure a ``term, factors`` table and choose where to keep it."""
-    size = table.selectExpr(f"coalesce(sum(octet_length(term) + 8L * {solver.topics + 1}), 0)").first()[0]
+def hold_factors(table: DataFrame, solver: Solver, vocabulary: Vocabulary) -> Factors:
+    """Choose by the vocabulary's measured size where to keep its ``term, factors`` table."""
     spark = table.sparkSession
-    if size > broadcast_limit(spark):
+    if vocabulary.size_with(8 * solver.topics) > broadcast_limit(spark):
         return TableFactors(solver, table)
-    rows = table.toArrow()
+    rows = table.toArrow().sort_by("term")
     terms = spark.sparkContext.broadcast(rows["term"].combine_chunks())
     return BroadcastFactors(spark, solver, terms, lists_to_matrix(rows["factors"].combine_chunks(), solver.topics))
 
@@ -172,6 +172,11 @@ def _add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray] | None:
     return total
 
 
+def _fan_in(part_bytes: int) -> int:
+    """How many partial sums may meet in one place."""
+    return max(4, min(_COLLECT_BYTES // max(part_bytes, 1), 1024))
+
+
 def _tree_sum(
     frame: DataFrame, parts: Callable[[Batches], Iterator[list[np.ndarray]]], part_bytes: int
 ) -> list[np.ndarray]:
@@ -187,7 +192,7 @@ def _tree_sum(
     def received(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         return (pickle.loads(part.as_buffer()) for batch in batches for part in batch["part"])
 
-    fan_in = max(4, _COLLECT_BYTES // max(part_bytes, 1))
+    fan_in = _fan_in(part_bytes)
     partitions = frame.rdd.getNumPartitions()
     sums = frame.mapInArrow(summed(parts), "part binary")
     while partitions > fan_in:

@@ -46,4 +46,5 @@ def load_topic_model(store: Store) -> TopicModel:
     if model is None:
         raise FileNotFoundError(f"No topic model has been saved in {store.path}.")
     solver = {Lda.name: Lda, Nmf.name: Nmf}[model.kind](model.topics, model.seed)
-    return TopicModel(hold_factors(store.read(FACTORS), solver), model.passes, model.explained)
+    factors = hold_factors(store.read(FACTORS), solver, load_vocabulary(store))
+    return TopicModel(factors, model.passes, model.explained)

@@ -29,8 +29,8 @@ class Solver(ABC):
     max_passes: int = 1
 
     @abstractmethod
-    def start(self, uniform: str) -> str:
-        """Spark SQL for a term's first factor, from a number between 0 and 1."""
+    def start(self, pilot: str, uniform: str) -> str:
+        """Spark SQL for a term's first factor, from its entry in a unit-length pilot topic and a random fraction."""
 
     @abstractmethod
     def summarize(self, factors: np.ndarray) -> np.ndarray:
@@ -73,8 +73,8 @@ class Nmf(Solver):
     tolerance: float = 3e-4
     over_relaxation: float = 0.7
 
-    def start(self, uniform: str) -> str:
-        return f"pow({uniform}, 4)"
+    def start(self, pilot: str, uniform: str) -> str:
+        return f"{pilot} + 1e-6 * {uniform}"
 
     def summarize(self, factors: np.ndarray) -> np.ndarray:
         return factors @ factors.T
@@ -95,7 +95,7 @@ class Nmf(Solver):
     def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray, pass_no: int) -> np.ndarray:
         best = _least_squares(totals[:, :-2], term_sums, start=factors, sweeps=10)
         # Once the topics have a shape, stepping past the best answer saves about a third of the passes.
-        return best if pass_no < 3 else np.maximum(best + self.over_relaxation * (best - factors), 0)
+        return best if pass_no < 2 else np.maximum(best + self.over_relaxation * (best - factors), 0)
 
     def explained(self, totals: np.ndarray, summary: np.ndarray) -> float:
         return float((2 * totals[:, -2].sum() - (totals[:, :-2] * summary).sum()) / totals[0, -1])
@@ -103,6 +103,17 @@ class Nmf(Solver):
     def has_converged(self, history: list[float]) -> bool:
         return len(history) > 3 and abs(history[-1] - history[-2]) <= self.tolerance * history[-1]
 
+    def fit_block(self, block: Block) -> np.ndarray:
+        """Unit-length topics of a single block, from a random start."""
+        factors = np.random.default_rng(self.seed).random((self.topics, len(block.terms))) ** 4
+        history = []
+        while len(history) < self.max_passes and not self.has_converged(history):
+            summary = self.summarize(factors)
+            term_sums, totals = self.sums(block, factors, summary)
+            factors = self.update(factors, term_sums, totals, len(history))
+            history.append(self.explained(totals, summary))
+        return factors / np.maximum(np.linalg.norm(factors, axis=1, keepdims=True), 1e-12)
+
 
 @dataclass(frozen=True)
 class Lda(Solver):
@@ -113,14 +124,14 @@ class Lda(Solver):
 
     name: ClassVar[str] = "lda"
     max_passes: int = 10
-    mix_steps: int = 20
+    mix_steps: int = 10
 
     @property
     def prior(self) -> float:
         return 1 / self.topics
 
-    def start(self, uniform: str) -> str:
-        return f"1 + 0.35D * ({uniform} - 0.5D)"
+    def start(self, pilot: str, uniform: str) -> str:
+        return f"1 + 5 * {pilot} + 0.35D * ({uniform} - 0.5D)"
 
     def summarize(self, factors: np.ndarray) -> np.ndarray:
         return factors.sum(axis=1)

@@ -1,5 +1,6 @@
 """Topic models of a corpus: fitting, saving, and reading articles by them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import concurrently, ship_with_tasks, unbounded
+from storyatlas.execution import concurrently, materialize, ship_with_tasks, unbounded
 from storyatlas.models.blocks import Block, as_lists, matrix_to_lists, to_blocks
 from storyatlas.models.factors import Factors, hold_factors
 from storyatlas.models.solvers import Lda, Nmf, Solver
@@ -16,6 +17,8 @@ from storyatlas.operators.terms import Corpus, Vocabulary, top_terms
 
 ship_with_tasks(__name__)
 
+_PILOT_ARTICLES = 1000
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -26,11 +29,9 @@ class TopicModel:
     explained: float | None
 
     @classmethod
-    def fit(cls, blocks: DataFrame, vocabulary: Vocabulary, solver: Solver) -> "TopicModel":
-        """Fit on the blocks of a corpus. The start depends on the seed and the terms, not on partitioning."""
-        uniform = f"(shiftrightunsigned(xxhash64(term, {solver.seed}, topic), 11) / pow(2, 53))"
-        start = f"transform(sequence(1, {solver.topics}), topic -> {solver.start(uniform)}) AS factors"
-        factors = hold_factors(vocabulary.terms.selectExpr("term", start), solver)
+    def fit(cls, blocks: DataFrame, sample: DataFrame, vocabulary: Vocabulary, solver: Solver) -> "TopicModel":
+        """Fit on all the blocks of a corpus, starting from the topics of a sample of its vectors."""
+        factors = hold_factors(_first_factors(sample, vocabulary, solver), solver, vocabulary)
         if not factors.summary.any():
             return cls(factors, 0, None)
         history = []
@@ -81,6 +82,27 @@ class TopicModel:
         return self.factors.map_blocks(blocks, pick, f"{_id_field(blocks)}, terms array<string>")
 
 
+def _first_factors(sample: DataFrame, vocabulary: Vocabulary, solver: Solver) -> DataFrame:
+    """A start for every term, from a pilot factorisation of the sample and some noise.
+
+    From noise alone NMF needs about four times as many passes over the corpus, and LDA wastes
+    topics on rare terms. The start depends on the seed and the data, not on their partitioning.
+    """
+
+    def pilot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            block = Block.of(pa.concat_batches(batches).sort_by("position"))
+            factors = Nmf(solver.topics, solver.seed, max_passes=30).fit_block(block)
+            yield pa.record_batch({"term": block.terms, "pilot": matrix_to_lists(factors)})
+
+    pilots = sample.withColumn("position", F.xxhash64("article_id")).coalesce(1)
+    uniform = f"(shiftrightunsigned(xxhash64(term, {solver.seed}, topic), 11) / pow(2, 53))"
+    start = solver.start("coalesce(pilot[topic], 0)", uniform)
+    return vocabulary.terms.join(
+        unbounded(pilots.mapInArrow(pilot, "term string, pilot array<double>")), "term", "left"
+    ).selectExpr("term", f"transform(sequence(0, {solver.topics - 1}), topic -> {start}) AS factors")
+
+
 def pick_terms(block: Block, factors: np.ndarray, mix: np.ndarray, topics: int, terms: int) -> pa.ListArray:
     """For each article, its heaviest terms under each of its strongest topics. Ties go to the earlier one."""
     strongest = np.argsort(-mix, axis=0, kind="stable")[:topics]
@@ -99,8 +121,11 @@ def _id_field(blocks: DataFrame) -> str:
 
 def fit_models(corpus: Corpus, *solvers: Solver) -> tuple[DataFrame, list[TopicModel]]:
     """Pack a corpus once and fit several models on it side by side. Returns the blocks and the models."""
-    blocks = to_blocks(corpus.vectors())
-    return blocks, concurrently(*(partial(TopicModel.fit, blocks, corpus.vocabulary, solver) for solver in solvers))
+    blocks, sample = concurrently(
+        lambda: to_blocks(corpus.vectors()), lambda: materialize(corpus.sample(_PILOT_ARTICLES).vectors())
+    )
+    fit = partial(TopicModel.fit, blocks, sample, corpus.vocabulary)
+    return blocks, concurrently(*(partial(fit, solver) for solver in solvers))
 
 
 def agreed_terms(first: Column | str, second: Column | str) -> Column:

@@ -1,20 +1,20 @@
 """Connected components and PageRank of undirected graphs that are held as tables of edges."""
 
 import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyatlas.execution import materialize, ship_with_tasks, unbounded
+from storyatlas.operators.skew import with_group_figures
 
 ship_with_tasks(__name__)
 
 _EDGES_AT_ONCE = 1_000_000
-_STEPS_BETWEEN_CHECKPOINTS = 4
 
 
 def _local_leaders(edges: pa.Table) -> pa.RecordBatch:
@@ -64,10 +64,10 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
         move = materialize(stars.groupBy("node").agg(F.expr("min(struct(priority, leader)).leader AS component")))
         moves.append(move)
         edges = materialize(
-            stars.join(move.toDF("node", "a"), "node")
+            stars.join(unbounded(move.toDF("node", "a")), "node")
             .select("a", "leader")
             .distinct()
-            .join(move.toDF("leader", "b"), "leader")
+            .join(unbounded(move.toDF("leader", "b")), "leader")
             .where("a != b")
             .select("a", "b")
         )
@@ -75,43 +75,55 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
             break
     components = moves.pop()
     for move in reversed(moves):
-        components = move.join(components.toDF("component", "merged"), "component", "left").selectExpr(
+        leaders = move.groupBy("component").count().join(components.toDF("component", "merged"), "component", "left")
+        components = with_group_figures(move, leaders, ["component"], "count").selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
     return components
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def _settle_scores(arcs: pa.Table, damping: float, tolerance: float) -> pa.RecordBatch:
+    """Iterate the scores of the arcs' targets to their fixed point, holding the scores of other nodes still."""
+    targets = arcs["target"].combine_chunks().dictionary_encode()
+    target, count = targets.indices.to_numpy(), len(targets.dictionary)
+    source = pc.index_in(arcs["node"], targets.dictionary).fill_null(-1).to_numpy()
+    share, known = arcs["share"].to_numpy(), arcs["score"].to_numpy()
+    before = np.empty(count)
+    before[source[source >= 0]] = known[source >= 0]
+    scores, previous = before, np.zeros(count)
+    while np.abs(1 - previous / scores).max() > tolerance / 10:
+        inflow = np.bincount(target, share * np.where(source >= 0, scores[source], known), count)
+        scores, previous = 1 - damping + damping * inflow, scores
+    return pa.record_batch({"node": targets.dictionary, "score": scores, "change": np.abs(1 - before / scores)})
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node, neighbours, rank`` for a ``node`` table and its undirected ``a, b, weight`` edges.
 
-    The walk always jumps from a node without edges. The ranks are proportional to the solution of
-    ``x = (1 - damping) + damping * inflow(x)``. On an undirected graph the walk's eigenvalues are
-    real, so Chebyshev acceleration reaches the tolerance in a quarter of the plain iteration's steps.
+    The walk always jumps from a node without edges, so the ranks are proportional to the solution of
+    ``score = 1 - damping + damping * inflow``. Between two shuffles each partition settles its own
+    nodes among themselves (block Jacobi). It ends when no score moves by more than the tolerance.
     """
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "double(weight) AS weight")
-    # Each node's arc to itself has no weight. It carries the node's own state through a step.
-    arcs = materialize(arcs.unionByName(nodes.selectExpr("node", "node AS target", "0D AS weight")))
-    state = arcs.groupBy("node").agg(F.expr("count(*) - 1 AS neighbours"), F.expr("sum(weight) AS strength"))
-    state = state.selectExpr("*", f"IF(neighbours = 0, {1 - damping}D, 1D) AS score", "score AS previous")
-    shrinkage = damping / (1 + math.sqrt(1 - damping**2))
-    boost = 1.0
-    for step in range(math.ceil(math.log(tolerance / 2) / math.log(shrinkage))):
-        if step % _STEPS_BETWEEN_CHECKPOINTS == 0:
-            state = materialize(state)
-        own = [F.expr(f"max({name}) FILTER (WHERE node = target) AS {name}") for name in state.columns[1:]]
-        state = (
-            arcs.join(unbounded(state), "node")
-            .groupBy("target")
-            .agg(F.expr("coalesce(sum(try_divide(score * weight, strength)), 0) AS inflow"), *own)
-            .selectExpr(
-                "target AS node",
-                "neighbours",
-                "strength",
-                f"previous + {boost}D * ({1 - damping}D + {damping}D * inflow - previous) AS score",
-                "score AS previous",
-            )
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield _settle_scores(pa.Table.from_batches(batches), damping, tolerance)
+
+    # Each node has a weightless arc to itself, which brings its own score to its partition.
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "double(weight) AS weight")
+    arcs = materialize(
+        both_ways.unionByName(nodes.selectExpr("node", "node AS target", "0D AS weight")).selectExpr(
+            "node", "target", "coalesce(try_divide(weight, sum(weight) OVER (PARTITION BY node)), 0) AS share"
         )
-        boost = 1 / (1 - damping**2 * (0.5 if step == 0 else boost / 4))
-    state = materialize(state)
-    total = state.agg(F.sum("score")).scalar()
-    return state.select("node", "neighbours", (F.col("score") / total).alias("rank"))
+    )
+    schema = f"node {nodes.schema['node'].dataType.simpleString()}, score double, change double"
+    scored_arcs = arcs.withColumn("score", F.lit(1.0))
+    while True:
+        scores = materialize(scored_arcs.repartition("target").mapInArrow(settle, schema))
+        change, total = scores.agg(F.max("change"), F.sum("score")).first()
+        if change is None or change <= tolerance:
+            break
+        scored_arcs = arcs.join(unbounded(scores.drop("change")), "node")
+    neighbours = arcs.groupBy("node").agg(F.expr("count(*) - 1 AS neighbours"))
+    ranks = scores.select("node", (F.col("score") / F.lit(total)).alias("rank"))
+    return neighbours.join(unbounded(ranks), "node")

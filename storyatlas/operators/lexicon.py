@@ -81,14 +81,14 @@ class InlineLexicon(Lexicon):
         entries = set(map(tuple, entries))
         self._stop_words = sorted(word for word, lemma in entries if lemma is None)
         # Many small maps, because Spark searches a single map from end to end.
-        buckets: list[dict[str, str]] = [{} for _ in range(len(entries) // 2 + 1)]
+        buckets: list[dict[str, str]] = [{} for _ in range(len(entries) // 3 + 1)]
         for _, lemma, form in sorted((len(lemma), lemma, form) for form, lemma in entries if lemma is not None):
             buckets[zlib.crc32(form.encode()) % len(buckets)].setdefault(form, lemma)
         self._bucket_count = len(buckets)
-        self._buckets = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
+        self._buckets = f"from_json({_literal(json.dumps(buckets))}, 'array<map<string, string>>')"
 
     def attach(self, frame: DataFrame, words: str) -> DataFrame:
-        return frame.withColumn("lemmas", self._buckets)
+        return frame
 
     def is_stop_word(self, word: str) -> str:
         return f"({word} IN ({', '.join(map(_literal, self._stop_words))}))" if self._stop_words else "false"
@@ -97,7 +97,7 @@ class InlineLexicon(Lexicon):
         return [word for word in words if word not in self._stop_words]
 
     def lemma(self, word: str) -> str:
-        return f"lemmas[int(crc32({word}) % {self._bucket_count})][{word}]"
+        return f"{self._buckets}[int(crc32({word}) % {self._bucket_count})][{word}]"
 
 
 class JoinedLexicon(Lexicon):

@@ -6,7 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, ship_with_tasks
+from storyatlas.execution import materialize, ship_with_tasks, unbounded
+from storyatlas.operators.skew import with_group_figures
 
 ship_with_tasks(__name__)
 
@@ -78,15 +79,15 @@ def _best_peers(seekers: pa.Table, peers: pa.Table, count: int) -> pa.Table:
 
 
 def _shortlist(rows: DataFrame, order: str, count: int) -> DataFrame:
-    """For each text, the first ``2 * count`` rows with at most ``count`` of one story, numbered by ``place``.
+    """For each text, the first ``2 * count`` rows with at most ``count`` of one story, numbered by ``list_no``.
 
     Whichever single story is struck out later, the first ``count`` of the rest are among them.
     """
     return (
-        rows.selectExpr("*", f"row_number() OVER (PARTITION BY text_key, story ORDER BY {order}) AS place")
-        .where(f"place <= {count}")
-        .selectExpr("* EXCEPT (place)", f"row_number() OVER (PARTITION BY text_key ORDER BY {order}) AS place")
-        .where(f"place <= {2 * count}")
+        rows.selectExpr("*", f"row_number() OVER (PARTITION BY text_key, story ORDER BY {order}) AS list_no")
+        .where(f"list_no <= {count}")
+        .selectExpr("* EXCEPT (list_no)", f"row_number() OVER (PARTITION BY text_key ORDER BY {order}) AS list_no")
+        .where(f"list_no <= {2 * count}")
     )
 
 
@@ -114,18 +115,13 @@ def nearest_peers(vectors: DataFrame, group: list[str], count: int = 3, tile_siz
             f"xxhash64(1, {content}) || ' ' || xxhash64(2, {content}) AS text_key",
         )
     )
-    tile_counts = (
-        _shortlist(members.select("article_id", "story", "text_key", *group), "article_id", count)
-        .groupBy(*group)
-        .count()
-        .where("count > 1")
-        .selectExpr(*group, f"ceil(count / {tile_size}) AS tiles")
-    )
+    stand_ins = materialize(_shortlist(members, "article_id", count))
+    tile_counts = stand_ins.groupBy(*group).count().where("count > 1")
+    tile_counts = tile_counts.withColumn("tiles", F.ceil(F.col("count") / tile_size))
     id_type = vectors.schema["article_id"].dataType.simpleString()
     compared = (
-        _shortlist(members, "article_id", count)
-        .join(tile_counts, group)
-        .selectExpr("*", "place = 1 AS is_seeker", "pmod(xxhash64(article_id), tiles) AS tile")
+        with_group_figures(stand_ins, tile_counts, group, "count")
+        .selectExpr("*", "list_no = 1 AS is_seeker", "pmod(xxhash64(article_id), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0L, tiles - 1)) AS other")
         .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
         .groupBy(*group, "low", "high")
@@ -136,11 +132,12 @@ def nearest_peers(vectors: DataFrame, group: list[str], count: int = 3, tile_siz
     shortlists = (
         _shortlist(compared, "closeness DESC, article_id", count)
         .groupBy("text_key")
-        .agg(F.expr("sort_array(collect_list(struct(place, article_id, story, similarity))) AS peers"))
+        .agg(F.expr("sort_array(collect_list(struct(list_no, article_id, story, similarity))) AS peers"))
     )
+    copies = members.groupBy("text_key").count()
+    seekers = members.select("article_id", "story", "text_key")
     return (
-        members.select("article_id", "story", "text_key")
-        .join(shortlists, "text_key")
+        with_group_figures(seekers, shortlists.join(unbounded(copies), "text_key"), ["text_key"], "count")
         .selectExpr("article_id", f"posexplode(slice(filter(peers, peer -> peer.story != story), 1, {count}))")
         .selectExpr("article_id", "pos + 1 AS peer_rank", "col.article_id AS related_id", "col.similarity")
     )

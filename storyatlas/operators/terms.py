@@ -9,6 +9,7 @@ from storyatlas.execution import broadcast_limit, materialize, unbounded
 from storyatlas.functions import text
 from storyatlas.operators.lexicon import Lexicon
 from storyatlas.operators.numbering import with_row_index
+from storyatlas.operators.skew import split_join
 
 # The bytes that a vocabulary row takes besides its term, and the longest term that counts as ordinary.
 _ROW_BYTES = 48
@@ -58,6 +59,10 @@ class Vocabulary:
         kept = counts.where(f"term != '' AND df >= {min_df} AND df * 100 <= {articles * max_df_percent}")
         return cls(kept.selectExpr("*", f"{idf('df', articles)} AS idf"), articles, uses, size)
 
+    def size_with(self, bytes_per_term: int) -> int:
+        """At least the bytes that the terms take if each carries this many more."""
+        return self.size + self.size // _ROW_BYTES * bytes_per_term
+
     def with_idf(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose ``term`` is in the vocabulary, and add its ``idf``.
 
@@ -66,13 +71,12 @@ class Vocabulary:
         terms are shuffled, and none of them is a hot key.
         """
         limit = broadcast_limit(rows.sparkSession)
+        weights = self.terms.select("term", "idf")
         if self.size <= limit:
-            return rows.join(F.broadcast(self.terms.select("term", "idf")), "term")
+            return rows.join(F.broadcast(weights), "term")
         room = max(limit // (_ROW_BYTES + _ORDINARY_TERM_BYTES), 1)
         is_common = F.expr(f"df > {self.uses // room} AND octet_length(term) <= {_ORDINARY_TERM_BYTES}")
-        common = F.broadcast(self.terms.where(is_common).select("term", "idf"))
-        rare = unbounded(self.terms.where(~is_common).select("term", "idf"))
-        return rows.join(common, "term").unionByName(rows.join(common, "term", "left_anti").join(rare, "term"))
+        return split_join(rows, self.terms.where(is_common).select("term", "idf"), weights, ["term"])
 
 
 @dataclass(frozen=True)
@@ -91,6 +95,11 @@ class Corpus:
         bags = materialize(term_bags(articles, lexicon))
         return cls(bags, Vocabulary.fit(bags, max_df_percent, min_df))
 
+    def sample(self, articles: int) -> "Corpus":
+        """About this many of the articles, chosen by a hash of their id, under the same vocabulary."""
+        chosen = f"pmod(xxhash64(article_id), {max(self.vocabulary.articles, 1)}) < {articles}"
+        return Corpus(self.bags.where(chosen), self.vocabulary)
+
     def term_statistics(self) -> DataFrame:
         """The vocabulary with each term's ``term_index``, in code point order, and its total ``occurrences``."""
         uses = self.bags.selectExpr("explode(terms) AS term").groupBy("term").agg(F.expr("count(*) AS occurrences"))

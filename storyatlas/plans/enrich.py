@@ -13,6 +13,7 @@ from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar
 from storyatlas.models.topics import consensus_topics
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
+from storyatlas.operators.skew import materialize_evenly
 from storyatlas.operators.terms import Corpus, Vocabulary, term_bags
 from storyatlas.plans.ingest import ARCHIVE_QUARANTINE
 from storyatlas.sources.store import JSON, Dataset, Store
@@ -137,7 +138,7 @@ def enrich_to_table(articles: DataFrame, gazetteer: Gazetteer, output: Store, re
 
 def enrich_archive(archive: DataFrame, gazetteer: Gazetteer, output: Store, recipe: Recipe = CONSENSUS) -> DataFrame:
     """Write the archive's enriched articles as nested JSON ``records``, and what is unreadable to ``quarantine``."""
-    parsed = materialize(scraped_csv.parse_archive(archive))
+    parsed = materialize_evenly(scraped_csv.parse_archive(archive), "file_path", "record_no")
     articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "file_path")
     records = nest(enrich(articles, gazetteer, recipe)).selectExpr("article_id.*", "* EXCEPT (article_id)")
     return write_records(records, output, {ARCHIVE_QUARANTINE: scraped_csv.bad_records(parsed)})

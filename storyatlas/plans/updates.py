@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storyatlas.execution import broadcast_if_small, materialize, unbounded
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
+from storyatlas.operators.skew import materialize_evenly
 from storyatlas.sources.store import Dataset, Store
 
 
@@ -57,7 +58,8 @@ def _with_place_and_time(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame
 
 
 def _archive_articles(files: DataFrame) -> DataFrame:
-    return scraped_csv.as_articles(materialize(scraped_csv.good_records(scraped_csv.parse_archive(files))), "file_path")
+    records = scraped_csv.good_records(scraped_csv.parse_archive(files))
+    return scraped_csv.as_articles(materialize_evenly(records, "file_path", "record_no"), "file_path")
 
 
 def _unseen_files(archive: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:

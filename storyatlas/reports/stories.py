@@ -7,6 +7,7 @@ from storyatlas.execution import materialize, unbounded
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.graph import connected_components
 from storyatlas.operators.neighbours import nearest_peers
+from storyatlas.operators.skew import with_group_figures
 from storyatlas.operators.terms import Corpus
 from storyatlas.reports.themes import without_own_place_words
 
@@ -34,20 +35,19 @@ def story_threads(located: DataFrame, keywords: DataFrame, gazetteer: Gazetteer,
     by_day = "OVER (PARTITION BY focus_location, term ORDER BY day)"
     anchors = (
         uses.groupBy("focus_location", "term", "day")
-        .agg(F.expr("min(article_id) AS first_id"))
+        .agg(F.expr("min(article_id) AS first_id"), F.expr("count(*) AS articles"))
         .selectExpr("*", f"date_diff(day, lag(day) {by_day}) > {max_gap_days} AS follows_gap")
         .selectExpr("*", f"count_if(follows_gap) {by_day} AS run")
         .selectExpr("*", "min(first_id) OVER (PARTITION BY focus_location, term, run) AS anchor")
     )
-    links = uses.join(anchors, ["focus_location", "term", "day"]).selectExpr("article_id AS a", "anchor AS b")
-    components = connected_components(links.where("a != b")).toDF("article_id", "component")
-    threaded = members.join(unbounded(components), "article_id", "left").withColumn(
-        "component", F.coalesce("component", "article_id")
-    )
+    links = with_group_figures(uses, anchors, ["focus_location", "term", "day"], "articles")
+    components = connected_components(links.selectExpr("article_id AS a", "anchor AS b").where("a != b"))
+    threaded = members.join(unbounded(components.toDF("article_id", "component")), "article_id", "left")
+    threaded = materialize(threaded.withColumn("component", F.coalesce("component", "article_id")))
     threads = threaded.groupBy("component").agg(
         F.expr("min(article_id) AS thread_id"),
         F.expr("count(*) AS thread_size"),
         F.expr("min(day) AS first_published"),
         F.expr("max(day) AS last_published"),
     )
-    return threaded.join(threads, "component").drop("component", "day")
+    return with_group_figures(threaded, threads, ["component"], "thread_size").drop("component", "day")

@@ -1,5 +1,6 @@
 """The scraper's folder tree, and the other inputs that jobs accept as files."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.ml.feature import StopWordsRemover
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from storyatlas.operators import scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon, load_lexicon
+from storyatlas.operators.skew import materialize_evenly
 from storyatlas.operators.validation import with_publication_date
 from storyatlas.sources import filesystem, tables
 
@@ -44,7 +46,9 @@ def read_articles(spark: SparkSession, path: str, file_format: str = "parquet")
     if file_format != "csv":
         raise ValueError(f"Articles can be read as parquet or csv, not as {file_format}.")
     records = scraped_csv.good_records(scraped_csv.parse_archive(read_archive(spark, path)))
-    return records.selectExpr("*", "file_path || '#' || record_no AS article_id", "creation_date AS publication_date")
+    return materialize_evenly(records, "file_path", "record_no").selectExpr(
+        "*", "file_path || '#' || record_no AS article_id", "creation_date AS publication_date"
+    )
 
 
 def read_lexicon(spark: SparkSession, stop_words: str | None = None, lemmas: str | None = None) -> Lexicon:
@@ -67,4 +71,4 @@ def _read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path.endswith(".csv"):
         return tables.read_table(spark, path, schema)
     rows = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
-    return rows.toDF(*(name.strip().lower() for name in rows.columns))
+    return rows.toDF(*(re.sub(r"\W+", "_", name.strip().lower()) for name in rows.columns))

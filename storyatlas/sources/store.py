@@ -44,6 +44,7 @@ CSV = FileFormat(
         "multiLine": "true",
         "quoteAll": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

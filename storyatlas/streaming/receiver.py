@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import concurrently, materialize
+from storyatlas.execution import concurrently
 from storyatlas.operators import messages, scraped_csv
+from storyatlas.operators.skew import materialize_evenly
 from storyatlas.sources.feed import Topic
 from storyatlas.sources.store import Dataset, Store
 
@@ -74,7 +75,7 @@ class Receiver:
         """Commit what ``compute`` makes of each batch of new articles, and quarantine what is unreadable."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            parsed = materialize(messages.parse_messages(batch))
+            parsed = materialize_evenly(messages.parse_messages(batch), "message_id", "record_no")
             articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "message_id")
             concurrently(
                 lambda: self.store("quarantine").append({QUARANTINE: scraped_csv.bad_records(parsed)}, batch_id),

@@ -1,11 +1,16 @@
 """Helpers shared by the tests."""
 
 import os
+from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storyatlas.queries.expected import steps_of
 
@@ -16,6 +21,34 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table, spread over partitions so that it runs through generated code as a file would."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).repartition(2)
+
+
+def articles_of(
+    spark: SparkSession, bodies: Iterable[str | None], header: str | None = None, published: date | None = None
+) -> DataFrame:
+    """Articles numbered from 0, one for each body."""
+    schema = "article_id bigint, header string, summary string, detail string, publication_date date"
+    return frame(spark, schema, [(number, header, None, body, published) for number, body in enumerate(bodies)])
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples in a fixed order, with nulls first."""
+    rows = [tuple(row) for row in result.select(*(columns or result.columns)).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def write_files(root: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
