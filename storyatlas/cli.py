@@ -101,6 +101,10 @@ def _relocate(c: Context) -> DataFrame:
     return job(c.articles, c.gazetteer, c.store)
 
 
+def _publish_rows(c: Context) -> DataFrame:
+    return ingest.publish_payloads(scraped_csv.rows_to_payloads(c.articles, c.options.rows_per_message), c.topic)
+
+
 def _fit_topics(c: Context) -> DataFrame:
     corpus = Corpus.fit(c.articles, c.lexicon)
     _, (model,) = fit_models(corpus, {"lda": Lda, "nmf": Nmf}[c.options.model](c.options.topics))
@@ -135,7 +139,9 @@ COMMANDS = {
         lambda c: enrich.locate_articles(c.articles, c.gazetteer, c.store),
     ),
     "scan": Command(
-        "load the archive into one typed table", {**_ARCHIVE, **_OUTPUT}, lambda c: ingest.scan_archive(c.files, c.store)
+        "load the archive into one typed table",
+        {**_ARCHIVE, **_OUTPUT},
+        lambda c: ingest.scan_archive(c.files, c.store),
     ),
     "quarantine": Command(
         "list the archive's unreadable files and records",
@@ -187,7 +193,7 @@ COMMANDS = {
     "publish-rows": Command(
         "send stored articles to the feed, one payload for each source file",
         {**_TABLE, **_TOPIC, "--rows-per-message": {"type": int, "help": "split larger files into several payloads"}},
-        lambda c: ingest.publish_payloads(scraped_csv.rows_to_payloads(c.articles, c.options.rows_per_message), c.topic),
+        _publish_rows,
     ),
     "stream-land": Command("land the feed's articles as CSV", _FEED, lambda c: articles.land_articles(c.receiver)),
     "stream-locate": Command(

@@ -199,7 +199,10 @@ def phrase_pattern(grammar: DateGrammar) -> str:
     """
     openings = sorted({f"{word} "[:3] for word in grammar.first_words})
     letters = "".join(f"[{''.join(sorted(set(column)))}]" for column in zip(*openings))
-    by_initial = (f"{initial}(?:{'|'.join(o[1:] for o in group)})" for initial, group in groupby(openings, itemgetter(0)))
+    by_initial = (
+        f"{initial}(?:{'|'.join(opening[1:] for opening in group)})"
+        for initial, group in groupby(openings, itemgetter(0))
+    )
     may_open = f"(?=[0-9]|(?={letters})(?:{'|'.join(by_initial)}))"
     # Java looks behind by whole code points only if the pattern holds a character beyond U+FFFF.
     after_no_word = rf"(?<![\p{{L}}\p{{N}}_{chr(0x10000)}])"

@@ -70,6 +70,10 @@ class _Matrices:
         position = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         return 0.1 + (position * topics // np.repeat(counts, counts) == np.arange(topics)[:, None])
 
+    def pick(self, factors: np.ndarray, mix: np.ndarray, terms: int) -> pa.ListArray:
+        """Each article's heaviest terms of each topic. Differences beyond five decimals count as ties."""
+        return pick_terms(self.articles, factors.round(5), self.over_sentences(mix).round(5), len(factors), terms)
+
 
 def _fit_nmf(matrices: _Matrices, topics: int) -> tuple[np.ndarray, np.ndarray]:
     """Factors and sentence mixes by multiplicative updates (Lee and Seung, 2001)."""
@@ -119,11 +123,8 @@ def per_article_topics(articles: DataFrame, lexicon: Lexicon, topics: int = 3, t
             batch = batch.filter(has_terms)
             for start in range(0, len(batch), _ARTICLES_AT_ONCE):
                 matrices = _Matrices.of(batch.slice(start, _ARTICLES_AT_ONCE))
-                picked = [
-                    pick_terms(matrices.articles, factors.round(5), matrices.over_sentences(mix).round(5), topics, terms)
-                    for factors, mix in (_fit_lda(matrices, topics), _fit_nmf(matrices, topics))
-                ]
-                yield pa.record_batch([matrices.articles.ids, *picked], names)
+                lda, nmf = (matrices.pick(*model(matrices, topics), terms) for model in (_fit_lda, _fit_nmf))
+                yield pa.record_batch([matrices.articles.ids, lda, nmf], names)
 
     pieces = F.split(text.without_footer("detail"), r"(?<=[.?\n])")
     words = F.transform(pieces, lambda piece: text.terms(piece, lexicon.unlisted(text.COMMON_WORDS)))

@@ -36,7 +36,8 @@ class Block:
         """The block of some ``article_id, terms, weights`` rows."""
         entries = vectors["terms"].flatten().dictionary_encode()
         sizes, weights = vectors["terms"].value_lengths().to_numpy(), vectors["weights"].flatten().to_numpy()
-        return cls(vectors["article_id"], entries.dictionary, sizes, entries.indices.to_numpy().astype(np.intp), weights)
+        columns = entries.indices.to_numpy().astype(np.intp)
+        return cls(vectors["article_id"], entries.dictionary, sizes, columns, weights)
 
     def by_article(self, values: np.ndarray) -> np.ndarray:
         """Sum values of the entries, along the last axis, for each article."""

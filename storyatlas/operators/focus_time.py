@@ -13,8 +13,8 @@ from storyatlas.execution import unbounded
 from storyatlas.functions import dates, text
 from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar
 
-# The sections of an article in reading order, with the weight of a date that appears in each.
-SECTION_WEIGHTS = {"Header": 10, "Summary": 5, "Details": 2}
+# The sections of an article in reading order, with their column and the weight of a date that appears there.
+SECTIONS = (("Header", "header", 10), ("Summary", "summary", 5), ("Details", "detail", 2))
 
 # Aggregates over an article's time tags. A tie goes to the earliest day. A weight is a single
 # division of whole numbers, so equal fractions give equal weights.
@@ -29,10 +29,7 @@ def stack_sections(articles: DataFrame) -> DataFrame:
 
     Adds ``section, section_order, section_weight, section_text``.
     """
-    rows = ", ".join(
-        f"'{section}', {order}, {weight}, {column}"
-        for order, ((section, weight), column) in enumerate(zip(SECTION_WEIGHTS.items(), ("header", "summary", "detail")))
-    )
+    rows = ", ".join(f"'{name}', {order}, {weight}, {column}" for order, (name, column, weight) in enumerate(SECTIONS))
     return (
         articles.withColumn("detail", text.without_footer("detail"))
         .selectExpr(
@@ -103,7 +100,9 @@ def by_position(tags: DataFrame) -> DataFrame:
     return tags.groupBy("article_id").agg(F.expr(f"{HEAVIEST_DAY} AS focus_time"), F.expr("max(weight) AS weight"))
 
 
-def focus_times(articles: DataFrame, rule: FocusRule = by_frequency, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
+def focus_times(
+    articles: DataFrame, rule: FocusRule = by_frequency, grammar: DateGrammar = STANDARD_GRAMMAR
+) -> DataFrame:
     """The rule's choice for each article that names a day."""
     return rule(time_tags(resolved_dates(articles, grammar)))
 

@@ -11,7 +11,9 @@ from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon, load_lexicon
 from storyatlas.sources.store import JSON, Dataset, Store
 
-PREDICTIONS = Dataset("predictions", "article_id bigint, role string, label string, predicted string, confidence double")
+PREDICTIONS = Dataset(
+    "predictions", "article_id bigint, role string, label string, predicted string, confidence double"
+)
 ACCURACY = Dataset("accuracy", "train_articles bigint, test_articles bigint, accuracy double, baseline double", JSON)
 
 

@@ -103,7 +103,8 @@ def tagged_records(
         *(F.expr(f"{tag_lists} FILTER (WHERE lower(section) = '{name}')).tag AS {name}_tags") for name in SECTIONS)
     )
     located = articles.join(unbounded(locations), "article_id")
-    records = _record_fields(focus_time.with_focus_time(located, focus_time.by_position(focus_time.time_tags(resolved))))
+    times = focus_time.by_position(focus_time.time_tags(resolved))
+    records = _record_fields(focus_time.with_focus_time(located, times))
     sections = {name: F.expr(f"struct({name} AS text, coalesce({name}_tags, array()) AS tags)") for name in SECTIONS}
     return records.join(unbounded(tags), "article_id", "left").withColumns(sections).select(*records.columns)
 

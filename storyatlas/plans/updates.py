@@ -130,14 +130,11 @@ def relocate(articles: DataFrame, gazetteer: Gazetteer, store: Store) -> DataFra
     revision = store.next_number()
     old = store.read(LOCATIONS).selectExpr("article_id", "focus_location AS old_location")
     new = places.with_focus_location(articles, gazetteer).selectExpr("article_id", "focus_location AS new_location")
+    change = "CASE WHEN old_location IS NULL THEN 'gained' WHEN new_location IS NULL THEN 'lost' ELSE 'moved' END"
     changes = materialize(
         old.join(unbounded(new), "article_id", "right")
         .where("old_location IS DISTINCT FROM new_location")
-        .selectExpr(
-            "*",
-            "CASE WHEN old_location IS NULL THEN 'gained' WHEN new_location IS NULL THEN 'lost' ELSE 'moved' END AS change",
-            f"{revision} AS revision",
-        )
+        .selectExpr("*", f"{change} AS change", f"{revision} AS revision")
     )
     if not changes.isEmpty():
         store.merge({LOCATIONS: changes.withColumnRenamed("new_location", "focus_location"), RELOCATIONS: changes})

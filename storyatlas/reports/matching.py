@@ -130,8 +130,8 @@ def confusable_names(gazetteer: Gazetteer, rules: MatchRules = DEFAULT_RULES) ->
     """Ordered pairs of names where the first, read as text, matches every word of the second."""
     as_text = gazetteer.names.selectExpr("name", "words[0] AS token", "slice(words, 2, size(words)) AS after")
     others = gazetteer.lookup("words[0] AS word", "name AS other_name", "slice(words, 2, size(words)) AS later_words")
-    ratios = f"""zip_with(after, later_words, (text, later) ->
-        IF({similarity.edits_allow("text", "later", rules.later_word_ratio)}, {similarity.ratio("text", "later")}, 0))"""
+    is_near = similarity.edits_allow("text", "later", rules.later_word_ratio)
+    ratios = f"zip_with(after, later_words, (text, later) -> IF({is_near}, {similarity.ratio('text', 'later')}, 0))"
     return (
         places.match_first_words(as_text, gazetteer, rules)
         .join(others, "word")

@@ -3,10 +3,12 @@
 import re
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyatlas.execution import unbounded
 from storyatlas.operators import scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon, load_lexicon
@@ -26,9 +28,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     if root.endswith(".csv"):
         root = root.rsplit("/", 2)[0]
     # Spark lists empty files, but gives them no row.
-    listed = spark.createDataFrame([(unquote(url),) for url in files.inputFiles() if url.endswith(".csv")], "path string")
-    listed = listed.select(F.regexp_replace("path", "^([a-z]+):///", "$1:/").alias("path"))
-    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    paths = [unquote(url).replace(":///", ":/", 1) for url in files.inputFiles() if url.endswith(".csv")]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(unbounded(files.select("path")), "path", "left_anti").withColumn("content", F.lit(b""))
     return files.unionByName(empty, allowMissingColumns=True).selectExpr(
         f"substring(path, {len(root) + 2}) AS file_path",
         "modificationTime AS modified_at",

@@ -1,3 +1,5 @@
+from contextlib import closing
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -31,8 +33,9 @@ def folder(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def expected(folder) -> ExpectedResults:
-    return ExpectedResults(folder)
+def expected(folder):
+    with closing(ExpectedResults(folder)) as results:
+        yield results
 
 
 @pytest.fixture(scope="session")

@@ -41,10 +41,10 @@ BODIES = (
 )
 CSV_TEXTS = (
     "",
-    "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\n",
+    "\N{BYTE ORDER MARK}\r\n\n",
     HEADING,
     "<html>Not found</html>",
-    "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADING + '0,"Lahore, ""big""",,"Lahore\r\n\r\nyesterday\\",l0, x ,2024-02-30\r\n\n',
+    "\N{BYTE ORDER MARK}" + HEADING + '0,"Lahore, ""big""",,"Lahore\r\n\r\nyesterday\\",l0, x ,2024-02-30\r\n\n',
     ',Detail,Pic_url,"Header"\n7,Karachi on May 2,p,""\nx,a,b,c\n1234567890,a,b,c\n1,a\n2,a,b,"open\n3,a,b,c\n',
     HEADING + "0,a,b,Karachi,l0,c,2024-01-31\n" + HEADING + "0,a,b,Lahore,l0,c,\n1,a,b,Lahore,,c,",
 )

@@ -68,6 +68,9 @@ class ExpectedResults:
             self._connection.sql(f"CREATE TABLE IF NOT EXISTS {name} AS {body}")
         return self._connection.sql(statement).to_arrow_table()
 
+    def close(self) -> None:
+        self._connection.close()
+
     def rows(self, statement: str) -> list[dict]:
         return self.sql(statement).to_pylist()
 

@@ -14,7 +14,8 @@ ARCHIVE = {
     + '0,Flood plan,Soon,"KARACHI: Officials met on Thursday.\nPublished in Example, April 7th, 2023\n",l0,national,\n'
     + "1,No place,Soon,Nothing happened,l1,national,2023-04-07\n"
     + "2,cut short\n",
-    "2023/2023-04-11/front.csv": ",Header,Summary,Detail,Link,Category,Pic_url\n0,Rail,Soon,Lahore rail,l2,front,p.jpg\n",
+    "2023/2023-04-11/front.csv": ",Header,Summary,Detail,Link,Category,Pic_url\n"
+    + "0,Rail,Soon,Lahore rail,l2,front,p.jpg\n",
     "2023/2023-04-11/empty.csv": "",
 }
 
@@ -73,4 +74,5 @@ def test_csv_articles_can_be_located_and_printed(spark, paths, capsys):
 
 def test_a_query_writes_its_result(spark, paths, folder, tmp_path, expected):
     run(spark, "query", paths, "strip_footer", "--tables", folder)
-    assert spark.read.parquet(str(tmp_path / "output/*/strip_footer")).count() == len(expected.sql("SELECT * FROM articles"))
+    written = spark.read.parquet(str(tmp_path / "output/*/strip_footer"))
+    assert written.count() == len(expected.sql("SELECT * FROM articles"))

@@ -96,8 +96,8 @@ def test_free_forms_leave_exact_phrases_and_verbs_alone(spark):
 
 
 def test_free_forms_add_to_the_standard_mentions_of_the_corpus(spark, folder):
-    standard, free = (set(rows_of(query(spark, folder))) for query in (queries.resolve_dates, queries.free_form_date_mentions))
-    assert standard < free
+    standard, free = queries.resolve_dates(spark, folder), queries.free_form_date_mentions(spark, folder)
+    assert set(rows_of(standard)) < set(rows_of(free))
 
 
 @pytest.mark.parametrize("grammar", [STANDARD_GRAMMAR, free_grammar()], ids=["standard", "free"])
@@ -105,7 +105,8 @@ def test_phrases_and_offsets_equal_a_plain_scan(spark, grammar):
     rng = random.Random(1)
     words = sorted({word for form in grammar.forms for word in regex.findall("[a-z]+", form.pattern)})
     words += 6 * ["1", "22nd", "2020", "2020-01-05", "days ago", "May", "#", "\N{CAMERA}", "\U00010400", "é"]
-    texts = ["".join(rng.choice(words) + rng.choice([" "] * 9 + ["", "-", ", "]) for _ in range(400)) for _ in range(60)]
+    gaps = [" "] * 9 + ["", "-", ", "]
+    texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(400)) for _ in range(60)]
     forms = "|".join(form.pattern for form in grammar.forms)
     pattern = regex.compile(rf"(?i)(?<![\p{{L}}\p{{N}}_])(?:{forms})(?![\p{{L}}\p{{N}}_])")
     mentions = focus_time.date_mentions(articles_of(spark, texts), grammar)

@@ -78,9 +78,9 @@ def test_the_tagger_marks_exactly_the_cleaned_tokens(spark, folder, expected):
 def test_the_tagger_recovers_capitals_in_unseen_lower_case_text(larger):
     held_out, examples = larger.articles.where("article_id % 5 = 0"), larger.articles.where("article_id % 5 != 0")
     tagged = tag_proper_nouns(held_out.withColumn("detail", F.lower("detail")), larger.lexicon, examples)
-    truth = clean_tokens(held_out.select("article_id", "detail"), larger.lexicon).withColumnRenamed("is_candidate", "capital")
+    truth = clean_tokens(held_out.select("article_id", "detail"), larger.lexicon)
     precision, recall, openers = (
-        tagged.join(truth, ["article_id", "seg", "pos"])
+        tagged.join(truth.withColumnRenamed("is_candidate", "capital"), ["article_id", "seg", "pos"])
         .selectExpr(
             "avg(int(capital)) FILTER (WHERE is_candidate AND pos > 0)",
             "avg(int(is_candidate)) FILTER (WHERE capital AND pos > 0)",

@@ -16,7 +16,7 @@ from storyatlas.sources.store import CSV, JSON, Dataset, Store
 from tests.odd_rows import HEADING, NOON
 from tests.support import frame, rows_of, write_files
 
-PIECES = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "a", "null", "#", "[", "]", "\0", "﻿", " ", "\U0001f4f7"]
+PIECES = [*'",\n\r\\ \ta#[]\0\ufeff\u2028\U0001f4f7', "\r\n", "null"]
 
 
 def awkward_texts(count: int) -> list[str]:
@@ -53,7 +53,8 @@ def test_undecodable_messages_get_a_status(spark):
     wanted = {
         "no_value": [None],
         "bad_utf8": [b'"\xff"', b'"\xed\xa0\x80"', b'"\xc0\xaf"'],
-        "bad_json": [b"", b" ", b'"a', b"'a'", b'"a" x', b'"a","b"', b'"a"]', b'"\n"', b'"\\x"', b"NaN", b"01", b"{a:1}"],
+        "bad_json": [b"", b" ", b'"a', b'"a" x', b'"a","b"', b'"a"]']
+        + [b"'a'", b'"\n"', b'"\\x"', b"NaN", b"01", b"{a:1}"],
         "not_string": [b"null", b"1.5", b"true", b'["a"]', b'{"a": 1, "a": 2}'],
         "ok": [b'""', b' \r\n"a"\t'],
     }
@@ -81,7 +82,7 @@ def test_split_payloads_hold_every_article_once(spark, folder):
 
 
 def test_a_folder_tree_is_read_whole_with_its_empty_files(spark, tmp_path):
-    files = {"2024/2024-01-02/a b%20é.csv": "﻿" + HEADING + "0,h,s,d,l,c,\r\n", "2024/x y/empty+.csv": ""}
+    files = {"2024/2024-01-02/a b%20é.csv": "\ufeff" + HEADING + "0,h,s,d,l,c,\r\n", "2024/x y/empty+.csv": ""}
     root = write_files(tmp_path / "news [1]", {**files, "2024/x y/unfinished.csv.tmp": HEADING})
     assert dict(rows_of(archive.read_archive(spark, root), "file_path", "file_text")) == files
     single = archive.read_articles(spark, f"{root}/2024/2024-01-02/a b%20é.csv", "csv")

@@ -77,7 +77,8 @@ def test_nearest_peers_equal_comparing_all_pairs(spark, tile_size):
             for peer, peer_place, peer_link, other in articles
             if peer != number and peer_place == place and (link is None or link != peer_link) and text.keys() & other
         )
-        wanted += [(number, rank + 1, peer, pytest.approx(-score, abs=1e-9)) for rank, (score, peer) in enumerate(peers[:3])]
+        for rank, (score, peer) in enumerate(peers[:3], start=1):
+            wanted.append((number, rank, peer, pytest.approx(-score, abs=1e-9)))
     assert rows_of(nearest_peers(vectors, ["place"], tile_size=tile_size)) == wanted
 
 

@@ -110,7 +110,8 @@ def test_word_lists_too_large_to_broadcast_give_the_same_results(spark, folder,
     assert_same_table(mentions.toArrow(), expected.sql("SELECT * FROM place_mentions"))
     texts = tokens.lemmatize_texts(inputs.articles, lexicon)
     assert_same_table(texts.toArrow(), expected.sql("SELECT * FROM lemmatize_tokens"))
-    assert_same_table(term_bags(inputs.articles, lexicon).toArrow(), term_bags(inputs.articles, inputs.lexicon).toArrow())
+    joined, inline = term_bags(inputs.articles, lexicon), term_bags(inputs.articles, inputs.lexicon)
+    assert_same_table(joined.toArrow(), inline.toArrow())
 
 
 def test_only_matches_are_shuffled_and_the_text_is_tokenized_once(spark, folder, gazetteer):

@@ -67,7 +67,8 @@ def test_a_redelivery_horizon_drops_no_late_message_and_rejects_are_kept(spark,
     assert_same_table(articles.land_articles(receiver).toArrow(), expected.sql("SELECT * FROM land_feed_articles"))
     rejected = receiver.store("quarantine").read(QUARANTINE)
     wanted = expected.sql("""
-        SELECT source_id::BIGINT AS message_id, record_no, reason FROM csv_records WHERE origin = 'feed' AND reason NOT NULL
+        SELECT source_id::BIGINT AS message_id, record_no, reason
+        FROM csv_records WHERE origin = 'feed' AND reason IS NOT NULL
         UNION ALL SELECT message_id, -1, status FROM decode_messages WHERE status != 'ok'""")
     assert_same_table(rejected.select(*wanted.column_names).toArrow(), wanted)
     assert (b"\xff\xfe",) in rows_of(rejected, "rejected_text")

@@ -24,7 +24,8 @@ def test_only_a_last_unindented_line_is_a_footer(spark):
         "a\rPublished in X": ("a\rPublished in X", None),
         None: (None, None),
     }
-    assert list(zip(evaluate(spark, text.without_footer, cases), evaluate(spark, text.footer, cases))) == [*cases.values()]
+    bodies, footers = evaluate(spark, text.without_footer, cases), evaluate(spark, text.footer, cases)
+    assert list(zip(bodies, footers)) == list(cases.values())
 
 
 def test_dropping_the_second_last_line_equals_slicing(spark):

@@ -114,7 +114,8 @@ def test_lda_lists_terms_that_occur_together(spark, folder, matrix):
     has, lifts = matrix > 0, []
     for terms in listed.values():
         pairs = list(itertools.combinations(terms, 2))
-        lifts.append(sum((has[a] & has[b]).mean() for a, b in pairs) / sum(has[a].mean() * has[b].mean() for a, b in pairs))
+        by_chance = sum(has[a].mean() * has[b].mean() for a, b in pairs)
+        lifts.append(sum((has[a] & has[b]).mean() for a, b in pairs) / by_chance)
     assert len({frozenset(terms) for terms in listed.values()}) == 5
     assert sum(lift >= 1.5 for lift in lifts) >= 2
 
@@ -168,7 +169,8 @@ def test_place_topic_trends_cover_each_place_and_month(spark, folder, expected):
     trends = coverage.place_topic_trends(spark, folder)
     months = trends.groupBy("focus_location", "month_start", "articles").sum("mean_share")
     wanted = expected.sql("""
-        SELECT focus_location, date_trunc('month', publication_date)::DATE AS month_start, count(*) AS articles, 1e0 AS total
+        SELECT focus_location, date_trunc('month', publication_date)::DATE AS month_start,
+               count(*) AS articles, 1e0 AS total
         FROM filter_located SEMI JOIN tfidf_terms USING (article_id) WHERE publication_date IS NOT NULL GROUP BY ALL""")
     assert_same_table(months.toDF(*wanted.column_names).toArrow(), wanted)
     assert trends.count() == 5 * len(wanted) and trends.select("topic", "topic_term").distinct().count() == 5
@@ -177,7 +179,8 @@ def test_place_topic_trends_cover_each_place_and_month(spark, folder, expected):
 def test_topics_of_one_article_find_its_subjects_and_ignore_the_corpus(spark, folder):
     body = "Flood river dam. River flood dam. " * 3 + "Budget tax loan. Loan tax budget? " * 3 + "Match goal team. " * 5
     lexicon = Inputs(spark, folder).stop_words
-    results = rows_of(per_article_topics(articles_of(spark, [body, None, "the", "lone"]), lexicon), "article_id", "topics")
+    articles = articles_of(spark, [body, None, "the", "lone"])
+    results = rows_of(per_article_topics(articles, lexicon), "article_id", "topics")
     assert sorted(results[0][1]) == sorted("flood river dam budget tax loan match goal team".split())
     assert [picked for _, picked in results[1:]] == [[], [], ["lone"] * 3]
 

@@ -50,7 +50,8 @@ def test_relocating_equals_a_full_run_and_a_rerun_changes_nothing(inputs, expect
     next_edition = Gazetteer.load(inputs.table("gazetteer_next", tables.GAZETTEER), inputs.lexicon)
     updates.build_location_table(inputs.articles, next_edition, store)
     changes = updates.relocate(inputs.articles, inputs.gazetteer, store)
-    assert_same_table(store.read(updates.LOCATIONS).drop("revision").toArrow(), expected.sql("SELECT * FROM locate_articles"))
+    updated = store.read(updates.LOCATIONS).drop("revision")
+    assert_same_table(updated.toArrow(), expected.sql("SELECT * FROM locate_articles"))
     assert updates.relocate(inputs.articles, inputs.gazetteer, store).isEmpty()
     assert store.next_number() == 2
     assert store.read(updates.RELOCATIONS).count() == changes.count() > 0
