@@ -1,14 +1,17 @@
 """The article-by-term matrix, as a table of sparse blocks that tasks work on with NumPy."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, ship_with_tasks
+from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks
+from storyatlas.operators.terms import Corpus
+from storyatlas.operators.tree_sum import Batches
 
 ship_with_tasks(__name__)
 
@@ -39,6 +42,19 @@ class Block:
         columns = entries.indices.to_numpy().astype(np.intp)
         return cls(vectors["article_id"], entries.dictionary, sizes, columns, weights)
 
+    @classmethod
+    def weighed(cls, bags: pa.RecordBatch, vocabulary: pa.Table) -> "Block":
+        """The block of some ``article_id, terms`` bags, under a sorted ``term, idf`` vocabulary."""
+        term_no = pc.index_in(bags["terms"].flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
+        article = np.repeat(np.arange(len(bags)), bags["terms"].value_lengths().fill_null(0))
+        cells, tf = np.unique((article * len(vocabulary) + term_no)[term_no >= 0], return_counts=True)
+        article, term_no = np.divmod(cells, len(vocabulary))
+        raw = tf * vocabulary["idf"].to_numpy()[term_no]
+        used, columns = np.unique(term_no, return_inverse=True)
+        with_terms, sizes = np.unique(article, return_counts=True)
+        terms, weights = vocabulary["term"].take(used), raw / np.sqrt(np.bincount(article, raw * raw))[article]
+        return cls(bags["article_id"].take(with_terms), terms.combine_chunks(), sizes, columns, weights)
+
     def by_article(self, values: np.ndarray) -> np.ndarray:
         """Sum values of the entries, along the last axis, for each article."""
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)
@@ -56,24 +72,35 @@ class Block:
         return np.stack([self.by_term(values * np.repeat(topic, self.sizes)) for topic in mix])
 
 
-def to_blocks(vectors: DataFrame) -> DataFrame:
-    """Pack ``article_id, terms, weights`` rows into one row for each Arrow batch, and materialize them."""
+def to_blocks(corpus: Corpus) -> DataFrame:
+    """The corpus's unit-length TF-IDF vectors, materialized with one row for each Arrow batch of articles.
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(Block.of, batches):
-            yield pa.record_batch(
-                {
-                    "ids": as_lists(block.ids, [len(block.ids)]),
-                    "terms": as_lists(block.terms, [len(block.terms)]),
-                    "sizes": [block.sizes.astype(np.int32).tobytes()],
-                    "columns": [block.columns.astype(np.int32).tobytes()],
-                    "weights": [block.weights.tobytes()],
-                }
-            )
-
-    id_type = vectors.schema["article_id"].dataType.simpleString()
+    If the vocabulary may be broadcast, each task weighs its own articles and nothing is shuffled.
+    """
+    spark = corpus.bags.sparkSession
+    if corpus.vocabulary.size <= broadcast_limit(spark):
+        rows, weights = corpus.bags, corpus.vocabulary.terms.select("term", "idf").toArrow()
+        vocabulary = spark.sparkContext.broadcast(weights.sort_by("term").combine_chunks())
+    else:
+        rows, vocabulary = corpus.vectors(), None
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            block = Block.of(batch) if vocabulary is None else Block.weighed(batch, vocabulary.value)
+            if len(block.ids):
+                yield pa.record_batch(
+                    {
+                        "ids": as_lists(block.ids, [len(block.ids)]),
+                        "terms": as_lists(block.terms, [len(block.terms)]),
+                        "sizes": [block.sizes.astype(np.int32).tobytes()],
+                        "columns": [block.columns.astype(np.int32).tobytes()],
+                        "weights": [block.weights.tobytes()],
+                    }
+                )
+
+    id_type = rows.schema["article_id"].dataType.simpleString()
     schema = f"ids array<{id_type}>, terms array<string>, sizes binary, columns binary, weights binary"
-    return materialize(vectors.mapInArrow(pack, schema).withColumn("block_id", F.monotonically_increasing_id()))
+    return materialize(rows.mapInArrow(pack, schema).withColumn("block_id", F.monotonically_increasing_id()))
 
 
 def unpack(batch: pa.RecordBatch, row: int) -> Block:

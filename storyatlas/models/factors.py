@@ -4,10 +4,8 @@ The matrix grows with the vocabulary. While it is within the broadcast limit it
 task; beyond that it stays a table and is joined to the blocks. Both ways give the same model.
 """
 
-import math
-import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +18,12 @@ from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks,
 from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, unpack
 from storyatlas.models.solvers import Solver
 from storyatlas.operators.terms import Vocabulary
+from storyatlas.operators.tree_sum import Batches, tree_sum
 
 ship_with_tasks(__name__)
 
-Batches = Iterator[pa.RecordBatch]
 BlockFunction = Callable[[Block, np.ndarray], pa.RecordBatch]
 
-_COLLECT_BYTES = 256 * 1024 * 1024
-
 
 class Factors(ABC):
     """A factor for each topic and term, and the solver's ``summary`` of them all."""
@@ -89,7 +85,7 @@ class BroadcastFactors(Factors):
                 term_sums[:, positions], totals = solver.sums(block, np.take(values.value, positions, axis=1), summary)
                 yield [term_sums, totals]
 
-        term_sums, totals = _tree_sum(blocks, evidence, self._values.nbytes)
+        term_sums, totals = tree_sum(blocks, evidence, self._values.nbytes)
         values.destroy()
         updated = solver.update(self._values, term_sums, totals, pass_no)
         return BroadcastFactors(self._spark, solver, terms, updated), totals
@@ -105,7 +101,7 @@ class TableFactors(Factors):
                 yield [solver.summarize(lists_to_matrix(batch["factors"], solver.topics))]
 
         self._table = materialize(table)
-        self.solver, (self.summary,) = solver, _tree_sum(self._table, summaries, 8 * solver.topics**2)
+        self.solver, (self.summary,) = solver, tree_sum(self._table, summaries, 8 * solver.topics**2)
 
     def table(self) -> DataFrame:
         return self._table
@@ -163,39 +159,3 @@ def _positioned_blocks(batches: Batches, terms: pa.Array) -> Iterator[tuple[Bloc
         for row in range(len(batch)):
             block = unpack(batch, row)
             yield block, pc.index_in(block.terms, terms).to_numpy()
-
-
-def _add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray] | None:
-    total = None
-    for part in parts:
-        total = part if total is None else [a + b for a, b in zip(total, part)]
-    return total
-
-
-def _fan_in(part_bytes: int) -> int:
-    """How many partial sums may meet in one place."""
-    return max(4, min(_COLLECT_BYTES // max(part_bytes, 1), 1024))
-
-
-def _tree_sum(
-    frame: DataFrame, parts: Callable[[Batches], Iterator[list[np.ndarray]]], part_bytes: int
-) -> list[np.ndarray]:
-    """Add up the arrays that ``parts`` yields for each partition, in as many levels as their size calls for."""
-
-    def summed(source: Callable[[Batches], Iterator[list[np.ndarray]]]) -> Callable[[Batches], Batches]:
-        def task(batches: Batches) -> Batches:
-            if total := _add_up(source(batches)):
-                yield pa.record_batch({"part": [pickle.dumps(total)]})
-
-        return task
-
-    def received(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        return (pickle.loads(part.as_buffer()) for batch in batches for part in batch["part"])
-
-    fan_in = _fan_in(part_bytes)
-    partitions = frame.rdd.getNumPartitions()
-    sums = frame.mapInArrow(summed(parts), "part binary")
-    while partitions > fan_in:
-        partitions = math.ceil(partitions / fan_in)
-        sums = sums.repartition(partitions, F.spark_partition_id()).mapInArrow(summed(received), "part binary")
-    return _add_up(received(sums.toArrow().to_batches()))

@@ -32,7 +32,7 @@ def _words_in_context(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
             "article_id",
             "seg",
             "pos",
-            f"{lexicon.base_form('words[i]')} AS token",
+            f"{lexicon.base_form('lower(words[i])')} AS token",
             "words[i] AS spelling",
             "lower(words[i]) AS word",
             "right(lower(words[i]), 3) AS ending",

@@ -122,7 +122,7 @@ def _id_field(blocks: DataFrame) -> str:
 def fit_models(corpus: Corpus, *solvers: Solver) -> tuple[DataFrame, list[TopicModel]]:
     """Pack a corpus once and fit several models on it side by side. Returns the blocks and the models."""
     blocks, sample = concurrently(
-        lambda: to_blocks(corpus.vectors()), lambda: materialize(corpus.sample(_PILOT_ARTICLES).vectors())
+        lambda: to_blocks(corpus), lambda: materialize(corpus.sample(_PILOT_ARTICLES).vectors())
     )
     fit = partial(TopicModel.fit, blocks, sample, corpus.vocabulary)
     return blocks, concurrently(*(partial(fit, solver) for solver in solvers))

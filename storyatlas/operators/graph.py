@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, ship_with_tasks, unbounded
+from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks, total_bytes, unbounded
 from storyatlas.operators.skew import with_group_figures
+from storyatlas.operators.tree_sum import Batches, tree_sum
 
 ship_with_tasks(__name__)
 
@@ -42,7 +43,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
     Brand and Todor, "In-database connected component analysis", 2020). A hub is never gathered.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract(batches: Batches) -> Batches:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for start in range(0, len(batch), edges_at_once):
@@ -82,48 +83,68 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
     return components
 
 
-def _settle_scores(arcs: pa.Table, damping: float, tolerance: float) -> pa.RecordBatch:
-    """Iterate the scores of the arcs' targets to their fixed point, holding the scores of other nodes still."""
-    targets = arcs["target"].combine_chunks().dictionary_encode()
-    target, count = targets.indices.to_numpy(), len(targets.dictionary)
-    source = pc.index_in(arcs["node"], targets.dictionary).fill_null(-1).to_numpy()
-    share, known = arcs["share"].to_numpy(), arcs["score"].to_numpy()
-    before = np.empty(count)
-    before[source[source >= 0]] = known[source >= 0]
-    scores, previous = before, np.zeros(count)
-    while np.abs(1 - previous / scores).max() > tolerance / 10:
-        inflow = np.bincount(target, share * np.where(source >= 0, scores[source], known), count)
-        scores, previous = 1 - damping + damping * inflow, scores
-    return pa.record_batch({"node": targets.dictionary, "score": scores, "change": np.abs(1 - before / scores)})
+def _scores_by_conjugate_gradients(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve with the edges left in place: each step sends them one number for each node, and sums the answers.
 
+    Scaled by the root of each node's strength the system is symmetric, and takes about 20 steps.
+    """
+    table = nodes.toArrow().combine_chunks()
+    context = nodes.sparkSession.sparkContext
+    names, root = context.broadcast(table["node"].chunk(0)), np.sqrt(table["strength"].fill_null(1).to_numpy())
+
+    def apply_system(vector: np.ndarray) -> np.ndarray:
+        sent = context.broadcast(vector / root)
+
+        def flows(batches: Batches) -> Iterator[list[np.ndarray]]:
+            for batch in batches:
+                a, b = (pc.index_in(batch[end], names.value).to_numpy() for end in ("a", "b"))
+                for source, target in ((a, b), (b, a)):
+                    yield [np.bincount(target, batch["weight"].to_numpy() * sent.value[source], len(sent.value))]
+
+        (inflow,) = tree_sum(edges, flows, vector.nbytes) or [0]
+        sent.destroy()
+        return vector - damping * inflow / root
+
+    solution = np.zeros(len(root))
+    direction = residual = (1 - damping) / root
+    while np.abs(residual * root).max() > tolerance * (1 - damping):
+        moved, squares = apply_system(direction), residual @ residual
+        step = squares / (direction @ moved)
+        solution, residual = solution + step * direction, residual - step * moved
+        direction = residual + (residual @ residual) / squares * direction
+    return nodes.sparkSession.createDataFrame(table.append_column("score", pa.array(solution * root)))
+
+
+def _scores_by_joins(nodes: DataFrame, arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve by plain iteration, for any number of nodes."""
+    scores = nodes.withColumn("score", F.lit(1.0))
+    while True:
+        inflows = arcs.join(unbounded(scores), "node").groupBy(F.expr("target AS node"))
+        scores = materialize(
+            scores.join(unbounded(inflows.agg(F.expr("sum(score * weight / strength) AS inflow"))), "node", "left")
+            .selectExpr("*", f"{1 - damping}D + {damping}D * coalesce(inflow, 0) AS renewed")
+            .selectExpr(*nodes.columns, "abs(1 - score / renewed) AS change", "renewed AS score")
+        )
+        if scores.where(F.col("change") > tolerance * (1 - damping)).isEmpty():
+            return scores
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node, neighbours, rank`` for a ``node`` table and its undirected ``a, b, weight`` edges.
 
     The walk always jumps from a node without edges, so the ranks are proportional to the solution of
-    ``score = 1 - damping + damping * inflow``. Between two shuffles each partition settles its own
-    nodes among themselves (block Jacobi). It ends when no score moves by more than the tolerance.
+    ``score = 1 - damping + damping * inflow``. The tolerance is relative. The edges always stay
+    distributed; the scores are broadcast if the nodes are within the limit, and joined otherwise.
     """
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield _settle_scores(pa.Table.from_batches(batches), damping, tolerance)
-
-    # Each node has a weightless arc to itself, which brings its own score to its partition.
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "double(weight) AS weight")
-    arcs = materialize(
-        both_ways.unionByName(nodes.selectExpr("node", "node AS target", "0D AS weight")).selectExpr(
-            "node", "target", "coalesce(try_divide(weight, sum(weight) OVER (PARTITION BY node)), 0) AS share"
-        )
+    edges = materialize(edges.selectExpr("a", "b", "double(weight) AS weight"))
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
+    nodes = materialize(
+        arcs.unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("count(target) AS neighbours"), F.expr("sum(weight) AS strength"))
     )
-    schema = f"node {nodes.schema['node'].dataType.simpleString()}, score double, change double"
-    scored_arcs = arcs.withColumn("score", F.lit(1.0))
-    while True:
-        scores = materialize(scored_arcs.repartition("target").mapInArrow(settle, schema))
-        change, total = scores.agg(F.max("change"), F.sum("score")).first()
-        if change is None or change <= tolerance:
-            break
-        scored_arcs = arcs.join(unbounded(scores.drop("change")), "node")
-    neighbours = arcs.groupBy("node").agg(F.expr("count(*) - 1 AS neighbours"))
-    ranks = scores.select("node", (F.col("score") / F.lit(total)).alias("rank"))
-    return neighbours.join(unbounded(ranks), "node")
+    if 0 < nodes.agg(total_bytes()).first()[0] <= broadcast_limit(nodes.sparkSession):
+        scores = _scores_by_conjugate_gradients(nodes, edges, damping, tolerance)
+    else:
+        scores = _scores_by_joins(nodes, arcs, damping, tolerance)
+    return scores.select("node", "neighbours", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("rank"))

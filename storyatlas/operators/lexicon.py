@@ -37,17 +37,17 @@ class Lexicon(ABC):
         """Those of the words that may not be stop words."""
         return list(words)
 
-    def base_form(self, spelling: str) -> str:
-        """The spelling in lower case, replaced once by its lemma if it has one."""
-        return f"coalesce({self.lemma(f'lower({spelling})')}, lower({spelling}))"
+    def base_form(self, word: str) -> str:
+        """A lower-case word, replaced once by its lemma if it has one."""
+        return f"coalesce({self.lemma(word)}, {word})"
 
     def content_words(self, spellings: str) -> str:
         """The spellings that are not stop words, unchanged."""
         return f"filter({spellings}, spelling -> NOT {self.is_stop_word('lower(spelling)')})"
 
     def base_forms(self, spellings: str) -> str:
-        """The :meth:`base_form` of each spelling."""
-        return f"transform({spellings}, spelling -> {self.base_form('spelling')})"
+        """The :meth:`base_form` of each spelling in lower case."""
+        return f"transform(transform({spellings}, spelling -> lower(spelling)), word -> {self.base_form('word')})"
 
     def with_tokens(self, frame: DataFrame, target: str, source: str) -> DataFrame:
         """Set ``target`` to the words of the ``source`` text in base form, without stop words."""

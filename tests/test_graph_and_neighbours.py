@@ -39,12 +39,11 @@ def test_page_rank_of_a_star_a_path_and_a_lone_node_is_the_fixed_point(spark):
     assert (rows[0][1], rows[29][1]) == (9, 0)
 
 
-def test_page_rank_converges_across_partitions(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_page_rank_of_too_many_nodes_to_broadcast(spark, broadcast_limit):
+    broadcast_limit(0)
     nodes = list(range(12))
     edges = [(a, b, 1 + a * b % 5) for a in nodes for b in nodes[a + 1 :] if (a + b) % 3]
-    node_table, edge_table = frame(session, "node int", zip(nodes)), frame(session, "a int, b int, weight int", edges)
+    node_table, edge_table = frame(spark, "node int", zip(nodes)), frame(spark, "a int, b int, weight int", edges)
     ranks = [rank for _, _, rank in rows_of(page_rank(node_table, edge_table, tolerance=1e-4))]
     assert ranks == pytest.approx(exact_ranks(nodes, edges), rel=1e-3)
 

@@ -8,9 +8,9 @@ import pytest
 
 from storyatlas.models import factors, saved
 from storyatlas.models.article_topics import per_article_topics
-from storyatlas.models.blocks import to_blocks
 from storyatlas.models.solvers import Lda, Nmf, digamma
 from storyatlas.models.topics import agreed_terms, fit_models
+from storyatlas.operators import tree_sum
 from storyatlas.operators.terms import Corpus
 from storyatlas.queries import coverage, enrichment, topics
 from storyatlas.queries.inputs import Inputs
@@ -53,8 +53,8 @@ def test_factors_in_a_table_or_summed_in_a_tree_give_the_same_model(planted, bro
         return type(models[0].factors), weights, [[row[1] for row in rows_of(model.shares(blocks))] for model in models]
 
     _, *wanted = fit()
-    monkeypatch.setattr(factors, "_fan_in", lambda part_bytes: 2)
-    monkeypatch.setattr("storyatlas.models.topics.to_blocks", lambda vectors: to_blocks(vectors.repartition(5)))
+    monkeypatch.setattr(tree_sum, "_fan_in", lambda part_bytes: 2)
+    planted = Corpus(planted.bags.repartition(5), planted.vocabulary)
     for limit, kind in ((10**6, factors.BroadcastFactors), (100, factors.TableFactors)):
         broadcast_limit(limit)
         used, *results = fit()
