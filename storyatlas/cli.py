@@ -23,7 +23,12 @@ from storyatlas.sources.store import Dataset, Store
 from storyatlas.streaming import aggregates, articles
 from storyatlas.streaming.receiver import Receiver
 
-RECIPES = {"keywords": enrich.KEYWORDS, "consensus": enrich.CONSENSUS, "broad-consensus": enrich.BROAD_CONSENSUS}
+RECIPES = {
+    "keywords": enrich.KEYWORDS,
+    "consensus": enrich.CONSENSUS,
+    "broad-consensus": enrich.BROAD_CONSENSUS,
+    "standalone": enrich.STANDALONE,
+}
 
 # Options that several commands share, in groups.
 _WORDS = {
@@ -112,6 +117,11 @@ def _fit_topics(c: Context) -> DataFrame:
     return model.heaviest_terms(5)
 
 
+def _stream_enrich(c: Context) -> DataFrame:
+    recipe = articles.keyword_recipe(c.receiver, c.lexicon, c.articles) if c.options.articles else enrich.STANDALONE
+    return articles.enrich_articles(c.receiver, c.gazetteer, recipe)
+
+
 def _query(c: Context) -> DataFrame:
     result = all_queries()[c.options.name](c.spark, c.options.tables)
     return c.store.publish(Dataset.like(result, c.options.name), result)
@@ -202,9 +212,9 @@ COMMANDS = {
         lambda c: articles.locate_articles(c.receiver, c.gazetteer),
     ),
     "stream-enrich": Command(
-        "enrich articles as they arrive, weighing terms by the stored articles",
-        {**_FEED, **_TABLE_OR_CSV, **_GAZETTEER},
-        lambda c: articles.enrich_articles(c.receiver, c.gazetteer, c.articles),
+        "enrich articles as they arrive",
+        {**_FEED, **_GAZETTEER, "--articles": {"help": "stored articles to weigh keywords by (default: standalone)"}},
+        _stream_enrich,
     ),
     "stream-topics": Command(
         "assign arriving articles to topics of the stored articles",

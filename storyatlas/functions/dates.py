@@ -45,6 +45,12 @@ class DateGrammar:
     forms: tuple[DateForm, ...]
     first_words: tuple[str, ...]
 
+    def only(self, *kinds: str) -> "DateGrammar":
+        """The grammar with just these kinds of phrase, for instance to leave out the relative ones."""
+        if unknown := set(kinds) - {form.kind for form in self.forms}:
+            raise ValueError(f"There are no date phrases of the kinds {sorted(unknown)}.")
+        return DateGrammar(tuple(form for form in self.forms if form.kind in kinds), self.first_words)
+
 
 def _part(pattern: str) -> str:
     return f"regexp_extract(wording, '{pattern}', 0)"

@@ -66,6 +66,18 @@ def letter_mask(word: str) -> str:
     return f"aggregate(split({word}, ''), 0L, (seen, letter) -> seen | {bit} | shiftleft(seen & {bit}, 32))"
 
 
+def word_summaries(words: str, count: str, columns: int, prefix: str = "") -> list[str]:
+    """Columns ``width_i`` and ``mask_i`` for the first ``count`` of an array of words; later masks are null."""
+    return [
+        summary
+        for i in range(columns)
+        for summary in (
+            f"length(get({words}, {i})) AS {prefix}width_{i}",
+            f"IF({i} < {count}, {letter_mask(f'get({words}, {i})')}, NULL) AS {prefix}mask_{i}",
+        )
+    ]
+
+
 def masks_allow(mask_a: str, mask_b: str, total_length: str, threshold: int) -> str:
     """Whether two words may be similar, given that each bit their masks differ in is an unmatched character."""
     return f"bit_count({mask_a} ^ {mask_b}) <= {unmatched_allowance(total_length, threshold)}"

@@ -6,6 +6,7 @@ task; beyond that it stays a table and is joined to the blocks. Both ways give t
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,13 @@ class Factors(ABC):
         """Call a function on each block with the factors of that block's terms."""
 
     @abstractmethod
-    def advance(self, blocks: DataFrame, pass_no: int) -> tuple["Factors", np.ndarray]:
+    def advance(self, blocks: DataFrame) -> tuple["Factors", np.ndarray]:
         """Make one pass over the corpus. Returns the next factors, and the totals seen under these."""
 
+    @abstractmethod
+    def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> "Factors":
+        """Make factors for another solver by a function that treats each term alone."""
+
 
 def hold_factors(table: DataFrame, solver: Solver, vocabulary: Vocabulary) -> Factors:
     """Choose by the vocabulary's measured size where to keep its ``term, factors`` table."""
@@ -75,7 +80,7 @@ class BroadcastFactors(Factors):
 
         return blocks.mapInArrow(apply, schema)
 
-    def advance(self, blocks: DataFrame, pass_no: int) -> tuple[Factors, np.ndarray]:
+    def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
         solver, summary = self.solver, self.summary
         terms, values = self._terms, self._spark.sparkContext.broadcast(self._values)
 
@@ -87,9 +92,12 @@ class BroadcastFactors(Factors):
 
         term_sums, totals = tree_sum(blocks, evidence, self._values.nbytes)
         values.destroy()
-        updated = solver.update(self._values, term_sums, totals, pass_no)
+        updated = solver.update(self._values, term_sums, totals)
         return BroadcastFactors(self._spark, solver, terms, updated), totals
 
+    def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> Factors:
+        return BroadcastFactors(self._spark, solver, self._terms, function(self._values))
+
 
 class TableFactors(Factors):
     """Factors of any size. A term travels once for each block that has it, never once for each article."""
@@ -122,7 +130,7 @@ class TableFactors(Factors):
         )
         return blocks.join(unbounded(needed), "block_id").mapInArrow(apply, schema)
 
-    def advance(self, blocks: DataFrame, pass_no: int) -> tuple[Factors, np.ndarray]:
+    def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
         solver, summary = self.solver, self.summary
 
         def evidence(block: Block, factors: np.ndarray) -> pa.RecordBatch:
@@ -136,12 +144,6 @@ class TableFactors(Factors):
                 }
             )
 
-        def update(batches: Batches) -> Batches:
-            for batch in batches:
-                factors, term_sums = (lists_to_matrix(batch[name], solver.topics) for name in ("factors", "sums"))
-                updated = solver.update(factors, term_sums, totals, pass_no)
-                yield pa.record_batch({"term": batch["term"], "factors": matrix_to_lists(updated)})
-
         sums = materialize(
             self.map_blocks(blocks, evidence, "term string, total_no bigint, sums array<double>")
             .groupBy("term", "total_no")
@@ -149,8 +151,22 @@ class TableFactors(Factors):
         )
         total_rows = sums.where("total_no >= 0").select("total_no", "sums").collect()
         totals = np.column_stack([row.sums for row in sorted(total_rows)])
-        updated = self._table.join(unbounded(sums), "term").mapInArrow(update, "term string, factors array<double>")
-        return TableFactors(solver, updated), totals
+        rows = self._table.join(unbounded(sums), "term").select("term", "factors", "sums")
+        return TableFactors(solver, self._map_terms(rows, partial(solver.update, totals=totals))), totals
+
+    def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> Factors:
+        return TableFactors(solver, self._map_terms(self._table, function))
+
+    def _map_terms(self, rows: DataFrame, function: Callable[..., np.ndarray]) -> DataFrame:
+        """New ``factors`` for each term, from the matrices that the columns after ``term`` hold."""
+        topics = self.solver.topics
+
+        def apply(batches: Batches) -> Batches:
+            for batch in batches:
+                factors = function(*(lists_to_matrix(column, topics) for column in batch.columns[1:]))
+                yield pa.record_batch({"term": batch["term"], "factors": matrix_to_lists(factors)})
+
+        return rows.mapInArrow(apply, "term string, factors array<double>")
 
 
 def _positioned_blocks(batches: Batches, terms: pa.Array) -> Iterator[tuple[Block, np.ndarray]]:

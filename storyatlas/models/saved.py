@@ -8,7 +8,7 @@ from storyatlas.sources.store import Dataset, Store
 
 CORPUS = Dataset("corpus", "articles bigint, uses bigint, size bigint")
 VOCABULARY = Dataset("vocabulary", "term string, df bigint, idf double")
-MODEL = Dataset("model", "kind string, topics int, seed int, passes int, explained double")
+MODEL = Dataset("model", "kind string, topics int, passes int, explained double")
 FACTORS = Dataset("factors", "term string, factors array<double>")
 
 
@@ -36,7 +36,7 @@ def load_vocabulary(store: Store) -> Vocabulary:
 def save_topic_model(store: Store, model: TopicModel, vocabulary: Vocabulary) -> None:
     """Replace the store's content with a model and the vocabulary that it was fitted on."""
     solver = model.factors.solver
-    description = MODEL.single_row(store.spark, solver.name, solver.topics, solver.seed, model.passes, model.explained)
+    description = MODEL.single_row(store.spark, solver.name, solver.topics, model.passes, model.explained)
     store.replace({**_vocabulary_frames(store, vocabulary), MODEL: description, FACTORS: model.factors.table()})
 
 
@@ -45,6 +45,6 @@ def load_topic_model(store: Store) -> TopicModel:
     model = store.read(MODEL).first()
     if model is None:
         raise FileNotFoundError(f"No topic model has been saved in {store.path}.")
-    solver = {Lda.name: Lda, Nmf.name: Nmf}[model.kind](model.topics, model.seed)
+    solver = {Lda.name: Lda, Nmf.name: Nmf}[model.kind](model.topics)
     factors = hold_factors(store.read(FACTORS), solver, load_vocabulary(store))
     return TopicModel(factors, model.passes, model.explained)

@@ -1,6 +1,6 @@
-"""The update rules of the two topic models.
+"""The update rules of the topic models.
 
-Both alternate between two steps that Spark can spread. Given the term factors, each block of
+All alternate between two steps that Spark can spread. Given the term factors, each block of
 articles finds its topic mix alone and yields sums. Given those sums, each term is updated alone.
 Article mixes are never stored between passes, so a lost executor costs only a repeated task.
 
@@ -23,37 +23,23 @@ ship_with_tasks(__name__)
 class Solver(ABC):
     """A way to factorise the term matrix into ``topics``."""
 
-    name: ClassVar[str]
     topics: int = 5
-    seed: int = 10
     max_passes: int = 1
 
-    @abstractmethod
-    def start(self, pilot: str, uniform: str) -> str:
-        """Spark SQL for a term's first factor, from its entry in a unit-length pilot topic and a random fraction."""
-
     @abstractmethod
     def summarize(self, factors: np.ndarray) -> np.ndarray:
         """What a block must know about all the terms that it doesn't have. Adds up over terms."""
 
-    @abstractmethod
-    def topic_lengths(self, summary: np.ndarray) -> np.ndarray:
-        """What each topic's factors are divided by when they are reported."""
-
-    @abstractmethod
-    def mix(self, block: Block, factors: np.ndarray, summary: np.ndarray) -> np.ndarray:
-        """How much of each topic, at unit length, each article has."""
-
     @abstractmethod
     def sums(self, block: Block, factors: np.ndarray, summary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A block's evidence: sums for each of its terms, and totals. Both have a row for each topic."""
 
     @abstractmethod
-    def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray, pass_no: int) -> np.ndarray:
+    def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """The next factors of some terms, from the evidence of the whole corpus."""
 
     def explained(self, totals: np.ndarray, summary: np.ndarray) -> float | None:
-        """The share of the matrix's sum of squares that the factors explain, if the model has one."""
+        """The share of the matrix's sum of squares that the factors explain, if the solver measures it."""
         return None
 
     def has_converged(self, history: list[float | None]) -> bool:
@@ -62,7 +48,54 @@ class Solver(ABC):
 
 
 @dataclass(frozen=True)
-class Nmf(Solver):
+class Svd(Solver):
+    """The leading singular directions, by subspace iteration (Halko, Martinsson and Tropp, 2011).
+
+    The topic models start from these. From noise, NMF needs about three times as many passes and
+    can miss a subject, and LDA wastes topics on rare terms.
+    """
+
+    max_passes: int = 3
+
+    def summarize(self, factors: np.ndarray) -> np.ndarray:
+        return np.column_stack([factors @ factors.T, (factors * factors * factors).sum(axis=1)])
+
+    def sums(self, block: Block, factors: np.ndarray, summary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares, axes = np.linalg.eigh(summary[:, :-1])
+        lengths = np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, np.inf))
+        projected = (axes / lengths).T @ block.project(factors)
+        return block.project_back(projected, block.weights), projected @ projected.T
+
+    def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return np.linalg.eigh(totals).eigenvectors[:, ::-1].T @ term_sums
+
+    def heavier_sides(self, factors: np.ndarray, summary: np.ndarray, count: int) -> np.ndarray:
+        """The first directions at unit length, each without its lighter side (Boutsidis and Gallopoulos, 2008)."""
+        scales = np.sign(summary[:, -1]) / np.maximum(np.sqrt(np.diag(summary)), 1e-12)
+        return np.maximum(factors[:count] * scales[:count, None], 0)
+
+
+@dataclass(frozen=True)
+class TopicSolver(Solver):
+    """A solver whose factors and mixes are never negative, and so can be read as topics."""
+
+    name: ClassVar[str]
+
+    @abstractmethod
+    def start(self, directions: np.ndarray) -> np.ndarray:
+        """The first factors of some terms, from their entries in :meth:`Svd.heavier_sides`."""
+
+    @abstractmethod
+    def topic_lengths(self, summary: np.ndarray) -> np.ndarray:
+        """What each topic's factors are divided by when they are reported."""
+
+    @abstractmethod
+    def mix(self, block: Block, factors: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        """How much of each topic, at unit length, each article has."""
+
+
+@dataclass(frozen=True)
+class Nmf(TopicSolver):
     """Non-negative matrix factorisation by alternating least squares (Cichocki and Phan, 2009).
 
     Absent entries count as zeros, which Spark's own ALS doesn't offer.
@@ -71,10 +104,10 @@ class Nmf(Solver):
     name: ClassVar[str] = "nmf"
     max_passes: int = 1000
     tolerance: float = 3e-4
-    over_relaxation: float = 0.7
+    over_relaxation: float = 0.5
 
-    def start(self, pilot: str, uniform: str) -> str:
-        return f"{pilot} + 1e-6 * {uniform}"
+    def start(self, directions: np.ndarray) -> np.ndarray:
+        return directions + 1e-9
 
     def summarize(self, factors: np.ndarray) -> np.ndarray:
         return factors @ factors.T
@@ -92,31 +125,20 @@ class Nmf(Solver):
         squares = np.full(self.topics, block.weights @ block.weights)
         return block.project_back(mix, block.weights), np.column_stack([mix @ mix.T, agreement, squares])
 
-    def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray, pass_no: int) -> np.ndarray:
+    def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
         best = _least_squares(totals[:, :-2], term_sums, start=factors, sweeps=10)
-        # Once the topics have a shape, stepping past the best answer saves about a third of the passes.
-        return best if pass_no < 2 else np.maximum(best + self.over_relaxation * (best - factors), 0)
+        # Stepping past the best answer anticipates the next passes.
+        return np.maximum(best + self.over_relaxation * (best - factors), 0)
 
     def explained(self, totals: np.ndarray, summary: np.ndarray) -> float:
         return float((2 * totals[:, -2].sum() - (totals[:, :-2] * summary).sum()) / totals[0, -1])
 
     def has_converged(self, history: list[float]) -> bool:
-        return len(history) > 3 and abs(history[-1] - history[-2]) <= self.tolerance * history[-1]
-
-    def fit_block(self, block: Block) -> np.ndarray:
-        """Unit-length topics of a single block, from a random start."""
-        factors = np.random.default_rng(self.seed).random((self.topics, len(block.terms))) ** 4
-        history = []
-        while len(history) < self.max_passes and not self.has_converged(history):
-            summary = self.summarize(factors)
-            term_sums, totals = self.sums(block, factors, summary)
-            factors = self.update(factors, term_sums, totals, len(history))
-            history.append(self.explained(totals, summary))
-        return factors / np.maximum(np.linalg.norm(factors, axis=1, keepdims=True), 1e-12)
+        return len(history) > 2 and abs(history[-1] - history[-2]) <= self.tolerance * history[-1]
 
 
 @dataclass(frozen=True)
-class Lda(Solver):
+class Lda(TopicSolver):
     """Latent Dirichlet allocation by batch variational Bayes (Blei, Ng and Jordan, 2003).
 
     Each pass sees every article exactly once, whereas Spark's own online optimizer samples them.
@@ -130,8 +152,8 @@ class Lda(Solver):
     def prior(self) -> float:
         return 1 / self.topics
 
-    def start(self, pilot: str, uniform: str) -> str:
-        return f"1 + 5 * {pilot} + 0.35D * ({uniform} - 0.5D)"
+    def start(self, directions: np.ndarray) -> np.ndarray:
+        return 1 + 5 * directions
 
     def summarize(self, factors: np.ndarray) -> np.ndarray:
         return factors.sum(axis=1)
@@ -146,7 +168,7 @@ class Lda(Solver):
         mix, term_sums = self.assign(block, _expected_terms(factors, summary))
         return term_sums, mix.sum(axis=1, keepdims=True)
 
-    def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray, pass_no: int) -> np.ndarray:
+    def update(self, factors: np.ndarray, term_sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
         return self.prior + term_sums
 
     def assign(self, block: Block, expected_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

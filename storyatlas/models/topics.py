@@ -1,6 +1,5 @@
 """Topic models of a corpus: fitting, saving, and reading articles by them."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,15 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import concurrently, materialize, ship_with_tasks, unbounded
+from storyatlas.execution import concurrently, ship_with_tasks, unbounded
 from storyatlas.models.blocks import Block, as_lists, matrix_to_lists, to_blocks
 from storyatlas.models.factors import Factors, hold_factors
-from storyatlas.models.solvers import Lda, Nmf, Solver
-from storyatlas.operators.terms import Corpus, Vocabulary, top_terms
+from storyatlas.models.solvers import Lda, Nmf, Svd, TopicSolver
+from storyatlas.operators.terms import Corpus, top_terms
 
 ship_with_tasks(__name__)
 
-_PILOT_ARTICLES = 1000
+_SPARE_DIRECTIONS = 10
 
 
 @dataclass(frozen=True)
@@ -29,14 +28,14 @@ class TopicModel:
     explained: float | None
 
     @classmethod
-    def fit(cls, blocks: DataFrame, sample: DataFrame, vocabulary: Vocabulary, solver: Solver) -> "TopicModel":
-        """Fit on all the blocks of a corpus, starting from the topics of a sample of its vectors."""
-        factors = hold_factors(_first_factors(sample, vocabulary, solver), solver, vocabulary)
+    def fit(cls, blocks: DataFrame, factors: Factors) -> "TopicModel":
+        """Improve the factors by passes over all the blocks of a corpus, until their solver is done."""
+        solver = factors.solver
         if not factors.summary.any():
             return cls(factors, 0, None)
         history = []
         while True:
-            advanced, totals = factors.advance(blocks, len(history))
+            advanced, totals = factors.advance(blocks)
             history.append(solver.explained(totals, factors.summary))
             if len(history) >= solver.max_passes or solver.has_converged(history):
                 # A measured share describes the factors that went into the pass.
@@ -82,27 +81,6 @@ class TopicModel:
         return self.factors.map_blocks(blocks, pick, f"{_id_field(blocks)}, terms array<string>")
 
 
-def _first_factors(sample: DataFrame, vocabulary: Vocabulary, solver: Solver) -> DataFrame:
-    """A start for every term, from a pilot factorisation of the sample and some noise.
-
-    From noise alone NMF needs about four times as many passes over the corpus, and LDA wastes
-    topics on rare terms. The start depends on the seed and the data, not on their partitioning.
-    """
-
-    def pilot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            block = Block.of(pa.concat_batches(batches).sort_by("position"))
-            factors = Nmf(solver.topics, solver.seed, max_passes=30).fit_block(block)
-            yield pa.record_batch({"term": block.terms, "pilot": matrix_to_lists(factors)})
-
-    pilots = sample.withColumn("position", F.xxhash64("article_id")).coalesce(1)
-    uniform = f"(shiftrightunsigned(xxhash64(term, {solver.seed}, topic), 11) / pow(2, 53))"
-    start = solver.start("coalesce(pilot[topic], 0)", uniform)
-    return vocabulary.terms.join(
-        unbounded(pilots.mapInArrow(pilot, "term string, pilot array<double>")), "term", "left"
-    ).selectExpr("term", f"transform(sequence(0, {solver.topics - 1}), topic -> {start}) AS factors")
-
-
 def pick_terms(block: Block, factors: np.ndarray, mix: np.ndarray, topics: int, terms: int) -> pa.ListArray:
     """For each article, its heaviest terms under each of its strongest topics. Ties go to the earlier one."""
     strongest = np.argsort(-mix, axis=0, kind="stable")[:topics]
@@ -119,12 +97,22 @@ def _id_field(blocks: DataFrame) -> str:
     return f"article_id {blocks.schema['ids'].dataType.elementType.simpleString()}"
 
 
-def fit_models(corpus: Corpus, *solvers: Solver) -> tuple[DataFrame, list[TopicModel]]:
-    """Pack a corpus once and fit several models on it side by side. Returns the blocks and the models."""
-    blocks, sample = concurrently(
-        lambda: to_blocks(corpus), lambda: materialize(corpus.sample(_PILOT_ARTICLES).vectors())
-    )
-    fit = partial(TopicModel.fit, blocks, sample, corpus.vocabulary)
+def fit_models(corpus: Corpus, *solvers: TopicSolver, seed: int = 10) -> tuple[DataFrame, list[TopicModel]]:
+    """Pack a corpus once and fit several models on it side by side. Returns the blocks and the models.
+
+    The random numbers are hashes of the seed and the terms, so they don't depend on partitioning.
+    """
+    svd = Svd(max(solver.topics for solver in solvers) + _SPARE_DIRECTIONS)
+    noise = F.array(*(F.expr(f"xxhash64(term, {seed}, {row}) / pow(2, 63)") for row in range(svd.topics)))
+    start = corpus.vocabulary.terms.select("term", noise.alias("factors"))
+    blocks, factors = concurrently(lambda: to_blocks(corpus), lambda: hold_factors(start, svd, corpus.vocabulary))
+    directions = TopicModel.fit(blocks, factors).factors
+    sides = partial(svd.heavier_sides, summary=directions.summary)
+
+    def fit(solver: TopicSolver) -> TopicModel:
+        first = directions.convert(solver, lambda values: solver.start(sides(values, count=solver.topics)))
+        return TopicModel.fit(blocks, first)
+
     return blocks, concurrently(*(partial(fit, solver) for solver in solvers))
 
 

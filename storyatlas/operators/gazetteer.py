@@ -73,25 +73,22 @@ class Gazetteer:
         return self._for_join(piece_index(first_words, threshold))
 
     def continuations(self, every_name: bool) -> DataFrame:
-        """Each ``name`` by its ``first_word``, with the ``widths`` and letter ``masks`` of its ``later_words``.
+        """Each ``name`` by its ``first_word``, with its ``later_words`` and each one's ``width_i`` and ``mask_i``.
 
         Names that share their first and last word all give the same label when only those two
-        match. Unless ``every_name`` is wanted, only the smallest of them has a mask for its last
-        word, so that such a match doesn't fetch them all.
+        match. Unless ``every_name`` is wanted, only the smallest of them has a letter mask for its
+        last word, so that such a match doesn't fetch them all.
         """
         same_ends = "PARTITION BY words[0], size(words), element_at(words, -1)"
         leads = "true" if every_name else f"name = min(name) OVER ({same_ends})"
-        mask = f"IF(leads OR i < size(later_words) - 1, {similarity.letter_mask('later')}, NULL)"
-        names = self.names.selectExpr(
-            "words[0] AS first_word", "name", "slice(words, 2, size(words)) AS later_words", f"{leads} AS leads"
-        )
-        return self._for_join(
-            names.where("size(later_words) > 0").selectExpr(
-                "* EXCEPT (leads)",
-                "transform(later_words, later -> length(later)) AS widths",
-                f"transform(later_words, (later, i) -> {mask}) AS masks",
-            )
+        names = self.names.where("size(words) > 1").selectExpr(
+            "words[0] AS first_word",
+            "name",
+            "slice(words, 2, size(words)) AS later_words",
+            f"size(words) - IF({leads}, 1, 2) AS screened",
         )
+        summaries = similarity.word_summaries("later_words", "screened", self.most_words - 1)
+        return self._for_join(names.selectExpr("* EXCEPT (screened)", *summaries))
 
     def _for_join(self, table: DataFrame) -> DataFrame:
         return F.broadcast(table) if self.small else table

@@ -94,28 +94,19 @@ def match_later_words(
     wanted, it also skips names that would only repeat the label of a smaller name.
     """
     threshold = rules.later_word_ratio
-    screens = [
-        similarity.masks_allow(
-            f"get(after_masks, {i})", f"get(masks, {i})", f"get(after_widths, {i}) + get(widths, {i})", threshold
-        )
-        + " AND "
-        + similarity.edits_allow(f"get(after, {i})", f"get(later_words, {i})", threshold)
-        for i in range(gazetteer.most_words - 1)
-    ]
+    offsets = gazetteer.most_words - 1
+
+    def may_match_at(i: int) -> str:
+        letters_allow = similarity.masks_allow(f"seen_mask_{i}", f"mask_{i}", f"seen_width_{i} + width_{i}", threshold)
+        return f"IF({letters_allow}, {similarity.edits_allow(f'after[{i}]', f'later_words[{i}]', threshold)}, false)"
+
+    may_match = " OR ".join(map(may_match_at, range(offsets))) or "false"
     hits = f"""filter(coalesce(later_words, array()), (later, i) -> IF(
         {similarity.edits_allow("get(after, i)", "later", threshold)},
         {similarity.ratio("after[i]", "later")} >= {threshold}, false))"""
     return (
-        starts.selectExpr(
-            "*",
-            "transform(slice(after, 1, reach), text -> length(text)) AS after_widths",
-            f"transform(slice(after, 1, reach), text -> {similarity.letter_mask('text')}) AS after_masks",
-        )
-        .join(
-            gazetteer.continuations(every_name),
-            F.expr(f"word = first_word AND ({' OR '.join(screens) or 'false'})"),
-            "left",
-        )
+        starts.selectExpr("*", *similarity.word_summaries("after", "reach", offsets, prefix="seen_"))
+        .join(gazetteer.continuations(every_name), F.expr(f"word = first_word AND ({may_match})"), "left")
         .withColumn("hits", F.expr(hits))
         .selectExpr(
             *starts.columns,

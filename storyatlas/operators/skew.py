@@ -31,11 +31,14 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, keys: list[str], siz
 
 
 def materialize_evenly(frame: DataFrame, *key: str) -> DataFrame:
-    """Materialize a frame, and spread it by a unique key if one partition has much more than its share."""
+    """Materialize rows that are costly to process, in partitions of a like and useful size.
+
+    They are shuffled, by a unique key, only if one partition has much more than its share.
+    """
     frame = materialize(frame)
     sizes = frame.groupBy(F.spark_partition_id()).count()
-    largest, rows, partitions = sizes.selectExpr("max(count)", "sum(count)", "count(*)").first()
-    partitions = max(partitions, frame.sparkSession.sparkContext.defaultParallelism)
-    if not rows or largest <= max(_TOLERATED_IMBALANCE * rows / partitions, _HOT_FROM_ROWS):
-        return frame
-    return materialize(frame.repartition(partitions, *key))
+    largest, rows, filled = (n or 0 for n in sizes.selectExpr("max(count)", "sum(count)", "count(*)").first())
+    partitions = max(min(filled, rows // _HOT_FROM_ROWS), frame.sparkSession.sparkContext.defaultParallelism)
+    if largest > max(_TOLERATED_IMBALANCE * rows / partitions, _HOT_FROM_ROWS):
+        return materialize(frame.repartition(partitions, *key))
+    return frame.coalesce(partitions) if rows < filled * _HOT_FROM_ROWS else frame

@@ -95,11 +95,6 @@ class Corpus:
         bags = materialize(term_bags(articles, lexicon))
         return cls(bags, Vocabulary.fit(bags, max_df_percent, min_df))
 
-    def sample(self, articles: int) -> "Corpus":
-        """About this many of the articles, chosen by a hash of their id, under the same vocabulary."""
-        chosen = f"pmod(xxhash64(article_id), {max(self.vocabulary.articles, 1)}) < {articles}"
-        return Corpus(self.bags.where(chosen), self.vocabulary)
-
     def term_statistics(self) -> DataFrame:
         """The vocabulary with each term's ``term_index``, in code point order, and its total ``occurrences``."""
         uses = self.bags.selectExpr("explode(terms) AS term").groupBy("term").agg(F.expr("count(*) AS occurrences"))

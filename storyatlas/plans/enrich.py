@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from storyatlas.execution import concurrently, materialize, unbounded
 from storyatlas.functions import text
-from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar
+from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar, free_grammar
+from storyatlas.models.article_topics import per_article_topics
 from storyatlas.models.topics import consensus_topics
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
+from storyatlas.operators.lexicon import Lexicon
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.operators.terms import Corpus, Vocabulary, term_bags
 from storyatlas.plans.ingest import ARCHIVE_QUARANTINE
@@ -21,28 +23,65 @@ from storyatlas.sources.store import JSON, Dataset, Store
 SECTIONS = ("header", "summary", "details")
 
 
+@dataclass(frozen=True)
+class CorpusTopics:
+    """Topics that weigh an article's terms against other articles.
+
+    Attributes:
+        picker: gives ``article_id, topics`` for a corpus.
+        vocabulary: weighs the terms. Without one, it is fitted on the located articles.
+    """
+
+    picker: Callable[[Corpus], DataFrame] = Corpus.keywords
+    vocabulary: Vocabulary | None = None
+
+    def read(self, articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+        """What is needed from each article's text."""
+        return term_bags(articles, lexicon)
+
+    def pick(self, bags: DataFrame) -> DataFrame:
+        """``article_id, topics`` from what was read of the located articles."""
+        return self.picker(Corpus(bags, self.vocabulary or Vocabulary.fit(bags)))
+
+
+@dataclass(frozen=True)
+class OwnTopics:
+    """Topics that two models agree on when they are fitted on the article alone."""
+
+    topics: int = 3
+    terms: int = 3
+
+    def read(self, articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+        """What is needed from each article's text, which here is the finished result."""
+        return per_article_topics(articles, lexicon, self.topics, self.terms)
+
+    def pick(self, fitted: DataFrame) -> DataFrame:
+        """``article_id, topics`` from what was read of the located articles."""
+        return fitted
+
+
 @dataclass(frozen=True)
 class Recipe:
     """How articles are enriched.
 
     Attributes:
         focus_rule: ``by_frequency`` or ``by_position``, from :mod:`storyatlas.operators.focus_time`.
-        pick_topics: gives ``article_id, topics`` for a corpus.
+        topics: how topic words are chosen.
         match_rules: how places are recognised.
         date_grammar: which date phrases are recognised.
-        vocabulary: weighs the terms. Without one, it is fitted on the located articles.
     """
 
     focus_rule: focus_time.FocusRule = focus_time.by_frequency
-    pick_topics: Callable[[Corpus], DataFrame] = Corpus.keywords
+    topics: CorpusTopics | OwnTopics = CorpusTopics()
     match_rules: places.MatchRules = places.DEFAULT_RULES
     date_grammar: DateGrammar = STANDARD_GRAMMAR
-    vocabulary: Vocabulary | None = None
 
 
 KEYWORDS = Recipe()
-CONSENSUS = Recipe(pick_topics=partial(consensus_topics, topics=3, terms=3))
-BROAD_CONSENSUS = Recipe(focus_time.by_position, partial(consensus_topics, topics=5, terms=5))
+CONSENSUS = Recipe(topics=CorpusTopics(partial(consensus_topics, topics=3, terms=3)))
+BROAD_CONSENSUS = Recipe(focus_time.by_position, CorpusTopics(partial(consensus_topics, topics=5, terms=5)))
+# Reads dates in loose wording too, and gives results that depend on no other article.
+STANDALONE = Recipe(topics=OwnTopics(), date_grammar=free_grammar())
 
 
 def enrich(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS) -> DataFrame:
@@ -51,13 +90,12 @@ def enrich(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS)
     Places, dates and terms are found side by side where the text is read. Unlocated articles are
     dropped from those small results, which costs less than shuffling the text to drop them first.
     """
-    locations, times, bags = concurrently(
+    locations, times, readings = concurrently(
         lambda: materialize(places.article_locations(articles, gazetteer, recipe.match_rules)),
         lambda: materialize(focus_time.focus_times(articles, recipe.focus_rule, recipe.date_grammar)),
-        lambda: materialize(term_bags(articles, gazetteer.lexicon)),
+        lambda: materialize(recipe.topics.read(articles, gazetteer.lexicon)),
     )
-    bags = bags.join(unbounded(locations), "article_id", "left_semi")
-    topics = recipe.pick_topics(Corpus(bags, recipe.vocabulary or Vocabulary.fit(bags)))
+    topics = recipe.topics.pick(readings.join(unbounded(locations), "article_id", "left_semi"))
     return (
         _record_fields(focus_time.with_focus_time(articles.join(unbounded(locations), "article_id"), times))
         .join(unbounded(topics.select("article_id", "topics")), "article_id", "left")

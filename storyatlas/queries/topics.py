@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyatlas.models import article_topics, saved
-from storyatlas.models.solvers import Lda, Nmf, Solver
+from storyatlas.models.solvers import Lda, Nmf, TopicSolver
 from storyatlas.models.topics import TopicModel, consensus_topics, fit_models
 from storyatlas.operators import terms
 from storyatlas.plans import classify
@@ -14,7 +14,7 @@ from storyatlas.queries.inputs import Inputs
 from storyatlas.reports import themes
 
 
-def _fit_and_save(inputs: Inputs, solver: Solver) -> TopicModel:
+def _fit_and_save(inputs: Inputs, solver: TopicSolver) -> TopicModel:
     _, (model,) = fit_models(inputs.corpus, solver)
     saved.save_topic_model(inputs.new_store(), model, inputs.corpus.vocabulary)
     return model

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize
 from storyatlas.operators.graph import page_rank
+from storyatlas.operators.skew import materialize_evenly
 
 
 def place_sets(scores: DataFrame) -> DataFrame:
@@ -12,12 +12,13 @@ def place_sets(scores: DataFrame) -> DataFrame:
 
     Copies of a story collapse here, so their pairs are listed once.
     """
-    return materialize(
+    return materialize_evenly(
         scores.where("place IS NOT NULL")
         .groupBy("article_id")
         .agg(F.expr("sort_array(collect_list(place)) AS places"))
         .groupBy("places")
-        .agg(F.expr("count(*) AS articles"))
+        .agg(F.expr("count(*) AS articles")),
+        "places",
     )
 
 

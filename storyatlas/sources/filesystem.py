@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -25,17 +25,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def is_smaller(spark: SparkSession, pattern: str, limit: int) -> bool:
-    """Whether the matching files and folders hold fewer than ``limit`` bytes. Listing stops at the limit."""
-    size = 0
-    for path in glob(spark, pattern):
-        system, location = _open(spark, path)
-        files = system.listFiles(location, True)
-        while files.hasNext():
-            size += files.next().getLen()
-            if size >= limit:
-                return False
-    return True
+def listed_bytes(table: DataFrame) -> int:
+    """The size of the files behind a frame that has just been read, from the listing that Spark made for it."""
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -30,4 +30,4 @@ def read_text_table(spark: SparkSession, path: str, schema: str, key: str) -> Da
     """
     table = read_table(spark, path, schema)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if filesystem.is_smaller(spark, path, cores * _BYTES_PER_CORE) else table
+    return table.repartition(cores, key) if filesystem.listed_bytes(table) < cores * _BYTES_PER_CORE else table

@@ -4,7 +4,7 @@ import pytest
 
 from storyatlas import cli
 from storyatlas.sources.store import Store
-from storyatlas.streaming.articles import LOCATED
+from storyatlas.streaming.articles import ENRICHED, LOCATED
 from tests.odd_rows import HEADING
 from tests.support import rows_of, write_files
 
@@ -67,6 +67,14 @@ def test_sender_and_receiver(spark, paths):
     assert rows_of(located, "link", "focus_location") == [("l0", "karachi"), ("l1", None), ("l2", "lahore")]
 
 
+def test_the_feed_can_be_enriched_without_stored_articles(spark, paths):
+    run(spark, "publish-archive", paths)
+    run(spark, "stream-enrich", paths)
+    records = rows_of(Store(spark, f"{paths['--output']}/results").read(ENRICHED), "focus_location", "topics")
+    assert [place for place, _ in records] == ["karachi", "lahore"]
+    assert set(records[1][1]) == {"lahore", "rail"}
+
+
 def test_csv_articles_can_be_located_and_printed(spark, paths, capsys):
     run(spark, "locate", paths, "--articles", paths["--archive"], "--format", "csv", "--show", "5")
     assert "2023/2023-04-11/front.csv#0|lahore|" in capsys.readouterr().out.replace(" ", "")

@@ -51,6 +51,12 @@ def test_without_a_publication_date_only_phrases_with_a_year_resolve(spark):
     assert days_meant(spark, wanted, published=None) == wanted
 
 
+def test_a_grammar_can_be_narrowed(spark):
+    assert days_meant(spark, ["today", "in 2020"], STANDARD_GRAMMAR.only("full", "year")) == {"in 2020": "2020-01-01"}
+    with pytest.raises(ValueError):
+        STANDARD_GRAMMAR.only("century")
+
+
 def test_free_phrases(spark):
     wanted = {
         "03/04/2024": "2024-04-03",

@@ -15,7 +15,9 @@ from tests.support import assert_same_table, rows_of
 JOBS = {
     "land_feed_articles": lambda receiver, inputs: articles.land_articles(receiver),
     "stream_locate": lambda receiver, inputs: articles.locate_articles(receiver, inputs.gazetteer),
-    "stream_enrich": lambda receiver, inputs: articles.enrich_articles(receiver, inputs.gazetteer, inputs.articles),
+    "stream_enrich": lambda receiver, inputs: articles.enrich_articles(
+        receiver, inputs.gazetteer, articles.keyword_recipe(receiver, inputs.lexicon, inputs.articles)
+    ),
     "stream_place_window_counts": lambda receiver, inputs: aggregates.place_window_counts(receiver, inputs.gazetteer),
     "stream_latest_by_link": lambda receiver, inputs: aggregates.latest_by_link(receiver, inputs.gazetteer),
     "stream_place_episodes": lambda receiver, inputs: aggregates.place_episodes(receiver, inputs.gazetteer),
