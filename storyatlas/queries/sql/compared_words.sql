@@ -2,8 +2,10 @@
 -- The names themselves are phrases too. The edit distance only rules out pairs that cannot match.
 WITH phrases AS (
     SELECT doc, seg, pos, NULL AS own_name,
-           list(token) OVER (PARTITION BY doc, seg ORDER BY pos
-                             ROWS BETWEEN CURRENT ROW AND (SELECT max(len(words)) FROM place_names) FOLLOWING) AS phrase
+           list(token) OVER (
+               PARTITION BY doc, seg ORDER BY pos
+               ROWS BETWEEN CURRENT ROW AND (SELECT coalesce(max(len(words)), 0) FROM place_names) FOLLOWING
+           ) AS phrase
     FROM tokens
     WHERE seg >= 0
     QUALIFY is_candidate

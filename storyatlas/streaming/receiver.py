@@ -55,7 +55,10 @@ class Receiver:
         )
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch of the stream and its id to ``handle``, until the stream ends or fails."""
+        """Hand each batch of the stream and its id to ``handle``, until the stream ends or fails.
+
+        ``handle`` must compute the whole batch once, also when it is replayed, so that its state is saved.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.output}/checkpoint")
         query = writer.trigger(**trigger).start()

@@ -13,6 +13,7 @@ from storyatlas.streaming.receiver import QUARANTINE, Receiver
 from tests.support import assert_same_table, rows_of
 
 JOBS = {
+    "subscribe_messages": lambda receiver, inputs: articles.land_payloads(receiver),
     "land_feed_articles": lambda receiver, inputs: articles.land_articles(receiver),
     "stream_locate": lambda receiver, inputs: articles.locate_articles(receiver, inputs.gazetteer),
     "stream_enrich": lambda receiver, inputs: articles.enrich_articles(
