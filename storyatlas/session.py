@@ -1,6 +1,6 @@
 """A Spark session with settings that suit these jobs. The library works in any session."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -8,16 +8,26 @@ RECOMMENDED_SETTINGS = {
     # Enrichment generates more classes than the default cache holds, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the call site of every column operation doubles the time it takes to build a plan.
+    # Recording the call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.checkpoint.compress": "true",
+    # The ids of received messages can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Lets Spark drop a batch's checkpoints once they are unused; a long stream makes some for every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str = "storyatlas", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` override the recommended ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Start a session. ``settings`` come first, then those of ``spark-submit``, then the recommended ones."""
+    given = SparkConf(loadDefaults=False).setAll(list((settings or {}).items()))
+    # Submitted settings become visible only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=given)
+    conf = SparkConf().setAll(given.getAll())
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()

@@ -16,6 +16,8 @@ QUARANTINE = Dataset(
     "rejected", "message_id bigint, sent_at timestamp, record_no int, reason string, rejected_text binary"
 )
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 BatchFunction = Callable[[DataFrame], Mapping[Dataset, DataFrame]]
 
 
@@ -59,9 +61,20 @@ class Receiver:
 
         ``handle`` must compute the whole batch once, also when it is replayed, so that its state is saved.
         """
+
+        def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+            # A stateful stream switches adaptive execution off in its own session, but batch work needs it.
+            settings = batch.sparkSession.conf
+            before = settings.get(_ADAPTIVE)
+            settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+            try:
+                handle(batch, batch_id)
+            finally:
+                settings.set(_ADAPTIVE, before)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.output}/checkpoint")
-        query = writer.trigger(**trigger).start()
+        writer = stream.writeStream.foreachBatch(handle_adaptively).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:

@@ -19,6 +19,7 @@ def spark() -> SparkSession:
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", settings)
