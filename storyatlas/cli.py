@@ -94,6 +94,7 @@ class Command:
     summary: str
     options: dict[str, dict]
     run: Callable[[Context], DataFrame]
+    details: str | None = None
 
 
 def _upsert(c: Context) -> DataFrame:
@@ -244,8 +245,13 @@ COMMANDS = {
     "stream-health": Command("keep daily figures on the feed", _FEED, lambda c: aggregates.feed_health(c.receiver)),
     "query": Command(
         "run a ready-made query over a folder of Parquet tables and write its result",
-        {"name": {"choices": list(all_queries())}, "--tables": {"required": True}, **_OUTPUT},
+        {
+            "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of the queries below"},
+            "--tables": {"required": True, "help": "folder that holds <table>.parquet for each table"},
+            **_OUTPUT,
+        },
         _query,
+        "\n".join(f"{name}\n    {query.__doc__}" for name, query in all_queries().items()),
     ),
 }
 
@@ -255,7 +261,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storyatlas", description="Find where, when and what news stories are about.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
-        subparser = commands.add_parser(name, help=command.summary, description=command.summary)
+        subparser = commands.add_parser(
+            name,
+            help=command.summary,
+            description=command.summary,
+            epilog=command.details,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for flag, settings in command.options.items():
             subparser.add_argument(flag, **settings)
         subparser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some rows of the result")

@@ -12,6 +12,7 @@ from storyatlas.operators.lexicon import Lexicon
 
 # The largest lookup table, the index of first words, is up to this many times the size of the list.
 _LOOKUP_GROWTH = 8
+_MOST_SCREENED_WORDS = 3
 
 
 def clean_names(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -53,6 +54,11 @@ class Gazetteer:
         most_words, size = names.agg(F.expr("max(size(words))"), total_bytes()).first()
         return cls(names, lexicon, most_words or 1, size * _LOOKUP_GROWTH <= broadcast_limit(raw.sparkSession))
 
+    @property
+    def screened_words(self) -> int:
+        """How many words after the first are screened. A name with more ``is_long`` and is always compared in full."""
+        return min(self.most_words - 1, _MOST_SCREENED_WORDS)
+
     def lookup(self, *columns: str) -> DataFrame:
         """The names with the given SQL columns, ready to be joined to a large table."""
         return self._for_join(self.names.selectExpr(*columns))
@@ -86,8 +92,9 @@ class Gazetteer:
             "name",
             "slice(words, 2, size(words)) AS later_words",
             f"size(words) - IF({leads}, 1, 2) AS screened",
+            f"size(words) - 1 > {self.screened_words} AS is_long",
         )
-        summaries = similarity.word_summaries("later_words", "screened", self.most_words - 1)
+        summaries = similarity.word_summaries("later_words", "screened", self.screened_words)
         return self._for_join(names.selectExpr("* EXCEPT (screened)", *summaries))
 
     def _for_join(self, table: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
     Brand and Todor, "In-database connected component analysis", 2020). A hub is never gathered.
     """
 
-    def contract(batches: Batches) -> Batches:
+    def join_up(batches: Batches) -> Batches:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for start in range(0, len(batch), edges_at_once):
@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
         stars = materialize(
             edges.selectExpr("a", "b", f"xxhash64(a, {level}) AS a_priority", f"xxhash64(b, {level}) AS b_priority")
             .hint("rebalance", "a")
-            .mapInArrow(contract, f"node {node_type}, leader {node_type}, priority bigint")
+            .mapInArrow(join_up, f"node {node_type}, leader {node_type}, priority bigint")
         )
         move = materialize(stars.groupBy("node").agg(F.expr("min(struct(priority, leader)).leader AS component")))
         moves.append(move)

@@ -101,7 +101,7 @@ class InlineLexicon(Lexicon):
 
 
 class JoinedLexicon(Lexicon):
-    """Word lists of any length. A join brings each row the entries for its own words."""
+    """Word lists of any length. A join brings each row the ``stop_words`` and ``lemmas`` among its own words."""
 
     def __init__(self, entries: DataFrame) -> None:
         self._entries = entries.groupBy("word").agg(

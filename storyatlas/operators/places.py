@@ -94,18 +94,18 @@ def match_later_words(
     wanted, it also skips names that would only repeat the label of a smaller name.
     """
     threshold = rules.later_word_ratio
-    offsets = gazetteer.most_words - 1
+    screened = gazetteer.screened_words
 
     def may_match_at(i: int) -> str:
         letters_allow = similarity.masks_allow(f"seen_mask_{i}", f"mask_{i}", f"seen_width_{i} + width_{i}", threshold)
         return f"IF({letters_allow}, {similarity.edits_allow(f'after[{i}]', f'later_words[{i}]', threshold)}, false)"
 
-    may_match = " OR ".join(map(may_match_at, range(offsets))) or "false"
+    may_match = " OR ".join([*map(may_match_at, range(screened)), "is_long"])
     hits = f"""filter(coalesce(later_words, array()), (later, i) -> IF(
         {similarity.edits_allow("get(after, i)", "later", threshold)},
         {similarity.ratio("after[i]", "later")} >= {threshold}, false))"""
     return (
-        starts.selectExpr("*", *similarity.word_summaries("after", "reach", offsets, prefix="seen_"))
+        starts.selectExpr("*", *similarity.word_summaries("after", "reach", screened, prefix="seen_"))
         .join(gazetteer.continuations(every_name), F.expr(f"word = first_word AND ({may_match})"), "left")
         .withColumn("hits", F.expr(hits))
         .selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyatlas.functions import csv_text, dates
+from storyatlas.operators.skew import with_group_figures
 
 # The scraper's headings in file order, after the unnamed row number, and the columns that they fill.
 HEADINGS = {
@@ -107,20 +108,20 @@ def rows_to_payloads(stored: DataFrame, rows_per_message: int | None = None) ->
     picture = quoted.pop("pic_url")
     lines = stored.select(
         "article_id",
-        "source_path",
         "row_no",
         "pic_url",
+        F.expr("struct(source_path, nvl2(source_path, NULL, article_id) AS lone_article) AS source"),
         F.concat_ws(",", *quoted.values()).alias("line"),
         picture.alias("picture"),
+        F.lit(0).alias("part"),
     )
-    part = F.lit(0)
     if rows_per_message is not None:
-        lines = lines.join(stored.groupBy("source_path").count(), "source_path", "left")
-        part = F.pmod(F.xxhash64("article_id"), F.ceil(F.col("count") / rows_per_message))
+        lines = with_group_figures(lines, lines.groupBy("source").count(), ["source"], "count")
+        lines = lines.withColumn("part", F.pmod(F.xxhash64("article_id"), F.ceil(F.col("count") / rows_per_message)))
     heading = "," + ",".join(list(HEADINGS)[:-1])
     records = r"transform(lines, entry -> entry.line || IF(has_picture, ',' || entry.picture, '') || '\n')"
     return (
-        lines.groupBy("source_path", F.when(F.isnull("source_path"), F.col("article_id")).otherwise(part))
+        lines.groupBy("source", "part")
         .agg(
             F.expr("min(article_id) AS first_article_id"),
             F.expr("count(*) AS records"),
@@ -129,7 +130,7 @@ def rows_to_payloads(stored: DataFrame, rows_per_message: int | None = None) ->
         )
         .selectExpr(
             "first_article_id",
-            "source_path",
+            "source.source_path",
             "records",
             rf"concat('{heading}', IF(has_picture, ',Pic_url', ''), '\n', array_join({records}, '')) AS payload",
         )

@@ -11,4 +11,5 @@ WITH pieces AS (
     GROUP BY piece
 )
 SELECT DISTINCT article_id, dateline, label, place
-FROM pieces LEFT JOIN labels USING (piece) LEFT JOIN (SELECT * FROM label_places WHERE edition = 'current') USING (label)
+FROM pieces LEFT JOIN labels USING (piece)
+     LEFT JOIN (SELECT * FROM label_places WHERE edition = 'current') USING (label)

@@ -4,7 +4,8 @@ WITH grouped AS (
     WINDOW message AS (PARTITION BY source_path, if(source_path IS NULL, article_id, NULL))
 ), lines AS (
     SELECT *, array_to_string(list_transform(
-               [row_no::VARCHAR, header, summary, detail, link, category, creation_date, pic_url][:7 + has_picture::INT],
+               [row_no::VARCHAR, header, summary, detail, link, category, creation_date, pic_url]
+                   [:7 + has_picture::INT],
                lambda v: if(regexp_matches(v, '[,"\r\n]'), '"' || replace(v, '"', '""') || '"', coalesce(v, ''))
            ), ',') || chr(10) AS line
     FROM grouped

@@ -1,5 +1,6 @@
 WITH parts AS (
-    SELECT * EXCLUDE (section_text), creation_date AS base, lower(phrase) AS wording, string_split(wording, ' ') AS words,
+    SELECT * EXCLUDE (section_text), creation_date AS base,
+           lower(phrase) AS wording, string_split(wording, ' ') AS words,
            try_cast(regexp_extract(wording, '\d{4}') AS INT) AS y,
            month(try_strptime(regexp_extract(wording, '\b[a-z]{3}'), '%b')) AS m,
            try_cast(regexp_extract(wording, '\b(\d\d?)(?:\D|$)', 1) AS INT) AS d,

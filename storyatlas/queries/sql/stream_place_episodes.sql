@@ -7,6 +7,7 @@ WITH moments AS (
 )
 SELECT focus_location, min(seen_at) AS first_sent_at, max(seen_at) AS last_sent_at, sum(articles)::BIGINT AS articles
 FROM (
-    SELECT *, count(*) FILTER (gap > 86400e6) OVER (PARTITION BY focus_location ORDER BY seen_at) AS episode FROM moments
+    SELECT *, count(*) FILTER (gap > 86400e6) OVER (PARTITION BY focus_location ORDER BY seen_at) AS episode
+    FROM moments
 )
 GROUP BY focus_location, episode

@@ -8,7 +8,8 @@ WITH RECURSIVE stretches(token, word, a, b, matched) AS (
            unnest([length(block), 0])
     FROM (
         SELECT *, list_filter(
-                   flatten([[substring(a, i, n) FOR i IN range(1, length(a) - n + 2)] FOR n IN range(length(a), 0, -1)]),
+                   flatten([[substring(a, i, n) FOR i IN range(1, length(a) - n + 2)]
+                            FOR n IN range(length(a), 0, -1)]),
                    lambda part: contains(b, part))[1] AS block
         FROM stretches
         WHERE a != '' AND b != ''

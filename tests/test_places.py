@@ -86,7 +86,7 @@ def test_mentions_equal_trying_every_name_in_a_confusable_gazetteer(spark, lexic
     rng = random.Random(first_ratio)
     stems = ["".join(rng.choices("bcd", k=length)) for length in (4, 6, 10, 11)]
     vocabulary = sorted({misspell(stem, edits, rng, "bcd") for stem in stems for edits in (0, 1, 1, 2)})
-    names = sorted({" ".join(rng.choices(vocabulary, k=rng.randint(1, 4))) for _ in range(250)})
+    names = sorted({" ".join(rng.choices(vocabulary, k=rng.choice([1, 2, 3, 3, 4, 4, 7]))) for _ in range(250)})
     texts = [[rng.choice([word, word.title()]) for word in rng.choices(vocabulary, k=12)] for _ in range(40)]
     gazetteer = Gazetteer.load(frame(spark, "locations string", [(name,) for name in names]), lexicon)
     articles = articles_of(spark, map(" ".join, texts), header=" ".join(vocabulary[:3]))
