@@ -10,13 +10,18 @@ _MOST_HOT_KEYS = 10_000
 _TOLERATED_IMBALANCE = 2
 
 
-def split_join(rows: DataFrame, hot: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+def split_join(
+    rows: DataFrame, hot: DataFrame, lookup: DataFrame, keys: list[str], partitioned_by: str | None = None
+) -> DataFrame:
     """Inner join to a lookup table with unique keys, without shuffling the rows of its ``hot`` part.
 
-    ``hot`` is broadcast, so the caller must have bounded its size. ``rows`` is read twice.
+    ``hot`` is broadcast, so the caller must have bounded its size. ``rows`` is read twice. If they
+    are ``partitioned_by`` a column, the shuffled ones are sent back, so that the result is too.
     """
-    others = rows.join(F.broadcast(hot), keys, "left_anti")
-    return rows.join(F.broadcast(hot), keys).unionByName(others.join(unbounded(lookup), keys))
+    others = rows.join(F.broadcast(hot), keys, "left_anti").join(unbounded(lookup), keys)
+    if partitioned_by:
+        others = others.repartition(partitioned_by)
+    return rows.join(F.broadcast(hot), keys).unionByName(others)
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, keys: list[str], size: str) -> DataFrame:

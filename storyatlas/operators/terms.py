@@ -64,7 +64,7 @@ class Vocabulary:
         return self.size + self.size // _ROW_BYTES * bytes_per_term
 
     def with_idf(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose ``term`` is in the vocabulary, and add its ``idf``.
+        """Keep the ``article_id, term`` rows whose term is in the vocabulary, and add its ``idf``.
 
         A vocabulary that is too large to broadcast is split by frequency. At most ``n`` terms can
         each hold an ``n``-th of all uses, so those are broadcast; only the rows of the other, rare
@@ -76,7 +76,8 @@ class Vocabulary:
             return rows.join(F.broadcast(weights), "term")
         room = max(limit // (_ROW_BYTES + _ORDINARY_TERM_BYTES), 1)
         is_common = F.expr(f"df > {self.uses // room} AND octet_length(term) <= {_ORDINARY_TERM_BYTES}")
-        return split_join(rows, self.terms.where(is_common).select("term", "idf"), weights, ["term"])
+        common = self.terms.where(is_common).select("term", "idf")
+        return split_join(rows, common, weights, ["term"], partitioned_by="article_id")
 
 
 @dataclass(frozen=True)

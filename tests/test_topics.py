@@ -65,7 +65,8 @@ def test_factors_in_a_table_or_summed_in_a_tree_give_the_same_model(planted, bro
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_weights(spark, folder, expected, broadcast_limit):
     broadcast_limit(50_000)
-    assert_same_table(topics.tfidf_terms(spark, folder).toArrow(), expected.sql("SELECT * FROM tfidf_terms"))
+    for query in (topics.tfidf_terms, enrichment.enrich_with_keywords, coverage.related_articles):
+        assert_same_table(query(spark, folder).toArrow(), expected.sql(f"SELECT * FROM {query.__name__}"))
 
 
 def test_a_saved_model_scores_like_the_fitted_one(spark, planted, tmp_path):
