@@ -10,7 +10,13 @@ from storyatlas.sources import filesystem, tables
 
 
 class Topic(Protocol):
-    """Somewhere that unkeyed messages are sent to and received from, at least once."""
+    """Somewhere that unkeyed messages are sent to and received from, at least once.
+
+    Attributes:
+        redelivers: whether a subscription can hold the same id twice.
+    """
+
+    redelivers: bool
 
     def publish(self, messages: DataFrame) -> None:
         """Send the ``msg_value`` of each row."""
@@ -28,6 +34,7 @@ class FolderTopic:
 
     path: str
     options: Mapping[str, str] = field(default_factory=lambda: {"maxBytesPerTrigger": str(64 * 1024**3)})
+    redelivers: bool = True
 
     def publish(self, messages: DataFrame) -> None:
         spark = messages.sparkSession
@@ -52,6 +59,8 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=lambda: {"maxOffsetsPerTrigger": "1000000"})
+    # An id is a position, and Spark reads each position once.
+    redelivers: bool = False
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.selectExpr("msg_value AS value").write.format("kafka")

@@ -148,9 +148,8 @@ def feed_health(receiver: Receiver) -> DataFrame:
     """Count, for each UTC day of sending, the messages, their redeliveries, and what could and couldn't be read."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.selectExpr(f"{_UTC_DAY} AS sent_day", "is_new", "msg_value"))
-        # A first delivery is in the batch twice: among all deliveries, and as a new message.
-        traffic = rows.selectExpr("sent_day", "int(is_new) AS messages", "IF(is_new, -1, 1) AS redeliveries")
+        rows = materialize(batch.selectExpr(f"{_UTC_DAY} AS sent_day", "deliveries", "is_new", "msg_value"))
+        traffic = rows.selectExpr("sent_day", "int(is_new) AS messages", "deliveries - messages AS redeliveries")
         content = messages.parse_messages(rows.where("is_new")).selectExpr(
             "sent_day",
             "int(reason IN ('empty_file', 'bad_header')) AS rejected_payloads",
@@ -160,7 +159,5 @@ def feed_health(receiver: Receiver) -> DataFrame:
         )
         receiver.commit({HEALTH: traffic.unionByName(content, allowMissingColumns=True)}, batch_id)
 
-    deliveries = receiver.topic.subscribe(receiver.spark)
-    new = receiver.first_deliveries(deliveries).selectExpr("sent_at", "true AS is_new", "msg_value")
-    receiver.run(new.unionByName(deliveries.selectExpr("sent_at", "false AS is_new"), allowMissingColumns=True), handle)
+    receiver.run(handle)
     return receiver.store().read(HEALTH)

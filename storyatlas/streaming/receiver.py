@@ -21,6 +21,16 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 BatchFunction = Callable[[DataFrame], Mapping[Dataset, DataFrame]]
 
 
+def _collapse_deliveries(batch: DataFrame) -> DataFrame:
+    """Fold the copies of each message, and its marker if it is new, into one row. Copies fold before the shuffle."""
+    return batch.groupBy("message_id").agg(
+        F.expr("any_value(sent_at, true) AS sent_at"),
+        F.expr("any_value(msg_value, true) AS msg_value"),
+        F.expr("sum(deliveries) AS deliveries"),
+        F.expr("count(is_new) > 0 AS is_new"),
+    )
+
+
 @dataclass(frozen=True)
 class Receiver:
     """A subscription to the feed, with the folder that holds a job's results and progress.
@@ -45,21 +55,11 @@ class Receiver:
         """One of the stores under the output folder."""
         return Store(self.spark, f"{self.output}/{name}")
 
-    def first_deliveries(self, deliveries: DataFrame) -> DataFrame:
-        """Drop the messages that have been seen before. The ids are kept in Spark's state store."""
-        if self.redelivery_horizon is None:
-            return deliveries.dropDuplicates(["message_id"])
-        return (
-            deliveries.withColumn("arrived_at", F.current_timestamp())
-            .withWatermark("arrived_at", self.redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["message_id"])
-            .drop("arrived_at")
-        )
-
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch of the stream and its id to ``handle``, until the stream ends or fails.
-
-        ``handle`` must compute the whole batch once, also when it is replayed, so that its state is saved.
+    def run(self, handle: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch of messages and its id to ``handle``, until the stream ends or fails.
+
+        A batch has one row for each message, with its ``deliveries`` in this batch and whether it
+        ``is_new``. ``handle`` must compute it whole and once, also in a replay, so that the ids are saved.
         """
 
         def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
@@ -68,18 +68,36 @@ class Receiver:
             before = settings.get(_ADAPTIVE)
             settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
             try:
-                handle(batch, batch_id)
+                handle(_collapse_deliveries(batch) if self.topic.redelivers else batch, batch_id)
             finally:
                 settings.set(_ADAPTIVE, before)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle_adaptively).trigger(**trigger)
+        writer = self._stream().writeStream.foreachBatch(handle_adaptively).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _stream(self) -> DataFrame:
+        """All deliveries, and a marker row for each id that Spark's state store has not seen before.
+
+        Only ids pass through the state store, so the copies of a payload never meet in one task.
+        """
+        deliveries = self.topic.subscribe(self.spark).selectExpr("*", "1L AS deliveries")
+        if not self.topic.redelivers:
+            return deliveries.withColumn("is_new", F.lit(True))
+        ids = deliveries.select("message_id")
+        if self.redelivery_horizon is None:
+            new_ids = ids.dropDuplicates()
+        else:
+            timed = ids.withColumn("arrived_at", F.current_timestamp())
+            new_ids = timed.withWatermark("arrived_at", self.redelivery_horizon).dropDuplicatesWithinWatermark(
+                ["message_id"]
+            )
+        return deliveries.unionByName(new_ids.selectExpr("message_id", "true AS is_new"), allowMissingColumns=True)
+
     def commit(self, results: Mapping[Dataset, DataFrame], batch_id: int) -> None:
         """Upsert a batch's results if they have keys, else append them. A replayed batch changes nothing."""
         if any(dataset.merge for dataset in results):
@@ -91,12 +109,12 @@ class Receiver:
         """Commit what ``compute`` makes of each batch of new articles, and quarantine what is unreadable."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            parsed = materialize_evenly(messages.parse_messages(batch), "message_id", "record_no")
+            parsed = materialize_evenly(messages.parse_messages(batch.where("is_new")), "message_id", "record_no")
             articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "message_id")
             concurrently(
                 lambda: self.store("quarantine").append({QUARANTINE: scraped_csv.bad_records(parsed)}, batch_id),
                 lambda: self.commit(compute(articles), batch_id),
             )
 
-        self.run(self.first_deliveries(self.topic.subscribe(self.spark)), handle)
+        self.run(handle)
         return self.store()

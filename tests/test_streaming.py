@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from storyatlas.plans import ingest
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources.feed import FolderTopic
 from storyatlas.streaming import aggregates, articles
@@ -77,6 +78,15 @@ def test_a_redelivery_horizon_drops_no_late_message_and_rejects_are_kept(spark,
     assert (b"\xff\xfe",) in rows_of(rejected, "rejected_text")
 
 
+def test_a_topic_that_never_redelivers_needs_no_state(spark, inputs, expected, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), redelivers=False)
+    ingest.publish_archive(inputs.archive, topic)
+    landed = articles.land_articles(Receiver(spark, topic, str(tmp_path / "output")))
+    wanted = expected.sql("SELECT record_no, header, detail, link FROM scan_archive")
+    assert_same_table(landed.select(*wanted.column_names).toArrow(), wanted)
+    assert not (tmp_path / "output" / "checkpoint" / "state").exists()
+
+
 def test_topic_scoring_resumes_with_the_saved_model(spark, inputs, expected, deliver, tmp_path):
     output = str(tmp_path / "output")
     articles.score_topics(Receiver(spark, deliver(0), output), inputs.stop_words, inputs.articles)
