@@ -86,7 +86,8 @@ class Inputs:
         return Store(self.spark, scratch_folder(self.spark))
 
     def new_topic(self) -> FolderTopic:
-        return FolderTopic(scratch_folder(self.spark))
+        """An empty topic. It holds no redeliveries, since publishing never repeats an id."""
+        return FolderTopic(scratch_folder(self.spark), redelivers=False)
 
     def new_receiver(self, topic: FolderTopic | None = None) -> Receiver:
         """A receiver that starts at the beginning of a topic, by default the recorded feed."""
