@@ -41,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     comment comments reply replies disqus""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # How much more the text of a region weighs if it is marked up as an article, and again if it follows the headline.
 _LANDMARK_WEIGHT = 4
@@ -133,6 +135,10 @@ class _LineReader(HTMLParser):
             if self._open_tags["a"]:
                 self._link_characters += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, whereas the standard parser raises at an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         """Finish the page. Furniture passes on to what it holds, unless it merely wraps the article."""
         super().close()
@@ -234,7 +240,7 @@ def _article_regions(lines: list[_Line], regions: list[_Element], dense: np.ndar
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     reader.close()
     lines = reader.lines
     # On a logarithmic scale, one huge paragraph does not make all the others look sparse.
