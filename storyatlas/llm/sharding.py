@@ -45,7 +45,7 @@ class Layout:
     @classmethod
     def of_files(cls, spark: SparkSession, path: str) -> Self:
         """Take each file of a Parquet table that has rows for one shard, numbered in the order of their names."""
-        table = spark.read.option("recursiveFileLookup", True).parquet(path)
+        table = spark.read.option("recursiveFileLookup", True).parquet(as_pattern(path))
         return cls(table.schema, [ShardFile(shard, *file) for shard, file in enumerate(_rows_by_file(table))])
 
     def read(self, spark: SparkSession) -> DataFrame:
