@@ -86,7 +86,7 @@ class BacktrackingEncoder:
         self._vocabulary = vocabulary
         self._pairs = PairTable(vocabulary)
         self._lengths = [len(spelling) for spelling in vocabulary.spellings]
-        self._specials = {text.encode(): BYTES + len(vocabulary.merges) + n for n, text in enumerate(vocabulary.special_ids)}
+        self._specials = {text.encode(): [n] for n, text in enumerate(vocabulary.special_ids, self._pairs.size)}
         self._token_ids = np.array([*vocabulary.token_ids, *vocabulary.special_ids.values()], np.int32)
         symbols = self._reachable_symbols()
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -121,7 +121,7 @@ class BacktrackingEncoder:
         symbols, offsets, start = [], [0], 0
         for piece in pieces:
             end = start + len(piece)
-            symbols += [self._specials[piece]] if piece in self._specials else self._search(longest, dead_ends, start, end)
+            symbols += self._specials.get(piece) or self._search(longest, dead_ends, start, end)
             offsets.append(len(symbols))
             start = end + 1
         return as_lists(self._token_ids[symbols], offsets)

@@ -25,7 +25,7 @@ _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """Merges and token ids. Symbols 0 to 255 are the bytes, and symbol ``256 + r`` is made by the merge of rank ``r``."""
+    """Merges and token ids. Symbols 0 to 255 are the bytes, and the merge of rank ``r`` makes ``256 + r``."""
 
     spellings: list[bytes]
     merges: np.ndarray
@@ -91,12 +91,13 @@ def _byte_characters() -> list[str]:
 
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    added = settings.get("added_tokens", [])
     extras = [
         settings.get("normalizer"),
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token.get(name) for token in settings.get("added_tokens", []) for name in ("single_word", "lstrip", "rstrip")),
+        *(token.get(name) for token in added for name in ("single_word", "lstrip", "rstrip")),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("Only byte-level BPE without a normalizer, affixes or dropout is supported.")
