@@ -18,7 +18,8 @@ INNER_WORDS = 2
 
 # Thai and Lao, kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"฀-໿぀-鿿"
-_WORD = rf"[^\x00-\x20{_UNSPACED}]++|[{_UNSPACED}]"
+# Any other stretch without spaces is cut into words of 32 characters, so that it has anchors too.
+_WORD = rf"[^\x00-\x20{_UNSPACED}]{{1,32}}+|[{_UNSPACED}]"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -90,19 +91,22 @@ def shared_spans(left: Column, right: Column, k: int = KMER_WORDS) -> Column:
     """
 
     def entries(side: int, of: Column) -> Column:
-        return F.zip_with(
-            of["hashes"], of["positions"], lambda kmer, at: F.struct(kmer.alias("kmer"), F.lit(side).alias("side"), at.alias("at"))
-        )
+        def entry(kmer: Column, at: Column) -> Column:
+            return F.struct(kmer.alias("kmer"), F.lit(side).alias("side"), at.alias("at"))
+
+        return F.zip_with(of["hashes"], of["positions"], entry)
 
     def unique_pairs(both: Column) -> Column:
         def opens_pair(index: Column) -> Column:
-            before, after, beyond = (F.get(both, index + step)["kmer"].eqNullSafe(both[index]["kmer"]) for step in (-1, 1, 2))
+            kmer = both[index]["kmer"]
+            before, after, beyond = (F.get(both, index + step)["kmer"].eqNullSafe(kmer) for step in (-1, 1, 2))
             return after & ~before & ~beyond & (both[index]["side"] < both[index + 1]["side"])
 
-        return F.transform(
-            F.filter(_positions(F.size(both) - 1), opens_pair),
-            lambda index: F.struct((both[index + 1]["at"] - both[index]["at"]).alias("shift"), both[index]["at"].alias("at")),
-        )
+        def pair(index: Column) -> Column:
+            at = both[index]["at"]
+            return F.struct((both[index + 1]["at"] - at).alias("shift"), at.alias("at"))
+
+        return F.transform(F.filter(_positions(F.size(both) - 1), opens_pair), pair)
 
     def chains(pairs: Column) -> Column:
         def breaks_before(index: Column) -> Column:
