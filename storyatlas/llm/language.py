@@ -33,8 +33,11 @@ UNDETERMINED = "und"
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
 # The order under which whole words are counted; character n-grams have their length as their order.
 _WHOLE_WORD = 0
+# What a feature that a language lacks counts as. It lies well below 1, so that a word seen once is clear evidence.
+_UNSEEN_OCCURRENCES = 0.05
 _SCORES_AT_ONCE = 2 * 1024 * 1024
 _HASH_RANGE = 2**62
+_HUGE_TEXT_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,15 +102,17 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     """``lang, text, rank`` for each language's distinct texts with the lowest hashes.
 
     The scan already drops all but about twice as many, so a dominant language is no hot group.
+    Huge texts rank last, so that they are the first to go if the sample has to shrink.
     """
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)))
     sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    in_order = Window.partitionBy("lang").orderBy(F.octet_length("text") > _HUGE_TEXT_BYTES, "draw", "text")
     return (
         drawn.join(broadcast_if_small(sizes), "lang")
         .where(F.col("draw") / _HASH_RANGE * F.col("texts") <= 2 * texts_per_language + 50)
         .select("lang", "text", "draw")
         .distinct()
-        .select("lang", "text", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")).alias("rank"))
+        .select("lang", "text", F.row_number().over(in_order).alias("rank"))
         .where(F.col("rank") <= texts_per_language)
         .repartition("lang", "rank")
     )
@@ -137,8 +142,8 @@ def _feature_counts(sample: DataFrame, longest_gram: int) -> DataFrame:
 
 def _model_bytes(counts: DataFrame) -> int:
     """An upper bound on the size of the model, and about the size of the counts that it is made from."""
-    size = "sum(octet_length(feature) + octet_length(lang) + 20) + 4 * count(DISTINCT order, feature) * count(DISTINCT lang)"
-    return counts.selectExpr(size).first()[0] or 0
+    tables = "4 * count(DISTINCT order, feature) * count(DISTINCT lang)"
+    return counts.selectExpr(f"sum(octet_length(feature) + octet_length(lang) + 20) + {tables}").first()[0] or 0
 
 
 def _as_model(counts: pa.Table, longest_gram: int) -> LanguageModel:
@@ -149,8 +154,8 @@ def _as_model(counts: pa.Table, longest_gram: int) -> LanguageModel:
         coded = rows["feature"].cast(pa.string()).combine_chunks().dictionary_encode()
         columns, seen = np.asarray(pc.index_in(rows["lang"], languages)), np.asarray(rows["count"])
         totals = np.bincount(columns, seen, len(languages))
-        # A feature that a language lacks counts as half an occurrence in the best-known language.
-        table = np.full((len(coded.dictionary), len(languages)), np.log(0.5 / totals.max(initial=1)), np.float32)
+        penalty = np.log(_UNSEEN_OCCURRENCES / totals.max(initial=1))
+        table = np.full((len(coded.dictionary), len(languages)), penalty, np.float32)
         table[np.asarray(coded.indices), columns] = np.log(seen / totals[columns])
         features.append(coded.dictionary)
         log_frequencies.append(table)
