@@ -24,14 +24,24 @@ _BYTES_AT_ONCE = 4 * 1024 * 1024
 
 # Kinds of HTML elements.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("script style title template noscript iframe svg canvas object audio video select textarea button".split())
+_UNSEEN = frozenset(
+    "script style title template noscript iframe svg canvas object audio video select textarea button".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("p pre blockquote li dt dd td th caption figcaption summary".split())
 _PROSE_GROUPS = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup header details".split())
 _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
-_BLOCKS = _PROSE | _PROSE_GROUPS | _FURNITURE | frozenset("html body main article section div center address fieldset br hr".split())
+_CONTAINERS = frozenset("html body main article section div center address fieldset".split())
+_BLOCKS = _PROSE | _PROSE_GROUPS | _FURNITURE | _CONTAINERS | {"br", "hr"}
 # Elements that end without an end tag where one of these starts. Any block ends a paragraph.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 # Words in a class, id or role that give away page furniture.
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search
@@ -72,6 +82,7 @@ class _Element:
     parent: "_Element | None" = None
     article: "_Element | None" = None
     unseen: bool = False
+    link: bool = False
     furniture: bool = False
     holds_landmark: bool = False
     lines: int = 0
@@ -105,7 +116,7 @@ class _LineReader(HTMLParser):
         self._block = self._open[0]
         self._blocks: list[_Element] = []
         self._pieces: list[str] = []
-        self._link_characters = self._tags = self._unseen = 0
+        self._link_characters = self._tags = self._unseen = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -119,6 +130,7 @@ class _LineReader(HTMLParser):
         self._open.append(element)
         self._open_tags[tag] += 1
         self._unseen += element.unseen
+        self._links += element.link
         if tag in _BLOCKS:
             self._block = element
             self._blocks.append(element)
@@ -132,7 +144,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
-            if self._open_tags["a"]:
+            if self._links:
                 self._link_characters += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -162,6 +174,7 @@ class _LineReader(HTMLParser):
         if tag == "article":
             element.article = element
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        element.link = tag == "a" and not (attributes.keys() & {"name", "id"} and "href" not in attributes)
         element.furniture = bool(hints)
         element.unseen = bool(tag in _UNSEEN or hidden or (hints and tag not in _BLOCKS and not self._open_tags["pre"]))
         element.holds_landmark = tag in ("h1", "main") or attributes.get("role") == "main"
@@ -180,6 +193,7 @@ class _LineReader(HTMLParser):
             self._open.pop()
             self._open_tags[element.tag] -= 1
             self._unseen -= element.unseen
+            self._links -= element.link
             if element.tag == tag:
                 return
 
