@@ -9,10 +9,11 @@ goes to the released block with the earliest deadline. After any ``t`` slots the
 import heapq
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storyatlas.execution import broadcast_if_small, materialize
@@ -20,22 +21,79 @@ from storyatlas.execution import broadcast_if_small, materialize
 Weights = Mapping[str | None, float]
 
 MOST_SOURCES = 10_000
-# Weights without a small common denominator are rounded to about this many slots for each source.
-_SLOTS_PER_SOURCE = 100
+
+# Weights without a small common denominator are rounded to a period of so many slots, or so many for each source.
 _LEAST_RESOLUTION = 10_000
+_SLOTS_PER_SOURCE = 50
 _ROWS_PER_STRIPE = 100_000
 _STRIPES_PER_PARTITION = 8
 
 
+@dataclass(frozen=True)
+class MixRules:
+    """How sources are cut into blocks.
+
+    Attributes:
+        block_size: the rows of a block, or the amount of ``size`` in it.
+        size: a column, such as a number of tokens, that the weights are shares of. Null and less than 1 count as 1.
+        epochs: how often a row may be used.
+        seed: together with the column ``key``, decides the order of a source's rows.
+        source: the column that the weights are given for.
+    """
+
+    block_size: int = 4
+    size: str | None = None
+    epochs: int = 1
+    seed: int = 0
+    key: str = "doc_id"
+    source: str = "source"
+
+    def __post_init__(self) -> None:
+        if self.block_size < 1 or self.epochs < 1:
+            raise ValueError("The block size and the number of epochs must be at least 1.")
+
+
+DEFAULT_RULES = MixRules()
+
+
+def schedule(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES) -> DataFrame:
+    """Give each row, once for each epoch, its ``epoch, block, release, deadline, slot, position, in_mix``.
+
+    The mix is the largest that has the target proportions to the nearest row. What a source has beyond
+    its part has ``in_mix`` false. Counted in rows, positions have no gaps until a source has given its part.
+
+    The null source may have a weight. Sources without a positive weight are left out, and the weight of
+    a source without rows is shared among the others. Rows with equal or null keys each get a position,
+    next to one another. Texts may be null or of any length, and an empty table stays empty.
+    """
+    placed, _ = _place(docs, weights, rules)
+    added = placed.drop("row").columns
+    return placed.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
+
+
+def mix(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES) -> DataFrame:
+    """The rows that :func:`schedule` puts in the mix, with their own columns only, in the order of the mix.
+
+    Written files have that order by their part number and within each file.
+    """
+    placed, length = _place(docs, weights, rules)
+    partitions = _shuffle_partitions(docs.sparkSession)
+    # Positions are spread evenly, so the ranges are known without the sampling pass of a sort.
+    part = F.expr(f"int(least(position DIV {length // partitions + 1}, {partitions - 1}))")
+    return placed.where("in_mix").repartitionById(partitions, part).sortWithinPartitions("position").select("row.*")
+
+
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, source: str = "source") -> dict[str | None, float]:
-    """Weights in proportion to a power of each source's rows. An exponent below 1 holds back the large sources.
+    """Weights that hold back the large sources and ask no source for more than it has.
 
-    The null source is a source like any other. More than ``MOST_SOURCES`` raise ``ValueError``.
+    A source weighs as much as it has rows, up to the size of the typical row's source. Beyond that its weight
+    grows only with a power of its rows. The null source is a source like any other.
     """
-    counts = docs.groupBy(F.col(source).cast("string")).count().limit(MOST_SOURCES + 1).collect()
+    counts = dict(docs.groupBy(F.col(source).cast("string")).count().limit(MOST_SOURCES + 1).collect())
     if len(counts) > MOST_SOURCES:
         raise ValueError(f"A mix takes at most {MOST_SOURCES} sources; group them first.")
-    return {name: rows**exponent for name, rows in counts}
+    typical = math.exp(sum(rows * math.log(rows) for rows in counts.values()) / max(1, sum(counts.values())))
+    return {name: min(rows, round(typical * (rows / typical) ** exponent)) for name, rows in counts.items()}
 
 
 def slot_shares(weights: Weights) -> dict[str | None, int]:
@@ -43,11 +101,10 @@ def slot_shares(weights: Weights) -> dict[str | None, int]:
     if len(weights) > MOST_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError(f"A mix takes at most {MOST_SOURCES} weights, all finite and none negative.")
     names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is not None, name))
-    exact = [Fraction(str(weights[name])) for name in names]
-    total = sum(exact)
-    period = math.lcm(*((weight / total).denominator for weight in exact))
-    period = min(period, max(_LEAST_RESOLUTION, _SLOTS_PER_SOURCE * len(names)))
-    return {name: max(1, round(weight / total * period)) for name, weight in zip(names, exact)}
+    exact = _as_fractions([weights[name] for name in names])
+    finest = max(_LEAST_RESOLUTION, _SLOTS_PER_SOURCE * len(names))
+    period = min(math.lcm(*(weight.denominator for weight in exact)), finest)
+    return {name: max(1, round(weight * period)) for name, weight in zip(names, exact)}
 
 
 def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
@@ -58,139 +115,88 @@ def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
+            deadline = math.ceil((len(slots[source]) + 1) * period / shares[source])
+            heapq.heappush(released, (deadline, source))
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
+        next_release = len(slots[source]) * period // shares[source]
+        heapq.heappush(waiting, (next_release, source))
     return slots
 
 
-def _with_starts(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
-    """Add ``start``, the total size of the rows of the same source that have a lower ``draw``.
-
-    A source is cut into stripes of the range of draws, as many as its size calls for. Rows add up
-    within their stripe, and only the stripes' totals add up within a source.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stripe_rows = min(_ROWS_PER_STRIPE, sum(counts.values()) // (_STRIPES_PER_PARTITION * partitions) + 1)
-    bits = [(counts.get(number, 0) // stripe_rows).bit_length() for number in range(max(counts, default=0) + 1)]
-    striped = rows.withColumn("stripe", F.expr(f"shiftright(draw, 63 - array({','.join(map(str, bits))})[source_no])"))
+def _as_fractions(weights: list[float]) -> list[Fraction]:
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact)
+    return [weight / total for weight in exact]
 
-    def size_before(window: Window) -> Column:
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    totals = striped.groupBy("source_no", "stripe").agg(F.sum("size").alias("size"))
-    bases = totals.select("source_no", "stripe", size_before(Window.partitionBy("source_no").orderBy("stripe")).alias("base"))
-    within_stripe = size_before(Window.partitionBy("source_no", "stripe").orderBy("draw", "size"))
-    return striped.join(broadcast_if_small(materialize(bases)), ["source_no", "stripe"]).withColumn(
-        "start", F.col("base") + within_stripe
-    )
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _place(
-    docs: DataFrame, weights: Weights, block_size: int, epochs: int, size: Column | None, seed: int, key: str, source: str
-) -> tuple[DataFrame, int]:
-    """Each ``row`` of a weighted source with its place in the schedule, and the position where the mix ends."""
-    if block_size < 1 or epochs < 1:
-        raise ValueError("The block size and the number of epochs must be at least 1.")
-    spark, shares = docs.sparkSession, slot_shares(weights)
-    slots, period = earliest_deadline_first(list(shares.values())), sum(shares.values())
+def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+    """A broadcast table of whole numbers, apart from any ``name``. ``MOST_SOURCES`` bounds its rows."""
+    schema = pa.schema({name: pa.string() if name == "name" else pa.int64() for name in names})
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)))
 
-    def small_table(schema: str, *columns: list) -> DataFrame:
-        names = [column.split()[0] for column in schema.split(",")]
-        types = [pa.string() if "string" in column else pa.int64() for column in schema.split(",")]
-        return F.broadcast(spark.createDataFrame(pa.table(list(map(pa.array, columns, types)), names), schema))
 
+def _place(docs: DataFrame, weights: Weights, rules: MixRules) -> tuple[DataFrame, int]:
+    """Each ``row`` of a weighted source with its place in the schedule, and the length of the mix."""
+    spark, names = docs.sparkSession, list(slot_shares(weights))
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.col(source).cast("string").alias("source"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1).alias("draw"),
-        F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("bigint").alias("size"),
-    ).join(small_table("name string, source_no int", list(shares), list(range(len(shares)))), F.expr("source <=> name"))
-    figures = rows.groupBy("source_no").agg(F.count("*"), F.sum("size")).collect()
-    totals = {number: total for number, _, total in figures}
-    if figures and len(totals) < len(shares):
-        present = {name: weights[name] for number, name in enumerate(shares) if number in totals}
-        return _place(docs, present, block_size, epochs, size, seed, key, source)
-
-    def runs_out_at(number: int) -> int:
-        block, within_block = divmod(totals[number] * epochs, block_size)
-        periods, turn = divmod(block, len(slots[number]))
-        return (periods * period + slots[number][turn]) * block_size + within_block
-
-    turns = [(number, turn, slot) for number, own in enumerate(slots) for turn, slot in enumerate(own)]
+        F.col(rules.source).cast("string").alias("source"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(rules.seed), rules.key), 1).alias("draw"),
+        F.greatest(rules.size or F.lit(1), F.lit(1)).cast("bigint").alias("size"),
+    ).join(_lookup(spark, list(enumerate(names)), "source_no", "name"), F.expr("source <=> name"))
+    present = sorted(rows.groupBy("source_no").agg(F.count("*").alias("rows"), F.sum("size").alias("total")).collect())
+    weights = {names[source.source_no]: weights[names[source.source_no]] for source in present}
+    exact, slots = _as_fractions(list(weights.values())), earliest_deadline_first(list(slot_shares(weights).values()))
+    period = sum(map(len, slots))
+    length = min((source.total * rules.epochs / weight for source, weight in zip(present, exact)), default=0)
+    sources, turns = [], []
+    for source, weight, own in zip(present, exact, slots):
+        sources.append((source.source_no, source.total, len(own), round(weight * length)))
+        turns += [(source.source_no, turn, slot) for turn, slot in enumerate(own)]
     placed = (
-        _with_starts(rows, {number: count for number, count, _ in figures})
-        .join(
-            small_table("source_no int, total bigint, share bigint", list(totals), list(totals.values()), [len(slots[n]) for n in totals]),
-            "source_no",
-        )
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        _with_starts(rows, {source.source_no: source.rows for source in present})
+        .join(_lookup(spark, sources, "source_no", "total", "share", "quota"), "source_no")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(rules.epochs - 1))))
         .withColumn("start", F.expr("epoch * total + start"))
-        .withColumn("block", F.expr(f"start div {block_size}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(small_table("source_no int, turn bigint, first_slot bigint", *([turn[i] for turn in turns] for i in range(3))), ["source_no", "turn"])
-        .withColumn("slot", F.expr(f"(block div share) * {period} + first_slot"))
+        .selectExpr("*", f"start DIV {rules.block_size} AS block", "block % share AS turn")
+        .join(_lookup(spark, turns, "source_no", "turn", "first_slot"), ["source_no", "turn"])
         .selectExpr(
             "row",
             "epoch",
             "block",
-            f"block * {period} div share AS release",
-            f"((block + 1) * {period} + share - 1) div share AS deadline",
-            "slot",
-            f"slot * {block_size} + start % {block_size} AS position",
+            f"block * {period} DIV share AS release",
+            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+            f"(block DIV share) * {period} + first_slot AS slot",
+            f"slot * {rules.block_size} + start % {rules.block_size} AS position",
+            "start < quota AS in_mix",
         )
     )
-    return placed, min(map(runs_out_at, totals), default=0)
-
-
-def schedule(
-    docs: DataFrame,
-    weights: Weights,
-    block_size: int = 4,
-    epochs: int = 1,
-    size: Column | None = None,
-    seed: int = 0,
-    key: str = "doc_id",
-    source: str = "source",
-) -> DataFrame:
-    """Give each row, once for each epoch, its ``epoch, block, release, deadline, slot, position, in_mix``.
+    return placed, int(length)
 
-    A source's rows are shuffled by a hash of ``seed`` and ``key``, and cut into blocks of ``block_size``
-    rows, or of that much ``size`` if one is given, such as a number of tokens. A size that is null or below 1
-    counts as 1. The mix ends where the first source runs out, since the weights cannot hold beyond;
-    later rows have ``in_mix`` false. Without ``size`` the positions in the mix have no gaps.
 
-    The null source may have a weight. Sources without a positive weight are left out, and the weight of
-    a source without rows is shared among the others. Rows with equal or null keys each get a position,
-    next to one another. Texts are not looked at, and an empty table stays empty.
-    """
-    placed, end = _place(docs, weights, block_size, epochs, size, seed, key, source)
-    placed = placed.withColumn("in_mix", F.col("position") < end)
-    added = placed.columns[1:]
-    return placed.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
+def _with_starts(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Add ``start``, the total size of the rows of the same source that have a lower ``draw``.
 
+    A source is cut into stripes of the range of draws, as many as its number of rows calls for. Rows add up
+    within their stripe, and only the stripes' totals add up within a source, so no source is a hot key.
+    """
 
-def mix(
-    docs: DataFrame,
-    weights: Weights,
-    block_size: int = 4,
-    epochs: int = 1,
-    size: Column | None = None,
-    seed: int = 0,
-    key: str = "doc_id",
-    source: str = "source",
-) -> DataFrame:
-    """The rows that ``schedule`` puts in the mix, with their own columns only, in the order of the mix.
+    def size_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    Written files have that order by name and within each file.
-    """
-    placed, end = _place(docs, weights, block_size, epochs, size, seed, key, source)
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Positions are spread evenly, so the ranges are known without the sampling pass of a sort.
-    return (
-        placed.where(F.col("position") < end)
-        .repartitionById(partitions, F.expr(f"int(position div {end // partitions + 1})"))
-        .sortWithinPartitions("position")
-        .select("row.*")
-    )
+    stripes = _STRIPES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
+    stripe_rows = min(_ROWS_PER_STRIPE, sum(counts.values()) // stripes + 1)
+    bits = [(counts.get(number, 0) // stripe_rows).bit_length() for number in range(max(counts, default=0) + 1)]
+    stripe = F.expr(f"shiftright(draw, 63 - array({','.join(map(str, bits))})[int(source_no)])")
+    striped, key = rows.withColumn("stripe", stripe), ["source_no", "stripe"]
+    totals = striped.groupBy(key).agg(F.sum("size").alias("size"))
+    bases = totals.select(*key, size_before(Window.partitionBy("source_no").orderBy("stripe")).alias("base"))
+    # Rows with the same key are ordered by their content, so that a repeated task places them as before.
+    in_stripe = Window.partitionBy(key).orderBy("draw", F.xxhash64(F.col("row").cast("string")))
+    based = striped.join(broadcast_if_small(materialize(bases)), key)
+    return based.withColumn("start", F.col("base") + size_before(in_stripe))

@@ -42,7 +42,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix that weighs each source by the square root of its number of documents."""
+    """Every document's place in a mix in which large sources grow only with the square root of their size."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source")
     return mixing.schedule(documents, mixing.tempered_weights(documents))
 
@@ -72,7 +72,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
     counted = count_tokens(read_spread(spark, f"{folder}/documents.parquet", "doc_id"), Vocabulary.load())
     return counted.selectExpr(
-        "doc_id", "bigint(coalesce(octet_length(text), 0)) AS n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
     )
 
 
