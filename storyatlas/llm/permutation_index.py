@@ -9,7 +9,7 @@ The index is a table of segments of bounded size, each with its own inverted fil
 to segments by id, so a crowd of equal vectors is no hot key.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 
 import numpy as np
@@ -89,8 +89,8 @@ class PermutationIndex:
         def post(segment: pa.Table) -> pa.Table:
             return _inverted_files(segment, chosen)
 
-        dealt = rows.withColumn("segment", _deal(segment_count))
-        return cls(chosen, materialize(dealt.groupBy("segment").applyInArrow(post, _SEGMENT)), segment_count, segment_rows)
+        segments = rows.withColumn("segment", _deal(segment_count)).groupBy("segment").applyInArrow(post, _SEGMENT)
+        return cls(chosen, materialize(segments), segment_count, segment_rows)
 
     def search(
         self, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding", first_wave: float = 0.02
@@ -121,8 +121,6 @@ class PermutationIndex:
             .groupBy("segment", "block")
             .cogroup(blocks.groupBy("segment", "block"))
             .applyInArrow(probe, "query_id bigint, vec_id bigint, score double")
-            .groupBy("query_id", "vec_id")
-            .agg(F.min("score").alias("score"))
             .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
             .where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score")
@@ -136,13 +134,12 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
-    return table.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
-        "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-    )
+    rows = table.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
 
 def _deal(count: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(count))
+    return F.pmod(F.xxhash64("id"), F.lit(count))
 
 
 def _matrix(rows: pa.Table, length: int) -> np.ndarray:
@@ -172,7 +169,8 @@ def _inverted_files(segment: pa.Table, pivots: Pivots) -> pa.Table:
         "posted_rows": rows.astype(np.int32),
         "posted_ranks": ranks.astype(np.int16),
     }
-    return pa.table({"segment": segment["segment"][:1]} | {name: as_lists(values, [0, len(values)]) for name, values in arrays.items()})
+    lists = {name: as_lists(values, [0, len(values)]) for name, values in arrays.items()}
+    return pa.table({"segment": segment["segment"][:1]} | lists)
 
 
 @dataclass(frozen=True, eq=False)
@@ -194,9 +192,12 @@ class Segment:
         lengths = self.file_offsets[permutation + 1] - starts
         postings = ranges(starts, lengths)
         savings = depth - np.maximum(self.posted_ranks[postings], np.repeat(np.arange(depth), lengths))
-        return depth * (depth + 1) - 2 * np.bincount(self.posted_rows[postings], savings, len(self.ids)).astype(np.int64)
+        saved = np.bincount(self.posted_rows[postings], savings, len(self.ids)).astype(np.int64)
+        return depth * (depth + 1) - 2 * saved
 
-    def nearest(self, query_id: int, query: np.ndarray, permutation: np.ndarray, k: int, wave: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, query_id: int, query: np.ndarray, permutation: np.ndarray, k: int, wave: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the nearest rows found, measuring ``wave`` of them first."""
         count = len(self.ids)
         order = np.sort(self.footrules(permutation) * count + np.arange(count)) % count
@@ -219,10 +220,11 @@ class Segment:
 def _search_segment(row: pa.Table, block: pa.Table, pivots: Pivots, k: int, first_wave: float) -> pa.Table:
     found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
     if len(row) and len(block):
-        segment = Segment(*(from_lists(row[name])[0] for name in Segment.__annotations__))
+        segment = Segment(*(from_lists(row[field.name])[0] for field in fields(Segment)))
         wave = max(_LEAST_WAVE_PER_NEIGHBOUR * k, int(first_wave * len(segment.ids)))
         queries = _matrix(block, pivots.points.shape[1])
         for query_id, query, permutation in zip(block["id"].to_pylist(), queries, pivots.permutations(queries)):
             ids, distances = segment.nearest(query_id, query, permutation, k, wave)
             found.append(pa.table({"query_id": np.full(len(ids), query_id), "vec_id": ids, "score": distances}))
-    return pa.concat_tables(found).combine_chunks()
+    pairs = pa.concat_tables(found).group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
+    return pairs.rename_columns({"score_min": "score"})
