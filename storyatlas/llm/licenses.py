@@ -46,7 +46,7 @@ class ScanRules:
     collision_probability: float = 0.999
 
     def __post_init__(self) -> None:
-        if self.words < 1 or self.stretch < 1 or not 0 < self.containment <= 1 or not 0 < self.collision_probability < 1:
+        if min(self.words, self.stretch) < 1 or not 0 < self.containment <= 1 or not 0 < self.collision_probability < 1:
             raise ValueError(f"These rules cannot be met: {self}.")
 
     def bands_for(self, similarity: float) -> int:
@@ -56,10 +56,16 @@ class ScanRules:
         return math.ceil(math.log1p(-self.collision_probability) / math.log1p(-(similarity**ROWS_PER_BAND)))
 
 
+DEFAULT_RULES = ScanRules()
+
+
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] | None = None, rules: ScanRules = ScanRules(), text: Column | str = "text"
+    docs: DataFrame,
+    templates: Sequence[Template] | None = None,
+    rules: ScanRules = DEFAULT_RULES,
+    text: Column | str = "text",
 ) -> DataFrame:
-    """Add ``matches``, an ``array<struct<license, containment, start, end>>`` in text order, and their distinct ``licenses``.
+    """Add ``matches``, each a ``license, containment, start, end`` in text order, and the distinct ``licenses``.
 
     The whole text is scanned. Words are runs of letters and digits in lower case, and ``start`` and ``end`` count them
     from 0. Of overlapping matches the one that holds the most shingles stays, then the more complete one,
@@ -70,7 +76,8 @@ def scan_licenses(
     templates = default_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates may have at most {MOST_TEMPLATE_CHARACTERS} characters in all.")
-    table = pa.Table.from_pylist([template._asdict() for template in templates], pa.schema(dict.fromkeys(Template._fields, pa.string())))
+    schema = pa.schema(dict.fromkeys(Template._fields, pa.string()))
+    table = pa.Table.from_pylist([template._asdict() for template in templates], schema)
     wordings = docs.sparkSession.createDataFrame(table).select("license", _normal_form("text").alias("text")).toArrow()
     result = "array<struct<license: string, containment: double, start: int, end: int>>"
     matches = in_slices(_normal_form(text), lambda: Scanner(wordings, rules).scan, result, _BYTES_AT_ONCE)
@@ -123,7 +130,8 @@ class Scanner:
         runs = {width: run_hashes(hashes, width).astype(np.uint32) for width in {table.width for table in self.tables}}
         retrieved = defaultdict(list)
         for table in self.tables:
-            for row, start, wording in table.retrieve(runs[table.width], starts, np.maximum(lengths - table.width + 1, 0)):
+            counts = np.maximum(lengths - table.width + 1, 0)
+            for row, start, wording in table.retrieve(runs[table.width], starts, counts):
                 retrieved[row].append((table, start, wording))
         matches: list[list[dict]] = [[]] * len(texts)
         for row, candidates in retrieved.items():
@@ -138,7 +146,8 @@ class BandTable:
 
     def __init__(self, width: int, stride: int, cells: int, wordings: list[_Wording], rules: ScanRules) -> None:
         self.width, self._stride, self._cells, self._wordings = width, stride, cells, wordings
-        self.least_similarity = min(each.needed / (stride * cells + len(each.shingles) - each.needed) for each in wordings)
+        window = stride * cells
+        self.least_similarity = min(each.needed / (window + len(each.shingles) - each.needed) for each in wordings)
         self.bands = rules.bands_for(self.least_similarity)
         self._multipliers = np.random.default_rng(0).integers(0, 2**32, (self.bands, ROWS_PER_BAND), np.uint32) | 1
         self._buckets: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -156,7 +165,9 @@ class BandTable:
             key = key * np.uint32(2**16 + 3) + minimum
         return key
 
-    def retrieve(self, shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, _Wording]]:
+    def retrieve(
+        self, shingles: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, int, _Wording]]:
         """The text, first shingle and template of each window that collides with a template in some band.
 
         Each text is cut into cells of one stride, filled up with its last shingle. A window's minimum is the
@@ -186,8 +197,8 @@ class BandTable:
 
     def verify(self, words: list[str], start: int, wording: _Wording) -> _Match | None:
         """The passage that touches a window and holds the most of a template's shingles, if that is enough."""
-        first = max(0, start - wording.reach + 1)
-        nearby = _shingles(words[first : start + self._stride * self._cells + wording.reach + self.width - 2], self.width)
+        first, beyond = max(0, start - wording.reach + 1), start + self._stride * self._cells + wording.reach - 1
+        nearby = _shingles(words[first : beyond + self.width - 1], self.width)
         hits = [(at, shingle) for at, shingle in enumerate(nearby, first) if shingle in wording.shingles]
         held: Counter[tuple[str, ...]] = Counter()
         best, oldest = None, 0
@@ -199,7 +210,8 @@ class BandTable:
                     del held[hits[oldest][1]]
                 oldest += 1
             if len(held) >= wording.needed and (best is None or len(held) > best.held):
-                best = _Match(wording.license, len(held) / len(wording.shingles), hits[oldest][0], at + self.width, len(held))
+                containment = len(held) / len(wording.shingles)
+                best = _Match(wording.license, containment, hits[oldest][0], at + self.width, len(held))
         return best
 
 
