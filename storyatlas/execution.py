@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.storyatlas.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
+_planning = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,14 +46,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_by(frame: DataFrame, key: str) -> DataFrame:
+    """Materialize rows partitioned and sorted by a key, so that later joins on it neither shuffle nor sort them."""
+    arranged, settings = frame.repartition(key).sortWithinPartitions(key), frame.sparkSession.conf
+    # A checkpoint remembers its partitioning only if it was planned without adaptive execution.
+    with _planning:
+        adaptive = settings.get(ADAPTIVE_SETTING)
+        settings.set(ADAPTIVE_SETTING, "false")
+        try:
+            arranged._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(ADAPTIVE_SETTING, adaptive)
+    return materialize(arranged)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Return how many bytes may be copied to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def row_bytes() -> Column:
+    """Measures a row: its values as text, plus a fixed overhead."""
+    return F.expr("octet_length(string(struct(*))) + 32L")
+
+
 def total_bytes() -> Column:
-    """Aggregate that measures a table: its values as text, plus a fixed overhead for each row."""
-    return F.expr("coalesce(sum(octet_length(string(struct(*))) + 32L), 0)")
+    """Aggregate that measures a table."""
+    return F.coalesce(F.sum(row_bytes()), F.lit(0))
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

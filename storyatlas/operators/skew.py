@@ -1,9 +1,9 @@
 """Ways to keep one very common key, or one very large file, from holding up a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, unbounded
+from storyatlas.execution import broadcast_limit, materialize, row_bytes, unbounded
 
 _HOT_FROM_ROWS = 1_000
 _MOST_HOT_KEYS = 10_000
@@ -24,15 +24,22 @@ def split_join(
     return rows.join(F.broadcast(hot), keys).unionByName(others)
 
 
+def commonest(figures: DataFrame, size: str) -> DataFrame:
+    """The rows with the greatest ``size``: a fixed number at most, and no more bytes than may be broadcast."""
+    order = [F.desc(size), F.xxhash64(*figures.columns)]
+    largest = figures.where(F.col(size) >= _HOT_FROM_ROWS).orderBy(*order).limit(_MOST_HOT_KEYS)
+    so_far = Window.partitionBy(F.isnull(size)).orderBy(*order)
+    measured = largest.withColumn("bytes_so_far", F.sum(row_bytes()).over(so_far))
+    return measured.where(F.col("bytes_so_far") <= broadcast_limit(figures.sparkSession)).drop("bytes_so_far")
+
+
 def with_group_figures(rows: DataFrame, figures: DataFrame, keys: list[str], size: str) -> DataFrame:
     """Give each row the figures of its group, of which the column ``size`` counts the rows.
 
-    The largest groups, up to a fixed number, are served by broadcast. Any other holds no more than
-    that fraction of the rows.
+    The largest groups are served by broadcast. Any other holds only a small fraction of the rows.
     """
     figures = materialize(figures)
-    hot = figures.where(F.col(size) >= _HOT_FROM_ROWS).orderBy(F.desc(size), *keys).limit(_MOST_HOT_KEYS)
-    return split_join(rows, hot, figures, keys)
+    return split_join(rows, commonest(figures, size), figures, keys)
 
 
 def materialize_evenly(frame: DataFrame, *key: str) -> DataFrame:

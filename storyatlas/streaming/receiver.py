@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import concurrently
+from storyatlas.execution import ADAPTIVE_SETTING, concurrently
 from storyatlas.operators import messages, scraped_csv
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.sources.feed import Topic
@@ -16,8 +16,6 @@ QUARANTINE = Dataset(
     "rejected", "message_id bigint, sent_at timestamp, record_no int, reason string, rejected_text binary"
 )
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 BatchFunction = Callable[[DataFrame], Mapping[Dataset, DataFrame]]
 
 
@@ -65,12 +63,12 @@ class Receiver:
         def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
             # A stateful stream switches adaptive execution off in its own session, but batch work needs it.
             settings = batch.sparkSession.conf
-            before = settings.get(_ADAPTIVE)
-            settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+            before = settings.get(ADAPTIVE_SETTING)
+            settings.set(ADAPTIVE_SETTING, self.spark.conf.get(ADAPTIVE_SETTING))
             try:
                 handle(_collapse_deliveries(batch) if self.topic.redelivers else batch, batch_id)
             finally:
-                settings.set(_ADAPTIVE, before)
+                settings.set(ADAPTIVE_SETTING, before)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = self._stream().writeStream.foreachBatch(handle_adaptively).trigger(**trigger)

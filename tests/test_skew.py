@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from storyatlas.operators.skew import materialize_evenly, with_group_figures
+from storyatlas.operators.skew import commonest, materialize_evenly, with_group_figures
 from tests.support import assert_same_table
 
 
@@ -21,3 +21,10 @@ def test_rows_are_spread_only_if_they_are_uneven(spark):
     assert materialize_evenly(even, "id").collect() == even.collect()
     spread = materialize_evenly(spark.range(9000, numPartitions=1), "id")
     assert spread.count() == 9000 and largest_partition(spread) < 4000
+
+
+def test_the_broadcast_of_hot_groups_is_bounded_in_bytes(spark, broadcast_limit):
+    figures = spark.range(10).selectExpr("id AS key", "5000 + id AS count", "repeat('x', 1000) AS wide")
+    broadcast_limit(3_500)
+    assert sorted(row.key for row in commonest(figures, "count").collect()) == [7, 8, 9]
+    assert with_group_figures(figures.select("key"), figures, ["key"], "count").count() == 10
