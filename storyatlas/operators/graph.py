@@ -41,6 +41,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
     to the best leader that any task found for it, and the leaders form a smaller graph. Priorities
     are drawn afresh at each level, so even a long chain shrinks by a constant factor (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020). A hub is never gathered.
+    The last level is the first one with no more edges than a task holds at once.
     """
 
     def join_up(batches: Batches) -> Batches:
@@ -55,13 +56,14 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
             yield _local_leaders(pa.Table.from_batches(held))
 
     node_type = edges.schema["a"].dataType.simpleString()
-    moves = []
+    schema = f"node {node_type}, leader {node_type}, priority bigint"
+    edges, moves = materialize(edges), []
     for level in itertools.count():
-        stars = materialize(
-            edges.selectExpr("a", "b", f"xxhash64(a, {level}) AS a_priority", f"xxhash64(b, {level}) AS b_priority")
-            .hint("rebalance", "a")
-            .mapInArrow(join_up, f"node {node_type}, leader {node_type}, priority bigint")
-        )
+        ranked = edges.selectExpr("a", "b", *(f"xxhash64({end}, {level}) AS {end}_priority" for end in "ab"))
+        if edges.count() <= edges_at_once:
+            components = ranked.repartition(1).mapInArrow(join_up, schema).selectExpr("node", "leader AS component")
+            break
+        stars = materialize(ranked.hint("rebalance", "a").mapInArrow(join_up, schema))
         move = materialize(stars.groupBy("node").agg(F.expr("min(struct(priority, leader)).leader AS component")))
         moves.append(move)
         edges = materialize(
@@ -72,9 +74,6 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
             .where("a != b")
             .select("a", "b")
         )
-        if edges.isEmpty():
-            break
-    components = moves.pop()
     for move in reversed(moves):
         leaders = move.groupBy("component").count().join(components.toDF("component", "merged"), "component", "left")
         components = with_group_figures(move, leaders, ["component"], "count").selectExpr(
