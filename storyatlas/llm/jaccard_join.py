@@ -1,41 +1,32 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Copies are folded into one set, and sets with too many shingles of their own are set aside. The rest
-are sorted so that similar ones lie together, and cut into chunks of bounded size. A set visits only the
-chunks that hold one of its rarest shingles, where a task joins the visitors with a ``SkippingIndex``.
-Tasks return counts and a spanning forest rather than pairs, so no row is made for each link.
+Rows are folded into distinct texts, and texts into the distinct sets that can link at all
+(``shared_shingles``). Only those are joined (``chunk_join``), and the answers are handed back down.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, materialize, ship_with_tasks, unbounded
-from storyatlas.llm.batches import from_lists, offsets_of, valid_text
-from storyatlas.llm.shared_shingles import BLOCK_BYTES, ordered_sets, text_key
-from storyatlas.llm.skipping_index import OrderedSet, SkippingIndex
-from storyatlas.operators.graph import connected_components
+from storyatlas.execution import broadcast_if_small, materialize, unbounded
+from storyatlas.llm.batches import valid_text
+from storyatlas.llm.chunk_join import ChunkJoin, components_of
+from storyatlas.llm.shared_shingles import ordered_sets, text_key
 from storyatlas.operators.skew import with_group_figures
 
-ship_with_tasks(__name__)
-
 
 @dataclass(frozen=True)
 class JoinRules:
     """Documents link if their sets of shingles of ``words`` words are at least ``threshold`` similar.
 
-    The other fields size the work and do not change the result. A chunk holds at most ``2 ** chunk_set_bits``
-    sets and, unless one set is larger, ``2 ** chunk_shingle_bits`` shingles.
+    The other fields size the blocks of text and the chunks of sets, and do not change the result.
     """
 
     words: int = 5
     threshold: float = 0.8
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int = 4 * 1024 * 1024
     chunk_set_bits: int = 11
     chunk_shingle_bits: int = 19
 
@@ -49,174 +40,90 @@ class JoinRules:
         return Fraction(self.threshold).limit_denominator(10_000)
 
 
-def similar_groups(docs: DataFrame, rules: JoinRules = JoinRules(), key: str = "doc_id", text: str = "text") -> DataFrame:
+DEFAULT_RULES = JoinRules()
+
+
+def similar_groups(
+    docs: DataFrame, rules: JoinRules = DEFAULT_RULES, key: str = "doc_id", text: str = "text", count_links: bool = True
+) -> DataFrame:
     """``key, n_shingles, component_id, n_links`` for each row.
 
-    ``component_id`` is the smallest key that links lead to, its own included. ``n_links`` counts the other rows
-    that it links with directly. Words are parted by ASCII white space, with A to Z in lower case. A text of
-    fewer words than a shingle has its whole sequence as one. Shingles are compared by 64-bit hashes.
+    ``component_id`` is the smallest key that links lead to, its own included. Words are parted by ASCII white
+    space, with A to Z in lower case. A text of fewer words than a shingle has its whole sequence as one, and
+    the longest text is taken whole. Shingles are compared by 64-bit hashes.
+
+    ``n_links`` counts the other rows that a row links with directly. Among near copies that all differ, that
+    takes work for every pair. Without ``count_links`` the column is left out, and such work is skipped.
 
     A null text or one without words links with nothing. A similarity equal to the threshold links. Each of
     several rows with the same key is a document of its own, and a null key never names a component that
     has another. Other columns are ignored, and an empty table gives no rows.
     """
-    return _grouped_rows(docs, rules, key, text).select(F.col("id").alias(key), "n_shingles", "component_id", "n_links")
+    figures = ["n_shingles", "component_id", *(["n_links"] if count_links else [])]
+    return _grouped_rows(docs, rules, key, text, count_links).select(F.col("id").alias(key), *figures)
 
 
-def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules(), key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep, with all its columns, one row of each group of ``similar_groups``: the one with the smallest key.
+def drop_near_duplicates(
+    docs: DataFrame, rules: JoinRules = DEFAULT_RULES, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Keep, with all its columns, one row of each group of :func:`similar_groups`: that with the smallest key.
 
     Of several rows with that key, exactly one stays. Rows without words link with nothing, so they all stay.
     """
-    linked = _grouped_rows(docs, rules, key, text).where("n_links > 0")
+    linked = _grouped_rows(docs, rules, key, text, count_links=False).where("group_rows > 1")
     verdicts = broadcast_if_small(materialize(linked.select("id", "text_key", "leads").distinct()))
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own_id"), text_key(valid_text(text)).alias("own_text"))
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(key).alias("own_id"), text_key(valid_text(text)).alias("own_text")
+    )
     same_row = F.expr("own_id <=> id AND own_text <=> text_key")
     leaders = rows.join(verdicts.where("leads"), same_row, "left_semi").dropDuplicates(["own_text"])
     return rows.join(verdicts, same_row, "left_anti").unionByName(leaders).select("row.*")
 
 
-def _grouped_rows(docs: DataFrame, rules: JoinRules, key: str, text: str) -> DataFrame:
-    """``id, text_key, n_shingles, n_links, component_id, leads`` for each row; one id and text lead each group."""
+def _grouped_rows(docs: DataFrame, rules: JoinRules, key: str, text: str, count_links: bool) -> DataFrame:
+    """The figures of each row, by ``id`` and ``text_key``. One such pair ``leads`` each group of ``group_rows``."""
     docs = docs.select(F.col(key).alias("id"), valid_text(text).alias("text"))
     rows = materialize(docs.select("id", text_key("text").alias("text_key"), F.octet_length("text").alias("bytes")))
-    distinct = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.max("bytes").alias("bytes"))
-    total_bytes = distinct.agg(F.sum("bytes")).first()[0] or 0
+    copies = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    total_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
     texts = materialize(
         ordered_sets(docs.select("text"), total_bytes, rules.words, rules.ratio, rules.block_bytes)
-        .join(unbounded(distinct), "text_key")
-        .selectExpr("text_key", "size", "set_key", "shared", "copies", "struct(id IS NULL AS missing, id, text_key) AS first")
+        .join(unbounded(copies), "text_key")
+        .selectExpr("* EXCEPT (id)", "struct(id IS NULL AS missing, id, text_key) AS first")
+    )
+    set_aside = texts.where("set_key IS NULL").selectExpr(
+        "text_key", "size", "copies", "first", "IF(size > 0, copies, 1) AS group_rows", "group_rows - 1 AS n_links"
     )
-    lone = texts.where("set_key IS NULL").selectExpr("text_key", "size", "copies", "first", "if(size > 0, copies - 1, 0) AS n_links")
-    joined = texts.select("text_key", "size", "copies", "set_key").where("set_key IS NOT NULL")
-    figures = with_group_figures(joined, _set_figures(texts, rules), ["set_key"], "rows").select(lone.columns).unionByName(lone)
+    joined = texts.where("set_key IS NOT NULL").select("text_key", "size", "copies", "set_key")
+    joined = with_group_figures(joined, _set_figures(texts, rules, count_links), ["set_key"], "rows")
+    figures = set_aside.union(joined.select(set_aside.columns))
     return with_group_figures(rows, figures, ["text_key"], "copies").selectExpr(
-        "id",
-        "text_key",
+        "*",
         "size AS n_shingles",
-        "n_links",
-        "if(size > 0, first.id, id) AS component_id",
+        "IF(size > 0, first.id, id) AS component_id",
         "id <=> first.id AND text_key = first.text_key AS leads",
     )
 
 
-def _set_figures(texts: DataFrame, rules: JoinRules) -> DataFrame:
-    """``set_key, rows, n_links, first``: each set's rows, the links of one of them, and the first row of its component."""
-    sets = _numbered_sets(texts, rules)
-
-    def join_chunk(task: pa.Table) -> pa.Table:
-        return _join_chunk(task, rules.ratio)
-
-    found = materialize(
-        _tasks(sets, rules).groupBy("chunk", "slice").applyInArrow(join_chunk, "serial bigint, links bigint, tree bigint")
-    )
-    components = connected_components(found.where("serial != tree").selectExpr("serial AS a", "tree AS b"))
-    linked = materialize(
-        sets.join(unbounded(found.groupBy("serial").agg(F.sum("links").alias("links"))), "serial", "left")
-        .join(unbounded(components.withColumnRenamed("node", "serial")), "serial", "left")
-        .selectExpr("set_key", "rows", "first", "coalesce(links, 0) + rows - 1 AS n_links", "coalesce(component, serial) AS component")
-    )
-    firsts = linked.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("sets"))
-    return with_group_figures(linked.drop("first"), firsts, ["component"], "sets").drop("component", "sets")
-
-
-def _numbered_sets(texts: DataFrame, rules: JoinRules) -> DataFrame:
-    """The distinct sets that can link, each with a ``serial`` number and the ``chunk`` that it lies in.
-
-    A chunk is a run of ``2 ** bits`` serial numbers, where ``bits`` falls as sets get longer. Similar sets
-    mostly have the same lowest hash, so sorting by it puts them in the same chunk, one after another.
-    """
-    sets = (
+def _set_figures(texts: DataFrame, rules: JoinRules, count_links: bool) -> DataFrame:
+    """For each ``set_key``: its ``rows``, the ``n_links`` of one, and its group's ``first`` row and ``group_rows``."""
+    join = ChunkJoin(rules.ratio, rules.chunk_set_bits, rules.chunk_shingle_bits)
+    sets = join.arrange(
         texts.where("set_key IS NOT NULL")
         .groupBy("set_key", "size")
         .agg(F.any_value("shared").alias("shared"), F.sum("copies").alias("rows"), F.min("first").alias("first"))
-        .withColumn("bits", F.expr(f"int(greatest(0, least({rules.chunk_set_bits}, {rules.chunk_shingle_bits} - ceil(log2(size(shared))))))"))
-        .orderBy("bits", F.array_min("shared"), "size", F.size("shared").desc(), "set_key")
-        .withColumn("serial", F.monotonically_increasing_id())
-    )
-    return materialize(sets).withColumn("chunk", F.expr("shiftright(serial, bits) * 64 + bits"))
-
-
-def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``chunk, pack, visitors``: which of the 64 sets of a pack, as a bit mask, may have a partner in a chunk.
-
-    A pair is found when its larger set visits the smaller one. The first shingle that they share lies in
-    a prefix of both. Prefixes are merged for each pack and chunk before they are joined.
-    """
-    top, bottom = threshold.numerator, threshold.denominator
-
-    def prefixes(least_overlap: str) -> DataFrame:
-        prefix = f"slice(shared, 1, int(greatest(0, size(shared) - {least_overlap} + 1)))"
-        described = sets.selectExpr("serial", "chunk", "size", "size(shared) AS length", f"{prefix} AS prefix")
-        return described.selectExpr("serial", "chunk", "size", "length", "posexplode(prefix) AS (at, shingle)")
-
-    # The size of the largest partner, if this is the first shingle that the two share.
-    reach = F.max(F.expr(f"(length - at) * {top + bottom}L div {top} - size"))
-    hosts = (
-        prefixes(f"(2 * {top} * size + {top + bottom - 1}) div {top + bottom}")
-        .groupBy("shingle", "chunk")
-        .agg(F.min("size").alias("host_size"), F.min("serial").alias("host_serial"), reach.alias("host_reach"))
     )
-    guests = (
-        prefixes(f"({top} * size + {bottom - 1}) div {bottom}")
-        .groupBy("shingle", F.expr("shiftright(serial, 6) AS pack"))
+    found = join.links(sets) if count_links else join.forest(sets)
+    grouped = materialize(
+        sets.selectExpr("node", "set_key", "rows", "first", "rows - 1 AS links")
+        .unionByName(found, allowMissingColumns=True)
+        .unionByName(components_of(found), allowMissingColumns=True)
+        .groupBy("node")
         .agg(
-            F.expr("bit_or(shiftleft(1L, int(serial % 64))) AS visitors"),
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            reach.alias("reach"),
+            *(F.any_value(name, True).alias(name) for name in ("set_key", "rows", "first")),
+            F.sum("links").alias("n_links"),
+            F.coalesce(F.max("component"), F.col("node")).alias("component"),
         )
     )
-    return (
-        guests.join(unbounded(hosts), "shingle")
-        .where("host_size <= reach AND smallest <= host_reach")
-        .where("host_size < largest OR (host_size = largest AND shiftright(host_serial, 6) <= pack)")
-        .groupBy("chunk", "pack")
-        .agg(F.bit_or("visitors").alias("visitors"), F.max("largest").alias("largest"))
-    )
-
-
-def _tasks(sets: DataFrame, rules: JoinRules) -> DataFrame:
-    """The sets of each task, ``chunk, slice``: the chunk's own as hosts, and a bounded slice of its visitors."""
-    least_load = 2 ** max(0, rules.chunk_shingle_bits - rules.chunk_set_bits)
-    load = F.expr(f"bit_count(visitors) * greatest(largest, {least_load})")
-    load_before = F.sum(load).over(Window.partitionBy("chunk").orderBy("pack")) - load
-    visits = materialize(_visits(sets, rules.ratio).withColumn("slice", F.shiftright(load_before, rules.chunk_shingle_bits + 1)))
-    carried = ["chunk", "slice", "serial", "size", "rows", "shared"]
-    hosts = sets.join(unbounded(visits.select("chunk", "slice").distinct()), "chunk")
-    guests = (
-        sets.withColumn("pack", F.shiftright("serial", 6))
-        .drop("chunk")
-        .join(unbounded(visits), "pack")
-        .where("getbit(visitors, int(serial % 64)) = 1")
-    )
-    return hosts.selectExpr(*carried, "true AS is_host").unionByName(guests.selectExpr(*carried, "false AS is_host"))
-
-
-def _as_sets(table: pa.Table) -> Iterator[OrderedSet]:
-    shingles, lengths = from_lists(table["shared"])
-    return map(OrderedSet, table["size"].to_pylist(), np.split(shingles, offsets_of(lengths)[1:-1]))
-
-
-def _join_chunk(task: pa.Table, threshold: Fraction) -> pa.Table:
-    """``serial, links, tree`` for the sets that link here: the rows linked with, and a host that it is connected to."""
-    hosts, guests = task.filter(task["is_host"]), task.filter(~np.asarray(task["is_host"])).sort_by("serial")
-    serials, sizes, rows = (np.asarray(hosts[name]) for name in ("serial", "size", "rows"))
-    links, trees, found = np.zeros(len(hosts), np.int64), serials.copy(), []
-    answers = SkippingIndex(list(_as_sets(hosts))).join(_as_sets(guests), threshold)
-    for partners, guest in zip(answers, guests.select(["serial", "size", "rows"]).to_pylist()):
-        is_earlier = np.where(sizes[partners] == guest["size"], serials[partners] < guest["serial"], sizes[partners] < guest["size"])
-        if len(partners := partners[is_earlier]):
-            links[partners] += guest["rows"]
-            touched = trees[partners]
-            if (touched != touched[0]).any():
-                trees[np.isin(trees, touched)] = touched[0]
-            found.append((guest["serial"], rows[partners].sum(), partners[0]))
-    guest_serials, guest_links, guest_hosts = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.table(
-        {
-            "serial": np.concatenate([serials[links > 0], guest_serials]),
-            "links": np.concatenate([links[links > 0], guest_links]),
-            "tree": np.concatenate([trees[links > 0], trees[guest_hosts]]),
-        }
-    )
+    groups = grouped.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("group_rows"))
+    return with_group_figures(grouped.drop("first"), groups, ["component"], "group_rows").drop("component", "node")

@@ -21,8 +21,6 @@ from storyatlas.llm.shingles import shingle_sets
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 4 * 1024 * 1024
-
 _BLOCKS_PER_BUCKET = 2
 _BLOCKS_PER_PARTITION = 2
 # Shingles are counted under their bucket and this many more bits. Two that collide are both taken
@@ -123,7 +121,8 @@ def _order_sets(block: pa.Table, totals: pa.Table, words: int, bucket_bits: int,
     can_link = (sizes > 0) & (shared_sizes * threshold.denominator >= sizes * threshold.numerator)
     links_twin = shared_sizes * threshold.denominator >= (2 * sizes - shared_sizes) * threshold.numerator
     shingles, owners, counts = (values[can_link[owners]] for values in (shingles, owners, counts))
-    shingles, offsets = shingles[np.lexsort((shingles, counts, owners))].view(np.int64), offsets_of(shared_sizes * can_link)
+    shingles = shingles[np.lexsort((shingles, counts, owners))].view(np.int64)
+    offsets = offsets_of(shared_sizes * can_link)
     set_keys = block["text_key"].to_pylist()
     for at in np.flatnonzero(can_link & links_twin):
         set_keys[at] = xxhash.xxh3_128_digest(shingles[offsets[at] : offsets[at + 1]].tobytes(), int(sizes[at]))

@@ -26,7 +26,7 @@ _SLACK = 1e-6
 
 
 class OrderedSet(NamedTuple):
-    """A set of ``size`` shingles in the global order. It starts with those that no other set has; ``shared`` is the rest."""
+    """A set of ``size`` shingles in the global order: first those that no other set has, then the ``shared``."""
 
     size: int
     shared: np.ndarray
@@ -40,7 +40,7 @@ class _Follower(NamedTuple):
 
 
 class SkippingIndex:
-    """Inverted lists over some sets, which are numbered from 0. ``probed`` and ``derived`` count how answers were found."""
+    """Inverted lists over some sets, numbered from 0. ``probed`` and ``derived`` count how answers were found."""
 
     def __init__(self, sets: list[OrderedSet]) -> None:
         self.probed = self.derived = 0
@@ -87,7 +87,8 @@ class SkippingIndex:
         """How many of these shingles each indexed set holds."""
         _, lists = self._lists_of(shingles)
         starts = self._list_starts[lists]
-        return np.bincount(self._owners[ranges(starts, self._list_starts[lists + 1] - starts)], minlength=len(self._sizes))
+        entries = ranges(starts, self._list_starts[lists + 1] - starts)
+        return np.bincount(self._owners[entries], minlength=len(self._sizes))
 
     def _probe(self, probe: OrderedSet, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The sets that pass the filters on size and position, and their exact overlaps with the probe."""
@@ -96,7 +97,8 @@ class SkippingIndex:
         # Sets of sizes a and b must share ``needed * (a + b)`` shingles, counted from the first that they share.
         needed = threshold / (1 + threshold)
         smallest = int(threshold * probe.size - _SLACK) + 1
-        largest = np.minimum((len(probe.shared) - found) / needed - probe.size + _SLACK, self._stride - 1).astype(np.int64)
+        remaining = len(probe.shared) - found
+        largest = np.minimum(remaining / needed - probe.size + _SLACK, self._stride - 1).astype(np.int64)
         in_prefix = largest >= smallest
         keys = lists[in_prefix] * self._stride
         first_blocks = np.searchsorted(self._blocks, keys + smallest)
