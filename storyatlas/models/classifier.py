@@ -2,26 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyatlas.execution import broadcast_limit, materialize, total_bytes, unbounded
 from storyatlas.functions import text
 from storyatlas.operators.lexicon import Lexicon
+from storyatlas.operators.skew import commonest, split_join
 
-# The model has a weight for each label and feature, and is copied to every task.
-_MAX_WEIGHTS = 4_000_000
-_MAX_LABELS = 4_000
+# Log probabilities are whole multiples of the inverse of this, so that their sums are exact in any order.
+_STEPS = 2**24
 
 
 def text_features(articles: DataFrame, lexicon: Lexicon, ignoring: Lexicon | None = None) -> DataFrame:
     """``article_id, label, tokens``, the latter from header, summary and body together.
 
-    Tokens that are stop words of ``ignoring`` are left out too. Every article has the empty token,
-    so that there is a feature even where there is no text.
+    Tokens that are stop words of ``ignoring`` are left out too. Every article has the empty token
+    once, so that there is a feature even where there is no text.
     """
     whole_text = F.concat_ws(" ", "header", "summary", text.without_footer("detail"))
     tokens = lexicon.with_tokens(articles.select("article_id", "label", whole_text.alias("text")), "tokens", "text")
@@ -33,38 +30,65 @@ def text_features(articles: DataFrame, lexicon: Lexicon, ignoring: Lexicon | Non
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Multinomial naive Bayes over token counts. It is fitted by counting, without iterations."""
+    """Multinomial naive Bayes, held as a table of any number of tokens and labels.
 
-    stages: PipelineModel
+    Attributes:
+        counts: ``token, label, count``. The count of the empty token is the label's number of articles.
+        smoothing: what is added to every count.
+    """
 
-    @classmethod
-    def fit(cls, examples: DataFrame, smoothing: float = 0.3) -> "TextClassifier":
-        """Learn from ``tokens, label`` rows, on as many of the commonest tokens as the model has room for."""
-        indexer = StringIndexer(inputCol="label", outputCol="label_no", handleInvalid="error").fit(examples)
-        if not 1 <= len(indexer.labels) <= _MAX_LABELS:
-            raise ValueError(f"Need between 1 and {_MAX_LABELS} labels to learn from, not {len(indexer.labels)}.")
-        stages = [
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_MAX_WEIGHTS // len(indexer.labels)),
-            NaiveBayes(labelCol="label_no", smoothing=smoothing),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-        ]
-        return cls(Pipeline(stages=stages).fit(indexer.transform(examples)))
+    counts: DataFrame
+    smoothing: float = 0.3
 
     @classmethod
-    def load(cls, path: str) -> "TextClassifier":
-        """Read a classifier written by :meth:`save`."""
-        return cls(PipelineModel.load(path))
+    def fit(cls, examples: DataFrame) -> "TextClassifier":
+        """Count every token of the rows of :func:`text_features`. Raises ``ValueError`` if there are none."""
+        counts = materialize(examples.selectExpr("explode(tokens) AS token", "label").groupBy("token", "label").count())
+        if counts.isEmpty():
+            raise ValueError("Need at least one labelled article to learn from.")
+        return cls(counts)
 
     @property
     def commonest_label(self) -> str:
         """The label that most training articles have."""
-        return self.stages.stages[-1].getLabels()[0]
-
-    def save(self, path: str) -> None:
-        """Write the model, with its vocabulary and labels, to a new folder."""
-        self.stages.save(path)
+        return self.counts.where("token = ''").orderBy(F.desc("count"), "label").first().label
 
     def predict(self, articles: DataFrame) -> DataFrame:
-        """Add the ``predicted`` label of each row's ``tokens``, and the model's ``confidence`` in it."""
-        confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-        return self.stages.transform(articles).select(*articles.columns, "predicted", confidence)
+        """``article_id, predicted, confidence`` for each row's ``tokens``. A tie goes to the smaller label.
+
+        A label's score starts as if it had seen none of the tokens, and gains from those that it has seen,
+        so only counts that exist are joined. Of a model too large to broadcast only the commonest tokens are.
+        """
+        gains = materialize(
+            self.counts.withColumn("gain", F.expr(f"bigint(ln(1 + count / {self.smoothing}D) * {_STEPS})"))
+            .groupBy("token")
+            .agg(F.expr("sum(count) AS uses"), F.expr("collect_list(struct(label, gain)) AS gains"))
+        )
+        tokens, size = gains.agg(F.count("*"), total_bytes()).first()
+        labels = self.counts.groupBy("label").agg(
+            F.expr("ln(sum(IF(token = '', count, 0))) AS prior"),
+            F.expr(f"ln({self.smoothing}D / (sum(count) + {self.smoothing * tokens}D)) AS unseen"),
+        )
+        bags = (
+            articles.repartition("article_id")
+            .selectExpr("article_id", "explode(tokens) AS token")
+            .groupBy("article_id", "token")
+            .agg(F.expr("count(*) AS tf"))
+        )
+        if size <= broadcast_limit(articles.sparkSession):
+            known, labels = bags.join(F.broadcast(gains), "token"), F.broadcast(labels)
+        else:
+            known = split_join(bags, commonest(gains, "uses"), gains, ["token"], partitioned_by="article_id")
+            labels = unbounded(labels)
+        by_article = "OVER (PARTITION BY article_id)"
+        return (
+            known.selectExpr("article_id", "tf", "gains", f"sum(tf) {by_article} AS length")
+            .selectExpr("article_id", "tf", "length", "inline(gains)")
+            .groupBy("article_id", "length", "label")
+            .agg(F.expr(f"sum(tf * gain) / {_STEPS} AS gain"))
+            .join(labels, "label")
+            .selectExpr("article_id", "label", "prior + length * unseen + gain AS score")
+            .selectExpr("*", f"exp(score - max(score) {by_article}) AS odds")
+            .groupBy("article_id")
+            .agg(F.expr("min(struct(-score, label)).label AS predicted"), F.expr("1 / sum(odds) AS confidence"))
+        )

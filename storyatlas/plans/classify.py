@@ -15,16 +15,12 @@ PREDICTIONS = Dataset(
     "predictions", "article_id bigint, role string, label string, predicted string, confidence double"
 )
 ACCURACY = Dataset("accuracy", "train_articles bigint, test_articles bigint, accuracy double, baseline double", JSON)
-
-
-class _ClassifierFolder:
-    def write(self, classifier: TextClassifier, folder: str) -> None:
-        classifier.save(f"{folder}/model")
+MODEL = Dataset("model", "token string, label string, count bigint")
 
 
 def load_classifier(store: Store) -> TextClassifier:
     """The model that the last run in this store fitted."""
-    return TextClassifier.load(f"{store.current_folders()[-1]}/model")
+    return TextClassifier(store.read(MODEL))
 
 
 def _learn_and_predict(labelled: DataFrame, role_without_label: str, output: Store) -> DataFrame:
@@ -35,7 +31,7 @@ def _learn_and_predict(labelled: DataFrame, role_without_label: str, output: Sto
     role = f"CASE WHEN label IS NULL THEN '{role_without_label}' WHEN article_id % 5 = 0 THEN 'test' ELSE 'train' END"
     examples = materialize(labelled.withColumn("role", F.expr(role)))
     classifier = TextClassifier.fit(examples.where("role = 'train'"))
-    predictions = materialize(classifier.predict(examples).drop("tokens"))
+    predictions = materialize(examples.drop("tokens").join(unbounded(classifier.predict(examples)), "article_id"))
     is_test = F.col("role") == "test"
     accuracy = predictions.agg(
         F.expr("count_if(role = 'train') AS train_articles"),
@@ -43,7 +39,7 @@ def _learn_and_predict(labelled: DataFrame, role_without_label: str, output: Sto
         F.avg(F.when(is_test, (F.col("label") == F.col("predicted")).cast("int"))).alias("accuracy"),
         F.avg(F.when(is_test, (F.col("label") == classifier.commonest_label).cast("int"))).alias("baseline"),
     )
-    output.replace({_ClassifierFolder(): classifier, PREDICTIONS: predictions, ACCURACY: accuracy})
+    output.replace({MODEL: classifier.counts, PREDICTIONS: predictions, ACCURACY: accuracy})
     return output.read(PREDICTIONS)
 
 
