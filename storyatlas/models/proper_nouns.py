@@ -7,33 +7,43 @@ sentence, and finds the name that was typed in lower case.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, materialize
+from storyatlas.execution import broadcast_limit, materialize, total_bytes, unbounded
 from storyatlas.operators.lexicon import Lexicon
-from storyatlas.operators.tokens import segment_words
+from storyatlas.operators.skew import commonest
+from storyatlas.operators.tokens import neighbour_columns, segment_words
+from storyatlas.sources.store import Dataset, Store
+
+SHIFTS = Dataset("shifts", "cue string, value string, seen bigint, shift double")
+SUMMARY = Dataset("tagger", "prior double, size bigint")
 
 # The cues, with the trust put in each. They overlap, so only the word itself counts in full.
 _CUE_WEIGHTS = {"word": 1.0, "ending": 0.3, "previous": 0.6, "following": 0.3}
-_MOST_VALUES_OF_A_CUE = 200_000
+# Log odds are multiples of the inverse of this, so that their sums are exact in any order.
+_ODDS_STEPS = 2**24
+_TOKEN_KEY = ["article_id", "seg", "pos"]
 
 
-def _words_in_context(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _words_in_context(articles: DataFrame, lexicon: Lexicon, by_segment: bool = True, look_ahead: int = 0) -> DataFrame:
     """The rows of ``clean_tokens`` with their cues, which do see stop words, and their ``spelling``."""
     content = f"array_compact(transform(words, (word, i) -> IF({lexicon.is_stop_word('lower(word)')}, NULL, i)))"
     return (
-        lexicon.attach(segment_words(articles.select("article_id", "detail")), "words")
+        lexicon.attach(segment_words(articles, by_segment), "words")
         .withColumn("content", F.expr(content))
+        .withColumn("tokens", F.expr(lexicon.base_forms("transform(content, i -> words[i])")))
         .selectExpr("*", "posexplode_outer(content) AS (pos, i)")
         .where("pos IS NOT NULL")
         .selectExpr(
-            "article_id",
+            *articles.drop("detail").columns,
             "seg",
             "pos",
-            f"{lexicon.base_form('lower(words[i])')} AS token",
+            "tokens[pos] AS token",
             "words[i] AS spelling",
+            *neighbour_columns(look_ahead),
             "lower(words[i]) AS word",
             "right(lower(words[i]), 3) AS ending",
             "coalesce(lower(get(words, i - 1)), '') AS previous",
@@ -42,34 +52,74 @@ def _words_in_context(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def tag_proper_nouns(articles: DataFrame, lexicon: Lexicon, examples: DataFrame | None = None) -> DataFrame:
-    """``article_id, seg, pos, token, is_candidate, probability`` for every cleaned token.
+@dataclass(frozen=True)
+class ProperNounTagger:
+    """What a corpus says about proper nouns.
 
-    ``is_candidate`` marks the proper nouns; the table can be passed to the place operators as
-    ``tokens``. The tagger learns from the ``examples``, or else from the articles themselves.
+    Attributes:
+        shifts: ``cue, value, seen, shift`` for every value that was seen, however seldom.
+        prior: the log odds that a word is a proper noun.
+        size: the bytes that the shifts take.
     """
-    cues = ", ".join(f"'{cue}', {cue}" for cue in _CUE_WEIGHTS)
-    counts = materialize(
-        _words_in_context(articles if examples is None else examples, lexicon)
-        .where("previous != ''")
-        .selectExpr("*", r"int(spelling RLIKE r'^\p{Lu}') AS proper")
-        .selectExpr("proper", f"stack({len(_CUE_WEIGHTS)}, {cues}) AS (cue, value)")
-        .groupBy("cue", "value")
-        .agg(F.expr("count(*) AS seen"), F.expr("sum(proper) AS proper"))
-    )
-    seen, proper = (total or 0 for total in counts.where("cue = 'word'").selectExpr("sum(seen)", "sum(proper)").first())
-    share = (proper + 1) / (seen + 2)
-    prior = math.log(share / (1 - share))
-    shifts = broadcast_if_small(
-        counts.where(F.col("seen") > seen / _MOST_VALUES_OF_A_CUE).selectExpr(
-            "cue", "value", f"ln((proper + {share}D) / (seen - proper + {1 - share}D)) - ({prior}D) AS shift"
-        )
-    )
-    words = _words_in_context(articles, lexicon).withColumn("odds", F.lit(prior))
-    for cue, weight in _CUE_WEIGHTS.items():
-        words = words.join(shifts, F.expr(f"cue = '{cue}' AND value = {cue}"), "left").selectExpr(
-            "* EXCEPT (cue, value, shift, odds)", f"odds + {weight}D * coalesce(shift, 0) AS odds"
+
+    shifts: DataFrame
+    prior: float
+    size: int
+
+    @classmethod
+    def fit(cls, articles: DataFrame, lexicon: Lexicon) -> "ProperNounTagger":
+        """Count the capitals inside the sentences of these articles."""
+        cues = ", ".join(f"'{cue}', {cue}, {weight}D" for cue, weight in _CUE_WEIGHTS.items())
+        counts = materialize(
+            _words_in_context(articles.select("article_id", "detail"), lexicon)
+            .where("previous != ''")
+            .selectExpr("*", r"int(spelling RLIKE r'^\p{Lu}') AS proper")
+            .selectExpr("proper", f"stack({len(_CUE_WEIGHTS)}, {cues}) AS (cue, value, trust)")
+            .groupBy("cue", "value", "trust")
+            .agg(F.expr("count(*) AS seen"), F.expr("sum(proper) AS proper"))
         )
-    return words.selectExpr(
-        "article_id", "seg", "pos", "token", "odds > 0 AS is_candidate", "1 / (1 + exp(-odds)) AS probability"
-    )
+        of_words = (F.expr(f"sum({name}) FILTER (WHERE cue = 'word')") for name in ("seen", "proper"))
+        seen, proper, size = (total or 0 for total in counts.agg(*of_words, total_bytes()).first())
+        share = (proper + 1) / (seen + 2)
+        prior = round(math.log(share / (1 - share)) * _ODDS_STEPS) / _ODDS_STEPS
+        shift = f"trust * (ln((proper + {share}D) / (seen - proper + {1 - share}D)) - ({prior}D))"
+        shifts = counts.selectExpr("cue", "value", "seen", f"rint({shift} * {_ODDS_STEPS}) / {_ODDS_STEPS} AS shift")
+        return cls(shifts, prior, size)
+
+    @classmethod
+    def load(cls, store: Store) -> "ProperNounTagger":
+        """The tagger that :meth:`save` put in a store."""
+        summary = store.read(SUMMARY).first()
+        if summary is None:
+            raise FileNotFoundError(f"No tagger has been saved in {store.path}.")
+        return cls(store.read(SHIFTS), *summary)
+
+    def save(self, store: Store) -> None:
+        """Replace the store's content with this tagger."""
+        store.replace({SHIFTS: self.shifts, SUMMARY: SUMMARY.single_row(store.spark, self.prior, self.size)})
+
+    def tag(self, articles: DataFrame, lexicon: Lexicon, by_segment: bool = True, look_ahead: int = 0) -> DataFrame:
+        """The rows of ``clean_tokens`` with their ``spelling``, where ``is_candidate`` marks the proper nouns.
+
+        Adds the ``probability`` of one. Of a model too large to broadcast only the commonest values are,
+        and the tokens with other values, none of which is a hot key, fetch theirs by a join.
+        """
+        fits = self.size <= broadcast_limit(articles.sparkSession)
+        common = F.broadcast((self.shifts if fits else commonest(self.shifts, "seen")).drop("seen"))
+        words = _words_in_context(articles, lexicon, by_segment, look_ahead)
+        kept = words.drop(*_CUE_WEIGHTS).columns
+        for cue in _CUE_WEIGHTS:
+            words = words.join(common, F.expr(f"cue = '{cue}' AND value = {cue}"), "left")
+            words = words.selectExpr("* EXCEPT (cue, value, shift)", f"shift AS {cue}_shift")
+        shifts = [f"{cue}_shift" for cue in _CUE_WEIGHTS]
+        if not fits:
+            unmatched = ", ".join(f"'{cue}', nvl2({cue}_shift, NULL, {cue})" for cue in _CUE_WEIGHTS)
+            rare = (
+                words.selectExpr(*_TOKEN_KEY, f"stack({len(_CUE_WEIGHTS)}, {unmatched}) AS (cue, value)")
+                .join(unbounded(self.shifts), ["cue", "value"])
+                .groupBy(_TOKEN_KEY)
+                .agg(F.expr("sum(shift) AS rare_shift"))
+            )
+            words, shifts = words.join(unbounded(rare), _TOKEN_KEY, "left"), [*shifts, "rare_shift"]
+        odds = sum((F.coalesce(shift, F.lit(0.0)) for shift in shifts), F.lit(self.prior))
+        return words.select(*kept, (odds > 0).alias("is_candidate"), (1 / (1 + F.exp(-odds))).alias("probability"))

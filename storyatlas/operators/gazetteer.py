@@ -15,6 +15,17 @@ _LOOKUP_GROWTH = 8
 _MOST_SCREENED_WORDS = 3
 
 
+def _named_rows(raw: DataFrame) -> DataFrame:
+    """``name, province, district`` for the rows without a null. A list without regions has empty ones."""
+    region = (F.col(name) if name in raw.columns else F.lit("").alias(name) for name in ("province", "district"))
+    return raw.dropna().select(text.squeeze_spaces(F.lower("locations")).alias("name"), *region)
+
+
+def name_areas(raw: DataFrame) -> DataFrame:
+    """``name, areas``: the distinct ``province, district`` pairs in which a place of each name lies."""
+    return _named_rows(raw).groupBy("name").agg(F.expr("collect_set(struct(province, district)) AS areas"))
+
+
 def clean_names(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row for each distinct place name: ``name, words, label, source_rows, province, district``.
 
@@ -22,12 +33,8 @@ def clean_names(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
     any column are dropped, as are names without words. A name that lies in several districts gets
     the smallest province, then district.
     """
-    region = ", ".join(name if name in raw.columns else f"'' AS {name}" for name in ("province", "district"))
-    names = (
-        raw.dropna()
-        .groupBy(text.squeeze_spaces(F.lower("locations")).alias("name"))
-        .agg(F.expr("count(*) AS source_rows"), F.expr(f"min(struct({region})) AS region"))
-    )
+    figures = F.expr("count(*) AS source_rows"), F.expr("min(struct(province, district)) AS region")
+    names = _named_rows(raw).groupBy("name").agg(*figures)
     return (
         lexicon.with_tokens(names, "words", "name")
         .where("size(words) > 0")
@@ -45,14 +52,17 @@ class Gazetteer:
     names: DataFrame
     lexicon: Lexicon
     most_words: int
+    longest_first_word: int
     small: bool
 
     @classmethod
     def load(cls, raw: DataFrame, lexicon: Lexicon) -> "Gazetteer":
         """Clean and measure the raw list once, for use by any number of batches."""
         names = materialize(clean_names(raw, lexicon))
-        most_words, size = names.agg(F.expr("max(size(words))"), total_bytes()).first()
-        return cls(names, lexicon, most_words or 1, size * _LOOKUP_GROWTH <= broadcast_limit(raw.sparkSession))
+        measures = names.agg(F.expr("max(size(words))"), F.expr("max(length(words[0]))"), total_bytes())
+        most_words, longest_first_word, size = measures.first()
+        small = size * _LOOKUP_GROWTH <= broadcast_limit(raw.sparkSession)
+        return cls(names, lexicon, most_words or 1, longest_first_word or 0, small)
 
     @property
     def screened_words(self) -> int:

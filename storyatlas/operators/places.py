@@ -6,17 +6,26 @@ by ``article_id``; scoring and choosing reuse that partitioning.
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import unbounded
+from storyatlas.execution import broadcast_if_small, materialize, unbounded
 from storyatlas.functions import similarity, text
 from storyatlas.operators.fuzzy_join import fuzzy_join
 from storyatlas.operators.gazetteer import Gazetteer
+from storyatlas.operators.lexicon import Lexicon
 from storyatlas.operators.tokens import CandidateRule, clean_tokens, with_neighbours
 
 
+class Tagger(Protocol):
+    """Something that picks the tokens which may start a name by more than their spelling."""
+
+    def tag(self, articles: DataFrame, lexicon: Lexicon, by_segment: bool, look_ahead: int) -> DataFrame:
+        """The columns of ``clean_tokens``, and any of its own."""
+
+
 @dataclass(frozen=True)
 class MatchRules:
     """How place names are recognised and weighed.
@@ -29,6 +38,7 @@ class MatchRules:
         right_gap: tokens skipped between a mention and the neighbour to its right.
         by_segment: whether full stops and question marks bound a match and its neighbours.
         is_candidate: which spellings may start a name.
+        tagger: picks the candidates in place of ``is_candidate``, so that names in lower case are found too.
     """
 
     first_word_ratio: int = 95
@@ -38,6 +48,7 @@ class MatchRules:
     right_gap: int = 1
     by_segment: bool = True
     is_candidate: CandidateRule = text.is_capitalised
+    tagger: Tagger | None = None
 
     def __post_init__(self) -> None:
         if not (1 <= self.first_word_ratio <= 100 and 1 <= self.later_word_ratio <= 100):
@@ -56,11 +67,15 @@ def place_candidates(
 ) -> DataFrame:
     """One row for each token that may start a name, with its neighbours and the ``header``'s tokens.
 
-    Pass ``tokens``, shaped like the result of ``clean_tokens``, to take the candidates from a tagger.
+    Pass ``tokens``, shaped like the result of ``clean_tokens``, to bring your own candidates.
     """
     headed = gazetteer.lexicon.with_tokens(articles.select("article_id", "header", "detail"), "header", "header")
     look_ahead = gazetteer.most_words + rules.right_gap
-    if tokens is None:
+    if tokens is not None:
+        tokens = with_neighbours(tokens, look_ahead).join(unbounded(headed.drop("detail")), "article_id")
+    elif rules.tagger:
+        tokens = rules.tagger.tag(headed, gazetteer.lexicon, rules.by_segment, look_ahead)
+    else:
         tokens = clean_tokens(
             headed,
             gazetteer.lexicon,
@@ -68,17 +83,18 @@ def place_candidates(
             is_candidate=rules.is_candidate,
             look_ahead=look_ahead,
         )
-    else:
-        tokens = with_neighbours(tokens, look_ahead).join(unbounded(headed), "article_id")
-    return tokens.where("is_candidate").select("article_id", "seg", "pos", "token", "before", "after", "header")
+    return tokens.where("is_candidate").drop("is_candidate")
 
 
 def match_first_words(rows: DataFrame, gazetteer: Gazetteer, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Pair each row's ``token`` with the first words of names that it resembles.
 
     Adds the ``word``, its ``ratio``, its smallest name as ``first_name``, and the ``reach`` of its longest.
+    A token too long to resemble any first word is skipped, since cutting it up takes quadratic time.
     """
-    return fuzzy_join(rows, gazetteer.first_word_index(rules.first_word_ratio), rules.first_word_ratio)
+    threshold = rules.first_word_ratio
+    longest_match = similarity.longest_partner(str(gazetteer.longest_first_word), threshold)
+    return fuzzy_join(rows.where(f"length(token) <= {longest_match}"), gazetteer.first_word_index(threshold), threshold)
 
 
 def match_later_words(
@@ -242,3 +258,37 @@ def with_focus_location(articles: DataFrame, gazetteer: Gazetteer, rules: MatchR
 def located_articles(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Keep the articles that have a ``focus_location``, and add it."""
     return articles.join(unbounded(article_locations(articles, gazetteer, rules)), "article_id")
+
+
+def resolve_namesakes(scores: DataFrame, areas: DataFrame) -> DataFrame:
+    """For each located article, which of the ``areas`` of its focus location it means.
+
+    The article's other places that lie in only one area are witnesses, and lend their scores to their district
+    and province. The area with the most ``district_support`` wins, then that with the most ``province_support``,
+    then the smallest.
+    """
+    scores, areas = materialize(scores), broadcast_if_small(materialize(areas))
+    witnesses = (
+        scores.join(areas, F.expr("place = name AND size(areas) = 1"))
+        .groupBy("article_id")
+        .agg(F.expr("collect_list(struct(place, areas[0] AS area, score)) AS witnesses"))
+    )
+
+    def support(condition: str) -> str:
+        return f"""aggregate(coalesce(witnesses, array()), 0L,
+            (total, witness) -> total + IF(witness.place != focus_location AND {condition}, witness.score, 0))"""
+
+    ranked = f"""transform(areas, area -> struct(-{support("witness.area = area")} AS district_rank,
+        -{support("witness.area.province = area.province")} AS province_rank, area))"""
+    return (
+        focus_locations(scores)
+        .join(areas, F.expr("focus_location = name"))
+        .join(unbounded(witnesses), "article_id", "left")
+        .selectExpr("article_id", "focus_location", "bigint(size(areas)) AS areas", f"array_min({ranked}) AS best")
+        .selectExpr(
+            "* EXCEPT (best)",
+            "best.area.*",
+            "-best.district_rank AS district_support",
+            "-best.province_rank AS province_support",
+        )
+    )

@@ -27,6 +27,11 @@ def segment_words(articles: DataFrame, by_segment: bool = True) -> DataFrame:
     return articles.select(*kept, segments).select(*kept, "seg", text.words("segment").alias("words"))
 
 
+def neighbour_columns(look_ahead: int) -> list[str]:
+    """Spark SQL for what stands ``before`` and ``after`` position ``pos`` of ``tokens``; none without a look-ahead."""
+    return ["get(tokens, pos - 1) AS before", f"slice(tokens, pos + 2, {look_ahead}) AS after"] if look_ahead else []
+
+
 def clean_tokens(
     articles: DataFrame,
     lexicon: Lexicon,
@@ -42,7 +47,6 @@ def clean_tokens(
     ``before`` it and an array of up to that many ``after`` it.
     """
     kept = [name for name in articles.columns if name != "detail"]
-    neighbours = ["get(tokens, pos - 1) AS before", f"slice(tokens, pos + 2, {look_ahead}) AS after"]
     return (
         lexicon.attach(segment_words(articles, by_segment), "words")
         .withColumn("words", F.expr(lexicon.content_words("words")))
@@ -51,7 +55,7 @@ def clean_tokens(
         .selectExpr("*", "posexplode_outer(words) AS (pos, spelling)")
         .where("pos IS NOT NULL")
         .withColumn("is_candidate", is_candidate(F.col("spelling")))
-        .selectExpr(*kept, "seg", "pos", "tokens[pos] AS token", "is_candidate", *(neighbours if look_ahead else ()))
+        .selectExpr(*kept, "seg", "pos", "tokens[pos] AS token", "is_candidate", *neighbour_columns(look_ahead))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storyatlas.functions import text
-from storyatlas.models.proper_nouns import tag_proper_nouns
+from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.operators import focus_time, tokens
 from storyatlas.queries.inputs import Inputs
 from storyatlas.reports import themes
@@ -29,7 +29,9 @@ def lemmatize_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def proper_noun_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned tokens, marked as proper nouns by their context and not by their own capital letter."""
     inputs = Inputs(spark, folder)
-    return tag_proper_nouns(inputs.articles, inputs.lexicon)
+    bodies = inputs.articles.select("article_id", "detail")
+    tagged = ProperNounTagger.fit(bodies, inputs.lexicon).tag(bodies, inputs.lexicon)
+    return tagged.selectExpr("article_id", "seg", "pos", "token", "is_candidate AS is_proper", "probability")
 
 
 def strip_footer(spark: SparkSession, folder: str) -> DataFrame:

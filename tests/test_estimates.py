@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storyatlas.models.classifier import text_features
-from storyatlas.models.proper_nouns import tag_proper_nouns
+from storyatlas.models.classifier import TextClassifier, text_features
+from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.operators.tokens import clean_tokens
 from storyatlas.plans import classify
 from storyatlas.queries import coverage, dates, text, topics
 from storyatlas.queries.inputs import Inputs
-from tests.support import assert_same_table, data_folder, rows_of
+from tests.support import articles_of, assert_same_table, data_folder, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,33 @@ def test_provinces_are_predicted_better_than_by_guessing_without_place_words(lar
     report = store.read(classify.ACCURACY).first()
     assert report.accuracy > report.baseline > 0
     place_words = {word for (words,) in larger.gazetteer.names.select("words").collect() for word in words}
-    assert place_words.isdisjoint(classify.load_classifier(store).stages.stages[0].vocabulary)
+    assert place_words.isdisjoint(token for (token,) in rows_of(classify.load_classifier(store).counts, "token"))
+
+
+def test_every_article_gets_a_province_by_its_text_and_the_training_labels_alone(spark, folder):
+    inputs = Inputs(spark, folder)
+    predictions = topics.infer_missing_province(spark, folder)
+    assert predictions.where("predicted IS NOT NULL AND confidence BETWEEN 0 AND 1").count() == inputs.articles.count()
+    by_text = predictions.join(inputs.articles, "article_id").groupBy("header", "summary", "detail")
+    repeats = by_text.agg(F.count("*").alias("copies"), F.count_distinct("predicted", "confidence").alias("answers"))
+    assert set(rows_of(repeats.where("copies > 1"), "answers")) == {(1,)}
+    # Place words are hidden from the model, so adding them changes the labels of test articles and no feature.
+    moved = F.expr("IF(article_id % 5 = 0, repeat('Lahore.\\n', 500) || detail, detail)")
+    again = classify.infer_provinces(inputs.articles.withColumn("detail", moved), inputs.gazetteer, inputs.new_store())
+    assert rows_of(again, "article_id", "label") != rows_of(predictions, "article_id", "label")
+    assert rows_of(again, "article_id", "predicted") == rows_of(predictions, "article_id", "predicted")
+
+
+def test_a_token_seen_once_decides_among_thousands_of_labels(spark, broadcast_limit):
+    examples = spark.range(5_000).selectExpr("string(id) AS label", "array('common', 'rare' || id, '') AS tokens")
+    bags = [["common", "rare4321", ""], ["new", ""]]
+    unlabelled = frame(spark, "article_id bigint, tokens array<string>", enumerate(bags))
+    classifier = TextClassifier.fit(examples)
+    wanted = [(0, "4321", pytest.approx(1.3 / (1.3 + 4_999 * 0.3))), (1, "0", pytest.approx(1 / 5_000))]
+    assert rows_of(classifier.predict(unlabelled)) == wanted
+    for limit in (100_000, 0):
+        broadcast_limit(limit)
+        assert rows_of(classifier.predict(unlabelled)) == wanted
 
 
 def test_every_article_gets_a_prediction_that_no_test_label_affects(spark, folder):
@@ -77,7 +103,8 @@ def test_the_tagger_marks_exactly_the_cleaned_tokens(spark, folder, expected):
 
 def test_the_tagger_recovers_capitals_in_unseen_lower_case_text(larger):
     held_out, examples = larger.articles.where("article_id % 5 = 0"), larger.articles.where("article_id % 5 != 0")
-    tagged = tag_proper_nouns(held_out.withColumn("detail", F.lower("detail")), larger.lexicon, examples)
+    lowered = held_out.select("article_id", F.lower("detail").alias("detail"))
+    tagged = ProperNounTagger.fit(examples, larger.lexicon).tag(lowered, larger.lexicon)
     truth = clean_tokens(held_out.select("article_id", "detail"), larger.lexicon)
     precision, recall, openers = (
         tagged.join(truth.withColumnRenamed("is_candidate", "capital"), ["article_id", "seg", "pos"])
@@ -89,3 +116,16 @@ def test_the_tagger_recovers_capitals_in_unseen_lower_case_text(larger):
         .first()
     )
     assert precision > 0.9 and recall > 0.85 and openers < recall - 0.1
+
+
+def test_a_name_seen_twice_among_many_words_is_marked_under_any_broadcast_limit(spark, lexicon, broadcast_limit):
+    filler = "Crews cleared roads near Lahore today. " * 50_000
+    examples = articles_of(spark, [filler, filler, "Rain hit Zhob hard. Snow hit Zhob too."])
+    tagger = ProperNounTagger.fit(examples, lexicon)
+    body = "crews cleared roads near lahore. storms struck zhob again"
+    unseen = articles_of(spark, [body]).select("article_id", "detail")
+    tagged = rows_of(tagger.tag(unseen, lexicon))
+    assert [token for _, _, _, token, _, is_proper, _ in tagged if is_proper] == ["lahore", "zhob"]
+    for limit in (500, 0):
+        broadcast_limit(limit)
+        assert rows_of(tagger.tag(unseen, lexicon)) == tagged
