@@ -1,7 +1,7 @@
 """Topic words from models that are fitted on each article alone, with its sentences as the documents.
 
 No result depends on another article, so there is no shuffle. A task fits all the articles of an
-Arrow batch at once, as one block-diagonal matrix, for a fixed number of steps.
+Arrow batch at once, as one block-diagonal matrix, which an article leaves when it has converged.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,8 @@ from storyatlas.operators.lexicon import Lexicon
 
 ship_with_tasks(__name__)
 
-_NMF_STEPS = 30
+_NMF_TOLERANCE = 1e-4
+_NMF_STEPS_BETWEEN_CHECKS = 5
 _ARTICLES_AT_ONCE = 256
 
 
@@ -60,6 +61,12 @@ class _Matrices:
             sentence_counts,
         )
 
+    def only(self, kept: np.ndarray) -> tuple["_Matrices", np.ndarray, np.ndarray]:
+        """The matrices of the marked articles, and marks for the sentences and the columns that they have."""
+        rows, columns = np.repeat(kept, self.sentence_counts), np.repeat(kept, self.articles.sizes)
+        parts = self.sentences.only(rows, columns), self.articles.only(kept, columns), self.sentence_counts[kept]
+        return _Matrices(*parts), rows, columns
+
     def over_sentences(self, values: np.ndarray) -> np.ndarray:
         """Sum values of the sentences, along the last axis, for each article."""
         return np.add.reduceat(values, np.cumsum(self.sentence_counts) - self.sentence_counts, axis=-1)
@@ -75,28 +82,43 @@ class _Matrices:
         return pick_terms(self.articles, factors.round(5), self.over_sentences(mix).round(5), len(factors), terms)
 
 
-def _fit_nmf(matrices: _Matrices, topics: int) -> tuple[np.ndarray, np.ndarray]:
-    """Factors and sentence mixes by multiplicative updates (Lee and Seung, 2001)."""
-    sentences, articles = matrices.sentences, matrices.articles
+def _sweep(solution: np.ndarray, targets: np.ndarray, grams: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Solve for one topic after another, holding the rest fixed. Each article has a Gram matrix of its own."""
+    solution = solution.copy()
+    for topic, gram in enumerate(np.repeat(grams, repeats, axis=-1)):
+        step = (targets[topic] - (gram * solution).sum(axis=0)) / gram[topic]
+        solution[topic] = np.maximum(solution[topic] + step, 1e-9)
+    return solution
 
-    def times_gram(gram: np.ndarray, repeats: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        return (np.repeat(gram, repeats, axis=-1) * matrix).sum(axis=1) + 1e-12
 
+def _fit_nmf(matrices: _Matrices, topics: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and sentence mixes by hierarchical alternating least squares (Cichocki and Phan, 2009)."""
     mix = matrices.first_mix(topics)
-    factors = sentences.project_back(mix, sentences.weights)
-    for _ in range(_NMF_STEPS):
-        gram = articles.by_article(factors[:, None] * factors)
-        mix = mix * sentences.project(factors) / times_gram(gram, matrices.sentence_counts, mix) + 1e-12
-        gram = matrices.over_sentences(mix[:, None] * mix)
-        factors *= sentences.project_back(mix, sentences.weights) / times_gram(gram, articles.sizes, factors)
-        factors += 1e-12
-    lengths = np.sqrt(articles.by_article(factors * factors))
+    factors = matrices.sentences.project_back(mix, matrices.sentences.weights)
+    mix /= np.repeat(matrices.sentence_counts, matrices.sentence_counts)
+    active, rows, columns = matrices, np.arange(mix.shape[1]), np.arange(factors.shape[1])
+    for _ in range(0, max_steps, _NMF_STEPS_BETWEEN_CHECKS):
+        sentences, articles = active.sentences, active.articles
+        own_mix, own_factors = mix[:, rows], factors[:, columns]
+        for _ in range(_NMF_STEPS_BETWEEN_CHECKS):
+            grams = articles.by_article(own_factors[:, None] * own_factors)
+            own_mix = _sweep(own_mix, sentences.project(own_factors), grams, active.sentence_counts)
+            grams = active.over_sentences(own_mix[:, None] * own_mix)
+            own_factors = _sweep(own_factors, sentences.project_back(own_mix, sentences.weights), grams, articles.sizes)
+        change = articles.by_article(np.square(own_factors - factors[:, columns]).sum(axis=0))
+        size = articles.by_article(np.square(own_factors).sum(axis=0))
+        mix[:, rows], factors[:, columns] = own_mix, own_factors
+        if not (moving := change > _NMF_TOLERANCE**2 * size).any():
+            break
+        active, kept_rows, kept_columns = active.only(moving)
+        rows, columns = rows[kept_rows], columns[kept_columns]
+    lengths = np.sqrt(matrices.articles.by_article(factors * factors))
     return factors, mix * np.repeat(lengths, matrices.sentence_counts, axis=1)
 
 
-def _fit_lda(matrices: _Matrices, topics: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit_lda(matrices: _Matrices, topics: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Factors and sentence mixes by variational Bayes, each topic summing to 1 within each article."""
-    sentences, articles, solver = matrices.sentences, matrices.articles, Lda(topics, mix_steps=3)
+    sentences, articles, solver = matrices.sentences, matrices.articles, Lda(topics, max_mix_steps=max_steps)
     mix = matrices.first_mix(topics)
     factors = solver.prior + sentences.project_back(mix, sentences.weights)
     for _ in range(solver.max_passes):
@@ -106,11 +128,14 @@ def _fit_lda(matrices: _Matrices, topics: int) -> tuple[np.ndarray, np.ndarray]:
     return factors, mix
 
 
-def per_article_topics(articles: DataFrame, lexicon: Lexicon, topics: int = 3, terms: int = 3) -> DataFrame:
+def per_article_topics(
+    articles: DataFrame, lexicon: Lexicon, topics: int = 3, terms: int = 3, max_steps: int = 1000
+) -> DataFrame:
     """``article_id, lda_terms, nmf_terms, topics`` for every article; the lists are empty without terms.
 
     Each model lists the heaviest ``terms`` of each of its ``topics``, strongest topic first.
-    ``topics`` holds the entries of the first list that are also in the second.
+    ``topics`` holds the entries of the first list that are also in the second. An article that has
+    not converged after ``max_steps`` is taken as it is then.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +148,7 @@ def per_article_topics(articles: DataFrame, lexicon: Lexicon, topics: int = 3, t
             batch = batch.filter(has_terms)
             for start in range(0, len(batch), _ARTICLES_AT_ONCE):
                 matrices = _Matrices.of(batch.slice(start, _ARTICLES_AT_ONCE))
-                lda, nmf = (matrices.pick(*model(matrices, topics), terms) for model in (_fit_lda, _fit_nmf))
+                lda, nmf = (matrices.pick(*model(matrices, topics, max_steps), terms) for model in (_fit_lda, _fit_nmf))
                 yield pa.record_batch([matrices.articles.ids, lda, nmf], names)
 
     pieces = F.split(text.without_footer("detail"), r"(?<=[.?\n])")

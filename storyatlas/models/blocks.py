@@ -26,6 +26,7 @@ class Block:
         sizes: how many entries each article has.
         columns: for each entry, its position in ``terms``. An article's entries are in term order.
         weights: for each entry, its value.
+        term_numbers: the position of each of the ``terms`` in the sorted vocabulary, if that was at hand.
     """
 
     ids: pa.Array
@@ -33,6 +34,7 @@ class Block:
     sizes: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
+    term_numbers: np.ndarray | None = None
 
     @classmethod
     def of(cls, vectors: pa.RecordBatch) -> "Block":
@@ -53,7 +55,13 @@ class Block:
         used, columns = np.unique(term_no, return_inverse=True)
         with_terms, sizes = np.unique(article, return_counts=True)
         terms, weights = vocabulary["term"].take(used), raw / np.sqrt(np.bincount(article, raw * raw))[article]
-        return cls(bags["article_id"].take(with_terms), terms.combine_chunks(), sizes, columns, weights)
+        return cls(bags["article_id"].take(with_terms), terms.combine_chunks(), sizes, columns, weights, used)
+
+    def only(self, rows: np.ndarray, terms: np.ndarray) -> "Block":
+        """The block of the marked rows, which must have none but the marked terms."""
+        entries = np.repeat(rows, self.sizes)
+        columns = (np.cumsum(terms) - 1)[self.columns[entries]]
+        return Block(self.ids.filter(rows), self.terms.filter(terms), self.sizes[rows], columns, self.weights[entries])
 
     def by_article(self, values: np.ndarray) -> np.ndarray:
         """Sum values of the entries, along the last axis, for each article."""
@@ -95,11 +103,13 @@ def to_blocks(corpus: Corpus) -> DataFrame:
                         "sizes": [block.sizes.astype(np.int32).tobytes()],
                         "columns": [block.columns.astype(np.int32).tobytes()],
                         "weights": [block.weights.tobytes()],
+                        "term_numbers": [b"" if vocabulary is None else block.term_numbers.astype(np.int32).tobytes()],
                     }
                 )
 
     id_type = rows.schema["article_id"].dataType.simpleString()
-    schema = f"ids array<{id_type}>, terms array<string>, sizes binary, columns binary, weights binary"
+    packed = "sizes binary, columns binary, weights binary, term_numbers binary"
+    schema = f"ids array<{id_type}>, terms array<string>, {packed}"
     return materialize(rows.mapInArrow(pack, schema).withColumn("block_id", F.monotonically_increasing_id()))
 
 
@@ -115,6 +125,7 @@ def unpack(batch: pa.RecordBatch, row: int) -> Block:
         sizes=numbers("sizes", np.int32).astype(np.intp),
         columns=numbers("columns", np.int32).astype(np.intp),
         weights=numbers("weights", np.float64),
+        term_numbers=known.astype(np.intp) if len(known := numbers("term_numbers", np.int32)) else None,
     )
 
 

@@ -7,6 +7,7 @@ task; beyond that it stays a table and is joined to the blocks. Both ways give t
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks, unbounded
+from storyatlas.execution import broadcast_limit, materialize, materialize_by, ship_with_tasks, unbounded
 from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, unpack
 from storyatlas.models.solvers import Solver
 from storyatlas.operators.terms import Vocabulary
@@ -75,7 +76,7 @@ class BroadcastFactors(Factors):
         terms, values = self._terms, self._spark.sparkContext.broadcast(self._values)
 
         def apply(batches: Batches) -> Batches:
-            for block, positions in _positioned_blocks(batches, terms.value):
+            for block, positions in _positioned_blocks(batches, terms):
                 yield function(block, np.take(values.value, positions, axis=1))
 
         return blocks.mapInArrow(apply, schema)
@@ -85,10 +86,13 @@ class BroadcastFactors(Factors):
         terms, values = self._terms, self._spark.sparkContext.broadcast(self._values)
 
         def evidence(batches: Batches) -> Iterator[list[np.ndarray]]:
-            for block, positions in _positioned_blocks(batches, terms.value):
-                term_sums = np.zeros_like(values.value)
-                term_sums[:, positions], totals = solver.sums(block, np.take(values.value, positions, axis=1), summary)
-                yield [term_sums, totals]
+            term_sums, totals = np.zeros_like(values.value), []
+            for block, positions in _positioned_blocks(batches, terms):
+                own_sums, own_totals = solver.sums(block, np.take(values.value, positions, axis=1), summary)
+                term_sums[:, positions] += own_sums
+                totals.append(own_totals)
+            if totals:
+                yield [term_sums, sum(totals)]
 
         term_sums, totals = tree_sum(blocks, evidence, self._values.nbytes)
         values.destroy()
@@ -99,16 +103,31 @@ class BroadcastFactors(Factors):
         return BroadcastFactors(self._spark, solver, self._terms, function(self._values))
 
 
+class _Placement(NamedTuple):
+    """The ``source`` blocks arranged for joins: themselves by ``block_id``, and their lists of terms by ``term``."""
+
+    source: DataFrame
+    blocks: DataFrame
+    terms: DataFrame
+
+
+def _term_lists(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("block_id", "posexplode(terms) AS (position, term)")
+
+
 class TableFactors(Factors):
-    """Factors of any size. A term travels once for each block that has it, never once for each article."""
+    """Factors of any size. A term travels once for each block that has it, never once for each article.
+
+    The first pass partitions the corpus and hands it on to the next factors, so later passes move only factors.
+    """
 
-    def __init__(self, solver: Solver, table: DataFrame) -> None:
+    def __init__(self, solver: Solver, table: DataFrame, placement: _Placement | None = None) -> None:
         def summaries(batches: Batches) -> Iterator[list[np.ndarray]]:
             yield [solver.summarize(np.zeros((solver.topics, 0)))]
             for batch in batches:
                 yield [solver.summarize(lists_to_matrix(batch["factors"], solver.topics))]
 
-        self._table = materialize(table)
+        self._table, self._placement = materialize(table), placement
         self.solver, (self.summary,) = solver, tree_sum(self._table, summaries, 8 * solver.topics**2)
 
     def table(self) -> DataFrame:
@@ -122,9 +141,9 @@ class TableFactors(Factors):
                 for row in range(len(batch)):
                     yield function(unpack(batch, row), lists_to_matrix(batch["factors"][row].values, topics))
 
+        blocks, terms = self._placement[1:] if self._has_placed(blocks) else (blocks, _term_lists(blocks))
         needed = (
-            blocks.selectExpr("block_id", "posexplode(terms) AS (position, term)")
-            .join(unbounded(self._table), "term")
+            terms.join(unbounded(self._table), "term")
             .groupBy("block_id")
             .agg(F.expr("sort_array(collect_list(struct(position, factors))).factors AS factors"))
         )
@@ -132,6 +151,9 @@ class TableFactors(Factors):
 
     def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
         solver, summary = self.solver, self.summary
+        if not self._has_placed(blocks):
+            arranged = materialize_by(blocks, "block_id"), materialize_by(_term_lists(blocks), "term")
+            self._placement = _Placement(blocks, *arranged)
 
         def evidence(block: Block, factors: np.ndarray) -> pa.RecordBatch:
             term_sums, totals = solver.sums(block, factors, summary)
@@ -152,10 +174,14 @@ class TableFactors(Factors):
         total_rows = sums.where("total_no >= 0").select("total_no", "sums").collect()
         totals = np.column_stack([row.sums for row in sorted(total_rows)])
         rows = self._table.join(unbounded(sums), "term").select("term", "factors", "sums")
-        return TableFactors(solver, self._map_terms(rows, partial(solver.update, totals=totals))), totals
+        updated = self._map_terms(rows, partial(solver.update, totals=totals))
+        return TableFactors(solver, updated, self._placement), totals
 
     def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> Factors:
-        return TableFactors(solver, self._map_terms(self._table, function))
+        return TableFactors(solver, self._map_terms(self._table, function), self._placement)
+
+    def _has_placed(self, blocks: DataFrame) -> bool:
+        return self._placement is not None and self._placement.source is blocks
 
     def _map_terms(self, rows: DataFrame, function: Callable[..., np.ndarray]) -> DataFrame:
         """New ``factors`` for each term, from the matrices that the columns after ``term`` hold."""
@@ -169,9 +195,10 @@ class TableFactors(Factors):
         return rows.mapInArrow(apply, "term string, factors array<double>")
 
 
-def _positioned_blocks(batches: Batches, terms: pa.Array) -> Iterator[tuple[Block, np.ndarray]]:
+def _positioned_blocks(batches: Batches, terms: Broadcast) -> Iterator[tuple[Block, np.ndarray]]:
     """Each block, with the positions of its terms among all terms."""
     for batch in batches:
         for row in range(len(batch)):
             block = unpack(batch, row)
-            yield block, pc.index_in(block.terms, terms).to_numpy()
+            known = block.term_numbers
+            yield block, pc.index_in(block.terms, terms.value).to_numpy() if known is None else known

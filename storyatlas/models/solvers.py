@@ -141,12 +141,14 @@ class Nmf(TopicSolver):
 class Lda(TopicSolver):
     """Latent Dirichlet allocation by batch variational Bayes (Blei, Ng and Jordan, 2003).
 
-    Each pass sees every article exactly once, whereas Spark's own online optimizer samples them.
+    Each pass sees every article exactly once, whereas Spark's own online optimizer samples them. Within
+    a pass an article's mix is refined until its mean change is within ``mix_tolerance``.
     """
 
     name: ClassVar[str] = "lda"
     max_passes: int = 10
-    mix_steps: int = 10
+    mix_tolerance: float = 1e-3
+    max_mix_steps: int = 1000
 
     @property
     def prior(self) -> float:
@@ -172,16 +174,38 @@ class Lda(TopicSolver):
         return self.prior + term_sums
 
     def assign(self, block: Block, expected_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Share each weight out among the topics. Returns the articles' mixes and the terms' sums."""
-        by_entry = np.take(expected_terms.astype(np.float32), block.columns, axis=1)
-        weights = block.weights.astype(np.float32)
+        """Share each weight out among the topics. Returns the articles' mixes and the terms' sums.
+
+        Each article stops by itself, so its mix does not depend on the others. Those that have stopped
+        leave the arrays once they make up a third of them.
+        """
+        all_entries = np.take(expected_terms.astype(np.float32), block.columns, axis=1)
+        all_weights = block.weights.astype(np.float32)
         mix = np.ones((self.topics, len(block.sizes)))
-        for _ in range(self.mix_steps):
-            expected_mix = np.exp(digamma(mix)).astype(np.float32)
-            likelihood = np.einsum("te,te->e", np.repeat(expected_mix, block.sizes, axis=1), by_entry)
-            scaled_weights = weights / (likelihood + 1e-30)
-            mix = self.prior + (expected_mix * block.by_article(by_entry * scaled_weights)).astype(np.float64)
-        return mix, expected_terms * block.project_back(expected_mix, scaled_weights)
+        held, sizes, entries, weights = np.arange(len(block.sizes)), block.sizes, all_entries, all_weights
+        moving = np.ones(len(held), bool)
+        for _ in range(self.max_mix_steps):
+            expected_mix, scaled_weights = _scale_weights(mix[:, held], sizes, entries, weights)
+            evidence = np.add.reduceat(entries * scaled_weights, np.cumsum(sizes) - sizes, axis=1)
+            renewed = self.prior + (expected_mix * evidence).astype(np.float64)
+            change = np.abs(renewed - mix[:, held]).mean(axis=0)
+            mix[:, held[moving]] = renewed[:, moving]
+            moving &= change > self.mix_tolerance
+            if not moving.any():
+                break
+            if 3 * moving.sum() <= 2 * len(moving):
+                kept = np.flatnonzero(np.repeat(moving, sizes))
+                held, sizes, entries, weights = held[moving], sizes[moving], entries.take(kept, axis=1), weights[kept]
+                moving = moving[moving]
+        return mix, expected_terms * block.project_back(*_scale_weights(mix, block.sizes, all_entries, all_weights))
+
+
+def _scale_weights(
+    mix: np.ndarray, sizes: np.ndarray, entries: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The articles' expected mixes, and each entry's weight over the likelihood of its term under that mix."""
+    expected_mix = np.exp(digamma(mix)).astype(np.float32)
+    return expected_mix, weights / ((np.repeat(expected_mix, sizes, axis=1) * entries).sum(axis=0) + 1e-30)
 
 
 def _expected_terms(factors: np.ndarray, topic_totals: np.ndarray) -> np.ndarray:

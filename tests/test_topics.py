@@ -8,6 +8,7 @@ import pytest
 
 from storyatlas.models import factors, saved
 from storyatlas.models.article_topics import per_article_topics
+from storyatlas.models.blocks import Block
 from storyatlas.models.solvers import Lda, Nmf, digamma
 from storyatlas.models.topics import agreed_terms, fit_models
 from storyatlas.operators import tree_sum
@@ -15,7 +16,7 @@ from storyatlas.operators.terms import Corpus
 from storyatlas.queries import coverage, enrichment, topics
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources.store import Store
-from tests.support import articles_of, assert_same_table, frame, rows_of
+from tests.support import articles_of, assert_same_table, exchanges_of, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -190,6 +191,30 @@ def test_topics_of_one_article_find_its_subjects_and_ignore_the_corpus(spark, fo
     assert rows_of(everyone) == rows_of(alone)
 
 
+def test_converged_articles_do_not_change_with_a_higher_step_limit(spark, folder):
+    inputs = Inputs(spark, folder)
+    fits = [per_article_topics(inputs.articles, inputs.stop_words, max_steps=steps) for steps in (5, 1000, 5000)]
+    few, usual, many = map(rows_of, fits)
+    assert few != usual == many
+
+
+def test_a_mix_is_refined_to_its_fixed_point_whatever_shares_its_block():
+    rng = np.random.default_rng(0)
+    terms = rng.dirichlet(np.ones(30), 5)
+    block = Block(None, range(30), np.full(40, 12), rng.integers(0, 30, 480), rng.random(480))
+    mix, _ = Lda().assign(block, terms)
+    assert np.median(np.abs(mix - Lda(mix_tolerance=1e-6).assign(block, terms)[0]).max(axis=0)) < 0.02
+    alone, _ = Lda().assign(Block(None, range(30), block.sizes[:1], block.columns[:12], block.weights[:12]), terms)
+    assert alone[:, 0].tolist() == mix[:, 0].tolist()
+
+
+def test_a_pass_with_factors_in_a_table_leaves_the_corpus_in_place(planted, broadcast_limit):
+    broadcast_limit(100)
+    blocks, (model,) = fit_models(planted, Nmf(3, max_passes=1))
+    moved = exchanges_of(model.shares(blocks))
+    assert len(moved) == 2 and not any({"weights", "position"} & set(columns) for columns in moved)
+
+
 def test_digamma():
     points = np.array([0.05, 0.2, 1, 7.5, 1e4])
     slopes = [(math.lgamma(x * 1.0001) - math.lgamma(x * 0.9999)) / (x * 0.0002) for x in points]
