@@ -1,5 +1,7 @@
 """Between whole scraped CSV files and article rows."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,22 @@ ARTICLE_FIELDS = (
 )
 WHOLE_FILE = -1
 
+_ROWS_PER_BUCKET = 5_000
+# What a message holds besides its records: the longer heading, its escaped line end, and two quotes.
+_ENVELOPE_BYTES = len("," + ",".join(HEADINGS)) + 4
+
+
+@dataclass(frozen=True)
+class MessageLimits:
+    """The most records that a payload may have, and the most bytes that it may take as an encoded message."""
+
+    records: int = 25
+    bytes: int = 1_000_000
+
+    def __post_init__(self) -> None:
+        if self.records < 1 or self.bytes <= _ENVELOPE_BYTES:
+            raise ValueError(f"A message needs room for one record and more than {_ENVELOPE_BYTES} bytes.")
+
 
 def parse_records(files: DataFrame, text_column: str) -> DataFrame:
     """Replace each file's text with one row for each record after the heading, good or bad.
@@ -96,13 +114,43 @@ def as_articles(records: DataFrame, source_column: str) -> DataFrame:
     )
 
 
-def rows_to_payloads(stored: DataFrame, rows_per_message: int | None = None) -> DataFrame:
+def _cut_into_parts(lines: DataFrame, limits: MessageLimits) -> DataFrame:
+    """Set ``part`` so that the lines with one source and part are within the limits, or are a single line.
+
+    A large source is first hashed into buckets, so that no window is a hot key. A bucket is cut into runs by
+    number of records. A run that is too large is cut by bytes, leaving room for the line that crosses each cut.
+    """
+    room = limits.bytes - _ENVELOPE_BYTES
+    in_order = "ORDER BY row_no, article_id"
+    run = "PARTITION BY source, bucket, run"
+    return (
+        with_group_figures(lines, lines.groupBy("source").count(), ["source"], "count")
+        .selectExpr(
+            "*",
+            f"pmod(xxhash64(article_id), ceil(count / {max(_ROWS_PER_BUCKET, limits.records)})) AS bucket",
+            "octet_length(to_json(array(line || picture))) AS bytes",
+        )
+        .withColumn("number", F.expr(f"row_number() OVER (PARTITION BY source, bucket {in_order}) - 1"))
+        .withColumn("run", F.expr(f"number DIV {limits.records}"))
+        .selectExpr("*", f"sum(bytes) OVER ({run}) <= {room} AS fits", f"IF(2 * bytes <= {room}, bytes, 0) AS shared")
+        .withColumn(
+            "part",
+            F.expr(f"""struct(bucket, run, CASE
+                WHEN fits THEN 0
+                WHEN shared = 0 THEN -row_number() OVER ({run} {in_order})
+                ELSE (sum(shared) OVER ({run} {in_order}) - shared) DIV ({room} + 1 - max(shared) OVER ({run}))
+            END AS piece)"""),
+        )
+    )
+
+
+def rows_to_payloads(stored: DataFrame, limits: MessageLimits | None = None) -> DataFrame:
     """Write stored articles back into one CSV text for each source file.
 
     Returns ``first_article_id, source_path, records, payload``. An article without a source file
     is a payload by itself. A payload is as large as the file that its rows were loaded from; to
-    stay under a broker's size limit, ``rows_per_message`` spreads each file over several payloads
-    of about that many records.
+    stay under a broker's size limit, give ``limits``. Only a record that is too large by
+    itself exceeds them, and it goes alone.
     """
     quoted = {name: csv_text.quote(F.col(name).cast("string")) for name in ARTICLE_COLUMNS}
     picture = quoted.pop("pic_url")
@@ -115,9 +163,8 @@ def rows_to_payloads(stored: DataFrame, rows_per_message: int | None = None) ->
         picture.alias("picture"),
         F.lit(0).alias("part"),
     )
-    if rows_per_message is not None:
-        lines = with_group_figures(lines, lines.groupBy("source").count(), ["source"], "count")
-        lines = lines.withColumn("part", F.pmod(F.xxhash64("article_id"), F.ceil(F.col("count") / rows_per_message)))
+    if limits is not None:
+        lines = _cut_into_parts(lines, limits)
     heading = "," + ",".join(list(HEADINGS)[:-1])
     records = r"transform(lines, entry -> entry.line || IF(has_picture, ',' || entry.picture, '') || '\n')"
     return (

@@ -76,8 +76,9 @@ def publish_article_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_to_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored articles as CSV payloads of about 25 records at most, to fit a broker's size limit."""
-    return scraped_csv.rows_to_payloads(Inputs(spark, folder).table("articles", tables.ARTICLES), rows_per_message=25)
+    """The stored articles as CSV payloads of at most 25 records and a megabyte, to fit a broker's size limit."""
+    stored = Inputs(spark, folder).table("articles", tables.ARTICLES)
+    return scraped_csv.rows_to_payloads(stored, scraped_csv.MessageLimits())
 
 
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,40 +1,26 @@
 """The scraper's folder tree, and the other inputs that jobs accept as files."""
 
 import re
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storyatlas.execution import unbounded
 from storyatlas.operators import scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon, load_lexicon
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.operators.validation import with_publication_date
-from storyatlas.sources import filesystem, tables
+from storyatlas.sources import file_tree, tables
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row for each CSV file under a folder: ``file_path`` relative to it, ``modified_at`` and ``file_text``.
 
-    The path may also name a single file, whose ``file_path`` then starts with the folder it is in.
+    Empty files count, and so do names that start with ``_`` or ``.``. The path may also name a single file,
+    whose ``file_path`` then starts with the folder it is in.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = files.load(filesystem.as_pattern(path))
-    root = filesystem.qualified(spark, path)
-    if root.endswith(".csv"):
-        root = root.rsplit("/", 2)[0]
-    # Spark lists empty files, but gives them no row.
-    paths = [unquote(url).replace(":///", ":/", 1) for url in files.inputFiles() if url.endswith(".csv")]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(unbounded(files.select("path")), "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True).selectExpr(
-        f"substring(path, {len(root) + 2}) AS file_path",
-        "modificationTime AS modified_at",
-        "make_valid_utf8(string(content)) AS file_text",
+    return file_tree.read_files(spark, path, ".csv").selectExpr(
+        "file_path", "modified_at", "make_valid_utf8(string(content)) AS file_text"
     )
 
 

@@ -9,12 +9,14 @@ from datetime import date
 import pytest
 
 from storyatlas.operators import messages, scraped_csv
+from storyatlas.operators.scraped_csv import MessageLimits
 from storyatlas.plans import ingest
 from storyatlas.queries import ingest as queries
+from storyatlas.queries.inputs import Inputs
 from storyatlas.sources import archive, feed, tables
 from storyatlas.sources.store import CSV, JSON, Dataset, Store
 from tests.odd_rows import HEADING, NOON
-from tests.support import frame, rows_of, write_files
+from tests.support import assert_same_table, frame, rows_of, write_files
 
 PIECES = [*'",\n\r\\ \ta#[]\0\ufeff\u2028\U0001f4f7', "\r\n", "null"]
 
@@ -76,11 +78,82 @@ def test_split_payloads_hold_every_article_once(spark, folder):
         return sorted(sorted({"Pic_url": "", **record}.items()) for reader in readers for record in reader)
 
     stored = tables.read_table(spark, f"{folder}/articles.parquet", tables.ARTICLES)
-    whole, split = scraped_csv.rows_to_payloads(stored), scraped_csv.rows_to_payloads(stored, rows_per_message=2)
+    whole, split = scraped_csv.rows_to_payloads(stored), scraped_csv.rows_to_payloads(stored, MessageLimits(records=2))
     assert split.count() > whole.count()
     assert records(split) == records(whole) == records(queries.rows_to_messages(spark, folder))
 
 
+def test_the_payloads_of_a_dominant_source_keep_both_limits(spark):
+    length = "CASE WHEN id % 1000 = 0 THEN 3000 WHEN id < 6000 THEN int(id * id % 700) ELSE 1 END"
+    stored = spark.range(18_000).selectExpr(
+        "id AS article_id",
+        "IF(id % 3 = 0, 'large.csv', string(id % 500)) AS source_path",
+        "int(id) AS row_no",
+        f"""repeat('é"\\n', {length}) AS detail""",
+        *(f"IF(id % 7 = 0, 'x', NULL) AS {name}" for name in scraped_csv.HEADINGS.values() if name != "detail"),
+    )
+    payloads = scraped_csv.rows_to_payloads(stored, MessageLimits(records=25, bytes=10_000))
+    sent = payloads.withColumn("msg_value", messages.encode("payload")).collect()
+    numbers = [[int(record[""]) for record in csv.DictReader(io.StringIO(row.payload, newline=""))] for row in sent]
+    assert sorted(number for own in numbers for number in own) == list(range(18_000))
+    assert max(map(len, numbers)) == 25
+    too_large = [own for own, row in zip(numbers, sent) if len(row.msg_value) > 10_000]
+    assert sorted(too_large) == [[number] for number in range(0, 18_000, 1_000)]
+
+
+def test_side_outputs_hold_what_was_accepted_and_what_was_set_aside(spark, folder, expected):
+    inputs = Inputs(spark, folder)
+    validated, decoded = inputs.new_store(), inputs.new_store()
+    ingest.validate_articles(inputs.table("articles", tables.ARTICLES), validated)
+    ingest.decode_messages(inputs.deliveries, decoded)
+    verdicts = "article_id, detail FROM articles JOIN validate_articles USING (article_id)"
+    quarantine = spark.read.parquet(f"{validated.current_folders()[0]}/quarantine")
+    for written, sql in (
+        (validated.read(ingest.ACCEPTED), f"SELECT publication_date AS creation_date, {verdicts} WHERE accepted"),
+        (quarantine, f"SELECT problems, {verdicts} WHERE NOT accepted"),
+        (
+            decoded.read(ingest.UNDECODABLE),
+            """SELECT DISTINCT message_id, status, msg_value
+               FROM decode_messages JOIN feed_messages USING (message_id) WHERE status != 'ok'""",
+        ),
+    ):
+        wanted = expected.sql(sql)
+        assert len(wanted) > 0
+        assert_same_table(written.select(*wanted.column_names).toArrow(), wanted)
+
+
+def test_exported_articles_lie_in_folders_by_year_day_and_section(spark, tmp_path):
+    cases = [(" Home/News", "2024-01-31"), ("home-news", "2024-01-31"), (None, "2023-12-01"), ("Sport", "soon")]
+    rows = [(n, None, n, "h", "s", "d", "l", *case, None, None) for n, case in enumerate(cases)]
+    stored = frame(spark, tables.ARTICLES, rows)
+    ingest.export_articles(stored, Store(spark, str(tmp_path)))
+    files = {"/".join(file.parts[-4:-1]): len(file.read_text().splitlines()) - 1 for file in tmp_path.rglob("*.csv")}
+    assert files == {
+        "year=2024/day=2024-01-31/section=home-news": 2,
+        "year=2023/day=2023-12-01/section=other": 1,
+        "year=undated/day=undated/section=sport": 1,
+    }
+
+
+def test_names_that_spark_hides_are_read_like_any_other(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_old/2024/2024-01-02/d.csv", ".hidden/day=1/e.csv"]
+    files = {name: f"{HEADING}0,{name},s,d,l,c,\n" for name in names} | {"_old/empty.csv": ""}
+    from_tree = archive.read_archive(spark, write_files(tmp_path / "_root", files))
+    from_table = frame(spark, tables.ARCHIVE_FILES, [(name, NOON, text) for name, text in files.items()])
+    parsed = [rows_of(scraped_csv.parse_archive(each).drop("modified_at")) for each in (from_tree, from_table)]
+    assert parsed[0] == parsed[1] and len(parsed[0]) == len(files)
+    assert "ArrowEvalPython" not in from_tree.select("file_path")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_store_that_only_spark_reaches_is_read_with_a_warning(spark, tmp_path):
+    session = spark.newSession()
+    write_files(tmp_path, {"x/a.csv": HEADING})
+    session.conf.set("fs.viewfs.mounttable.tests.link./news", tmp_path.as_uri())
+    with pytest.warns(UserWarning, match="will be missed"):
+        files = archive.read_archive(session, "viewfs://tests/news")
+    assert rows_of(files, "file_path", "file_text") == [("x/a.csv", HEADING)]
+
+
 def test_a_folder_tree_is_read_whole_with_its_empty_files(spark, tmp_path):
     files = {"2024/2024-01-02/a b%20é.csv": "\ufeff" + HEADING + "0,h,s,d,l,c,\r\n", "2024/x y/empty+.csv": ""}
     root = write_files(tmp_path / "news [1]", {**files, "2024/x y/unfinished.csv.tmp": HEADING})
