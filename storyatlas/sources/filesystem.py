@@ -16,7 +16,11 @@ def as_pattern(path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order."""
     system, location = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    if not (statuses := system.globStatus(location)):
+        return []
+    # Joined in the JVM, the paths cross to Python in one call rather than several for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,21 +1,21 @@
 """Job outputs that appear all at once, and that a rerun can neither corrupt nor double.
 
-A job writes its datasets into a new numbered folder, then adds an empty marker file::
+A job writes its datasets into a new numbered folder, then names that folder in an empty marker file::
 
     output/00000003-9f2c41d7/records/part-*.json
     output/00000003-9f2c41d7/quarantine/part-*.parquet
-    output/00000003-9f2c41d7/_REPLACES          (or _APPENDS)
+    output/_commits/00000/00000003-9f2c41d7.replaces          (or .appends)
 
-The output is the last replacing folder and the appending ones after it. A folder without a marker
-is an unfinished attempt and is never read. Nothing is renamed or deleted, so this holds on object
-stores too; superseded folders are left to the owner's retention rules. One job writes at a time.
+The output is the last replacing folder and the appending ones after it, so one listing of the markers
+tells any reader what to read. A folder without a marker is an unfinished attempt. Nothing is renamed
+or deleted, so this holds on object stores too; superseded folders are left to the owner's retention
+rules. One job writes at a time.
 """
 
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 from storyatlas.execution import concurrently
 from storyatlas.sources import filesystem
 
-_APPENDS, _REPLACES = "_APPENDS", "_REPLACES"
+_APPENDS, _REPLACES = "appends", "replaces"
+_MARKERS_PER_FOLDER = 1_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,12 +54,6 @@ CSV = FileFormat(
 )
 
 
-class Part(Protocol):
-    """Something that knows how to write its content into a commit's folder."""
-
-    def write(self, content: Any, folder: str, /) -> None: ...
-
-
 @dataclass(frozen=True, eq=False)
 class Dataset:
     """One table of a job's output.
@@ -69,6 +64,7 @@ class Dataset:
         format: its file format.
         partition_by: columns that name sub-folders. They may be extra to the schema.
         merge: folds rows with the same key into one. It must not matter in which order or batches it is applied.
+        gathered: whether the rows come partitioned by their sub-folders, so that writing needs no shuffle.
     """
 
     name: str
@@ -76,6 +72,7 @@ class Dataset:
     format: FileFormat = PARQUET
     partition_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    gathered: bool = False
 
     @classmethod
     def like(
@@ -98,7 +95,7 @@ class Dataset:
     def write(self, frame: DataFrame, folder: str) -> None:
         """Write the rows under a folder that doesn't hold this dataset yet."""
         rows = frame.select(*dict.fromkeys([*self.columns, *self.partition_by]))
-        if self.partition_by:
+        if self.partition_by and not self.gathered:
             # Gathers each sub-folder's rows to avoid tiny files, yet splits a crowded one over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.format.name).options(**self.format.options)
@@ -125,8 +122,8 @@ class Store:
         """The current rows of a dataset. Later commits don't change the returned frame."""
         return dataset.read(self.spark, self.current_folders())
 
-    def replace(self, contents: Mapping[Part, Any]) -> None:
-        """Make these datasets, or other parts, the whole output."""
+    def replace(self, contents: Mapping[Dataset, DataFrame]) -> None:
+        """Make these datasets the whole output."""
         self._commit(contents, _REPLACES, None)
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
@@ -156,32 +153,34 @@ class Store:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the output, oldest first."""
-        current = []
-        for folder in reversed(filesystem.glob(self.spark, f"{filesystem.as_pattern(self.path)}/[0-9]*-*")):
-            markers = self._markers(filesystem.as_pattern(folder))
-            if markers:
-                current.append(folder)
-                if markers[0].endswith(_REPLACES):
-                    break
-        return current[::-1]
+        commits = self._commits("*/*")
+        start = max((at for at, (_, kind) in enumerate(commits) if kind == _REPLACES), default=0)
+        return [f"{self.path}/{name}" for name, _ in commits[start:]]
 
     def next_number(self) -> int:
         """The number of the next commit; 0 if there has been none."""
-        folders = self.current_folders()
-        return int(folders[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if folders else 0
+        commits = self._commits("*/*")
+        return int(commits[-1][0].split("-")[0]) + 1 if commits else 0
 
     def has(self, number: int) -> bool:
-        """Whether the commit with this number is complete."""
-        return bool(self._markers(f"{filesystem.as_pattern(self.path)}/{number:08d}-*"))
+        """Whether the commit with this number is complete. It costs the same however many there are."""
+        return bool(self._commits(f"{self._marker_prefix(number)}-*"))
+
+    @staticmethod
+    def _marker_prefix(number: int) -> str:
+        return f"{number // _MARKERS_PER_FOLDER:05d}/{number:08d}"
 
-    def _markers(self, folder_pattern: str) -> list[str]:
-        return filesystem.glob(self.spark, f"{folder_pattern}/{{{_APPENDS},{_REPLACES}}}")
+    def _commits(self, pattern: str) -> list[list[str]]:
+        """The folder name and the kind of each commit whose marker matches, oldest first."""
+        markers = filesystem.glob(self.spark, f"{filesystem.as_pattern(self.path)}/_commits/{pattern}")
+        return [marker.rpartition("/")[2].split(".") for marker in markers if marker.endswith((_APPENDS, _REPLACES))]
 
-    def _commit(self, contents: Mapping[Part, Any], marker: str, number: int | None) -> None:
+    def _commit(self, contents: Mapping[Dataset, DataFrame], kind: str, number: int | None) -> None:
         if number is None:
             number = self.next_number()
         elif self.has(number):
             return
-        folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex[:8]}"
-        concurrently(*(partial(part.write, content, folder) for part, content in contents.items()))
-        filesystem.touch(self.spark, f"{folder}/{marker}")
+        attempt = uuid.uuid4().hex[:8]
+        folder = f"{self.path}/{number:08d}-{attempt}"
+        concurrently(*(partial(dataset.write, rows, folder) for dataset, rows in contents.items()))
+        filesystem.touch(self.spark, f"{self.path}/_commits/{self._marker_prefix(number)}-{attempt}.{kind}")

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storyatlas import execution
+from storyatlas.sources import filesystem
 from storyatlas.sources.store import Dataset, Store
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_files
 
 LOG = Dataset("log", "key string, n bigint")
 TOTALS = Dataset("totals", LOG.schema, merge=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
@@ -48,6 +49,15 @@ def test_compaction_keeps_the_result_and_bounds_the_folders_read(spark, store):
     assert store.read(LOG).count() == 15
 
 
+def test_thousands_of_commits_take_one_listing(spark, tmp_path, monkeypatch):
+    kinds = {number: "replaces" if number == 500 else "appends" for number in range(2_500)}
+    markers = {f"_commits/{number // 1000:05d}/{number:08d}-0a1b2c3d.{kind}": "" for number, kind in kinds.items()}
+    store, calls, glob = Store(spark, write_files(tmp_path, markers)), [], filesystem.glob
+    monkeypatch.setattr(filesystem, "glob", lambda *arguments: calls.append(arguments) or glob(*arguments))
+    assert store.current_folders() == [f"{tmp_path}/{number:08d}-0a1b2c3d" for number in range(500, 2_500)]
+    assert (store.next_number(), store.has(1_999), store.has(2_500), len(calls)) == (2_500, True, False, 4)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
