@@ -2,17 +2,21 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storyatlas.functions.dates import STANDARD_GRAMMAR, free_grammar
 from storyatlas.models import saved
+from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.solvers import Lda, Nmf
 from storyatlas.models.topics import fit_models
 from storyatlas.operators import scraped_csv
+from storyatlas.operators.focus_time import FOOTER_RULES
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon
+from storyatlas.operators.places import MatchRules
 from storyatlas.operators.terms import Corpus
 from storyatlas.plans import classify, enrich, ingest, updates
 from storyatlas.queries.catalog import all_queries
@@ -29,6 +33,7 @@ RECIPES = {
     "broad-consensus": enrich.BROAD_CONSENSUS,
     "standalone": enrich.STANDALONE,
 }
+GRAMMARS = {"standard": STANDARD_GRAMMAR, "free": free_grammar()}
 
 # Options that several commands share, in groups.
 _WORDS = {
@@ -41,7 +46,16 @@ _TABLE = {"--articles": {"required": True, "help": "where the articles are"}}
 _TABLE_OR_CSV = {**_TABLE, "--format": {"choices": ["parquet", "csv"], "default": "parquet"}}
 _OUTPUT = {"--output": {"required": True, "help": "folder for the job's output"}}
 _TOPIC = {"--topic": {"required": True, "help": "kafka://servers/name, or a folder that stands in for a topic"}}
-_RECIPE = {"--recipe": {"choices": list(RECIPES), "default": "consensus", "help": "how dates and topics are chosen"}}
+_TAGGER = {"--tagger": {"help": "output of fit-tagger, to start places at proper nouns (default: at capitals)"}}
+_READING = {
+    **_TAGGER,
+    "--dates": {"choices": list(GRAMMARS), "help": "which date phrases count (default: as the recipe has it)"},
+    "--footer": {"choices": list(FOOTER_RULES), "default": "wording", "help": "how the publication line is found"},
+}
+_RECIPE = {
+    "--recipe": {"choices": list(RECIPES), "default": "consensus", "help": "how dates and topics are chosen"},
+    **_READING,
+}
 _FEED = {
     **_TOPIC,
     **_OUTPUT,
@@ -65,6 +79,19 @@ class Context:
     def gazetteer(self) -> Gazetteer:
         return archive.read_gazetteer(self.spark, self.options.gazetteer, self.lexicon)
 
+    @cached_property
+    def tagger(self) -> ProperNounTagger | None:
+        return self.options.tagger and ProperNounTagger.load(Store(self.spark, self.options.tagger))
+
+    def recipe(self, base: enrich.Recipe) -> enrich.Recipe:
+        """A recipe, changed as the options say."""
+        return replace(
+            base,
+            match_rules=MatchRules(tagger=self.tagger),
+            date_grammar=GRAMMARS.get(self.options.dates, base.date_grammar),
+            footer_rule=FOOTER_RULES[self.options.footer],
+        )
+
     @cached_property
     def files(self) -> DataFrame:
         return archive.read_archive(self.spark, self.options.archive)
@@ -93,7 +120,7 @@ class Command:
 
     summary: str
     options: dict[str, dict]
-    run: Callable[[Context], DataFrame]
+    run: Callable[[Context], DataFrame | None]
     details: str | None = None
 
 
@@ -108,7 +135,27 @@ def _relocate(c: Context) -> DataFrame:
 
 
 def _publish_rows(c: Context) -> DataFrame:
-    return ingest.publish_payloads(scraped_csv.rows_to_payloads(c.articles, c.options.rows_per_message), c.topic)
+    given = {"records": c.options.rows_per_message, "bytes": c.options.bytes_per_message}
+    given = {name: limit for name, limit in given.items() if limit is not None}
+    limits = scraped_csv.MessageLimits(**given) if given else None
+    return ingest.publish_payloads(scraped_csv.rows_to_payloads(c.articles, limits), c.topic)
+
+
+def _fit_tagger(c: Context) -> DataFrame:
+    tagger = ProperNounTagger.fit(c.articles, c.lexicon)
+    tagger.save(c.store)
+    return tagger.shifts
+
+
+def _locate(c: Context) -> DataFrame:
+    if c.options.proper_nouns or c.tagger:
+        return enrich.locate_by_proper_nouns(c.articles, c.gazetteer, c.store, c.tagger)
+    return enrich.locate_articles(c.articles, c.gazetteer, c.store)
+
+
+def _print_current(c: Context) -> None:
+    for folder in c.store.current_folders():
+        print(folder)
 
 
 def _fit_topics(c: Context) -> DataFrame:
@@ -120,7 +167,7 @@ def _fit_topics(c: Context) -> DataFrame:
 
 def _stream_enrich(c: Context) -> DataFrame:
     recipe = articles.keyword_recipe(c.receiver, c.lexicon, c.articles) if c.options.articles else enrich.STANDALONE
-    return articles.enrich_articles(c.receiver, c.gazetteer, recipe)
+    return articles.enrich_articles(c.receiver, c.gazetteer, c.recipe(recipe))
 
 
 def _query(c: Context) -> DataFrame:
@@ -132,23 +179,36 @@ COMMANDS = {
     "enrich-archive": Command(
         "enrich a tree of scraped CSV files and write nested JSON records",
         {**_ARCHIVE, **_GAZETTEER, **_RECIPE, **_OUTPUT},
-        lambda c: enrich.enrich_archive(c.files, c.gazetteer, c.store, RECIPES[c.options.recipe]),
+        lambda c: enrich.enrich_archive(c.files, c.gazetteer, c.store, c.recipe(RECIPES[c.options.recipe])),
+    ),
+    "extract-archive": Command(
+        "write a tagged JSON record for each located article of a tree, from that article alone",
+        {**_ARCHIVE, **_GAZETTEER, "--tagger": {"required": True, "help": "output of fit-tagger"}, **_OUTPUT},
+        lambda c: enrich.extract_archive(c.files, c.gazetteer, c.tagger, c.store),
     ),
     "enrich": Command(
         "enrich articles and write nested JSON records",
         {**_TABLE_OR_CSV, **_GAZETTEER, **_RECIPE, **_OUTPUT},
-        lambda c: enrich.enrich_articles(c.articles, c.gazetteer, c.store, RECIPES[c.options.recipe]),
+        lambda c: enrich.enrich_articles(c.articles, c.gazetteer, c.store, c.recipe(RECIPES[c.options.recipe])),
     ),
     "enrich-table": Command(
         "enrich articles with keywords and write a table split by publication date",
-        {**_TABLE_OR_CSV, **_GAZETTEER, **_OUTPUT},
-        lambda c: enrich.enrich_to_table(c.articles, c.gazetteer, c.store),
+        {**_TABLE_OR_CSV, **_GAZETTEER, **_READING, **_OUTPUT},
+        lambda c: enrich.enrich_to_table(c.articles, c.gazetteer, c.store, c.recipe(enrich.KEYWORDS)),
     ),
     "locate": Command(
         "write the focus location of every article",
-        {**_TABLE_OR_CSV, **_GAZETTEER, **_OUTPUT},
-        lambda c: enrich.locate_articles(c.articles, c.gazetteer, c.store),
+        {
+            **_TABLE_OR_CSV,
+            **_GAZETTEER,
+            **_TAGGER,
+            "--proper-nouns": {"action": "store_true", "help": "use a tagger fitted on these articles"},
+            **_OUTPUT,
+        },
+        _locate,
     ),
+    "fit-tagger": Command("fit and save a proper noun tagger", {**_TABLE_OR_CSV, **_WORDS, **_OUTPUT}, _fit_tagger),
+    "current": Command("print the folders that make up a job's output, for other readers", _OUTPUT, _print_current),
     "scan": Command(
         "load the archive into one typed table",
         {**_ARCHIVE, **_OUTPUT},
@@ -203,7 +263,12 @@ COMMANDS = {
     ),
     "publish-rows": Command(
         "send stored articles to the feed, one payload for each source file",
-        {**_TABLE, **_TOPIC, "--rows-per-message": {"type": int, "help": "split larger files into several payloads"}},
+        {
+            **_TABLE,
+            **_TOPIC,
+            "--rows-per-message": {"type": int, "help": "split files into payloads of at most so many records"},
+            "--bytes-per-message": {"type": int, "help": "split files into messages of at most so many bytes"},
+        },
         _publish_rows,
     ),
     "stream-land": Command("land the feed's articles as CSV", _FEED, lambda c: articles.land_articles(c.receiver)),
@@ -214,7 +279,12 @@ COMMANDS = {
     ),
     "stream-enrich": Command(
         "enrich articles as they arrive",
-        {**_FEED, **_GAZETTEER, "--articles": {"help": "stored articles to weigh keywords by (default: standalone)"}},
+        {
+            **_FEED,
+            **_GAZETTEER,
+            **_READING,
+            "--articles": {"help": "stored articles to weigh keywords by (default: standalone)"},
+        },
         _stream_enrich,
     ),
     "stream-topics": Command(
@@ -278,5 +348,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in the given session or a new one."""
     options = build_parser().parse_args(arguments)
     result = COMMANDS[options.command].run(Context(spark or build_session(f"storyatlas {options.command}"), options))
-    if options.show:
+    if options.show and result is not None:
         result.show(options.show, truncate=60)

@@ -6,7 +6,7 @@ once, by ``article_id``; counting and choosing reuse that partitioning.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyatlas.execution import unbounded
@@ -22,16 +22,20 @@ MOST_MENTIONED_DAY = "min_by(tag_date, struct(-mentions, tag_date))"
 HEAVIEST_DAY = "min_by(tag_date, struct(-weight, tag_date))"
 
 FocusRule = Callable[[DataFrame], DataFrame]
+FooterRule = Callable[[str], Column]
 
+# How the publication line is told from the body: by its opening words, or as the line before the last.
+FOOTER_RULES: dict[str, FooterRule] = {"wording": text.without_footer, "position": text.without_second_last_line}
 
-def stack_sections(articles: DataFrame) -> DataFrame:
+
+def stack_sections(articles: DataFrame, footer_rule: FooterRule = text.without_footer) -> DataFrame:
     """Replace the three texts with one row for each that is not null; the body loses its footer.
 
     Adds ``section, section_order, section_weight, section_text``.
     """
     rows = ", ".join(f"'{name}', {order}, {weight}, {column}" for order, (name, column, weight) in enumerate(SECTIONS))
     return (
-        articles.withColumn("detail", text.without_footer("detail"))
+        articles.withColumn("detail", footer_rule("detail"))
         .selectExpr(
             "* EXCEPT (header, summary, detail)",
             f"stack(3, {rows}) AS (section, section_order, section_weight, section_text)",
@@ -40,7 +44,9 @@ def stack_sections(articles: DataFrame) -> DataFrame:
     )
 
 
-def date_mentions(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
+def date_mentions(
+    articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR, footer_rule: FooterRule = text.without_footer
+) -> DataFrame:
     """One row for each date phrase: its section's columns, ``char_offset, phrase, kind`` and ``tag_date``.
 
     ``tag_date`` is null for an impossible day, and for a relative phrase without a publication date.
@@ -51,7 +57,7 @@ def date_mentions(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR)
     running_length = """sum(gap + length(phrase)) OVER (
         PARTITION BY article_id, section_order ORDER BY piece_no ROWS UNBOUNDED PRECEDING)"""
     return (
-        stack_sections(articles.select("article_id", "publication_date", "header", "summary", "detail"))
+        stack_sections(articles.select("article_id", "publication_date", "header", "summary", "detail"), footer_rule)
         .withColumn("pieces", pieces)
         .selectExpr("*", "posexplode_outer(pieces) AS (piece_no, phrase)")
         .where("piece_no % 2 = 1")
@@ -64,9 +70,11 @@ def date_mentions(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR)
     )
 
 
-def resolved_dates(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
+def resolved_dates(
+    articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR, footer_rule: FooterRule = text.without_footer
+) -> DataFrame:
     """The date mentions that mean a real day."""
-    return date_mentions(articles, grammar).where("tag_date IS NOT NULL")
+    return date_mentions(articles, grammar, footer_rule).where("tag_date IS NOT NULL")
 
 
 def time_tags(resolved: DataFrame) -> DataFrame:
@@ -112,3 +120,36 @@ def with_focus_time(articles: DataFrame, chosen: DataFrame) -> DataFrame:
     return articles.join(unbounded(chosen), "article_id", "left").withColumn(
         "focus_time", F.coalesce("focus_time", "publication_date")
     )
+
+
+def under_each_footer_rule(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
+    """``article_id, footer_rule, mentions, by_frequency, by_position`` for every article and footer rule.
+
+    An article that names no day gets its publication date.
+    """
+    bodies = [
+        F.struct(F.lit(name).alias("footer_rule"), rule("detail").alias("detail"))
+        for name, rule in FOOTER_RULES.items()
+    ]
+    versions = articles.select("article_id", "publication_date", "header", "summary", F.inline(F.array(*bodies)))
+    versions = versions.withColumn("article_id", F.struct("article_id", "footer_rule"))
+    chosen = (
+        time_tags(resolved_dates(versions, grammar, F.col))
+        .groupBy("article_id")
+        .agg(
+            F.expr("sum(mentions) AS mentions"),
+            F.expr(f"{MOST_MENTIONED_DAY} AS by_frequency"),
+            F.expr(f"{HEAVIEST_DAY} AS by_position"),
+        )
+        .selectExpr("article_id.*", "* EXCEPT (article_id)")
+    )
+    return (
+        articles.select("article_id", "publication_date", F.explode(F.lit(list(FOOTER_RULES))).alias("footer_rule"))
+        .join(unbounded(chosen), ["article_id", "footer_rule"], "left")
+        .selectExpr(
+            "article_id",
+            "footer_rule",
+            "coalesce(mentions, 0) AS mentions",
+            *(f"coalesce({rule}, publication_date) AS {rule}" for rule in ("by_frequency", "by_position")),
+        )
+    )

@@ -1,16 +1,17 @@
 """The main jobs: find each article's place, then the date and topics of those that have one."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyatlas.execution import concurrently, materialize, unbounded
+from storyatlas.execution import broadcast_if_small, concurrently, materialize, unbounded
 from storyatlas.functions import text
 from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar, free_grammar
 from storyatlas.models.article_topics import per_article_topics
+from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.topics import consensus_topics
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
@@ -22,6 +23,8 @@ from storyatlas.sources.store import JSON, Dataset, Store
 
 SECTIONS = ("header", "summary", "details")
 
+_ARTICLES_PER_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class CorpusTopics:
@@ -66,15 +69,17 @@ class Recipe:
 
     Attributes:
         focus_rule: ``by_frequency`` or ``by_position``, from :mod:`storyatlas.operators.focus_time`.
-        topics: how topic words are chosen.
+        topics: how topic words are chosen; ``None`` for records without them.
         match_rules: how places are recognised.
         date_grammar: which date phrases are recognised.
+        footer_rule: how the publication line is taken off the body, one of ``focus_time.FOOTER_RULES``.
     """
 
     focus_rule: focus_time.FocusRule = focus_time.by_frequency
-    topics: CorpusTopics | OwnTopics = CorpusTopics()
+    topics: CorpusTopics | OwnTopics | None = CorpusTopics()
     match_rules: places.MatchRules = places.DEFAULT_RULES
     date_grammar: DateGrammar = STANDARD_GRAMMAR
+    footer_rule: focus_time.FooterRule = text.without_footer
 
 
 KEYWORDS = Recipe()
@@ -82,42 +87,96 @@ CONSENSUS = Recipe(topics=CorpusTopics(partial(consensus_topics, topics=3, terms
 BROAD_CONSENSUS = Recipe(focus_time.by_position, CorpusTopics(partial(consensus_topics, topics=5, terms=5)))
 # Reads dates in loose wording too, and gives results that depend on no other article.
 STANDALONE = Recipe(topics=OwnTopics(), date_grammar=free_grammar())
+PLACE_AND_TIME = Recipe(focus_time.by_position, topics=None)
 
 
-def enrich(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS) -> DataFrame:
-    """One flat record for each article that has a focus location. The others take no part in topic fitting.
+def _findings(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe, with_tags: bool = False) -> DataFrame:
+    """``article_id, focus_location, focus_time`` of the located articles, and their ``topics`` and tags if wanted.
 
     Places, dates and terms are found side by side where the text is read. Unlocated articles are
     dropped from those small results, which costs less than shuffling the text to drop them first.
     """
-    locations, times, readings = concurrently(
+    resolved = focus_time.resolved_dates(articles, recipe.date_grammar, recipe.footer_rule)
+
+    def choose_days(mentions: DataFrame) -> DataFrame:
+        return recipe.focus_rule(focus_time.time_tags(mentions)).select("article_id", "focus_time")
+
+    locations, dates, readings = concurrently(
         lambda: materialize(places.article_locations(articles, gazetteer, recipe.match_rules)),
-        lambda: materialize(focus_time.focus_times(articles, recipe.focus_rule, recipe.date_grammar)),
-        lambda: materialize(recipe.topics.read(articles, gazetteer.lexicon)),
+        lambda: materialize(resolved if with_tags else choose_days(resolved)),
+        lambda: recipe.topics and materialize(recipe.topics.read(articles, gazetteer.lexicon)),
     )
+    found = locations
+    for more in (choose_days(dates), _section_tags(dates)) if with_tags else (dates,):
+        found = found.join(unbounded(more), "article_id", "left")
+    if not recipe.topics:
+        return found
     topics = recipe.topics.pick(readings.join(unbounded(locations), "article_id", "left_semi"))
-    return (
-        _record_fields(focus_time.with_focus_time(articles.join(unbounded(locations), "article_id"), times))
-        .join(unbounded(topics.select("article_id", "topics")), "article_id", "left")
-        .withColumn("topics", F.expr("coalesce(topics, array())"))
+    found = found.join(unbounded(topics.select("article_id", "topics")), "article_id", "left")
+    return found.withColumn("topics", F.expr("coalesce(topics, array())"))
+
+
+def _section_tags(resolved: DataFrame) -> DataFrame:
+    tag_lists = "sort_array(collect_list(struct(char_offset, struct(phrase, char_offset, tag_date) AS tag))"
+    return resolved.groupBy("article_id").agg(
+        *(F.expr(f"{tag_lists} FILTER (WHERE lower(section) = '{name}')).tag AS {name}_tags") for name in SECTIONS)
     )
 
 
-def _record_fields(dated: DataFrame) -> DataFrame:
-    return dated.select(
+def _record_fields(joined: DataFrame, found: DataFrame, recipe: Recipe) -> DataFrame:
+    """The records of articles that have been joined to what was ``found`` in them."""
+    return joined.select(
         "article_id",
         "focus_location",
-        "focus_time",
+        F.coalesce("focus_time", "publication_date").alias("focus_time"),
         F.col("publication_date").alias("creation_date"),
         "header",
         "summary",
-        text.without_footer("detail").alias("details"),
+        recipe.footer_rule("detail").alias("details"),
         "link",
         "category",
         F.col("pic_url").alias("picture"),
+        *found.drop("article_id", "focus_location", "focus_time").columns,
     )
 
 
+def enrich(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS) -> DataFrame:
+    """One flat record for each article that has a focus location. The others take no part in topic fitting.
+
+    The findings are joined to each other first, so the text is shuffled once.
+    """
+    found = _findings(articles, gazetteer, recipe)
+    return _record_fields(articles.join(unbounded(found), "article_id"), found, recipe)
+
+
+def enrich_by_day(
+    articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS, articles_per_piece: int = _ARTICLES_PER_FILE
+) -> DataFrame:
+    """The records of :func:`enrich`, gathered by publication date. A crowded day is cut into pieces.
+
+    Each article and its findings are sent to the same piece and meet there. So the one shuffle of the
+    text serves both the join and a write that is split by date.
+    """
+    pieces = F.ceil(F.count("*") / articles_per_piece).alias("pieces")
+    days = articles.groupBy(F.col("publication_date").alias("day")).agg(pieces)
+    found, days = concurrently(
+        lambda: _findings(articles, gazetteer, recipe), lambda: broadcast_if_small(materialize(days))
+    )
+    addressed = articles.join(days, F.expr("publication_date <=> day")).selectExpr(
+        "* EXCEPT (day, pieces)", "pmod(xxhash64(article_id), pieces) AS piece"
+    )
+    address = ["publication_date", "piece", "article_id"]
+    letters = addressed.select(address).join(unbounded(found), "article_id")
+    met = (
+        letters.select(*address, F.struct(*found.drop("article_id").columns).alias("found"))
+        .unionByName(addressed, allowMissingColumns=True)
+        .repartition("publication_date", "piece")
+        .withColumn("own", F.any_value("found", True).over(Window.partitionBy(address)))
+        .where("found IS NULL AND own IS NOT NULL")
+    )
+    return _record_fields(met.select(*articles.columns, "own.*"), found, recipe)
+
+
 def nest(records: DataFrame) -> DataFrame:
     """Put each section's text in a struct of its own, as the JSON records have it."""
     return records.withColumns({section: F.expr(f"struct({section} AS text)") for section in SECTIONS})
@@ -128,23 +187,12 @@ def flatten(records: DataFrame) -> DataFrame:
     return records.withColumns({section: F.col(f"{section}.text") for section in SECTIONS})
 
 
-def tagged_records(
-    articles: DataFrame, gazetteer: Gazetteer, rules: places.MatchRules = places.DEFAULT_RULES
-) -> DataFrame:
+def tagged_records(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = PLACE_AND_TIME) -> DataFrame:
     """Nested records of the located articles, with each section's date phrases as its ``tags``."""
-    locations, resolved = concurrently(
-        lambda: materialize(places.article_locations(articles, gazetteer, rules)),
-        lambda: materialize(focus_time.resolved_dates(articles)),
-    )
-    tag_lists = "sort_array(collect_list(struct(char_offset, struct(phrase, char_offset, tag_date) AS tag))"
-    tags = resolved.groupBy("article_id").agg(
-        *(F.expr(f"{tag_lists} FILTER (WHERE lower(section) = '{name}')).tag AS {name}_tags") for name in SECTIONS)
-    )
-    located = articles.join(unbounded(locations), "article_id")
-    times = focus_time.by_position(focus_time.time_tags(resolved))
-    records = _record_fields(focus_time.with_focus_time(located, times))
+    found = _findings(articles, gazetteer, recipe, with_tags=True)
+    records = _record_fields(articles.join(unbounded(found), "article_id"), found, recipe)
     sections = {name: F.expr(f"struct({name} AS text, coalesce({name}_tags, array()) AS tags)") for name in SECTIONS}
-    return records.join(unbounded(tags), "article_id", "left").withColumns(sections).select(*records.columns)
+    return records.withColumns(sections).drop(*(f"{name}_tags" for name in SECTIONS))
 
 
 def write_records(records: DataFrame, output: Store, others: dict[Dataset, DataFrame] | None = None) -> DataFrame:
@@ -162,6 +210,31 @@ def locate_articles(
     return output.publish(Dataset.like(locations, "locations"), locations)
 
 
+def locate_by_proper_nouns(
+    articles: DataFrame, gazetteer: Gazetteer, output: Store, tagger: ProperNounTagger | None = None
+) -> DataFrame:
+    """Write ``locations`` as found from proper nouns, by a tagger that is fitted on these articles unless given.
+
+    ``lower_case_mentions`` counts the mentions of complete names that a search for capitals would miss.
+    """
+    rules = places.MatchRules(tagger=tagger or ProperNounTagger.fit(articles, gazetteer.lexicon))
+    matches = places.phrase_matches(articles, gazetteer, rules)
+    mentions = materialize(places.drop_overlaps(matches.select(*places.MATCH_COLUMNS, "spelling")))
+    in_lower_case = (
+        mentions.where(~text.is_capitalised(F.col("spelling")))
+        .join(gazetteer.places(), "label", "left_semi")
+        .groupBy("article_id")
+        .count()
+    )
+    locations = (
+        articles.select("article_id")
+        .join(unbounded(places.focus_locations(places.location_scores(mentions, gazetteer))), "article_id", "left")
+        .join(unbounded(in_lower_case), "article_id", "left")
+        .selectExpr("article_id", "focus_location", "coalesce(count, 0) AS lower_case_mentions")
+    )
+    return output.publish(Dataset.like(locations, "locations"), locations)
+
+
 def enrich_articles(
     articles: DataFrame, gazetteer: Gazetteer, output: Store, recipe: Recipe = BROAD_CONSENSUS
 ) -> DataFrame:
@@ -171,8 +244,9 @@ def enrich_articles(
 
 def enrich_to_table(articles: DataFrame, gazetteer: Gazetteer, output: Store, recipe: Recipe = KEYWORDS) -> DataFrame:
     """Write the enriched articles as the Parquet table ``enriched``, split by publication date."""
-    records = enrich(articles, gazetteer, recipe)
-    return output.publish(Dataset.like(records, "enriched", partition_by=("creation_date",)), records)
+    records = enrich_by_day(articles, gazetteer, recipe)
+    table = Dataset.like(records, "enriched", partition_by=("creation_date",))
+    return output.publish(replace(table, gathered=True), records)
 
 
 def enrich_archive(archive: DataFrame, gazetteer: Gazetteer, output: Store, recipe: Recipe = CONSENSUS) -> DataFrame:
@@ -181,3 +255,27 @@ def enrich_archive(archive: DataFrame, gazetteer: Gazetteer, output: Store, reci
     articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "file_path")
     records = nest(enrich(articles, gazetteer, recipe)).selectExpr("article_id.*", "* EXCEPT (article_id)")
     return write_records(records, output, {ARCHIVE_QUARANTINE: scraped_csv.bad_records(parsed)})
+
+
+def extract_archive(archive: DataFrame, gazetteer: Gazetteer, tagger: ProperNounTagger, output: Store) -> DataFrame:
+    """Write tagged JSON ``records`` of the archive's located articles, none of which depends on another.
+
+    Places come from proper nouns, dates from loose wording too, and topics from the article alone; the footer
+    goes by its position. What is unreadable goes to ``quarantine``. Returns a flat row for every readable
+    article, which has nulls for all that only located ones get.
+    """
+    rules = places.MatchRules(tagger=tagger)
+    recipe = replace(STANDALONE, match_rules=rules, footer_rule=text.without_second_last_line)
+    key = ["file_path", "record_no"]
+    parsed = materialize_evenly(scraped_csv.parse_archive(archive), *key)
+    articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "file_path")
+    records = tagged_records(articles, gazetteer, recipe).selectExpr("article_id.*", "* EXCEPT (article_id)")
+    written = write_records(records, output, {ARCHIVE_QUARANTINE: scraped_csv.bad_records(parsed)})
+    tags = ", ".join(
+        f"transform({name}.tags, tag -> struct('{name.title()}' AS section, tag.char_offset, tag.phrase, tag.tag_date))"
+        for name in SECTIONS
+    )
+    flat = written.selectExpr(
+        *key, "focus_location", "focus_time", "details.text AS details", f"concat({tags}) AS tags", "topics"
+    )
+    return articles.select(*key, "link", "creation_date").join(unbounded(flat), key, "left")

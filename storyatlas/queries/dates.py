@@ -50,6 +50,11 @@ def focus_time_by_position(spark: SparkSession, folder: str) -> DataFrame:
     return dated.select("article_id", "focus_time", "weight")
 
 
+def free_form_focus_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The day that each article is about, from loose wording too, with the footer found by wording and by position."""
+    return focus_time.under_each_footer_rule(Inputs(spark, folder).articles, free_grammar())
+
+
 def focus_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """For each section, how far the days that its stories are about lie from publication."""
     return timing.focus_lag_profile(Inputs(spark, folder).articles)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storyatlas.operators import places
-from storyatlas.operators.gazetteer import clean_names
+from storyatlas.operators.gazetteer import clean_names, name_areas
 from storyatlas.plans import enrich
 from storyatlas.queries.inputs import Inputs
 from storyatlas.reports import matching
@@ -81,6 +81,18 @@ def locate_articles(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.locate_articles(inputs.articles, inputs.gazetteer, inputs.new_store())
 
 
+def locate_by_proper_nouns(spark: SparkSession, folder: str) -> DataFrame:
+    """The place that each article is about, found from its proper nouns even where they are in lower case."""
+    inputs = Inputs(spark, folder)
+    return enrich.locate_by_proper_nouns(inputs.articles, inputs.gazetteer, inputs.new_store())
+
+
+def resolve_place_namesakes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each located article's district and province, with places of one name told apart by its other places."""
+    inputs = Inputs(spark, folder)
+    return places.resolve_namesakes(inputs.scores(), name_areas(inputs.table("gazetteer", tables.GAZETTEER)))
+
+
 def filter_located(spark: SparkSession, folder: str) -> DataFrame:
     """The articles that have a place, and so go on to get a date and topics."""
     return Inputs(spark, folder).located().select("article_id", "focus_location", "publication_date", "header", "link")

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -59,6 +60,39 @@ def test_an_archive_folder_becomes_nested_json(spark, paths, tmp_path):
     assert rows_of(quarantine, "reason", "rejected_text") == [("empty_file", ""), ("field_count", "2,cut short")]
 
 
+def current_records(spark, paths, capsys) -> list[dict]:
+    """The records as a reader without this library finds them."""
+    run(spark, "current", paths)
+    files = [file for folder in capsys.readouterr().out.splitlines() for file in Path(folder).glob("records/*.json")]
+    records = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    return sorted(records, key=lambda record: record["link"])
+
+
+def test_after_a_rerun_other_readers_find_each_record_once(spark, paths, capsys):
+    for _ in range(2):
+        run(spark, "enrich-archive", paths, "--recipe", "keywords")
+    assert [record["link"] for record in current_records(spark, paths, capsys)] == ["l0", "l2"]
+
+
+def test_a_place_in_lower_case_loose_dates_and_a_footer_in_other_words(spark, paths, tmp_path, capsys):
+    example = HEADING + "0,h,s,Floods hit Lahore again. Crews left Lahore,l,c,\n"
+    examples = write_files(tmp_path / "examples", {"a.csv": example})
+    body = "storms hit lahore a fortnight ago\nPrinted on March 1, 2023\n"
+    paths["--archive"] = write_files(tmp_path / "lower", {"a.csv": f'{HEADING}0,h,s,"{body}",l0,c,2023-04-20\n'})
+    tagger = ["--tagger", str(tmp_path / "tagger")]
+    cli.main(["fit-tagger", "--articles", examples, "--format", "csv", "--output", tagger[1]], spark)
+    options = ["--recipe", "keywords", "--dates", "free", "--footer", "position"]
+    for command, more in (("enrich-archive", options), ("extract-archive", [])):
+        run(spark, command, paths, *tagger, *more)
+        (record,) = current_records(spark, paths, capsys)
+        assert (record["focus_location"], record["focus_time"]) == ("lahore", "2023-04-06")
+        assert record["details"]["text"] == "storms hit lahore a fortnight ago\n"
+    assert record["details"]["tags"] == [{"phrase": "a fortnight ago", "char_offset": 18, "tag_date": "2023-04-06"}]
+    for more, place in ((tagger, "lahore"), ([], "NULL")):
+        run(spark, "locate", paths, "--articles", paths["--archive"], "--format", "csv", "--show", "1", *more)
+        assert f"a.csv#0|{place}|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_sender_and_receiver(spark, paths):
     run(spark, "publish-archive", paths)
     for _ in range(2):
