@@ -50,7 +50,7 @@ RELOCATIONS = Dataset(
 )
 
 
-def _with_place_and_time(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def with_place_and_time(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Add ``focus_location``, and ``focus_time`` where there is a location."""
     placed = places.with_focus_location(articles, gazetteer)
     dated = focus_time.with_focus_time(placed, focus_time.focus_times(articles))
@@ -80,7 +80,7 @@ def _merge_versions(store: Store, versions: DataFrame, files: DataFrame) -> None
 def build_link_store(stored: DataFrame, gazetteer: Gazetteer, store: Store) -> DataFrame:
     """Start a table of the ``latest`` enriched version of each link. Does nothing if the store exists."""
     if store.next_number() == 0:
-        versions = _with_place_and_time(stored, gazetteer).selectExpr(
+        versions = with_place_and_time(stored, gazetteer).selectExpr(
             "*", "'stored' AS origin", "scraped_at AS seen_at", "string(NULL) AS file_path", "int(NULL) AS record_no"
         )
         _merge_versions(store, versions, store.read(MERGED_FILES))
@@ -91,7 +91,7 @@ def merge_archive(archive: DataFrame, gazetteer: Gazetteer, store: Store) -> Dat
     """Upsert the archive's articles by link. A file counts once, unless it has been written anew since."""
     unseen, files = _unseen_files(archive, store.read(MERGED_FILES))
     if not unseen.isEmpty():
-        versions = _with_place_and_time(_archive_articles(files), gazetteer).selectExpr(
+        versions = with_place_and_time(_archive_articles(files), gazetteer).selectExpr(
             "* EXCEPT (article_id)", "'archive' AS origin", "modified_at AS seen_at", "bigint(NULL) AS article_id"
         )
         _merge_versions(store, versions, unseen)
@@ -102,7 +102,7 @@ def enrich_new_files(archive: DataFrame, gazetteer: Gazetteer, store: Store) ->
     """Append the located articles of files that the ``ledger`` lacks to ``enriched``. Returns the ledger."""
     unseen, files = _unseen_files(archive, store.read(LEDGER).select("file_path"))
     if not unseen.isEmpty():
-        articles = materialize(_with_place_and_time(_archive_articles(files), gazetteer).select(*ENRICHED.columns))
+        articles = materialize(with_place_and_time(_archive_articles(files), gazetteer).select(*ENRICHED.columns))
         figures = articles.groupBy("file_path").agg(
             F.expr("count(*) AS articles"),
             F.expr("count(focus_location) AS located"),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.operators.gazetteer import Gazetteer
-from storyatlas.plans import enrich, updates
+from storyatlas.plans import enrich, ingest, revisions, updates
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources import tables
 
@@ -15,6 +16,14 @@ def enrich_archive(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.flatten(enrich.enrich_archive(inputs.archive, inputs.gazetteer, inputs.new_store()))
 
 
+def extract_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archived article's place, date tags and own topics, by a tagger fitted on the stored articles."""
+    inputs = Inputs(spark, folder)
+    model = inputs.new_store()
+    ProperNounTagger.fit(inputs.articles, inputs.lexicon).save(model)
+    return enrich.extract_archive(inputs.archive, inputs.gazetteer, ProperNounTagger.load(model), inputs.new_store())
+
+
 def enrich_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The located articles with a position-weighted day and the topic words that two models agree on."""
     inputs = Inputs(spark, folder)
@@ -47,6 +56,13 @@ def upsert_enriched_store(spark: SparkSession, folder: str) -> DataFrame:
     return updates.merge_archive(inputs.archive, inputs.gazetteer, store).drop("article_id", "file_path", "record_no")
 
 
+def link_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of each story across all deliveries, and whether it moved the focus place or date."""
+    inputs = Inputs(spark, folder)
+    sightings = ingest.union_batches(inputs.articles, inputs.archive, inputs.deliveries)
+    return revisions.write_history(sightings, inputs.gazetteer, inputs.new_store())
+
+
 def incremental_archive_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after two runs: one halfway through the time that the files were written in, and one at its end."""
     inputs = Inputs(spark, folder)

@@ -29,7 +29,17 @@ def test_a_complete_statement_equals_its_steps(folder, expected):
 
 @pytest.mark.parametrize(
     "name",
-    ["enrich_archive", "term_vocabulary", "nmf_topics", "story_threads", "related_articles", "stream_feed_health"],
+    [
+        "enrich_archive",
+        "enrich_with_keywords",
+        "extract_archive_records",
+        "link_revision_history",
+        "term_vocabulary",
+        "nmf_topics",
+        "story_threads",
+        "related_articles",
+        "stream_feed_health",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, folder, tmp_path, name):
     for table in TABLES:
