@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from storyatlas.plans import ingest
+from storyatlas.queries.feed import stream_topic_scoring
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources.feed import FolderTopic
 from storyatlas.streaming import aggregates, articles
@@ -100,6 +102,27 @@ def test_topic_scoring_resumes_with_the_saved_model(spark, inputs, expected, del
     assert resumed.where("share NOT BETWEEN 0.2 AND 1 OR topic_term IS NULL").isEmpty()
 
 
+def test_arriving_articles_with_the_same_topic_are_more_alike(spark, folder, expected):
+    key = ["message_id", "record_no"]
+    weights = expected.sql("""
+        SELECT message_id, record_no, term, tf * idf AS weight
+        FROM news JOIN term_counts USING (doc) JOIN term_vocabulary USING (term) WHERE origin = 'feed'""")
+    matrix = weights.to_pandas().pivot(index=key, columns="term", values="weight").fillna(0)
+    scored = stream_topic_scoring(spark, folder).toPandas().set_index(key).loc[matrix.index]
+    vectors = matrix.to_numpy() / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines, same = vectors @ vectors.T, scored.topic.to_numpy()[:, None] == scored.topic.to_numpy()
+    assert cosines[same & ~np.eye(len(same), dtype=bool)].mean() > cosines[~same].mean()
+    assert same[cosines > 1 - 1e-12].all() and scored.groupby("topic").topic_term.nunique().max() == 1
+
+
+def test_articles_without_a_link_are_kept_apart(inputs, expected):
+    receiver = inputs.new_receiver()
+    aggregates.latest_by_link(receiver, inputs.gazetteer)
+    wanted = expected.sql(f"SELECT {', '.join(aggregates.UNLINKED.columns)} FROM land_feed_articles WHERE link IS NULL")
+    assert len(wanted) > 0
+    assert_same_table(receiver.store().read(aggregates.UNLINKED).toArrow(), wanted)
+
+
 def test_episodes_join_at_exactly_a_day_and_around_a_late_span(spark):
     hour = 3600 * 10**6
     spans = [(0, 100 * hour), (10 * hour, 11 * hour), (124 * hour, 124 * hour), (148 * hour + 1, 150 * hour)]
