@@ -6,10 +6,7 @@ counts as markup. The ratios are smoothed, two clusters part dense lines from sp
 dense lines decide which region of the page is the article.
 """
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
@@ -17,45 +14,14 @@ from pyspark.sql import Column, DataFrame
 
 from storyatlas.execution import ship_with_tasks
 from storyatlas.llm.batches import in_slices, valid_text
+from storyatlas.llm.page_lines import HEADINGS, PROSE, PROSE_GROUPS, Element, Line, read_lines
 
 ship_with_tasks(__name__)
 
 _BYTES_AT_ONCE = 4 * 1024 * 1024
-
-# Kinds of HTML elements.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "script style title template noscript iframe svg canvas object audio video select textarea button".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("p pre blockquote li dt dd td th caption figcaption summary".split())
-_PROSE_GROUPS = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup header details".split())
-_FURNITURE = frozenset("nav aside header footer form menu dialog".split())
-_CONTAINERS = frozenset("html body main article section div center address fieldset".split())
-_BLOCKS = _PROSE | _PROSE_GROUPS | _FURNITURE | _CONTAINERS | {"br", "hr"}
-# Elements that end without an end tag where one of these starts. Any block ends a paragraph.
-_ENDED_BY = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th", "tr"},
-    "th": {"td", "th", "tr"},
-    "tr": {"tr"},
-}
-# Words in a class, id or role that give away page furniture.
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search
-    header masthead banner footer contentinfo copyright sidebar aside complementary widget related recommended
-    notice cookie cookies consent gdpr alert alertdialog dialog modal popup newsletter subscribe signup login
-    ad ads advert adverts advertisement advertising sponsor sponsored promo share social
-    comment comments reply replies disqus""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
-_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# How much more the text of a region weighs if it is marked up as an article, and again if it follows the headline.
+# How much more text weighs for each sign in the markup that it is an article's, such as following a headline.
 _LANDMARK_WEIGHT = 4
+_PROSE_OR_GROUP = PROSE | PROSE_GROUPS
 
 
 def extract_main_text(pages: DataFrame, html: Column | str = "html", sigma: float = 1.0) -> DataFrame:
@@ -73,140 +39,16 @@ def extract_main_text(pages: DataFrame, html: Column | str = "html", sigma: floa
     return pages.withColumn("text", in_slices(valid_text(html), lambda: extract, "string", _BYTES_AT_ONCE))
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An element and the block around it. Once closed, it knows how many lines and characters it holds."""
-
-    tag: str
-    style_class: str = ""
-    parent: "_Element | None" = None
-    article: "_Element | None" = None
-    unseen: bool = False
-    link: bool = False
-    furniture: bool = False
-    holds_landmark: bool = False
-    lines: int = 0
-    characters: int = 0
-
-
-@dataclass(slots=True)
-class _Line:
-    text: str
-    link_characters: int
-    tags: int
-    block: _Element
-
-    @property
-    def is_link(self) -> bool:
-        return self.link_characters > 0.7 * len(self.text)
-
-    @property
-    def content(self) -> int:
-        return 0 if self.block.furniture or self.is_link else len(self.text) - self.link_characters
-
-
-class _LineReader(HTMLParser):
-    """Turns the parser's events into lines of text with their numbers of tags."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.lines: list[_Line] = []
-        self._open = [_Element("")]
-        self._open_tags: Counter[str] = Counter()
-        self._block = self._open[0]
-        self._blocks: list[_Element] = []
-        self._pieces: list[str] = []
-        self._link_characters = self._tags = self._unseen = self._links = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            while tag in _ENDED_BY.get(self._block.tag, ()) or (self._block.tag == "p" and tag != "br"):
-                self._close(self._block.tag)
-        self._tags += 1
-        if tag in _VOID:
-            return
-        element = self._describe(tag, {name: value or "" for name, value in attrs})
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        self._unseen += element.unseen
-        self._links += element.link
-        if tag in _BLOCKS:
-            self._block = element
-            self._blocks.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        if self._open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._pieces.append(data)
-            if self._links:
-                self._link_characters += len(" ".join(data.split()))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![...>`` for a comment, whereas the standard parser raises at an unknown keyword."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        """Finish the page. Furniture passes on to what it holds, unless it merely wraps the article."""
-        super().close()
-        self._end_line()
-        while len(self._open) > 1:
-            self._close(self._open[-1].tag)
-        page = self._open[0].characters
-        for block in self._blocks:
-            wraps_page = block.characters == page and block.tag in ("html", "body", "form") and block.lines > 1
-            wraps_article = block.holds_landmark and block.lines > 1 and 2 * block.characters > page
-            block.furniture = block.parent.furniture or (block.furniture and not wraps_page and not wraps_article)
-
-    def _describe(self, tag: str, attributes: dict[str, str]) -> _Element:
-        element = _Element(tag, attributes.get("class", ""), self._block, self._block.article)
-        hints = {tag} & _FURNITURE
-        if attributes and tag not in _HEADINGS and tag not in ("html", "body", "main"):
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            hints |= _FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(names))
-        if element.article or self._open_tags["main"]:
-            hints -= {"header"}
-        if tag == "article":
-            element.article = element
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        element.link = tag == "a" and not (attributes.keys() & {"name", "id"} and "href" not in attributes)
-        element.furniture = bool(hints)
-        element.unseen = bool(tag in _UNSEEN or hidden or (hints and tag not in _BLOCKS and not self._open_tags["pre"]))
-        element.holds_landmark = tag in ("h1", "main") or attributes.get("role") == "main"
-        return element
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open element of this name, and whatever was left open inside it."""
-        while True:
-            element = self._open[-1]
-            if element is self._block:
-                self._end_line()
-                self._block = element.parent
-                self._block.lines += element.lines
-                self._block.characters += element.characters
-                self._block.holds_landmark |= element.holds_landmark
-            self._open.pop()
-            self._open_tags[element.tag] -= 1
-            self._unseen -= element.unseen
-            self._links -= element.link
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        """The tags of a line without text count towards the next line."""
-        if not self._pieces:
-            return
-        if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(_Line(text, self._link_characters, self._tags, self._block))
-            self._block.lines += 1
-            self._block.characters += len(text) - self._link_characters
-            self._tags = 0
-        self._pieces, self._link_characters = [], 0
+def main_text(html: str, sigma: float = 1.0) -> str:
+    """The article of one page."""
+    lines = read_lines(html)
+    # On a logarithmic scale, one huge paragraph does not make all the others look sparse.
+    ratios = np.log1p([line.content / max(line.tags, 1) for line in lines])
+    if not ratios.any():
+        return ""
+    smoothed = smooth(ratios, sigma) * (ratios > 0)
+    dense = set(np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist())
+    return " ".join(lines[at].text for at in _Page(lines, dense).article_lines())
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -224,60 +66,89 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _region_of(block: _Element) -> _Element:
-    """The article around a block, or else the nearest container that holds more than that block's prose."""
-    if block.article:
-        return block.article
-    region = block
-    while region.parent and (region.lines == 1 or (region.tag != "td" and region.tag in _PROSE | _PROSE_GROUPS)):
-        region = region.parent
-    return region
-
-
-def _article_regions(lines: list[_Line], regions: list[_Element], dense: np.ndarray) -> set[_Element]:
-    """The region with the most dense text, with those into which the same article is split."""
-    weights: Counter[_Element] = Counter()
-    for at in np.flatnonzero(dense):
-        weights[regions[at]] += lines[at].content * (_LANDMARK_WEIGHT if regions[at].article else 1)
-    headline = next((at for at, line in enumerate(lines) if line.block.tag == "h1" and line.content), len(lines))
-    opening = next((at for at in range(headline + 1, len(lines)) if dense[at]), None)
-    if opening is not None:
-        weights[regions[opening]] *= _LANDMARK_WEIGHT
-    best = max(weights, key=weights.get)
-    if best.article:
-        return {best}
-    look = (best.parent, best.tag, best.style_class)
-    parts = {region for region in weights if (region.parent, region.tag, region.style_class) == look}
-    return parts | {region for region in weights if region.parent is best and region.tag == "section"}
-
+def _place_of(block: Element, known: dict[Element, tuple[Element, Element]]) -> tuple[Element, Element]:
+    """A block's region, and the outermost element inside it that holds just that block's prose.
 
-def main_text(html: str, sigma: float = 1.0) -> str:
-    """The article of one page."""
-    reader = _LineReader()
-    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
-    reader.close()
-    lines = reader.lines
-    # On a logarithmic scale, one huge paragraph does not make all the others look sparse.
-    ratios = np.log1p([line.content / max(line.tags, 1) for line in lines])
-    if not ratios.any():
-        return ""
-    smoothed = smooth(ratios, sigma) * (ratios > 0)
-    dense = smoothed >= cluster_threshold(smoothed)
-    region_of = {block: _region_of(block) for block in {line.block for line in lines}}
-    regions = [region_of[line.block] for line in lines]
-    article = _article_regions(lines, regions, dense)
-    inside = [at for at, region in enumerate(regions) if region in article and not lines[at].block.furniture]
-    core = [at for at in inside if dense[at]]
-
-    def belongs(at: int) -> bool:
-        """Dense lines belong, and so does the sparse prose of their region, such as subheadings and lists."""
-        line, surrounded = lines[at], core[0] < at < core[-1]
-        if line.is_link:
-            return line.block.tag == "h1" or (surrounded and line.block.tag in _HEADINGS | {"p"})
-        return dense[at] or surrounded or line.block.tag in _PROSE or line.block in article
-
-    chosen = [at for at in inside if belongs(at)]
-    headlines = [at for at in range(chosen[-1] + 1) if lines[at].block.tag == "h1" and not lines[at].block.furniture]
-    if headlines and headlines[-1] < chosen[0]:
-        chosen.insert(0, headlines[-1])
-    return " ".join(lines[at].text for at in chosen)
+    The region is the article around the block, or else the nearest container that holds more than that prose.
+    Answers are noted in ``known``, so that no element of a deep page is passed twice.
+    """
+    passed, element = [], block
+    while element.parent and element is not block.article and element not in known:
+        if element.lines > 1 and (element.tag == "td" or element.tag not in _PROSE_OR_GROUP):
+            break
+        passed.append(element)
+        element = element.parent
+    place = known.get(element) or (block.article or element, passed[-1] if passed else block)
+    known.update(dict.fromkeys(passed, place))
+    return place
+
+
+class _Page:
+    """The lines of a page, the numbers of the ``dense`` ones, and where in the page each stands."""
+
+    def __init__(self, lines: list[Line], dense: set[int]) -> None:
+        self._lines, self._dense = lines, dense
+        known = {}
+        self._regions, self._parts = zip(*(_place_of(line.block, known) for line in lines))
+        self._headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and not line.block.furniture]
+
+    def article_lines(self) -> list[int]:
+        """The headline, the dense lines of the article's regions, and their sparse prose such as lists."""
+        regions = self._article_regions()
+        in_regions = [at for at, region in enumerate(self._regions) if region in regions]
+        inside = [at for at in in_regions if not self._lines[at].block.furniture]
+        looks: Counter[tuple[str, str]] = Counter()
+        for at in self._dense.intersection(inside):
+            looks[self._look(at)] += self._lines[at].content * (_LANDMARK_WEIGHT if self._parts[at].tag == "p" else 1)
+        usual_look = max(sorted(looks), key=looks.get)
+
+        def is_prose(at: int) -> bool:
+            """Adverts and notices come in boxes of their own, which look unlike the rest of the article."""
+            part, block = self._parts[at], self._lines[at].block
+            marked_up = part.tag in _PROSE_OR_GROUP or block.tag in (PROSE if block.article else HEADINGS)
+            return marked_up or part in regions or self._look(at) == usual_look
+
+        core = [at for at in inside if at in self._dense and is_prose(at)]
+
+        def belongs(at: int) -> bool:
+            line, surrounded = self._lines[at], core[0] < at < core[-1]
+            if line.is_link:
+                return line.block.tag == "h1" or (surrounded and line.block.tag in HEADINGS | {"p"} and is_prose(at))
+            if is_prose(at):
+                return True
+            return at in self._dense and not line.link_characters and (surrounded or bool(line.block.article))
+
+        chosen = [at for at in inside if belongs(at)]
+        headline = max((at for at in self._headlines if at <= chosen[-1]), default=chosen[0])
+        return [headline, *chosen] if headline < chosen[0] else chosen
+
+    def _look(self, at: int) -> tuple[str, str]:
+        return self._parts[at].tag, self._parts[at].style_class
+
+    def _article_regions(self) -> set[Element]:
+        """The region with the most dense text, with those into which the same article is split."""
+        weights: Counter[Element] = Counter()
+        headlines, opened, after_headline = set(self._headlines), set(), False
+        for at in sorted(self._dense | headlines):
+            if at in self._dense:
+                weights[self._regions[at]] += self._lines[at].content
+                if after_headline:
+                    opened.add(self._regions[at])
+            after_headline = at in headlines
+        titled = {self._regions[at] for at in headlines}
+
+        def weight(region: Element) -> int:
+            signs = bool(region.article) + (region in opened) + (region in opened and region in titled)
+            return weights[region] * _LANDMARK_WEIGHT**signs
+
+        best = max(weights, key=weight)
+        if best.article:
+            return {best}
+        whole = best.parent if best not in titled and best.parent in titled else best
+
+        def continues(region: Element) -> bool:
+            alike = (region.parent, region.tag, region.style_class) == (best.parent, best.tag, best.style_class)
+            is_section = region.tag == "section" and (alike or region.parent is whole)
+            return is_section or (alike and (whole is not best or (bool(best.style_class) and best not in titled)))
+
+        return {best, whole, *filter(continues, weights)}

@@ -39,10 +39,19 @@ LAYOUTS = {
         <div class="c">{f"<div><b>reader</b><p>{NOISE}</p></div>" * 8}</div><div>{MENU}<p>Small print</p></div>""",
     "long comments": f"""<article>{HEADLINE}{BODY}<section id="comments">
         {f"<article><p>{NOISE * 5}</p></article>" * 9}</section></article>""",
-    "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{'<br><br>'.join(PARAGRAPHS)}<tr><td>Small print</table>",
+    "table": f"""<table><tr><td>{MENU}{NOISE}<br>{NOISE}<td>{HEADLINE}{"<br><br>".join(PARAGRAPHS)}
+        <tr><td>Small print</table>""",
     "paragraphs as divisions": f"{MENU}<div>{HEADLINE}{wrapped('div', PARAGRAPHS)}</div>{MENU}",
     "split body": f"""{MENU}<div>{HEADLINE}<div class="part">{wrapped("p", PARAGRAPHS[:2])}</div><div>{MENU}</div>
         <div class="part">{wrapped("p", PARAGRAPHS[2:])}</div></div>""",
+    "no names at all": f"""<div><div><h1>The Gazette</h1>{MENU}</div><div>{HEADLINE}{BODY}</div>
+        <div>{wrapped("p", [NOISE] * 20)}</div><div>{wrapped("p", [NOISE] * 2)}</div></div>""",
+    "no container": f"<div>{NOISE}</div>{MENU}{HEADLINE}{BODY}<div>{NOISE}</div><div><p>{NOISE}</p></div>",
+    "advert in the text": f"""<div>{HEADLINE}{wrapped("p", PARAGRAPHS[:2])}<div>{NOISE} <a href="/">Buy</a></div>
+        {wrapped("p", PARAGRAPHS[2:])}</div>""",
+    "sections": f"""{MENU}<main>{HEADLINE}<section class="a">{wrapped("p", PARAGRAPHS[:2])}</section>
+        <section class="b"><blockquote>{PARAGRAPHS[2]}</blockquote><ul><li>{PARAGRAPHS[3]}</ul></section></main>""",
+    "headline apart": f'{MENU}<div class="entry-header">{HEADLINE}</div><div>{MENU}<div>{BODY}</div></div>',
     "one form around all": f"<form>{MENU}<div><h2>{TITLE}</h2>{BODY}</div></form>",
     "no end tags": f"<body>{MENU}<div>{HEADLINE}<p>{'<p>'.join(PARAGRAPHS)}",
     "unseen parts": f"""<title>{NOISE}</title><div>{HEADLINE}<script>x = "</p><p>{NOISE}"</script><!-- {NOISE} -->
@@ -88,6 +97,8 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark):
         "no markup": "no markup",
         f"<p>{NOISE}</p>" * 20_000: " ".join([NOISE] * 20_000),
         "<div>" * 20_000 + NOISE: NOISE,
+        "<blockquote>nested" * 20_000: " ".join(["nested"] * 20_000),
+        NOISE + "<a " * 100_000: NOISE,
     }
     pages = frame(spark, "page_id bigint, html string", [*enumerate(cases)] * 2).withColumn("text", F.lit(1))
     assert rows_of(extract_main_text(pages), "page_id", "text") == sorted([*enumerate(cases.values())] * 2)
