@@ -23,7 +23,9 @@ from storyatlas.sources.filesystem import as_pattern
 
 ROW_OVERHEAD_BYTES = 8
 
-_ROWS_PER_RUN = 128
+_BYTES_PER_RUN = 64 * 1024 * 1024
+_MOST_ROWS_PER_RUN = 100_000
+_RUNS_PER_PARTITION = 2
 _FOLDER_COLUMN = "resharded_to"
 
 
@@ -50,9 +52,9 @@ class Layout:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows with their ``shard``, and their ``slot`` in it from 0 without gaps. Nothing is sorted."""
-        rows = _scan(spark, self.schema, self.files)
+        rows = _scan(spark, self.schema, self.files).withColumn("slot", F.expr("first_slot + at"))
         kept = [name for name in self.schema.names if name.lower() not in ("shard", "slot")]
-        return rows.select(*(F.col("row")[name].alias(name) for name in kept), "shard", F.expr("first_slot + at AS slot"))
+        return rows.select(*(F.col("row")[name].alias(name) for name in kept), "shard", "slot")
 
 
 class Resharding(NamedTuple):
@@ -89,16 +91,22 @@ def reshard(
     value = F.col("row")[text]
     rows = materialize(
         _scan(spark, layout.schema, layout.files).select(
-            "file_no", "at", F.col("shard").alias("old_shard"), row_size(value).alias("size"), F.xxhash64(value).alias("group")
+            "file_no",
+            "at",
+            F.col("shard").alias("old_shard"),
+            row_size(value).alias("size"),
+            F.xxhash64(value).alias("group"),
         )
     )
-    total = rows.agg(F.sum("size")).first()[0]
+    total, count = rows.agg(F.sum("size"), F.count("*")).first()
     if isinstance(capacities, int):
         capacities = [-(-total // capacities)] * capacities
     placed = materialize(_place(rows, capacities, total // (len(capacities) * blocks_per_shard) + 1))
     losses = dict(placed.where("shard != old_shard").groupBy("file_no").agg(F.sum("size")).collect())
     untouched = [file for number, file in enumerate(layout.files) if number not in losses]
-    written = _rewrite(spark, layout, placed, set(losses), output) if losses else []
+    runs = max(total // _BYTES_PER_RUN, _RUNS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows_per_run = min(count // runs + 1, _MOST_ROWS_PER_RUN)
+    written = _rewrite(layout, placed, set(losses), rows_per_run, output) if losses else []
     files = sorted(untouched + written, key=lambda file: file.shard)
     return Resharding(Layout(layout.schema, files), sum(losses.values()))
 
@@ -116,72 +124,61 @@ def _scan(spark: SparkSession, schema: StructType, files: list[ShardFile], only:
         slots[file.shard] += file.rows
     columns = pa.schema({"uri": pa.string(), "file_no": pa.int32(), "shard": pa.int32(), "first_slot": pa.int64()})
     table = spark.read.schema(schema).parquet(*(as_pattern(unquote(file["uri"])) for file in listed))
-    metadata = table.metadataColumn("_metadata")
-    rows = table.select(F.struct("*").alias("row"), metadata["file_path"].alias("uri"), metadata["row_index"].alias("at"))
+    origin = table.metadataColumn("_metadata")
+    rows = table.select(F.struct("*").alias("row"), origin["file_path"].alias("uri"), origin["row_index"].alias("at"))
     return rows.join(broadcast_if_small(spark.createDataFrame(pa.Table.from_pylist(listed, columns))), "uri")
 
 
 def _place(rows: DataFrame, capacities: Sequence[int], block_bytes: int) -> DataFrame:
-    """Add the new ``shard`` to each row.
+    """Add the new ``shard`` to each row, and whether it ``strays`` from the light blocks of its old shard.
 
-    A group is at home in the old shard that holds most of it. A heavy group is a block by itself, or several
-    if no shard could hold it. Light groups are dealt by hash into the blocks of their home, which have
-    negative ``part`` numbers.
+    A group of equal texts is at home in the old shard that holds most of it. A heavy group is a block by itself,
+    and light ones are dealt by hash into the blocks of their home. The rows of a group that no shard could hold
+    are dealt one by one into the blocks of their own old shards.
     """
-    groups = materialize(
+    home = f"min_by(old_shard, struct(old_shard >= {len(capacities)}, -bytes, xxhash64(group, old_shard))) AS home"
+    groups = (
         rows.groupBy("group", "old_shard")
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"))
         .groupBy("group")
-        .agg(
-            F.expr(f"min_by(old_shard, struct(old_shard >= {len(capacities)}, -bytes, xxhash64(group, old_shard))) AS home"),
-            F.sum("bytes").alias("bytes"),
-            F.sum("copies").alias("copies"),
-        )
+        .agg(F.expr(home), F.sum("bytes").alias("bytes"), F.sum("copies").alias("copies"))
     )
-    home_sizes = materialize(groups.groupBy("home").agg(F.sum("bytes").alias("home_bytes")))
-    part = f"""CASE
-        WHEN bytes <= {block_bytes} THEN -1 - pmod(group, home_bytes div {block_bytes} + 1)
-        WHEN bytes <= {max(capacities)} THEN 0
-        ELSE pmod(xxhash64(file_no, at), bytes div {block_bytes} + 1)
-    END AS part"""
-    block = ["home", "heavy_group", "part"]
+    parts = rows.groupBy(F.col("old_shard").alias("home")).agg(F.expr(f"sum(size) DIV {block_bytes} + 1 AS parts"))
     in_blocks = materialize(
         with_group_figures(rows, groups, ["group"], "copies")
-        .join(broadcast_if_small(home_sizes), "home")
-        .selectExpr(
-            "file_no",
-            "at",
-            "old_shard",
-            "size",
-            f"if(bytes <= {max(capacities)}, home, old_shard) AS home",
-            f"if(bytes <= {block_bytes}, 0, group) AS heavy_group",
-            part,
-        )
+        .selectExpr("*", f"bytes <= {max(capacities)} AS whole", f"whole AND bytes > {block_bytes} AS heavy")
+        .withColumn("home", F.expr("IF(whole, home, old_shard)"))
+        .join(broadcast_if_small(materialize(parts)), "home")
+        .withColumn("part", F.expr("IF(heavy, group, pmod(IF(whole, group, xxhash64(file_no, at)), parts))"))
+        .select("file_no", "at", "old_shard", "size", "home", "heavy", "part")
     )
-    blocks = in_blocks.groupBy(block).agg(F.sum("size").alias("bytes")).toArrow().sort_by([(name, "ascending") for name in block])
+    block = ["home", "heavy", "part"]
+    blocks = in_blocks.groupBy(block).agg(F.sum("size").alias("bytes")).toArrow()
+    blocks = blocks.sort_by([(name, "ascending") for name in block])
     shards = block_transfers(blocks["home"].to_pylist(), blocks["bytes"].to_pylist(), capacities, 2 * block_bytes)
-    transfers = rows.sparkSession.createDataFrame(blocks.select(block).append_column("shard", pa.array(shards, pa.int32())))
-    return in_blocks.join(broadcast_if_small(transfers), block).select("file_no", "at", "old_shard", "size", "shard")
+    transfers = blocks.select(block).append_column("shard", pa.array(shards, pa.int32()))
+    placed = in_blocks.join(broadcast_if_small(rows.sparkSession.createDataFrame(transfers)), block)
+    return placed.withColumn("strays", F.expr("heavy OR home != old_shard")).drop(*block)
 
 
-def _rewrite(spark: SparkSession, layout: Layout, placed: DataFrame, affected: set[int], output: str) -> list[ShardFile]:
+def _rewrite(layout: Layout, placed: DataFrame, affected: set[int], rows_per_run: int, output: str) -> list[ShardFile]:
     """Write the rows of the affected files into a folder for each new shard.
 
-    Rows meet their shards in runs of neighbours, which are bound for few shards, so that the one shuffle of the
-    texts does not scatter each shard over a file for every task.
+    Rows learn their shards in long runs of neighbours. A run's blocks are bound for few shards, so it is written
+    where it is, in few files. Only the rows that stray, mostly to join their copies, are shuffled once more.
     """
-    run = F.expr(f"at div {_ROWS_PER_RUN}").alias("run")
-    shards = placed.groupBy("file_no", run).agg(F.expr("sort_array(collect_list(struct(at, shard))).shard AS shards"))
+    spark, run = placed.sparkSession, F.expr(f"at div {rows_per_run}").alias("run")
+    places = placed.groupBy("file_no", run).agg(F.expr("sort_array(collect_list(struct(at, shard, strays))) AS places"))
     folder = _FOLDER_COLUMN
     while folder in map(str.lower, layout.schema.names):
         folder += "_"
-    (
+    rows = (
         _scan(spark, layout.schema, layout.files, affected)
         .select("row", "at", "file_no", run)
-        .join(unbounded(shards), ["file_no", "run"])
-        .selectExpr("row.*", f"shards[int(at % {_ROWS_PER_RUN})] AS {folder}")
-        .write.partitionBy(folder)
-        .parquet(output, compression="zstd")
+        .join(unbounded(places), ["file_no", "run"])
+        .selectExpr("row", f"inline(array(places[int(at % {rows_per_run})])) AS (place, shard, strays)")
     )
+    gathered = rows.where("NOT strays").union(rows.where("strays").hint("rebalance", "shard"))
+    gathered.selectExpr("row.*", f"shard AS {folder}").write.partitionBy(folder).parquet(output, compression="zstd")
     written = spark.read.schema(layout.schema).option("recursiveFileLookup", True).parquet(as_pattern(output))
     return [ShardFile(int(uri.split("/")[-2].rpartition("=")[2]), uri, rows) for uri, rows in _rows_by_file(written)]
