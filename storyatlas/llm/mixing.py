@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from types import EllipsisType
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from storyatlas.execution import broadcast_if_small, materialize
 
-Weights = Mapping[str | None, float]
+Source = str | None | EllipsisType
+Weights = Mapping[Source, float]
 
+# As a key of the weights, this stands for all the sources that they do not name, taken together as one.
+OTHERS = ...
 MOST_SOURCES = 10_000
 
 # Weights without a small common denominator are rounded to a period of so many slots, or so many for each source.
@@ -62,9 +66,9 @@ def schedule(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES)
     The mix is the largest that has the target proportions to the nearest row. What a source has beyond
     its part has ``in_mix`` false. Counted in rows, positions have no gaps until a source has given its part.
 
-    The null source may have a weight. Sources without a positive weight are left out, and the weight of
-    a source without rows is shared among the others. Rows with equal or null keys each get a position,
-    next to one another. Texts may be null or of any length, and an empty table stays empty.
+    The null source and ``OTHERS`` may have a weight. Sources without a positive weight are left out, and
+    the weight of a source without rows is shared among the rest. Rows with equal or null keys each get a
+    position, next to one another. Texts may be null or of any length, and an empty table stays empty.
     """
     placed, _ = _place(docs, weights, rules)
     added = placed.drop("row").columns
@@ -83,24 +87,29 @@ def mix(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES) -> D
     return placed.where("in_mix").repartitionById(partitions, part).sortWithinPartitions("position").select("row.*")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, source: str = "source") -> dict[str | None, float]:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, source: str = "source", most_named: int = MOST_SOURCES - 1
+) -> dict[Source, int]:
     """Weights that hold back the large sources and ask no source for more than it has.
 
     A source weighs as much as it has rows, up to the size of the typical row's source. Beyond that its weight
-    grows only with a power of its rows. The null source is a source like any other.
+    grows only with a power of its rows. The null source is a source like any other. The heaviest ``most_named``
+    sources are named, and the weights of any others are added up under ``OTHERS``.
     """
-    counts = dict(docs.groupBy(F.col(source).cast("string")).count().limit(MOST_SOURCES + 1).collect())
-    if len(counts) > MOST_SOURCES:
-        raise ValueError(f"A mix takes at most {MOST_SOURCES} sources; group them first.")
-    typical = math.exp(sum(rows * math.log(rows) for rows in counts.values()) / max(1, sum(counts.values())))
-    return {name: min(rows, round(typical * (rows / typical) ** exponent)) for name, rows in counts.items()}
+    counts = materialize(docs.groupBy(F.col(source).cast("string").alias("name")).count())
+    typical = counts.selectExpr("exp(sum(count * ln(count)) / sum(count))").first()[0] or 1
+    weight = F.expr(f"least(count, bigint(round({typical}D * pow(count / {typical}D, {exponent}D))))").alias("weight")
+    named = dict(counts.select("name", weight).orderBy(F.desc("weight"), "name").limit(most_named).collect())
+    if len(named) == most_named:
+        named[OTHERS] = counts.agg(F.sum(weight)).first()[0] - sum(named.values())
+    return named
 
 
-def slot_shares(weights: Weights) -> dict[str | None, int]:
-    """How many slots of a period each source of positive weight gets, in the order of their names, null first."""
+def slot_shares(weights: Weights) -> dict[Source, int]:
+    """How many slots of a period each source of positive weight gets, in the order of their names."""
     if len(weights) > MOST_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError(f"A mix takes at most {MOST_SOURCES} weights, all finite and none negative.")
-    names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (name is not None, name))
+    names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (type(name) is str, str(name)))
     exact = _as_fractions([weights[name] for name in names])
     finest = max(_LEAST_RESOLUTION, _SLOTS_PER_SOURCE * len(names))
     period = min(math.lcm(*(weight.denominator for weight in exact)), finest)
@@ -143,12 +152,18 @@ def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
 def _place(docs: DataFrame, weights: Weights, rules: MixRules) -> tuple[DataFrame, int]:
     """Each ``row`` of a weighted source with its place in the schedule, and the length of the mix."""
     spark, names = docs.sparkSession, list(slot_shares(weights))
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col(rules.source).cast("string").alias("source"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(rules.seed), rules.key), 1).alias("draw"),
-        F.greatest(rules.size or F.lit(1), F.lit(1)).cast("bigint").alias("size"),
-    ).join(_lookup(spark, list(enumerate(names)), "source_no", "name"), F.expr("source <=> name"))
+    named = [(number, name) for number, name in enumerate(names) if name is not OTHERS]
+    rows = (
+        docs.select(
+            F.struct("*").alias("row"),
+            F.col(rules.source).cast("string").alias("source"),
+            F.shiftrightunsigned(F.xxhash64(F.lit(rules.seed), rules.key), 1).alias("draw"),
+            F.greatest(rules.size or F.lit(1), F.lit(1)).cast("bigint").alias("size"),
+        )
+        .join(_lookup(spark, named, "source_no", "name"), F.expr("source <=> name"), "left")
+        .withColumn("source_no", F.coalesce("source_no", F.lit(names.index(OTHERS) if OTHERS in names else None)))
+        .where("source_no IS NOT NULL")
+    )
     present = sorted(rows.groupBy("source_no").agg(F.count("*").alias("rows"), F.sum("size").alias("total")).collect())
     weights = {names[source.source_no]: weights[names[source.source_no]] for source in present}
     exact, slots = _as_fractions(list(weights.values())), earliest_deadline_first(list(slot_shares(weights).values()))

@@ -79,7 +79,10 @@ def test_tempering_thins_out_only_the_dominant_source(spark):
     docs = frame(spark, SCHEMA, enumerate(sources.elements()))
     weights = mixing.tempered_weights(docs)
     assert weights == dict(sources) | {"web": 2_396}
-    assert Counter(row.source for row in mixing.mix(docs, weights).collect()) == weights
+    pooled = mixing.tempered_weights(docs, most_named=2)
+    assert pooled == {"web": 2_396, "books": 500, mixing.OTHERS: 501}
+    for given in (weights, pooled):
+        assert Counter(row.source for row in mixing.mix(docs, given).collect()) == weights
 
 
 def test_odd_and_repeated_rows_with_clashing_columns(spark):
