@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,10 @@ def reshard(
 ) -> Resharding:
     """Fit a corpus into shards of the given capacities in bytes, or into so many shards of equal size.
 
-    New files go to ``output``, which must not exist. A shard misses its size by about one block, unless a
-    single row or group is larger than that. Equal texts end in one shard, so that readers of different shards
-    share none; only a group too large for any shard is split. Null and empty texts are groups like any other,
-    repeated rows all stay, every column is kept whatever its name, and an empty corpus stays empty.
+    New files go to ``output``, which must not exist. A shard misses its size by about one block, or by one row
+    if that is larger. Equal texts end in one shard, so that readers of different shards share none; a group is
+    split only where the capacities call for it. Null and empty texts are groups like any other, repeated
+    rows all stay, every column is kept whatever its name, and an empty corpus stays empty.
     """
     if (capacities if isinstance(capacities, int) else len(capacities)) < 1:
         raise ValueError("There must be at least one shard.")
@@ -132,9 +133,8 @@ def _scan(spark: SparkSession, schema: StructType, files: list[ShardFile], only:
 def _place(rows: DataFrame, capacities: Sequence[int], block_bytes: int) -> DataFrame:
     """Add the new ``shard`` to each row, and whether it ``strays`` from the light blocks of its old shard.
 
-    A group of equal texts is at home in the old shard that holds most of it. A heavy group is a block by itself,
-    and light ones are dealt by hash into the blocks of their home. The rows of a group that no shard could hold
-    are dealt one by one into the blocks of their own old shards.
+    Equal texts move as a group, from the old shard that holds most of them. If large groups would overfill a
+    shard, the plan is made again with only those groups kept whole that fit in a block.
     """
     home = f"min_by(old_shard, struct(old_shard >= {len(capacities)}, -bytes, xxhash64(group, old_shard))) AS home"
     groups = (
@@ -143,24 +143,42 @@ def _place(rows: DataFrame, capacities: Sequence[int], block_bytes: int) -> Data
         .groupBy("group")
         .agg(F.expr(home), F.sum("bytes").alias("bytes"), F.sum("copies").alias("copies"))
     )
+    grouped, block = with_group_figures(rows, groups, ["group"], "copies"), ["home", "heavy", "part"]
     parts = rows.groupBy(F.col("old_shard").alias("home")).agg(F.expr(f"sum(size) DIV {block_bytes} + 1 AS parts"))
-    in_blocks = materialize(
-        with_group_figures(rows, groups, ["group"], "copies")
-        .selectExpr("*", f"bytes <= {max(capacities)} AS whole", f"whole AND bytes > {block_bytes} AS heavy")
-        .withColumn("home", F.expr("IF(whole, home, old_shard)"))
-        .join(broadcast_if_small(materialize(parts)), "home")
-        .withColumn("part", F.expr("IF(heavy, group, pmod(IF(whole, group, xxhash64(file_no, at)), parts))"))
-        .select("file_no", "at", "old_shard", "size", "home", "heavy", "part")
-    )
-    block = ["home", "heavy", "part"]
-    blocks = in_blocks.groupBy(block).agg(F.sum("size").alias("bytes")).toArrow()
-    blocks = blocks.sort_by([(name, "ascending") for name in block])
-    shards = block_transfers(blocks["home"].to_pylist(), blocks["bytes"].to_pylist(), capacities, 2 * block_bytes)
+    parts, grain = broadcast_if_small(materialize(parts)), 2 * block_bytes
+    for largest_group in (max(capacities), block_bytes):
+        in_blocks = materialize(_in_blocks(grouped, parts, largest_group, block_bytes))
+        blocks = in_blocks.groupBy(block).agg(F.sum("size").alias("bytes"), F.max("size").alias("largest_row"))
+        blocks = blocks.toArrow().sort_by([(name, "ascending") for name in block])
+        shards = block_transfers(blocks["home"].to_pylist(), blocks["bytes"].to_pylist(), capacities, grain)
+        excess = np.bincount(shards, blocks["bytes"], len(capacities)) - capacities
+        if excess.max() <= max(grain, *blocks["largest_row"].to_pylist()):
+            break
     transfers = blocks.select(block).append_column("shard", pa.array(shards, pa.int32()))
     placed = in_blocks.join(broadcast_if_small(rows.sparkSession.createDataFrame(transfers)), block)
     return placed.withColumn("strays", F.expr("heavy OR home != old_shard")).drop(*block)
 
 
+def _in_blocks(grouped: DataFrame, parts: DataFrame, largest_group: int, block_bytes: int) -> DataFrame:
+    """Give each row its block, ``home, heavy, part``.
+
+    What moves as one is a group, or a single row of a group beyond ``largest_group``. If it is heavier than a
+    block it is a block by itself. Otherwise it is dealt by hash into one of the ``parts`` of its home.
+    """
+    whole = f"bytes <= {largest_group}"
+    movers = grouped.selectExpr(
+        "file_no",
+        "at",
+        "old_shard",
+        "size",
+        f"IF({whole}, home, old_shard) AS home",
+        f"IF({whole}, bytes, size) > {block_bytes} AS heavy",
+        f"IF({whole}, group, xxhash64(file_no, at)) AS mover",
+    )
+    part = F.expr("IF(heavy, mover, pmod(mover, parts))")
+    return movers.join(parts, "home").withColumn("part", part).drop("mover", "parts")
+
+
 def _rewrite(layout: Layout, placed: DataFrame, affected: set[int], rows_per_run: int, output: str) -> list[ShardFile]:
     """Write the rows of the affected files into a folder for each new shard.
 

@@ -94,6 +94,11 @@ def test_copies_stay_together_unless_no_shard_could_hold_them(spark, tmp_path):
     assert shard_sizes(rows) == [pytest.approx(15_000, rel=0.01)] * 6
 
 
+def test_groups_that_cannot_be_packed_evenly_give_way_to_the_capacities(spark, tmp_path):
+    old = layout_of(spark, tmp_path, [distinct_texts(3, "a") * 200])
+    assert shard_sizes(reshard(spark, old, 2, str(tmp_path / "new")).layout.read(spark).collect()) == [6_000] * 2
+
+
 def test_odd_and_repeated_rows_with_clashing_columns(spark, tmp_path):
     clashing = dict.fromkeys(["shard", "slot", "row", "at", "size", "resharded_to", "_metadata"], "old")
     old = layout_of(spark, tmp_path, [ODD_TEXTS, [], ODD_TEXTS], **clashing)
