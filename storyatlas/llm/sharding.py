@@ -26,8 +26,6 @@ ROW_OVERHEAD_BYTES = 8
 
 _BYTES_PER_RUN = 64 * 1024 * 1024
 _MOST_ROWS_PER_RUN = 100_000
-_RUNS_PER_PARTITION = 2
-_FOLDER_COLUMN = "resharded_to"
 
 
 class ShardFile(NamedTuple):
@@ -83,7 +81,8 @@ def reshard(
     New files go to ``output``, which must not exist. A shard misses its size by about one block, or by one row
     if that is larger. Equal texts end in one shard, so that readers of different shards share none; a group is
     split only where the capacities call for it. Null and empty texts are groups like any other, repeated
-    rows all stay, every column is kept whatever its name, and an empty corpus stays empty.
+    rows all stay, every column is kept whatever its name, and an empty corpus stays empty. The same files
+    always give the same shards and slots, however the work is spread.
     """
     if (capacities if isinstance(capacities, int) else len(capacities)) < 1:
         raise ValueError("There must be at least one shard.")
@@ -105,9 +104,9 @@ def reshard(
     placed = materialize(_place(rows, capacities, total // (len(capacities) * blocks_per_shard) + 1))
     losses = dict(placed.where("shard != old_shard").groupBy("file_no").agg(F.sum("size")).collect())
     untouched = [file for number, file in enumerate(layout.files) if number not in losses]
-    runs = max(total // _BYTES_PER_RUN, _RUNS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows_per_run = min(count // runs + 1, _MOST_ROWS_PER_RUN)
-    written = _rewrite(layout, placed, set(losses), rows_per_run, output) if losses else []
+    runs_per_shard = max(total // _BYTES_PER_RUN, count // _MOST_ROWS_PER_RUN) // len(capacities) + 1
+    rows_per_run = count // (runs_per_shard * len(capacities)) + 1
+    written = _rewrite(layout, placed, set(losses), rows_per_run, runs_per_shard, output) if losses else []
     files = sorted(untouched + written, key=lambda file: file.shard)
     return Resharding(Layout(layout.schema, files), sum(losses.values()))
 
@@ -179,24 +178,34 @@ def _in_blocks(grouped: DataFrame, parts: DataFrame, largest_group: int, block_b
     return movers.join(parts, "home").withColumn("part", part).drop("mover", "parts")
 
 
-def _rewrite(layout: Layout, placed: DataFrame, affected: set[int], rows_per_run: int, output: str) -> list[ShardFile]:
-    """Write the rows of the affected files into a folder for each new shard.
+def _rewrite(
+    layout: Layout, placed: DataFrame, affected: set[int], rows_per_run: int, runs_per_shard: int, output: str
+) -> list[ShardFile]:
+    """Write the rows of the affected files into a folder for each new shard, in numbered pieces.
 
     Rows learn their shards in long runs of neighbours. A run's blocks are bound for few shards, so it is written
-    where it is, in few files. Only the rows that stray, mostly to join their copies, are shuffled once more.
+    where it is, as one piece of each. Only the rows that stray, mostly to join their copies, are shuffled again.
     """
-    spark, run = placed.sparkSession, F.expr(f"at div {rows_per_run}").alias("run")
-    places = placed.groupBy("file_no", run).agg(F.expr("sort_array(collect_list(struct(at, shard, strays))) AS places"))
-    folder = _FOLDER_COLUMN
-    while folder in map(str.lower, layout.schema.names):
-        folder += "_"
+    spark, run = placed.sparkSession, F.expr(f"shiftleft(bigint(file_no), 32) + at DIV {rows_per_run}")
+    places = F.expr("sort_array(collect_list(struct(at, shard, strays))) AS places")
+    prefix = "new"
+    while any(name.lower().startswith(prefix) for name in layout.schema.names):
+        prefix += "_"
+    folders = [f"{prefix}_shard", f"{prefix}_piece"]
     rows = (
         _scan(spark, layout.schema, layout.files, affected)
-        .select("row", "at", "file_no", run)
-        .join(unbounded(places), ["file_no", "run"])
-        .selectExpr("row", f"inline(array(places[int(at % {rows_per_run})])) AS (place, shard, strays)")
+        .select("row", "at", run.alias("run"))
+        .join(unbounded(placed.withColumn("run", run).groupBy("run").agg(places)), "run")
+        .selectExpr("row", "run", f"inline(array(places[int(at % {rows_per_run})])) AS (at, {folders[0]}, strays)")
+        .withColumn(folders[1], F.expr(f"IF(strays, -1 - pmod(xxhash64(run), {runs_per_shard}), run)"))
     )
-    gathered = rows.where("NOT strays").union(rows.where("strays").hint("rebalance", "shard"))
-    gathered.selectExpr("row.*", f"shard AS {folder}").write.partitionBy(folder).parquet(output, compression="zstd")
+    gathered = rows.where("NOT strays").union(rows.where("strays").repartition(*folders))
+    in_order = gathered.sortWithinPartitions(*folders, "run", "at").select("row.*", *folders)
+    in_order.write.partitionBy(folders).parquet(output, compression="zstd")
     written = spark.read.schema(layout.schema).option("recursiveFileLookup", True).parquet(as_pattern(output))
-    return [ShardFile(int(uri.split("/")[-2].rpartition("=")[2]), uri, rows) for uri, rows in _rows_by_file(written)]
+    files = [(_folder_numbers(uri), uri, count) for uri, count in _rows_by_file(written)]
+    return [ShardFile(shard, uri, count) for (shard, _), uri, count in sorted(files)]
+
+
+def _folder_numbers(uri: str) -> list[int]:
+    return [int(folder.rpartition("=")[2]) for folder in uri.split("/")[-3:-1]]

@@ -100,11 +100,11 @@ def test_groups_that_cannot_be_packed_evenly_give_way_to_the_capacities(spark, t
 
 
 def test_odd_and_repeated_rows_with_clashing_columns(spark, tmp_path):
-    clashing = dict.fromkeys(["shard", "slot", "row", "at", "size", "resharded_to", "_metadata"], "old")
+    clashing = dict.fromkeys(["shard", "slot", "row", "at", "size", "new_shard", "_metadata"], "old")
     old = layout_of(spark, tmp_path, [ODD_TEXTS, [], ODD_TEXTS], **clashing)
     rows = reshard(spark, old, 24, str(tmp_path / "new")).layout.read(spark).collect()
     assert Counter(row.text for row in rows) == Counter(ODD_TEXTS * 2)
-    assert {(row.row, row.size, row.resharded_to, row["_metadata"]) for row in rows} == {("old",) * 4}
+    assert {(row.row, row.size, row.new_shard, row["_metadata"]) for row in rows} == {("old",) * 4}
     assert_slots_have_no_gaps(rows)
 
 
@@ -121,3 +121,7 @@ def test_the_query_puts_every_document_in_one_of_equal_shards(spark):
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(24)]
     assert max(sizes) <= 1.02 * min(sizes)
     assert_slots_have_no_gaps(rows)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "7")
+    other.conf.set("spark.sql.adaptive.enabled", "false")
+    assert sorted(queries.equal_shards(other, data_folder("sf0.01")).collect()) == sorted(rows)
