@@ -14,6 +14,7 @@ from fractions import Fraction
 from types import EllipsisType
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -61,10 +62,11 @@ DEFAULT_RULES = MixRules()
 
 
 def schedule(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES) -> DataFrame:
-    """Give each row, once for each epoch, its ``epoch, block, release, deadline, slot, position, in_mix``.
+    """Give each row, once for each epoch, its ``weight, epoch, block, release, deadline, slot, position, in_mix``.
 
-    The mix is the largest that has the target proportions to the nearest row. What a source has beyond
-    its part has ``in_mix`` false. Counted in rows, positions have no gaps until a source has given its part.
+    ``weight`` is the source's share of the slots. The mix is the largest that has the target proportions to
+    the nearest row, and what a source has beyond its part has ``in_mix`` false. Counted in rows, positions
+    have no gaps until a source has given its part.
 
     The null source and ``OTHERS`` may have a weight. Sources without a positive weight are left out, and
     the weight of a source without rows is shared among the rest. Rows with equal or null keys each get a
@@ -87,6 +89,22 @@ def mix(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES) -> D
     return placed.where("in_mix").repartitionById(partitions, part).sortWithinPartitions("position").select("row.*")
 
 
+def with_positions(docs: DataFrame) -> DataFrame:
+    """Add ``position``, from 0, to a mix that was written as Parquet and read again, which Spark does in any order.
+
+    It is null if the rows come from no such files.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        rows = docs.select(F.struct("*").alias("row"), origin.file_path.alias("file"), origin.row_index.alias("at"))
+    except AnalysisException:
+        return docs.withColumn("position", F.lit(None).cast("bigint"))
+    in_order = Window.partitionBy(F.isnull("file")).orderBy(F.length("file"), "file")
+    files = rows.groupBy("file").count().withColumn("before", F.sum("count").over(in_order) - F.col("count"))
+    numbered = F.col("row").withField("position", F.col("before") + F.col("at"))
+    return rows.join(broadcast_if_small(materialize(files)), "file").select(numbered.alias("row")).select("row.*")
+
+
 def tempered_weights(
     docs: DataFrame, exponent: float = 0.5, source: str = "source", most_named: int = MOST_SOURCES - 1
 ) -> dict[Source, int]:
@@ -182,6 +200,7 @@ def _place(docs: DataFrame, weights: Weights, rules: MixRules) -> tuple[DataFram
         .join(_lookup(spark, turns, "source_no", "turn", "first_slot"), ["source_no", "turn"])
         .selectExpr(
             "row",
+            f"share / {period} AS weight",
             "epoch",
             "block",
             f"block * {period} DIV share AS release",
