@@ -4,8 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 return the columns of the documents. The operators that they call say how odd rows are treated.
 """
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyatlas.execution import scratch_folder
@@ -29,28 +28,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
-def _place_in_files(docs: DataFrame) -> Column:
-    """The part number and row of each document as it was written. Rows that come from no file count as they come."""
-    try:
-        file = docs.metadataColumn("_metadata")
-    except AnalysisException:
-        return F.struct(F.lit(0).alias("part"), F.monotonically_increasing_id().alias("row"))
-    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("int")
-    return F.struct(F.coalesce(part, F.lit(0)).alias("part"), file["row_index"].alias("row"))
-
-
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and tell whether they decode to that text again.
 
-    Spark reads files in any order, so ``mix_order`` records that of the mix for the training loop to sort by.
+    ``position`` records the order of the mix, for the training loop to sort by.
     """
     vocabulary = Vocabulary.load()
-    docs = docs.withColumn("mix_order", _place_in_files(docs))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.decode(bpe.encode(mixing.with_positions(docs), vocabulary), vocabulary).select(
         "doc_id",
         "lang",
         "source",
-        "mix_order",
+        "position",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         (F.col("decoded") == valid_text("text")).alias("round_trips"),
