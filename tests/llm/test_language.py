@@ -43,6 +43,12 @@ def test_unknown_words_back_off_to_the_longest_known_grams(model):
     np.testing.assert_allclose(scores, list(map(backoff_scores, words)), rtol=1e-5)
 
 
+def test_a_batch_may_hold_no_word_or_no_new_one(model):
+    predict = model.start_kernel()
+    for words, wanted in (([], "und"), (["the"], "en"), (["the"], "en"), ([], "und")):
+        assert predict(pa.array([words], pa.list_(pa.string())))[0]["lang_pred"].as_py() == wanted
+
+
 def test_the_end_of_a_long_text_counts_too(spark, model):
     docs = documents_of(spark, ["the dog " * 10_000 + "DER HUND " * 30_000])
     assert rows_of(language.identify(docs, model), "lang_pred") == [("de",)]

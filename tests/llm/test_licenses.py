@@ -58,6 +58,7 @@ def test_matches_give_their_place_and_mere_talk_of_licences_is_left_alone(spark)
 def test_a_notice_cannot_run_from_one_text_into_the_next():
     scanner = Scanner(pa.table({"license": ["made-up"], "text": ["a b c d e f"]}), ScanRules())
     assert scanner.scan(pa.array(["a b c", "d e f", "", "a b c d e", "f"])).to_pylist() == [[]] * 5
+    assert scanner.scan(pa.array([""])).to_pylist() == [[]]
 
 
 def test_odd_and_repeated_rows_with_clashing_columns(spark):

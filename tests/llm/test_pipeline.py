@@ -39,7 +39,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tokenizer, t
     assert set(mixed) < set(distinct) and encoded == mixed
     weights = tempered_weights(spark.read.parquet(str(tmp_path / "drop_near_duplicates")))
     assert Counter(row.source for row in results[2]) == weights
-    is_large = [row.source == "large" for row in sorted(results[3], key=lambda row: row.mix_order)]
+    assert sorted(row.position for row in results[3]) == list(range(len(mixed)))
+    is_large = [row.source == "large" for row in sorted(results[3], key=lambda row: row.position)]
     share = weights["large"] / len(mixed)
     assert all(abs(seen - share * length) < 4 for length, seen in enumerate(accumulate(is_large), 1))
     texts = {row.doc_id: row.text for row in results[2]}
@@ -48,7 +49,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tokenizer, t
 
 def test_documents_that_come_from_no_file_can_be_encoded(spark):
     encoded = corpus_pipeline.encode_texts(spark, spark.createDataFrame(documents().slice(0, 5)), "")
-    assert [row.doc_id for row in encoded.orderBy("mix_order").collect()] == documents()["doc_id"][:5].to_pylist()
+    assert [(row.position, row.round_trips) for row in encoded.collect()] == [(None, True)] * 5
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
