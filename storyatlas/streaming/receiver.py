@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import ADAPTIVE_SETTING, concurrently
+from storyatlas.execution import ADAPTIVE_SETTING, concurrently, materialize
 from storyatlas.operators import messages, scraped_csv
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.sources.feed import Topic
@@ -103,11 +103,15 @@ class Receiver:
         else:
             self.store().append(results, batch_id)
 
-    def process_articles(self, compute: BatchFunction) -> Store:
-        """Commit what ``compute`` makes of each batch of new articles, and quarantine what is unreadable."""
+    def process_articles(self, compute: BatchFunction, spread: bool = True) -> Store:
+        """Commit what ``compute`` makes of each batch of new articles, and quarantine what is unreadable.
+
+        Work as cheap as writing the articles out can do without the job that would ``spread`` them evenly.
+        """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            parsed = materialize_evenly(messages.parse_messages(batch.where("is_new")), "message_id", "record_no")
+            parsed = messages.parse_messages(batch.where("is_new"))
+            parsed = materialize_evenly(parsed, "message_id", "record_no") if spread else materialize(parsed)
             articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "message_id")
             concurrently(
                 lambda: self.store("quarantine").append({QUARANTINE: scraped_csv.bad_records(parsed)}, batch_id),
