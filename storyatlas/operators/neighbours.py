@@ -1,5 +1,7 @@
 """Each article's most similar peers within a group, exactly, however large the group."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,9 @@ _TERMS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 4_000_000
 # A term is multiplied out densely once it is shared by this part of all pairs.
 _DENSE_SHARE = 1 / 400
+# A group is cut into up to this many tiles for the sake of parallel work, and into more only when they are full.
+_SMALL_TILES = 4
+_TILE_GROWTH = 16
 
 
 def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -50,8 +55,11 @@ def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
     return products
 
 
-def _best_peers(seekers: pa.Table, peers: pa.Table, count: int) -> pa.Table:
-    """Each seeker's best ``2 * count`` peers, with no more than ``count`` of one story."""
+def _best_peers(seekers: pa.Table, peers: pa.Table, count: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Each seeker's best ``2 * count`` peers, with no more than ``count`` of one story.
+
+    Also returns the seeker of each row, and the closeness that ends each seeker's list, or -1 if it is not full.
+    """
     peers = peers.sort_by("article_id")
     similarity = _dot_products(seekers, peers)
     closeness = np.where(similarity > 0, np.floor(similarity * 1e9 + 0.5), -1)
@@ -67,7 +75,7 @@ def _best_peers(seekers: pa.Table, peers: pa.Table, count: int) -> pa.Table:
         closeness[sated] = np.where(story == story[best[sated], None], -1, closeness[sated])
     turn, seeker = np.nonzero(np.array(found) >= 0)
     peer = np.array(picks)[turn, seeker]
-    return pa.table(
+    rows = pa.table(
         {
             "text_key": seekers["text_key"].take(seeker),
             "article_id": peers["article_id"].take(peer),
@@ -76,6 +84,19 @@ def _best_peers(seekers: pa.Table, peers: pa.Table, count: int) -> pa.Table:
             "similarity": similarity[seeker, peer],
         }
     )
+    return rows, seeker, found[-1] if len(found) == 2 * count else np.full(len(seekers), -1)
+
+
+def _search_tile(seekers: pa.Table, peers: pa.Table, count: int, at_once: int) -> Iterator[pa.Table]:
+    """:func:`_best_peers` for tables of any size, ``at_once`` rows against as many at a time.
+
+    Once a seeker has a full shortlist, its last entry is a floor that no peer below it can make up for.
+    """
+    for first in range(0, len(seekers), at_once):
+        some = seekers.slice(first, at_once)
+        lists = [_best_peers(some, peers.slice(start, at_once), count) for start in range(0, len(peers), at_once)]
+        floors = np.max([floor for _, _, floor in lists], axis=0)
+        yield from (rows.filter(rows["closeness"].to_numpy() >= floors[seeker]) for rows, seeker, _ in lists)
 
 
 def _shortlist(rows: DataFrame, order: str, count: int) -> DataFrame:
@@ -99,13 +120,17 @@ def nearest_peers(vectors: DataFrame, group: list[str], count: int = 3, tile_siz
 
     Copies of one text are compared once. A crowded group is cut into tiles, and each pair of tiles
     is a task that multiplies two sparse matrices and passes on only a shortlist. So every peer is
-    considered, but no pair of articles is ever a row unless it is among the best.
+    considered, but no pair of articles is ever a row unless it is among the best. A vector travels
+    once for each tile, so tiles grow with the group, up to 16 times the ``tile_size`` that is multiplied at once.
     """
 
     def compare(cell: pa.Table) -> pa.Table:
         tiles = [cell.filter(pc.equal(cell["tile"], tile)) for tile in {cell["low"][0], cell["high"][0]}]
-        pairs = [(own, other) for own, other in zip(tiles, reversed(tiles)) if len(other)]
-        return pa.concat_tables(_best_peers(own.filter(own["is_seeker"]), other, count) for own, other in pairs)
+        found = [_best_peers(cell.slice(0, 0), cell.slice(0, 1), count)[0]]
+        for own, other in zip(tiles, reversed(tiles)):
+            if len(other):
+                found += _search_tile(own.filter(own["is_seeker"]), other, count, tile_size)
+        return pa.concat_tables(found)
 
     content = f"{', '.join(group)}, terms, weights"
     members = materialize(
@@ -117,7 +142,8 @@ def nearest_peers(vectors: DataFrame, group: list[str], count: int = 3, tile_siz
     )
     stand_ins = materialize(_shortlist(members, "article_id", count))
     tile_counts = stand_ins.groupBy(*group).count().where("count > 1")
-    tile_counts = tile_counts.withColumn("tiles", F.ceil(F.col("count") / tile_size))
+    tiles = f"greatest(least(ceil(count / {tile_size}), {_SMALL_TILES}), ceil(count / {tile_size * _TILE_GROWTH}))"
+    tile_counts = tile_counts.withColumn("tiles", F.expr(tiles))
     id_type = vectors.schema["article_id"].dataType.simpleString()
     compared = (
         with_group_figures(stand_ins, tile_counts, group, "count")

@@ -56,7 +56,7 @@ def test_place_centrality_is_the_fixed_point(spark, folder, expected):
     assert ranks == pytest.approx(exact_ranks(nodes, edges), rel=1e-7)
 
 
-@pytest.mark.parametrize("tile_size", [7, 2000])
+@pytest.mark.parametrize("tile_size", [1, 7, 2000])
 def test_nearest_peers_equal_comparing_all_pairs(spark, tile_size):
     rng = random.Random(5)
     texts = [{f"t{int(300 ** rng.random())}": rng.random() for _ in range(rng.randint(1, 6))} for _ in range(120)]
