@@ -41,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
 # Words that tell an article's own header from the page's.
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" or "tag-social" says what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_LEAST_WRAPPED_CHARACTERS = 200
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -136,18 +139,24 @@ class _LineReader(HTMLParser):
         self._end_line()
         while len(self._open) > 1:
             self._close(self._open[-1].tag)
-        page = self._open[0].characters
         for block in self._blocks:
-            wraps_page = block.characters == page and block.tag in ("html", "body", "form") and block.lines > 1
-            wraps_article = block.holds_landmark and block.lines > 1 and 2 * block.characters > page
-            block.furniture = block.parent.furniture or (block.furniture and not wraps_page and not wraps_article)
+            block.furniture = block.parent.furniture or (block.furniture and not self._wraps_article(block))
+
+    def _wraps_article(self, block: Element) -> bool:
+        """Such as a form around the whole page, or a header that was never closed."""
+        page = self._open[0].characters
+        if block.lines < 2 or (block.tag in _FURNITURE - {"form"} and block.characters < _LEAST_WRAPPED_CHARACTERS):
+            return False
+        if block.holds_landmark:
+            return block.tag == "article" or 2 * block.characters > page
+        return block.tag == "form" and block.characters == page >= _LEAST_WRAPPED_CHARACTERS
 
     def _describe(self, tag: str, attributes: dict[str, str]) -> Element:
         element = Element(tag, attributes.get("class", ""), self._block, self._block.article)
         words = set()
         if attributes and tag not in ("html", "body", "main", "h1"):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
+            words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
         hints = ({tag} & _FURNITURE) | (words & _FURNITURE_WORDS)
         if element.article or self._open_tags["main"] or tag in HEADINGS or words & _ARTICLE_WORDS:
             hints -= {"header"}

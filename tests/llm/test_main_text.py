@@ -52,6 +52,8 @@ LAYOUTS = {
     "sections": f"""{MENU}<main>{HEADLINE}<section class="a">{wrapped("p", PARAGRAPHS[:2])}</section>
         <section class="b"><blockquote>{PARAGRAPHS[2]}</blockquote><ul><li>{PARAGRAPHS[3]}</ul></section></main>""",
     "headline apart": f'{MENU}<div class="entry-header">{HEADLINE}</div><div>{MENU}<div>{BODY}</div></div>',
+    "modified names": f'<div class="page page-with-sidebar"><h2>{TITLE}</h2>{BODY}<aside>{NOISE}</aside></div>',
+    "header never closed": f"<header>{MENU}<div>{HEADLINE}{BODY}</div>",
     "one form around all": f"<form>{MENU}<div><h2>{TITLE}</h2>{BODY}</div></form>",
     "no end tags": f"<body>{MENU}<div>{HEADLINE}<p>{'<p>'.join(PARAGRAPHS)}",
     "unseen parts": f"""<title>{NOISE}</title><div>{HEADLINE}<script>x = "</p><p>{NOISE}"</script><!-- {NOISE} -->
@@ -94,6 +96,7 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark):
         None: "",
         "": "",
         f"<nav>{MENU}</nav><footer>{NOISE}</footer>": "",
+        f"<header><h1>The Gazette</h1>{MENU}</header>": "",
         "no markup": "no markup",
         f"<p>{NOISE}</p>" * 20_000: " ".join([NOISE] * 20_000),
         "<div>" * 20_000 + NOISE: NOISE,
