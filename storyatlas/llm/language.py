@@ -182,7 +182,7 @@ def fit(
         counts = materialize(_feature_counts(sample.where(F.col("rank") <= texts_per_language), longest_gram))
         if _model_bytes(counts) <= most_model_bytes:
             return _as_model(counts.toArrow(), longest_gram)
-        texts_per_language //= 2
+        texts_per_language = min(texts_per_language, sample.agg(F.max("rank")).first()[0]) // 2
     raise ValueError(f"Even one text for each language gives a model of over {most_model_bytes} bytes.")
 
 
