@@ -1,5 +1,6 @@
 """Helpers for work on Arrow batches inside tasks: ragged arrays, and memory that stays bounded."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -84,6 +85,10 @@ def in_slices(column: Column, start_kernel: Callable[[], Kernel], result_type: s
             sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
             for rows in slices(np.asarray(sizes), budget):
                 yield kernel(batch[rows])
+        # The worker lives on, and would keep the kernel's memory through the tasks of other jobs.
+        del kernel
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(column)
 

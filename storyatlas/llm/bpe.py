@@ -5,7 +5,7 @@ encoding of its own bytes (van Antwerpen and Neubeck, 2024). So the encoder neve
 It takes the longest token that is compatible with the one before, and backtracks at dead ends.
 """
 
-from itertools import chain, pairwise
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyatlas.execution import ship_with_tasks
-from storyatlas.llm.batches import Memo, as_binary, as_lists, from_lists, in_slices, offsets_of, ranges, valid_text
+from storyatlas.llm.batches import (
+    Kernel,
+    Memo,
+    as_binary,
+    as_lists,
+    from_lists,
+    in_slices,
+    offsets_of,
+    ranges,
+    valid_text,
+)
 from storyatlas.llm.vocabulary import BYTES, Vocabulary
 
 ship_with_tasks(__name__)
@@ -47,6 +57,22 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: Column | str = "token_i
     return docs.withColumn("decoded", texts)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "text") -> DataFrame:
+    """:func:`encode`, then :func:`decode`, in one Python worker for each task where the two calls would need two."""
+
+    def start_kernel() -> Kernel:
+        encoder, decoder = BacktrackingEncoder(vocabulary), OffsetDecoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = encoder.encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
+
+        return there_and_back
+
+    both = in_slices(valid_text(text), start_kernel, "token_ids array<int>, decoded string", _BYTES_AT_ONCE)
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
+
+
 class PairTable(dict):
     """Tells for ``left * size + right`` whether BPE leaves two symbols side by side. It fills as it is asked."""
 

@@ -31,9 +31,7 @@ def read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded text."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read_spread(spark, f"{folder}/documents.parquet", "doc_id"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_spread(spark, f"{folder}/documents.parquet", "doc_id"), Vocabulary.load()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -90,11 +90,11 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark, vocabulary, tokenize
     texts = ODD_TEXTS * 2
     clashing = dict.fromkeys(["token_ids", "decoded", "n_tokens", "a.b"], F.lit("old"))
     docs = documents_of(spark, texts).withColumns(clashing)
-    result = count_tokens(bpe.decode(bpe.encode(docs, vocabulary), vocabulary), vocabulary)
-    assert result.columns == docs.columns
-    assert [row[2:] for row in rows_of(result, "*")] == [
-        (ids, text or "", len(ids), "old") for text, ids in zip(texts, ids_of(tokenizer, texts))
-    ]
+    wanted = [(ids, text or "", len(ids), "old") for text, ids in zip(texts, ids_of(tokenizer, texts))]
+    for coded in (bpe.decode(bpe.encode(docs, vocabulary), vocabulary), bpe.round_trip(docs, vocabulary)):
+        result = count_tokens(coded, vocabulary)
+        assert result.columns == docs.columns
+        assert [row[2:] for row in rows_of(result, "*")] == wanted
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
@@ -115,6 +115,7 @@ def test_texts_are_encoded_once_where_they_are_read(spark, vocabulary):
     docs = spark.read.parquet(f"{data_folder('sf0.001')}/documents.parquet")
     plan = plan_of(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
     assert plan.count("ArrowEvalPython") == 2 and "Exchange" not in plan
+    assert plan_of(bpe.round_trip(docs, vocabulary)).count("apply(") == 1
 
 
 def test_the_queries_match_the_library(spark, tokenizer):
