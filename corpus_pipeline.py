@@ -33,8 +33,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     ``position`` records the order of the mix, for the training loop to sort by.
     """
-    vocabulary = Vocabulary.load()
-    return bpe.decode(bpe.encode(mixing.with_positions(docs), vocabulary), vocabulary).select(
+    return bpe.round_trip(mixing.with_positions(docs), Vocabulary.load()).select(
         "doc_id",
         "lang",
         "source",
