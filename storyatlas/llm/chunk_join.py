@@ -130,14 +130,18 @@ class ChunkJoin:
         return self._join(sets, meetings.where(in_order))
 
     def _join(self, sets: DataFrame, meetings: DataFrame) -> DataFrame:
-        """Send each chunk, with a bounded slice of the guests that it meets under any shingle, to a task."""
+        """Send each chunk, with a slice of the guests that it meets under any shingle, to a task.
+
+        A slice is about twice as large as a chunk can be, which is no larger than a partition of the sets.
+        """
         threshold = self.threshold
 
         def join_chunk(task: pa.Table) -> pa.Table:
             return _join_chunk(task, threshold)
 
         by_pack = Window.partitionBy("chunk").orderBy("pack")
-        load = F.expr(f"bit_count(visitors) * greatest(largest, {2 ** max(0, self.shingle_bits - self.set_bits)})")
+        sets_per_chunk = min(2**self.set_bits, sets.count() // max(1, sets.rdd.getNumPartitions()) + 1)
+        load = F.expr(f"bit_count(visitors) * greatest(largest, {2**self.shingle_bits // sets_per_chunk})")
         own_packs = f"sequence(chunk.first DIV {_PACK}, (chunk.first + shiftleft(1L, chunk.bits) - 1) DIV {_PACK})"
         hosting = f"transform({own_packs}, own -> struct(own AS pack, -1L AS visitors, true AS is_host))"
         visiting = "struct(pack, visitors, false AS is_host)"
