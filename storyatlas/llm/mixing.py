@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, materialize
+from storyatlas.execution import broadcast_if_small, materialize, unbounded
 
 Source = str | None | EllipsisType
 Weights = Mapping[Source, float]
@@ -32,6 +32,7 @@ _LEAST_RESOLUTION = 10_000
 _SLOTS_PER_SOURCE = 50
 _ROWS_PER_STRIPE = 100_000
 _STRIPES_PER_PARTITION = 8
+_STRIPES_PER_BAND = 64
 
 
 @dataclass(frozen=True)
@@ -217,7 +218,7 @@ def _with_starts(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Add ``start``, the total size of the rows of the same source that have a lower ``draw``.
 
     A source is cut into stripes of the range of draws, as many as its number of rows calls for. Rows add up
-    within their stripe, and only the stripes' totals add up within a source, so no source is a hot key.
+    within their stripe, stripes within their band, and only bands within a source, so no source is a hot key.
     """
 
     def size_before(window: WindowSpec) -> Column:
@@ -228,8 +229,11 @@ def _with_starts(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     bits = [(counts.get(number, 0) // stripe_rows).bit_length() for number in range(max(counts, default=0) + 1)]
     stripe = F.expr(f"shiftright(draw, 63 - array({','.join(map(str, bits))})[int(source_no)])")
     striped, key = rows.withColumn("stripe", stripe), ["source_no", "stripe"]
-    totals = striped.groupBy(key).agg(F.sum("size").alias("size"))
-    bases = totals.select(*key, size_before(Window.partitionBy("source_no").orderBy("stripe")).alias("base"))
+    totals = striped.groupBy(*key, F.expr(f"stripe DIV {_STRIPES_PER_BAND} AS band")).agg(F.sum("size").alias("size"))
+    bands = totals.groupBy("source_no", "band").agg(F.sum("size").alias("size"))
+    bands = bands.withColumn("base", size_before(Window.partitionBy("source_no").orderBy("band"))).drop("size")
+    in_band = size_before(Window.partitionBy("source_no", "band").orderBy("stripe"))
+    bases = totals.join(unbounded(bands), ["source_no", "band"]).select(*key, (F.col("base") + in_band).alias("base"))
     # Rows with the same key are ordered by their content, so that a repeated task places them as before.
     in_stripe = Window.partitionBy(key).orderBy("draw", F.xxhash64(F.col("row").cast("string")))
     based = striped.join(broadcast_if_small(materialize(bases)), key)
