@@ -1,9 +1,9 @@
 """An exact similarity join that Spark can run as an equi-join."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storyatlas.functions import similarity
+from storyatlas.operators.lookup import Lookup
 
 
 def _piece_count(length: str, threshold: int) -> str:
@@ -26,10 +26,10 @@ def piece_index(words: DataFrame, threshold: int) -> DataFrame:
     return words.selectExpr("*", "left(word, 1) AS initial", f"explode(array_distinct({pieces})) AS piece")
 
 
-def fuzzy_join(rows: DataFrame, index: DataFrame, threshold: int) -> DataFrame:
+def fuzzy_join(rows: DataFrame, index: Lookup, threshold: int) -> DataFrame:
     """Pair each row with every indexed word that starts like its ``token`` and is similar enough to it.
 
-    ``index`` is a :func:`piece_index` for the same threshold. Adds the word's columns and ``ratio``.
+    ``index`` holds a :func:`piece_index` for the same threshold. Adds the word's columns and ``ratio``.
 
     A token is cut into one piece more than the edits it can be away from a match, so at least one
     piece stands unchanged in that match (the pigeonhole filter of Li et al., "Pass-Join", 2011).
@@ -44,11 +44,11 @@ def fuzzy_join(rows: DataFrame, index: DataFrame, threshold: int) -> DataFrame:
     return (
         rows.selectExpr("*", "bigint(length(token)) AS width", f"{_piece_count('length(token)', threshold)} AS pieces")
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece_no")
-        .join(index, F.expr(f"initial = left(token, 1) AND piece = {piece('piece_no')}"))
+        .transform(index.join, initial="left(token, 1)", piece=piece("piece_no"))
         .where(f"IF(token = word, piece_no = 0, {similarity.edits_allow('token', 'word', threshold)})")
         # As a plain filter the ratio would be pushed into the join and take it out of code generation.
         .selectExpr(
-            "* EXCEPT (width, pieces, piece_no, initial, piece)",
+            "* EXCEPT (width, pieces, piece_no)",
             f"explode(IF({shared_earlier}, NULL, array({similarity.ratio('token', 'word')}))) AS ratio",
         )
         .where(f"ratio >= {threshold}")

@@ -9,6 +9,7 @@ from storyatlas.execution import broadcast_limit, materialize, total_bytes
 from storyatlas.functions import similarity, text
 from storyatlas.operators.fuzzy_join import piece_index
 from storyatlas.operators.lexicon import Lexicon
+from storyatlas.operators.lookup import Lookup
 
 # The largest lookup table, the index of first words, is up to this many times the size of the list.
 _LOOKUP_GROWTH = 8
@@ -46,7 +47,7 @@ def clean_names(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
 class Gazetteer:
     """Cleaned place names, with the lexicon that articles must be cleaned by to match them.
 
-    Its lookup tables are broadcast if the measured list is ``small``, and shuffled otherwise.
+    Its lookup tables are broadcast if the measured list is ``small``, and shuffled with salt otherwise.
     """
 
     names: DataFrame
@@ -69,26 +70,26 @@ class Gazetteer:
         """How many words after the first are screened. A name with more ``is_long`` and is always compared in full."""
         return min(self.most_words - 1, _MOST_SCREENED_WORDS)
 
-    def lookup(self, *columns: str) -> DataFrame:
+    def lookup(self, *columns: str) -> Lookup:
         """The names with the given SQL columns, ready to be joined to a large table."""
         return self._for_join(self.names.selectExpr(*columns))
 
-    def places(self) -> DataFrame:
+    def places(self) -> Lookup:
         """``label, place``: for each complete label the smallest name that has it."""
         return self._for_join(self.names.groupBy("label").agg(F.expr("min(name) AS place")))
 
-    def names_by_first_word(self) -> DataFrame:
+    def names_by_first_word(self) -> Lookup:
         """``word, names``: all the names that start with each word."""
         return self._for_join(self.names.groupBy(F.expr("words[0] AS word")).agg(F.expr("collect_list(name) AS names")))
 
-    def first_word_index(self, threshold: int) -> DataFrame:
+    def first_word_index(self, threshold: int) -> Lookup:
         """Each first ``word`` with its smallest name and the most words that follow it, indexed for a fuzzy join."""
         first_words = self.names.groupBy(F.expr("words[0] AS word")).agg(
             F.expr("min(name) AS first_name"), F.expr("max(size(words)) - 1 AS reach")
         )
         return self._for_join(piece_index(first_words, threshold))
 
-    def continuations(self, every_name: bool) -> DataFrame:
+    def continuations(self, every_name: bool) -> Lookup:
         """Each ``name`` by its ``first_word``, with its ``later_words`` and each one's ``width_i`` and ``mask_i``.
 
         Names that share their first and last word all give the same label when only those two
@@ -107,5 +108,5 @@ class Gazetteer:
         summaries = similarity.word_summaries("later_words", "screened", self.screened_words)
         return self._for_join(names.selectExpr("* EXCEPT (screened)", *summaries))
 
-    def _for_join(self, table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if self.small else table
+    def _for_join(self, table: DataFrame) -> Lookup:
+        return Lookup(table, self.small)

@@ -2,7 +2,8 @@
 
 Up to :func:`drop_overlaps` every step is a projection or a join to the gazetteer, so matching runs
 where the text is read and a much-mentioned place is no hot key. Only the matches are shuffled, once,
-by ``article_id``; scoring and choosing reuse that partitioning.
+by ``article_id``; scoring and choosing reuse that partitioning. With a gazetteer too large to broadcast
+each of those joins shuffles, and deals the rows of a much-mentioned place over many tasks.
 """
 
 from dataclasses import dataclass
@@ -122,7 +123,7 @@ def match_later_words(
         {similarity.ratio("after[i]", "later")} >= {threshold}, false))"""
     return (
         starts.selectExpr("*", *similarity.word_summaries("after", "reach", screened, prefix="seen_"))
-        .join(gazetteer.continuations(every_name), F.expr(f"word = first_word AND ({may_match})"), "left")
+        .transform(gazetteer.continuations(every_name).join, "left", may_match, first_word="word")
         .withColumn("hits", F.expr(hits))
         .selectExpr(
             *starts.columns,
@@ -161,7 +162,7 @@ def label_alternatives(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRu
         phrase_matches(articles, gazetteer, rules, every_name=True)
         .groupBy("article_id", "seg", "pos", "word")
         .agg(F.expr("collect_list(struct(name, label, span)) FILTER (WHERE span > 1) AS longer"))
-        .join(gazetteer.names_by_first_word(), "word")
+        .transform(gazetteer.names_by_first_word().join, word="word")
         .selectExpr("article_id", "seg", "pos", f"inline(array_append({extended}, {bare}))")
         .where("size(names) > 0")
         .selectExpr("* EXCEPT (names)", "bigint(size(names)) AS names", "array_min(names) AS first_name")
@@ -216,7 +217,7 @@ def location_scores(mentions: DataFrame, gazetteer: Gazetteer) -> DataFrame:
             # One number in place of a (seg, pos) struct keeps this a hash aggregation.
             F.expr("min(shiftleft(bigint(seg), 32) + pos) AS first_at"),
         )
-        .join(gazetteer.places(), "label", "left")
+        .transform(gazetteer.places().join, "left", label="label")
         .selectExpr(
             "article_id",
             "label",

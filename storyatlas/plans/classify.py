@@ -54,9 +54,8 @@ def infer_provinces(articles: DataFrame, gazetteer: Gazetteer, output: Store) ->
 
     Words of place names are hidden from the model, since the articles that need it have none.
     """
-    provinces = places.article_locations(articles, gazetteer).join(
-        gazetteer.lookup("name AS focus_location", "province AS label"), "focus_location"
-    )
+    locations = places.article_locations(articles, gazetteer)
+    provinces = gazetteer.lookup("name", "province AS label").join(locations, name="focus_location")
     place_words = load_lexicon(gazetteer.names.selectExpr("explode(words) AS word").distinct())
     labelled = articles.join(unbounded(provinces), "article_id", "left")
     return _learn_and_predict(text_features(labelled, gazetteer.lexicon, place_words), "unlocated", output)

@@ -222,7 +222,7 @@ def locate_by_proper_nouns(
     mentions = materialize(places.drop_overlaps(matches.select(*places.MATCH_COLUMNS, "spelling")))
     in_lower_case = (
         mentions.where(~text.is_capitalised(F.col("spelling")))
-        .join(gazetteer.places(), "label", "left_semi")
+        .transform(gazetteer.places().join, "left_semi", label="label")
         .groupBy("article_id")
         .count()
     )

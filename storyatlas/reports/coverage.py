@@ -32,7 +32,7 @@ def region_rollup(located: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Articles, distinct links and share of the total for each place, district and province, and overall."""
     counts = materialize(
         located.selectExpr("focus_location AS place", "link")
-        .join(gazetteer.lookup("name AS place", "province", "district"), "place")
+        .transform(gazetteer.lookup("name", "province", "district").join, name="place")
         .rollup("province", "district", "place")
         .agg(F.expr("count(*) AS articles"), F.expr("count(DISTINCT link) AS links"))
     )

@@ -24,7 +24,7 @@ def first_word_matches(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRu
     )
     return (
         places.match_first_words(candidates, gazetteer, rules)
-        .join(gazetteer.lookup("words[0] AS word", "name"), "word")
+        .transform(gazetteer.lookup("words[0] AS word", "name").join, word="word")
         .select("token", "name", "ratio", "occurrences")
     )
 
@@ -37,7 +37,7 @@ def _dateline_labels(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return (
         gazetteer.lexicon.with_tokens(pieces, "words", "piece")
         .selectExpr("article_id", "publication_date", "dateline", "array_join(words, ' ') AS label")
-        .join(gazetteer.places(), "label", "left")
+        .transform(gazetteer.places().join, "left", label="label")
     )
 
 
@@ -81,7 +81,7 @@ def spelling_variants(articles: DataFrame, gazetteer: Gazetteer, rules: MatchRul
     return (
         places.drop_overlaps(matches)
         .where("written != label")
-        .join(gazetteer.places(), "label")
+        .transform(gazetteer.places().join, label="label")
         .groupBy("place", "written")
         .agg(
             F.expr("count(*) AS mentions"),
@@ -134,7 +134,7 @@ def confusable_names(gazetteer: Gazetteer, rules: MatchRules = DEFAULT_RULES) ->
     ratios = f"zip_with(after, later_words, (text, later) -> IF({is_near}, {similarity.ratio('text', 'later')}, 0))"
     return (
         places.match_first_words(as_text, gazetteer, rules)
-        .join(others, "word")
+        .transform(others.join, word="word")
         .where("name != other_name AND size(after) = size(later_words)")
         .selectExpr("name", "other_name", "ratio", f"explode(array(coalesce(array_min({ratios}), 100))) AS later_ratio")
         .where(f"later_ratio >= {rules.later_word_ratio}")

@@ -17,7 +17,7 @@ from storyatlas.operators.terms import Corpus, top_terms
 def without_own_place_words(rows: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Drop the rows whose ``term`` is a word of their ``focus_location``."""
     return (
-        rows.join(gazetteer.lookup("name AS focus_location", "words"), "focus_location")
+        rows.transform(gazetteer.lookup("name", "words").join, name="focus_location")
         .where("NOT array_contains(words, term)")
         .drop("words")
     )

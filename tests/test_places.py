@@ -108,6 +108,8 @@ def test_word_lists_too_large_to_broadcast_give_the_same_results(spark, folder,
     assert isinstance(lexicon, JoinedLexicon) and not gazetteer.small
     mentions = places.place_mentions(inputs.articles, gazetteer)
     assert_same_table(mentions.toArrow(), expected.sql("SELECT * FROM place_mentions"))
+    locations = places.with_focus_location(inputs.articles, gazetteer).select("article_id", "focus_location")
+    assert_same_table(locations.toArrow(), expected.sql("SELECT * FROM locate_articles"))
     texts = tokens.lemmatize_texts(inputs.articles, lexicon)
     assert_same_table(texts.toArrow(), expected.sql("SELECT * FROM lemmatize_tokens"))
     joined, inline = term_bags(inputs.articles, lexicon), term_bags(inputs.articles, inputs.lexicon)

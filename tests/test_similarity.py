@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from storyatlas.functions import similarity
 from storyatlas.operators.fuzzy_join import fuzzy_join, piece_index
+from storyatlas.operators.lookup import Lookup
 from tests.support import frame, rows_of
 
 LETTERS = "abl_é\N{DESERET SMALL LETTER LONG I}"
@@ -46,7 +47,7 @@ def test_fuzzy_join_equals_comparing_all_pairs(spark, threshold):
     rng = random.Random(threshold)
     words = sorted({"".join(rng.choices(LETTERS, k=length)) for length in range(1, 45) for _ in range(2)})
     tokens = sorted({misspell(word, edits, rng) for word in words for edits in (0, 1, 1, 2, 4)})
-    index = piece_index(frame(spark, "word string", [(word,) for word in words]), threshold)
+    index = Lookup(piece_index(frame(spark, "word string", [(word,) for word in words]), threshold), small=True)
     joined = fuzzy_join(frame(spark, "token string", [(token,) for token in tokens]), index, threshold)
     scored = [(token, word, plain_ratio(token, word)) for token in tokens for word in words if token[0] == word[0]]
     assert rows_of(joined, "token", "word", "ratio") == [pair for pair in scored if pair[2] >= threshold]

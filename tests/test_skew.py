@@ -1,5 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
+from storyatlas.operators.lookup import Lookup
 from storyatlas.operators.skew import commonest, materialize_evenly, with_group_figures
 from tests.support import assert_same_table
 
@@ -28,3 +30,23 @@ def test_the_broadcast_of_hot_groups_is_bounded_in_bytes(spark, broadcast_limit)
     broadcast_limit(3_500)
     assert sorted(row.key for row in commonest(figures, "count").collect()) == [7, 8, 9]
     assert with_group_figures(figures.select("key"), figures, ["key"], "count").count() == 10
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
+    rows = spark.range(3_000).selectExpr("id % 2 AS side", "IF(id % 3 > 0, 0, nullif(id % 50, 7)) AS key")
+    table = spark.range(90).selectExpr("nullif(id % 30, 7) AS key", "id AS value")
+    wanted = rows.join(table.toDF("other", "value"), F.expr("key = other AND value > 40 * side"), how).drop("other")
+    for small in (True, False):
+        joined = Lookup(table, small).join(rows, how, "value > 40 * side", key="key")
+        assert_same_table(joined.toArrow(), wanted.toArrow())
+    assert Lookup(table, small=False).join(rows.limit(0), how, key="key").collect() == []
+
+
+def test_the_rows_of_one_key_meet_a_large_lookup_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(16_000).selectExpr("IF(id % 4 > 0, 0, id) AS key")
+    joined = Lookup(session.range(16_000), small=False).join(rows, id="key")
+    assert joined.count() == 16_000 and largest_partition(joined) < 3_000
