@@ -29,12 +29,18 @@ from storyatlas.llm.batches import (
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
+TEXTS_PER_LANGUAGE = 1_000
 
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
 # The order under which whole words are counted; character n-grams have their length as their order.
 _WHOLE_WORD = 0
 # What a feature that a language lacks counts as. It lies well below 1, so that a word seen once is clear evidence.
 _UNSEEN_OCCURRENCES = 0.05
+# Every text is credited with so many familiar words, so that a short one is not taken for foreign by chance.
+_FAMILIAR_BY_DEFAULT = 3
+# Where most words are new, as in scripts without spaces, unknown words say nothing against a language.
+_LEAST_RECURRENCE = 0.5
+_VERDICT = {"lang_pred": "string", "score": "double", "familiarity": "double"}
 _SCORES_AT_ONCE = 2 * 1024 * 1024
 _HASH_RANGE = 2**62
 _HUGE_TEXT_BYTES = 1024 * 1024
@@ -42,11 +48,17 @@ _HUGE_TEXT_BYTES = 1024 * 1024
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """For each order, the known features and a row of log relative frequencies for each, one per language."""
+    """For each order, the known features and a row of log relative frequencies for each, one per language.
+
+    ``seen_words`` tells in which languages each word occurred. ``recurrence`` is the share of the words of a
+    new text in each language that should be among its known ones, or 0 if that is too small to go by.
+    """
 
     languages: list[str]
     features: list[pa.Array]
     log_frequencies: list[np.ndarray]
+    seen_words: np.ndarray
+    recurrence: np.ndarray
 
     def word_scores(self, words: pa.Array) -> pa.FixedSizeListArray:
         """A known word's own row; for another, the mean row of the longest n-grams of it that are known.
@@ -72,22 +84,34 @@ class LanguageModel:
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(self.languages))
 
     def start_kernel(self) -> Kernel:
-        """A function from the lists of words of texts to their ``lang_pred, score``."""
-        return partial(self._predict, Memo(self.word_scores))
+        """A function from the lists of words of texts to their ``lang_pred, score, familiarity``."""
+        return partial(self._predict, Memo(self._describe))
+
+    def _describe(self, words: pa.Array) -> pa.StructArray:
+        """Each word's ``scores``, and whether it was ``seen``, in each language."""
+        rows = pc.index_in(words, self.features[_WHOLE_WORD])
+        seen = np.zeros((len(words), len(self.languages)), np.uint8)
+        seen[np.asarray(rows.is_valid())] = self.seen_words[np.asarray(rows.drop_null())]
+        flags = pa.FixedSizeListArray.from_arrays(seen.ravel(), len(self.languages))
+        return pa.StructArray.from_arrays([self.word_scores(words), flags], ["scores", "seen"])
 
     def _look_up(self, order: int, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows = pc.index_in(features, self.features[order])
         return np.asarray(rows.is_valid()), self.log_frequencies[order][np.asarray(rows.drop_null())]
 
-    def _predict(self, word_scores: Kernel, texts: pa.ListArray) -> pa.StructArray:
+    def _predict(self, describe: Kernel, texts: pa.ListArray) -> pa.StructArray:
         lengths = np.asarray(pc.list_value_length(texts))
-        rows = np.asarray(word_scores(texts.flatten()).flatten()).reshape(-1, len(self.languages))
+        owners, words = owners_of(lengths), describe(texts.flatten())
+        rows, seen = (np.asarray(part.flatten()).reshape(-1, len(self.languages)) for part in words.flatten())
         # The words of a text are far from independent, so evidence grows only with the root of their number.
-        evidence = _sum_rows(rows, owners_of(lengths), len(texts)) / np.sqrt(np.maximum(lengths, 1))[:, None]
+        evidence = _sum_rows(rows, owners, len(texts)) / np.sqrt(np.maximum(lengths, 1))[:, None]
         confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(lengths > 0, evidence.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, np.where(lengths > 0, confidence, 0.0)], ["lang_pred", "score"])
+        best, has_words = evidence.argmax(axis=1), lengths > 0
+        familiar = np.bincount(owners, seen[np.arange(len(owners)), best[owners]], len(texts))
+        familiarity = (familiar + _FAMILIAR_BY_DEFAULT) / (self.recurrence[best] * lengths + _FAMILIAR_BY_DEFAULT)
+        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(has_words, best, len(self.languages)))
+        figures = confidence * has_words, np.minimum(familiarity, 1) * has_words
+        return pa.StructArray.from_arrays([names, *figures], list(_VERDICT))
 
 
 def _sum_rows(rows: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
@@ -159,14 +183,24 @@ def _as_model(counts: pa.Table, longest_gram: int) -> LanguageModel:
         table[np.asarray(coded.indices), columns] = np.log(seen / totals[columns])
         features.append(coded.dictionary)
         log_frequencies.append(table)
-    return LanguageModel(languages.to_pylist(), features, log_frequencies)
+    usage = _word_usage(counts.filter(pc.field("order") == _WHOLE_WORD), features[_WHOLE_WORD], languages)
+    return LanguageModel(languages.to_pylist(), features, log_frequencies, *usage)
+
+
+def _word_usage(counts: pa.Table, words: pa.Array, languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A model's ``seen_words`` and ``recurrence``. By Good and Turing, new words are as likely as words seen once."""
+    columns, uses = np.asarray(pc.index_in(counts["lang"], languages)), np.asarray(counts["count"])
+    seen = np.zeros((len(words), len(languages)), bool)
+    seen[np.asarray(pc.index_in(counts["feature"], words)), columns] = True
+    recurrence = np.bincount(columns, uses * (uses > 1), len(languages)) / np.bincount(columns, uses, len(languages))
+    return seen, np.where(recurrence >= _LEAST_RECURRENCE, recurrence, 0)
 
 
 def fit(
     docs: DataFrame,
     text: str = "text",
     label: str = "lang",
-    texts_per_language: int = 1_000,
+    texts_per_language: int = TEXTS_PER_LANGUAGE,
     longest_gram: int = 4,
     most_model_bytes: int = 64 * 1024 * 1024,
 ) -> LanguageModel:
@@ -189,32 +223,42 @@ def fit(
 def identify(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score`` between 0 and 1, from every word of the text, without a shuffle.
 
-    A null text or one without a letter gets ``und`` and 0, as does any text if the model knows no
+    The score only compares the learnt languages with each other. ``familiarity``, also from 0 to 1, is how many
+    of the words the winner knows, against how many it should; it is low for gibberish and unlearnt languages.
+
+    A null text or one without a letter gets ``und`` and zeros, as does any text if the model knows no
     language. A tie goes to the language whose name sorts first. Rows are judged one by one, so
     repeated rows stay repeated and an empty table stays empty.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "familiarity": F.lit(0.0)})
     verdict = _verdict(model, text)
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    return docs.withColumns({name: verdict[name] for name in _VERDICT})
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang", least_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    label: str = "lang",
+    least_score: float = 0.5,
+    least_familiarity: float = 0.1,
 ) -> DataFrame:
     """The rows whose language is told with a score above ``least_score``, with ``label`` set to that language.
 
-    Texts without a letter go, and so do those in which nothing is known. A model that knows no
-    language can judge nothing, so then every text with a letter stays as it is.
+    Texts without a letter go, and so do those in which nothing is known, and those whose words are so foreign
+    that they fall below ``least_familiarity``. A model that knows no language can judge nothing, so then
+    every text with a letter stays as it is.
     """
     if not model.languages:
         return docs.where(valid_text(text).rlike(r"\p{L}"))
     # Behind a generator, the filter cannot be pushed down to where it would score each text a second time.
     judged = docs.select(F.struct("*").alias("row"), F.inline(F.array(_verdict(model, text))))
-    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > least_score))
+    is_certain = (F.col("score") > least_score) & (F.col("familiarity") >= least_familiarity)
+    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & is_certain)
     return kept.select(F.col("row").withField(label, F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def _verdict(model: LanguageModel, text: Column | str) -> Column:
     words_at_once = _SCORES_AT_ONCE // len(model.languages)
-    return in_slices(_words(text), model.start_kernel, "lang_pred string, score double", words_at_once)
+    return in_slices(_words(text), model.start_kernel, ", ".join(map(" ".join, _VERDICT.items())), words_at_once)

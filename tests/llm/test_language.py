@@ -1,4 +1,6 @@
 import math
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -67,6 +69,26 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark, model):
     ]
 
 
+def test_foreign_text_and_gibberish_go_however_clear_the_winner_and_clean_text_stays(spark):
+    rows, generator = table_rows("documents"), random.Random(0)
+    learnt = language.fit(frame(spark, LABELLED, [(row["lang"], row["text"]) for row in rows[::2]]))
+    # Texts made up for the test, in no language of the documents.
+    finnish = "Satama avattiin maanantaina uudelleen kolmen viikon korjausten jälkeen. " * 20
+    gibberish = " ".join("".join(generator.choices(string.ascii_lowercase, k=8)) for _ in range(200))
+    clean = [row["text"] for row in rows[1::2] if len(row["text"].split()) >= 10]
+    docs = documents_of(spark, [finnish, gibberish, *clean])
+    judged = rows_of(language.identify(docs, learnt), "doc_id", "score", "familiarity")
+    assert all(score > 0.5 and familiarity < 0.1 for _, score, familiarity in judged[:2])
+    assert rows_of(language.keep_identified(docs, learnt), "doc_id") == [(key,) for key in range(2, len(judged))]
+
+
+def test_familiarity_is_the_known_words_against_the_expected_unless_words_seldom_recur(spark):
+    learnt = language.fit(frame(spark, LABELLED, [("en", "the the the dog"), ("zh", "港口 重新开放 渔民")]))
+    assert learnt.recurrence.tolist() == [0.75, 0]
+    texts = pa.array([["the"] * 2 + ["then"] * 34, ["the", "dog"], ["then"], ["渔民开放港口"] * 500, []])
+    assert learnt.start_kernel()(texts).field("familiarity").to_pylist() == [5 / 30, 1, 3 / 3.75, 1, 0]
+
+
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, model):
     blank = language.fit(frame(spark, LABELLED, []))
     docs = documents_of(spark, ["words", "12"])
