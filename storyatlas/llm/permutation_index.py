@@ -22,7 +22,7 @@ from storyatlas.llm.batches import as_lists, from_lists, offsets_of, ranges
 
 ship_with_tasks(__name__)
 
-_SEGMENT = (
+SEGMENT_COLUMNS = (
     "segment bigint, ids array<bigint>, vectors array<double>, "
     "file_offsets array<bigint>, posted_rows array<int>, posted_ranks array<smallint>"
 )
@@ -89,8 +89,8 @@ class PermutationIndex:
         def post(segment: pa.Table) -> pa.Table:
             return _inverted_files(segment, chosen)
 
-        segments = rows.withColumn("segment", _deal(segment_count)).groupBy("segment").applyInArrow(post, _SEGMENT)
-        return cls(chosen, materialize(segments), segment_count, segment_rows)
+        by_segment = rows.withColumn("segment", _deal(segment_count)).groupBy("segment")
+        return cls(chosen, materialize(by_segment.applyInArrow(post, SEGMENT_COLUMNS)), segment_count, segment_rows)
 
     def search(
         self, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding", first_wave: float = 0.02
