@@ -69,15 +69,21 @@ def drop_near_duplicates(
     """Keep, with all its columns, one row of each group of :func:`similar_groups`: that with the smallest key.
 
     Of several rows with that key, exactly one stays. Rows without words link with nothing, so they all stay.
+
+    The texts pass through one anti join with the rows that go. Only if a row that should stay is itself
+    repeated, with the same key and text, are they read once more to fetch one of those back.
     """
     linked = _grouped_rows(docs, rules, key, text, count_links=False).where("group_rows > 1")
-    verdicts = broadcast_if_small(materialize(linked.select("id", "text_key", "leads").distinct()))
+    surplus = linked.groupBy("id", "text_key", "leads").count().where("NOT leads OR count > 1").drop("count")
+    surplus = broadcast_if_small(materialize(surplus))
     rows = docs.select(
         F.struct("*").alias("row"), F.col(key).alias("own_id"), text_key(valid_text(text)).alias("own_text")
     )
     same_row = F.expr("own_id <=> id AND own_text <=> text_key")
-    leaders = rows.join(verdicts.where("leads"), same_row, "left_semi").dropDuplicates(["own_text"])
-    return rows.join(verdicts, same_row, "left_anti").unionByName(leaders).select("row.*")
+    kept, repeated_leaders = rows.join(surplus, same_row, "left_anti"), surplus.where("leads")
+    if not repeated_leaders.isEmpty():
+        kept = kept.unionByName(rows.join(repeated_leaders, same_row, "left_semi").dropDuplicates(["own_text"]))
+    return kept.select("row.*")
 
 
 def _grouped_rows(docs: DataFrame, rules: JoinRules, key: str, text: str, count_links: bool) -> DataFrame:

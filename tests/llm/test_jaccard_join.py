@@ -12,7 +12,7 @@ from storyatlas.llm import queries
 from storyatlas.llm.chunk_join import ChunkJoin
 from storyatlas.llm.jaccard_join import JoinRules, drop_near_duplicates, similar_groups
 from storyatlas.llm.skipping_index import OrderedSet, SkippingIndex
-from tests.llm.support import ODD_TEXTS, documents_of, random_words
+from tests.llm.support import ODD_TEXTS, documents_of, plan_of, random_words
 from tests.support import assert_same_table, data_folder, frame, rows_of
 
 SMALL_PIECES = {"block_bytes": 5_000, "chunk_set_bits": 4, "chunk_shingle_bits": 9}
@@ -93,6 +93,7 @@ def test_one_document_of_each_group_stays(spark, broadcast_limit):
     texts = mutated_corpus(0)
     kept = drop_near_duplicates(documents_of(spark, texts), JoinRules(**SMALL_PIECES))
     assert rows_of(kept) == [(key, texts[key]) for key, _, group, _ in brute_force(texts) if key == group]
+    assert "LeftAnti" in plan_of(kept) and "Union" not in plan_of(kept)
 
 
 def test_a_crowd_is_grouped_exactly_with_a_fraction_of_the_meetings(spark, monkeypatch):
