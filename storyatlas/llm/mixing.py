@@ -81,9 +81,10 @@ def schedule(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES)
 def mix(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES) -> DataFrame:
     """The rows that :func:`schedule` puts in the mix, with their own columns only, in the order of the mix.
 
-    Written files have that order by their part number and within each file.
+    Written files have that order by their part number and within each file. What a source has beyond its
+    part is dropped where it is read, to within one stripe, and so is not shuffled.
     """
-    placed, length = _place(docs, weights, rules)
+    placed, length = _place(docs, weights, rules, skip_surplus=True)
     partitions = _shuffle_partitions(docs.sparkSession)
     # Positions are spread evenly, so the ranges are known without the sampling pass of a sort.
     part = F.expr(f"int(least(position DIV {length // partitions + 1}, {partitions - 1}))")
@@ -168,8 +169,11 @@ def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)))
 
 
-def _place(docs: DataFrame, weights: Weights, rules: MixRules) -> tuple[DataFrame, int]:
-    """Each ``row`` of a weighted source with its place in the schedule, and the length of the mix."""
+def _place(docs: DataFrame, weights: Weights, rules: MixRules, skip_surplus: bool = False) -> tuple[DataFrame, int]:
+    """Each ``row`` of a weighted source with its place in the schedule, and the length of the mix.
+
+    With ``skip_surplus``, rows that are not in the mix may be left out.
+    """
     spark, names = docs.sparkSession, list(slot_shares(weights))
     named = [(number, name) for number, name in enumerate(names) if name is not OTHERS]
     rows = (
@@ -192,9 +196,11 @@ def _place(docs: DataFrame, weights: Weights, rules: MixRules) -> tuple[DataFram
     for source, weight, own in zip(present, exact, slots):
         sources.append((source.source_no, source.total, len(own), round(weight * length)))
         turns += [(source.source_no, turn, slot) for turn, slot in enumerate(own)]
+    figures = _lookup(spark, sources, "source_no", "total", "share", "quota")
+    quotas = figures.select("source_no", "quota") if skip_surplus else None
     placed = (
-        _with_starts(rows, {source.source_no: source.rows for source in present})
-        .join(_lookup(spark, sources, "source_no", "total", "share", "quota"), "source_no")
+        _with_starts(rows, {source.source_no: source.rows for source in present}, quotas)
+        .join(figures, "source_no")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(rules.epochs - 1))))
         .withColumn("start", F.expr("epoch * total + start"))
         .selectExpr("*", f"start DIV {rules.block_size} AS block", "block % share AS turn")
@@ -214,11 +220,12 @@ def _place(docs: DataFrame, weights: Weights, rules: MixRules) -> tuple[DataFram
     return placed, int(length)
 
 
-def _with_starts(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+def _with_starts(rows: DataFrame, counts: dict[int, int], quotas: DataFrame | None) -> DataFrame:
     """Add ``start``, the total size of the rows of the same source that have a lower ``draw``.
 
     A source is cut into stripes of the range of draws, as many as its number of rows calls for. Rows add up
     within their stripe, stripes within their band, and only bands within a source, so no source is a hot key.
+    Given ``quotas``, the stripes that start beyond their source's ``quota`` are left out.
     """
 
     def size_before(window: WindowSpec) -> Column:
@@ -234,6 +241,8 @@ def _with_starts(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     bands = bands.withColumn("base", size_before(Window.partitionBy("source_no").orderBy("band"))).drop("size")
     in_band = size_before(Window.partitionBy("source_no", "band").orderBy("stripe"))
     bases = totals.join(unbounded(bands), ["source_no", "band"]).select(*key, (F.col("base") + in_band).alias("base"))
+    if quotas is not None:
+        bases = bases.join(quotas, "source_no").where("base < quota").drop("quota")
     # Rows with the same key are ordered by their content, so that a repeated task places them as before.
     in_stripe = Window.partitionBy(key).orderBy("draw", F.xxhash64(F.col("row").cast("string")))
     based = striped.join(broadcast_if_small(materialize(bases)), key)
