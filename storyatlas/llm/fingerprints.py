@@ -32,6 +32,29 @@ def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def _runs(items: Column, field: str) -> Column:
+    """``struct<first, final>``, the indexes of each run of items that agree in a field."""
+
+    def is_border(index: Column) -> Column:
+        return ~F.get(items, index - 1)[field].eqNullSafe(F.get(items, index)[field])
+
+    def between(borders: Column) -> Column:
+        return F.transform(
+            _positions(F.size(borders) - 1),
+            lambda run: F.struct(borders[run].alias("first"), (borders[run + 1] - 1).alias("final")),
+        )
+
+    return _let(F.filter(_positions(F.size(items) + 1), is_border), between)
+
+
+def _members(items: Column, run: Column) -> Column:
+    return F.transform(F.sequence(run["first"], run["final"]), lambda index: items[index])
+
+
+def _flat_map(items: Column, body: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(items, body))
+
+
 def anchors(text: Column | str, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
     """The fingerprint of a whole text: ``struct<positions, hashes>`` of its closed syncmers, in text order.
 
@@ -86,42 +109,93 @@ def likeness(left: Column, right: Column) -> Column:
 def shared_spans(left: Column, right: Column, k: int = KMER_WORDS) -> Column:
     """The passages that two fingerprints share, as ``array<struct<left_start, right_start, n_words>>``.
 
-    Anchors that occur once in each text are paired. Pairs that overlap or touch, and are shifted by
-    the same number of words, form a span. Spans come in the order of the left text.
+    A span is a run of anchors that both texts have, at the same distances, and that cannot be made longer.
+    It reaches from its first anchor to its last, which is within ``k - s - 1`` words of either end of the passage.
+    A passage that stands m times in one text and n times in the other gives m * n spans, apart from those that
+    lie within a longer one at the same shift. Spans come in the order of the left text.
+
+    Only the pairs of anchors at which a span starts or ends are made, so the work follows the number of anchors
+    and of spans, even if a text is one line many times over.
     """
 
-    def entries(side: int, of: Column) -> Column:
-        def entry(kmer: Column, at: Column) -> Column:
-            return F.struct(kmer.alias("kmer"), F.lit(side).alias("side"), at.alias("at"))
-
-        return F.zip_with(of["hashes"], of["positions"], entry)
-
-    def unique_pairs(both: Column) -> Column:
-        def opens_pair(index: Column) -> Column:
-            kmer = both[index]["kmer"]
-            before, after, beyond = (F.get(both, index + step)["kmer"].eqNullSafe(kmer) for step in (-1, 1, 2))
-            return after & ~before & ~beyond & (both[index]["side"] < both[index + 1]["side"])
-
-        def pair(index: Column) -> Column:
-            at = both[index]["at"]
-            return F.struct((both[index + 1]["at"] - at).alias("shift"), at.alias("at"))
-
-        return F.transform(F.filter(_positions(F.size(both) - 1), opens_pair), pair)
-
-    def chains(pairs: Column) -> Column:
-        def breaks_before(index: Column) -> Column:
-            earlier, later = F.get(pairs, index - 1), F.get(pairs, index)
-            return F.coalesce((earlier["shift"] != later["shift"]) | (later["at"] - earlier["at"] > k), F.lit(True))
-
-        return F.zip_with(
-            F.filter(pairs, lambda _, index: breaks_before(index)),
-            F.filter(pairs, lambda _, index: breaks_before(index + 1)),
-            lambda first, final: F.struct(
-                first["at"].alias("left_start"),
-                (first["at"] + first["shift"]).alias("right_start"),
-                (final["at"] + k - first["at"]).alias("n_words"),
-            ),
+    def entries(side: int, of: Column, step: int) -> Column:
+        """Each anchor with its ``context``: the anchor ``step`` away and its distance, or else the side."""
+
+        def entry(kmer: Column, index: Column) -> Column:
+            at = of["positions"][index]
+            gap = F.abs(F.get(of["positions"], index + step) - at)
+            context = F.when(gap <= k, F.xxhash64(F.get(of["hashes"], index + step), gap)).otherwise(side)
+            return F.struct(kmer.alias("kmer"), context.alias("context"), F.lit(side).alias("side"), at.alias("at"))
+
+        return F.transform(of["hashes"], entry)
+
+    def all_pairs(lefts: Column, rights: Column) -> Column:
+        def pair(one: Column, other: Column) -> Column:
+            return F.struct((other["at"] - one["at"]).alias("shift"), one["at"].alias("at"))
+
+        return _flat_map(rights, lambda other: F.transform(lefts, lambda one: pair(one, other)))
+
+    def pairs_across_contexts(sides: Column) -> Column:
+        lefts, rights = sides[0], sides[1]
+
+        def from_run(run: Column) -> Column:
+            context = lefts[run["first"]]["context"]
+            return all_pairs(_members(lefts, run), F.filter(rights, lambda other: other["context"] != context))
+
+        return _flat_map(_runs(lefts, "context"), from_run)
+
+    def parting_pairs(both: Column) -> Column:
+        """The pairs of equal anchors whose contexts differ, by shift and position."""
+
+        def on_side(side: int, run: Column) -> Column:
+            return F.filter(_members(both, run), lambda each: each["side"] == side)
+
+        def from_run(run: Column) -> Column:
+            return _let(F.array(on_side(0, run), on_side(1, run)), pairs_across_contexts)
+
+        def has_several_contexts(run: Column) -> Column:
+            return both[run["first"]]["context"] != both[run["final"]]["context"]
+
+        return F.sort_array(_flat_map(F.filter(_runs(both, "kmer"), has_several_contexts), from_run))
+
+    def span(first: Column, final: Column) -> Column:
+        return F.struct(
+            first["at"].alias("left_start"),
+            (first["at"] + first["shift"]).alias("right_start"),
+            (final["at"] + k - first["at"]).alias("n_words"),
+        )
+
+    def spans(texts: Column) -> Column:
+        firsts, finals = (
+            _let(F.sort_array(F.concat(entries(0, texts[0], step), entries(1, texts[1], step))), parting_pairs)
+            for step in (-1, 1)
         )
+        # The spans of one shift share no anchor, so its starts and ends are in the same order.
+        return F.sort_array(F.zip_with(firsts, finals, span))
+
+    return _let(F.array(left, right), spans)
+
+
+def longest_shared_span(left: Column, right: Column, k: int = KMER_WORDS) -> Column:
+    """The greatest ``n_words`` among the :func:`shared_spans`, or 0 if there are none.
+
+    Versions of a text often open alike. If the right one goes on with an anchor that the left one lacks, no span
+    crosses that anchor. If what follows is no longer than the opening either, the spans need not be listed.
+    """
+
+    def longest(one: Column, other: Column) -> Column:
+        def from_opening(count: Column) -> Column:
+            at = other["positions"]
+            opening = F.coalesce(F.get(at, count - 1) + k - F.get(at, 0), F.lit(0))
+            rest = F.get(at, F.size(at) - 1) + k - F.get(at, count)
+            is_foreign = ~F.array_contains(one["hashes"], F.get(other["hashes"], count))
+            listed = F.coalesce(F.array_max(shared_spans(one, other, k)["n_words"]), F.lit(0))
+            return F.when((count == F.size(at)) | (is_foreign & (rest <= opening)), opening).otherwise(listed)
+
+        def alike(field: str) -> Column:
+            agreements = F.zip_with(one[field], other[field], lambda mine, theirs: mine.eqNullSafe(theirs))
+            return F.array_position(F.array_append(agreements, False), False).cast("int") - 1
+
+        return _let(F.least(alike("hashes"), alike("positions")), from_opening)
 
-    paired = _let(F.sort_array(F.concat(entries(0, left), entries(1, right))), unique_pairs)
-    return F.sort_array(_let(F.sort_array(paired), chains))
+    return _let(F.array(left, right), lambda texts: longest(texts[0], texts[1]))

@@ -1,6 +1,7 @@
 """Helpers shared by the tests of the corpus operators. All texts here are made up for the tests."""
 
 import random
+from collections import defaultdict
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
@@ -44,5 +45,18 @@ def random_words(generator: random.Random, count: int, choices: int = 10**6) ->
     return [f"w{generator.randrange(choices)}" for _ in range(count)]
 
 
+def common_runs(left: list[str], right: list[str]) -> list[tuple[int, int, int]]:
+    """By brute force, where each run of shared words that cannot be made longer starts in each text, and its length."""
+    places, runs = defaultdict(list), []
+    for other, word in enumerate(right):
+        places[word].append(other)
+    for at, word in enumerate(left):
+        for other in places[word]:
+            if at == 0 or other == 0 or left[at - 1] != right[other - 1]:
+                most = min(len(left) - at, len(right) - other)
+                runs.append((at, other, next((n for n in range(most) if left[at + n] != right[other + n]), most)))
+    return runs
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -4,8 +4,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from storyatlas.llm.fingerprints import anchors, digest, fingerprint, likeness, shared_spans
-from tests.llm.support import ODD_TEXTS, column_of, documents_of, plan_of, random_words
+from storyatlas.llm.fingerprints import anchors, digest, fingerprint, likeness, longest_shared_span, shared_spans
+from tests.llm.support import ODD_TEXTS, column_of, common_runs, documents_of, plan_of, random_words
 from tests.support import data_folder, frame
 
 
@@ -48,6 +48,38 @@ def test_a_passage_is_found_at_its_place_in_both_texts(spark):
     assert unrelated == empty == []
 
 
+def test_spans_of_texts_with_repeated_lines_are_those_of_brute_force(spark):
+    generator = random.Random(3)
+    lines = [random_words(generator, count) for count in (1, 3, 7, 12, 30)]
+    texts = [sum(generator.choices(lines, k=12), []) for _ in range(30)]
+    texts += [random_words(generator, 80, choices) for choices in (1, 1, 2, 2, 3, 3)] + [lines[4] * 2, lines[4]]
+    pairs = list(zip(texts, texts[1:]))
+    found = compare(spark, [(" ".join(left), " ".join(right)) for left, right in pairs], shared_spans)
+    for (left, right), spans in zip(pairs, found):
+        syncmers, wanted = closed_syncmers(left, 5, 2), []
+        for at, other, length in common_runs(left, right):
+            if inside := [start for start in syncmers if at <= start <= at + length - 5]:
+                wanted.append((inside[0], inside[0] + other - at, inside[-1] + 5 - inside[0]))
+        assert [tuple(span.values()) for span in spans] == sorted(wanted)
+
+
+def test_the_longest_span_is_the_longest_of_all_however_the_texts_open(spark):
+    generator = random.Random(5)
+    lines = [" ".join(random_words(generator, count)) for count in (1, 3, 7, 12, 30)]
+    pairs = [(None, ""), (lines[4], None), (None, lines[4])]
+    for _ in range(200):
+        opening, *endings = (generator.choices(lines, k=generator.randrange(8)) for _ in range(3))
+        pairs.append(tuple(" ".join(opening + ending) for ending in endings))
+    wanted = [max((span["n_words"] for span in spans), default=0) for spans in compare(spark, pairs, shared_spans)]
+    assert compare(spark, pairs, longest_shared_span) == wanted
+
+
+def test_one_line_many_times_over_has_one_span_for_each_shift(spark):
+    text = " ".join(random_words(random.Random(4), 8) * 20_000)
+    (spans,) = compare(spark, [(text, text)], shared_spans)
+    assert len(spans) == 2 * 20_000 - 1 and max(span["n_words"] for span in spans) >= 8 * 20_000 - 4
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     generator = random.Random(2)
     first, second, third = (" ".join(random_words(generator, 1_000)) for _ in range(3))
