@@ -3,12 +3,13 @@
 This is proportionate-fair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996). Block ``j`` of a source
 with weight ``w`` is released at slot ``floor(j / w)`` and is due by slot ``ceil((j + 1) / w)``. Each slot
 goes to the released block with the earliest deadline. After any ``t`` slots the source has then had
-``w * t`` blocks, give or take less than one. The schedule repeats, so one period of it places all rows.
+``w * t`` blocks, give or take less than one. Tasks work out the schedule, each for a window of slots.
 """
 
 import heapq
+import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from types import EllipsisType
@@ -18,7 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, materialize, unbounded
+from storyatlas.execution import broadcast_if_small, materialize, ship_with_tasks, unbounded
+
+ship_with_tasks(__name__)
 
 Source = str | None | EllipsisType
 Weights = Mapping[Source, float]
@@ -27,9 +30,8 @@ Weights = Mapping[Source, float]
 OTHERS = ...
 MOST_SOURCES = 10_000
 
-# Weights without a small common denominator are rounded to a period of so many slots, or so many for each source.
-_LEAST_RESOLUTION = 10_000
-_SLOTS_PER_SOURCE = 50
+_BLOCKS_PER_WINDOW = 500_000
+_BLOCKS_PER_BATCH = 10_000
 _ROWS_PER_STRIPE = 100_000
 _STRIPES_PER_PARTITION = 8
 _STRIPES_PER_BAND = 64
@@ -131,28 +133,106 @@ def slot_shares(weights: Weights) -> dict[Source, int]:
         raise ValueError(f"A mix takes at most {MOST_SOURCES} weights, all finite and none negative.")
     names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (type(name) is str, str(name)))
     exact = _as_fractions([weights[name] for name in names])
-    finest = max(_LEAST_RESOLUTION, _SLOTS_PER_SOURCE * len(names))
-    period = min(math.lcm(*(weight.denominator for weight in exact)), finest)
-    return {name: max(1, round(weight * period)) for name, weight in zip(names, exact)}
+    period = math.lcm(*(weight.denominator for weight in exact))
+    return {name: int(weight * period) for name, weight in zip(names, exact)}
+
 
+def earliest_deadline_first(
+    shares: list[int], blocks: list[range] | None = None, window: range | None = None
+) -> list[list[int]]:
+    """The slots that each source's ``blocks`` get within a ``window``; by default, those of one period.
 
-def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
-    """The slots of each source in one period. Of equal deadlines, the earlier source's goes first."""
+    Of equal deadlines, the earlier source's goes first. A slot stays empty if no block is released for it.
+    """
     period = sum(shares)
+    blocks = [range(share) for share in shares] if blocks is None else blocks
+    window = range(period) if window is None else window
     slots: list[list[int]] = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
+    waiting = sorted((own.start * period // shares[source], source) for source, own in enumerate(blocks) if own)
+    slot, released = window.start, []
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        if slot >= window.stop:
+            break
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            deadline = math.ceil((len(slots[source]) + 1) * period / shares[source])
-            heapq.heappush(released, (deadline, source))
+            block = blocks[source].start + len(slots[source])
+            heapq.heappush(released, (_deadline(block, shares[source], period), source))
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        next_release = len(slots[source]) * period // shares[source]
-        heapq.heappush(waiting, (next_release, source))
+        if (block := blocks[source].start + len(slots[source])) in blocks[source]:
+            heapq.heappush(waiting, (block * period // shares[source], source))
+        slot += 1
     return slots
 
 
+def block_slots(spark: SparkSession, shares: list[int], counts: list[int]) -> DataFrame:
+    """``turn, block, release, deadline, slot`` for so many blocks of each source; ``turn`` is the source's index.
+
+    The result is that of one run of :func:`earliest_deadline_first` over all slots. Each window is first run
+    with only the blocks released in it, which tells what it leaves to the next, and then with those left to it.
+    """
+    period, context = sum(shares), spark.sparkContext
+    parts = max(context.defaultParallelism, sum(counts) // _BLOCKS_PER_WINDOW + 1)
+    windows = _windows(shares, counts, parts)
+
+    def released_before(slot: int) -> list[int]:
+        return [min(count, -(-slot * share // period)) for share, count in zip(shares, counts)]
+
+    def run(window: range, done: list[int]) -> list[list[int]]:
+        return earliest_deadline_first(shares, list(map(range, done, released_before(window.stop))), window)
+
+    def reach_alone(window: range) -> list[int]:
+        done = released_before(window.start)
+        return [first + len(own) for first, own in zip(done, run(window, done))]
+
+    done_before = [[0] * len(shares)]
+    for window, reach in zip(windows, context.parallelize(windows, len(windows)).map(reach_alone).collect()):
+        # Blocks left over may take any slot, so they push out those due last. That is at most one of each source,
+        # because a block that is not yet due at the end of a window has no released successor.
+        done = done_before[-1]
+        last = [(_deadline(end - 1, shares[turn], period), turn) for turn, end in enumerate(reach) if end > done[turn]]
+        for _, turn in heapq.nlargest(max(0, sum(reach) - sum(done) - len(window)), last):
+            reach[turn] -= 1
+        done_before.append(reach)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            placed = (
+                (turn, block, block * period // shares[turn], _deadline(block, shares[turn], period), slot)
+                for turn, own in enumerate(run(windows[number], done_before[number]))
+                for block, slot in enumerate(own, done_before[number][turn])
+            )
+            for rows in itertools.batched(placed, _BLOCKS_PER_BATCH):
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names)
+
+    names = ["turn", "block", "release", "deadline", "slot"]
+    numbers = spark.range(len(windows), numPartitions=len(windows))
+    return numbers.mapInArrow(place, ", ".join(f"{name} bigint" for name in names))
+
+
+def _deadline(block: int, share: int, period: int) -> int:
+    return -(-(block + 1) * period // share)
+
+
+def _last_deadline(shares: list[int], counts: list[int]) -> int:
+    period = sum(shares)
+    return max((_deadline(count - 1, share, period) for share, count in zip(shares, counts)), default=1)
+
+
+def _windows(shares: list[int], counts: list[int], parts: int) -> list[range]:
+    """Cut all slots into at most ``parts`` windows, in each of which about as many blocks are released."""
+    period, total = sum(shares), sum(counts)
+    cuts, spent, rate = [], 0, period
+    for count, share in sorted(zip(counts, shares), key=lambda source: Fraction(*source)):
+        # Until this source runs out, ``spent + slot * rate / period`` blocks are released before a slot.
+        while len(cuts) < parts and (rest := total * len(cuts) // parts - spent) * share < count * rate:
+            cuts.append(rest * period // rate)
+        spent, rate = spent + count, rate - share
+    return list(itertools.starmap(range, itertools.pairwise(sorted({0, *cuts, _last_deadline(shares, counts)}))))
+
+
 def _as_fractions(weights: list[float]) -> list[Fraction]:
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
@@ -164,8 +244,8 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
-    """A broadcast table of whole numbers, apart from any ``name``. ``MOST_SOURCES`` bounds its rows."""
-    schema = pa.schema({name: pa.string() if name == "name" else pa.int64() for name in names})
+    """A broadcast table of whole numbers, apart from any ``name`` or ``weight``. ``MOST_SOURCES`` bounds its rows."""
+    schema = pa.schema({name: {"name": pa.string(), "weight": pa.float64()}.get(name, pa.int64()) for name in names})
     return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)))
 
 
@@ -189,30 +269,32 @@ def _place(docs: DataFrame, weights: Weights, rules: MixRules, skip_surplus: boo
     )
     present = sorted(rows.groupBy("source_no").agg(F.count("*").alias("rows"), F.sum("size").alias("total")).collect())
     weights = {names[source.source_no]: weights[names[source.source_no]] for source in present}
-    exact, slots = _as_fractions(list(weights.values())), earliest_deadline_first(list(slot_shares(weights).values()))
-    period = sum(map(len, slots))
+    exact, shares = _as_fractions(list(weights.values())), list(slot_shares(weights).values())
+    counts = [-(-source.total * rules.epochs // rules.block_size) for source in present]
+    if _last_deadline(shares, counts) * rules.block_size >= 2**63:
+        raise ValueError("A weight is so small that the positions of its source's rows would not fit in 64 bits.")
     length = min((source.total * rules.epochs / weight for source, weight in zip(present, exact)), default=0)
-    sources, turns = [], []
-    for source, weight, own in zip(present, exact, slots):
-        sources.append((source.source_no, source.total, len(own), round(weight * length)))
-        turns += [(source.source_no, turn, slot) for turn, slot in enumerate(own)]
-    figures = _lookup(spark, sources, "source_no", "total", "share", "quota")
+    sources = [
+        (source.source_no, turn, source.total, float(weight), round(weight * length))
+        for turn, (source, weight) in enumerate(zip(present, exact))
+    ]
+    figures = _lookup(spark, sources, "source_no", "turn", "total", "weight", "quota")
     quotas = figures.select("source_no", "quota") if skip_surplus else None
     placed = (
         _with_starts(rows, {source.source_no: source.rows for source in present}, quotas)
         .join(figures, "source_no")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(rules.epochs - 1))))
         .withColumn("start", F.expr("epoch * total + start"))
-        .selectExpr("*", f"start DIV {rules.block_size} AS block", "block % share AS turn")
-        .join(_lookup(spark, turns, "source_no", "turn", "first_slot"), ["source_no", "turn"])
+        .withColumn("block", F.expr(f"start DIV {rules.block_size}"))
+        .join(unbounded(block_slots(spark, shares, counts)), ["turn", "block"])
         .selectExpr(
             "row",
-            f"share / {period} AS weight",
+            "weight",
             "epoch",
             "block",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            f"(block DIV share) * {period} + first_slot AS slot",
+            "release",
+            "deadline",
+            "slot",
             f"slot * {rules.block_size} + start % {rules.block_size} AS position",
             "start < quota AS in_mix",
         )

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -36,9 +37,10 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
         assert all(abs(sum(slot < time for slot in own) * period - share * time) < period for time in range(period + 1))
 
 
-def test_simple_weights_are_exact_and_others_nearly_so():
+def test_weights_are_exact():
     assert mixing.slot_shares(WEIGHTS | {"off": 0}) == {None: 1, "books": 6, "code": 3, "web": 10}
-    assert mixing.slot_shares({"a": 2**0.5, "b": 1, "c": 1e-9}) == {"a": 5_858, "b": 4_142, "c": 1}
+    shares = mixing.slot_shares({"a": 2**0.5, "b": 1, "c": 1e-9})
+    assert shares == {"a": 14_142_135_623_730_951, "b": 10**16, "c": 10**7}
     with pytest.raises(ValueError):
         mixing.slot_shares({"a": -1})
 
@@ -54,6 +56,27 @@ def test_the_mix_holds_its_weights_until_a_source_runs_out(docs):
     assert greatest_lag([row.source for row in mixed], WEIGHTS) < 4
 
 
+def test_a_long_mix_with_a_rare_source_stays_within_one_block_of_its_targets(spark):
+    sources = Counter({"web": 40_009, "books": 12_003, "code": 8_001, "rare": 2})
+    weights = {name: rows / sources.total() for name, rows in sources.items()}
+    docs = frame(spark, SCHEMA, enumerate(sources.elements()))
+    placed = mixing.schedule(docs, sources, MixRules(block_size=1)).toArrow().sort_by("slot").to_pydict()
+    assert greatest_lag(placed["source"], weights) < 1
+    assert placed["slot"] == list(range(sources.total())) and all(placed["in_mix"])
+    assert dict(zip(placed["source"], placed["weight"])) == weights
+
+
+@pytest.mark.parametrize("runs_out", [False, True])
+def test_windows_give_the_schedule_of_one_run(spark, monkeypatch, runs_out):
+    generator = random.Random(5)
+    shares = [generator.randint(1, 10 ** generator.randint(0, 3)) for _ in range(30)]
+    counts = [generator.randint(1, 300) for _ in shares] if runs_out else shares
+    monkeypatch.setattr(mixing, "_BLOCKS_PER_WINDOW", sum(counts) // 7)
+    whole = mixing.earliest_deadline_first(shares, list(map(range, counts)), range(10**9))
+    wanted = [(turn, block, slot) for turn, own in enumerate(whole) for block, slot in enumerate(own)]
+    assert sorted(rows_of(mixing.block_slots(spark, shares, counts), "turn", "block", "slot")) == wanted
+
+
 def test_written_files_are_in_the_order_of_the_mix(docs, tmp_path):
     mixing.mix(docs, WEIGHTS, MixRules(block_size=1, epochs=2)).write.parquet(str(tmp_path / "mix"))
     rows = [row for path in sorted((tmp_path / "mix").glob("*.parquet")) for row in pq.read_table(path).to_pylist()]
