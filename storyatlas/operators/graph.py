@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
     to the best leader that any task found for it, and the leaders form a smaller graph. Priorities
     are drawn afresh at each level, so even a long chain shrinks by a constant factor (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020). A hub is never gathered.
-    The last level is the first one with no more edges than a task holds at once.
+    The first level is always distributed. One task finishes what is left, once it can hold all those edges.
     """
 
     def join_up(batches: Batches) -> Batches:
@@ -57,10 +57,10 @@ def connected_components(edges: DataFrame, edges_at_once: int = _EDGES_AT_ONCE)
 
     node_type = edges.schema["a"].dataType.simpleString()
     schema = f"node {node_type}, leader {node_type}, priority bigint"
-    edges, moves = materialize(edges), []
+    moves = []
     for level in itertools.count():
         ranked = edges.selectExpr("a", "b", *(f"xxhash64({end}, {level}) AS {end}_priority" for end in "ab"))
-        if edges.count() <= edges_at_once:
+        if level > 0 and edges.count() <= edges_at_once:
             components = ranked.repartition(1).mapInArrow(join_up, schema).selectExpr("node", "leader AS component")
             break
         stars = materialize(ranked.hint("rebalance", "a").mapInArrow(join_up, schema))

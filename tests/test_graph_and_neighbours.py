@@ -21,6 +21,21 @@ def test_components_of_a_long_chain_and_a_hub_that_no_task_holds_whole(spark):
     assert list(members.values()) == [list(range(301)), list(range(1000, 1200)), [2000, 2001], [3000]]
 
 
+def test_a_small_graph_is_contracted_before_one_task_finishes_it(spark, monkeypatch):
+    edges = frame(spark, "a bigint, b bigint", [(n, n + 1) for n in range(300)])
+    repartition, gathered = type(edges).repartition, []
+
+    def counting(rows, partitions, *keys):
+        if partitions == 1:
+            gathered.append(rows.count())
+        return repartition(rows, partitions, *keys)
+
+    monkeypatch.setattr(type(edges), "repartition", counting)
+    nodes, components = zip(*rows_of(connected_components(edges)))
+    assert sorted(nodes) == list(range(301)) and len(set(components)) == 1
+    assert sum(gathered) < 300
+
+
 def exact_ranks(nodes: list, edges: list[tuple]) -> np.ndarray:
     index, weights = {node: number for number, node in enumerate(nodes)}, np.zeros((len(nodes), len(nodes)))
     for a, b, weight in edges:
