@@ -2,7 +2,6 @@
 
 import sys
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,8 +15,6 @@ BROADCAST_LIMIT_SETTING = "spark.storyatlas.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
-_planning = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -47,17 +44,32 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_by(frame: DataFrame, key: str) -> DataFrame:
-    """Materialize rows partitioned and sorted by a key, so that later joins on it neither shuffle nor sort them."""
-    arranged, settings = frame.repartition(key).sortWithinPartitions(key), frame.sparkSession.conf
-    # A checkpoint remembers its partitioning only if it was planned without adaptive execution.
-    with _planning:
-        adaptive = settings.get(ADAPTIVE_SETTING)
-        settings.set(ADAPTIVE_SETTING, "false")
-        try:
-            arranged._jdf.queryExecution().executedPlan()
-        finally:
-            settings.set(ADAPTIVE_SETTING, adaptive)
-    return materialize(arranged)
+    """Materialize rows partitioned and sorted by a key, so that later joins on it neither shuffle nor sort them.
+
+    A checkpoint remembers its partitioning only if it was planned without adaptive execution. That is switched off
+    in a copy of the session, so jobs that other threads plan meanwhile keep it.
+    """
+    spark = frame.sparkSession
+    own = spark._jsparkSession.cloneSession()
+    own.conf().set(ADAPTIVE_SETTING, "false")
+
+    def moved(rows: DataFrame, session: object) -> DataFrame:
+        plan = rows._jdf.queryExecution().analyzed()
+        return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, plan), spark)
+
+    return moved(materialize(moved(frame.repartition(key).sortWithinPartitions(key), own)), spark._jsparkSession)
+
+
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, for readers that each need a part of it."""
+    path = scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a merge join use the order in which the files of a bucketed table were written, and not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The ids of received messages can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
