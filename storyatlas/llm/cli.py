@@ -9,10 +9,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storyatlas.llm import bpe, fingerprints, jaccard_join, language, licenses, mixing, saved, sharding, token_counts
+from storyatlas.llm.line_dedup import BATCHES, LineRules, dedup_against
+from storyatlas.llm.line_index import LineIndex
 from storyatlas.llm.main_text import extract_main_text
+from storyatlas.llm.periodic_runs import RunRules, find_runs
 from storyatlas.llm.permutation_index import PermutationIndex
+from storyatlas.llm.prefix_trie import PrefixTrie
 from storyatlas.llm.vocabulary import Vocabulary
 from storyatlas.session import build_session
 from storyatlas.sources.store import Store
@@ -78,6 +83,30 @@ def drop_duplicates(job: Job) -> DataFrame:
     return jaccard_join.drop_near_duplicates(job.table, job.join_rules)
 
 
+def dedup_lines(job: Job) -> None:
+    """Drop the lines that many documents share, counting those of all earlier runs with the same index."""
+    options, state = job.options, job.store(f"{job.options.index}/state")
+    index = saved.load_line_index(state) if state.next_number() else LineIndex.empty(job.spark, f"{options.index}/runs")
+    rules = LineRules(options.least_characters, options.least_documents)
+    cleaned, index = dedup_against(index, job.table, rules, options.batches)
+    # The index moves on last, so a run that fails can be repeated.
+    cleaned.write.parquet(options.output)
+    saved.save_line_index(state, index)
+
+
+def collapse_runs(job: Job) -> DataFrame:
+    """List the stretches in which a text repeats itself, and cut each down to one period."""
+    found = find_runs(job.table, RunRules(job.options.least_words, job.options.least_repeats))
+    return found.withColumn("text", F.expr("IF(size(runs) > 0, collapsed, text)")).drop("collapsed", "n_words")
+
+
+def share_prefixes(job: Job) -> None:
+    """Write each opening of the conversations once, as nodes, and the node that each conversation ends in."""
+    trie = PrefixTrie.build(job.table)
+    trie.with_texts(job.table).write.parquet(f"{job.options.output}/nodes")
+    trie.endings.write.parquet(f"{job.options.output}/endings")
+
+
 def mix(job: Job) -> DataFrame:
     """Interleave the sources in their target proportions."""
     return mixing.mix(job.table, dict(job.options.weights or mixing.tempered_weights(job.table)))
@@ -145,6 +174,17 @@ COMMANDS: dict[Callable[[Job], DataFrame | None], dict[str, dict]] = {
     fingerprint: {},
     group_duplicates: _SIMILARITY,
     drop_duplicates: _SIMILARITY,
+    dedup_lines: {
+        "--index": {"required": True, "help": "folder for the hashes of all lines seen, made by the first run"},
+        "--least-characters": {"type": int, "default": LineRules.least_characters, "help": "shorter lines stay"},
+        "--least-documents": {"type": int, "default": LineRules.least_documents, "help": "rarer lines stay"},
+        "--batches": {"type": int, "default": BATCHES, "help": "in how many steps the table enters the index"},
+    },
+    collapse_runs: {
+        "--least-words": {"type": int, "default": RunRules.least_words, "help": "length of the shortest run"},
+        "--least-repeats": {"type": int, "default": RunRules.least_repeats, "help": "periods that a run must hold"},
+    },
+    share_prefixes: {},
     mix: {
         "--weights": {
             "type": source_weight,

@@ -7,6 +7,7 @@ from storyatlas.execution import scratch_folder
 from storyatlas.llm import bpe, language, mixing, sharding
 from storyatlas.llm.jaccard_join import similar_groups
 from storyatlas.llm.licenses import scan_licenses
+from storyatlas.llm.line_dedup import dedup_lines
 from storyatlas.llm.main_text import extract_main_text
 from storyatlas.llm.permutation_index import PermutationIndex
 from storyatlas.llm.token_counts import count_tokens
@@ -103,6 +104,38 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.select("doc_id", F.size("matches").alias("n_matches"), "licenses", "matches")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, how many of them it loses for being in three documents, and a digest of the rest."""
+    return dedup_lines(read_spread(spark, f"{folder}/documents.parquet", "doc_id")).selectExpr(
+        "doc_id", "n_lines", "bigint(size(dropped_lines)) AS n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+# What ``deduplicated_lines`` returns for documents with distinct ids, in DuckDB.
+DEDUPLICATED_LINES_SQL = r"""
+WITH keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS line_key
+    FROM (
+        SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents)
+    )
+), common AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
+)
+SELECT
+    doc_id,
+    count(*) AS n_lines,
+    count(*) FILTER (doc_id < keeper) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (keeper IS NULL OR doc_id = keeper), ''))
+        AS kept_sha256
+FROM keyed LEFT JOIN common USING (line_key)
+GROUP BY doc_id
+"""
+
 # What ``near_duplicate_groups`` returns for documents with distinct ids, by brute force in DuckDB.
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (

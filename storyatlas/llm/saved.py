@@ -1,4 +1,4 @@
-"""Language models, vector indexes and shard layouts on disk, so that a later job can go on from them.
+"""Language models, vector and line indexes and shard layouts on disk, so that a later job can go on from them.
 
 Each ``save`` replaces the content of its store in one step. Each ``load`` raises ``FileNotFoundError``
 if nothing has been saved there.
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from storyatlas.llm.batches import as_lists, from_lists
 from storyatlas.llm.language import LanguageModel
+from storyatlas.llm.line_index import LineIndex, Run
 from storyatlas.llm.permutation_index import SEGMENT_COLUMNS, PermutationIndex, Pivots
 from storyatlas.llm.sharding import Layout, ShardFile
 from storyatlas.sources.store import Dataset, FileFormat, Store
@@ -24,6 +25,9 @@ INDEX = Dataset("index", "points array<double>, shape array<int>, depth int, seg
 SEGMENTS = Dataset("segments", SEGMENT_COLUMNS, FileFormat("parquet", {"maxRecordsPerFile": "8"}))
 COLUMNS = Dataset("columns", "ddl string")
 FILES = Dataset("files", "position bigint, shard int, uri string, rows bigint")
+RUNS = Dataset(
+    "runs", "folder string, buckets int, period int, runs array<struct<path: string, batches: bigint>>, tally string"
+)
 
 
 def save_language_model(store: Store, model: LanguageModel) -> None:
@@ -82,6 +86,18 @@ def load_layout(store: Store) -> Layout:
     return Layout(schema, [ShardFile(*file) for _, *file in sorted(store.read(FILES).collect())])
 
 
+def save_line_index(store: Store, index: LineIndex) -> None:
+    """Write the one row of ``runs``, which names the folders that are in use. The hashes stay where they are."""
+    values = index.folder, index.buckets, index.period, [run._asdict() for run in index.runs], index.tally
+    store.replace({RUNS: _frame(store, RUNS, *([value] for value in values))})
+
+
+def load_line_index(store: Store) -> LineIndex:
+    """The index saved by :func:`save_line_index`."""
+    folder, buckets, period, runs, tally = _only_row(store, RUNS)
+    return LineIndex(store.spark, folder, buckets, period, tuple(Run(*run) for run in runs), tally)
+
+
 def _frame(store: Store, dataset: Dataset, *columns: object) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(dataset.schema))
     return store.spark.createDataFrame(pa.table(dict(zip(schema.names, columns, strict=True)), schema))
