@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -43,21 +43,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_by(frame: DataFrame, key: str) -> DataFrame:
-    """Materialize rows partitioned and sorted by a key, so that later joins on it neither shuffle nor sort them.
+def planned_with(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of the session with other settings, which jobs in other threads thus never see.
 
-    A checkpoint remembers its partitioning only if it was planned without adaptive execution. That is switched off
-    in a copy of the session, so jobs that other threads plan meanwhile keep it.
+    What is built on the result is planned in that copy too.
     """
-    spark = frame.sparkSession
-    own = spark._jsparkSession.cloneSession()
-    own.conf().set(ADAPTIVE_SETTING, "false")
+    session = frame.sparkSession._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        session.conf().set(name, value)
+    return _in_session(frame, session)
+
 
-    def moved(rows: DataFrame, session: object) -> DataFrame:
-        plan = rows._jdf.queryExecution().analyzed()
-        return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, plan), spark)
+def _in_session(frame: DataFrame, session: Any) -> DataFrame:
+    spark, plan = frame.sparkSession, frame._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, plan), spark)
 
-    return moved(materialize(moved(frame.repartition(key).sortWithinPartitions(key), own)), spark._jsparkSession)
+
+def materialize_by(frame: DataFrame, key: str) -> DataFrame:
+    """Materialize rows partitioned and sorted by a key, so that later joins on it neither shuffle nor sort them."""
+    # A checkpoint remembers its partitioning only if it was planned without adaptive execution.
+    arranged = planned_with(frame.repartition(key).sortWithinPartitions(key), {ADAPTIVE_SETTING: "false"})
+    return _in_session(materialize(arranged), frame.sparkSession._jsparkSession)
 
 
 def materialize_columns(frame: DataFrame) -> DataFrame:

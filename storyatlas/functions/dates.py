@@ -7,6 +7,7 @@ from operator import itemgetter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storyatlas.functions.arrays import let, running_sums
 from storyatlas.functions.text import WORD_CHARACTER
 
 MONTHS = "january february march april may june july august september october november december".split()
@@ -225,6 +226,26 @@ def reading(grammar: DateGrammar) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
+def mentions_in(text: str, grammar: DateGrammar) -> str:
+    """Spark SQL for the ``char_offset, phrase, kind, tag_date`` of each date phrase of a text; none for null.
+
+    ``tag_date`` is null for an impossible day, and for a relative phrase without a ``publication_date``.
+    """
+    # One scan marks the phrases, so that the pieces between marks alternate between gap and phrase.
+    padded = f"' ' || replace(coalesce({text}, ''), '#', '*')"
+    pieces = f"split(regexp_replace({padded}, r'{phrase_pattern(grammar)}', '$1#$2#'), '#', -1)"
+    placed = f"""zip_with(pieces, {running_sums("transform(pieces, piece -> length(piece))")},
+        (piece, reach) -> struct(reach - length(piece) - 1 AS char_offset, piece AS phrase))"""
+    phrases = let("pieces", pieces, f"filter({placed}, (piece, number) -> number % 2 = 1)")
+    mention = let(
+        "meaning",
+        let("wording", "lower(found.phrase)", reading(grammar)),
+        """named_struct('char_offset', found.char_offset, 'phrase', found.phrase, 'kind', meaning.kind,
+            'tag_date', IF(year(meaning.day) BETWEEN 1 AND 9999, meaning.day, NULL))""",
+    )
+    return f"transform({phrases}, found -> {mention})"
+
+
 def exact_date(value: Column | str) -> Column:
     """The date if the text is a real day written exactly as ``yyyy-MM-dd``, else null."""
     return F.regexp_extract(value, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")

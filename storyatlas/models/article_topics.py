@@ -4,7 +4,6 @@ No result depends on another article, so there is no shuffle. A task fits all th
 Arrow batch at once, as one block-diagonal matrix, which an article leaves when it has converged.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,9 +41,9 @@ class _Matrices:
     sentence_counts: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_Matrices":
-        sentence_counts = batch["sentences"].value_lengths().to_numpy().astype(np.intp)
-        sentences = batch["sentences"].flatten()
+    def of(cls, batch: pa.ListArray) -> "_Matrices":
+        sentence_counts = batch.value_lengths().to_numpy().astype(np.intp)
+        sentences = batch.flatten()
         words = sentences.flatten()
         terms = words.unique().sort()
         sentence = np.repeat(np.arange(len(sentences)), sentences.value_lengths())
@@ -57,7 +56,7 @@ class _Matrices:
         terms = terms.take(term_no)
         return cls(
             Block(pa.nulls(len(sentences)), terms, np.bincount(rows), columns, weights),
-            Block(batch["article_id"], terms, np.bincount(owner), np.arange(len(pairs)), np.ones(len(pairs))),
+            Block(pa.nulls(len(batch)), terms, np.bincount(owner), np.arange(len(pairs)), np.ones(len(pairs))),
             sentence_counts,
         )
 
@@ -128,37 +127,41 @@ def _fit_lda(matrices: _Matrices, topics: int, max_steps: int) -> tuple[np.ndarr
     return factors, mix
 
 
-def per_article_topics(
+def with_own_topics(
     articles: DataFrame, lexicon: Lexicon, topics: int = 3, terms: int = 3, max_steps: int = 1000
 ) -> DataFrame:
-    """``article_id, lda_terms, nmf_terms, topics`` for every article; the lists are empty without terms.
+    """Replace ``detail`` with ``lda_terms, nmf_terms, topics``; the lists are empty without terms.
 
     Each model lists the heaviest ``terms`` of each of its ``topics``, strongest topic first.
     ``topics`` holds the entries of the first list that are also in the second. An article that has
-    not converged after ``max_steps`` is taken as it is then.
+    not converged after ``max_steps`` is taken as it is then. The other columns never leave the JVM.
     """
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["article_id", "lda_terms", "nmf_terms"]
-        for batch in batches:
-            has_terms = pc.greater(batch["sentences"].value_lengths().fill_null(0), 0)
-            blank = batch["article_id"].filter(pc.invert(has_terms))
-            nothing = pa.array([[]] * len(blank), pa.list_(pa.string()))
-            yield pa.record_batch([blank, nothing, nothing], names)
-            batch = batch.filter(has_terms)
-            for start in range(0, len(batch), _ARTICLES_AT_ONCE):
-                matrices = _Matrices.of(batch.slice(start, _ARTICLES_AT_ONCE))
-                lda, nmf = (matrices.pick(*model(matrices, topics, max_steps), terms) for model in (_fit_lda, _fit_nmf))
-                yield pa.record_batch([matrices.articles.ids, lda, nmf], names)
-
+    def fit(batch: pa.Array) -> pa.Array:
+        has_terms = np.asarray(batch.value_lengths().fill_null(0)) > 0
+        worded, nothing = batch.filter(has_terms), pa.array([[]], pa.list_(pa.string()))
+        picks = {_fit_lda: [nothing], _fit_nmf: [nothing]}
+        for start in range(0, len(worded), _ARTICLES_AT_ONCE):
+            matrices = _Matrices.of(worded.slice(start, _ARTICLES_AT_ONCE))
+            for model, own in picks.items():
+                own.append(matrices.pick(*model(matrices, topics, max_steps), terms))
+        columns = [pa.concat_arrays(own).take(np.cumsum(has_terms) * has_terms) for own in picks.values()]
+        return pa.StructArray.from_arrays(columns, ["lda_terms", "nmf_terms"])
+
+    kept = articles.drop("detail").columns
     pieces = F.split(text.without_footer("detail"), r"(?<=[.?\n])")
     words = F.transform(pieces, lambda piece: text.terms(piece, lexicon.unlisted(text.COMMON_WORDS)))
-    sentences = articles.select("article_id", words.alias("sentences"))
     content = f"transform(sentences, words -> filter(words, word -> NOT {lexicon.is_stop_word('word')}))"
-    id_type = articles.schema["article_id"].dataType.simpleString()
+    fitted = F.arrow_udf(fit, "lda_terms array<string>, nmf_terms array<string>")
     return (
-        lexicon.attach(sentences, "flatten(sentences)")
-        .selectExpr("article_id", f"filter({content}, words -> size(words) > 0) AS sentences")
-        .mapInArrow(fit, f"article_id {id_type}, lda_terms array<string>, nmf_terms array<string>")
+        lexicon.attach(articles.select(*kept, words.alias("sentences")), "flatten(sentences)")
+        .select(*kept, F.inline(F.array(fitted(F.expr(f"filter({content}, words -> size(words) > 0)")))))
         .withColumn("topics", agreed_terms("lda_terms", "nmf_terms"))
     )
+
+
+def per_article_topics(
+    articles: DataFrame, lexicon: Lexicon, topics: int = 3, terms: int = 3, max_steps: int = 1000
+) -> DataFrame:
+    """``article_id`` and the columns of :func:`with_own_topics` for every article."""
+    return with_own_topics(articles.select("article_id", "detail"), lexicon, topics, terms, max_steps)

@@ -1,16 +1,17 @@
 """From article text to date mentions and the day that a story is about.
 
-Articles need ``header, summary, detail`` and a ``publication_date``. Only the phrases are shuffled,
-once, by ``article_id``; counting and choosing reuse that partitioning.
+Articles need ``header, summary, detail`` and a ``publication_date``. Phrases are found, counted and chosen
+among inside the article's own row, so an article gets its day wherever it happens to be, without a shuffle.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyatlas.execution import unbounded
-from storyatlas.functions import dates, text
+from storyatlas.functions import arrays, dates, text
 from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar
 
 # The sections of an article in reading order, with their column and the weight of a date that appears there.
@@ -21,13 +22,38 @@ SECTIONS = (("Header", "header", 10), ("Summary", "summary", 5), ("Details", "de
 MOST_MENTIONED_DAY = "min_by(tag_date, struct(-mentions, tag_date))"
 HEAVIEST_DAY = "min_by(tag_date, struct(-weight, tag_date))"
 
-FocusRule = Callable[[DataFrame], DataFrame]
 FooterRule = Callable[[str], Column]
 
 # How the publication line is told from the body: by its opening words, or as the line before the last.
 FOOTER_RULES: dict[str, FooterRule] = {"wording": text.without_footer, "position": text.without_second_last_line}
 
 
+@dataclass(frozen=True)
+class FocusRule:
+    """Chooses the day with the greatest ``measure``, the earliest on a tie.
+
+    ``value`` is Spark SQL for the measure of a ``day``: its ``members`` count its mentions, and its ``head``
+    has the ``section_order`` and ``char_offset`` of the first.
+    """
+
+    measure: str
+    value: str
+
+    def choice(self, tags: str) -> str:
+        """Spark SQL for the ``focus_time`` and its measure, from a list of tags for each section; null without any."""
+        mentions = f"""flatten(transform({tags}, (own, section_order) -> transform(own, tag ->
+            named_struct('tag_date', tag.tag_date, 'section_order', section_order, 'char_offset', tag.char_offset))))"""
+        ranked = f"""transform({arrays.groups(mentions, "tag_date")},
+            day -> named_struct('rank', -({self.value}), 'chosen',
+                named_struct('focus_time', day.head.tag_date, '{self.measure}', {self.value})))"""
+        return f"array_min({ranked}).chosen"
+
+
+_SECTION_WEIGHT = f"array({', '.join(str(weight) for _, _, weight in SECTIONS)})[day.head.section_order]"
+by_frequency = FocusRule("mentions", "bigint(day.members)")
+by_position = FocusRule("weight", f"{_SECTION_WEIGHT} * bigint(day.members) / greatest(day.head.char_offset, 1)")
+
+
 def stack_sections(articles: DataFrame, footer_rule: FooterRule = text.without_footer) -> DataFrame:
     """Replace the three texts with one row for each that is not null; the body loses its footer.
 
@@ -51,23 +77,9 @@ def date_mentions(
 
     ``tag_date`` is null for an impossible day, and for a relative phrase without a publication date.
     """
-    # One scan marks the phrases, so that the pieces between marks alternate between gap and phrase.
-    padded = F.expr("' ' || replace(section_text, '#', '*')")
-    pieces = F.split(F.regexp_replace(padded, dates.phrase_pattern(grammar), "$1#$2#"), "#", -1)
-    running_length = """sum(gap + length(phrase)) OVER (
-        PARTITION BY article_id, section_order ORDER BY piece_no ROWS UNBOUNDED PRECEDING)"""
-    return (
-        stack_sections(articles.select("article_id", "publication_date", "header", "summary", "detail"), footer_rule)
-        .withColumn("pieces", pieces)
-        .selectExpr("*", "posexplode_outer(pieces) AS (piece_no, phrase)")
-        .where("piece_no % 2 = 1")
-        .selectExpr("* EXCEPT (section_text, pieces)", "length(pieces[piece_no - 1]) AS gap")
-        .repartition("article_id")
-        .selectExpr("*", f"int({running_length}) - length(phrase) - 1 AS char_offset", "lower(phrase) AS wording")
-        # Exploding one value keeps later filters on the day from resolving the phrase all over again.
-        .selectExpr("*", f"inline(array({dates.reading(grammar)}))")
-        .selectExpr("* EXCEPT (piece_no, gap, wording, day)", "IF(year(day) BETWEEN 1 AND 9999, day, NULL) AS tag_date")
-    )
+    texts = articles.select("article_id", "publication_date", "header", "summary", "detail")
+    mentions = dates.mentions_in("section_text", grammar)
+    return stack_sections(texts, footer_rule).selectExpr("* EXCEPT (section_text)", f"inline({mentions})")
 
 
 def resolved_dates(
@@ -80,10 +92,12 @@ def resolved_dates(
 def time_tags(resolved: DataFrame) -> DataFrame:
     """One row for each article and day: ``mentions``, where it first appears, and its ``weight``.
 
-    The weight is the first section's weight times the mentions, divided by the first offset.
+    The weight is the first section's weight times the mentions, divided by the first offset. The rows
+    are partitioned by article, so that a further grouping by article needs no shuffle.
     """
     return (
-        resolved.groupBy("article_id", "publication_date", "tag_date")
+        resolved.repartition("article_id")
+        .groupBy("article_id", "publication_date", "tag_date")
         .agg(
             F.expr("count(*) AS mentions"),
             F.expr("min(struct(section_order, char_offset, section, section_weight)) AS earliest"),
@@ -97,22 +111,57 @@ def time_tags(resolved: DataFrame) -> DataFrame:
     )
 
 
-def by_frequency(tags: DataFrame) -> DataFrame:
-    """``article_id, focus_time, mentions``: the most mentioned day of each article."""
-    chosen = F.expr(f"{MOST_MENTIONED_DAY} AS focus_time")
-    return tags.groupBy("article_id").agg(chosen, F.expr("max(mentions) AS mentions"))
+def _with_tags(articles: DataFrame, texts: Column, rule: FocusRule, grammar: DateGrammar) -> DataFrame:
+    """Add ``tags``, the resolved mentions in each of some texts, and the rule's choice among them."""
+    resolved = f"filter({dates.mentions_in('passage', grammar)}, mention -> mention.tag_date IS NOT NULL)"
+    # Exploding one value keeps the optimizer from searching the texts again for each use of the result.
+    return (
+        articles.withColumn("tags", texts)
+        .withColumn("tags", F.explode(F.array(F.expr(f"transform(tags, passage -> {resolved})"))))
+        .selectExpr("*", f"inline(array({rule.choice('tags')}))")
+    )
+
+
+def dated_articles(
+    articles: DataFrame,
+    rule: FocusRule = by_frequency,
+    grammar: DateGrammar = STANDARD_GRAMMAR,
+    footer_rule: FooterRule = text.without_footer,
+) -> DataFrame:
+    """Add ``focus_time``, the rule's measure of it, and ``tags``: a list of resolved mentions for each section.
+
+    An article that names no day gets its publication date, and a null measure.
+    """
+    tagged = _with_tags(articles, F.array("header", "summary", footer_rule("detail")), rule, grammar)
+    return tagged.withColumn("focus_time", F.coalesce("focus_time", "publication_date"))
+
 
+def dated_segments(articles: DataFrame, grammar: DateGrammar = STANDARD_GRAMMAR) -> DataFrame:
+    """``article_id, publication_date, focus_time, seg, segment, days`` for each segment of a body that names a day.
 
-def by_position(tags: DataFrame) -> DataFrame:
-    """``article_id, focus_time, weight``: the heaviest day of each article."""
-    return tags.groupBy("article_id").agg(F.expr(f"{HEAVIEST_DAY} AS focus_time"), F.expr("max(weight) AS weight"))
+    ``days`` has each ``tag_date`` with its first ``phrase``, and ``focus_time`` is the article's most mentioned day.
+    The footer names no day. Every segment is read by itself, so a phrase cannot hold a full stop.
+    """
+    texts = F.concat(F.array("header", "summary"), text.segments(text.without_footer("detail")))
+    mentions = "transform(own, tag -> named_struct('tag_date', tag.tag_date, 'tag', tag))"
+    days = f"""transform({arrays.groups(mentions, "tag_date")},
+        day -> named_struct('tag_date', day.head.tag_date, 'phrase', day.head.tag.phrase))"""
+    segments = "transform(segments, (segment, seg) -> struct(seg, segment, get(tags, seg + 2) AS own))"
+    return (
+        _with_tags(articles.where("detail IS NOT NULL"), texts, by_frequency, grammar)
+        .withColumn("segments", text.segments("detail"))
+        .selectExpr("article_id", "publication_date", "focus_time", f"inline({segments}) AS (seg, segment, own)")
+        .where("size(own) > 0")
+        .selectExpr("* EXCEPT (own)", f"{days} AS days")
+    )
 
 
 def focus_times(
     articles: DataFrame, rule: FocusRule = by_frequency, grammar: DateGrammar = STANDARD_GRAMMAR
 ) -> DataFrame:
-    """The rule's choice for each article that names a day."""
-    return rule(time_tags(resolved_dates(articles, grammar)))
+    """``article_id, focus_time`` and the rule's measure, for each article that names a day."""
+    dated = dated_articles(articles, rule, grammar).select("article_id", "focus_time", rule.measure)
+    return dated.where(F.col(rule.measure).isNotNull())
 
 
 def with_focus_time(articles: DataFrame, chosen: DataFrame) -> DataFrame:

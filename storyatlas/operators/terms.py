@@ -16,14 +16,20 @@ _ROW_BYTES = 48
 _ORDINARY_TERM_BYTES = 48
 
 
-def term_bags(articles: DataFrame, lexicon: Lexicon, key: str = "article_id") -> DataFrame:
-    """The ``key`` of each article and its body's ``terms``, with repeats and without stop words or the footer."""
+def with_terms(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace ``detail`` with its ``terms``, with repeats and without stop words or the footer."""
+    kept = articles.drop("detail").columns
     words = text.terms(text.without_footer("detail"), lexicon.unlisted(text.COMMON_WORDS))
-    return lexicon.attach(articles.select(key, words.alias("words")), "words").selectExpr(
-        key, f"filter(words, word -> NOT {lexicon.is_stop_word('word')}) AS terms"
+    return lexicon.attach(articles.select(*kept, words.alias("words")), "words").selectExpr(
+        *kept, f"filter(words, word -> NOT {lexicon.is_stop_word('word')}) AS terms"
     )
 
 
+def term_bags(articles: DataFrame, lexicon: Lexicon, key: str = "article_id") -> DataFrame:
+    """The ``key`` of each article and its body's ``terms``."""
+    return with_terms(articles.select(key, "detail"), lexicon)
+
+
 def idf(df: str, articles: int) -> str:
     """Spark SQL for the smoothed inverse document frequency."""
     return f"ln({1 + articles} / (1 + {df})) + 1"

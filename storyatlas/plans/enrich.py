@@ -1,29 +1,36 @@
-"""The main jobs: find each article's place, then the date and topics of those that have one."""
+"""The main jobs: find each article's place, then the date and topics of those that have one.
+
+The text is scanned twice and shuffled once. The first scan finds the places, and shuffles only matches. The second
+brings the text to those places, which drops the articles without one. Dates and terms are then read in the rows
+that are left, and topics come to the text where it lies.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, concurrently, materialize, unbounded
+from storyatlas.execution import broadcast_if_small, concurrently, materialize, shuffle_partitions, unbounded
 from storyatlas.functions import text
 from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar, free_grammar
-from storyatlas.models.article_topics import per_article_topics
+from storyatlas.models.article_topics import with_own_topics
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.topics import consensus_topics
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon
 from storyatlas.operators.skew import materialize_evenly
-from storyatlas.operators.terms import Corpus, Vocabulary, term_bags
+from storyatlas.operators.terms import Corpus, Vocabulary, with_terms
 from storyatlas.plans.ingest import ARCHIVE_QUARANTINE
+from storyatlas.sources.buckets import Buckets
 from storyatlas.sources.store import JSON, Dataset, Store
 
 SECTIONS = ("header", "summary", "details")
 
 _ARTICLES_PER_FILE = 50_000
+_READ_COLUMNS = ("article_id", "publication_date", "header", "summary", "detail", "link", "category", "pic_url")
 
 
 @dataclass(frozen=True)
@@ -38,13 +45,22 @@ class CorpusTopics:
     picker: Callable[[Corpus], DataFrame] = Corpus.keywords
     vocabulary: Vocabulary | None = None
 
-    def read(self, articles: DataFrame, lexicon: Lexicon) -> DataFrame:
-        """What is needed from each article's text."""
-        return term_bags(articles, lexicon)
+    def add(self, located: DataFrame, lexicon: Lexicon, layout: Buckets) -> DataFrame:
+        """Replace ``detail`` with ``topics`` in articles that are partitioned by a layout.
 
-    def pick(self, bags: DataFrame) -> DataFrame:
-        """``article_id, topics`` from what was read of the located articles."""
-        return self.picker(Corpus(bags, self.vocabulary or Vocabulary.fit(bags)))
+        While the corpus is fitted, the articles wait in a table of that layout, of which fitting reads only the
+        terms. With a given vocabulary, as for the batches of a stream, they wait in a checkpoint, which Spark
+        clears away. Then they move a second time if their topics are too many to broadcast.
+        """
+        read = with_terms(located, lexicon)
+        waiting = materialize(read) if self.vocabulary else layout.materialize(read)
+        bags = waiting.select("article_id", "terms")
+        topics = self.picker(Corpus(bags, self.vocabulary or Vocabulary.fit(bags))).select("article_id", "topics")
+        if self.vocabulary:
+            joined = waiting.join(broadcast_if_small(materialize(topics)), "article_id", "left")
+        else:
+            joined = _join_in_place(waiting, topics, layout, "left")
+        return joined.withColumn("topics", F.expr("coalesce(topics, array())"))
 
 
 @dataclass(frozen=True)
@@ -54,13 +70,9 @@ class OwnTopics:
     topics: int = 3
     terms: int = 3
 
-    def read(self, articles: DataFrame, lexicon: Lexicon) -> DataFrame:
-        """What is needed from each article's text, which here is the finished result."""
-        return per_article_topics(articles, lexicon, self.topics, self.terms)
-
-    def pick(self, fitted: DataFrame) -> DataFrame:
-        """``article_id, topics`` from what was read of the located articles."""
-        return fitted
+    def add(self, located: DataFrame, lexicon: Lexicon, layout: Buckets) -> DataFrame:
+        """Replace ``detail`` with ``topics``. No row has to wait for another, so the layout plays no part."""
+        return with_own_topics(located, lexicon, self.topics, self.terms)
 
 
 @dataclass(frozen=True)
@@ -73,6 +85,7 @@ class Recipe:
         match_rules: how places are recognised.
         date_grammar: which date phrases are recognised.
         footer_rule: how the publication line is taken off the body, one of ``focus_time.FOOTER_RULES``.
+        with_tags: whether records keep ``tags``, the date mentions of each section.
     """
 
     focus_rule: focus_time.FocusRule = focus_time.by_frequency
@@ -80,6 +93,7 @@ class Recipe:
     match_rules: places.MatchRules = places.DEFAULT_RULES
     date_grammar: DateGrammar = STANDARD_GRAMMAR
     footer_rule: focus_time.FooterRule = text.without_footer
+    with_tags: bool = False
 
 
 KEYWORDS = Recipe()
@@ -90,63 +104,40 @@ STANDALONE = Recipe(topics=OwnTopics(), date_grammar=free_grammar())
 PLACE_AND_TIME = Recipe(focus_time.by_position, topics=None)
 
 
-def _findings(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe, with_tags: bool = False) -> DataFrame:
-    """``article_id, focus_location, focus_time`` of the located articles, and their ``topics`` and tags if wanted.
-
-    Places, dates and terms are found side by side where the text is read. Unlocated articles are
-    dropped from those small results, which costs less than shuffling the text to drop them first.
-    """
-    resolved = focus_time.resolved_dates(articles, recipe.date_grammar, recipe.footer_rule)
+def _join_in_place(articles: DataFrame, findings: DataFrame, layout: Buckets, how: str = "inner") -> DataFrame:
+    """Join findings by ``article_id`` in the buckets of a layout. They learn their bucket from the keys alone."""
+    if layout.then_by:
+        findings = articles.select(*layout.keys, "article_id").join(unbounded(findings), "article_id")
+    return layout.join(articles, findings, how)
 
-    def choose_days(mentions: DataFrame) -> DataFrame:
-        return recipe.focus_rule(focus_time.time_tags(mentions)).select("article_id", "focus_time")
 
-    locations, dates, readings = concurrently(
-        lambda: materialize(places.article_locations(articles, gazetteer, recipe.match_rules)),
-        lambda: materialize(resolved if with_tags else choose_days(resolved)),
-        lambda: recipe.topics and materialize(recipe.topics.read(articles, gazetteer.lexicon)),
-    )
-    found = locations
-    for more in (choose_days(dates), _section_tags(dates)) if with_tags else (dates,):
-        found = found.join(unbounded(more), "article_id", "left")
-    if not recipe.topics:
-        return found
-    topics = recipe.topics.pick(readings.join(unbounded(locations), "article_id", "left_semi"))
-    found = found.join(unbounded(topics.select("article_id", "topics")), "article_id", "left")
-    return found.withColumn("topics", F.expr("coalesce(topics, array())"))
-
-
-def _section_tags(resolved: DataFrame) -> DataFrame:
-    tag_lists = "sort_array(collect_list(struct(char_offset, struct(phrase, char_offset, tag_date) AS tag))"
-    return resolved.groupBy("article_id").agg(
-        *(F.expr(f"{tag_lists} FILTER (WHERE lower(section) = '{name}')).tag AS {name}_tags") for name in SECTIONS)
+def _records(articles: DataFrame, locations: DataFrame, lexicon: Lexicon, recipe: Recipe, layout: Buckets) -> DataFrame:
+    """The flat records of the articles that have one of the ``locations``, partitioned by the layout."""
+    read = articles.select(*dict.fromkeys([*_READ_COLUMNS, *layout.keys]))
+    located = _join_in_place(read, locations, layout)
+    dated = focus_time.dated_articles(located, recipe.focus_rule, recipe.date_grammar, recipe.footer_rule)
+    records = dated.select(
+        *located.columns, "focus_time", recipe.footer_rule("detail").alias("details"), *["tags"] * recipe.with_tags
     )
-
-
-def _record_fields(joined: DataFrame, found: DataFrame, recipe: Recipe) -> DataFrame:
-    """The records of articles that have been joined to what was ``found`` in them."""
-    return joined.select(
+    return (recipe.topics.add(records, lexicon, layout) if recipe.topics else records).select(
         "article_id",
         "focus_location",
-        F.coalesce("focus_time", "publication_date").alias("focus_time"),
+        "focus_time",
         F.col("publication_date").alias("creation_date"),
-        "header",
-        "summary",
-        recipe.footer_rule("detail").alias("details"),
+        *SECTIONS,
         "link",
         "category",
         F.col("pic_url").alias("picture"),
-        *found.drop("article_id", "focus_location", "focus_time").columns,
+        *["tags"] * recipe.with_tags,
+        *["topics"] * bool(recipe.topics),
     )
 
 
 def enrich(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS) -> DataFrame:
-    """One flat record for each article that has a focus location. The others take no part in topic fitting.
-
-    The findings are joined to each other first, so the text is shuffled once.
-    """
-    found = _findings(articles, gazetteer, recipe)
-    return _record_fields(articles.join(unbounded(found), "article_id"), found, recipe)
+    """One flat record for each article that has a focus location. The others are not read for dates or topics."""
+    layout = Buckets(shuffle_partitions(articles.sparkSession), ("article_id",))
+    locations = places.article_locations(articles, gazetteer, recipe.match_rules)
+    return _records(articles, locations, gazetteer.lexicon, recipe, layout)
 
 
 def enrich_by_day(
@@ -154,27 +145,19 @@ def enrich_by_day(
 ) -> DataFrame:
     """The records of :func:`enrich`, gathered by publication date. A crowded day is cut into pieces.
 
-    Each article and its findings are sent to the same piece and meet there. So the one shuffle of the
-    text serves both the join and a write that is split by date.
+    An article meets its place and its topics in its piece. So the one shuffle of the text also serves
+    a write that is split by date.
     """
     pieces = F.ceil(F.count("*") / articles_per_piece).alias("pieces")
-    days = articles.groupBy(F.col("publication_date").alias("day")).agg(pieces)
-    found, days = concurrently(
-        lambda: _findings(articles, gazetteer, recipe), lambda: broadcast_if_small(materialize(days))
-    )
-    addressed = articles.join(days, F.expr("publication_date <=> day")).selectExpr(
-        "* EXCEPT (day, pieces)", "pmod(xxhash64(article_id), pieces) AS piece"
-    )
-    address = ["publication_date", "piece", "article_id"]
-    letters = addressed.select(address).join(unbounded(found), "article_id")
-    met = (
-        letters.select(*address, F.struct(*found.drop("article_id").columns).alias("found"))
-        .unionByName(addressed, allowMissingColumns=True)
-        .repartition("publication_date", "piece")
-        .withColumn("own", F.any_value("found", True).over(Window.partitionBy(address)))
-        .where("found IS NULL AND own IS NOT NULL")
+    crowded = articles.groupBy(F.col("publication_date").alias("day")).agg(pieces).where("pieces > 1")
+    locations, crowded = concurrently(
+        lambda: materialize(places.article_locations(articles, gazetteer, recipe.match_rules)),
+        lambda: broadcast_if_small(materialize(crowded)),
     )
-    return _record_fields(met.select(*articles.columns, "own.*"), found, recipe)
+    addressed = articles.select(*_READ_COLUMNS).join(crowded, F.expr("publication_date <=> day"), "left")
+    piece = F.expr("xxhash64(publication_date, pmod(xxhash64(article_id), pieces))")
+    layout = Buckets(shuffle_partitions(articles.sparkSession), ("piece",), then_by=("article_id",))
+    return _records(addressed.withColumn("piece", piece), locations, gazetteer.lexicon, recipe, layout)
 
 
 def nest(records: DataFrame) -> DataFrame:
@@ -189,10 +172,12 @@ def flatten(records: DataFrame) -> DataFrame:
 
 def tagged_records(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = PLACE_AND_TIME) -> DataFrame:
     """Nested records of the located articles, with each section's date phrases as its ``tags``."""
-    found = _findings(articles, gazetteer, recipe, with_tags=True)
-    records = _record_fields(articles.join(unbounded(found), "article_id"), found, recipe)
-    sections = {name: F.expr(f"struct({name} AS text, coalesce({name}_tags, array()) AS tags)") for name in SECTIONS}
-    return records.withColumns(sections).drop(*(f"{name}_tags" for name in SECTIONS))
+    tag = "named_struct('phrase', tag.phrase, 'char_offset', tag.char_offset, 'tag_date', tag.tag_date)"
+    sections = {
+        name: F.expr(f"struct({name} AS text, transform(tags[{order}], tag -> {tag}) AS tags)")
+        for order, name in enumerate(SECTIONS)
+    }
+    return enrich(articles, gazetteer, replace(recipe, with_tags=True)).withColumns(sections).drop("tags")
 
 
 def write_records(records: DataFrame, output: Store, others: dict[Dataset, DataFrame] | None = None) -> DataFrame:

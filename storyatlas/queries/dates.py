@@ -38,15 +38,13 @@ def time_tag_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def focus_time_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The day that each article is about, as its most mentioned day."""
-    articles = Inputs(spark, folder).articles
-    dated = focus_time.with_focus_time(articles, focus_time.focus_times(articles, focus_time.by_frequency))
+    dated = focus_time.dated_articles(Inputs(spark, folder).articles, focus_time.by_frequency)
     return dated.selectExpr("article_id", "focus_time", "coalesce(mentions, 0) AS mentions")
 
 
 def focus_time_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """The day that each article is about, favouring days that appear early and in the headline."""
-    articles = Inputs(spark, folder).articles
-    dated = focus_time.with_focus_time(articles, focus_time.focus_times(articles, focus_time.by_position))
+    dated = focus_time.dated_articles(Inputs(spark, folder).articles, focus_time.by_position)
     return dated.select("article_id", "focus_time", "weight")
 
 

@@ -11,6 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storyatlas.execution import planned_with, scratch_folder, unbounded
+
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -38,6 +42,18 @@ class Buckets:
             spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION ?", [path])
             return spark.table(name)
 
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once into the shared folder. Its readers pay only for the columns that they use."""
+        path = scratch_folder(frame.sparkSession)
+        self.write(frame, path)
+        return self.read(frame.sparkSession, path, frame.schema.toNullable().toDDL())
+
+    def join(self, rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+        """Merge two tables on all the columns of the layout, bucket by bucket. The result is in the layout too."""
+        joined = self.deal(rows).join(unbounded(self.deal(others)), [*self.keys, *self.then_by], how)
+        # Left to itself, Spark shuffles again whatever is partitioned by only some of the columns of a join.
+        return planned_with(joined, {_ALL_KEYS_SETTING: "false"}) if self.then_by else joined
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
