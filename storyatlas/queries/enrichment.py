@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.operators.gazetteer import Gazetteer
-from storyatlas.plans import enrich, ingest, revisions, updates
+from storyatlas.plans import enrich, events, ingest, revisions, updates
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources import tables
 
@@ -48,6 +48,12 @@ def assemble_record(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.write_records(enrich.tagged_records(inputs.articles, inputs.gazetteer), inputs.new_store())
 
 
+def extract_dated_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentences that tie a place to a day, and whether those are the focus of their article."""
+    inputs = Inputs(spark, folder)
+    return events.write_events(inputs.articles, inputs.gazetteer, inputs.new_store())
+
+
 def upsert_enriched_store(spark: SparkSession, folder: str) -> DataFrame:
     """The latest enriched version of each link, after the archive is merged into the stored articles."""
     inputs = Inputs(spark, folder)

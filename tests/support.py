@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from pathlib import Path
 
@@ -51,10 +51,31 @@ def exchanges_of(result: DataFrame) -> list[list[str]]:
     return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
 
 
-def write_files(root: Path, files: dict[str, str]) -> str:
+def plans_run_by(spark: SparkSession, job: Callable[[], object]) -> list[list[tuple[str, str]]]:
+    """For every query that a job runs, its checkpoints and writes too, the name and details of each operator."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_number() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = last_number()
+    job()
+    known = (history.execution(number) for number in range(before + 1, last_number() + 1))
+    plans = []
+    for text in (execution.get().physicalPlanDescription() for execution in known if execution.isDefined()):
+        tree, _, details = text.partition("\n\n\n")
+        final = re.findall(r"\((\d+)\)", tree.partition("== Initial Plan ==")[0])
+        operators = {number: rest for number, *rest in re.findall(r"(?ms)^\((\d+)\) (\w+)(.*?)(?:\n\n|\Z)", details)}
+        plans.append([tuple(operators[number]) for number in final])
+    # A command that only starts another query lists that query's logical plan, which has no scan.
+    return [plan for plan in plans if any(name == "Scan" for name, _ in plan)]
+
+
+def write_files(root: Path, files: dict[str, str | bytes]) -> str:
     for name, text in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(text.encode())
+        (root / name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(root)
 
 

@@ -1,23 +1,26 @@
 """How enrichment moves its text, and the jobs that read by proper nouns, loose dates and footer position."""
 
+import math
+import re
 import time
 from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from storyatlas.functions import text
-from storyatlas.functions.dates import free_grammar
+from storyatlas.functions.dates import DateForm, DateGrammar, free_grammar
 from storyatlas.models.article_topics import per_article_topics
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer, name_areas
 from storyatlas.operators.validation import with_publication_date
-from storyatlas.plans import enrich
+from storyatlas.plans import enrich, events
 from storyatlas.queries import dates, enrichment
 from storyatlas.queries import places as place_queries
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources import tables
-from tests.support import articles_of, assert_same_table, data_folder, exchanges_of, frame, rows_of
+from tests.support import articles_of, assert_same_table, data_folder, frame, plans_run_by, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -29,13 +32,86 @@ def share_that_agrees(found: dict, wanted: dict) -> float:
     return sum(found[key] == place for key, place in wanted.items()) / len(wanted)
 
 
-def test_the_body_crosses_one_exchange_and_a_crowded_day_is_split(spark, folder, expected):
+def carrying_the_body(plans: list, name: str) -> list[str]:
+    """The details of the operators of one kind that the body passes through."""
+    return [details for plan in plans for kind, details in plan if kind == name and re.search(r"\bdetails?#", details)]
+
+
+@pytest.mark.parametrize(
+    "job, recipe, waits",
+    [
+        (enrich.enrich_articles, enrich.BROAD_CONSENSUS, True),
+        (enrich.enrich_to_table, enrich.KEYWORDS, True),
+        (enrich.enrich_articles, enrich.STANDALONE, False),
+    ],
+    ids=["corpus topics", "split by day", "own topics"],
+)
+def test_a_whole_job_scans_the_body_twice_and_shuffles_it_once(spark, folder, job, recipe, waits):
+    inputs = Inputs(spark, folder)
+    unspread, gazetteer = with_publication_date(inputs.table("articles", tables.ARTICLES)), inputs.gazetteer
+    plans = plans_run_by(spark, lambda: job(unspread, gazetteer, inputs.new_store(), recipe))
+    from_input = ["articles.parquet" in details for details in carrying_the_body(plans, "Scan")]
+    assert sorted(from_input) == [False] * waits + [True] * 2
+    assert len(carrying_the_body(plans, "Exchange")) == 1
+
+    # Dates and terms are each read by one operator, whose rows have already met their location.
+    for mark in ("yesterday|tomorrow", text.WORD_CHARACTER * 2):
+        ((plan, at),) = [(plan, at) for plan in plans for at, (_, details) in enumerate(plan) if mark in details]
+        below = [kind for kind, _ in plan[at:]]
+        assert "Exchange" not in below[: below.index("SortMergeJoin")]
+        assert "focus_location#" in plan[at + below.index("SortMergeJoin") - 1][1]
+
+
+def test_an_article_without_a_place_is_not_read_for_dates(spark, gazetteer):
+    alarm = DateGrammar((DateForm("alarm", "today", "date(raise_error('a date was read'))"),), ("today",))
+    articles = articles_of(spark, ["Nowhere today", "Lahore", "Lahore today"]).withColumns(
+        dict.fromkeys(["link", "category", "pic_url"], F.lit(""))
+    )
+    for job in (enrich.enrich, enrich.enrich_by_day):
+        assert rows_of(job(articles.where("article_id < 2"), gazetteer, enrich.Recipe(date_grammar=alarm))) != []
+    with pytest.raises(Exception, match="a date was read"):
+        enrich.enrich(articles, gazetteer, enrich.Recipe(date_grammar=alarm, topics=None)).collect()
+
+
+def test_a_day_stays_together_unless_it_is_crowded(spark, folder, expected):
     inputs = Inputs(spark, folder)
-    unspread = with_publication_date(inputs.table("articles", tables.ARTICLES))
-    by_day = enrich.enrich_by_day(unspread, inputs.gazetteer, articles_per_piece=2)
-    for records in (enrich.enrich(unspread, inputs.gazetteer), by_day):
-        assert sum(bool({"detail", "details"} & set(columns)) for columns in exchanges_of(records)) == 1
-        assert_same_table(records.toArrow(), expected.sql("SELECT * FROM enrich_with_keywords"))
+    records = enrich.enrich_by_day(inputs.articles, inputs.gazetteer, articles_per_piece=3)
+    placed = records.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_table(placed.drop_columns("task"), expected.sql("SELECT * FROM enrich_with_keywords"))
+    sizes = Counter(day for (day,) in rows_of(inputs.articles, "publication_date"))
+    tasks = Counter(day for day, _ in set(zip(placed["creation_date"].to_pylist(), placed["task"].to_pylist())))
+    assert max(tasks.values()) > 1 and all(tasks[day] <= math.ceil(size / 3) for day, size in sizes.items())
+
+
+def test_events_worked_by_hand(spark, gazetteer):
+    bodies = [
+        "LAHORE: Talks on May 2 in Karachi and Lahore, from 2 May to TODAY? Lahore alone. Only May 2. New road, May 3",
+        "Rawal\N{SOFT HYPHEN}pindi met May 9 and May 9\nPublished in Karachi, May 4",
+        "Lahore on February 30",
+        None,
+    ]
+    articles = articles_of(spark, bodies, header="Today, today", published=date(2024, 3, 20))
+    today, may_2, may_9, opening = date(2024, 3, 20), date(2024, 5, 2), date(2024, 5, 9), bodies[0].partition("?")[0]
+    assert rows_of(events.dated_events(articles, gazetteer).drop("publication_date")) == [
+        (0, 0, "karachi", today, "TODAY", opening, False),
+        (0, 0, "karachi", may_2, "May 2", opening, False),
+        (0, 0, "lahore", today, "TODAY", opening, True),
+        (0, 0, "lahore", may_2, "May 2", opening, False),
+        (1, 0, "karachi", may_9, "May 9", bodies[1], False),
+        (1, 0, "rawalpindi", may_9, "May 9", bodies[1], False),
+    ]
+
+
+def test_a_body_full_of_dates_costs_seconds_at_most(spark):
+    def seconds(count: int) -> float:
+        started = time.monotonic()
+        articles = articles_of(spark, ["x today, May 1." * count + " May 1"], published=date(2024, 3, 20))
+        dated = focus_time.dated_articles(articles).selectExpr("mentions", "element_at(tags[2], -1).char_offset")
+        assert dated.first() == (count + 1, 15 * count + 1)
+        assert focus_time.dated_segments(articles).count() == count + 1
+        return time.monotonic() - started
+
+    assert seconds(10) + 20 > seconds(50_000)
 
 
 def test_a_huge_capitalised_token_costs_seconds_at_most(spark, gazetteer):
