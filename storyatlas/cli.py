@@ -18,7 +18,7 @@ from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon
 from storyatlas.operators.places import MatchRules
 from storyatlas.operators.terms import Corpus
-from storyatlas.plans import classify, enrich, ingest, updates
+from storyatlas.plans import classify, enrich, events, ingest, updates
 from storyatlas.queries.catalog import all_queries
 from storyatlas.session import build_session
 from storyatlas.sources import archive
@@ -207,6 +207,11 @@ COMMANDS = {
         },
         _locate,
     ),
+    "events": Command(
+        "list the sentences that tie a place to a day",
+        {**_TABLE_OR_CSV, **_GAZETTEER, **_TAGGER, **_OUTPUT},
+        lambda c: events.write_events(c.articles, c.gazetteer, c.store, MatchRules(tagger=c.tagger)),
+    ),
     "fit-tagger": Command("fit and save a proper noun tagger", {**_TABLE_OR_CSV, **_WORDS, **_OUTPUT}, _fit_tagger),
     "current": Command("print the folders that make up a job's output, for other readers", _OUTPUT, _print_current),
     "scan": Command(
@@ -219,6 +224,11 @@ COMMANDS = {
         {**_ARCHIVE, **_OUTPUT},
         lambda c: ingest.quarantine_archive(c.files, c.store),
     ),
+    "manifest": Command(
+        "list every file of the archive with its checksum, layout and record counts",
+        {**_ARCHIVE, **_OUTPUT},
+        lambda c: ingest.write_manifest(c.options.archive, c.store),
+    ),
     "validate": Command(
         "split stored articles into accepted and quarantined",
         {**_TABLE, **_OUTPUT},

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyatlas.functions import csv_text, dates
@@ -24,6 +24,7 @@ ARTICLE_FIELDS = (
     "creation_date date, pic_url string"
 )
 WHOLE_FILE = -1
+SUFFIX = ".csv"
 
 _ROWS_PER_BUCKET = 5_000
 # What a message holds besides its records: the longer heading, its escaped line end, and two quotes.
@@ -42,6 +43,11 @@ class MessageLimits:
             raise ValueError(f"A message needs room for one record and more than {_ENVELOPE_BYTES} bytes.")
 
 
+def file_text(content: str) -> Column:
+    """A file's bytes as text, with U+FFFD for what is not UTF-8."""
+    return F.make_valid_utf8(F.col(content).cast("string"))
+
+
 def parse_records(files: DataFrame, text_column: str) -> DataFrame:
     """Replace each file's text with one row for each record after the heading, good or bad.
 
@@ -50,15 +56,44 @@ def parse_records(files: DataFrame, text_column: str) -> DataFrame:
     ``record_no`` of -1 and the reason ``empty_file`` or ``bad_header``; a record may be rejected for
     ``open_quote``, ``field_count`` or ``bad_row_no``.
     """
-    kept = [name for name in files.columns if name != text_column]
-    slots = ", ".join(f"int(array_position(names, '{heading}')) - 1" for heading in HEADINGS)
-    file_reason = """CASE WHEN heading IS NULL OR heading = array('') THEN 'empty_file'
+    return _records(_with_heading(files, text_column), text_column, files.drop(text_column).columns)
+
+
+def file_figures(files: DataFrame, text_column: str) -> DataFrame:
+    """Replace each file's text with ``status, field_names, good_records, bad_records``. The other columns are a key.
+
+    The status is ``read``, or the reason for which :func:`parse_records` rejects the file whole. Such a file has
+    null for its field names, and no records.
+    """
+    kept = [*files.drop(text_column).columns, "status", "field_names"]
+    headed = _with_heading(files, text_column).selectExpr(
+        "*", "coalesce(reason, 'read') AS status", "nvl2(reason, NULL, names) AS field_names"
+    )
+    return (
+        _records(headed, text_column, kept, with_heading=True)
+        .groupBy(kept)
+        .agg(
+            F.expr(f"count_if(record_no != {WHOLE_FILE} AND reason IS NULL) AS good_records"),
+            F.expr(f"count_if(record_no != {WHOLE_FILE} AND reason IS NOT NULL) AS bad_records"),
+        )
+    )
+
+
+def _with_heading(files: DataFrame, text_column: str) -> DataFrame:
+    """Add the ``names`` in each file's first record, and the ``reason`` for rejecting the file, if any."""
+    reason = """CASE WHEN heading IS NULL OR heading = array('') THEN 'empty_file'
         WHEN NOT (array_contains(names, 'Header') AND array_contains(names, 'Detail')) THEN 'bad_header' END"""
-    headed = (
+    return (
         files.withColumn("heading", csv_text.fields(csv_text.first_record(text_column)))
         .selectExpr("*", f"transform(heading, field -> coalesce({csv_text.unquote('field')}, '')) AS names")
-        .selectExpr(*kept, text_column, "size(names) AS width", f"array({slots}) AS slots", f"{file_reason} AS reason")
+        .selectExpr("*", f"{reason} AS reason")
     )
+
+
+def _records(headed: DataFrame, text_column: str, kept: list[str], with_heading: bool = False) -> DataFrame:
+    """The rows of :func:`parse_records`. ``with_heading``, every file has one more, with a ``record_no`` of -1."""
+    slots = ", ".join(f"int(array_position(names, '{heading}')) - 1" for heading in HEADINGS)
+    headed = headed.selectExpr(*kept, text_column, "size(names) AS width", f"array({slots}) AS slots", "reason")
     records = F.when(F.isnull("reason"), csv_text.records(text_column)).otherwise(F.array(text_column))
     row_no = f"try_cast(regexp_extract({csv_text.unquote('fields[0]')}, r'\\A[0-9]{{1,9}}\\z', 0) AS int)"
     reason = F.coalesce(
@@ -69,7 +104,7 @@ def parse_records(files: DataFrame, text_column: str) -> DataFrame:
     values = [f"{csv_text.unquote(f'get(fields, slots[{i}])')} AS {name}" for i, name in enumerate(HEADINGS.values())]
     return (
         headed.select(*kept, "width", "slots", "reason", F.posexplode(records).alias("position", "record"))
-        .where("position > 0 OR reason IS NOT NULL")
+        .where(f"{with_heading} OR position > 0 OR reason IS NOT NULL")
         # Exploding one value keeps later filters on the reason from splitting the record all over again.
         .withColumn("fields", F.explode(F.array(csv_text.fields("record"))))
         .selectExpr("*", "position - 1 AS record_no", f"{row_no} AS row_no", *values)
@@ -90,7 +125,7 @@ def bad_records(parsed: DataFrame) -> DataFrame:
 
 def csv_files(archive: DataFrame) -> DataFrame:
     """The files of an archive that are finished CSV files."""
-    return archive.where(F.col("file_path").endswith(".csv"))
+    return archive.where(F.col("file_path").endswith(SUFFIX))
 
 
 def parse_archive(archive: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyatlas.execution import materialize
 from storyatlas.operators import messages, scraped_csv
 from storyatlas.operators.scraped_csv import ARTICLE_COLUMNS, ARTICLE_FIELDS
+from storyatlas.operators.skew import with_group_figures
 from storyatlas.operators.validation import validate, with_publication_date
+from storyatlas.sources import file_tree
 from storyatlas.sources.feed import Topic
 from storyatlas.sources.store import CSV, Dataset, Store
 
@@ -14,6 +17,11 @@ ARCHIVE_ARTICLES = Dataset(
 )
 ARCHIVE_AS_CSV = Dataset("articles", f"file_path string, record_no int, {ARTICLE_FIELDS}", CSV)
 ARCHIVE_QUARANTINE = Dataset("quarantine", "file_path string, record_no int, reason string, rejected_text string")
+MANIFEST = Dataset(
+    "manifest",
+    "file_path string, size_bytes bigint, sha256 string, first_copy string, status string, "
+    "field_names array<string>, good_records bigint, bad_records bigint",
+)
 ACCEPTED = Dataset("accepted", f"article_id bigint, source_path string, {ARTICLE_FIELDS}, scraped_at timestamp")
 UNDECODABLE = Dataset("quarantine", "message_id bigint, sent_at timestamp, status string, msg_value binary")
 CSV_TREE = Dataset("articles", f"article_id bigint, {ARTICLE_FIELDS}", CSV, ("year", "day", "section"))
@@ -29,6 +37,26 @@ def quarantine_archive(archive: DataFrame, output: Store) -> DataFrame:
     return output.publish(ARCHIVE_QUARANTINE, scraped_csv.bad_records(scraped_csv.parse_archive(archive)))
 
 
+def write_manifest(folder: str, output: Store) -> DataFrame:
+    """Write ``manifest``: the size, checksum, layout and record counts of every file under a folder, CSV or not.
+
+    ``first_copy`` is the smallest path with the same bytes. ``status`` is ``not_csv``, ``empty_file``, ``bad_header``
+    or ``read``. Each file is read once, and only its figures are shuffled; a content that many files share, such
+    as an error page, is no hot key. If a file cannot be listed or opened, the job fails and the output stays as it was.
+    """
+    is_csv = F.col("file_path").endswith(scraped_csv.SUFFIX)
+    files = file_tree.read_files(output.spark, folder).select(
+        "file_path",
+        F.length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+        F.when(is_csv, scraped_csv.file_text("content")).alias("file_text"),
+    )
+    figures = materialize(scraped_csv.file_figures(files, "file_text"))
+    contents = figures.groupBy("sha256").agg(F.min("file_path").alias("first_copy"), F.count("*").alias("copies"))
+    listed = with_group_figures(figures, contents, ["sha256"], "copies")
+    return output.publish(MANIFEST, listed.withColumn("status", F.when(is_csv, F.col("status")).otherwise("not_csv")))
+
+
 def validate_articles(stored: DataFrame, output: Store) -> DataFrame:
     """Split stored articles into the typed table ``accepted`` and ``quarantine``. Returns every verdict."""
     checked = validate(stored)

@@ -19,9 +19,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Empty files count, and so do names that start with ``_`` or ``.``. The path may also name a single file,
     whose ``file_path`` then starts with the folder it is in.
     """
-    return file_tree.read_files(spark, path, ".csv").selectExpr(
-        "file_path", "modified_at", "make_valid_utf8(string(content)) AS file_text"
-    )
+    files = file_tree.read_files(spark, path, scraped_csv.SUFFIX)
+    return files.select("file_path", "modified_at", scraped_csv.file_text("content").alias("file_text"))
 
 
 def read_articles(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -1,12 +1,15 @@
-"""Whole files of a folder tree, listed and read by tasks.
+"""Every file of a folder tree, whole, on any file system that the cluster can open.
 
-Spark's own file sources gather the listing in one place, give no row for an empty file, and pass
-over every file and folder whose name starts with ``_`` or ``.``. A scraper's tree may hold all of these.
+Spark's own file sources give no row for an empty file, and pass over every file and folder whose name starts with
+``_`` or ``.``. A scraper's tree may hold all of these. Where Arrow can reach the file system, tasks list and read
+the tree themselves. Elsewhere it is listed through Hadoop, and that listing is the measure of what Spark's reader
+has left out. Either way the rows are the same, and a file that cannot be listed or opened fails the job.
 """
 
-import warnings
+import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,34 +17,36 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, ship_with_tasks
+from storyatlas.execution import materialize, scratch_folder, ship_with_tasks, unbounded
 from storyatlas.sources import filesystem
 
 ship_with_tasks(__name__)
 
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified": pa.int64()})
 _ENTRY_COLUMNS = "path string, is_folder boolean, size bigint, modified bigint"
+_FILE = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 _FOLDERS_PER_TASK = 1_000
+_FILES_PER_BATCH = 10_000
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTES_PER_BATCH = 16 * 1024 * 1024
 # Opening a file is reckoned to cost as much as reading this many bytes.
 _OPEN_COST = 16 * 1024
+_UP_TO_LAST_HIDDEN_FOLDER = re.compile(r".*/[_.][^/]*(?=/)", re.DOTALL)
 
 
-def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     """``file_path, modified_at, content`` for every file under a folder whose name ends in ``suffix``.
 
     ``file_path`` is relative to the folder; for a path that names one file, it is that file and its parent.
-    Content is read only where it is used. If Arrow cannot reach the file system, Spark's reader stands in,
-    with a warning about the files that it leaves out.
+    ``modified_at`` is given to the millisecond. Content is read only where it is used. A path that does not
+    exist raises ``FileNotFoundError``.
     """
     address = filesystem.qualified(spark, path)
     try:
         system, root = fs.FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
-    except (OSError, pa.ArrowException) as error:
-        warnings.warn(f"Empty files and names that start with _ or . will be missed: {error}", stacklevel=2)
-        return _read_with_spark(spark, address, suffix)
-    top = system.get_file_info(root)
+        top = system.get_file_info(root)
+    except (OSError, pa.ArrowException):
+        return _read_through_hadoop(spark, address, suffix)
     if top.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
     files = _list_tree(spark, system, top, suffix)
@@ -60,7 +65,7 @@ def read_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
 
     return _spread(files, weight // _BYTES_PER_TASK).select(
         _relative_path(root, top.is_file),
-        F.timestamp_micros("modified").alias("modified_at"),
+        _modified_at(),
         F.arrow_udf(read, "binary")("path").alias("content"),
     )
 
@@ -70,6 +75,11 @@ def _relative_path(root: str, is_file: bool) -> Column:
     return F.expr(f"substring(path, {len(base) + 2}) AS file_path")
 
 
+def _modified_at() -> Column:
+    """Hadoop knows only milliseconds, so Arrow's finer times are cut to match."""
+    return F.expr("timestamp_millis(modified DIV 1000) AS modified_at")
+
+
 def _spread(entries: DataFrame, tasks: int) -> DataFrame:
     return entries.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), "path")
 
@@ -98,8 +108,35 @@ def _list_tree(spark: SparkSession, system: fs.FileSystem, top: fs.FileInfo, suf
     return reduce(DataFrame.union, levels).where("NOT is_folder")
 
 
-def _read_with_spark(spark: SparkSession, address: str, suffix: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return reader.load(filesystem.as_pattern(address)).select(
-        _relative_path(address, address.endswith(suffix)), F.col("modificationTime").alias("modified_at"), "content"
+def _read_through_hadoop(spark: SparkSession, address: str, suffix: str) -> DataFrame:
+    """What Spark's reader offers of a tree, made complete from a listing of it, which like Spark's is in one place.
+
+    The reader enters a hidden folder if it is pointed at it, and an empty file needs no reading. That leaves the
+    files with content and a hidden name. They are copied to the shared folder under plain names, and read there.
+    """
+    parts, roots, is_file = [], {address}, False
+    for files in batched(filesystem.walk(spark, address, suffix), _FILES_PER_BATCH):
+        parts.append(pa.record_batch(list(map(list, zip(*files))), _FILE))
+        hidden = (_UP_TO_LAST_HIDDEN_FOLDER.match(file.path, len(address.rstrip("/"))) for file in files)
+        roots.update(match.string[: match.end()] for match in hidden if match)
+        is_file = files[0].path == address
+    listing = spark.createDataFrame(pa.Table.from_batches(parts) if parts else _FILE.empty_table())
+    offered = _binary_files(spark, sorted(roots), suffix)
+    missed = materialize(listing.join(unbounded(offered), "path", "left_anti"))
+    whole = offered.union(missed.where("size = 0").select("path", _modified_at(), F.lit(b"")))
+
+    folder = filesystem.qualified(spark, scratch_folder(spark))
+    unread = missed.where("size > 0").withColumn("plain_name", F.sha2("path", 256))
+    if filesystem.copy_files(spark, ((row.path, f"{folder}/{row.plain_name}") for row in unread.toLocalIterator())):
+        copies = _binary_files(spark, [folder]).selectExpr("substring_index(path, '/', -1) AS plain_name", "content")
+        whole = whole.union(unread.join(unbounded(copies), "plain_name").select("path", _modified_at(), "content"))
+    return whole.select(_relative_path(address, is_file), "modified_at", "content")
+
+
+def _binary_files(spark: SparkSession, roots: list[str], suffix: str = "") -> DataFrame:
+    """``path, modified_at, content`` by Spark's reader, which may not skip a bad file whatever the session says."""
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", ignoreCorruptFiles=False, ignoreMissingFiles=False
     )
+    files = reader.load([filesystem.as_pattern(root) for root in roots])
+    return files.selectExpr("path", "modificationTime AS modified_at", "content")

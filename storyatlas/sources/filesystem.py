@@ -1,7 +1,24 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
+# A remote file system takes far longer to answer a request than to serve it, so several are kept under way.
+_REQUESTS_AT_ONCE = 16
+_REQUESTS_QUEUED = 1_024
+
+
+class File(NamedTuple):
+    """A file's full path, its size in bytes, and when it was last changed, in microseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,6 +40,44 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def walk(spark: SparkSession, path: str, suffix: str = "") -> Iterator[File]:
+    """Every file at or under a path whose name ends in ``suffix``. A folder that cannot be listed raises."""
+    system, location = _open(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+
+    def list_folder(folder: object) -> tuple[list, list[File]]:
+        folders, files = [], []
+        for status in system.listStatus(folder):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            elif (name := status.getPath().toString()).endswith(suffix):
+                files.append(File(name, status.getLen(), 1_000 * status.getModificationTime()))
+        return folders, files
+
+    waiting = [location]
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        while waiting:
+            taken, waiting = waiting[-_REQUESTS_QUEUED:], waiting[:-_REQUESTS_QUEUED]
+            for folders, files in pool.map(list_folder, taken):
+                waiting += folders
+                yield from files
+
+
+def copy_files(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> int:
+    """Stream each source to its new target inside the JVM, and return how many there were. The sources stay."""
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsparkSession.sessionState().newHadoopConf()
+
+    def copy(pair: tuple[str, str]) -> bool:
+        source, target = map(hadoop.Path, pair)
+        remove_source = overwrite = False
+        origin, destination = source.getFileSystem(settings), target.getFileSystem(settings)
+        return hadoop.FileUtil.copy(origin, source, destination, target, remove_source, overwrite, settings)
+
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return sum(sum(pool.map(copy, some)) for some in batched(pairs, _REQUESTS_QUEUED))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _open(spark, path)

@@ -1,9 +1,12 @@
 """Round trips through CSV, JSON and the feed. The awkward and corrupted texts are made up for the tests."""
 
 import csv
+import hashlib
 import io
 import json
+import os
 import random
+import uuid
 from datetime import date
 
 import pytest
@@ -135,31 +138,80 @@ def test_exported_articles_lie_in_folders_by_year_day_and_section(spark, tmp_pat
     }
 
 
-def test_names_that_spark_hides_are_read_like_any_other(spark, tmp_path):
-    names = ["a.csv", "_b.csv", ".c.csv", "_old/2024/2024-01-02/d.csv", ".hidden/day=1/e.csv"]
-    files = {name: f"{HEADING}0,{name},s,d,l,c,\n" for name in names} | {"_old/empty.csv": ""}
-    from_tree = archive.read_archive(spark, write_files(tmp_path / "_root", files))
+@pytest.fixture(params=["local", "hadoop only"])
+def reach(request, spark, tmp_path):
+    """A session, and the address of ``tmp_path`` in it: as it is, or on a file system that Arrow cannot open."""
+    if request.param == "local":
+        return spark, str(tmp_path)
+    table = f"t{uuid.uuid4().hex}"
+    spark.conf.set(f"fs.viewfs.mounttable.{table}.link./news", tmp_path.as_uri())
+    return spark, f"viewfs://{table}/news"
+
+
+def test_a_tree_gives_every_file_on_any_file_system(reach, tmp_path):
+    spark, address = reach
+    names = ["a.csv", "_b.csv", ".c.csv", "_old/2024/2024-01-02/d.csv", ".hidden/day=1/e.csv", "_old/.deep/f.csv"]
+    names += ["_old/_g.csv", "_x=1/h.csv", "_metadata.csv", "x/_spark_metadata/i.csv", "2024/{j},[k]*/a b%20é+.csv"]
+    files = {name: f"\ufeff{HEADING}0,{number},s,d,l,c,\r\n" for number, name in enumerate(names)}
+    files |= dict.fromkeys(["empty.csv", "_old/empty.csv", "_empty.csv"], "")
+    write_files(tmp_path / "_root [1]", files | {"x/unfinished.csv.tmp": HEADING, "_notes.txt": "no CSV"})
+    (tmp_path / "_root [1]" / "nothing here").mkdir()
+    for name in files:
+        os.utime(tmp_path / "_root [1]" / name, (NOON.timestamp() + 0.0004,) * 2)
+    from_tree = archive.read_archive(spark, f"{address}/_root [1]")
     from_table = frame(spark, tables.ARCHIVE_FILES, [(name, NOON, text) for name, text in files.items()])
-    parsed = [rows_of(scraped_csv.parse_archive(each).drop("modified_at")) for each in (from_tree, from_table)]
-    assert parsed[0] == parsed[1] and len(parsed[0]) == len(files)
-    assert "ArrowEvalPython" not in from_tree.select("file_path")._jdf.queryExecution().executedPlan().toString()
-
-
-def test_a_store_that_only_spark_reaches_is_read_with_a_warning(spark, tmp_path):
-    session = spark.newSession()
-    write_files(tmp_path, {"x/a.csv": HEADING})
-    session.conf.set("fs.viewfs.mounttable.tests.link./news", tmp_path.as_uri())
-    with pytest.warns(UserWarning, match="will be missed"):
-        files = archive.read_archive(session, "viewfs://tests/news")
-    assert rows_of(files, "file_path", "file_text") == [("x/a.csv", HEADING)]
-
-
-def test_a_folder_tree_is_read_whole_with_its_empty_files(spark, tmp_path):
-    files = {"2024/2024-01-02/a b%20é.csv": "\ufeff" + HEADING + "0,h,s,d,l,c,\r\n", "2024/x y/empty+.csv": ""}
-    root = write_files(tmp_path / "news [1]", {**files, "2024/x y/unfinished.csv.tmp": HEADING})
-    assert dict(rows_of(archive.read_archive(spark, root), "file_path", "file_text")) == files
-    single = archive.read_articles(spark, f"{root}/2024/2024-01-02/a b%20é.csv", "csv")
-    assert rows_of(single, "article_id", "publication_date") == [("2024-01-02/a b%20é.csv#0", date(2024, 1, 2))]
+    for job in (lambda rows: rows, scraped_csv.parse_archive, ingest.archive_messages):
+        assert rows_of(job(from_tree)) == rows_of(job(from_table))
+    assert "content" not in from_tree.select("file_path")._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["a b%20é.csv", "_hidden.csv"])
+def test_a_single_file_is_read_with_the_date_of_its_folder(reach, tmp_path, name):
+    spark, address = reach
+    write_files(tmp_path, {f"2024/2024-01-02/{each}": HEADING + "0,h,s,d,l,c,\r\n" for each in (name, "other.csv")})
+    single = archive.read_articles(spark, f"{address}/2024/2024-01-02/{name}", "csv")
+    assert rows_of(single, "article_id", "publication_date") == [(f"2024-01-02/{name}#0", date(2024, 1, 2))]
+
+
+def test_an_empty_tree_has_no_files_and_what_cannot_be_read_fails_the_job(reach, tmp_path):
+    spark, address = reach
+    assert archive.read_archive(spark, address).collect() == []
+    with pytest.raises(FileNotFoundError):
+        archive.read_archive(spark, f"{address}/absent")
+    write_files(tmp_path, {"stays.csv": HEADING, "vanishes.csv": HEADING})
+    spark.conf.set("spark.sql.files.ignoreMissingFiles", "true")
+    try:
+        listed = archive.read_archive(spark, address)
+        (tmp_path / "vanishes.csv").unlink()
+        with pytest.raises(Exception, match="vanishes.csv"):
+            listed.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.ignoreMissingFiles")
+
+
+def test_the_manifest_of_a_small_tree_worked_by_hand(reach, tmp_path):
+    spark, address = reach
+    mixed = '\ufeff\r\n,"Detail",Header,"a ""b"""\r\n0,"é\n",h,\nx,d,h,\n1,d\n\n2,d,h,\n3,d,h,"open'
+    layout, usual = ["", "Detail", "Header", 'a "b"'], HEADING.strip().split(",")
+    wanted = {
+        ".cache/b.csv": (mixed, ".cache/b.csv", "read", layout, 2, 3),
+        "a.csv": (mixed, ".cache/b.csv", "read", layout, 2, 3),
+        "a.CSV": (mixed, ".cache/b.csv", "not_csv", None, 0, 0),
+        "_heading.csv": (HEADING, "_heading.csv", "read", usual, 0, 0),
+        "_SUCCESS": ("", "_SUCCESS", "not_csv", None, 0, 0),
+        "x/empty.csv": ("", "_SUCCESS", "empty_file", None, 0, 0),
+        "x/blank.csv": ("\ufeff\r\n", "x/blank.csv", "empty_file", None, 0, 0),
+        "x/page.csv._COPYING_": ("<html>", "x/page.csv", "not_csv", None, 0, 0),
+        "x/page.csv": ("<html>", "x/page.csv", "bad_header", None, 0, 0),
+    }
+    wanted = {name: (text.encode(), *figures) for name, (text, *figures) in wanted.items()}
+    wanted["x/latin.csv"] = (HEADING.encode() + b"0,caf\xe9,,,,,", "x/latin.csv", "read", usual, 1, 0)
+    write_files(tmp_path / "tree", {name: content for name, (content, *_) in wanted.items()})
+    found = ingest.write_manifest(f"{address}/tree", Store(spark, str(tmp_path / "out")))
+    assert rows_of(found) == [
+        (name, len(content), hashlib.sha256(content).hexdigest(), *figures)
+        for name, (content, *figures) in sorted(wanted.items())
+    ]
 
 
 def test_a_csv_gazetteer_loses_rows_with_any_gap(spark, tmp_path):
