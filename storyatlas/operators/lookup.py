@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, unbounded
+from storyatlas.execution import broadcast_limit, materialize, total_bytes, unbounded
 
 # Pieces fall into partitions by hash, so each is kept well below a partition's share of the rows.
 _PIECES_PER_PARTITION = 4
@@ -18,6 +18,12 @@ class Lookup:
     table: DataFrame
     small: bool
 
+    @classmethod
+    def measured(cls, table: DataFrame) -> "Lookup":
+        """Compute a table once, and see whether it is within the broadcast limit."""
+        table = materialize(table)
+        return cls(table, table.agg(total_bytes()).first()[0] <= broadcast_limit(table.sparkSession))
+
     def join(self, rows: DataFrame, how: str = "inner", condition: str = "true", **keys: str) -> DataFrame:
         """Join ``rows`` to the table, and add its columns other than the keys.
 
