@@ -109,7 +109,8 @@ def share_prefixes(job: Job) -> None:
 
 def mix(job: Job) -> DataFrame:
     """Interleave the sources in their target proportions."""
-    return mixing.mix(job.table, dict(job.options.weights or mixing.tempered_weights(job.table)))
+    given = job.options.weights
+    return mixing.mix(job.table, dict(given) if given else mixing.tempered_weights(job.table))
 
 
 def reshard(job: Job) -> None:

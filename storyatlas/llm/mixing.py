@@ -1,16 +1,13 @@
 """Interleave sources so that every stretch of the result has them in their target proportions.
 
-This is proportionate-fair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996). Block ``j`` of a source
-with weight ``w`` is released at slot ``floor(j / w)`` and is due by slot ``ceil((j + 1) / w)``. Each slot
-goes to the released block with the earliest deadline. After any ``t`` slots the source has then had
-``w * t`` blocks, give or take less than one. Tasks work out the schedule, each for a window of slots.
+A source's rows are put in a random order and cut into blocks, which :mod:`storyatlas.llm.pfair` gives their slots.
+Sources and their weights stay in tables, so there may be any number of them, and each keeps its own bound.
 """
 
-import heapq
-import itertools
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 from types import EllipsisType
 
@@ -18,20 +15,22 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from storyatlas.execution import broadcast_if_small, materialize, ship_with_tasks, unbounded
-
-ship_with_tasks(__name__)
+from storyatlas.execution import broadcast_if_small, materialize, shuffle_partitions, unbounded
+from storyatlas.llm.pfair import block_slots
+from storyatlas.operators.lookup import Lookup
 
 Source = str | None | EllipsisType
-Weights = Mapping[Source, float]
+# A weight for each source, or a table of ``source, weight`` in whole numbers. Only their proportions count.
+Weights = Mapping[Source, float] | DataFrame
 
 # As a key of the weights, this stands for all the sources that they do not name, taken together as one.
 OTHERS = ...
-MOST_SOURCES = 10_000
 
-_BLOCKS_PER_WINDOW = 500_000
-_BLOCKS_PER_BATCH = 10_000
+# A source is scheduled in a lane, which is known by its name after a colon, or by one of these.
+_NAMELESS_LANES = {OTHERS: "", None: "-"}
+_DIGITS = 38
 _ROWS_PER_STRIPE = 100_000
 _STRIPES_PER_PARTITION = 8
 _STRIPES_PER_BAND = 64
@@ -74,8 +73,10 @@ def schedule(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES)
     The null source and ``OTHERS`` may have a weight. Sources without a positive weight are left out, and
     the weight of a source without rows is shared among the rest. Rows with equal or null keys each get a
     position, next to one another. Texts may be null or of any length, and an empty table stays empty.
+    Other columns are kept, and any that has the name of a new one is replaced. They are shuffled twice, so
+    give this only keys and sources, and use :func:`mix` to move texts.
     """
-    placed, _ = _place(docs, weights, rules)
+    placed, _ = _place(docs, F.struct("*"), weights, rules)
     added = placed.drop("row").columns
     return placed.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
 
@@ -83,14 +84,21 @@ def schedule(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES)
 def mix(docs: DataFrame, weights: Weights, rules: MixRules = DEFAULT_RULES) -> DataFrame:
     """The rows that :func:`schedule` puts in the mix, with their own columns only, in the order of the mix.
 
-    Written files have that order by their part number and within each file. What a source has beyond its
-    part is dropped where it is read, to within one stripe, and so is not shuffled.
+    Written files have that order by their part number and within each file. The schedule is made from keys and
+    sizes alone. A text is shuffled once to its place, and once before that if the places are too many to broadcast.
+    Where keys repeat, rows are told apart by a digest of all their columns, and equal ones travel as one.
     """
-    placed, length = _place(docs, weights, rules, skip_surplus=True)
-    partitions = _shuffle_partitions(docs.sparkSession)
+    row, key = F.struct("*"), F.struct(F.col(rules.key).alias("key"))
+    keys_repeat = not docs.groupBy(key).count().where("count > 1").isEmpty()
+    identity = F.sha2(F.concat(F.to_json(row), row.cast("string")), 256) if keys_repeat else key
+    placed, length = _place(docs, identity, weights, rules)
+    places = broadcast_if_small(materialize(placed.where("in_mix").selectExpr("row AS identity", "position")))
+    rows = docs.select(row.alias("row"), identity.alias("identity"))
+    mixed = (rows.dropDuplicates(["identity"]) if keys_repeat else rows).join(places, "identity")
+    partitions = shuffle_partitions(docs.sparkSession)
     # Positions are spread evenly, so the ranges are known without the sampling pass of a sort.
     part = F.expr(f"int(least(position DIV {length // partitions + 1}, {partitions - 1}))")
-    return placed.where("in_mix").repartitionById(partitions, part).sortWithinPartitions("position").select("row.*")
+    return mixed.repartitionById(partitions, part).sortWithinPartitions("position").select("row.*")
 
 
 def with_positions(docs: DataFrame) -> DataFrame:
@@ -109,222 +117,112 @@ def with_positions(docs: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(materialize(files)), "file").select(numbered.alias("row")).select("row.*")
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, source: str = "source", most_named: int = MOST_SOURCES - 1
-) -> dict[Source, int]:
-    """Weights that hold back the large sources and ask no source for more than it has.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, source: str = "source") -> DataFrame:
+    """``source, weight``: weights that hold back the large sources and ask no source for more than it has.
 
     A source weighs as much as it has rows, up to the size of the typical row's source. Beyond that its weight
-    grows only with a power of its rows. The null source is a source like any other. The heaviest ``most_named``
-    sources are named, and the weights of any others are added up under ``OTHERS``.
+    grows only with a power of its rows. The null source is a source like any other.
     """
-    counts = materialize(docs.groupBy(F.col(source).cast("string").alias("name")).count())
+    counts = materialize(docs.groupBy(F.col(source).cast("string").alias("source")).count())
     typical = counts.selectExpr("exp(sum(count * ln(count)) / sum(count))").first()[0] or 1
-    weight = F.expr(f"least(count, bigint(round({typical}D * pow(count / {typical}D, {exponent}D))))").alias("weight")
-    named = dict(counts.select("name", weight).orderBy(F.desc("weight"), "name").limit(most_named).collect())
-    if len(named) == most_named:
-        named[OTHERS] = counts.agg(F.sum(weight)).first()[0] - sum(named.values())
-    return named
-
-
-def slot_shares(weights: Weights) -> dict[Source, int]:
-    """How many slots of a period each source of positive weight gets, in the order of their names."""
-    if len(weights) > MOST_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError(f"A mix takes at most {MOST_SOURCES} weights, all finite and none negative.")
-    names = sorted((name for name in weights if weights[name] > 0), key=lambda name: (type(name) is str, str(name)))
-    exact = _as_fractions([weights[name] for name in names])
-    period = math.lcm(*(weight.denominator for weight in exact))
-    return {name: int(weight * period) for name, weight in zip(names, exact)}
-
-
-def earliest_deadline_first(
-    shares: list[int], blocks: list[range] | None = None, window: range | None = None
-) -> list[list[int]]:
-    """The slots that each source's ``blocks`` get within a ``window``; by default, those of one period.
-
-    Of equal deadlines, the earlier source's goes first. A slot stays empty if no block is released for it.
-    """
-    period = sum(shares)
-    blocks = [range(share) for share in shares] if blocks is None else blocks
-    window = range(period) if window is None else window
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting = sorted((own.start * period // shares[source], source) for source, own in enumerate(blocks) if own)
-    slot, released = window.start, []
-    while waiting or released:
-        if not released:
-            slot = max(slot, waiting[0][0])
-        if slot >= window.stop:
-            break
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            block = blocks[source].start + len(slots[source])
-            heapq.heappush(released, (_deadline(block, shares[source], period), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        if (block := blocks[source].start + len(slots[source])) in blocks[source]:
-            heapq.heappush(waiting, (block * period // shares[source], source))
-        slot += 1
-    return slots
-
-
-def block_slots(spark: SparkSession, shares: list[int], counts: list[int]) -> DataFrame:
-    """``turn, block, release, deadline, slot`` for so many blocks of each source; ``turn`` is the source's index.
-
-    The result is that of one run of :func:`earliest_deadline_first` over all slots. Each window is first run
-    with only the blocks released in it, which tells what it leaves to the next, and then with those left to it.
-    """
-    period, context = sum(shares), spark.sparkContext
-    parts = max(context.defaultParallelism, sum(counts) // _BLOCKS_PER_WINDOW + 1)
-    windows = _windows(shares, counts, parts)
-
-    def released_before(slot: int) -> list[int]:
-        return [min(count, -(-slot * share // period)) for share, count in zip(shares, counts)]
-
-    def run(window: range, done: list[int]) -> list[list[int]]:
-        return earliest_deadline_first(shares, list(map(range, done, released_before(window.stop))), window)
-
-    def reach_alone(window: range) -> list[int]:
-        done = released_before(window.start)
-        return [first + len(own) for first, own in zip(done, run(window, done))]
-
-    done_before = [[0] * len(shares)]
-    for window, reach in zip(windows, context.parallelize(windows, len(windows)).map(reach_alone).collect()):
-        # Blocks left over may take any slot, so they push out those due last. That is at most one of each source,
-        # because a block that is not yet due at the end of a window has no released successor.
-        done = done_before[-1]
-        last = [(_deadline(end - 1, shares[turn], period), turn) for turn, end in enumerate(reach) if end > done[turn]]
-        for _, turn in heapq.nlargest(max(0, sum(reach) - sum(done) - len(window)), last):
-            reach[turn] -= 1
-        done_before.append(reach)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            placed = (
-                (turn, block, block * period // shares[turn], _deadline(block, shares[turn], period), slot)
-                for turn, own in enumerate(run(windows[number], done_before[number]))
-                for block, slot in enumerate(own, done_before[number][turn])
-            )
-            for rows in itertools.batched(placed, _BLOCKS_PER_BATCH):
-                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names)
-
-    names = ["turn", "block", "release", "deadline", "slot"]
-    numbers = spark.range(len(windows), numPartitions=len(windows))
-    return numbers.mapInArrow(place, ", ".join(f"{name} bigint" for name in names))
-
-
-def _deadline(block: int, share: int, period: int) -> int:
-    return -(-(block + 1) * period // share)
-
-
-def _last_deadline(shares: list[int], counts: list[int]) -> int:
-    period = sum(shares)
-    return max((_deadline(count - 1, share, period) for share, count in zip(shares, counts)), default=1)
-
-
-def _windows(shares: list[int], counts: list[int], parts: int) -> list[range]:
-    """Cut all slots into at most ``parts`` windows, in each of which about as many blocks are released."""
-    period, total = sum(shares), sum(counts)
-    cuts, spent, rate = [], 0, period
-    for count, share in sorted(zip(counts, shares), key=lambda source: Fraction(*source)):
-        # Until this source runs out, ``spent + slot * rate / period`` blocks are released before a slot.
-        while len(cuts) < parts and (rest := total * len(cuts) // parts - spent) * share < count * rate:
-            cuts.append(rest * period // rate)
-        spent, rate = spent + count, rate - share
-    return list(itertools.starmap(range, itertools.pairwise(sorted({0, *cuts, _last_deadline(shares, counts)}))))
-
-
-def _as_fractions(weights: list[float]) -> list[Fraction]:
-    exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    return [weight / total for weight in exact]
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
-    """A broadcast table of whole numbers, apart from any ``name`` or ``weight``. ``MOST_SOURCES`` bounds its rows."""
-    schema = pa.schema({name: {"name": pa.string(), "weight": pa.float64()}.get(name, pa.int64()) for name in names})
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)))
-
-
-def _place(docs: DataFrame, weights: Weights, rules: MixRules, skip_surplus: bool = False) -> tuple[DataFrame, int]:
-    """Each ``row`` of a weighted source with its place in the schedule, and the length of the mix.
-
-    With ``skip_surplus``, rows that are not in the mix may be left out.
-    """
-    spark, names = docs.sparkSession, list(slot_shares(weights))
-    named = [(number, name) for number, name in enumerate(names) if name is not OTHERS]
-    rows = (
-        docs.select(
-            F.struct("*").alias("row"),
-            F.col(rules.source).cast("string").alias("source"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(rules.seed), rules.key), 1).alias("draw"),
-            F.greatest(rules.size or F.lit(1), F.lit(1)).cast("bigint").alias("size"),
-        )
-        .join(_lookup(spark, named, "source_no", "name"), F.expr("source <=> name"), "left")
-        .withColumn("source_no", F.coalesce("source_no", F.lit(names.index(OTHERS) if OTHERS in names else None)))
-        .where("source_no IS NOT NULL")
+    weight = f"least(count, bigint(round({typical}D * pow(count / {typical}D, {exponent}D))))"
+    return counts.selectExpr("source", f"{weight} AS weight")
+
+
+def slot_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
+    """How many slots of a period each source of positive weight gets. The weights are taken exactly as written."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Weights must be finite and not negative.")
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight > 0}
+    total = sum(exact.values())
+    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    return {name: int(weight / total * period) for name, weight in exact.items()}
+
+
+def _lane_name(source: Source) -> str:
+    return _NAMELESS_LANES.get(source, f":{source}")
+
+
+def _lane(source: str, weights: Weights) -> Column:
+    own = F.coalesce(F.concat(F.lit(":"), F.col(source).cast("string")), F.lit(_lane_name(None)))
+    if isinstance(weights, DataFrame) or OTHERS not in weights:
+        return own
+    return F.when(own.isin(*map(_lane_name, weights)), own).otherwise(_lane_name(OTHERS))
+
+
+def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
+    """``lane, share`` for the sources of positive weight."""
+    if not isinstance(weights, DataFrame):
+        shares = [{"lane": _lane_name(name), "share": Decimal(share)} for name, share in slot_shares(weights).items()]
+        schema = pa.schema({"lane": pa.string(), "share": pa.decimal128(_DIGITS)})
+        return spark.createDataFrame(pa.Table.from_pylist(shares, schema))
+    if not isinstance(weights.schema["weight"].dataType, IntegralType):
+        raise ValueError("The weights in a table must be whole numbers. Scale them up and round them.")
+    share = F.sum(F.col("weight").cast(f"decimal({_DIGITS})")).alias("share")
+    return weights.where("weight > 0").groupBy(_lane("source", weights).alias("lane")).agg(share)
+
+
+def _place(docs: DataFrame, carried: Column, weights: Weights, rules: MixRules) -> tuple[DataFrame, int]:
+    """What is ``carried`` of each row of a weighted source, as ``row``, with its place; and the length of the mix."""
+    rows = docs.select(
+        carried.alias("row"),
+        _lane(rules.source, weights).alias("lane"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(rules.seed), rules.key), 1).alias("draw"),
+        F.greatest(rules.size or F.lit(1), F.lit(1)).cast("bigint").alias("size"),
+    )
+    sources = Lookup.measured(
+        rows.groupBy("lane")
+        .agg(F.count("*").alias("rows"), F.sum("size").alias("total"))
+        .join(unbounded(_shares(docs.sparkSession, weights)), "lane")
+        .withColumn("blocks", F.expr(f"(total * {rules.epochs} - 1) DIV {rules.block_size} + 1"))
     )
-    present = sorted(rows.groupBy("source_no").agg(F.count("*").alias("rows"), F.sum("size").alias("total")).collect())
-    weights = {names[source.source_no]: weights[names[source.source_no]] for source in present}
-    exact, shares = _as_fractions(list(weights.values())), list(slot_shares(weights).values())
-    counts = [-(-source.total * rules.epochs // rules.block_size) for source in present]
-    if _last_deadline(shares, counts) * rules.block_size >= 2**63:
-        raise ValueError("A weight is so small that the positions of its source's rows would not fit in 64 bits.")
-    length = min((source.total * rules.epochs / weight for source, weight in zip(present, exact)), default=0)
-    sources = [
-        (source.source_no, turn, source.total, float(weight), round(weight * length))
-        for turn, (source, weight) in enumerate(zip(present, exact))
-    ]
-    figures = _lookup(spark, sources, "source_no", "turn", "total", "weight", "quota")
-    quotas = figures.select("source_no", "quota") if skip_surplus else None
+    scarcest = [f"min(struct(total / double(share), total, share)).{name}" for name in ("total", "share")]
+    sums = ["sum(share)", "sum(rows)", "sum(blocks)", *scarcest, "max(blocks / double(share))"]
+    *figures, most_periods = (figure or 1 for figure in sources.table.selectExpr(*sums).first())
+    period, count, blocks, least_total, least_share = map(int, figures)
+    if most_periods * period * rules.block_size >= 2**62 or 4 * period * blocks * rules.block_size >= 10**_DIGITS:
+        raise ValueError("A weight is so small, or has so many digits, that the positions of the rows would overflow.")
+    supply = least_total * rules.epochs
     placed = (
-        _with_starts(rows, {source.source_no: source.rows for source in present}, quotas)
-        .join(figures, "source_no")
+        _with_starts(sources.join(rows, lane="lane"), count)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(rules.epochs - 1))))
         .withColumn("start", F.expr("epoch * total + start"))
         .withColumn("block", F.expr(f"start DIV {rules.block_size}"))
-        .join(unbounded(block_slots(spark, shares, counts)), ["turn", "block"])
+        .join(unbounded(block_slots(sources.table, period, blocks)), ["lane", "block"])
         .selectExpr(
             "row",
-            "weight",
+            f"share / {period}D AS weight",
             "epoch",
             "block",
             "release",
             "deadline",
             "slot",
             f"slot * {rules.block_size} + start % {rules.block_size} AS position",
-            "start < quota AS in_mix",
+            # The source's part is share * supply / least_share, rounded to the nearest row and half to even.
+            f"(2 * start + 1) * {least_share}BD < share * {2 * supply}BD + start % 2 AS in_mix",
         )
     )
-    return placed, int(length)
+    return placed, supply * period // least_share
 
 
-def _with_starts(rows: DataFrame, counts: dict[int, int], quotas: DataFrame | None) -> DataFrame:
+def _with_starts(rows: DataFrame, count: int) -> DataFrame:
     """Add ``start``, the total size of the rows of the same source that have a lower ``draw``.
 
-    A source is cut into stripes of the range of draws, as many as its number of rows calls for. Rows add up
+    A source is cut into stripes of the range of draws, as many as its number of ``rows`` calls for. Rows add up
     within their stripe, stripes within their band, and only bands within a source, so no source is a hot key.
-    Given ``quotas``, the stripes that start beyond their source's ``quota`` are left out.
     """
 
     def size_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    stripes = _STRIPES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
-    stripe_rows = min(_ROWS_PER_STRIPE, sum(counts.values()) // stripes + 1)
-    bits = [(counts.get(number, 0) // stripe_rows).bit_length() for number in range(max(counts, default=0) + 1)]
-    stripe = F.expr(f"shiftright(draw, 63 - array({','.join(map(str, bits))})[int(source_no)])")
-    striped, key = rows.withColumn("stripe", stripe), ["source_no", "stripe"]
+    stripe_rows = min(_ROWS_PER_STRIPE, count // (_STRIPES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1)
+    stripe = F.expr(f"shiftright(draw, 63 - int(ceil(log2(rows DIV {stripe_rows} + 1))))")
+    striped, key = rows.withColumn("stripe", stripe), ["lane", "stripe"]
     totals = striped.groupBy(*key, F.expr(f"stripe DIV {_STRIPES_PER_BAND} AS band")).agg(F.sum("size").alias("size"))
-    bands = totals.groupBy("source_no", "band").agg(F.sum("size").alias("size"))
-    bands = bands.withColumn("base", size_before(Window.partitionBy("source_no").orderBy("band"))).drop("size")
-    in_band = size_before(Window.partitionBy("source_no", "band").orderBy("stripe"))
-    bases = totals.join(unbounded(bands), ["source_no", "band"]).select(*key, (F.col("base") + in_band).alias("base"))
-    if quotas is not None:
-        bases = bases.join(quotas, "source_no").where("base < quota").drop("quota")
+    bands = totals.groupBy("lane", "band").agg(F.sum("size").alias("size"))
+    bands = bands.withColumn("base", size_before(Window.partitionBy("lane").orderBy("band"))).drop("size")
+    in_band = size_before(Window.partitionBy("lane", "band").orderBy("stripe"))
+    bases = totals.join(unbounded(bands), ["lane", "band"]).select(*key, (F.col("base") + in_band).alias("base"))
     # Rows with the same key are ordered by their content, so that a repeated task places them as before.
     in_stripe = Window.partitionBy(key).orderBy("draw", F.xxhash64(F.col("row").cast("string")))
     based = striped.join(broadcast_if_small(materialize(bases)), key)

@@ -1,8 +1,12 @@
 """The plainest statement of what some operators compute, to test them against."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
+from fractions import Fraction
+
+import xxhash
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -76,3 +80,45 @@ def without_shared_lines(rows: list[tuple], least_characters: int = 20, least_do
         kept = "\n".join(line for line, gone in zip(lines, goes) if not gone)
         cleaned.append((doc_id, kept, len(lines), [number for number, gone in enumerate(goes) if gone]))
     return cleaned
+
+
+def pfair_schedule(shares: list[int], counts: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """``source, block, release, deadline, slot`` for so many blocks of each source, looking at all for every slot."""
+    period, done, placed, slot = sum(shares), [0] * len(shares), [], 0
+    while len(placed) < sum(counts):
+        upcoming = [
+            (math.ceil(Fraction((block + 1) * period, share)), source, block * period // share)
+            for source, (share, block, count) in enumerate(zip(shares, done, counts))
+            if block < count
+        ]
+        slot = max(slot, min(release for _, _, release in upcoming))
+        deadline, source, release = min(each for each in upcoming if each[2] <= slot)
+        placed.append((source, done[source], release, deadline, slot))
+        done[source] += 1
+        slot += 1
+    return sorted(placed)
+
+
+def closed_syncmers(words: list[str], k: int = 5, s: int = 2) -> list[int]:
+    """The positions of the k-mers whose lowest inner hash lies at an edge."""
+
+    def spark_hash(inner_words: list[str]) -> int:
+        value = 42
+        for word in inner_words:
+            value = xxhash.xxh64_intdigest(word.encode(), value)
+        return value - 2**64 * (value >= 2**63)
+
+    inner = [spark_hash(words[at : at + s]) for at in range(len(words) - s + 1)]
+    return [at for at in range(len(words) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+
+
+def anchors_of(text: str) -> set[tuple[int, tuple[str, ...]]]:
+    """The position and the words of each anchor of a text in a script with spaces."""
+    words = re.findall(r"[^\x00-\x20]{1,32}", text)
+    chosen = {(at, tuple(words[at : at + 5])) for at in closed_syncmers(words)}
+    return chosen or ({(0, tuple(words))} if words else set())
+
+
+def anchor_likeness(left: str, right: str) -> float:
+    mine, theirs = ({kmer for _, kmer in anchors_of(text)} for text in (left, right))
+    return len(mine & theirs) / len(mine | theirs) if mine or theirs else 1

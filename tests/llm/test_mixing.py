@@ -1,15 +1,18 @@
+import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
-from storyatlas.llm import mixing, queries
+from storyatlas.llm import mixing, pfair, queries
 from storyatlas.llm.mixing import MixRules
+from tests.llm.brute_force import pfair_schedule
 from tests.llm.support import table_rows
-from tests.support import data_folder, frame, rows_of
+from tests.support import data_folder, frame, plans_run_by, rows_of
 
 SCHEMA = "doc_id bigint, source string"
 WEIGHTS = {"web": 0.5, "books": 0.3, "code": 0.15, None: 0.05}
@@ -31,7 +34,10 @@ def greatest_lag(sources: list, weights: dict) -> float:
 
 @given(strategies.lists(strategies.integers(1, 60), min_size=1, max_size=12))
 def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
-    slots, period = mixing.earliest_deadline_first(shares), sum(shares)
+    wanted, period = sorted(pfair_schedule(shares, shares), key=lambda block: block[3]), sum(shares)
+    found = pfair.earliest_deadline_first(np.array([block[2] for block in wanted])).tolist()
+    assert found == [block[4] for block in wanted]
+    slots = [[slot for slot, block in zip(found, wanted) if block[0] == source] for source in range(len(shares))]
     assert sorted(slot for own in slots for slot in own) == list(range(period))
     for share, own in zip(shares, slots):
         assert all(abs(sum(slot < time for slot in own) * period - share * time) < period for time in range(period + 1))
@@ -67,14 +73,42 @@ def test_a_long_mix_with_a_rare_source_stays_within_one_block_of_its_targets(spa
 
 
 @pytest.mark.parametrize("runs_out", [False, True])
-def test_windows_give_the_schedule_of_one_run(spark, monkeypatch, runs_out):
-    generator = random.Random(5)
-    shares = [generator.randint(1, 10 ** generator.randint(0, 3)) for _ in range(30)]
-    counts = [generator.randint(1, 300) for _ in shares] if runs_out else shares
-    monkeypatch.setattr(mixing, "_BLOCKS_PER_WINDOW", sum(counts) // 7)
-    whole = mixing.earliest_deadline_first(shares, list(map(range, counts)), range(10**9))
-    wanted = [(turn, block, slot) for turn, own in enumerate(whole) for block, slot in enumerate(own)]
-    assert sorted(rows_of(mixing.block_slots(spark, shares, counts), "turn", "block", "slot")) == wanted
+@pytest.mark.parametrize("sources, windows", [(30, 7), (120, 25)])
+def test_windows_give_the_schedule_of_one_run(spark, monkeypatch, sources, windows, runs_out):
+    generator = random.Random(sources)
+    shares = [generator.randint(1, generator.choice([1, 3, 3, 10, 10, 200])) for _ in range(sources)]
+    counts = [generator.randint(1, 2 * share) for share in shares] if runs_out else shares
+    monkeypatch.setattr(pfair, "_BLOCKS_PER_WINDOW", sum(counts) // windows)
+    lanes = [f"{source:03d}" for source in range(sources)]
+    table = frame(spark, "lane string, share bigint, blocks bigint", zip(lanes, shares, counts))
+    wanted = [(lanes[source], *figures) for source, *figures in pfair_schedule(shares, counts)]
+    assert rows_of(pfair.block_slots(table, sum(shares), sum(counts))) == wanted
+
+
+def test_each_of_twelve_thousand_sources_stays_within_one_block_of_its_own_weight(spark, broadcast_limit):
+    broadcast_limit(100_000)
+    sources = Counter({f"host {number}": 1 + number % 5 for number in range(12_000)} | {"hot": 18_000})
+    docs, total = frame(spark, SCHEMA, enumerate(sources.elements())), sources.total()
+    weights = frame(spark, "source string, weight int", sources.items())
+    placed, had = rows_of(mixing.schedule(docs, weights, MixRules(block_size=1)), "slot", "source", "weight"), Counter()
+    assert [slot for slot, _, _ in placed] == list(range(total))
+    for slot, source, weight in placed:
+        # A source is furthest behind just before one of its slots, and furthest ahead just after.
+        assert sources[source] * slot < (had[source] + 1) * total and had[source] * total < sources[source] * (slot + 1)
+        assert weight == sources[source] / total
+        had[source] += 1
+
+
+@pytest.mark.parametrize("limit, shuffles", [(10**6, 1), (0, 2)])
+def test_a_mix_moves_its_rows_at_most_twice_and_in_the_order_of_the_schedule(spark, broadcast_limit, limit, shuffles):
+    docs = spark.read.parquet(f"{data_folder('sf0.001')}/documents.parquet")
+    weights, mixed = mixing.tempered_weights(docs), []
+    wanted = [row[1:] for row in rows_of(mixing.schedule(docs, weights).where("in_mix"), "position", *docs.columns)]
+    broadcast_limit(limit)
+    plans = plans_run_by(spark, lambda: mixed.extend(mixing.mix(docs, weights).collect()))
+    assert mixed == wanted
+    (with_text,) = [plan for plan in plans if any("text#" in details for _, details in plan)]
+    assert sum(kind == "Exchange" and "row#" in details for kind, details in with_text) == shuffles
 
 
 def test_written_files_are_in_the_order_of_the_mix(docs, tmp_path):
@@ -101,18 +135,16 @@ def test_tempering_thins_out_only_the_dominant_source(spark):
     sources = Counter({"web": 3_000, "books": 500, "code": 500, "one stray row": 1})
     docs = frame(spark, SCHEMA, enumerate(sources.elements()))
     weights = mixing.tempered_weights(docs)
-    assert weights == dict(sources) | {"web": 2_396}
-    pooled = mixing.tempered_weights(docs, most_named=2)
-    assert pooled == {"web": 2_396, "books": 500, mixing.OTHERS: 501}
-    for given in (weights, pooled):
-        assert Counter(row.source for row in mixing.mix(docs, given).collect()) == weights
+    assert dict(weights.collect()) == dict(sources) | {"web": 2_396}
+    for chosen in (weights, {"web": 2_396, "books": 500, mixing.OTHERS: 501}):
+        assert Counter(row.source for row in mixing.mix(docs, chosen).collect()) == dict(weights.collect())
 
 
 def test_odd_and_repeated_rows_with_clashing_columns(spark):
     rows = [(None, "a"), (None, "a"), (1, "a"), (1, None), (1, None), (2, None)]
     clashing = ["row", "draw", "start", "name", "slot", "a.b"]
     odd = frame(spark, SCHEMA, rows).withColumns(dict.fromkeys(clashing, F.lit(7)))
-    weights = mixing.tempered_weights(odd) | {"absent": 5}
+    weights = mixing.tempered_weights(odd).union(frame(spark, "source string, weight int", [("absent", 5)]))
     mixed = mixing.mix(odd, weights)
     assert mixed.columns == odd.columns and Counter(mixed.collect()) == Counter(odd.collect())
     placed = mixing.schedule(odd, weights, MixRules(block_size=1))
@@ -122,7 +154,16 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark):
     assert mixing.schedule(empty, WEIGHTS).collect() == []
 
 
-def test_the_query_places_every_document(spark):
+def test_the_query_places_every_document_as_brute_force_does(spark):
     placed = queries.source_mix(spark, data_folder("sf0.01")).collect()
     assert sorted(row.doc_id for row in placed) == sorted(row["doc_id"] for row in table_rows("documents"))
     assert len({row.position for row in placed}) == len(placed)
+    names, sizes = zip(*sorted(Counter(row["source"] for row in table_rows("documents")).items()))
+    typical = math.exp(sum(size * math.log(size) for size in sizes) / sum(sizes))
+    shares = [min(size, round(math.sqrt(size * typical))) for size in sizes]
+    wanted = [
+        (names[source], shares[source] / sum(shares), 0, block, *times, slot, 4 * slot + at % 4, at < shares[source])
+        for source, block, *times, slot in pfair_schedule(shares, [math.ceil(size / 4) for size in sizes])
+        for at in range(4 * block, min(4 * block + 4, sizes[source]))
+    ]
+    assert sorted(row[1:] for row in placed) == wanted
