@@ -6,11 +6,12 @@ That depends on the k-mer alone, so a passage gives the same anchors wherever it
 ``2 / (k - s + 1)`` of the k-mers are chosen, and texts that share ``2k - s - 1`` words in a row share one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storyatlas.execution import unbounded
 from storyatlas.llm.batches import valid_text
 
 KMER_WORDS = 5
@@ -32,29 +33,6 @@ def _positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def _runs(items: Column, field: str) -> Column:
-    """``struct<first, final>``, the indexes of each run of items that agree in a field."""
-
-    def is_border(index: Column) -> Column:
-        return ~F.get(items, index - 1)[field].eqNullSafe(F.get(items, index)[field])
-
-    def between(borders: Column) -> Column:
-        return F.transform(
-            _positions(F.size(borders) - 1),
-            lambda run: F.struct(borders[run].alias("first"), (borders[run + 1] - 1).alias("final")),
-        )
-
-    return _let(F.filter(_positions(F.size(items) + 1), is_border), between)
-
-
-def _members(items: Column, run: Column) -> Column:
-    return F.transform(F.sequence(run["first"], run["final"]), lambda index: items[index])
-
-
-def _flat_map(items: Column, body: Callable[[Column], Column]) -> Column:
-    return F.flatten(F.transform(items, body))
-
-
 def anchors(text: Column | str, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Column:
     """The fingerprint of a whole text: ``struct<positions, hashes>`` of its closed syncmers, in text order.
 
@@ -90,7 +68,11 @@ def anchors(text: Column | str, k: int = KMER_WORDS, s: int = INNER_WORDS) -> Co
 
 
 def fingerprint(docs: DataFrame, text: Column | str = "text", k: int = KMER_WORDS, s: int = INNER_WORDS) -> DataFrame:
-    """Add ``anchors`` to each row, without a shuffle. Repeated rows stay repeated, and an empty table stays empty."""
+    """Add the :func:`anchors` of each row's whole text, in linear time and without a shuffle.
+
+    Repeated rows stay repeated, and an empty table stays empty. Other columns are kept; one named ``anchors``
+    is replaced.
+    """
     return docs.withColumn("anchors", anchors(text, k, s))
 
 
@@ -106,96 +88,53 @@ def likeness(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(sizes, F.size(F.array_union(left["hashes"], right["hashes"]))) - 1, F.lit(1.0))
 
 
-def shared_spans(left: Column, right: Column, k: int = KMER_WORDS) -> Column:
-    """The passages that two fingerprints share, as ``array<struct<left_start, right_start, n_words>>``.
+def aligned_anchors(left: Column, right: Column, shift: Column | int = 0) -> Column:
+    """How many anchors of the left fingerprint the right one has too, exactly ``shift`` words further on."""
 
-    A span is a run of anchors that both texts have, at the same distances, and that cannot be made longer.
-    It reaches from its first anchor to its last, which is within ``k - s - 1`` words of either end of the passage.
-    A passage that stands m times in one text and n times in the other gives m * n spans, apart from those that
-    lie within a longer one at the same shift. Spans come in the order of the left text.
-
-    Only the pairs of anchors at which a span starts or ends are made, so the work follows the number of anchors
-    and of spans, even if a text is one line many times over.
-    """
-
-    def entries(side: int, of: Column, step: int) -> Column:
-        """Each anchor with its ``context``: the anchor ``step`` away and its distance, or else the side."""
-
-        def entry(kmer: Column, index: Column) -> Column:
-            at = of["positions"][index]
-            gap = F.abs(F.get(of["positions"], index + step) - at)
-            context = F.when(gap <= k, F.xxhash64(F.get(of["hashes"], index + step), gap)).otherwise(side)
-            return F.struct(kmer.alias("kmer"), context.alias("context"), F.lit(side).alias("side"), at.alias("at"))
+    def placed(of: Column, by: Column | int) -> Column:
+        return F.zip_with(of["positions"], of["hashes"], lambda at, kmer: F.xxhash64((at + by).cast("bigint"), kmer))
 
-        return F.transform(of["hashes"], entry)
+    return F.size(F.array_intersect(placed(left, shift), placed(right, 0)))
 
-    def all_pairs(lefts: Column, rights: Column) -> Column:
-        def pair(one: Column, other: Column) -> Column:
-            return F.struct((other["at"] - one["at"]).alias("shift"), one["at"].alias("at"))
 
-        return _flat_map(rights, lambda other: F.transform(lefts, lambda one: pair(one, other)))
+def shared_spans(
+    pairs: DataFrame, left: str, right: str, key: Sequence[str] = ("doc_id",), k: int = KMER_WORDS
+) -> DataFrame:
+    """``key, left_start, right_start, n_words`` for each passage that the two fingerprints of a row share.
 
-    def pairs_across_contexts(sides: Column) -> Column:
-        lefts, rights = sides[0], sides[1]
-
-        def from_run(run: Column) -> Column:
-            context = lefts[run["first"]]["context"]
-            return all_pairs(_members(lefts, run), F.filter(rights, lambda other: other["context"] != context))
-
-        return _flat_map(_runs(lefts, "context"), from_run)
-
-    def parting_pairs(both: Column) -> Column:
-        """The pairs of equal anchors whose contexts differ, by shift and position."""
-
-        def on_side(side: int, run: Column) -> Column:
-            return F.filter(_members(both, run), lambda each: each["side"] == side)
-
-        def from_run(run: Column) -> Column:
-            return _let(F.array(on_side(0, run), on_side(1, run)), pairs_across_contexts)
-
-        def has_several_contexts(run: Column) -> Column:
-            return both[run["first"]]["context"] != both[run["final"]]["context"]
-
-        return F.sort_array(_flat_map(F.filter(_runs(both, "kmer"), has_several_contexts), from_run))
-
-    def span(first: Column, final: Column) -> Column:
-        return F.struct(
-            first["at"].alias("left_start"),
-            (first["at"] + first["shift"]).alias("right_start"),
-            (final["at"] + k - first["at"]).alias("n_words"),
-        )
-
-    def spans(texts: Column) -> Column:
-        firsts, finals = (
-            _let(F.sort_array(F.concat(entries(0, texts[0], step), entries(1, texts[1], step))), parting_pairs)
-            for step in (-1, 1)
-        )
-        # The spans of one shift share no anchor, so its starts and ends are in the same order.
-        return F.sort_array(F.zip_with(firsts, finals, span))
-
-    return _let(F.array(left, right), spans)
-
-
-def longest_shared_span(left: Column, right: Column, k: int = KMER_WORDS) -> Column:
-    """The greatest ``n_words`` among the :func:`shared_spans`, or 0 if there are none.
+    A span is a run of anchors that both texts have, at the same distances, and that cannot be made longer.
+    It reaches from its first anchor to its last, which is within ``k - s - 1`` words of either end of the passage.
+    The ``key`` must be unique; other columns are ignored. A fingerprint without anchors shares nothing.
 
-    Versions of a text often open alike. If the right one goes on with an anchor that the left one lacks, no span
-    crosses that anchor. If what follows is no longer than the opening either, the spans need not be listed.
+    A passage that stands m times in one text and n times in the other gives m * n spans, apart from those that lie
+    within a longer one. So spans are rows, which stream and spread over tasks. Only the pairs of anchors at which
+    a span starts or ends are made, and the work follows the number of anchors and of spans.
     """
 
-    def longest(one: Column, other: Column) -> Column:
-        def from_opening(count: Column) -> Column:
-            at = other["positions"]
-            opening = F.coalesce(F.get(at, count - 1) + k - F.get(at, 0), F.lit(0))
-            rest = F.get(at, F.size(at) - 1) + k - F.get(at, count)
-            is_foreign = ~F.array_contains(one["hashes"], F.get(other["hashes"], count))
-            listed = F.coalesce(F.array_max(shared_spans(one, other, k)["n_words"]), F.lit(0))
-            return F.when((count == F.size(at)) | (is_foreign & (rest <= opening)), opening).otherwise(listed)
+    def ends(side: str, name: str) -> DataFrame:
+        """The positions of each anchor that have the same ``context``: the anchor a ``step`` away and its distance."""
 
-        def alike(field: str) -> Column:
-            agreements = F.zip_with(one[field], other[field], lambda mine, theirs: mine.eqNullSafe(theirs))
-            return F.array_position(F.array_append(agreements, False), False).cast("int") - 1
-
-        return _let(F.least(alike("hashes"), alike("positions")), from_opening)
-
-    return _let(F.array(left, right), lambda texts: longest(texts[0], texts[1]))
+        def entry(of: Column, index: Column, step: int) -> Column:
+            at = of["positions"][index]
+            gap = F.abs(F.get(of["positions"], index + step) - at)
+            context = F.when(gap <= k, F.xxhash64(F.get(of["hashes"], index + step), gap)).alias(f"{side}_context")
+            return F.struct(F.lit(step).alias("step"), of["hashes"][index].alias("kmer"), context, at.alias("at"))
+
+        def entries(of: Column) -> Column:
+            return F.flatten(F.transform(of["hashes"], lambda _, at: F.array(entry(of, at, -1), entry(of, at, 1))))
+
+        rows = pairs.select(F.struct(*key).alias("pair"), F.inline(_let(F.col(name), entries)))
+        return rows.groupBy("pair", "step", "kmer", f"{side}_context").agg(F.collect_list("at").alias(f"{side}_start"))
+
+    # The spans of one shift share no anchor, so each start is followed by its own end.
+    along_shift = Window.partitionBy("pair", F.expr("right_start - left_start")).orderBy("left_start", "step")
+    return (
+        ends("left", left)
+        .join(unbounded(ends("right", right)), ["pair", "step", "kmer"])
+        .where("(left_context = right_context) IS NOT TRUE")
+        .withColumn("left_start", F.explode("left_start"))
+        .withColumn("right_start", F.explode("right_start"))
+        .withColumn("n_words", F.lead("left_start").over(along_shift) + k - F.col("left_start"))
+        .where("step = -1")
+        .select("pair.*", "left_start", "right_start", "n_words")
+    )

@@ -1,30 +1,29 @@
 import random
+from functools import partial
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
-from storyatlas.llm.fingerprints import anchors, digest, fingerprint, likeness, longest_shared_span, shared_spans
+from storyatlas.llm.fingerprints import aligned_anchors, anchors, digest, fingerprint, likeness, shared_spans
+from tests.llm.brute_force import anchor_likeness, anchors_of, closed_syncmers
 from tests.llm.support import ODD_TEXTS, column_of, common_runs, documents_of, plan_of, random_words
-from tests.support import data_folder, frame
+from tests.support import data_folder, frame, rows_of
 
 
-def spark_hash(words: list[str]) -> int:
-    value = 42
-    for word in words:
-        value = xxhash.xxh64_intdigest(word.encode(), value)
-    return value - 2**64 * (value >= 2**63)
+def fingerprinted(spark, pairs):
+    rows = frame(spark, "doc_id bigint, a string, b string", [(number, *pair) for number, pair in enumerate(pairs)])
+    return rows.select("doc_id", anchors("a").alias("a"), anchors("b").alias("b"))
 
 
-def closed_syncmers(words: list[str], k: int, s: int) -> list[int]:
-    inner = [spark_hash(words[at : at + s]) for at in range(len(words) - s + 1)]
-    return [at for at in range(len(words) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+def compare(spark, pairs, function) -> list:
+    return column_of(fingerprinted(spark, pairs).withColumn("result", function(F.col("a"), F.col("b"))), "result")
 
 
-def compare(spark, pairs, function) -> list:
-    rows = frame(spark, "doc_id bigint, a string, b string", [(number, *pair) for number, pair in enumerate(pairs)])
-    printed = rows.select("doc_id", anchors("a").alias("a"), anchors("b").alias("b"))
-    return column_of(printed.withColumn("result", function(F.col("a"), F.col("b"))), "result")
+def spans_of(spark, pairs) -> list[list[tuple]]:
+    spans = [[] for _ in pairs]
+    for number, *span in rows_of(shared_spans(fingerprinted(spark, pairs), "a", "b")):
+        spans[number].append(tuple(span))
+    return spans
 
 
 @pytest.mark.parametrize("k, s", [(5, 2), (3, 1), (9, 3)])
@@ -42,9 +41,9 @@ def test_a_passage_is_found_at_its_place_in_both_texts(spark):
     generator = random.Random(1)
     passage, before, after = (random_words(generator, count) for count in (60, 100, 37))
     pairs = [(" ".join(before + passage), "\n".join(after + passage + ["end"])), (" ".join(before), " ".join(after))]
-    (span,), unrelated, empty = compare(spark, [*pairs, (None, "")], shared_spans)
-    assert span["left_start"] - span["right_start"] == 100 - 37
-    assert 100 <= span["left_start"] <= 102 and 158 <= span["left_start"] + span["n_words"] <= 160
+    ((left_start, right_start, n_words),), unrelated, empty = spans_of(spark, [*pairs, (None, "")])
+    assert left_start - right_start == 100 - 37
+    assert 100 <= left_start <= 102 and 158 <= left_start + n_words <= 160
     assert unrelated == empty == []
 
 
@@ -54,30 +53,40 @@ def test_spans_of_texts_with_repeated_lines_are_those_of_brute_force(spark):
     texts = [sum(generator.choices(lines, k=12), []) for _ in range(30)]
     texts += [random_words(generator, 80, choices) for choices in (1, 1, 2, 2, 3, 3)] + [lines[4] * 2, lines[4]]
     pairs = list(zip(texts, texts[1:]))
-    found = compare(spark, [(" ".join(left), " ".join(right)) for left, right in pairs], shared_spans)
+    found = spans_of(spark, [(" ".join(left), " ".join(right)) for left, right in pairs])
     for (left, right), spans in zip(pairs, found):
         syncmers, wanted = closed_syncmers(left, 5, 2), []
         for at, other, length in common_runs(left, right):
             if inside := [start for start in syncmers if at <= start <= at + length - 5]:
                 wanted.append((inside[0], inside[0] + other - at, inside[-1] + 5 - inside[0]))
-        assert [tuple(span.values()) for span in spans] == sorted(wanted)
+        assert spans == sorted(wanted)
 
 
-def test_the_longest_span_is_the_longest_of_all_however_the_texts_open(spark):
+def test_likeness_and_aligned_anchors_are_those_of_brute_force(spark):
     generator = random.Random(5)
     lines = [" ".join(random_words(generator, count)) for count in (1, 3, 7, 12, 30)]
-    pairs = [(None, ""), (lines[4], None), (None, lines[4])]
+    pairs = [("", ""), (lines[4], ""), ("", lines[4])]
     for _ in range(200):
         opening, *endings = (generator.choices(lines, k=generator.randrange(8)) for _ in range(3))
         pairs.append(tuple(" ".join(opening + ending) for ending in endings))
-    wanted = [max((span["n_words"] for span in spans), default=0) for spans in compare(spark, pairs, shared_spans)]
-    assert compare(spark, pairs, longest_shared_span) == wanted
+    assert compare(spark, pairs, likeness) == pytest.approx([anchor_likeness(*pair) for pair in pairs])
+    for shift in (0, -3):
+        wanted = [len({(at + shift, kmer) for at, kmer in anchors_of(a)} & anchors_of(b)) for a, b in pairs]
+        assert compare(spark, pairs, partial(aligned_anchors, shift=shift)) == wanted
 
 
 def test_one_line_many_times_over_has_one_span_for_each_shift(spark):
     text = " ".join(random_words(random.Random(4), 8) * 20_000)
-    (spans,) = compare(spark, [(text, text)], shared_spans)
-    assert len(spans) == 2 * 20_000 - 1 and max(span["n_words"] for span in spans) >= 8 * 20_000 - 4
+    (spans,) = spans_of(spark, [(text, text)])
+    assert len(spans) == 2 * 20_000 - 1 and max(n_words for _, _, n_words in spans) >= 8 * 20_000 - 4
+
+
+def test_a_phrase_on_every_line_of_a_log_gives_its_millions_of_spans_as_rows(spark):
+    # A log made up for the test.
+    log = "".join(f"r{line:05d} GET the index page of the site returned status ok in time\n" for line in range(1_500))
+    spans = shared_spans(fingerprinted(spark, [(log, log)]), "a", "b")
+    count, longest = spans.agg(F.count("*"), F.max("n_words")).first()
+    assert count == 1_500 * 1_499 + 1 and longest >= 13 * 1_500 - 4
 
 
 def test_likeness_follows_the_share_of_common_text(spark):
