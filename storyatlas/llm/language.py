@@ -4,6 +4,7 @@ The method is that of Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based ba
 language identification" (2016). Spark counts the features; tasks score texts where they are read.
 """
 
+import warnings
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,6 +45,7 @@ _VERDICT = {"lang_pred": "string", "score": "double", "familiarity": "double"}
 _SCORES_AT_ONCE = 2 * 1024 * 1024
 _HASH_RANGE = 2**62
 _HUGE_TEXT_BYTES = 1024 * 1024
+_SALTS = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,6 +54,7 @@ class LanguageModel:
 
     ``seen_words`` tells in which languages each word occurred. ``recurrence`` is the share of the words of a
     new text in each language that should be among its known ones, or 0 if that is too small to go by.
+    It was learnt from at most ``texts_per_language`` texts of each.
     """
 
     languages: list[str]
@@ -59,6 +62,7 @@ class LanguageModel:
     log_frequencies: list[np.ndarray]
     seen_words: np.ndarray
     recurrence: np.ndarray
+    texts_per_language: int
 
     def word_scores(self, words: pa.Array) -> pa.FixedSizeListArray:
         """A known word's own row; for another, the mean row of the longest n-grams of it that are known.
@@ -125,32 +129,42 @@ def _words(text: Column | str) -> Column:
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     """``lang, text, rank`` for each language's distinct texts with the lowest hashes.
 
-    The scan already drops all but about twice as many, so a dominant language is no hot group.
-    Huge texts rank last, so that they are the first to go if the sample has to shrink.
+    The choice is made among hashes, of which all but about twice as many are dropped before any shuffle, so a
+    dominant language is no hot group. Then one row is fetched for each, by its ``tag``, so that a much-copied text
+    moves just once. Huge texts rank last, so that they are the first to go if the sample has to shrink.
     """
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)))
-    sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
-    in_order = Window.partitionBy("lang").orderBy(F.octet_length("text") > _HUGE_TEXT_BYTES, "draw", "text")
-    return (
-        drawn.join(broadcast_if_small(sizes), "lang")
+    hashes = materialize(drawn.withColumn("is_huge", F.octet_length("text") > _HUGE_TEXT_BYTES).drop("text"))
+    sizes = materialize(hashes.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    chosen = (
+        hashes.join(broadcast_if_small(sizes), "lang")
         .where(F.col("draw") / _HASH_RANGE * F.col("texts") <= 2 * texts_per_language + 50)
-        .select("lang", "text", "draw")
-        .distinct()
-        .select("lang", "text", F.row_number().over(in_order).alias("rank"))
+        .groupBy("lang", "is_huge", "draw", F.spark_partition_id() % _SALTS)
+        .agg(F.min("tag").alias("tag"))
+        .groupBy("lang", "is_huge", "draw")
+        .agg(F.min("tag").alias("tag"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("is_huge", "draw")))
         .where(F.col("rank") <= texts_per_language)
-        .repartition("lang", "rank")
     )
+    fetched = drawn.join(broadcast_if_small(materialize(chosen)), ["lang", "draw", "tag"])
+    return fetched.select("lang", "text", "rank").distinct().repartition("lang", "rank")
 
 
 def _feature_counts(sample: DataFrame, longest_gram: int) -> DataFrame:
-    """``lang, order, feature, count`` for words, and for the n-grams of words with a space on both sides."""
-    words = sample.select("lang", F.explode(_words("text")).alias("word")).groupBy("lang", "word").count()
+    """``lang, order, feature, count`` for words, and for the n-grams of words with a space on both sides.
+
+    ``rank`` is that of the first text that has the feature.
+    """
     return (
-        words.selectExpr("lang", "count", "word", "split(concat(' ', word, ' '), '') AS characters")
+        sample.select("lang", "rank", F.explode(_words("text")).alias("word"))
+        .groupBy("lang", "word")
+        .agg(F.count("*").alias("count"), F.min("rank").alias("rank"))
+        .selectExpr("*", "split(concat(' ', word, ' '), '') AS characters")
         .selectExpr("*", f"explode(sequence({_WHOLE_WORD}, least({longest_gram}, size(characters)))) AS order")
         .selectExpr(
             "lang",
             "count",
+            "rank",
             "order",
             f"""explode(if(
                 order = {_WHOLE_WORD},
@@ -160,17 +174,28 @@ def _feature_counts(sample: DataFrame, longest_gram: int) -> DataFrame:
         )
         .where("feature != ' '")
         .groupBy("lang", "order", "feature")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.min("rank").alias("rank"))
     )
 
 
-def _model_bytes(counts: DataFrame) -> int:
-    """An upper bound on the size of the model, and about the size of the counts that it is made from."""
-    tables = "4 * count(DISTINCT order, feature) * count(DISTINCT lang)"
-    return counts.selectExpr(f"sum(octet_length(feature) + octet_length(lang) + 20) + {tables}").first()[0] or 0
+def _texts_that_fit(counts: DataFrame, texts_per_language: int, most_bytes: int) -> int:
+    """The most texts of each language for which the model, and the counts that it is made from, are small enough."""
+    growth = (
+        counts.groupBy("order", "feature")
+        .agg(F.expr("sort_array(collect_list(struct(rank, octet_length(feature || lang) + 20 AS bytes))) AS uses"))
+        .selectExpr("posexplode(uses) AS (turn, use)")
+        .groupBy("use.rank")
+        .agg(F.sum("use.bytes"), F.count_if(F.col("turn") == 0))
+    )
+    size, row_bytes = 0, 4 * counts.select("lang").distinct().count()
+    for rank, count_bytes, new_features in sorted(growth.collect()):
+        size += count_bytes + new_features * row_bytes
+        if size > most_bytes:
+            return rank - 1
+    return texts_per_language
 
 
-def _as_model(counts: pa.Table, longest_gram: int) -> LanguageModel:
+def _as_model(counts: pa.Table, longest_gram: int, texts_per_language: int) -> LanguageModel:
     languages = pc.unique(counts["lang"]).sort()
     features, log_frequencies = [], []
     for order in range(longest_gram + 1):
@@ -184,7 +209,7 @@ def _as_model(counts: pa.Table, longest_gram: int) -> LanguageModel:
         features.append(coded.dictionary)
         log_frequencies.append(table)
     usage = _word_usage(counts.filter(pc.field("order") == _WHOLE_WORD), features[_WHOLE_WORD], languages)
-    return LanguageModel(languages.to_pylist(), features, log_frequencies, *usage)
+    return LanguageModel(languages.to_pylist(), features, log_frequencies, *usage, texts_per_language)
 
 
 def _word_usage(counts: pa.Table, words: pa.Array, languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -207,17 +232,22 @@ def fit(
     """Learn from a sample of at most ``texts_per_language`` whole, distinct texts of each label.
 
     The sample depends on the texts alone. Rows with a null label or without a letter are ignored.
-    Every feature of the sample is kept. The model goes to every task, so it is measured first, and the
-    sample is halved until it fits in ``most_model_bytes``; ``ValueError`` is raised if it never does.
+    Every feature of the sample is kept. The model goes to every task, so it is measured first. If it exceeds
+    ``most_model_bytes``, the largest sample that fits is counted instead, with a warning, and the model records
+    its size. ``ValueError`` is raised if none fits. Other columns play no part, and an empty table gives a model
+    that knows no language.
     """
-    labelled = docs.select(F.col(label).cast("string").alias("lang"), valid_text(text).alias("text"))
+    tag = F.xxhash64(F.struct("*").dropFields(text).cast("string")).alias("tag")
+    labelled = docs.select(F.col(label).cast("string").alias("lang"), valid_text(text).alias("text"), tag)
     sample = _sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")), texts_per_language)
-    while texts_per_language:
-        counts = materialize(_feature_counts(sample.where(F.col("rank") <= texts_per_language), longest_gram))
-        if _model_bytes(counts) <= most_model_bytes:
-            return _as_model(counts.toArrow(), longest_gram)
-        texts_per_language = min(texts_per_language, sample.agg(F.max("rank")).first()[0]) // 2
-    raise ValueError(f"Even one text for each language gives a model of over {most_model_bytes} bytes.")
+    counts = materialize(_feature_counts(sample, longest_gram))
+    fitting = _texts_that_fit(counts, texts_per_language, most_model_bytes)
+    if fitting == 0:
+        raise ValueError(f"Even one text for each language gives a model of over {most_model_bytes} bytes.")
+    if fitting < texts_per_language:
+        warnings.warn(f"Only {fitting} texts of each language fit in {most_model_bytes} bytes.", stacklevel=2)
+        counts = _feature_counts(sample.where(F.col("rank") <= fitting), longest_gram)
+    return _as_model(counts.drop("rank").toArrow(), longest_gram, fitting)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: Column | str = "text") -> DataFrame:
@@ -228,7 +258,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: Column | str = "text")
 
     A null text or one without a letter gets ``und`` and zeros, as does any text if the model knows no
     language. A tie goes to the language whose name sorts first. Rows are judged one by one, so
-    repeated rows stay repeated and an empty table stays empty.
+    repeated rows stay repeated and an empty table stays empty. Other columns are kept, and any that
+    has the name of a new one is replaced.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "familiarity": F.lit(0.0)})

@@ -5,31 +5,39 @@ using inverted files for scalable approximate similarity search", 2014). Each ve
 pivot's rank, in the inverted files of its nearest pivots. A query reads the files of its own nearest
 pivots, ranks the vectors by Spearman's footrule, and measures true distances only for the best.
 
-The index is a table of segments of bounded size, each with its own inverted files. Vectors are dealt
-to segments by id, so a crowd of equal vectors is no hot key.
+The index is a table of segments of bounded size, each with its own inverted files. The vectors that have the same
+nearest pivot form a cell. Cells fill the segments in turn, near ones next to each other, and a crowded cell
+spreads over many. A query is sent only to the segments of its nearest pivots, and to more for as long as that helps.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, ship_with_tasks
-from storyatlas.llm.batches import as_lists, from_lists, offsets_of, ranges
+from storyatlas.execution import materialize, ship_with_tasks, unbounded
+from storyatlas.llm.batches import as_lists, from_lists, offsets_of, owners_of, ranges
+from storyatlas.operators.lookup import Lookup
 
 ship_with_tasks(__name__)
 
 SEGMENT_COLUMNS = (
-    "segment bigint, ids array<bigint>, vectors array<double>, "
+    "segment bigint, ids array<bigint>, components array<double>, vector_offsets array<bigint>, "
     "file_offsets array<bigint>, posted_rows array<int>, posted_ranks array<smallint>"
 )
+_FOUND = "query_id bigint, vec_id bigint, score double"
 _SAMPLE_PER_PIVOT = 4
 _ROWS_AT_ONCE = 2_048
 _LEAST_WAVE_PER_NEIGHBOUR = 5
 
+Vectors = pa.Array | pa.ChunkedArray
+
 
 @dataclass(frozen=True, eq=False)
 class Pivots:
@@ -38,24 +46,40 @@ class Pivots:
     points: np.ndarray
     depth: int
 
-    def permutations(self, vectors: np.ndarray) -> np.ndarray:
+    def permutations(self, vectors: Vectors, depth: int | None = None) -> np.ndarray:
         """For each vector its ``depth`` nearest pivots, nearest first."""
-        centre = np.median(self.points, axis=0)
-        points, orders = self.points - centre, []
-        for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            remoteness = (points**2).sum(axis=1) - 2 * (vectors[start : start + _ROWS_AT_ONCE] - centre) @ points.T
-            nearest = np.argpartition(remoteness, self.depth - 1, axis=1)[:, : self.depth]
+        depth, orders = depth or self.depth, []
+        for remoteness in self._remoteness(vectors):
+            nearest = np.argpartition(remoteness, depth - 1, axis=1)[:, :depth]
             orders.append(np.take_along_axis(nearest, np.take_along_axis(remoteness, nearest, 1).argsort(axis=1), 1))
-        return np.concatenate(orders)
+        return np.concatenate(orders, dtype=np.int32)
+
+    def cells(self, vectors: Vectors) -> np.ndarray:
+        """Each vector's nearest pivot."""
+        return np.concatenate([remoteness.argmin(axis=1) for remoteness in self._remoteness(vectors)])
+
+    def _remoteness(self, vectors: Vectors) -> Iterator[np.ndarray]:
+        """What orders the pivots for some vectors at a time. One of another length is padded or folded to theirs."""
+        centre, width = np.median(self.points, axis=0), self.points.shape[1]
+        points = self.points - centre
+        for start in range(0, len(vectors), _ROWS_AT_ONCE):
+            components, lengths = from_lists(vectors[start : start + _ROWS_AT_ONCE])
+            places = owners_of(lengths) * width + ranges(np.zeros_like(lengths), lengths) % width
+            matrix = np.bincount(places, components, len(lengths) * width).reshape(-1, width)
+            yield (points**2).sum(axis=1) - 2 * (matrix - centre) @ points.T
 
 
 @dataclass(frozen=True, eq=False)
 class PermutationIndex:
-    """``segments`` is an ordinary table with one row for each segment, and can be written and read like any other."""
+    """``segments`` is an ordinary table with one row for each segment, and can be written and read like any other.
+
+    If the rows are lined up cell by cell, each cell starts at one of the ``cell_offsets``, and each ``segment_rows``
+    of them are a segment.
+    """
 
     pivots: Pivots
     segments: DataFrame
-    segment_count: int
+    cell_offsets: np.ndarray
     segment_rows: int
 
     @classmethod
@@ -71,60 +95,117 @@ class PermutationIndex:
     ) -> Self:
         """Index every usable row. Pivots are chosen from a sample of at most four rows for each.
 
-        A row is unusable if its key is null, or its vector is null, zero, has a null or non-finite component,
-        or has not the commonest length. Of rows that repeat a key, the nearest stands for it in a search.
+        A row is unusable if its key is null, or its vector is null, zero or has a null or non-finite component.
+        Vectors may differ in length. Of rows that repeat a key, the nearest stands for it in a search.
         Other columns are ignored, and an empty table gives an index in which nothing is found.
         A segment holds about ``segment_values`` components and postings.
         """
         rows = _usable(table, key, vector)
         lengths = rows.groupBy(F.size("vector").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        rows = rows.where(F.size("vector") == length)
-        sample = rows.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(_SAMPLE_PER_PIVOT * pivots).toArrow()
-        points = _spread_out(_matrix(sample, length), pivots, seed)
-        chosen = Pivots(points, min(depth, len(points)))
-        segment_rows = segment_values // (length + depth) + 1
-        segment_count = count // segment_rows + 1
+        length, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+        usual = rows.where(F.size("vector") == length)
+        sample = usual.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(_SAMPLE_PER_PIVOT * pivots).toArrow()
+        points = _spread_out(from_lists(sample["vector"])[0].reshape(len(sample), length), pivots, seed)
+        chosen = Pivots(_chained(points), min(depth, len(points)))
+        segment_rows, sizes = segment_values // (length + depth) + 1, np.zeros(len(points), np.int64)
+
+        def cell_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(chosen.cells(vectors))
+
+        in_cells = rows.select(F.arrow_udf(cell_of, "bigint")("vector").alias("cell"))
+        for cell, size in in_cells.groupBy("cell").count().collect():
+            sizes[cell] = size
+        offsets = offsets_of(sizes)
+
+        def segment_of(vectors: pa.Array, draws: pa.Array) -> pa.Array:
+            cells = chosen.cells(vectors)
+            # Rounding may settle a tie between two pivots otherwise than it did when the cells were counted.
+            places = offsets[cells] + draws.to_numpy() % np.maximum(sizes[cells], 1)
+            return pa.array(np.minimum(places, offsets[-1] - 1) // segment_rows)
 
         def post(segment: pa.Table) -> pa.Table:
             return _inverted_files(segment, chosen)
 
-        by_segment = rows.withColumn("segment", _deal(segment_count)).groupBy("segment")
-        return cls(chosen, materialize(by_segment.applyInArrow(post, SEGMENT_COLUMNS)), segment_count, segment_rows)
+        dealt = rows.withColumn("segment", F.arrow_udf(segment_of, "bigint")("vector", F.xxhash64("id", "vector")))
+        segments = materialize(dealt.groupBy("segment").applyInArrow(post, SEGMENT_COLUMNS))
+        return cls(chosen, segments, offsets, segment_rows)
 
     def search(
         self, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding", first_wave: float = 0.02
     ) -> DataFrame:
         """``query_id, rank, vec_id, score`` for the ``k`` nearest rows found for each usable query.
 
-        ``score`` is the exact distance in double precision, and ties go to the smaller key. A row with the query's
-        own key is no candidate. With fewer than ``k`` candidates all are returned. Queries that repeat a key
-        are answered together, as one.
+        ``score`` is the exact distance in double precision, and ties go to the smaller key. The candidates are the
+        rows of the query's length that have another key. With fewer than ``k`` candidates all are returned. Queries
+        that repeat a key are answered together, as one.
 
-        Each block of queries meets each segment. There, candidates are measured in footrule order: first the
-        share ``first_wave`` of them, then as many again as so far, for as long as a wave improves the answer.
-        So their number has no cap, and a ``first_wave`` of 1 gives the exact answer.
+        A query visits segments in waves: first those of the share ``first_wave`` of the cells, then as many again as
+        so far, until a wave has candidates but none that improves the answer. In a segment, candidates are measured
+        in footrule order and in waves of the same kind. So neither has a cap, and a ``first_wave`` of 1 is exact.
         """
+        pivots, offsets, segment_rows = self.pivots, self.cell_offsets, self.segment_rows
+
+        def route(vectors: pa.Array, visited: pa.Array) -> pa.Array:
+            rows = zip(pivots.permutations(vectors, len(pivots.points)), visited.to_pylist())
+            waves = [_next_segments(*row, offsets, segment_rows, first_wave) for row in rows]
+            return pa.array(waves, pa.list_(pa.int64()))
+
+        asking = _usable(queries, key, vector).withColumn("visited", F.lit(0))
+        best = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)
+        while not (asking := asking.where(F.col("visited") < math.ceil(offsets[-1] / segment_rows))).isEmpty():
+            sent = materialize(asking.withColumn("segments", F.arrow_udf(route, "array<bigint>")("vector", "visited")))
+            best = materialize(_merged(best, self._probe(sent, k, first_wave), k))
+            outcomes = best.groupBy(F.col("query_id").alias("id")).agg(
+                F.expr(f"count(*) = {k} AND every(had_rivals AND NOT is_new) AS settled")
+            )
+            asking = sent.join(unbounded(outcomes.where("settled")), "id", "left_anti")
+            asking = asking.selectExpr("id", "vector", "visited + size(segments) AS visited")
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def _probe(self, sent: DataFrame, k: int, first_wave: float) -> DataFrame:
+        """What queries find in their ``segments``. A segment with many visitors is copied for each block of them."""
         pivots = self.pivots
-        asked = materialize(_usable(queries, key, vector).where(F.size("vector") == pivots.points.shape[1]))
-        block_count = asked.count() // self.segment_rows + 1
 
         def probe(segment: pa.Table, block: pa.Table) -> pa.Table:
             return _search_segment(segment, block, pivots, k, first_wave)
 
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
-
-        blocks = asked.withColumn("block", _deal(block_count)).withColumn("segment", each_of(self.segment_count))
-        return (
-            self.segments.withColumn("block", each_of(block_count))
-            .groupBy("segment", "block")
-            .cogroup(blocks.groupBy("segment", "block"))
-            .applyInArrow(probe, "query_id bigint, vec_id bigint, score double")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score")
+        visits = sent.select("id", "vector", F.explode("segments").alias("segment"))
+        needed, task = F.ceil(F.count("*") / self.segment_rows).alias("blocks"), ["segment", "block"]
+        crowds = Lookup.measured(visits.groupBy("segment").agg(needed))
+        blocks = crowds.join(visits, segment="segment").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        copies = crowds.join(self.segments, segment="segment").withColumn(
+            "block", F.expr("explode(sequence(0L, blocks - 1))")
         )
+        return copies.drop("blocks").groupBy(task).cogroup(blocks.groupBy(task)).applyInArrow(probe, _FOUND)
+
+
+def _next_segments(cells: np.ndarray, visited: int, offsets: np.ndarray, rows: int, first_wave: float) -> np.ndarray:
+    """The segments of a query's next wave, given all ``cells``, nearest first, and how many segments it has seen."""
+    cells = cells[offsets[cells] < offsets[cells + 1]]
+    firsts = offsets[cells] // rows
+    counts = (offsets[cells + 1] - 1) // rows - firsts + 1
+    if visited:
+        # Neighbouring cells may share a segment, so the list repeats fewer segments than there are cells.
+        enough = np.searchsorted(np.cumsum(counts), 2 * visited + len(cells)) + 1
+    else:
+        enough = math.ceil(first_wave * len(cells))
+    segments = ranges(firsts[:enough], counts[:enough])
+    return segments[np.sort(np.unique(segments, return_index=True)[1])][visited : 2 * visited or None]
+
+
+def _merged(best: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest of both, with ``rank``, whether each ``is_new``, and whether they ``had_rivals``."""
+    of_query = Window.partitionBy("query_id")
+    return (
+        best.select(*found.columns, F.lit(False).alias("is_new"))
+        .union(found.withColumn("is_new", F.lit(True)))
+        .repartition("query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.min("score").alias("score"), F.every("is_new").alias("is_new"))
+        .withColumn("had_rivals", F.max("is_new").over(of_query))
+        .withColumn("rank", F.row_number().over(of_query.orderBy("score", "vec_id")))
+        .where(F.col("rank") <= k)
+    )
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -138,14 +219,6 @@ def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
 
-def _deal(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count))
-
-
-def _matrix(rows: pa.Table, length: int) -> np.ndarray:
-    return from_lists(rows["vector"])[0].reshape(len(rows), length)
-
-
 def _spread_out(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
     """Draw distinct points, each with a chance in proportion to its distance from those drawn before."""
     random, chosen = np.random.default_rng(seed), []
@@ -157,14 +230,24 @@ def _spread_out(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
     return sample[chosen]
 
 
+def _chained(points: np.ndarray) -> np.ndarray:
+    """Put each point after the nearest one before it, so that the cells which share a segment lie close together."""
+    points = points.copy()
+    for done in range(1, len(points)):
+        nearest = done + np.linalg.norm(points[done:] - points[done - 1], axis=1).argmin()
+        points[[done, nearest]] = points[[nearest, done]]
+    return points
+
+
 def _inverted_files(segment: pa.Table, pivots: Pivots) -> pa.Table:
     segment = segment.sort_by("id")
-    vectors = _matrix(segment, pivots.points.shape[1])
-    posted_under = pivots.permutations(vectors).ravel()
+    components, lengths = from_lists(segment["vector"])
+    posted_under = pivots.permutations(segment["vector"]).ravel()
     rows, ranks = np.divmod(np.argsort(posted_under, kind="stable"), pivots.depth)
     arrays = {
         "ids": np.asarray(segment["id"]),
-        "vectors": vectors.ravel(),
+        "components": components,
+        "vector_offsets": offsets_of(lengths),
         "file_offsets": offsets_of(np.bincount(posted_under, minlength=len(pivots.points))),
         "posted_rows": rows.astype(np.int32),
         "posted_ranks": ranks.astype(np.int16),
@@ -178,7 +261,8 @@ class Segment:
     """One row of the index: vectors in the order of their ids, and the postings of each pivot."""
 
     ids: np.ndarray
-    vectors: np.ndarray
+    components: np.ndarray
+    vector_offsets: np.ndarray
     file_offsets: np.ndarray
     posted_rows: np.ndarray
     posted_ranks: np.ndarray
@@ -201,14 +285,15 @@ class Segment:
         """The ids and distances of the nearest rows found, measuring ``wave`` of them first."""
         count = len(self.ids)
         order = np.sort(self.footrules(permutation) * count + np.arange(count)) % count
-        order = order[self.ids[order] != query_id]
+        order = order[((self.ids != query_id) & (np.diff(self.vector_offsets) == len(query)))[order]]
         ids, distances, measured = self.ids[:0], np.empty(0), 0
         while measured < len(order):
             rows = order[measured : max(wave, 2 * measured)]
             measured += len(rows)
             before = len(ids)
             ids = np.append(ids, self.ids[rows])
-            distances = np.append(distances, np.linalg.norm(self.vectors.reshape(count, -1)[rows] - query, axis=1))
+            vectors = sliding_window_view(self.components, len(query))[self.vector_offsets[rows]]
+            distances = np.append(distances, np.linalg.norm(vectors - query, axis=1))
             best = np.lexsort((ids, distances))
             best = best[np.sort(np.unique(ids[best], return_index=True)[1])[:k]]
             ids, distances = ids[best], distances[best]
@@ -222,9 +307,8 @@ def _search_segment(row: pa.Table, block: pa.Table, pivots: Pivots, k: int, firs
     if len(row) and len(block):
         segment = Segment(*(from_lists(row[field.name])[0] for field in fields(Segment)))
         wave = max(_LEAST_WAVE_PER_NEIGHBOUR * k, int(first_wave * len(segment.ids)))
-        queries = _matrix(block, pivots.points.shape[1])
-        for query_id, query, permutation in zip(block["id"].to_pylist(), queries, pivots.permutations(queries)):
+        queries, permutations = block["vector"].to_numpy(), pivots.permutations(block["vector"])
+        for query_id, query, permutation in zip(block["id"].to_pylist(), queries, permutations):
             ids, distances = segment.nearest(query_id, query, permutation, k, wave)
             found.append(pa.table({"query_id": np.full(len(ids), query_id), "vec_id": ids, "score": distances}))
-    pairs = pa.concat_tables(found).group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
-    return pairs.rename_columns({"score_min": "score"})
+    return pa.concat_tables(found).combine_chunks()

@@ -18,9 +18,9 @@ from storyatlas.llm.permutation_index import SEGMENT_COLUMNS, PermutationIndex,
 from storyatlas.llm.sharding import Layout, ShardFile
 from storyatlas.sources.store import Dataset, FileFormat, Store
 
-LANGUAGES = Dataset("languages", "languages array<string>, recurrence array<double>, orders int")
+LANGUAGES = Dataset("languages", "languages array<string>, recurrence array<double>, orders int, texts int")
 FEATURES = Dataset("features", "gram_order int, feature string, log_frequencies array<float>, seen array<boolean>")
-INDEX = Dataset("index", "points array<double>, shape array<int>, depth int, segment_count bigint, segment_rows bigint")
+INDEX = Dataset("index", "points array<double>, shape array<int>, depth int, cells array<bigint>, segment_rows bigint")
 # One row is megabytes long, and Parquet would gather a hundred of them before it looks at their size.
 SEGMENTS = Dataset("segments", SEGMENT_COLUMNS, FileFormat("parquet", {"maxRecordsPerFile": "8"}))
 COLUMNS = Dataset("columns", "ddl string")
@@ -41,13 +41,14 @@ def save_language_model(store: Store, model: LanguageModel) -> None:
         _as_rows(np.concatenate(model.log_frequencies)),
         pa.concat_arrays([seen, pa.nulls(sum(sizes) - len(seen), seen.type)]),
     )
-    languages = _frame(store, LANGUAGES, [model.languages], [model.recurrence], [len(sizes)])
+    summary = model.languages, model.recurrence, len(sizes), model.texts_per_language
+    languages = _frame(store, LANGUAGES, *([value] for value in summary))
     store.replace({LANGUAGES: languages, FEATURES: features})
 
 
 def load_language_model(store: Store) -> LanguageModel:
     """The model saved by :func:`save_language_model`. Its size was bounded when it was fitted."""
-    languages, recurrence, orders = _only_row(store, LANGUAGES)
+    languages, recurrence, orders, texts = _only_row(store, LANGUAGES)
     rows = store.read(FEATURES).toArrow()
     by_order = [rows.filter(pc.field("gram_order") == order) for order in range(orders)]
     return LanguageModel(
@@ -56,21 +57,22 @@ def load_language_model(store: Store) -> LanguageModel:
         [_as_matrix(own["log_frequencies"], len(languages)) for own in by_order],
         _as_matrix(by_order[0]["seen"], len(languages)),
         np.array(recurrence),
+        texts,
     )
 
 
 def save_index(store: Store, index: PermutationIndex) -> None:
     """Write the ``segments`` from where they lie, and the pivots in the one row of ``index``."""
     points = index.pivots.points
-    settings = points.ravel(), points.shape, index.pivots.depth, index.segment_count, index.segment_rows
+    settings = points.ravel(), points.shape, index.pivots.depth, index.cell_offsets, index.segment_rows
     store.replace({INDEX: _frame(store, INDEX, *([value] for value in settings)), SEGMENTS: index.segments})
 
 
 def load_index(store: Store) -> PermutationIndex:
     """The index saved by :func:`save_index`. Its segments are read only by the tasks of a search."""
-    points, shape, depth, segment_count, segment_rows = _only_row(store, INDEX)
+    points, shape, depth, cell_offsets, segment_rows = _only_row(store, INDEX)
     pivots = Pivots(np.reshape(points, shape), depth)
-    return PermutationIndex(pivots, store.read(SEGMENTS), segment_count, segment_rows)
+    return PermutationIndex(pivots, store.read(SEGMENTS), np.array(cell_offsets), segment_rows)
 
 
 def save_layout(store: Store, layout: Layout) -> None:

@@ -3,6 +3,7 @@ import random
 import string
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,19 @@ def test_unknown_words_back_off_to_the_longest_known_grams(model):
     np.testing.assert_allclose(scores, list(map(backoff_scores, words)), rtol=1e-5)
 
 
+def test_predictions_and_scores_are_those_of_brute_force(spark, model):
+    generator, pool = random.Random(1), " ".join(EXAMPLES.values()).split() + ["katzen", "sleepy", "xhex", "ñ"]
+    texts, wanted = [generator.choices(pool, k=generator.randrange(1, 9)) for _ in range(200)], []
+    for words in texts:
+        evidence = [sum(own) / math.sqrt(len(words)) for own in zip(*map(backoff_scores, words))]
+        score = math.exp(max(evidence)) / sum(map(math.exp, evidence))
+        # Where the evidence cancels out, rounding picks the language.
+        winner = list(EXAMPLES)[evidence.index(max(evidence))] if score > 0.5001 else mock.ANY
+        wanted.append((winner, pytest.approx(score, rel=1e-4)))
+    found = language.identify(documents_of(spark, [", 1".join(words).upper() for words in texts]), model)
+    assert [row[1:] for row in rows_of(found, "doc_id", "lang_pred", "score")] == wanted
+
+
 def test_a_batch_may_hold_no_word_or_no_new_one(model):
     predict = model.start_kernel()
     for words, wanted in (([], "und"), (["the"], "en"), (["the"], "en"), ([], "und")):
@@ -102,7 +116,10 @@ def test_the_sample_and_the_model_are_bounded_but_a_rare_language_is_learnt(spar
     rows = frame(spark, LABELLED, [("common", a + b) for a in letters for b in letters] + [("rare", "ζω")])
     bounded = language.fit(rows, texts_per_language=20)
     assert bounded.languages == ["common", "rare"] and len(bounded.features[0]) == 21
-    assert len(language.fit(rows, texts_per_language=20, most_model_bytes=5_000).features[0]) == 11
+    with pytest.warns(UserWarning, match="texts of each language fit"):
+        shrunk = language.fit(rows, texts_per_language=20, most_model_bytes=5_000)
+    assert 10 < shrunk.texts_per_language < bounded.texts_per_language == 20
+    assert len(shrunk.features[0]) == shrunk.texts_per_language + 1
 
 
 def test_held_out_documents_get_their_language(spark):

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,36 @@ def test_measuring_every_candidate_is_exact_and_the_default_nearly_so(crowded):
     assert recall(index.search(asked), exact) >= 0.95
 
 
+def test_a_query_visits_only_the_segments_near_it(spark, monkeypatch):
+    random, ids = np.random.default_rng(1), np.arange(12_000)
+    vectors = random.normal(0, 3, (40, 16))[random.integers(40, size=len(ids))] + random.normal(0, 1, (len(ids), 16))
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    index, visits = PermutationIndex.build(table, pivots=300, depth=24, segment_values=6_000), []
+    probe = PermutationIndex._probe
+
+    def counting_probe(self, sent, *options):
+        visits.append(sent.agg(F.sum(F.size("segments"))).first()[0])
+        return probe(self, sent, *options)
+
+    monkeypatch.setattr(PermutationIndex, "_probe", counting_probe)
+    found = rows_of(index.search(table.where("vec_id % 100 = 0")), "query_id", "vec_id")
+    wanted = {(query_id, key) for query_id, _, key, _ in brute_force(ids, vectors, ids % 100 == 0)}
+    assert len(wanted.intersection(found)) >= 0.97 * len(wanted)
+    assert sum(visits) / 120 < 0.15 * index.segments.count()
+
+
+def test_vectors_of_each_length_are_searched_among_their_own(spark):
+    random = np.random.default_rng(2)
+    groups = {0: random.normal(size=(600, 4)), 1_000: random.normal(size=(5, 2)), 2_000: random.normal(size=(40, 11))}
+    table = frame(spark, SCHEMA, [row for first, own in groups.items() for row in enumerate(own.tolist(), first)])
+    index = PermutationIndex.build(table, pivots=50, depth=10, segment_values=1_500)
+    wanted = [row for at, own in groups.items() for row in brute_force(at + np.arange(len(own)), own, np.arange(3))]
+    asked = table.where("vec_id % 1000 < 3")
+    exact, found = index.search(asked, first_wave=1), index.search(asked)
+    assert rows_of(exact) == wanted
+    assert found.count() == len(wanted) and recall(found, exact) >= 0.9
+
+
 def test_queries_in_several_blocks_are_all_answered(crowded):
     _, table, index = crowded
     assert index.search(table.where("vec_id < 1600"), k=1).count() == 1_600 > 2 * index.segment_rows
@@ -49,7 +80,7 @@ def test_the_inverted_files_hold_every_row_and_give_the_footrule(crowded):
     assert sorted(np.concatenate([segment.ids for segment in segments])) == list(range(len(vectors)))
     assert max(len(segment.ids) for segment in segments) < 1.2 * index.segment_rows
     ranks = np.linalg.norm(vectors[:, None] - index.pivots.points, axis=2).argsort(axis=1).argsort(axis=1).clip(max=24)
-    footrules = segments[0].footrules(index.pivots.permutations(vectors[1:2])[0])
+    footrules = segments[0].footrules(index.pivots.permutations(pa.array([vectors[1]]))[0])
     assert footrules.tolist() == np.abs(ranks[segments[0].ids] - ranks[1]).sum(axis=1).tolist()
 
 
