@@ -1,10 +1,11 @@
 """Plan which blocks of which old shards go to which new shards, so that the fewest bytes move."""
 
-import heapq
 import math
 from collections import defaultdict, deque
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
+import numpy as np
+
 Arc = tuple[Hashable, Hashable, int, int]
 
 
@@ -80,25 +81,29 @@ def byte_flows(old_sizes: Mapping[int, int], capacities: Sequence[int]) -> tuple
 def block_transfers(homes: Sequence[int], sizes: Sequence[int], capacities: Sequence[int], grain: int) -> list[int]:
     """The new shard of each block, given its old shard and size: the flows rounded to whole blocks.
 
-    Blocks larger than ``grain`` are placed first. The others then fill the receivers one after another,
+    Blocks are placed from the largest down, and stay if there is still room. One larger than ``grain`` that must
+    leave goes where it fits and pushes out the least. The others then fill the receivers one after another,
     so that an old shard feeds few new ones and a shard misses its flow by about one block at most.
     """
     old_sizes: dict[int, int] = defaultdict(int)
     for home, size in zip(homes, sizes):
         old_sizes[home] += size
     room = [stays + enters for stays, enters in zip(*byte_flows(old_sizes, capacities))]
-    shards, leaving = list(homes), []
+    shards, leaving, room = list(homes), [], np.array(room)
+    unplaced = np.array([old_sizes.get(shard, 0) for shard in range(len(room))])
     for block in sorted(range(len(sizes)), key=lambda block: -sizes[block]):
-        if homes[block] < len(room) and sizes[block] <= room[homes[block]]:
-            room[homes[block]] -= sizes[block]
+        home, size = homes[block], sizes[block]
+        if home < len(room):
+            unplaced[home] -= size
+        if home < len(room) and size <= room[home]:
+            room[home] -= size
+        elif size > grain:
+            fitting = np.flatnonzero(room >= min(size, room.max()))
+            shards[block] = home if home in fitting else int(fitting[(room - unplaced)[fitting].argmax()])
+            room[shards[block]] -= size
         else:
             leaving.append(block)
-    roomiest = sorted((-free, shard) for shard, free in enumerate(room))
-    for block in (block for block in leaving if sizes[block] > grain):
-        shards[block] = shard = roomiest[0][1]
-        room[shard] -= sizes[block]
-        heapq.heapreplace(roomiest, (-room[shard], shard))
-    small = sorted((block for block in leaving if sizes[block] <= grain), key=lambda block: homes[block])
+    small, room = sorted(leaving, key=lambda block: homes[block]), room.tolist()
     # A large block may have overfilled a shard, and then every receiver gets a little less.
     filled = sum(sizes[block] for block in small) / max(1, sum(free for free in room if free > 0))
     receivers, shard, owed = iter([shard for shard, free in enumerate(room) if free > 0]), 0, 0.0

@@ -79,9 +79,9 @@ def reshard(
     """Fit a corpus into shards of the given capacities in bytes, or into so many shards of equal size.
 
     New files go to ``output``, which must not exist. A shard misses its size by about one block, or by one row
-    if that is larger. Equal texts end in one shard, so that readers of different shards share none; a group is
-    split only where the capacities call for it. Null and empty texts are groups like any other, repeated
-    rows all stay, every column is kept whatever its name, and an empty corpus stays empty. The same files
+    if that is larger. Equal texts end in one shard, so that readers of different shards share none; only a group
+    that overfills its shard is split. Null and empty texts are groups like any other, repeated rows
+    all stay, every column is kept whatever its name, and an empty corpus stays empty. The same files
     always give the same shards and slots, however the work is spread.
     """
     if (capacities if isinstance(capacities, int) else len(capacities)) < 1:
@@ -105,8 +105,7 @@ def reshard(
     losses = dict(placed.where("shard != old_shard").groupBy("file_no").agg(F.sum("size")).collect())
     untouched = [file for number, file in enumerate(layout.files) if number not in losses]
     runs_per_shard = max(total // _BYTES_PER_RUN, count // _MOST_ROWS_PER_RUN) // len(capacities) + 1
-    rows_per_run = count // (runs_per_shard * len(capacities)) + 1
-    written = _rewrite(layout, placed, set(losses), rows_per_run, runs_per_shard, output) if losses else []
+    written = _rewrite(layout, placed, set(losses), runs_per_shard, output) if losses else []
     files = sorted(untouched + written, key=lambda file: file.shard)
     return Resharding(Layout(layout.schema, files), sum(losses.values()))
 
@@ -132,8 +131,8 @@ def _scan(spark: SparkSession, schema: StructType, files: list[ShardFile], only:
 def _place(rows: DataFrame, capacities: Sequence[int], block_bytes: int) -> DataFrame:
     """Add the new ``shard`` to each row, and whether it ``strays`` from the light blocks of its old shard.
 
-    Equal texts move as a group, from the old shard that holds most of them. If large groups would overfill a
-    shard, the plan is made again with only those groups kept whole that fit in a block.
+    Equal texts move as a group, from the old shard that holds most of them. A group that no shard could hold moves
+    row by row. If heavy groups overfill a shard together, the plan is made again with the lightest of them split.
     """
     home = f"min_by(old_shard, struct(old_shard >= {len(capacities)}, -bytes, xxhash64(group, old_shard))) AS home"
     groups = (
@@ -145,59 +144,92 @@ def _place(rows: DataFrame, capacities: Sequence[int], block_bytes: int) -> Data
     grouped, block = with_group_figures(rows, groups, ["group"], "copies"), ["home", "heavy", "part"]
     parts = rows.groupBy(F.col("old_shard").alias("home")).agg(F.expr(f"sum(size) DIV {block_bytes} + 1 AS parts"))
     parts, grain = broadcast_if_small(materialize(parts)), 2 * block_bytes
-    for largest_group in (max(capacities), block_bytes):
-        in_blocks = materialize(_in_blocks(grouped, parts, largest_group, block_bytes))
+    split: list[int] = []
+    while True:
+        whole = (F.col("bytes") <= max(capacities)) & ~F.col("group").isin(split)
+        in_blocks = materialize(_in_blocks(grouped.withColumn("whole", whole), parts, block_bytes))
         blocks = in_blocks.groupBy(block).agg(F.sum("size").alias("bytes"), F.max("size").alias("largest_row"))
         blocks = blocks.toArrow().sort_by([(name, "ascending") for name in block])
         shards = block_transfers(blocks["home"].to_pylist(), blocks["bytes"].to_pylist(), capacities, grain)
-        excess = np.bincount(shards, blocks["bytes"], len(capacities)) - capacities
-        if excess.max() <= max(grain, *blocks["largest_row"].to_pylist()):
+        if not (overfilling := _groups_to_split(blocks, np.array(shards), capacities, grain)):
             break
+        split += overfilling
     transfers = blocks.select(block).append_column("shard", pa.array(shards, pa.int32()))
     placed = in_blocks.join(broadcast_if_small(rows.sparkSession.createDataFrame(transfers)), block)
     return placed.withColumn("strays", F.expr("heavy OR home != old_shard")).drop(*block)
 
 
-def _in_blocks(grouped: DataFrame, parts: DataFrame, largest_group: int, block_bytes: int) -> DataFrame:
+def _groups_to_split(blocks: pa.Table, shards: np.ndarray, capacities: Sequence[int], grain: int) -> list[int]:
+    """The lightest of the heavy groups of each shard, for as long as it is overfull by more than one of their rows."""
+    sizes, row_sizes = blocks["bytes"].to_numpy(), blocks["largest_row"].to_numpy()
+    excess, chosen = np.bincount(shards, sizes, len(capacities)) - capacities, []
+    for block in sorted(np.flatnonzero(blocks["heavy"].to_numpy() & (sizes > row_sizes)), key=sizes.__getitem__):
+        if excess[shards[block]] > max(grain, row_sizes[block]):
+            excess[shards[block]] -= sizes[block]
+            chosen.append(blocks["part"][block].as_py())
+    return chosen
+
+
+def _in_blocks(grouped: DataFrame, parts: DataFrame, block_bytes: int) -> DataFrame:
     """Give each row its block, ``home, heavy, part``.
 
-    What moves as one is a group, or a single row of a group beyond ``largest_group``. If it is heavier than a
+    What moves as one is a group that stays ``whole``, or a single row of another. If it is heavier than a
     block it is a block by itself. Otherwise it is dealt by hash into one of the ``parts`` of its home.
     """
-    whole = f"bytes <= {largest_group}"
     movers = grouped.selectExpr(
         "file_no",
         "at",
         "old_shard",
         "size",
-        f"IF({whole}, home, old_shard) AS home",
-        f"IF({whole}, bytes, size) > {block_bytes} AS heavy",
-        f"IF({whole}, group, xxhash64(file_no, at)) AS mover",
+        "IF(whole, home, old_shard) AS home",
+        f"IF(whole, bytes, size) > {block_bytes} AS heavy",
+        "IF(whole, group, xxhash64(file_no, at)) AS mover",
     )
     part = F.expr("IF(heavy, mover, pmod(mover, parts))")
     return movers.join(parts, "home").withColumn("part", part).drop("mover", "parts")
 
 
-def _rewrite(
-    layout: Layout, placed: DataFrame, affected: set[int], rows_per_run: int, runs_per_shard: int, output: str
-) -> list[ShardFile]:
+def _in_stretches(rows: DataFrame) -> DataFrame:
+    """Add each row's ``address`` in the corpus, and that of the ``stretch`` of a fixed number of rows that it is in."""
+    address = "shiftleft(bigint(file_no), 32) + at"
+    return rows.selectExpr("*", f"{address} AS address", f"{address} - at % {_MOST_ROWS_PER_RUN} AS stretch")
+
+
+def _run_starts(placed: DataFrame) -> DataFrame:
+    """For each ``stretch``, the addresses at which it is cut into runs of a bounded number of bytes."""
+    before = "sum(size) OVER (PARTITION BY stretch ORDER BY at) - size"
+    return (
+        _in_stretches(placed)
+        .selectExpr("stretch", "address", f"({before}) DIV {_BYTES_PER_RUN} AS run_no")
+        .groupBy("stretch", "run_no")
+        .agg(F.min("address").alias("start"))
+        .groupBy("stretch")
+        .agg(F.collect_list("start").alias("starts"))
+    )
+
+
+def _rewrite(layout: Layout, placed: DataFrame, affected: set[int], stray_pieces: int, output: str) -> list[ShardFile]:
     """Write the rows of the affected files into a folder for each new shard, in numbered pieces.
 
     Rows learn their shards in long runs of neighbours. A run's blocks are bound for few shards, so it is written
     where it is, as one piece of each. Only the rows that stray, mostly to join their copies, are shuffled again.
     """
-    spark, run = placed.sparkSession, F.expr(f"shiftleft(bigint(file_no), 32) + at DIV {rows_per_run}")
+    spark, starts = placed.sparkSession, broadcast_if_small(materialize(_run_starts(placed)))
+
+    def in_runs(rows: DataFrame) -> DataFrame:
+        run = F.expr("array_max(filter(starts, start -> start <= address))")
+        return _in_stretches(rows).join(starts, "stretch").withColumn("run", run)
+
     places = F.expr("sort_array(collect_list(struct(at, shard, strays))) AS places")
     prefix = "new"
     while any(name.lower().startswith(prefix) for name in layout.schema.names):
         prefix += "_"
     folders = [f"{prefix}_shard", f"{prefix}_piece"]
     rows = (
-        _scan(spark, layout.schema, layout.files, affected)
-        .select("row", "at", run.alias("run"))
-        .join(unbounded(placed.withColumn("run", run).groupBy("run").agg(places)), "run")
-        .selectExpr("row", "run", f"inline(array(places[int(at % {rows_per_run})])) AS (at, {folders[0]}, strays)")
-        .withColumn(folders[1], F.expr(f"IF(strays, -1 - pmod(xxhash64(run), {runs_per_shard}), run)"))
+        in_runs(_scan(spark, layout.schema, layout.files, affected))
+        .join(unbounded(in_runs(placed).groupBy("run").agg(places)), "run")
+        .selectExpr("row", "run", f"inline(array(places[int(address - run)])) AS (at, {folders[0]}, strays)")
+        .withColumn(folders[1], F.expr(f"IF(strays, -1 - pmod(xxhash64(run), {stray_pieces}), run)"))
     )
     gathered = rows.where("NOT strays").union(rows.where("strays").repartition(*folders))
     in_order = gathered.sortWithinPartitions(*folders, "run", "at").select("row.*", *folders)

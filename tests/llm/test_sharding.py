@@ -2,14 +2,15 @@ import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, strategies
 
-from storyatlas.llm import queries
-from storyatlas.llm.min_cost_flow import byte_flows, min_cost_flow
+from storyatlas.llm import queries, sharding
+from storyatlas.llm.min_cost_flow import block_transfers, byte_flows, min_cost_flow
 from storyatlas.llm.sharding import Layout, reshard
 from tests.llm.support import ODD_TEXTS, table_rows
 from tests.support import data_folder
@@ -64,6 +65,28 @@ def test_only_what_does_not_fit_flows_away(sizes, capacities):
     assert all(kept + taken <= capacity for kept, taken, capacity in zip(stays, enters, capacities))
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_block_transfers_against_every_possible_plan(seed):
+    generator, equal = random.Random(seed), seed % 2 == 0
+    homes = generator.choices(range(4), [5, 1, 1, 2], k=8)
+    sizes = [10 if equal else generator.randint(1, 10) for _ in homes]
+
+    def loads(shards) -> list[int]:
+        return [sum(size for size, own in zip(sizes, shards) if own == shard) for shard in range(3)]
+
+    def moved(shards) -> int:
+        return sum(size for size, home, shard in zip(sizes, homes, shards) if home != shard)
+
+    capacities = loads(generator.choices(range(3), k=len(homes)))
+    least = min(moved(plan) for plan in itertools.product(range(3), repeat=len(homes)) if loads(plan) == capacities)
+    # Blocks of one size leave nothing to round. Others may miss each capacity by less than a block.
+    slack = 0 if equal else max(sizes)
+    for grain in (0, 20):
+        plan = block_transfers(homes, sizes, capacities, grain)
+        assert all(abs(load - capacity) <= slack for load, capacity in zip(loads(plan), capacities))
+        assert moved(plan) <= least + 2 * slack
+
+
 def test_the_fewest_bytes_move_and_other_files_are_not_rewritten(spark, tmp_path):
     old = layout_of(spark, tmp_path, [distinct_texts(2_500, "a"), distinct_texts(1_000, "b"), distinct_texts(500, "c")])
     new, moved = reshard(spark, old, 4, str(tmp_path / "new"))
@@ -99,6 +122,25 @@ def test_groups_that_cannot_be_packed_evenly_give_way_to_the_capacities(spark, t
     assert shard_sizes(reshard(spark, old, 2, str(tmp_path / "new")).layout.read(spark).collect()) == [6_000] * 2
 
 
+def test_one_group_that_cannot_be_packed_splits_no_other(spark, tmp_path):
+    texts = distinct_texts(3, "a") * 200 + distinct_texts(6, "b") * 10 + distinct_texts(60, "c")
+    random.Random(0).shuffle(texts)
+    old = layout_of(spark, tmp_path, [texts[:400], texts[400:]])
+    rows = reshard(spark, old, 2, str(tmp_path / "new")).layout.read(spark).collect()
+    homes = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
+    assert [text[0] for text, count in homes.items() if count > 1] == ["a"]
+    assert shard_sizes(rows) == [pytest.approx(7_200, rel=0.01)] * 2
+
+
+def test_a_stretch_of_long_texts_is_rewritten_in_runs_of_bounded_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "_BYTES_PER_RUN", 20_000)
+    texts = [text * 100 for text in distinct_texts(100, "a")] + distinct_texts(2_000, "b")
+    new = reshard(spark, layout_of(spark, tmp_path, [texts]), 2, str(tmp_path / "new"), blocks_per_shard=16).layout
+    pieces = [pq.read_table(unquote(file.uri).removeprefix("file:"))["text"].to_pylist() for file in new.files]
+    assert sorted(text for piece in pieces for text in piece) == texts
+    assert max(sum(len(text) + 8 for text in piece) for piece in pieces) <= 20_000 + 1_208
+
+
 def test_odd_and_repeated_rows_with_clashing_columns(spark, tmp_path):
     clashing = dict.fromkeys(["shard", "slot", "row", "at", "size", "new_shard", "_metadata"], "old")
     old = layout_of(spark, tmp_path, [ODD_TEXTS, [], ODD_TEXTS], **clashing)
