@@ -3,6 +3,8 @@
 from itertools import product
 from typing import NamedTuple
 
+NO_GRANT = "LicenseRef-Proprietary"
+
 
 class Template(NamedTuple):
     """One wording of a licence."""
@@ -67,7 +69,7 @@ _ONE_LINE_NOTICES = (
     Template("Apache-2.0", "Apache License 2.0"),
     Template("MPL-2.0", "Mozilla Public License 2.0"),
     Template("CC0-1.0", "CC0 1.0 Universal"),
-    Template("LicenseRef-Proprietary", "All rights reserved"),
+    Template(NO_GRANT, "All rights reserved"),
 )
 
 
@@ -81,5 +83,6 @@ def default_templates() -> list[Template]:
     for (code, name), version in product(_CREATIVE_COMMONS_TERMS.items(), _CREATIVE_COMMONS_VERSIONS):
         templates.append(Template(f"CC-{code}-{version}", f"CC {code} {version}"))
         templates.append(Template(f"CC-{code}-{version}", f"Creative Commons {name} {version}"))
-    identifiers = dict.fromkeys(template.license for template in templates)
+    variants = ["MIT-0", *map("-".join, product(_GNU_LICENSES, ("only", "or-later")))]
+    identifiers = [*dict.fromkeys(template.license for template in templates), *variants]
     return templates + [Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in identifiers]

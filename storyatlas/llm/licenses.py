@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storyatlas.execution import ship_with_tasks
 from storyatlas.llm.batches import in_slices, owners_of, ranges, valid_text
-from storyatlas.llm.license_templates import Template, default_templates
+from storyatlas.llm.license_templates import NO_GRANT, Template, default_templates
 from storyatlas.llm.shingles import run_hashes, shingle_sets, word_hashes
 
 ship_with_tasks(__name__)
@@ -29,6 +29,9 @@ ROWS_PER_BAND = 2
 
 _BYTES_AT_ONCE = 1024 * 1024
 _FILTER_BITS = 16
+_SPDX_TAG = "spdx-license-identifier:"
+# A hyphen or full stop within the identifier of a tag. Each match after the first starts where the last one ended.
+_IDENTIFIER_JOINT = rf"((?:{_SPDX_TAG}\s*+|\G(?!\A))[a-z0-9]++)[-.](?=[a-z0-9])"
 _MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int32(), "end": pa.int32()})
 
 
@@ -69,9 +72,12 @@ def scan_licenses(
 
     The whole text is scanned. Words are runs of letters and digits in lower case, and ``start`` and ``end`` count them
     from 0. Of overlapping matches the one that holds the most shingles stays, then the more complete one,
-    then the first by name. A null or empty text has no matches. Rows are scanned one by one, so repeated rows
-    stay repeated and an empty table stays empty. Templates go to every task, so more than
-    ``MOST_TEMPLATE_CHARACTERS`` of them raise ``ValueError``; scan for them in turns.
+    then the first by name. "All rights reserved" also opens many open licences, so it stays among the matches
+    but counts for ``licenses`` only where no other is found.
+
+    A null or empty text has no matches. Rows are scanned one by one, so repeated rows stay repeated and an empty
+    table stays empty. Other columns are kept, and any that has the name of a new one is replaced. Templates go to
+    every task, so more than ``MOST_TEMPLATE_CHARACTERS`` of them raise ``ValueError``; scan for them in turns.
     """
     templates = default_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARACTERS:
@@ -81,12 +87,19 @@ def scan_licenses(
     wordings = docs.sparkSession.createDataFrame(table).select("license", _normal_form("text").alias("text")).toArrow()
     result = "array<struct<license: string, containment: double, start: int, end: int>>"
     matches = in_slices(_normal_form(text), lambda: Scanner(wordings, rules).scan, result, _BYTES_AT_ONCE)
-    return docs.withColumn("matches", matches).withColumn("licenses", F.sort_array(F.array_distinct("matches.license")))
+    stated = F.sort_array(F.array_distinct("matches.license"))
+    licenses = F.when(F.size(stated) > 1, F.array_remove(stated, NO_GRANT)).otherwise(stated)
+    return docs.withColumn("matches", matches).withColumn("licenses", licenses)
 
 
 def _normal_form(text: Column | str) -> Column:
-    """Words in lower case with only spaces between them."""
-    return F.regexp_replace(F.lower(valid_text(text)), r"[^a-z \p{L}\p{N}]++", " ")
+    """Words in lower case with only spaces between them. A tag's identifier is one word, and so matches whole."""
+    lowered = F.lower(valid_text(text))
+
+    def with_whole_identifiers(own: Column) -> Column:
+        return F.when(own.contains(_SPDX_TAG), F.regexp_replace(own, _IDENTIFIER_JOINT, "$1")).otherwise(own)
+
+    return F.regexp_replace(F.transform(F.array(lowered), with_whole_identifiers)[0], r"[^a-z \p{L}\p{N}]++", " ")
 
 
 class _Wording(NamedTuple):

@@ -55,6 +55,19 @@ def test_matches_give_their_place_and_mere_talk_of_licences_is_left_alone(spark)
     ]
 
 
+def test_identifiers_match_whole_and_a_grant_outranks_a_reservation(spark):
+    # Headers made up for the test.
+    cases = {
+        "// SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: MIT. Well-known.": ["MIT"],
+        "SPDX-License-Identifier: MIT-Modern-Variant": [],
+        "SPDX-License-Identifier: GPL-3.0-or-later\nSPDX-License-Identifier:ISC": ["GPL-3.0-or-later", "ISC"],
+        "Copyright Example. All rights reserved. Licensed under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Copyright Example. All rights reserved.": ["LicenseRef-Proprietary"],
+    }
+    assert column_of(scan_licenses(documents_of(spark, cases)), "licenses") == list(cases.values())
+
+
 def test_a_notice_cannot_run_from_one_text_into_the_next():
     scanner = Scanner(pa.table({"license": ["made-up"], "text": ["a b c d e f"]}), ScanRules())
     assert scanner.scan(pa.array(["a b c", "d e f", "", "a b c d e", "f"])).to_pylist() == [[]] * 5
