@@ -94,8 +94,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
-    return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Every document's group, at a Jaccard similarity of 0.8 on shingles of five words."""
+    return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"), count_links=False)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +164,6 @@ WITH RECURSIVE worded AS (
 SELECT
     doc_id,
     n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
