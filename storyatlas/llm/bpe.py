@@ -42,6 +42,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "text")
 
     A null or empty text has no ids. The string of a special token becomes that token; none is added.
     Rows are encoded one by one, so repeated rows stay repeated and an empty table stays empty.
+    Other columns are kept; one named ``token_ids`` is replaced.
     """
     ids = in_slices(valid_text(text), lambda: BacktrackingEncoder(vocabulary).encode, "array<int>", _BYTES_AT_ONCE)
     return docs.withColumn("token_ids", ids)
@@ -50,7 +51,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "text")
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: Column | str = "token_ids") -> DataFrame:
     """Add ``decoded``, the text that the ids spell, special tokens included.
 
-    Null and unknown ids are skipped, a null list is the empty text, and broken UTF-8 becomes U+FFFD.
+    Null and unknown ids are skipped, a null list is the empty text, and broken UTF-8 becomes U+FFFD. A list may
+    have any length, repeated rows stay repeated, and an empty table stays empty. A column ``decoded`` is replaced.
     """
     lists = F.coalesce(ids, F.array().cast("array<int>"))
     texts = in_slices(lists, lambda: OffsetDecoder(vocabulary).decode, "string", _IDS_AT_ONCE)

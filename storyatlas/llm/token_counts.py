@@ -23,7 +23,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "
     """Add ``n_tokens``, the exact number of tokens of the whole text, however long. Nothing is shuffled.
 
     A null or empty text has 0. The string of a special token counts as one. Rows are counted one by
-    one, so repeated rows stay repeated and an empty table stays empty.
+    one, so repeated rows stay repeated and an empty table stays empty. Other columns are kept; one
+    named ``n_tokens`` is replaced.
     """
     counts = in_slices(valid_text(text), lambda: ArrayMerger(vocabulary).count, "bigint", _BYTES_AT_ONCE)
     return docs.withColumn("n_tokens", counts)
