@@ -1,7 +1,8 @@
 """From raw documents to a training stream: language ID, near-duplicate removal, source mixing and BPE encoding.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
-return the columns of the documents. The operators that they call say how odd rows are treated.
+return the columns of the documents. In every stage an empty table stays empty, a text of any length is taken
+whole, and extra columns do no harm whatever their names; the first three stages pass them on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,36 @@ from storyatlas.llm.vocabulary import Vocabulary
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, drop those whose language cannot be told, and label the rest."""
+    """Learn the languages from the labelled documents, drop those whose language cannot be told, and label the rest.
+
+    Null and empty texts go, as do all without a letter. A null ``lang`` teaches nothing and is filled in, a tie
+    between two languages is too uncertain to stay, and repeated rows are judged alike.
+    """
     return language.keep_identified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A null id is the last choice, and of repeated rows exactly one stays. Null and empty texts link with nothing.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the dominant sources to tempered weights, keep the others whole, and interleave them all."""
+    """Thin out the dominant sources to tempered weights, keep the others whole, and interleave them all.
+
+    The null source is one like any other, and texts play no part. Repeated rows and those with equal or null ids
+    each count. Of two blocks that are due together, that of the source whose name sorts first goes first.
+    """
     return mixing.mix(docs, mixing.tempered_weights(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and tell whether they decode to that text again.
 
-    ``position`` records the order of the mix, for the training loop to sort by.
+    ``position`` records the order of the mix, for the training loop to sort by. A null or empty text has no
+    tokens, and repeated rows stay repeated.
     """
     return bpe.round_trip(mixing.with_positions(docs), Vocabulary.load()).select(
         "doc_id",
