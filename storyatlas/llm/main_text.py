@@ -2,8 +2,9 @@
 
 The method follows Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010). Pages are
 often minified, so a line is what a browser would show as one. Text in links and in page furniture
-counts as markup. The ratios are smoothed, two clusters part dense lines from sparse ones, and the
-dense lines decide which region of the page is the article.
+counts as markup. The ratios are smoothed, and two clusters part dense lines from sparse ones. The dense
+lines choose the region of the page that is the article, and decide which of the boxes inside it belong to
+the text. The markup only tells where that region ends, so that its short and linked lines are not lost.
 """
 
 from collections import Counter
@@ -22,6 +23,10 @@ _BYTES_AT_ONCE = 4 * 1024 * 1024
 # How much more text weighs for each sign in the markup that it is an article's, such as following a headline.
 _LANDMARK_WEIGHT = 4
 _PROSE_OR_GROUP = PROSE | PROSE_GROUPS
+_SECTIONS = _PROSE_OR_GROUP | {"section", "article"}
+_WHOLE_PAGE = ("", "html", "body")
+# A list of so many entries that are nothing but links is a menu, unless it is in the midst of an article element.
+_LEAST_MENU_ENTRIES = 3
 
 
 def extract_main_text(pages: DataFrame, html: Column | str = "html", sigma: float = 1.0) -> DataFrame:
@@ -30,7 +35,8 @@ def extract_main_text(pages: DataFrame, html: Column | str = "html", sigma: floa
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space.
     A null or empty page, or one of nothing but furniture, gives the empty text. Broken markup is read as
     far as it goes. Of two regions that weigh the same, the first wins. Rows are handled one by one, so
-    repeated rows stay repeated and an empty table stays empty.
+    repeated rows stay repeated and an empty table stays empty. A page may have any length. Other columns are
+    kept; one named ``text`` is replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -42,13 +48,19 @@ def extract_main_text(pages: DataFrame, html: Column | str = "html", sigma: floa
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     lines = read_lines(html)
-    # On a logarithmic scale, one huge paragraph does not make all the others look sparse.
-    ratios = np.log1p([line.content / max(line.tags, 1) for line in lines])
-    if not ratios.any():
+    if not any(line.content for line in lines):
         return ""
+    return " ".join(lines[at].text for at in _Page(lines, *dense_lines(lines, sigma)).article_lines())
+
+
+def dense_lines(lines: list[Line], sigma: float = 1.0) -> tuple[set[int], set[int]]:
+    """The lines whose smoothed ratio lies in the upper cluster, and those of them whose own ratio does too."""
+    # On a logarithmic scale, one huge paragraph does not make all the others look sparse.
+    ratios = np.log1p([line.ratio for line in lines])
     smoothed = smooth(ratios, sigma) * (ratios > 0)
-    dense = set(np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist())
-    return " ".join(lines[at].text for at in _Page(lines, dense).article_lines())
+    threshold = cluster_threshold(smoothed)
+    dense = np.flatnonzero(smoothed >= threshold)
+    return set(dense.tolist()), set(dense[ratios[dense] >= threshold].tolist())
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -84,19 +96,29 @@ def _place_of(block: Element, known: dict[Element, tuple[Element, Element]]) ->
 
 
 class _Page:
-    """The lines of a page, the numbers of the ``dense`` ones, and where in the page each stands."""
+    """The lines of a page, the numbers of the ``dense`` ones, and where in the page each stands.
 
-    def __init__(self, lines: list[Line], dense: set[int]) -> None:
-        self._lines, self._dense = lines, dense
-        known = {}
+    A box whose name hints at furniture counts as text if one of its lines is dense by itself even so, or if it is
+    marked up as prose and is not mostly links.
+    """
+
+    def __init__(self, lines: list[Line], dense: set[int], dense_alone: set[int]) -> None:
+        cleared = {None, *(lines[at].block.suspect for at in dense_alone or dense)}
+
+        def is_text(line: Line) -> bool:
+            box = line.block.suspect
+            is_clear = box in cleared or (box.tag in _SECTIONS and box.characters > box.link_characters)
+            return is_clear and not line.is_furniture
+
+        self._lines, self._text = lines, [at for at, line in enumerate(lines) if is_text(line)]
+        self._dense, known = dense.intersection(self._text), {}
         self._regions, self._parts = zip(*(_place_of(line.block, known) for line in lines))
-        self._headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and not line.block.furniture]
+        self._headlines = [at for at in self._text if lines[at].block.tag == "h1"]
 
     def article_lines(self) -> list[int]:
-        """The headline, the dense lines of the article's regions, and their sparse prose such as lists."""
+        """The headline, all prose of the article's regions, and the dense boxes among it."""
         regions = self._article_regions()
-        in_regions = [at for at, region in enumerate(self._regions) if region in regions]
-        inside = [at for at in in_regions if not self._lines[at].block.furniture]
+        inside = [at for at in self._text if self._regions[at] in regions]
         looks: Counter[tuple[str, str]] = Counter()
         for at in self._dense.intersection(inside):
             looks[self._look(at)] += self._lines[at].content * (_LANDMARK_WEIGHT if self._parts[at].tag == "p" else 1)
@@ -105,23 +127,33 @@ class _Page:
         def is_prose(at: int) -> bool:
             """Adverts and notices come in boxes of their own, which look unlike the rest of the article."""
             part, block = self._parts[at], self._lines[at].block
-            marked_up = part.tag in _PROSE_OR_GROUP or block.tag in (PROSE if block.article else HEADINGS)
+            marked_up = part.tag in _SECTIONS or block.tag in (PROSE if block.article else HEADINGS)
             return marked_up or part in regions or self._look(at) == usual_look
 
         core = [at for at in inside if at in self._dense and is_prose(at)]
+        opening = min(at for at in inside if at == core[0] or self._lines[at].block.tag in HEADINGS)
 
         def belongs(at: int) -> bool:
-            line, surrounded = self._lines[at], core[0] < at < core[-1]
-            if line.is_link:
-                return line.block.tag == "h1" or (surrounded and line.block.tag in HEADINGS | {"p"} and is_prose(at))
-            if is_prose(at):
+            line, part, surrounded = self._lines[at], self._parts[at], opening <= at < core[-1]
+            enclosed = bool(line.block.article) or (at > opening and self._regions[at].tag not in _WHOLE_PAGE)
+            if not is_prose(at):
+                may_be_text = surrounded or bool(line.block.article) or (enclosed and line.block.tag in PROSE)
+                return may_be_text and at in self._dense and not line.link_characters
+            if not line.is_link or line.block.tag == "h1":
                 return True
-            return at in self._dense and not line.link_characters and (surrounded or bool(line.block.article))
+            if part.lines >= _LEAST_MENU_ENTRIES and part.characters <= part.lines:
+                return core[0] < at < core[-1] and part.tag in _PROSE_OR_GROUP and bool(line.block.article)
+            return line.block.tag in PROSE and (surrounded or (part.tag in _SECTIONS and enclosed))
 
-        chosen = [at for at in inside if belongs(at)]
+        chosen = sorted([*filter(belongs, inside), *self._insets(range(core[0], core[-1]), regions)])
         headline = max((at for at in self._headlines if at <= chosen[-1]), default=chosen[0])
         return [headline, *chosen] if headline < chosen[0] else chosen
 
+    def _insets(self, between: range, regions: set[Element]) -> list[int]:
+        """The lines of other regions in the midst of the article that are dense throughout, and so do not break it."""
+        broken = regions | {self._regions[at] for at in between if at not in self._dense}
+        return [at for at in between if self._regions[at] not in broken]
+
     def _look(self, at: int) -> tuple[str, str]:
         return self._parts[at].tag, self._parts[at].style_class
 
@@ -151,4 +183,6 @@ class _Page:
             is_section = region.tag == "section" and (alike or region.parent is whole)
             return is_section or (alike and (whole is not best or (bool(best.style_class) and best not in titled)))
 
-        return {best, whole, *filter(continues, weights)}
+        worded = {self._regions[at] for at in self._text if self._regions[at].tag == "section"}
+        sections = (section for section in worded if section.characters > section.link_characters)
+        return {best, whole, *filter(continues, [*weights, *sections])}

@@ -29,20 +29,33 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Words in a class, id or role that give away page furniture.
+# Words in a class, id or role that mean page furniture and little else.
 _FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search
-    header masthead banner footer foot contentinfo copyright disclaimer
-    sidebar side aside rail complementary widget related recommended trending
-    notice cookie cookies consent gdpr alert alertdialog dialog modal popup newsletter subscribe signup login
-    ad ads advert adverts advertisement advertising sponsor sponsored promo share social
-    comment comments reply replies respond discussion disqus""".split()
+    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
+    header masthead banner footer contentinfo sidebar aside complementary
+    cookie consent gdpr alertdialog dialog modal popup newsletter subscribe signup
+    ad ads advert adverts advertisement sponsored promo comment comments respond disqus""".split()
+)
+# Words that are used for furniture, but may as well be what a part of the article is about.
+_DOUBTFUL_WORDS = frozenset(
+    """search foot copyright disclaimer side rail widget related recommended trending notice cookies alert login
+    advertising sponsor share social reply replies discussion""".split()
 )
 # Words that tell an article's own header from the page's.
 _ARTICLE_WORDS = frozenset("article post entry story".split())
+# Words that only give the shape, the place or the contents of a piece of furniture.
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    """box slot unit area bar block panel section container wrapper wrap inner list item items thread
+    site page main global primary secondary top bottom left right inline user reader
+    body content text title link links button buttons icons tools form articles posts stories""".split()
+)
+_KNOWN_WORDS = _FURNITURE_WORDS | _DOUBTFUL_WORDS | _LAYOUT_WORDS
+# By how much a name that has unknown words too lowers a ratio: one that ends in a furniture word ("shoe-ad"),
+# one that has such a word elsewhere ("ad-hoc-networks"), and one with a doubtful word ("side-effects").
+_HEAD_DISCOUNT, _PLAIN_DISCOUNT, _DOUBTFUL_DISCOUNT = 64, 8, 2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A name such as "has-sidebar" or "tag-social" says what an element has or is about, not what it is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# A name such as "has-sidebar", "tag-social" or "comments-open" says what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|enabled|disabled|free)$")
 _LEAST_WRAPPED_CHARACTERS = 200
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -51,18 +64,25 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element and the block around it. Once closed, it knows how many lines and characters it holds."""
+    """An element and the block around it. Once closed, it knows how many lines and characters it holds.
+
+    It is ``furniture`` if its tag or a whole name says so. A name that merely hints at that gives it a ``discount``,
+    and makes it the ``suspect`` of all that it holds.
+    """
 
     tag: str
     style_class: str = ""
     parent: "Element | None" = None
     article: "Element | None" = None
+    suspect: "Element | None" = None
+    discount: int = 1
     unseen: bool = False
     link: bool = False
     furniture: bool = False
     holds_landmark: bool = False
     lines: int = 0
     characters: int = 0
+    link_characters: int = 0
 
 
 @dataclass(slots=True)
@@ -73,6 +93,12 @@ class Line:
     link_characters: int
     tags: int
     block: Element
+    in_named_span: bool
+
+    @property
+    def is_furniture(self) -> bool:
+        """An inline element makes furniture only of a line that it fills, and so never cuts into a sentence."""
+        return self.block.furniture or self.in_named_span
 
     @property
     def is_link(self) -> bool:
@@ -81,7 +107,12 @@ class Line:
     @property
     def content(self) -> int:
         """The characters that are neither in links nor in page furniture."""
-        return 0 if self.block.furniture or self.is_link else len(self.text) - self.link_characters
+        return 0 if self.is_furniture or self.is_link else len(self.text) - self.link_characters
+
+    @property
+    def ratio(self) -> float:
+        """The content for each tag."""
+        return self.content / max(self.tags, 1) / (self.block.suspect.discount if self.block.suspect else 1)
 
 
 class _LineReader(HTMLParser):
@@ -95,7 +126,8 @@ class _LineReader(HTMLParser):
         self._block = self._open[0]
         self._blocks: list[Element] = []
         self._pieces: list[str] = []
-        self._link_characters = self._tags = self._unseen = self._links = 0
+        self._link_characters = self._tags = self._unseen = self._links = self._named_spans = 0
+        self._has_free_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -113,6 +145,8 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             self._block = element
             self._blocks.append(element)
+        else:
+            self._named_spans += element.furniture
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -123,6 +157,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
+            self._has_free_text |= not (self._named_spans or data.isspace())
             if self._links:
                 self._link_characters += len(" ".join(data.split()))
 
@@ -141,6 +176,7 @@ class _LineReader(HTMLParser):
             self._close(self._open[-1].tag)
         for block in self._blocks:
             block.furniture = block.parent.furniture or (block.furniture and not self._wraps_article(block))
+            block.suspect = block if block.discount > 1 and not block.holds_landmark else block.parent.suspect
 
     def _wraps_article(self, block: Element) -> bool:
         """Such as a form around the whole page, or a header that was never closed."""
@@ -153,19 +189,15 @@ class _LineReader(HTMLParser):
 
     def _describe(self, tag: str, attributes: dict[str, str]) -> Element:
         element = Element(tag, attributes.get("class", ""), self._block, self._block.article)
-        words = set()
-        if attributes and tag not in ("html", "body", "main", "h1"):
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
-        hints = ({tag} & _FURNITURE) | (words & _FURNITURE_WORDS)
-        if element.article or self._open_tags["main"] or tag in HEADINGS or words & _ARTICLE_WORDS:
-            hints -= {"header"}
+        in_article = bool(element.article or self._open_tags["main"] or tag in HEADINGS)
+        element.furniture = tag in _FURNITURE and not (tag == "header" and in_article)
+        if attributes and tag not in ("html", "body", "main", "h1") and not self._open_tags["pre"]:
+            _judge_names(element, attributes, in_article)
         if tag == "article":
             element.article = element
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         element.link = tag == "a" and not (attributes.keys() & {"name", "id"} and "href" not in attributes)
-        element.furniture = bool(hints)
-        element.unseen = bool(tag in _UNSEEN or hidden or (hints and tag not in _BLOCKS and not self._open_tags["pre"]))
+        element.unseen = bool(tag in _UNSEEN or hidden)
         element.holds_landmark = tag in ("h1", "main") or attributes.get("role") == "main"
         return element
 
@@ -178,7 +210,10 @@ class _LineReader(HTMLParser):
                 self._block = element.parent
                 self._block.lines += element.lines
                 self._block.characters += element.characters
+                self._block.link_characters += element.link_characters
                 self._block.holds_landmark |= element.holds_landmark
+            else:
+                self._named_spans -= element.furniture
             self._open.pop()
             self._open_tags[element.tag] -= 1
             self._unseen -= element.unseen
@@ -191,11 +226,35 @@ class _LineReader(HTMLParser):
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._link_characters, self._tags, self._block))
+            self.lines.append(Line(text, self._link_characters, self._tags, self._block, not self._has_free_text))
             self._block.lines += 1
             self._block.characters += len(text) - self._link_characters
+            self._block.link_characters += self._link_characters
             self._tags = 0
-        self._pieces, self._link_characters = [], 0
+        self._pieces, self._link_characters, self._has_free_text = [], 0, False
+
+
+def _judge_names(element: Element, attributes: dict[str, str], in_article: bool) -> None:
+    """Set ``furniture`` if one of the element's names means nothing else, and a ``discount`` if one only hints at it.
+
+    An id, or any name of a section, often tells its subject, so there a doubtful word is never more than a hint.
+    """
+    for attribute in ("class", "role") if element.tag in HEADINGS else ("class", "role", "id"):
+        for name in attributes.get(attribute, "").split():
+            spelt = [] if _MODIFIER.search(name) else [word.lower() for word in _NAME_WORD.findall(name)]
+            words = set(spelt)
+            if in_article or words & _ARTICLE_WORDS:
+                words.discard("header")
+                element.furniture &= element.tag != "header"
+            is_plain, is_doubtful = bool(words & _FURNITURE_WORDS), bool(words & _DOUBTFUL_WORDS)
+            tells_subject = attribute == "id" or element.tag == "section"
+            if words <= _KNOWN_WORDS and (is_plain or (is_doubtful and not tells_subject)):
+                element.furniture = True
+            elif is_plain:
+                is_head = spelt[-1] in words & _FURNITURE_WORDS
+                element.discount = max(element.discount, _HEAD_DISCOUNT if is_head else _PLAIN_DISCOUNT)
+            elif is_doubtful:
+                element.discount = max(element.discount, _DOUBTFUL_DISCOUNT)
 
 
 def read_lines(html: str) -> list[Line]:

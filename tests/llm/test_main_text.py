@@ -1,4 +1,6 @@
 import html
+import math
+import random
 import re
 
 import numpy as np
@@ -6,8 +8,10 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
+from storyatlas.llm import main_text as extraction
 from storyatlas.llm import queries
-from storyatlas.llm.main_text import cluster_threshold, extract_main_text, main_text, smooth
+from storyatlas.llm.main_text import cluster_threshold, dense_lines, extract_main_text, main_text, smooth
+from storyatlas.llm.page_lines import read_lines
 from tests.llm.support import table_rows
 from tests.support import data_folder, frame, rows_of
 
@@ -66,6 +70,91 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == STORY
 
 
+# Parts of an article whose names or links make them look like furniture.
+LINK = '<a href="/x">the full report of the harbour board</a>'
+PARTS = [
+    f'<section id="discussion"><h2>Discussion</h2><p>{PARAGRAPHS[2]}</p></section>',
+    '<section id="side-effects"><h2>Side effects</h2><p>None.</p></section>',
+    f'<h2 id="social-policy">Social policy</h2><h2 id="menu">Menu</h2><p>{PARAGRAPHS[0]}</p>',
+    '<p>It closed at <span class="share-price">41.20</span>, as the <i class="ad">advert</i> said.</p>',
+    f"<ul><li>Wall<li>See {LINK}<li>Gates</ul>",
+    f"<ul><li>{LINK}</ul>",
+    f"<table><tr><td>Source<td>{LINK}<tr><td>Year<td>2024</table>",
+    f"<p>{LINK}.</p>",
+    f'<blockquote class="editors-comment">{PARAGRAPHS[0]}</blockquote>',
+    f'<div class="ad-hoc-statement"><p>{PARAGRAPHS[0] * 3}</p></div>',
+]
+# Furniture in the middle or at the end of an article.
+INTRUDERS = [
+    f'<div class="google-ad">{NOISE}</div>',
+    f'<div class="share-buttons"><p>{NOISE}</p></div>',
+    f'<span class="sponsored">{NOISE}</span>',
+    f'<p class="notice">{NOISE}</p>',
+    f'<section id="related"><h2>More to read</h2>{MENU}</section>',
+    f'<section id="discussion"><div class="comment"><p>{NOISE * 30}</p></div></section>',
+    f'<ol class="comment-list"><li>{NOISE}<li>{NOISE}</ol>',
+]
+
+
+@pytest.mark.parametrize("container", ["article", 'article class="post comments-open"', 'div class="sidebar-layout"'])
+@pytest.mark.parametrize("after", ["", BODY], ids=["at the end", "in the middle"])
+def test_names_and_links_cost_the_article_no_text_and_furniture_inside_it_goes(container, after):
+    def shown(markup: str) -> str:
+        return " ".join(re.sub("<[^>]*>", " ", re.sub("</?(?:a|i|span)(?: [^>]*)?>", "", markup)).split())
+
+    for part in PARTS + INTRUDERS:
+        page = MENU + wrapped(container, [HEADLINE + BODY + part + after]) + MENU
+        assert main_text(page) == shown(HEADLINE + BODY + part * (part in PARTS) + after)
+
+
+# Pages without landmarks, headings or names, and the step of the method that each cannot do without.
+PLAIN_STORY = f"<div>{wrapped('p', PARAGRAPHS[::2] * 4)}</div>"
+BARE_PAGES = {
+    "a long listing of tagged scraps": (
+        "cluster_threshold",
+        f"<div>{'<div><b>Tide</b> <i>low</i> <b>at</b> <i>noon</i></div>' * 60}</div>{PLAIN_STORY}",
+    ),
+    "teasers that stand alone among links": ("smooth", f"<div>{f'{MENU}<p>{NOISE}</p>' * 12}{MENU}</div>{PLAIN_STORY}"),
+}
+SWITCHED_OFF = {"smooth": lambda values, sigma: values, "cluster_threshold": lambda values: 1e-9}
+
+
+@pytest.mark.parametrize("page", BARE_PAGES)
+def test_on_a_bare_page_smoothing_and_clustering_find_the_article(page, monkeypatch):
+    step, markup = BARE_PAGES[page]
+    assert main_text(markup) == " ".join(PARAGRAPHS[::2] * 4)
+    monkeypatch.setattr(extraction, step, SWITCHED_OFF[step])
+    assert PARAGRAPHS[0] not in main_text(markup)
+
+
+def test_a_nameless_box_in_the_article_stays_only_if_it_is_dense(monkeypatch):
+    text, scraps = wrapped("p", PARAGRAPHS[::2]), "<div><b>Buy</b> <i>now</i></div>" * 6
+    page = f"<div>{text}<div>{wrapped('p', PARAGRAPHS[:3])}</div>{text}<div>{scraps}</div>{text}</div>"
+    wanted = " ".join(PARAGRAPHS[::2] + PARAGRAPHS[:3] + PARAGRAPHS[::2] * 2)
+    assert main_text(page) == wanted
+    for step, stand_in in SWITCHED_OFF.items():
+        with monkeypatch.context() as patch:
+            patch.setattr(extraction, step, stand_in)
+            assert main_text(page) != wanted
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_dense_lines_are_those_of_a_plain_computation(seed):
+    generator = random.Random(seed)
+    shapes = [(generator.choice([0, 3, 20, 400]) + (at == 0), generator.randint(2, 6)) for at in range(40)]
+    page = "".join(f"<p>{'<img>' * (tags - 2)}{'x' * length}<a href='/'>y</a></p>" for length, tags in shapes)
+    ratios = [math.log(1 + length / tags) for length, tags in shapes]
+    bell = {step: math.exp(-step * step / 2) for step in range(-3, 4)}
+    smoothed = [
+        sum(bell.get(at - other, 0) * ratio for other, ratio in enumerate(ratios)) / sum(bell.values()) if own else 0
+        for at, own in enumerate(ratios)
+    ]
+    upper, centre = set(), max(smoothed)
+    while upper != (nearer := {at for at, value in enumerate(smoothed) if abs(value - centre) <= value}):
+        upper, centre = nearer, sum(smoothed[at] for at in nearer) / len(nearer)
+    assert dense_lines(read_lines(page))[0] == upper
+
+
 def test_references_inline_markup_and_white_space():
     page = "<p> Caf&eacute; &amp;lt; t<b>e</b>a&#x21;\n\t<a href='/'>Read</a>&nbsp;on,<br>dear reader.</p><p>Next</p>"
     assert main_text(page) == "Café &lt; tea! Read on, dear reader. Next"
