@@ -79,3 +79,22 @@ def test_an_index_from_one_job_is_searched_in_another(spark, run):
     index = run("build-index", {"vec_id": [1, 2, 3], "embedding": [[1.0, 0.0], [4.0, 5.0], [9.0, 9.0]]}, "index")
     found = run("search", {"vec_id": [7], "embedding": [[1.0, 1.0]]}, "found", "--index", index, "--neighbours", "2")
     assert rows_of(spark.read.parquet(found)) == [(7, 1, 1, 1.0), (7, 2, 2, 5.0)]
+
+
+def test_a_second_delivery_loses_the_lines_of_the_first(run, tmp_path):
+    options = ["--index", str(tmp_path / "lines"), "--least-documents", "2", "--batches", "1"]
+    assert column(run("dedup-lines", DOCUMENTS, "first", *options), "text") == TEXTS
+    later = {"doc_id": [9], "text": [f"{TEXTS[0]}\nsomething new\n{TEXTS[3]}"]}
+    assert column(run("dedup-lines", later, "second", *options), "text") == ["something new\n12345"]
+
+
+def test_only_texts_with_runs_are_collapsed(run):
+    docs = {"doc_id": [0, 1], "text": ["so\nit goes it goes it goes", "so\nit goes"]}
+    assert column(run("collapse-runs", docs, "cut", "--least-words", "6"), "text") == ["so it goes", "so\nit goes"]
+
+
+def test_a_shared_opening_is_written_once(run):
+    turns = {"conv_id": [1, 2, 2], "turn": [0, 0, 1], "role": ["user"] * 3, "text": ["hello", "hello", "again"]}
+    output = run("share-prefixes", turns, "trie")
+    assert column(f"{output}/nodes", "text", "depth") == [None, "hello", "again"]
+    assert column(f"{output}/endings", "ends", "depth") == [[1], [2]]
