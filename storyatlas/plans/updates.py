@@ -52,9 +52,9 @@ RELOCATIONS = Dataset(
 
 def with_place_and_time(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Add ``focus_location``, and ``focus_time`` where there is a location."""
-    placed = places.with_focus_location(articles, gazetteer)
-    dated = focus_time.with_focus_time(placed, focus_time.focus_times(articles))
-    return dated.withColumn("focus_time", F.expr("nvl2(focus_location, focus_time, NULL)"))
+    dated = focus_time.dated_articles(articles).select(*articles.columns, "focus_time")
+    placed = dated.join(unbounded(places.article_locations(articles, gazetteer)), "article_id", "left")
+    return placed.withColumn("focus_time", F.expr("nvl2(focus_location, focus_time, NULL)"))
 
 
 def _archive_articles(files: DataFrame) -> DataFrame:
