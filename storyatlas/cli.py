@@ -96,6 +96,10 @@ class Context:
     def files(self) -> DataFrame:
         return archive.read_archive(self.spark, self.options.archive)
 
+    @cached_property
+    def file_parts(self) -> DataFrame:
+        return archive.read_archive_in_parts(self.spark, self.options.archive)
+
     @cached_property
     def articles(self) -> DataFrame:
         return archive.read_articles(self.spark, self.options.articles, getattr(self.options, "format", "parquet"))
@@ -179,12 +183,12 @@ COMMANDS = {
     "enrich-archive": Command(
         "enrich a tree of scraped CSV files and write nested JSON records",
         {**_ARCHIVE, **_GAZETTEER, **_RECIPE, **_OUTPUT},
-        lambda c: enrich.enrich_archive(c.files, c.gazetteer, c.store, c.recipe(RECIPES[c.options.recipe])),
+        lambda c: enrich.enrich_archive(c.file_parts, c.gazetteer, c.store, c.recipe(RECIPES[c.options.recipe])),
     ),
     "extract-archive": Command(
         "write a tagged JSON record for each located article of a tree, from that article alone",
         {**_ARCHIVE, **_GAZETTEER, "--tagger": {"required": True, "help": "output of fit-tagger"}, **_OUTPUT},
-        lambda c: enrich.extract_archive(c.files, c.gazetteer, c.tagger, c.store),
+        lambda c: enrich.extract_archive(c.file_parts, c.gazetteer, c.tagger, c.store),
     ),
     "enrich": Command(
         "enrich articles and write nested JSON records",
@@ -217,12 +221,12 @@ COMMANDS = {
     "scan": Command(
         "load the archive into one typed table",
         {**_ARCHIVE, **_OUTPUT},
-        lambda c: ingest.scan_archive(c.files, c.store),
+        lambda c: ingest.scan_archive(c.file_parts, c.store),
     ),
     "quarantine": Command(
         "list the archive's unreadable files and records",
         {**_ARCHIVE, **_OUTPUT},
-        lambda c: ingest.quarantine_archive(c.files, c.store),
+        lambda c: ingest.quarantine_archive(c.file_parts, c.store),
     ),
     "manifest": Command(
         "list every file of the archive with its checksum, layout and record counts",

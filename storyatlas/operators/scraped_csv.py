@@ -18,6 +18,7 @@ HEADINGS = {
     "CreationDate": "creation_date",
     "Pic_url": "pic_url",
 }
+NEEDED_HEADINGS = frozenset({"Header", "Detail"})
 ARTICLE_COLUMNS = ("row_no", *HEADINGS.values())
 ARTICLE_FIELDS = (
     "row_no int, header string, summary string, detail string, link string, category string, "
@@ -81,8 +82,9 @@ def file_figures(files: DataFrame, text_column: str) -> DataFrame:
 
 def _with_heading(files: DataFrame, text_column: str) -> DataFrame:
     """Add the ``names`` in each file's first record, and the ``reason`` for rejecting the file, if any."""
-    reason = """CASE WHEN heading IS NULL OR heading = array('') THEN 'empty_file'
-        WHEN NOT (array_contains(names, 'Header') AND array_contains(names, 'Detail')) THEN 'bad_header' END"""
+    is_table = " AND ".join(f"array_contains(names, '{name}')" for name in sorted(NEEDED_HEADINGS))
+    reason = f"""CASE WHEN heading IS NULL OR heading = array('') THEN 'empty_file'
+        WHEN NOT ({is_table}) THEN 'bad_header' END"""
     return (
         files.withColumn("heading", csv_text.fields(csv_text.first_record(text_column)))
         .selectExpr("*", f"transform(heading, field -> coalesce({csv_text.unquote('field')}, '')) AS names")
@@ -131,7 +133,8 @@ def csv_files(archive: DataFrame) -> DataFrame:
 def parse_archive(archive: DataFrame) -> DataFrame:
     """Parse ``file_path, modified_at, file_text`` rows, adding ``file_section`` and ``folder_date``.
 
-    The folder's date stands in for a missing or invalid ``creation_date``.
+    The folder's date stands in for a missing or invalid ``creation_date``. Rows that are parts of files
+    have a ``first_record``, from which their records are numbered.
     """
     files = csv_files(archive).withColumns(
         {
@@ -139,7 +142,10 @@ def parse_archive(archive: DataFrame) -> DataFrame:
             "folder_date": dates.folder_date("file_path"),
         }
     )
-    return parse_records(files, "file_text").withColumn("creation_date", F.coalesce("creation_date", "folder_date"))
+    records = parse_records(files, "file_text").withColumn("creation_date", F.coalesce("creation_date", "folder_date"))
+    if "first_record" not in archive.columns:
+        return records
+    return records.withColumn("record_no", F.expr("int(first_record + record_no)")).drop("first_record")
 
 
 def as_articles(records: DataFrame, source_column: str) -> DataFrame:

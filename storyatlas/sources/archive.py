@@ -1,6 +1,7 @@
 """The scraper's folder tree, and the other inputs that jobs accept as files."""
 
 import re
+from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon, load_lexicon
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.operators.validation import with_publication_date
-from storyatlas.sources import file_tree, tables
+from storyatlas.sources import csv_parts, file_tree, tables
+
+PART_BYTES = 16 * 1024 * 1024
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -19,8 +22,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Empty files count, and so do names that start with ``_`` or ``.``. The path may also name a single file,
     whose ``file_path`` then starts with the folder it is in.
     """
-    files = file_tree.read_files(spark, path, scraped_csv.SUFFIX)
-    return files.select("file_path", "modified_at", scraped_csv.file_text("content").alias("file_text"))
+    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX))
+
+
+def read_archive_in_parts(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """As :func:`read_archive`, but a large file comes as many rows, each with the heading and its ``first_record``.
+
+    ``scraped_csv.parse_archive`` gives the same records from either, and this way a file may have any size.
+    """
+    cut = partial(csv_parts.cut_files, part_bytes=part_bytes, needed=scraped_csv.NEEDED_HEADINGS)
+    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX, cut))
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", scraped_csv.file_text("content")).withColumnRenamed("content", "file_text")
 
 
 def read_articles(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -32,7 +47,7 @@ def read_articles(spark: SparkSession, path: str, file_format: str = "parquet")
         return with_publication_date(tables.read_text_table(spark, path, tables.ARTICLES, "article_id"))
     if file_format != "csv":
         raise ValueError(f"Articles can be read as parquet or csv, not as {file_format}.")
-    records = scraped_csv.good_records(scraped_csv.parse_archive(read_archive(spark, path)))
+    records = scraped_csv.good_records(scraped_csv.parse_archive(read_archive_in_parts(spark, path)))
     return materialize_evenly(records, "file_path", "record_no").selectExpr(
         "*", "file_path || '#' || record_no AS article_id", "creation_date AS publication_date"
     )

@@ -7,7 +7,7 @@ has left out. Either way the rows are the same, and a file that cannot be listed
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched
 from urllib.parse import quote
@@ -33,43 +33,60 @@ _BYTES_PER_BATCH = 16 * 1024 * 1024
 _OPEN_COST = 16 * 1024
 _UP_TO_LAST_HIDDEN_FOLDER = re.compile(r".*/[_.][^/]*(?=/)", re.DOTALL)
 
+Cutter = Callable[[fs.FileSystem, DataFrame], DataFrame]
 
-def read_files(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
+
+def read_files(spark: SparkSession, path: str, suffix: str = "", cut: Cutter | None = None) -> DataFrame:
     """``file_path, modified_at, content`` for every file under a folder whose name ends in ``suffix``.
 
     ``file_path`` is relative to the folder; for a path that names one file, it is that file and its parent.
     ``modified_at`` is given to the millisecond. Content is read only where it is used. A path that does not
     exist raises ``FileNotFoundError``.
+
+    With ``cut``, as from :mod:`storyatlas.sources.csv_parts`, a row is a part of a file and has its ``first_record``.
+    Spark's reader cannot start within a file, so where it stands in, every file is one part.
     """
     address = filesystem.qualified(spark, path)
     try:
         system, root = fs.FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
         top = system.get_file_info(root)
     except (OSError, pa.ArrowException):
-        return _read_through_hadoop(spark, address, suffix)
+        whole = _read_through_hadoop(spark, address, suffix)
+        return whole.withColumn("first_record", F.lit(0)) if cut else whole
     if top.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
-    files = _list_tree(spark, system, top, suffix)
+    files, wanted = _list_tree(spark, system, top, suffix), F.struct("path")
+    if cut:
+        files, wanted = cut(system, files), F.struct("path", "heading_size", "start", "size")
     weight = files.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for paths in batches:
+        for parts in batches:
             contents, size = [], 0
-            for number, file_path in enumerate(paths.to_pylist(), 1):
-                with system.open_input_stream(file_path, compression=None) as file:
-                    contents.append(file.read())
+            for number, part in enumerate(parts.to_pylist(), 1):
+                contents.append(_read_part(system, **part))
                 size += len(contents[-1])
-                if size >= _BYTES_PER_BATCH or number == len(paths):
+                if size >= _BYTES_PER_BATCH or number == len(parts):
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
 
     return _spread(files, weight // _BYTES_PER_TASK).select(
         _relative_path(root, top.is_file),
         _modified_at(),
-        F.arrow_udf(read, "binary")("path").alias("content"),
+        F.arrow_udf(read, "binary")(wanted).alias("content"),
+        *(["first_record"] if cut else []),
     )
 
 
+def _read_part(
+    system: fs.FileSystem, path: str, heading_size: int = 0, start: int = 0, size: int | None = None
+) -> bytes:
+    with system.open_input_file(path) as file:
+        heading = file.read(heading_size)
+        file.seek(start)
+        return heading + file.read(size)
+
+
 def _relative_path(root: str, is_file: bool) -> Column:
     base = root.rsplit("/", 2)[0] if is_file else root.rstrip("/")
     return F.expr(f"substring(path, {len(base) + 2}) AS file_path")
@@ -81,7 +98,7 @@ def _modified_at() -> Column:
 
 
 def _spread(entries: DataFrame, tasks: int) -> DataFrame:
-    return entries.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), "path")
+    return entries.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), *entries.columns)
 
 
 def _entries(found: list[fs.FileInfo], suffix: str) -> pa.RecordBatch:

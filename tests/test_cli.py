@@ -118,3 +118,15 @@ def test_a_query_writes_its_result(spark, paths, folder, tmp_path, expected):
     run(spark, "query", paths, "strip_footer", "--tables", folder)
     written = spark.read.parquet(str(tmp_path / "output/*/strip_footer"))
     assert written.count() == len(expected.sql("SELECT * FROM articles"))
+
+
+def test_the_manifest_and_the_events_of_an_archive_folder(spark, paths, tmp_path):
+    run(spark, "manifest", paths)
+    manifest = spark.read.parquet(str(tmp_path / "output/*/manifest"))
+    figures = [("empty_file", 0, 0), ("read", 1, 0), ("read", 2, 1)]
+    assert rows_of(manifest, "status", "good_records", "bad_records") == figures
+    run(spark, "events", paths, "--articles", paths["--archive"], "--format", "csv")
+    events = spark.read.parquet(str(tmp_path / "output/*/events"))
+    assert rows_of(events, "article_id", "place", "phrase", "is_focus") == [
+        ("2023/2023-04-07/national.csv#0", "karachi", "Thursday", True)
+    ]

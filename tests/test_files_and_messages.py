@@ -10,16 +10,17 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from storyatlas.operators import messages, scraped_csv
 from storyatlas.operators.scraped_csv import MessageLimits
 from storyatlas.plans import ingest
 from storyatlas.queries import ingest as queries
 from storyatlas.queries.inputs import Inputs
-from storyatlas.sources import archive, feed, tables
+from storyatlas.sources import archive, csv_parts, feed, tables
 from storyatlas.sources.store import CSV, JSON, Dataset, Store
 from tests.odd_rows import HEADING, NOON
-from tests.support import assert_same_table, frame, rows_of, write_files
+from tests.support import assert_same_table, exchanges_of, frame, rows_of, write_files
 
 PIECES = [*'",\n\r\\ \ta#[]\0\ufeff\u2028\U0001f4f7', "\r\n", "null"]
 
@@ -162,6 +163,8 @@ def test_a_tree_gives_every_file_on_any_file_system(reach, tmp_path):
     from_table = frame(spark, tables.ARCHIVE_FILES, [(name, NOON, text) for name, text in files.items()])
     for job in (lambda rows: rows, scraped_csv.parse_archive, ingest.archive_messages):
         assert rows_of(job(from_tree)) == rows_of(job(from_table))
+    in_parts = archive.read_archive_in_parts(spark, f"{address}/_root [1]", part_bytes=60)
+    assert rows_of(scraped_csv.parse_archive(in_parts)) == rows_of(scraped_csv.parse_archive(from_table))
     assert "content" not in from_tree.select("file_path")._jdf.queryExecution().executedPlan().toString()
 
 
@@ -189,6 +192,39 @@ def test_an_empty_tree_has_no_files_and_what_cannot_be_read_fails_the_job(reach,
         spark.conf.unset("spark.sql.files.ignoreMissingFiles")
 
 
+@pytest.mark.parametrize("part_bytes", [2, 37])
+def test_stretches_of_any_size_cut_a_file_only_between_records(spark, part_bytes):
+    rng, rows = random.Random(part_bytes), []
+    scraps = [*'"""",,\n\n\ré1', "\r\n", "\n7,", '\n7,"a\n",b\n', ',"']
+    for number in range(300):
+        opening = rng.choice(["", "\ufeff", "\ufeff\r\n\n", "\n\ufeff"]) + rng.choice([",", '"\n",', "x"])
+        content = f'{opening}"Header",Detail\n{"".join(rng.choices(scraps, k=60))}'.encode()
+        starts = range(0, len(content), part_bytes)
+        scans = [csv_parts.scan_stretch(io.BytesIO(content), start, start + part_bytes) for start in starts]
+        rows.append((False, f"{number}.csv", content.decode(), 0))
+        for part in csv_parts.chain_stretches(io.BytesIO(content), len(content), scans, scraped_csv.NEEDED_HEADINGS):
+            text = content[: part["heading_size"]] + content[part["start"] :][: part["size"]]
+            rows.append((True, f"{number}.csv", text.decode(), part["first_record"]))
+    assert len(rows) > 3 * 300
+    files = frame(spark, "is_part boolean, file_path string, file_text string, first_record bigint", rows)
+    whole, in_parts = (files.where(F.col("is_part") == each).drop("is_part") for each in (False, True))
+    assert rows_of(scraped_csv.parse_archive(in_parts)) == rows_of(scraped_csv.parse_archive(whole))
+
+
+def test_one_large_file_is_read_by_many_tasks_without_a_shuffle_of_its_text(spark, tmp_path):
+    file, texts = io.StringIO(), awkward_texts(20_000)
+    csv.writer(file).writerows([("", "Detail", "Header"), *((n, text, text[::-1]) for n, text in enumerate(texts))])
+    files = {"2024-01-02/large.csv": file.getvalue() + '1,"open\n', "small.csv": HEADING, "page.csv": "<p>\n" * 50_000}
+    root = write_files(tmp_path, files)
+    parts = archive.read_archive_in_parts(spark, root, part_bytes=50_000)
+    placed = parts.withColumn("task", F.spark_partition_id())
+    tasks = rows_of(placed.groupBy("file_path").agg(F.count("*"), F.count_distinct("task")))
+    assert tasks[0][1] > 5 and tasks[0][2] > 1 and [row[1] for row in tasks[1:]] == [1, 1]
+    parsed = scraped_csv.parse_archive(parts)
+    assert not {"content", "file_text"} & {name for columns in exchanges_of(parsed) for name in columns}
+    assert rows_of(parsed) == rows_of(scraped_csv.parse_archive(archive.read_archive(spark, root)))
+
+
 def test_the_manifest_of_a_small_tree_worked_by_hand(reach, tmp_path):
     spark, address = reach
     mixed = '\ufeff\r\n,"Detail",Header,"a ""b"""\r\n0,"é\n",h,\nx,d,h,\n1,d\n\n2,d,h,\n3,d,h,"open'
