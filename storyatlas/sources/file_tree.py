@@ -7,7 +7,8 @@ has left out. Either way the rows are the same, and a file that cannot be listed
 """
 
 import re
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import batched
 from urllib.parse import quote
@@ -17,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, scratch_folder, ship_with_tasks, unbounded
+from storyatlas.execution import materialize, ship_with_tasks, unbounded
 from storyatlas.sources import filesystem
 
 ship_with_tasks(__name__)
@@ -48,7 +49,7 @@ def read_files(spark: SparkSession, path: str, suffix: str = "", cut: Cutter | N
     """
     address = filesystem.qualified(spark, path)
     try:
-        system, root = fs.FileSystem.from_uri(quote(address, safe="/:@").replace("s3a://", "s3://", 1))
+        system, root = fs.FileSystem.from_uri(_as_uri(address).replace("s3a://", "s3://", 1))
         top = system.get_file_info(root)
     except (OSError, pa.ArrowException):
         whole = _read_through_hadoop(spark, address, suffix)
@@ -78,6 +79,10 @@ def read_files(spark: SparkSession, path: str, suffix: str = "", cut: Cutter | N
     )
 
 
+def _as_uri(path: str) -> str:
+    return quote(path, safe="/:@")
+
+
 def _read_part(
     system: fs.FileSystem, path: str, heading_size: int = 0, start: int = 0, size: int | None = None
 ) -> bytes:
@@ -129,7 +134,7 @@ def _read_through_hadoop(spark: SparkSession, address: str, suffix: str) -> Data
     """What Spark's reader offers of a tree, made complete from a listing of it, which like Spark's is in one place.
 
     The reader enters a hidden folder if it is pointed at it, and an empty file needs no reading. That leaves the
-    files with content and a hidden name. They are copied to the shared folder under plain names, and read there.
+    files with content and a hidden name. It is shown those under plain names, so all content is read by tasks.
     """
     parts, roots, is_file = [], {address}, False
     for files in batched(filesystem.walk(spark, address, suffix), _FILES_PER_BATCH):
@@ -138,22 +143,26 @@ def _read_through_hadoop(spark: SparkSession, address: str, suffix: str) -> Data
         roots.update(match.string[: match.end()] for match in hidden if match)
         is_file = files[0].path == address
     listing = spark.createDataFrame(pa.Table.from_batches(parts) if parts else _FILE.empty_table())
-    offered = _binary_files(spark, sorted(roots), suffix)
+    offered = _binary_files(spark, sorted(roots), {"pathGlobFilter": f"*{suffix}"})
     missed = materialize(listing.join(unbounded(offered), "path", "left_anti"))
     whole = offered.union(missed.where("size = 0").select("path", _modified_at(), F.lit(b"")))
-
-    folder = filesystem.qualified(spark, scratch_folder(spark))
-    unread = missed.where("size > 0").withColumn("plain_name", F.sha2("path", 256))
-    if filesystem.copy_files(spark, ((row.path, f"{folder}/{row.plain_name}") for row in unread.toLocalIterator())):
-        copies = _binary_files(spark, [folder]).selectExpr("substring_index(path, '/', -1) AS plain_name", "content")
-        whole = whole.union(unread.join(unbounded(copies), "plain_name").select("path", _modified_at(), "content"))
+    for hidden in batched(missed.where("size > 0").toLocalIterator(), _FILES_PER_BATCH):
+        whole = whole.union(_under_plain_names(spark, (row.path for row in hidden)))
     return whole.select(_relative_path(address, is_file), "modified_at", "content")
 
 
-def _binary_files(spark: SparkSession, roots: list[str], suffix: str = "") -> DataFrame:
+def _under_plain_names(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Read files through a view file system, in which each is mounted under its path in hexadecimal digits."""
+    view, targets = f"v{uuid.uuid4().hex}", {path.encode().hex(): _as_uri(path) for path in paths}
+    links = {f"fs.viewfs.mounttable.{view}.link./{name}": target for name, target in targets.items()}
+    files = _binary_files(spark, [f"viewfs://{view}/{name}" for name in targets], links)
+    return files.withColumn("path", F.expr("string(unhex(substring_index(path, '/', -1)))"))
+
+
+def _binary_files(spark: SparkSession, roots: list[str], options: dict[str, str]) -> DataFrame:
     """``path, modified_at, content`` by Spark's reader, which may not skip a bad file whatever the session says."""
     reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", ignoreCorruptFiles=False, ignoreMissingFiles=False
+        recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False, **options
     )
     files = reader.load([filesystem.as_pattern(root) for root in roots])
     return files.selectExpr("path", "modificationTime AS modified_at", "content")
