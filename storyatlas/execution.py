@@ -78,6 +78,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """Return the partitions for a shuffle that Spark cannot coalesce: the session's number, or fewer for few splits."""
+    usual, cores = shuffle_partitions(frame.sparkSession), frame.sparkSession.sparkContext.defaultParallelism
+    return usual if usual <= cores else min(usual, max(cores, frame.select().rdd.getNumPartitions()))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Return how many bytes may be copied to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, concurrently, materialize, shuffle_partitions, unbounded
+from storyatlas.execution import broadcast_if_small, concurrently, materialize, partitions_for, unbounded
 from storyatlas.functions import text
 from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar, free_grammar
 from storyatlas.models.article_topics import with_own_topics
@@ -135,7 +135,7 @@ def _records(articles: DataFrame, locations: DataFrame, lexicon: Lexicon, recipe
 
 def enrich(articles: DataFrame, gazetteer: Gazetteer, recipe: Recipe = KEYWORDS) -> DataFrame:
     """One flat record for each article that has a focus location. The others are not read for dates or topics."""
-    layout = Buckets(shuffle_partitions(articles.sparkSession), ("article_id",))
+    layout = Buckets(partitions_for(articles), ("article_id",))
     locations = places.article_locations(articles, gazetteer, recipe.match_rules)
     return _records(articles, locations, gazetteer.lexicon, recipe, layout)
 
@@ -156,7 +156,7 @@ def enrich_by_day(
     )
     addressed = articles.select(*_READ_COLUMNS).join(crowded, F.expr("publication_date <=> day"), "left")
     piece = F.expr("xxhash64(publication_date, pmod(xxhash64(article_id), pieces))")
-    layout = Buckets(shuffle_partitions(articles.sparkSession), ("piece",), then_by=("article_id",))
+    layout = Buckets(partitions_for(articles), ("piece",), then_by=("article_id",))
     return _records(addressed.withColumn("piece", piece), locations, gazetteer.lexicon, recipe, layout)
 
 

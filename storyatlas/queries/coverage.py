@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storyatlas.execution import unbounded
 from storyatlas.models.solvers import Nmf
 from storyatlas.models.topics import fit_models
 from storyatlas.operators import focus_time
@@ -12,7 +13,8 @@ from storyatlas.reports import coverage, network, stories, themes
 def place_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Articles for each focus place and focus date."""
     inputs = Inputs(spark, folder)
-    return coverage.place_timeline(inputs.with_focus_time(inputs.located()))
+    dated = focus_time.dated_articles(inputs.articles)
+    return coverage.place_timeline(dated.join(unbounded(inputs.locations()), "article_id"))
 
 
 def region_coverage_rollup(spark: SparkSession, folder: str) -> DataFrame:
