@@ -1,5 +1,7 @@
 """Ways to keep one very common key, or one very large file, from holding up a job."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,15 +44,15 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, keys: list[str], siz
     return split_join(rows, commonest(figures, size), figures, keys)
 
 
-def materialize_evenly(frame: DataFrame, *key: str) -> DataFrame:
+def materialize_evenly(frame: DataFrame, *key: str, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Materialize rows that are costly to process, in partitions of a like and useful size.
 
     They are shuffled, by a unique key, only if one partition has much more than its share.
     """
-    frame = materialize(frame)
+    frame = store(frame)
     sizes = frame.groupBy(F.spark_partition_id()).count()
     largest, rows, filled = (n or 0 for n in sizes.selectExpr("max(count)", "sum(count)", "count(*)").first())
     partitions = max(min(filled, rows // _HOT_FROM_ROWS), frame.sparkSession.sparkContext.defaultParallelism)
     if largest > max(_TOLERATED_IMBALANCE * rows / partitions, _HOT_FROM_ROWS):
-        return materialize(frame.repartition(partitions, *key))
+        return store(frame.repartition(partitions, *key))
     return frame.coalesce(partitions) if rows < filled * _HOT_FROM_ROWS else frame

@@ -12,7 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, concurrently, materialize, partitions_for, unbounded
+from storyatlas.execution import (
+    broadcast_if_small,
+    concurrently,
+    materialize,
+    materialize_columns,
+    partitions_for,
+    unbounded,
+)
 from storyatlas.functions import text
 from storyatlas.functions.dates import STANDARD_GRAMMAR, DateGrammar, free_grammar
 from storyatlas.models.article_topics import with_own_topics
@@ -234,12 +241,18 @@ def enrich_to_table(articles: DataFrame, gazetteer: Gazetteer, output: Store, re
     return output.publish(replace(table, gathered=True), records)
 
 
+def _parsed(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The articles of an archive and what is unreadable. It is parsed once, into a table that is read by column."""
+    records = scraped_csv.parse_archive(archive)
+    parsed = materialize_evenly(records, "file_path", "record_no", store=materialize_columns)
+    return scraped_csv.as_articles(scraped_csv.good_records(parsed), "file_path"), scraped_csv.bad_records(parsed)
+
+
 def enrich_archive(archive: DataFrame, gazetteer: Gazetteer, output: Store, recipe: Recipe = CONSENSUS) -> DataFrame:
     """Write the archive's enriched articles as nested JSON ``records``, and what is unreadable to ``quarantine``."""
-    parsed = materialize_evenly(scraped_csv.parse_archive(archive), "file_path", "record_no")
-    articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "file_path")
+    articles, unreadable = _parsed(archive)
     records = nest(enrich(articles, gazetteer, recipe)).selectExpr("article_id.*", "* EXCEPT (article_id)")
-    return write_records(records, output, {ARCHIVE_QUARANTINE: scraped_csv.bad_records(parsed)})
+    return write_records(records, output, {ARCHIVE_QUARANTINE: unreadable})
 
 
 def extract_archive(archive: DataFrame, gazetteer: Gazetteer, tagger: ProperNounTagger, output: Store) -> DataFrame:
@@ -252,10 +265,9 @@ def extract_archive(archive: DataFrame, gazetteer: Gazetteer, tagger: ProperNoun
     rules = places.MatchRules(tagger=tagger)
     recipe = replace(STANDALONE, match_rules=rules, footer_rule=text.without_second_last_line)
     key = ["file_path", "record_no"]
-    parsed = materialize_evenly(scraped_csv.parse_archive(archive), *key)
-    articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "file_path")
+    articles, unreadable = _parsed(archive)
     records = tagged_records(articles, gazetteer, recipe).selectExpr("article_id.*", "* EXCEPT (article_id)")
-    written = write_records(records, output, {ARCHIVE_QUARANTINE: scraped_csv.bad_records(parsed)})
+    written = write_records(records, output, {ARCHIVE_QUARANTINE: unreadable})
     tags = ", ".join(
         f"transform({name}.tags, tag -> struct('{name.title()}' AS section, tag.char_offset, tag.phrase, tag.tag_date))"
         for name in SECTIONS

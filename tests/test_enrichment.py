@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storyatlas.functions import text
 from storyatlas.functions.dates import DateForm, DateGrammar, free_grammar
 from storyatlas.models.article_topics import per_article_topics
+from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer, name_areas
 from storyatlas.operators.validation import with_publication_date
@@ -62,6 +63,15 @@ def test_a_whole_job_scans_the_body_twice_and_shuffles_it_once(spark, folder, jo
         assert "focus_location#" in plan[at + below.index("SortMergeJoin") - 1][1]
 
 
+def test_an_archive_is_parsed_once_and_its_bodies_are_then_scanned_twice(spark, folder):
+    inputs = Inputs(spark, folder)
+    files, gazetteer = inputs.table("archive_files", tables.ARCHIVE_FILES), inputs.gazetteer
+    tagger = ProperNounTagger.fit(inputs.articles, inputs.lexicon)
+    plans = plans_run_by(spark, lambda: enrich.extract_archive(files, gazetteer, tagger, inputs.new_store()))
+    assert sum(kind == "Scan" and "file_text#" in details for plan in plans for kind, details in plan) == 1
+    assert [len(carrying_the_body(plans, kind)) for kind in ("Scan", "Exchange")] == [2, 1]
+
+
 def test_an_article_without_a_place_is_not_read_for_dates(spark, gazetteer):
     alarm = DateGrammar((DateForm("alarm", "today", "date(raise_error('a date was read'))"),), ("today",))
     articles = articles_of(spark, ["Nowhere today", "Lahore", "Lahore today"]).withColumns(
