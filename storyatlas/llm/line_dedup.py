@@ -56,7 +56,8 @@ def dedup_against(
     """Clean new documents as :func:`dedup_lines` does, and return them with the index that now holds their lines.
 
     Documents that the index has seen count towards ``least_documents``, and a line stays with the document that had
-    it first. Earlier documents are not cleaned again when a line of theirs becomes common.
+    it first. Earlier documents are not cleaned again when a line of theirs becomes common, and one that is
+    delivered a second time counts as another document.
     """
     lines, new_runs = materialize_columns(line_hashes(docs, rules)), []
     for in_batch in _by_falling_id(lines, batches):
