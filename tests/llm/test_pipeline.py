@@ -37,7 +37,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tokenizer, t
     assert len({row.text for row in results[1]}) == len(distinct) and not {10_009, 10_010} & set(distinct)
     assert longest["text"] in {row.text for row in results[1]}
     assert set(mixed) < set(distinct) and encoded == mixed
-    weights = tempered_weights(spark.read.parquet(str(tmp_path / "drop_near_duplicates")))
+    weights = dict(tempered_weights(spark.read.parquet(str(tmp_path / "drop_near_duplicates"))).collect())
     assert Counter(row.source for row in results[2]) == weights
     assert sorted(row.position for row in results[3]) == list(range(len(mixed)))
     is_large = [row.source == "large" for row in sorted(results[3], key=lambda row: row.position)]
