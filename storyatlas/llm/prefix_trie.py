@@ -135,13 +135,14 @@ def _splitters(paths: DataFrame, shards: int | None) -> list[Splitter]:
 
 def _shard_nodes(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
     """Send each path to its shard, and let each shard list its nodes."""
-    shared = paths.sparkSession.sparkContext.broadcast(skeleton)
+    # A broadcast carries no code, so it holds the bare fields, and executors need no installed copy of the class.
+    shared = paths.sparkSession.sparkContext.broadcast((skeleton.splitters, skeleton.joints))
 
     def shard_of(path: pa.Array, conv_id: pa.Array) -> pa.Array:
-        return shared.value.shards_of(path, conv_id)
+        return Skeleton(*shared.value).shards_of(path, conv_id)
 
     def nodes_of(key: tuple, rows: pa.Table) -> pa.Table:
-        return shared.value.nodes_of(key[0].as_py(), rows)
+        return Skeleton(*shared.value).nodes_of(key[0].as_py(), rows)
 
     return (
         paths.withColumn("shard", F.arrow_udf(shard_of, "int")("path", "conv_id"))
