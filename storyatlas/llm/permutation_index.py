@@ -107,7 +107,7 @@ class PermutationIndex:
         sample = usual.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(_SAMPLE_PER_PIVOT * pivots).toArrow()
         points = _spread_out(from_lists(sample["vector"])[0].reshape(len(sample), length), pivots, seed)
         chosen = Pivots(_chained(points), min(depth, len(points)))
-        segment_rows, sizes = segment_values // (length + depth) + 1, np.zeros(len(points), np.int64)
+        sizes = np.zeros(len(points), np.int64)
 
         def cell_of(vectors: pa.Array) -> pa.Array:
             return pa.array(chosen.cells(vectors))
@@ -115,7 +115,8 @@ class PermutationIndex:
         in_cells = rows.select(F.arrow_udf(cell_of, "bigint")("vector").alias("cell"))
         for cell, size in in_cells.groupBy("cell").count().collect():
             sizes[cell] = size
-        offsets = offsets_of(sizes)
+        offsets, count = offsets_of(sizes), int(sizes.sum())
+        segment_rows = count // (count * (length + depth) // segment_values + 1) + 1
 
         def segment_of(vectors: pa.Array, draws: pa.Array) -> pa.Array:
             cells = chosen.cells(vectors)
@@ -184,13 +185,17 @@ def _next_segments(cells: np.ndarray, visited: int, offsets: np.ndarray, rows: i
     cells = cells[offsets[cells] < offsets[cells + 1]]
     firsts = offsets[cells] // rows
     counts = (offsets[cells + 1] - 1) // rows - firsts + 1
+
+    def of_nearest(count: int) -> np.ndarray:
+        segments = ranges(firsts[:count], counts[:count])
+        return segments[np.sort(np.unique(segments, return_index=True)[1])]
+
     if visited:
-        # Neighbouring cells may share a segment, so the list repeats fewer segments than there are cells.
-        enough = np.searchsorted(np.cumsum(counts), 2 * visited + len(cells)) + 1
-    else:
-        enough = math.ceil(first_wave * len(cells))
-    segments = ranges(firsts[:enough], counts[:enough])
-    return segments[np.sort(np.unique(segments, return_index=True)[1])][visited : 2 * visited or None]
+        # Neighbouring cells may share a segment, so their list repeats fewer segments than there are cells.
+        return of_nearest(np.searchsorted(np.cumsum(counts), 2 * visited + len(cells)) + 1)[visited : 2 * visited]
+    wave = of_nearest(math.ceil(first_wave * len(cells)))
+    # A first wave always calls for a second. If that would be the last, the two go together.
+    return of_nearest(len(cells)) if 2 * len(wave) * rows >= offsets[-1] else wave
 
 
 def _merged(best: DataFrame, found: DataFrame, k: int) -> DataFrame:
