@@ -20,6 +20,7 @@ PROSE_GROUPS = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup head
 _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
 _CONTAINERS = frozenset("html body main article section div center address fieldset".split())
 _BLOCKS = PROSE | PROSE_GROUPS | _FURNITURE | _CONTAINERS | {"br", "hr"}
+_BOXES = frozenset("div p ul ol a".split())
 # Elements that end without an end tag where one of these starts. Any block ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -237,7 +238,7 @@ class _LineReader(HTMLParser):
 def _judge_names(element: Element, attributes: dict[str, str], in_article: bool) -> None:
     """Set ``furniture`` if one of the element's names means nothing else, and a ``discount`` if one only hints at it.
 
-    An id, or any name of a section, often tells its subject, so there a doubtful word is never more than a hint.
+    An id often tells a subject, as does any name of a section, cell or span. There a doubtful word is only a hint.
     """
     for attribute in ("class", "role") if element.tag in HEADINGS else ("class", "role", "id"):
         for name in attributes.get(attribute, "").split():
@@ -247,7 +248,7 @@ def _judge_names(element: Element, attributes: dict[str, str], in_article: bool)
                 words.discard("header")
                 element.furniture &= element.tag != "header"
             is_plain, is_doubtful = bool(words & _FURNITURE_WORDS), bool(words & _DOUBTFUL_WORDS)
-            tells_subject = attribute == "id" or element.tag == "section"
+            tells_subject = attribute == "id" or element.tag not in _BOXES
             if words <= _KNOWN_WORDS and (is_plain or (is_doubtful and not tells_subject)):
                 element.furniture = True
             elif is_plain:

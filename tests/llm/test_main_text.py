@@ -80,6 +80,7 @@ PARTS = [
     f"<ul><li>Wall<li>See {LINK}<li>Gates</ul>",
     f"<ul><li>{LINK}</ul>",
     f"<table><tr><td>Source<td>{LINK}<tr><td>Year<td>2024</table>",
+    '<table><tr><td class="share">41%<td><span class="side">North</span></table>',
     f"<p>{LINK}.</p>",
     f'<blockquote class="editors-comment">{PARAGRAPHS[0]}</blockquote>',
     f'<div class="ad-hoc-statement"><p>{PARAGRAPHS[0] * 3}</p></div>',
