@@ -35,6 +35,7 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 _SAMPLE_PER_PIVOT = 4
 _ROWS_AT_ONCE = 2_048
 _LEAST_WAVE_PER_NEIGHBOUR = 5
+_LEAST_WAVE_OF_SEGMENTS = 4
 
 Vectors = pa.Array | pa.ChunkedArray
 
@@ -140,7 +141,7 @@ class PermutationIndex:
         rows of the query's length that have another key. With fewer than ``k`` candidates all are returned. Queries
         that repeat a key are answered together, as one.
 
-        A query visits segments in waves: first those of the share ``first_wave`` of the cells, then as many again as
+        A query visits segments in waves: first the nearest share ``first_wave`` of them, then as many again as
         so far, until a wave has candidates but none that improves the answer. In a segment, candidates are measured
         in footrule order and in waves of the same kind. So neither has a cap, and a ``first_wave`` of 1 is exact.
         """
@@ -185,17 +186,15 @@ def _next_segments(cells: np.ndarray, visited: int, offsets: np.ndarray, rows: i
     cells = cells[offsets[cells] < offsets[cells + 1]]
     firsts = offsets[cells] // rows
     counts = (offsets[cells + 1] - 1) // rows - firsts + 1
-
-    def of_nearest(count: int) -> np.ndarray:
-        segments = ranges(firsts[:count], counts[:count])
-        return segments[np.sort(np.unique(segments, return_index=True)[1])]
-
-    if visited:
-        # Neighbouring cells may share a segment, so their list repeats fewer segments than there are cells.
-        return of_nearest(np.searchsorted(np.cumsum(counts), 2 * visited + len(cells)) + 1)[visited : 2 * visited]
-    wave = of_nearest(math.ceil(first_wave * len(cells)))
-    # A first wave always calls for a second. If that would be the last, the two go together.
-    return of_nearest(len(cells)) if 2 * len(wave) * rows >= offsets[-1] else wave
+    total, stop = math.ceil(offsets[-1] / rows), 2 * visited
+    if not visited:
+        stop = max(_LEAST_WAVE_OF_SEGMENTS, math.ceil(first_wave * total), counts[0])
+        # A first wave always calls for a second. If that would be the last, the two go together.
+        stop = total if 2 * stop >= total else stop
+    # Neighbouring cells may share a segment, so their list repeats fewer segments than there are cells.
+    enough = np.searchsorted(np.cumsum(counts), stop + len(cells)) + 1
+    segments = ranges(firsts[:enough], counts[:enough])
+    return segments[np.sort(np.unique(segments, return_index=True)[1])][visited:stop]
 
 
 def _merged(best: DataFrame, found: DataFrame, k: int) -> DataFrame:
