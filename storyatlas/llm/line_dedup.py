@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_if_small, materialize, materialize_columns, unbounded
+from storyatlas.execution import broadcast_if_small, materialize, materialize_columns, partitions_for, unbounded
 from storyatlas.llm.batches import valid_text
 from storyatlas.llm.line_index import LINE, LineIndex
 from storyatlas.operators.skew import with_group_figures
@@ -47,7 +47,7 @@ def dedup_lines(docs: DataFrame, rules: LineRules = DEFAULT_RULES, batches: int
     same id are one document, and all stay; so are rows with a null id, which is smaller than any other. An empty
     table stays empty. Other columns are kept, and any that has the name of a new one is replaced.
     """
-    return dedup_against(LineIndex.empty(docs.sparkSession), docs, rules, batches)[0]
+    return dedup_against(LineIndex.empty(docs.sparkSession, buckets=partitions_for(docs)), docs, rules, batches)[0]
 
 
 def dedup_against(

@@ -55,9 +55,9 @@ class LineIndex:
             raise ValueError("A compaction must merge at least two runs.")
 
     @classmethod
-    def empty(cls, spark: SparkSession, folder: str | None = None) -> "LineIndex":
-        """An index with a bucket for each shuffle partition, by default in the shared scratch space."""
-        return cls(spark, folder or scratch_folder(spark), shuffle_partitions(spark))
+    def empty(cls, spark: SparkSession, folder: str | None = None, buckets: int | None = None) -> "LineIndex":
+        """A new index, by default in the shared scratch space and with a bucket for each shuffle partition."""
+        return cls(spark, folder or scratch_folder(spark), buckets or shuffle_partitions(spark))
 
     def read(self, *runs: Run) -> DataFrame:
         """Each hash of these runs, with the ``doc_id`` that keeps the line."""
