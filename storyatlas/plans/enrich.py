@@ -158,7 +158,7 @@ def enrich_by_day(
     pieces = F.ceil(F.count("*") / articles_per_piece).alias("pieces")
     crowded = articles.groupBy(F.col("publication_date").alias("day")).agg(pieces).where("pieces > 1")
     locations, crowded = concurrently(
-        lambda: materialize(places.article_locations(articles, gazetteer, recipe.match_rules)),
+        lambda: places.article_locations(articles, gazetteer, recipe.match_rules),
         lambda: broadcast_if_small(materialize(crowded)),
     )
     addressed = articles.select(*_READ_COLUMNS).join(crowded, F.expr("publication_date <=> day"), "left")

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     # Enrichment generates more classes than the default cache holds, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Streams and some joins run in copies of the session, which would otherwise each compile those classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
