@@ -158,7 +158,7 @@ def _locate(c: Context) -> DataFrame:
 
 
 def _print_current(c: Context) -> None:
-    for folder in c.store.current_folders():
+    for folder in c.store.superseded_folders() if c.options.superseded else c.store.current_folders():
         print(folder)
 
 
@@ -217,7 +217,11 @@ COMMANDS = {
         lambda c: events.write_events(c.articles, c.gazetteer, c.store, MatchRules(tagger=c.tagger)),
     ),
     "fit-tagger": Command("fit and save a proper noun tagger", {**_TABLE_OR_CSV, **_WORDS, **_OUTPUT}, _fit_tagger),
-    "current": Command("print the folders that make up a job's output, for other readers", _OUTPUT, _print_current),
+    "current": Command(
+        "print the folders that make up a job's output, for other readers",
+        {**_OUTPUT, "--superseded": {"action": "store_true", "help": "print those that are no longer in use instead"}},
+        _print_current,
+    ),
     "scan": Command(
         "load the archive into one typed table",
         {**_ARCHIVE, **_OUTPUT},

@@ -74,6 +74,12 @@ def listed_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if there is one already."""
     system, location = _open(spark, path)

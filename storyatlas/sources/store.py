@@ -4,18 +4,20 @@ A job writes its datasets into a new numbered folder, then names that folder in
 
     output/00000003-9f2c41d7/records/part-*.json
     output/00000003-9f2c41d7/quarantine/part-*.parquet
-    output/_commits/00000/00000003-9f2c41d7.replaces          (or .appends)
+    output/_commits/00000/00000003-9f2c41d7.replaces          (or .appends, or .gathers-00000001)
 
-The output is the last replacing folder and the appending ones after it, so one listing of the markers
-tells any reader what to read. A folder without a marker is an unfinished attempt. Nothing is renamed
-or deleted, so this holds on object stores too; superseded folders are left to the owner's retention
-rules. One job writes at a time.
+A folder replaces all before it, appends to them, or gathers those from some number on and stands in
+for them. So one listing of the markers tells any reader what to read. A folder without a marker is an
+unfinished attempt. Nothing is renamed or deleted, so this holds on object stores too; superseded
+folders are left to the owner's retention rules. One job writes at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,10 @@ from pyspark.sql.types import StructType
 from storyatlas.execution import concurrently
 from storyatlas.sources import filesystem
 
-_APPENDS, _REPLACES = "appends", "replaces"
+_APPENDS, _REPLACES, _GATHERS = "appends", "replaces", "gathers"
+_MARKER = re.compile(rf"/(?P<folder>(?P<number>\d+)-\w+)\.(?P<kind>{_APPENDS}|{_REPLACES}|{_GATHERS}-(?P<since>\d+))$")
 _MARKERS_PER_FOLDER = 1_000
+_GATHERED_FILE_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,6 +115,56 @@ class Dataset:
         return (self.merge(rows) if self.merge and len(folders) > 1 else rows).select(*self.columns)
 
 
+@dataclass(frozen=True)
+class Gathering:
+    """When appended folders are rewritten as one, so that a long stream does not leave a folder for each batch.
+
+    With ``every`` at 20, each 20th commit takes in the 19 before it, each 400th all since the last 400th, and so on.
+    The folders in use, and the times that a row is written, thus grow with the logarithm of the commits. No commit
+    takes in more than ``most_bytes``, which bounds its delay and leaves folders of that size alone for good.
+    """
+
+    every: int = 20
+    most_bytes: int = 1024 * 1024 * 1024
+
+    def __post_init__(self) -> None:
+        if self.every < 2:
+            raise ValueError("It takes at least two commits to gather them.")
+
+    def reach(self, number: int) -> int:
+        """The first commit that the one with this number may take in; its own number if none."""
+        span = 1
+        while (number + 1) % (span * self.every) == 0:
+            span *= self.every
+        return number + 1 - span
+
+
+DEFAULT_GATHERING = Gathering()
+
+
+class _Commit(NamedTuple):
+    """A complete folder, which holds the output of the commits from ``since`` to its own ``number``."""
+
+    folder: str
+    number: int
+    since: int
+
+    @classmethod
+    def of(cls, marker: re.Match) -> "_Commit":
+        since = 0 if marker["kind"] == _REPLACES else marker["since"] or marker["number"]
+        return cls(marker["folder"], int(marker["number"]), int(since))
+
+
+def _in_use(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one stands in for."""
+    current: list[_Commit] = []
+    for commit in commits:
+        while current and current[-1].number >= commit.since:
+            current.pop()
+        current.append(commit)
+    return current
+
+
 @dataclass(frozen=True)
 class Store:
     """The output folder of a job."""
@@ -131,9 +185,26 @@ class Store:
         self.replace({dataset: rows})
         return self.read(dataset)
 
-    def append(self, frames: Mapping[Dataset, DataFrame], number: int | None = None) -> None:
-        """Add these rows. Give a ``number``, such as a batch id, to make a second attempt do nothing."""
-        self._commit(frames, _APPENDS, number)
+    def append(
+        self, frames: Mapping[Dataset, DataFrame], number: int | None = None, gathering: Gathering = DEFAULT_GATHERING
+    ) -> None:
+        """Add these rows, given for every dataset of the store, and gather small folders if that is due.
+
+        Give a ``number``, such as a batch id, to make a second attempt do nothing.
+        """
+        number = self.next_number() if number is None else number
+        # Columns that only name sub-folders are not read back, so such a dataset could not be written again.
+        rewritable = all(set(dataset.partition_by) <= set(dataset.columns) for dataset in frames)
+        taken, size = self._to_gather(number, gathering) if rewritable else ([], 0)
+        if not taken:
+            self._commit(frames, _APPENDS, number)
+            return
+        folders, files = self._folders(taken), size // _GATHERED_FILE_BYTES + 1
+        whole = {
+            dataset: rows.select(*dataset.columns).unionByName(dataset.read(self.spark, folders).coalesce(files))
+            for dataset, rows in frames.items()
+        }
+        self._commit(whole, f"{_GATHERS}-{taken[0].since:08d}", number)
 
     def merge(self, frames: Mapping[Dataset, DataFrame], number: int | None = None, compact_every: int = 20) -> None:
         """Upsert these rows, given for every dataset of the store.
@@ -153,14 +224,17 @@ class Store:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the output, oldest first."""
+        return self._folders(_in_use(self._commits("*/*")))
+
+    def superseded_folders(self) -> list[str]:
+        """The complete folders that are no longer part of the output, which only readers that began earlier need."""
         commits = self._commits("*/*")
-        start = max((at for at, (_, kind) in enumerate(commits) if kind == _REPLACES), default=0)
-        return [f"{self.path}/{name}" for name, _ in commits[start:]]
+        return self._folders(sorted(set(commits) - set(_in_use(commits))))
 
     def next_number(self) -> int:
         """The number of the next commit; 0 if there has been none."""
         commits = self._commits("*/*")
-        return int(commits[-1][0].split("-")[0]) + 1 if commits else 0
+        return commits[-1].number + 1 if commits else 0
 
     def has(self, number: int) -> bool:
         """Whether the commit with this number is complete. It costs the same however many there are."""
@@ -170,10 +244,24 @@ class Store:
     def _marker_prefix(number: int) -> str:
         return f"{number // _MARKERS_PER_FOLDER:05d}/{number:08d}"
 
-    def _commits(self, pattern: str) -> list[list[str]]:
-        """The folder name and the kind of each commit whose marker matches, oldest first."""
+    def _folders(self, commits: list[_Commit]) -> list[str]:
+        return [f"{self.path}/{commit.folder}" for commit in commits]
+
+    def _to_gather(self, number: int, gathering: Gathering) -> tuple[list[_Commit], int]:
+        """The commits that the one with this number takes in, oldest first, and their bytes."""
+        reach, taken, total = gathering.reach(number), [], 0
+        current = _in_use(self._commits("*/*")) if reach < number and not self.has(number) else []
+        while current and current[-1].number >= reach:
+            size = filesystem.bytes_under(self.spark, f"{self.path}/{current[-1].folder}")
+            if total + size > gathering.most_bytes:
+                break
+            taken, total = [current.pop(), *taken], total + size
+        return taken, total
+
+    def _commits(self, pattern: str) -> list[_Commit]:
+        """The commits whose markers match, oldest first."""
         markers = filesystem.glob(self.spark, f"{filesystem.as_pattern(self.path)}/_commits/{pattern}")
-        return [marker.rpartition("/")[2].split(".") for marker in markers if marker.endswith((_APPENDS, _REPLACES))]
+        return [_Commit.of(marker) for marker in map(_MARKER.search, markers) if marker]
 
     def _commit(self, contents: Mapping[Dataset, DataFrame], kind: str, number: int | None) -> None:
         if number is None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storyatlas import execution
 from storyatlas.sources import filesystem
-from storyatlas.sources.store import Dataset, Store
+from storyatlas.sources.store import CSV, JSON, PARQUET, Dataset, Gathering, Store
 from tests.support import frame, rows_of, write_files
 
 LOG = Dataset("log", "key string, n bigint")
@@ -49,6 +49,57 @@ def test_compaction_keeps_the_result_and_bounds_the_folders_read(spark, store):
     assert store.read(LOG).count() == 15
 
 
+def numbers_of(folders: list[str]) -> list[int]:
+    return [int(folder.rpartition("/")[2].partition("-")[0]) for folder in folders]
+
+
+def test_appends_are_gathered_in_tiers_and_a_replay_changes_nothing(spark, store):
+    shapes = []
+    for number in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        store.append({LOG: LOG.single_row(spark, "a", number)}, number, Gathering(every=2))
+        shapes.append(numbers_of(store.current_folders()))
+        assert rows_of(store.read(LOG)) == [("a", n) for n in range(number + 1)]
+    assert shapes == [[0], [1], [1], [1, 2], [3], [3], [3, 4], [3, 5], [3, 5, 6]]
+    assert numbers_of(store.superseded_folders()) == [0, 1, 2, 4]
+
+
+def test_a_year_of_minutes_is_rewritten_only_a_few_times():
+    commits, gathering = 365 * 24 * 60, Gathering()
+    assert sum(number - gathering.reach(number) for number in range(commits)) < 4 * commits
+
+
+def test_a_large_folder_is_never_rewritten(spark, store):
+    large = spark.range(5_000).selectExpr("sha2(string(id), 256) AS key", "id AS n")
+    for rows in (LOG.single_row(spark, "a", 1), large, *[LOG.single_row(spark, "b", 2)] * 2):
+        store.append({LOG: rows}, gathering=Gathering(every=4, most_bytes=50_000))
+    assert numbers_of(store.current_folders()) == [0, 1, 3]
+    assert store.read(LOG).count() == 5_003
+
+
+def test_a_failed_gathering_hides_nothing_and_a_replaced_row_stays_gone(spark, store):
+    row, gathering = LOG.single_row(spark, "a", 1), Gathering(every=4)
+    store.append({LOG: LOG.single_row(spark, "replaced", 0)})
+    store.replace({LOG: row})
+    store.append({LOG: row})
+    with pytest.raises(Exception, match="disk full"):
+        store.append({LOG: row.withColumn("n", F.raise_error("disk full").cast("bigint"))}, gathering=gathering)
+    assert rows_of(store.read(LOG)) == [("a", 1)] * 2
+    store.append({LOG: row}, gathering=gathering)
+    assert (numbers_of(store.current_folders()), rows_of(store.read(LOG))) == ([3], [("a", 1)] * 3)
+
+
+@pytest.mark.parametrize("file_format", [PARQUET, JSON, CSV], ids=lambda file_format: file_format.name)
+def test_gathering_changes_no_value_and_leaves_fewer_files(spark, tmp_path, file_format):
+    log = Dataset("log", LOG.schema, file_format)
+    odd = [(key, None) for key in (None, "", " ", "null", '"', 'a,"b"\r\nc\\', "\\", "\u00ad\t\U0001f600\n")]
+    gathered, plain = Store(spark, f"{tmp_path}/gathered"), Store(spark, f"{tmp_path}/plain")
+    for rows in (odd, [], odd, [("last", 1)]):
+        gathered.append({log: frame(spark, log.schema, rows)}, gathering=Gathering(every=4))
+        plain.append({log: frame(spark, log.schema, rows)})
+    assert sorted(map(repr, gathered.read(log).collect())) == sorted(map(repr, plain.read(log).collect()))
+    assert len(gathered.read(log).inputFiles()) < len(plain.read(log).inputFiles())
+
+
 def test_thousands_of_commits_take_one_listing(spark, tmp_path, monkeypatch):
     kinds = {number: "replaces" if number == 500 else "appends" for number in range(2_500)}
     markers = {f"_commits/{number // 1000:05d}/{number:08d}-0a1b2c3d.{kind}": "" for number, kind in kinds.items()}
