@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from storyatlas.queries.catalog import all_queries
 from storyatlas.session import build_session
 from storyatlas.sources import archive
 from storyatlas.sources.feed import Topic, open_topic
+from storyatlas.sources.selection import Days
 from storyatlas.sources.store import Dataset, Store
 from storyatlas.streaming import aggregates, articles
 from storyatlas.streaming.receiver import Receiver
@@ -41,7 +43,12 @@ _WORDS = {
     "--lemmas": {"help": "Parquet or CSV list with 'form' and 'lemma' columns (default: none)"},
 }
 _GAZETTEER = {"--gazetteer": {"required": True, "help": "Parquet or CSV list with a 'locations' column"}, **_WORDS}
-_ARCHIVE = {"--archive": {"required": True, "help": "folder tree of scraped CSV files"}}
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_ARCHIVE = {
+    "--archive": {"required": True, "help": "folder tree of scraped CSV files"},
+    "--since": {**_DAY, "help": "take only the dated folders from this day on"},
+    "--until": {**_DAY, "help": "take only the dated folders up to and including this day"},
+}
 _TABLE = {"--articles": {"required": True, "help": "where the articles are"}}
 _TABLE_OR_CSV = {**_TABLE, "--format": {"choices": ["parquet", "csv"], "default": "parquet"}}
 _OUTPUT = {"--output": {"required": True, "help": "folder for the job's output"}}
@@ -92,13 +99,18 @@ class Context:
             footer_rule=FOOTER_RULES[self.options.footer],
         )
 
+    @cached_property
+    def days(self) -> Days | None:
+        since, until = self.options.since, self.options.until
+        return Days(since or date.min, until or date.max) if since or until else None
+
     @cached_property
     def files(self) -> DataFrame:
-        return archive.read_archive(self.spark, self.options.archive)
+        return archive.read_archive(self.spark, self.options.archive, self.days)
 
     @cached_property
     def file_parts(self) -> DataFrame:
-        return archive.read_archive_in_parts(self.spark, self.options.archive)
+        return archive.read_archive_in_parts(self.spark, self.options.archive, days=self.days)
 
     @cached_property
     def articles(self) -> DataFrame:
@@ -235,7 +247,7 @@ COMMANDS = {
     "manifest": Command(
         "list every file of the archive with its checksum, layout and record counts",
         {**_ARCHIVE, **_OUTPUT},
-        lambda c: ingest.write_manifest(c.options.archive, c.store),
+        lambda c: ingest.write_manifest(c.options.archive, c.store, c.days),
     ),
     "validate": Command(
         "split stored articles into accepted and quarantined",

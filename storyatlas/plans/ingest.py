@@ -10,6 +10,7 @@ from storyatlas.operators.skew import with_group_figures
 from storyatlas.operators.validation import validate, with_publication_date
 from storyatlas.sources import file_tree
 from storyatlas.sources.feed import Topic
+from storyatlas.sources.selection import Days
 from storyatlas.sources.store import CSV, Dataset, Store
 
 ARCHIVE_ARTICLES = Dataset(
@@ -37,15 +38,16 @@ def quarantine_archive(archive: DataFrame, output: Store) -> DataFrame:
     return output.publish(ARCHIVE_QUARANTINE, scraped_csv.bad_records(scraped_csv.parse_archive(archive)))
 
 
-def write_manifest(folder: str, output: Store) -> DataFrame:
+def write_manifest(folder: str, output: Store, days: Days | None = None) -> DataFrame:
     """Write ``manifest``: the size, checksum, layout and record counts of every file under a folder, CSV or not.
 
     ``first_copy`` is the smallest path with the same bytes. ``status`` is ``not_csv``, ``empty_file``, ``bad_header``
     or ``read``. Each file is read once, and only its figures are shuffled; a content that many files share, such
     as an error page, is no hot key. If a file cannot be listed or opened, the job fails and the output stays as it was.
+    With ``days``, the manifest is that of those days' folders alone.
     """
     is_csv = F.col("file_path").endswith(scraped_csv.SUFFIX)
-    files = file_tree.read_files(output.spark, folder).select(
+    files = file_tree.read_files(output.spark, folder, days=days).select(
         "file_path",
         F.length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),

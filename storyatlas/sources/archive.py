@@ -12,26 +12,30 @@ from storyatlas.operators.lexicon import Lexicon, load_lexicon
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.operators.validation import with_publication_date
 from storyatlas.sources import csv_parts, file_tree, tables
+from storyatlas.sources.selection import Days
 
 PART_BYTES = 16 * 1024 * 1024
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, days: Days | None = None) -> DataFrame:
     """One row for each CSV file under a folder: ``file_path`` relative to it, ``modified_at`` and ``file_text``.
 
     Empty files count, and so do names that start with ``_`` or ``.``. The path may also name a single file,
-    whose ``file_path`` then starts with the folder it is in.
+    whose ``file_path`` then starts with the folder it is in. With ``days``, only the folders of those days are
+    listed and read, and files outside any dated folder are left out.
     """
-    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX))
+    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX, days=days))
 
 
-def read_archive_in_parts(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
+def read_archive_in_parts(
+    spark: SparkSession, path: str, part_bytes: int = PART_BYTES, days: Days | None = None
+) -> DataFrame:
     """As :func:`read_archive`, but a large file comes as many rows, each with the heading and its ``first_record``.
 
     ``scraped_csv.parse_archive`` gives the same records from either, and this way a file may have any size.
     """
     cut = partial(csv_parts.cut_files, part_bytes=part_bytes, needed=scraped_csv.NEEDED_HEADINGS)
-    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX, cut))
+    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX, cut, days))
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from storyatlas.execution import materialize, ship_with_tasks, unbounded
 from storyatlas.sources import filesystem
+from storyatlas.sources.selection import Days, Selection
 
 ship_with_tasks(__name__)
 
@@ -37,7 +38,9 @@ _UP_TO_LAST_HIDDEN_FOLDER = re.compile(r".*/[_.][^/]*(?=/)", re.DOTALL)
 Cutter = Callable[[fs.FileSystem, DataFrame], DataFrame]
 
 
-def read_files(spark: SparkSession, path: str, suffix: str = "", cut: Cutter | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, suffix: str = "", cut: Cutter | None = None, days: Days | None = None
+) -> DataFrame:
     """``file_path, modified_at, content`` for every file under a folder whose name ends in ``suffix``.
 
     ``file_path`` is relative to the folder; for a path that names one file, it is that file and its parent.
@@ -46,17 +49,20 @@ def read_files(spark: SparkSession, path: str, suffix: str = "", cut: Cutter | N
 
     With ``cut``, as from :mod:`storyatlas.sources.csv_parts`, a row is a part of a file and has its ``first_record``.
     Spark's reader cannot start within a file, so where it stands in, every file is one part.
+
+    With ``days``, only the files in the dated folders of those days are taken, and no other day's folder is listed.
     """
     address = filesystem.qualified(spark, path)
     try:
         system, root = fs.FileSystem.from_uri(_as_uri(address).replace("s3a://", "s3://", 1))
         top = system.get_file_info(root)
     except (OSError, pa.ArrowException):
-        whole = _read_through_hadoop(spark, address, suffix)
+        whole = _read_through_hadoop(spark, address, suffix, days)
         return whole.withColumn("first_record", F.lit(0)) if cut else whole
     if top.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
-    files, wanted = _list_tree(spark, system, top, suffix), F.struct("path")
+    selection = Selection.at(root, top.is_file, suffix, days)
+    files, wanted = _list_tree(spark, system, top, selection), F.struct("path")
     if cut:
         files, wanted = cut(system, files), F.struct("path", "heading_size", "start", "size")
     weight = files.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
@@ -72,7 +78,7 @@ def read_files(spark: SparkSession, path: str, suffix: str = "", cut: Cutter | N
                     contents, size = [], 0
 
     return _spread(files, weight // _BYTES_PER_TASK).select(
-        _relative_path(root, top.is_file),
+        _relative_path(selection),
         _modified_at(),
         F.arrow_udf(read, "binary")(wanted).alias("content"),
         *(["first_record"] if cut else []),
@@ -92,9 +98,8 @@ def _read_part(
         return heading + file.read(size)
 
 
-def _relative_path(root: str, is_file: bool) -> Column:
-    base = root.rsplit("/", 2)[0] if is_file else root.rstrip("/")
-    return F.expr(f"substring(path, {len(base) + 2}) AS file_path")
+def _relative_path(selection: Selection) -> Column:
+    return F.expr(f"substring(path, {len(selection.base) + 2}) AS file_path")
 
 
 def _modified_at() -> Column:
@@ -106,49 +111,60 @@ def _spread(entries: DataFrame, tasks: int) -> DataFrame:
     return entries.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), *entries.columns)
 
 
-def _entries(found: list[fs.FileInfo], suffix: str) -> pa.RecordBatch:
+def _entries(found: list[fs.FileInfo], selection: Selection) -> pa.RecordBatch:
     wanted = [
         {"path": info.path, "is_folder": not info.is_file, "size": info.size, "modified": (info.mtime_ns or 0) // 1_000}
         for info in found
-        if info.type == fs.FileType.Directory or (info.is_file and info.path.endswith(suffix))
+        if info.type in (fs.FileType.Directory, fs.FileType.File) and selection.wants(info.path, not info.is_file)
     ]
     return pa.RecordBatch.from_pylist(wanted, _ENTRY)
 
 
-def _list_tree(spark: SparkSession, system: fs.FileSystem, top: fs.FileInfo, suffix: str) -> DataFrame:
+def _list_tree(spark: SparkSession, system: fs.FileSystem, top: fs.FileInfo, selection: Selection) -> DataFrame:
     """The entries of the files. The folders of each level are dealt out to tasks, which list the next level."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder in batch["path"].to_pylist():
-                yield _entries(system.get_file_info(fs.FileSelector(folder)), suffix)
+                yield _entries(system.get_file_info(fs.FileSelector(folder)), selection)
 
-    levels = [spark.createDataFrame(pa.Table.from_batches([_entries([top], suffix)]))]
+    levels = [spark.createDataFrame(pa.Table.from_batches([_entries([top], selection)]))]
     while count := (folders := levels[-1].where("is_folder")).count():
         dealt = _spread(folders, count // _FOLDERS_PER_TASK)
         levels.append(materialize(dealt.mapInArrow(list_folders, _ENTRY_COLUMNS)))
     return reduce(DataFrame.union, levels).where("NOT is_folder")
 
 
-def _read_through_hadoop(spark: SparkSession, address: str, suffix: str) -> DataFrame:
+def _read_through_hadoop(spark: SparkSession, address: str, suffix: str, days: Days | None) -> DataFrame:
     """What Spark's reader offers of a tree, made complete from a listing of it, which like Spark's is in one place.
 
     The reader enters a hidden folder if it is pointed at it, and an empty file needs no reading. That leaves the
     files with content and a hidden name. It is shown those under plain names, so all content is read by tasks.
     """
-    parts, roots, is_file = [], {address}, False
-    for files in batched(filesystem.walk(spark, address, suffix), _FILES_PER_BATCH):
+    selection = Selection.at(address, filesystem.is_file(spark, address), suffix, days)
+    parts, roots = [], set()
+    for files in batched(filesystem.walk(spark, address, selection.wants), _FILES_PER_BATCH):
         parts.append(pa.record_batch(list(map(list, zip(*files))), _FILE))
-        hidden = (_UP_TO_LAST_HIDDEN_FOLDER.match(file.path, len(address.rstrip("/"))) for file in files)
-        roots.update(match.string[: match.end()] for match in hidden if match)
-        is_file = files[0].path == address
-    listing = spark.createDataFrame(pa.Table.from_batches(parts) if parts else _FILE.empty_table())
+        roots.update(_root_for(file.path, address, selection) for file in files)
+    if not parts:
+        return spark.createDataFrame([], "file_path string, modified_at timestamp, content binary").limit(0)
+    listing = spark.createDataFrame(pa.Table.from_batches(parts))
     offered = _binary_files(spark, sorted(roots), {"pathGlobFilter": f"*{suffix}"})
     missed = materialize(listing.join(unbounded(offered), "path", "left_anti"))
     whole = offered.union(missed.where("size = 0").select("path", _modified_at(), F.lit(b"")))
     for hidden in batched(missed.where("size > 0").toLocalIterator(), _FILES_PER_BATCH):
         whole = whole.union(_under_plain_names(spark, (row.path for row in hidden)))
-    return whole.select(_relative_path(address, is_file), "modified_at", "content")
+    return whole.select(_relative_path(selection), "modified_at", "content")
+
+
+def _root_for(path: str, address: str, selection: Selection) -> str:
+    """Where to point Spark's reader, so that it passes no hidden folder on its way to a file and lists no other day."""
+    roots = [address]
+    if selection.days:
+        roots.append(selection.dated_folder(path)[0])
+    if hidden := _UP_TO_LAST_HIDDEN_FOLDER.match(path, len(address.rstrip("/"))):
+        roots.append(path[: hidden.end()])
+    return max(roots, key=len)
 
 
 def _under_plain_names(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -39,18 +39,30 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
-def walk(spark: SparkSession, path: str, suffix: str = "") -> Iterator[File]:
-    """Every file at or under a path whose name ends in ``suffix``. A folder that cannot be listed raises."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file rather than a folder. Raises ``FileNotFoundError`` if it names neither."""
     system, location = _open(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
+    return system.getFileStatus(location).isFile()
+
+
+def walk(spark: SparkSession, path: str, wants: Callable[[str, bool], bool]) -> Iterator[File]:
+    """The files at or under a path. A folder that cannot be listed raises.
+
+    ``wants`` gets each path and whether it is a folder, and says whether to take or enter it.
+    """
+    system, location = _open(spark, path)
 
     def list_folder(folder: object) -> tuple[list, list[File]]:
         folders, files = [], []
         for status in system.listStatus(folder):
-            if status.isDirectory():
-                folders.append(status.getPath())
-            elif (name := status.getPath().toString()).endswith(suffix):
+            entry, is_folder = status.getPath(), status.isDirectory()
+            if not wants(name := entry.toString(), is_folder):
+                continue
+            if is_folder:
+                folders.append(entry)
+            else:
                 files.append(File(name, status.getLen(), 1_000 * status.getModificationTime()))
         return folders, files
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from storyatlas import cli
+from storyatlas.plans.updates import LEDGER
 from storyatlas.sources.store import Store
 from storyatlas.streaming.articles import ENRICHED, LOCATED
 from tests.odd_rows import HEADING
@@ -37,6 +38,14 @@ def run(spark, command: str, paths: dict[str, str], *more: str) -> None:
     cli.main([command, *options, *more], spark)
 
 
+def test_a_back_fill_takes_the_archive_a_range_of_days_at_a_time(spark, paths):
+    store = Store(spark, paths["--output"])
+    run(spark, "enrich-new-files", paths, "--since", "2023-04-08")
+    assert rows_of(store.read(LEDGER), "file_path") == [(name,) for name in sorted(ARCHIVE)[1:]]
+    run(spark, "enrich-new-files", paths, "--until", "2023-04-11")
+    assert rows_of(store.read(LEDGER), "file_path", "located") == list(zip(sorted(ARCHIVE), [1, 0, 1]))
+
+
 def test_an_archive_folder_becomes_nested_json(spark, paths, tmp_path):
     run(spark, "enrich-archive", paths, "--recipe", "keywords")
     lines = [line for file in tmp_path.glob("output/*/records/*.json") for line in file.read_text().splitlines()]

@@ -17,7 +17,8 @@ from storyatlas.operators.scraped_csv import MessageLimits
 from storyatlas.plans import ingest
 from storyatlas.queries import ingest as queries
 from storyatlas.queries.inputs import Inputs
-from storyatlas.sources import archive, csv_parts, feed, tables
+from storyatlas.sources import archive, csv_parts, feed, filesystem, tables
+from storyatlas.sources.selection import Days, Selection
 from storyatlas.sources.store import CSV, JSON, Dataset, Store
 from tests.odd_rows import HEADING, NOON
 from tests.support import assert_same_table, exchanges_of, frame, rows_of, write_files
@@ -176,6 +177,37 @@ def test_a_single_file_is_read_with_the_date_of_its_folder(reach, tmp_path, name
     assert rows_of(single, "article_id", "publication_date") == [(f"2024-01-02/{name}#0", date(2024, 1, 2))]
 
 
+def test_a_range_of_days_gives_the_files_of_just_their_folders(reach, tmp_path):
+    spark, address = reach
+    taken = ["2023/2023-12-31/a.csv", "2024/2024-01-01/_b.csv", "2023/2024-01-02/wrong year.csv"]
+    taken += ["_old/2024-01-01/c.csv", "2024/2024-01-02/.retry/d.csv", "2024/2024-01-02/2020-05-05/e.csv"]
+    taken += ["2023-02-30/2024-01-01/f.csv"]
+    earlier, later = ["2023/2023-12-30/a.csv"], ["2024/2024-01-03/a.csv", "2024/2024-01-03/2024-01-01/b.csv"]
+    undated = ["a.csv", "2024/2024-01-01.csv", "2024/x2024-01-01/a.csv", "2024/2024-01-011/a.csv", "2023-02-30/a.csv"]
+    files = {name: f"{HEADING}0,{name},s,d,l,c,\n" for name in taken + earlier + later + undated}
+    write_files(tmp_path / "1999-09-09", files)
+
+    def read(days: Days, path: str = "") -> list[tuple]:
+        return rows_of(archive.read_archive(spark, f"{address}/1999-09-09/{path}", days), "file_path", "file_text")
+
+    turn_of_year = Days(date(2023, 12, 31), date(2024, 1, 2))
+    ranges = {Days(last=date(2023, 12, 30)): earlier, turn_of_year: taken, Days(date(2024, 1, 3)): later}
+    for days, names in ranges.items():
+        assert read(days) == [(name, files[name]) for name in sorted(names)]
+    assert read(turn_of_year, taken[0]) == [("2023-12-31/a.csv", files[taken[0]])]
+    assert read(turn_of_year, later[0]) == read(Days(date(2030, 1, 1))) == []
+
+
+def test_the_folders_of_other_days_are_never_listed(spark, tmp_path):
+    write_files(tmp_path, {f"2024/2024-01-{day:02d}/{name}.csv": HEADING for day in range(1, 21) for name in "ab"})
+    address, seen = filesystem.qualified(spark, str(tmp_path)), []
+    selection = Selection(address, ".csv", Days(date(2024, 1, 20)))
+    files = list(filesystem.walk(spark, address, lambda *entry: seen.append(entry) or selection.wants(*entry)))
+    assert len(files) == sum(not is_folder for _, is_folder in seen) == 2
+    with pytest.raises(ValueError, match="comes after"):
+        Days(date(2024, 1, 2), date(2024, 1, 1))
+
+
 def test_an_empty_tree_has_no_files_and_what_cannot_be_read_fails_the_job(reach, tmp_path):
     spark, address = reach
     assert archive.read_archive(spark, address).collect() == []
