@@ -67,8 +67,8 @@ def dedup_against(
     is_kept = F.expr("hash_high = kept_high AND hash_low = kept_low AND doc_id <=> keeper")
     repeats = materialize(lines.join(unbounded(keepers), is_kept, "left_anti"))
     index = index.tallied(repeats)
-    common = index.repeat_counts().where(F.col("repeats") + 1 >= rules.least_documents)
-    return _without(docs, with_group_figures(repeats, common, LINE, "repeats")), index
+    common = index.repeat_counts(index.tallies[-1]).where(F.col("repeats") + 1 >= rules.least_documents)
+    return _without(docs, with_group_figures(repeats, common, LINE, "sightings")), index
 
 
 def line_hashes(docs: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:

@@ -4,9 +4,13 @@ A run is a bucketed Parquet folder that is sorted by hash, and no hash is in two
 same buckets and merge-anti-joined to each run, which is read where it lies. What is left is new, and becomes a run
 of level 0. Every ``period`` batches those runs are merged into the one run of level 1, which in its turn overflows
 into the next level. So a batch meets a logarithmic number of runs, and a hash is rewritten as seldom.
+
+The lines that come again are counted in tallies, which are laid out and levelled alike. A hash may be in several of
+them, each with its count up to that time, so the greatest holds.
 """
 
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -21,7 +25,7 @@ from storyatlas.sources.filesystem import as_pattern
 LINE = ["hash_high", "hash_low"]
 
 _RUN_COLUMNS = "hash_high bigint, hash_low bigint, doc_id bigint"
-_TALLY_COLUMNS = "hash_high bigint, hash_low bigint, repeats bigint"
+_TALLY_COLUMNS = "hash_high bigint, hash_low bigint, repeats bigint, sightings bigint"
 
 
 class Run(NamedTuple):
@@ -40,7 +44,7 @@ class LineIndex:
         buckets: the files of each run.
         period: how many batches pass between compactions, and by how much each level outgrows the one before.
         runs: the runs in use, oldest first.
-        tally: the table of :meth:`repeat_counts`, once there is one.
+        tallies: the runs of :meth:`repeat_counts` in use, oldest first.
     """
 
     spark: SparkSession
@@ -48,7 +52,7 @@ class LineIndex:
     buckets: int
     period: int = 3
     runs: tuple[Run, ...] = ()
-    tally: str | None = None
+    tallies: tuple[Run, ...] = ()
 
     def __post_init__(self) -> None:
         if self.period < 2:
@@ -76,42 +80,65 @@ class LineIndex:
         return fresh
 
     def add(self, lines: DataFrame) -> "LineIndex":
-        """Compact if that is due, and write the :meth:`unseen` hashes of a batch as the last run."""
-        index, run = self.compacted(), Run(self._new_path("run"), 1)
+        """Compact the runs if that is due, and write the :meth:`unseen` hashes of a batch as the last one."""
+        index, run = replace(self, runs=self._compacted(self.runs, self.read)), Run(self._new_path(), 1)
         self._layout.write(index.unseen(lines), run.path)
         return replace(index, runs=(*index.runs, run))
 
-    def compacted(self) -> "LineIndex":
-        """Once level 0 is full, merge it with the run of each level that it overflows into."""
-        kept, merged = list(self.runs[: -self.period]), list(self.runs[-self.period :])
-        if sum(run.batches == 1 for run in merged) < self.period:
-            return self
-        while kept and self.level(kept[-1].batches) <= self.level(sum(run.batches for run in merged)):
-            merged.append(kept.pop())
-        whole = Run(self._new_path("run"), sum(run.batches for run in merged))
-        self._layout.write(self.read(*merged), whole.path)
-        return replace(self, runs=(*kept, whole))
+    def tallied(self, repeats: DataFrame) -> "LineIndex":
+        """Compact the tallies if that is due, and count these lines, which no document keeps, in a last one.
+
+        It holds just their hashes. The earlier counts come to them from where they lie, so what is shuffled and
+        written follows the size of the delivery and not that of the index.
+        """
+        tallies, tally = self._compacted(self.tallies, self.repeat_counts), Run(self._new_path(), 1)
+        by_document = repeats.groupBy(*LINE, "doc_id").count()
+        counts = by_document.groupBy(LINE).agg(F.count("*").alias("own"), F.sum("count").alias("sightings"))
+        counts = self._layout.deal(counts).withColumn("repeats", F.col("own"))
+        for run in tallies:
+            earlier = self._layout.read(self.spark, run.path, _TALLY_COLUMNS).selectExpr(*LINE, "repeats AS earlier")
+            counts = counts.join(unbounded(earlier), LINE, "left")
+            counts = counts.withColumn("repeats", F.expr("greatest(repeats, own + earlier)")).drop("earlier")
+        self._layout.write(counts.drop("own"), tally.path)
+        return replace(self, tallies=(*tallies, tally))
+
+    def repeat_counts(self, *tallies: Run) -> DataFrame:
+        """Each hash of these tallies, the documents that it ``repeats`` in, and its most ``sightings`` in one."""
+        counts = self.spark.read.schema(_TALLY_COLUMNS).parquet(*(as_pattern(run.path) for run in tallies))
+        if len(tallies) > 1:
+            return counts.groupBy(LINE).agg(*(F.max(name).alias(name) for name in ("repeats", "sightings")))
+        return counts
+
+    def with_buckets(self, buckets: int) -> "LineIndex":
+        """The same lines and counts in another number of buckets, as one run and one tally."""
+        index = replace(self, buckets=buckets)
+        runs, tallies = index._merged(self.runs, self.read), index._merged(self.tallies, self.repeat_counts)
+        return replace(index, runs=runs, tallies=tallies)
 
     def level(self, batches: int) -> int:
         """The level of a run of so many batches."""
         return 0 if batches < self.period else 1 + self.level(batches // self.period)
 
-    def tallied(self, repeats: DataFrame) -> "LineIndex":
-        """Add to :meth:`repeat_counts` the documents of these lines, none of which keeps its line."""
-        counts = repeats.select(*LINE, "doc_id").distinct().select(*LINE, F.lit(1).cast("bigint").alias("repeats"))
-        if self.tally:
-            counts = counts.union(self.repeat_counts())
-        path = self._new_path("tally")
-        counts.groupBy(LINE).agg(F.sum("repeats").alias("repeats")).write.parquet(path)
-        return replace(self, tally=path)
-
-    def repeat_counts(self) -> DataFrame:
-        """Each hash that has come again, and the number of documents that it ``repeats`` in."""
-        return self.spark.read.schema(_TALLY_COLUMNS).parquet(*([as_pattern(self.tally)] if self.tally else []))
+    def _compacted(self, runs: tuple[Run, ...], read: Callable[..., DataFrame]) -> tuple[Run, ...]:
+        """Once level 0 is full, merge it with the run of each level that it overflows into."""
+        kept, merged = list(runs[: -self.period]), list(runs[-self.period :])
+        if sum(run.batches == 1 for run in merged) < self.period:
+            return runs
+        while kept and self.level(kept[-1].batches) <= self.level(sum(run.batches for run in merged)):
+            merged.append(kept.pop())
+        return (*kept, *self._merged(merged, read))
+
+    def _merged(self, runs: Sequence[Run], read: Callable[..., DataFrame]) -> tuple[Run, ...]:
+        """Write these runs as one, if there are any."""
+        if not runs:
+            return ()
+        whole = Run(self._new_path(), sum(run.batches for run in runs))
+        self._layout.write(read(*runs), whole.path)
+        return (whole,)
 
     @property
     def _layout(self) -> Buckets:
         return Buckets(self.buckets, tuple(LINE))
 
-    def _new_path(self, kind: str) -> str:
-        return f"{self.folder}/{kind}-{uuid.uuid4().hex}"
+    def _new_path(self) -> str:
+        return f"{self.folder}/run-{uuid.uuid4().hex}"

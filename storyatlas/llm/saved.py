@@ -25,9 +25,8 @@ INDEX = Dataset("index", "points array<double>, shape array<int>, depth int, cel
 SEGMENTS = Dataset("segments", SEGMENT_COLUMNS, FileFormat("parquet", {"maxRecordsPerFile": "8"}))
 COLUMNS = Dataset("columns", "ddl string")
 FILES = Dataset("files", "position bigint, shard int, uri string, rows bigint")
-RUNS = Dataset(
-    "runs", "folder string, buckets int, period int, runs array<struct<path: string, batches: bigint>>, tally string"
-)
+_RUN_LIST = "array<struct<path: string, batches: bigint>>"
+RUNS = Dataset("runs", f"folder string, buckets int, period int, runs {_RUN_LIST}, tallies {_RUN_LIST}")
 
 
 def save_language_model(store: Store, model: LanguageModel) -> None:
@@ -90,14 +89,15 @@ def load_layout(store: Store) -> Layout:
 
 def save_line_index(store: Store, index: LineIndex) -> None:
     """Write the one row of ``runs``, which names the folders that are in use. The hashes stay where they are."""
-    values = index.folder, index.buckets, index.period, [run._asdict() for run in index.runs], index.tally
+    lists = ([run._asdict() for run in runs] for runs in (index.runs, index.tallies))
+    values = index.folder, index.buckets, index.period, *lists
     store.replace({RUNS: _frame(store, RUNS, *([value] for value in values))})
 
 
 def load_line_index(store: Store) -> LineIndex:
     """The index saved by :func:`save_line_index`."""
-    folder, buckets, period, runs, tally = _only_row(store, RUNS)
-    return LineIndex(store.spark, folder, buckets, period, tuple(Run(*run) for run in runs), tally)
+    folder, buckets, period, *lists = _only_row(store, RUNS)
+    return LineIndex(store.spark, folder, buckets, period, *(tuple(Run(*run) for run in runs) for runs in lists))
 
 
 def _frame(store: Store, dataset: Dataset, *columns: object) -> DataFrame:

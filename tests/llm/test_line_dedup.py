@@ -6,13 +6,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from storyatlas.execution import materialize
 from storyatlas.llm import queries, saved
 from storyatlas.llm.line_dedup import LineRules, dedup_against, dedup_lines
 from storyatlas.llm.line_index import LINE, LineIndex
 from storyatlas.sources.store import Store
 from tests.llm.brute_force import without_shared_lines
 from tests.llm.support import ODD_TEXTS, plan_of
-from tests.support import assert_same_table, data_folder, frame, rows_of
+from tests.support import assert_same_table, data_folder, frame, plans_run_by, rows_of
 
 DOCUMENTS = "doc_id bigint, text string"
 RESULT = ("doc_id", "text", "n_lines", "dropped_lines")
@@ -79,6 +80,26 @@ def test_runs_stay_sorted_disjoint_and_few(spark):
     assert spark.catalog.listTables() == []
 
 
+def test_a_tally_holds_only_its_own_lines_with_their_counts_so_far(spark):
+    index, wanted, shapes = replace(LineIndex.empty(spark), period=2), Counter(), []
+    for doc_id, numbers in enumerate([range(40), range(30, 50), range(5), range(35, 60), range(3, 38)]):
+        lines = hashes(spark, numbers, doc_id)
+        index = index.tallied(lines.union(lines))
+        wanted.update(numbers)
+        shapes.append([run.batches for run in index.tallies])
+        last = rows_of(index.repeat_counts(index.tallies[-1]), "hash_low", "repeats", "sightings")
+        assert last == [(number, wanted[number], 2) for number in numbers]
+    assert shapes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
+    assert dict(rows_of(index.repeat_counts(*index.tallies), "hash_low", "repeats")) == wanted
+
+    def exchanges(earlier: LineIndex) -> int:
+        stored = materialize(hashes(spark, range(9), 0))
+        plans = plans_run_by(spark, lambda: earlier.tallied(stored))
+        return sum(name == "Exchange" for plan in plans for name, _ in plan)
+
+    assert 0 < exchanges(index) == exchanges(LineIndex.empty(spark))
+
+
 def test_a_later_session_goes_on_from_a_saved_index(spark, tmp_path):
     saved.save_line_index(Store(spark, f"{tmp_path}/state"), LineIndex.empty(spark, f"{tmp_path}/it's runs"))
     kept = []
