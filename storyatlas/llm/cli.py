@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storyatlas.llm import bpe, fingerprints, jaccard_join, language, licenses, mixing, saved, sharding, token_counts
 from storyatlas.llm.line_dedup import BATCHES, LineRules, dedup_against
-from storyatlas.llm.line_index import LineIndex
+from storyatlas.llm.line_stream import LineCleaner, open_index
 from storyatlas.llm.main_text import extract_main_text
 from storyatlas.llm.periodic_runs import RunRules, find_runs
 from storyatlas.llm.permutation_index import PermutationIndex
@@ -42,6 +42,10 @@ class Job:
     def join_rules(self) -> jaccard_join.JoinRules:
         return jaccard_join.JoinRules(self.options.words, self.options.threshold)
 
+    @property
+    def line_rules(self) -> LineRules:
+        return LineRules(self.options.least_characters, self.options.least_documents)
+
     def store(self, path: str) -> Store:
         return Store(self.spark, path)
 
@@ -85,15 +89,20 @@ def drop_duplicates(job: Job) -> DataFrame:
 
 def dedup_lines(job: Job) -> None:
     """Drop the lines that many documents share, counting those of all earlier runs with the same index."""
-    options, state = job.options, job.store(f"{job.options.index}/state")
-    index = saved.load_line_index(state) if state.next_number() else LineIndex.empty(job.spark, f"{options.index}/runs")
-    rules = LineRules(options.least_characters, options.least_documents)
-    cleaned, index = dedup_against(index, job.table, rules, options.batches)
+    index, state = open_index(job.spark, job.options.index)
+    cleaned, index = dedup_against(index, job.table, job.line_rules, job.options.batches)
     # The index moves on last, so a run that fails can be repeated.
-    cleaned.write.parquet(options.output)
+    cleaned.write.parquet(job.options.output)
     saved.save_line_index(state, index)
 
 
+def stream_lines(job: Job) -> None:
+    """Drop shared lines from each file as it appears in the input folder. Run it again to resume."""
+    arriving = job.spark.readStream.schema(job.table.schema).option("maxBytesPerTrigger", job.options.batch_bytes)
+    cleaner = LineCleaner(job.spark, job.options.output, job.line_rules)
+    cleaner.follow(arriving.parquet(job.options.input), job.options.interval)
+
+
 def collapse_runs(job: Job) -> DataFrame:
     """List the stretches in which a text repeats itself, and cut each down to one period."""
     found = find_runs(job.table, RunRules(job.options.least_words, job.options.least_repeats))
@@ -160,6 +169,10 @@ _SIMILARITY = {
     "--words": {"type": int, "default": jaccard_join.DEFAULT_RULES.words, "help": "words of a shingle"},
     "--threshold": {"type": float, "default": jaccard_join.DEFAULT_RULES.threshold, "help": "least Jaccard similarity"},
 }
+_SHARED_LINES = {
+    "--least-characters": {"type": int, "default": LineRules.least_characters, "help": "shorter lines stay"},
+    "--least-documents": {"type": int, "default": LineRules.least_documents, "help": "rarer lines stay"},
+}
 
 # Each command with its own options.
 COMMANDS: dict[Callable[[Job], DataFrame | None], dict[str, dict]] = {
@@ -177,10 +190,14 @@ COMMANDS: dict[Callable[[Job], DataFrame | None], dict[str, dict]] = {
     drop_duplicates: _SIMILARITY,
     dedup_lines: {
         "--index": {"required": True, "help": "folder for the hashes of all lines seen, made by the first run"},
-        "--least-characters": {"type": int, "default": LineRules.least_characters, "help": "shorter lines stay"},
-        "--least-documents": {"type": int, "default": LineRules.least_documents, "help": "rarer lines stay"},
+        **_SHARED_LINES,
         "--batches": {"type": int, "default": BATCHES, "help": "in how many steps the table enters the index"},
     },
+    stream_lines: {
+        **_SHARED_LINES,
+        "--batch-bytes": {"type": int, "default": 2**40, "help": "how many bytes of files make a batch at most"},
+        "--interval": {"help": "keep running, with this pause between batches (default: catch up and stop)"},
+    },
     collapse_runs: {
         "--least-words": {"type": int, "default": RunRules.least_words, "help": "length of the shortest run"},
         "--least-repeats": {"type": int, "default": RunRules.least_repeats, "help": "periods that a run must hold"},

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from storyatlas.llm import cli, saved
+from storyatlas.llm.line_stream import LineCleaner
 from storyatlas.sources.store import Store
 from tests.support import rows_of
 
@@ -88,6 +89,14 @@ def test_a_second_delivery_loses_the_lines_of_the_first(run, tmp_path):
     assert column(run("dedup-lines", later, "second", *options), "text") == ["something new\n12345"]
 
 
+def test_a_resumed_stream_takes_only_the_new_files(spark, run, tmp_path):
+    (crawl := tmp_path / "crawl").mkdir()
+    for doc_id in range(2):
+        pq.write_table(pa.table({"doc_id": [doc_id], "text": [f"{TEXTS[0]}\nown"]}), crawl / f"{doc_id}.parquet")
+        output = run("stream-lines", str(crawl), "followed", "--least-documents", "2")
+    assert rows_of(LineCleaner(spark, output).cleaned(), "doc_id", "text") == [(0, f"{TEXTS[0]}\nown"), (1, "own")]
+
+
 def test_only_texts_with_runs_are_collapsed(run):
     docs = {"doc_id": [0, 1], "text": ["so\nit goes it goes it goes", "so\nit goes"]}
     assert column(run("collapse-runs", docs, "cut", "--least-words", "6"), "text") == ["so it goes", "so\nit goes"]
