@@ -18,6 +18,7 @@ from storyatlas.llm.main_text import extract_main_text
 from storyatlas.llm.periodic_runs import RunRules, find_runs
 from storyatlas.llm.permutation_index import PermutationIndex
 from storyatlas.llm.prefix_trie import PrefixTrie
+from storyatlas.llm.trie_restore import restore_turns
 from storyatlas.llm.vocabulary import Vocabulary
 from storyatlas.session import build_session
 from storyatlas.sources.store import Store
@@ -116,6 +117,11 @@ def share_prefixes(job: Job) -> None:
     trie.endings.write.parquet(f"{job.options.output}/endings")
 
 
+def restore_prefixes(job: Job) -> DataFrame:
+    """Write out in full again the conversations that share-prefixes has stored."""
+    return restore_turns(*(job.spark.read.parquet(f"{job.options.input}/{name}") for name in ("nodes", "endings")))
+
+
 def mix(job: Job) -> DataFrame:
     """Interleave the sources in their target proportions."""
     given = job.options.weights
@@ -203,6 +209,7 @@ COMMANDS: dict[Callable[[Job], DataFrame | None], dict[str, dict]] = {
         "--least-repeats": {"type": int, "default": RunRules.least_repeats, "help": "periods that a run must hold"},
     },
     share_prefixes: {},
+    restore_prefixes: {},
     mix: {
         "--weights": {
             "type": source_weight,

@@ -107,3 +107,5 @@ def test_a_shared_opening_is_written_once(run):
     output = run("share-prefixes", turns, "trie")
     assert column(f"{output}/nodes", "text", "depth") == [None, "hello", "again"]
     assert column(f"{output}/endings", "ends", "depth") == [[1], [2]]
+    restored = pq.read_table(run("restore-prefixes", output, "turns"))
+    assert restored.sort_by([("conv_id", "ascending"), ("turn", "ascending")]).to_pydict() == turns
