@@ -25,7 +25,7 @@ from storyatlas.session import build_session
 from storyatlas.sources import archive
 from storyatlas.sources.feed import Topic, open_topic
 from storyatlas.sources.selection import Days
-from storyatlas.sources.store import Dataset, Store
+from storyatlas.sources.store import Dataset, Gathering, Store
 from storyatlas.streaming import aggregates, articles
 from storyatlas.streaming.receiver import Receiver
 
@@ -68,6 +68,11 @@ _FEED = {
     **_OUTPUT,
     "--interval": {"help": "keep running, with this pause between batches (default: catch up and stop)"},
     "--redelivery-horizon": {"help": "how long to remember message ids, such as '7 days' (default: for ever)"},
+    "--gather-bytes": {
+        "type": int,
+        "default": Gathering.most_bytes,
+        "help": "how much of earlier batches may be rewritten as one folder; 0 keeps a folder for each batch",
+    },
 }
 
 
@@ -126,8 +131,8 @@ class Context:
 
     @cached_property
     def receiver(self) -> Receiver:
-        options = self.options
-        return Receiver(self.spark, self.topic, options.output, options.interval, options.redelivery_horizon)
+        options, gathering = self.options, Gathering(most_bytes=self.options.gather_bytes)
+        return Receiver(self.spark, self.topic, options.output, options.interval, options.redelivery_horizon, gathering)
 
 
 @dataclass(frozen=True)

@@ -253,7 +253,7 @@ class Store:
         current = _in_use(self._commits("*/*")) if reach < number and not self.has(number) else []
         while current and current[-1].number >= reach:
             size = filesystem.bytes_under(self.spark, f"{self.path}/{current[-1].folder}")
-            if total + size > gathering.most_bytes:
+            if total + size >= gathering.most_bytes:
                 break
             taken, total = [current.pop(), *taken], total + size
         return taken, total

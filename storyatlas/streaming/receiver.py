@@ -10,7 +10,7 @@ from storyatlas.execution import ADAPTIVE_SETTING, concurrently, materialize
 from storyatlas.operators import messages, scraped_csv
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.sources.feed import Topic
-from storyatlas.sources.store import Dataset, Store
+from storyatlas.sources.store import DEFAULT_GATHERING, Dataset, Gathering, Store
 
 QUARANTINE = Dataset(
     "rejected", "message_id bigint, sent_at timestamp, record_no int, reason string, rejected_text binary"
@@ -41,6 +41,7 @@ class Receiver:
             a job takes all the messages that are there and stops.
         redelivery_horizon: how long after its arrival a message can come again, such as
             ``"7 days"``. It bounds the ids that are remembered. Late messages count either way.
+        gathering: when the folders of appended batches are rewritten as one.
     """
 
     spark: SparkSession
@@ -48,6 +49,7 @@ class Receiver:
     output: str
     interval: str | None = None
     redelivery_horizon: str | None = None
+    gathering: Gathering = DEFAULT_GATHERING
 
     def store(self, name: str = "results") -> Store:
         """One of the stores under the output folder."""
@@ -101,7 +103,7 @@ class Receiver:
         if any(dataset.merge for dataset in results):
             self.store().merge(results, batch_id)
         else:
-            self.store().append(results, batch_id)
+            self.store().append(results, batch_id, self.gathering)
 
     def process_articles(self, compute: BatchFunction, spread: bool = True) -> Store:
         """Commit what ``compute`` makes of each batch of new articles, and quarantine what is unreadable.
@@ -113,8 +115,9 @@ class Receiver:
             parsed = messages.parse_messages(batch.where("is_new"))
             parsed = materialize_evenly(parsed, "message_id", "record_no") if spread else materialize(parsed)
             articles = scraped_csv.as_articles(scraped_csv.good_records(parsed), "message_id")
+            rejected = {QUARANTINE: scraped_csv.bad_records(parsed)}
             concurrently(
-                lambda: self.store("quarantine").append({QUARANTINE: scraped_csv.bad_records(parsed)}, batch_id),
+                lambda: self.store("quarantine").append(rejected, batch_id, self.gathering),
                 lambda: self.commit(compute(articles), batch_id),
             )
 

@@ -11,6 +11,7 @@ from storyatlas.plans import ingest
 from storyatlas.queries.feed import stream_topic_scoring
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources.feed import FolderTopic
+from storyatlas.sources.store import Gathering
 from storyatlas.streaming import aggregates, articles
 from storyatlas.streaming.receiver import QUARANTINE, Receiver
 from tests.support import assert_same_table, rows_of
@@ -68,6 +69,14 @@ def test_a_job_that_crashed_resumes_to_the_batch_result(spark, inputs, expected,
     assert_same_table(result.select(*wanted.column_names).toArrow(), wanted)
 
 
+@pytest.mark.parametrize("name", ["land_feed_articles", "stream_enrich"])
+def test_gathered_batches_give_the_batch_result_from_fewer_folders(spark, inputs, expected, deliver, tmp_path, name):
+    receiver = Receiver(spark, deliver(0, 1, 2), str(tmp_path / "output"), gathering=Gathering(every=3))
+    result, wanted = JOBS[name](receiver, inputs), expected.sql(f"SELECT * FROM {name}")
+    assert_same_table(result.select(*wanted.column_names).toArrow(), wanted)
+    assert [len(receiver.store(store).current_folders()) for store in ("results", "quarantine")] == [1, 1]
+
+
 def test_a_redelivery_horizon_drops_no_late_message_and_rejects_are_kept(spark, expected, deliver, tmp_path):
     receiver = Receiver(spark, deliver(0, 1, 2), str(tmp_path / "output"), redelivery_horizon="1 hour")
     assert_same_table(articles.land_articles(receiver).toArrow(), expected.sql("SELECT * FROM land_feed_articles"))
