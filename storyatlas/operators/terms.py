@@ -69,8 +69,8 @@ class Vocabulary:
         """At least the bytes that the terms take if each carries this many more."""
         return self.size + self.size // _ROW_BYTES * bytes_per_term
 
-    def with_idf(self, rows: DataFrame) -> DataFrame:
-        """Keep the ``article_id, term`` rows whose term is in the vocabulary, and add its ``idf``.
+    def with_idf(self, rows: DataFrame, partitioned_by: str = "article_id") -> DataFrame:
+        """Keep the rows whose ``term`` is in the vocabulary, and add its ``idf``. They stay partitioned as they were.
 
         A vocabulary that is too large to broadcast is split by frequency. At most ``n`` terms can
         each hold an ``n``-th of all uses, so those are broadcast; only the rows of the other, rare
@@ -83,7 +83,7 @@ class Vocabulary:
         room = max(limit // (_ROW_BYTES + _ORDINARY_TERM_BYTES), 1)
         is_common = F.expr(f"df > {self.uses // room} AND octet_length(term) <= {_ORDINARY_TERM_BYTES}")
         common = self.terms.where(is_common).select("term", "idf")
-        return split_join(rows, common, weights, ["term"], partitioned_by="article_id")
+        return split_join(rows, common, weights, ["term"], partitioned_by)
 
 
 @dataclass(frozen=True)
@@ -91,10 +91,14 @@ class Corpus:
     """Articles as ``article_id, terms`` bags, with the vocabulary that weighs them.
 
     The vocabulary may come from other articles. Terms that it lacks are ignored.
+
+    Terms are weighed in partitions by the column ``partitioned_by`` of the bags, which weights and keywords keep.
+    Bags that are stored so are weighed where they lie.
     """
 
     bags: DataFrame
     vocabulary: Vocabulary
+    partitioned_by: str = "article_id"
 
     @classmethod
     def fit(cls, articles: DataFrame, lexicon: Lexicon, max_df_percent: int = 90, min_df: int = 1) -> "Corpus":
@@ -114,24 +118,24 @@ class Corpus:
         The compact bags are shuffled, not their terms, and what follows reuses the partitioning.
         """
         counts = (
-            self.bags.repartition("article_id")
-            .selectExpr("article_id", "explode_outer(terms) AS term")
-            .groupBy("article_id", "term")
+            self.bags.repartition(self.partitioned_by)
+            .selectExpr(*self._key, "explode_outer(terms) AS term")
+            .groupBy(*self._key, "term")
             .agg(F.expr("count(*) AS tf"))
         )
-        return self.vocabulary.with_idf(counts).selectExpr("article_id", "term", "tf", "tf * idf AS raw_weight")
+        weighed = self.vocabulary.with_idf(counts, self.partitioned_by)
+        return weighed.selectExpr(*self._key, "term", "tf", "tf * idf AS raw_weight")
 
     def weights(self) -> DataFrame:
         """:meth:`raw_weights` with ``weight``, scaled so that an article's squared weights sum to 1."""
-        return self.raw_weights().selectExpr(
-            "*", "raw_weight / sqrt(sum(raw_weight * raw_weight) OVER (PARTITION BY article_id)) AS weight"
-        )
+        squares = f"sum(raw_weight * raw_weight) OVER (PARTITION BY {', '.join(self._key)})"
+        return self.raw_weights().selectExpr("*", f"raw_weight / sqrt({squares}) AS weight")
 
     def vectors(self) -> DataFrame:
         """One row for each article with terms: its sorted ``terms`` and their unit-length ``weights``."""
         return (
             self.raw_weights()
-            .groupBy("article_id")
+            .groupBy(self._key)
             .agg(F.expr("sort_array(collect_list(struct(term, raw_weight))) AS entries"))
             .selectExpr(
                 "article_id",
@@ -143,10 +147,12 @@ class Corpus:
 
     def keywords(self, count: int = 3) -> DataFrame:
         """``article_id, topics``: the heaviest terms of each article that has any, heaviest first."""
-        ranked = top_terms(self.raw_weights(), ["article_id"], count, "raw_weight DESC")
-        return ranked.groupBy("article_id").agg(
-            F.expr("sort_array(collect_list(struct(term_rank, term))).term AS topics")
-        )
+        ranked = top_terms(self.raw_weights(), self._key, count, "raw_weight DESC")
+        return ranked.groupBy(self._key).agg(F.expr("sort_array(collect_list(struct(term_rank, term))).term AS topics"))
+
+    @property
+    def _key(self) -> list[str]:
+        return list(dict.fromkeys(["article_id", self.partitioned_by]))
 
 
 def top_terms(rows: DataFrame, group: list[str], count: int, order: str = "weight DESC") -> DataFrame:

@@ -56,16 +56,19 @@ class CorpusTopics:
         """Replace ``detail`` with ``topics`` in articles that are partitioned by a layout.
 
         While the corpus is fitted, the articles wait in a table of that layout, of which fitting reads only the
-        terms. With a given vocabulary, as for the batches of a stream, they wait in a checkpoint, which Spark
-        clears away. Then they move a second time if their topics are too many to broadcast.
+        terms. Those are weighed in their buckets, without a shuffle. With a given vocabulary, as for the batches
+        of a stream, the articles wait in a checkpoint, which Spark clears away. Then they move a second time if
+        their topics are too many to broadcast.
         """
         read = with_terms(located, lexicon)
-        waiting = materialize(read) if self.vocabulary else layout.materialize(read)
-        bags = waiting.select("article_id", "terms")
-        topics = self.picker(Corpus(bags, self.vocabulary or Vocabulary.fit(bags))).select("article_id", "topics")
         if self.vocabulary:
+            waiting = materialize(read)
+            topics = self.picker(Corpus(waiting, self.vocabulary)).select("article_id", "topics")
             joined = waiting.join(broadcast_if_small(materialize(topics)), "article_id", "left")
         else:
+            waiting = layout.materialize(read)
+            picked = self.picker(Corpus(waiting, Vocabulary.fit(waiting), *layout.keys))
+            topics = picked.select(*(name for name in picked.columns if name in (*layout.keys, "article_id", "topics")))
             joined = _join_in_place(waiting, topics, layout, "left")
         return joined.withColumn("topics", F.expr("coalesce(topics, array())"))
 
@@ -112,8 +115,8 @@ PLACE_AND_TIME = Recipe(focus_time.by_position, topics=None)
 
 
 def _join_in_place(articles: DataFrame, findings: DataFrame, layout: Buckets, how: str = "inner") -> DataFrame:
-    """Join findings by ``article_id`` in the buckets of a layout. They learn their bucket from the keys alone."""
-    if layout.then_by:
+    """Join findings by ``article_id`` in the buckets of a layout. Those that lack their bucket learn it from keys."""
+    if not set(layout.keys) <= set(findings.columns):
         findings = articles.select(*layout.keys, "article_id").join(unbounded(findings), "article_id")
     return layout.join(articles, findings, how)
 

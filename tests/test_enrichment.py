@@ -63,6 +63,25 @@ def test_a_whole_job_scans_the_body_twice_and_shuffles_it_once(spark, folder, jo
         assert "focus_location#" in plan[at + below.index("SortMergeJoin") - 1][1]
 
 
+@pytest.mark.parametrize("job", [enrich.enrich_articles, enrich.enrich_to_table])
+def test_keywords_are_picked_where_their_articles_wait(spark, folder, job):
+    inputs = Inputs(spark, folder)
+    articles, gazetteer = inputs.articles, inputs.gazetteer
+    plans = plans_run_by(spark, lambda: job(articles, gazetteer, inputs.new_store(), enrich.KEYWORDS))
+    shuffled = " ".join(details for plan in plans for kind, details in plan if kind == "Exchange")
+    assert "detail#" in shuffled and not re.search(r"\b(terms|tf|raw_weight|topics)#", shuffled)
+
+
+def test_a_table_split_by_day_gets_the_same_keywords_from_a_vocabulary_too_large_to_broadcast(
+    spark, folder, expected, broadcast_limit
+):
+    inputs = Inputs(spark, folder)
+    articles, gazetteer = inputs.articles, inputs.gazetteer
+    broadcast_limit(20_000)
+    records = enrich.enrich_by_day(articles, gazetteer, articles_per_piece=3)
+    assert_same_table(records.toArrow(), expected.sql("SELECT * FROM enrich_with_keywords"))
+
+
 def test_an_archive_is_parsed_once_and_its_bodies_are_then_scanned_twice(spark, folder):
     inputs = Inputs(spark, folder)
     files, gazetteer = inputs.table("archive_files", tables.ARCHIVE_FILES), inputs.gazetteer
