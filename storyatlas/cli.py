@@ -110,12 +110,12 @@ class Context:
         return Days(since or date.min, until or date.max) if since or until else None
 
     @cached_property
-    def files(self) -> DataFrame:
-        return archive.read_archive(self.spark, self.options.archive, self.days)
+    def files(self) -> archive.ListedArchive:
+        return archive.ListedArchive.at(self.spark, self.options.archive, days=self.days)
 
     @cached_property
     def file_parts(self) -> DataFrame:
-        return archive.read_archive_in_parts(self.spark, self.options.archive, days=self.days)
+        return self.files.parts()
 
     @cached_property
     def articles(self) -> DataFrame:
@@ -155,6 +155,14 @@ def _relocate(c: Context) -> DataFrame:
     return job(c.articles, c.gazetteer, c.store)
 
 
+def _publish_archive(c: Context) -> DataFrame:
+    if c.options.part_bytes is None:
+        files = archive.read_archive(c.spark, c.options.archive, c.days)
+    else:
+        files = archive.read_archive_in_parts(c.spark, c.options.archive, c.options.part_bytes, c.days)
+    return ingest.publish_archive(files, c.topic)
+
+
 def _publish_rows(c: Context) -> DataFrame:
     given = {"records": c.options.rows_per_message, "bytes": c.options.bytes_per_message}
     given = {name: limit for name, limit in given.items() if limit is not None}
@@ -294,7 +302,13 @@ COMMANDS = {
         lambda c: classify.classify_categories(c.articles, c.lexicon, c.store),
     ),
     "publish-archive": Command(
-        "send each CSV file to the feed", {**_ARCHIVE, **_TOPIC}, lambda c: ingest.publish_archive(c.files, c.topic)
+        "send each CSV file to the feed",
+        {
+            **_ARCHIVE,
+            **_TOPIC,
+            "--part-bytes": {"type": int, "help": "cut files between records, into payloads of about so many bytes"},
+        },
+        _publish_archive,
     ),
     "publish-rows": Command(
         "send stored articles to the feed, one payload for each source file",

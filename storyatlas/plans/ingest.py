@@ -8,8 +8,8 @@ from storyatlas.operators import messages, scraped_csv
 from storyatlas.operators.scraped_csv import ARTICLE_COLUMNS, ARTICLE_FIELDS
 from storyatlas.operators.skew import with_group_figures
 from storyatlas.operators.validation import validate, with_publication_date
-from storyatlas.sources import file_tree
 from storyatlas.sources.feed import Topic
+from storyatlas.sources.file_tree import Tree
 from storyatlas.sources.selection import Days
 from storyatlas.sources.store import CSV, Dataset, Store
 
@@ -47,7 +47,7 @@ def write_manifest(folder: str, output: Store, days: Days | None = None) -> Data
     With ``days``, the manifest is that of those days' folders alone.
     """
     is_csv = F.col("file_path").endswith(scraped_csv.SUFFIX)
-    files = file_tree.read_files(output.spark, folder, days=days).select(
+    files = Tree.at(output.spark, folder, days=days).read().select(
         "file_path",
         F.length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
@@ -116,7 +116,7 @@ def archive_messages(archive: DataFrame) -> DataFrame:
 
 
 def publish_archive(archive: DataFrame, topic: Topic) -> DataFrame:
-    """Send each CSV file of the archive to the feed. Returns the messages."""
+    """Send each CSV file of the archive, or each part if it was read in parts, to the feed. Returns the messages."""
     sent = archive_messages(archive)
     topic.publish(sent)
     return sent

@@ -11,8 +11,12 @@ from storyatlas.execution import broadcast_if_small, materialize, unbounded
 from storyatlas.operators import focus_time, places, scraped_csv
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.skew import materialize_evenly
+from storyatlas.sources.archive import ListedArchive
 from storyatlas.sources.store import Dataset, Store
 
+# A table with a row for each whole file, or a folder tree whose files may have any size.
+Archive = DataFrame | ListedArchive
+
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     """The last seen version of each link; on a tie a scanned one, then that with the greatest id."""
@@ -57,19 +61,21 @@ def with_place_and_time(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return placed.withColumn("focus_time", F.expr("nvl2(focus_location, focus_time, NULL)"))
 
 
-def _archive_articles(files: DataFrame) -> DataFrame:
-    records = scraped_csv.good_records(scraped_csv.parse_archive(files))
-    return scraped_csv.as_articles(materialize_evenly(records, "file_path", "record_no"), "file_path")
-
+def _unseen_files(archive: Archive, seen: DataFrame) -> DataFrame:
+    """The keys of the CSV files that are not among the ``seen`` keys. The comparison reads no file's text."""
+    files = archive.listing() if isinstance(archive, ListedArchive) else scraped_csv.csv_files(archive)
+    key = F.struct(*seen.columns).alias("key")
+    return materialize(files.select(key).join(unbounded(seen.select(key)), "key", "left_anti").select("key.*"))
 
-def _unseen_files(archive: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keys of the CSV files that are not among the ``seen`` keys, and those files.
 
-    The comparison reads no file's text, and a small number of new files is picked out without a shuffle.
-    """
-    files, key = scraped_csv.csv_files(archive), F.struct(*seen.columns).alias("key")
-    unseen = materialize(files.select(key).join(unbounded(seen.select(key)), "key", "left_anti").select("key.*"))
-    return unseen, files.join(broadcast_if_small(unseen), "file_path", "left_semi")
+def _archive_articles(archive: Archive, chosen: DataFrame) -> DataFrame:
+    """The articles of some files. A small number of them is picked out of a table without a shuffle."""
+    if isinstance(archive, ListedArchive):
+        files = archive.parts(chosen)
+    else:
+        files = archive.join(broadcast_if_small(chosen), "file_path", "left_semi")
+    records = scraped_csv.good_records(scraped_csv.parse_archive(files))
+    return scraped_csv.as_articles(materialize_evenly(records, "file_path", "record_no"), "file_path")
 
 
 def _merge_versions(store: Store, versions: DataFrame, files: DataFrame) -> None:
@@ -87,22 +93,23 @@ def build_link_store(stored: DataFrame, gazetteer: Gazetteer, store: Store) -> D
     return store.read(LATEST)
 
 
-def merge_archive(archive: DataFrame, gazetteer: Gazetteer, store: Store) -> DataFrame:
+def merge_archive(archive: Archive, gazetteer: Gazetteer, store: Store) -> DataFrame:
     """Upsert the archive's articles by link. A file counts once, unless it has been written anew since."""
-    unseen, files = _unseen_files(archive, store.read(MERGED_FILES))
+    unseen = _unseen_files(archive, store.read(MERGED_FILES))
     if not unseen.isEmpty():
-        versions = with_place_and_time(_archive_articles(files), gazetteer).selectExpr(
+        versions = with_place_and_time(_archive_articles(archive, unseen), gazetteer).selectExpr(
             "* EXCEPT (article_id)", "'archive' AS origin", "modified_at AS seen_at", "bigint(NULL) AS article_id"
         )
         _merge_versions(store, versions, unseen)
     return store.read(LATEST)
 
 
-def enrich_new_files(archive: DataFrame, gazetteer: Gazetteer, store: Store) -> DataFrame:
+def enrich_new_files(archive: Archive, gazetteer: Gazetteer, store: Store) -> DataFrame:
     """Append the located articles of files that the ``ledger`` lacks to ``enriched``. Returns the ledger."""
-    unseen, files = _unseen_files(archive, store.read(LEDGER).select("file_path"))
+    unseen = _unseen_files(archive, store.read(LEDGER).select("file_path"))
     if not unseen.isEmpty():
-        articles = materialize(with_place_and_time(_archive_articles(files), gazetteer).select(*ENRICHED.columns))
+        placed = with_place_and_time(_archive_articles(archive, unseen), gazetteer)
+        articles = materialize(placed.select(*ENRICHED.columns))
         figures = articles.groupBy("file_path").agg(
             F.expr("count(*) AS articles"),
             F.expr("count(focus_location) AS located"),

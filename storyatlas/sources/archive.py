@@ -1,7 +1,7 @@
 """The scraper's folder tree, and the other inputs that jobs accept as files."""
 
 import re
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,42 @@ from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.operators.lexicon import Lexicon, load_lexicon
 from storyatlas.operators.skew import materialize_evenly
 from storyatlas.operators.validation import with_publication_date
-from storyatlas.sources import csv_parts, file_tree, tables
+from storyatlas.sources import tables
+from storyatlas.sources.csv_parts import Cut
+from storyatlas.sources.file_tree import Tree
 from storyatlas.sources.selection import Days
 
 PART_BYTES = 16 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class ListedArchive:
+    """The CSV files under a folder, for jobs that open only some. One over ``part_bytes`` is read in parts."""
+
+    tree: Tree
+    part_bytes: int = PART_BYTES
+
+    def __post_init__(self) -> None:
+        if self.part_bytes < 1:
+            raise ValueError("A part needs at least one byte.")
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, path: str, part_bytes: int = PART_BYTES, days: Days | None = None
+    ) -> "ListedArchive":
+        """List the files that :func:`read_archive` would read."""
+        return cls(Tree.at(spark, path, scraped_csv.SUFFIX, days), part_bytes)
+
+    def listing(self) -> DataFrame:
+        """The ``file_path, modified_at`` of every file."""
+        return self.tree.listing()
+
+    def parts(self, chosen: DataFrame | None = None) -> DataFrame:
+        """The rows of :func:`read_archive_in_parts`, for all files or those with a chosen ``file_path``."""
+        tree = self.tree if chosen is None else self.tree.only(chosen)
+        return _as_text(tree.read(Cut(self.part_bytes, scraped_csv.NEEDED_HEADINGS)))
+
+
 def read_archive(spark: SparkSession, path: str, days: Days | None = None) -> DataFrame:
     """One row for each CSV file under a folder: ``file_path`` relative to it, ``modified_at`` and ``file_text``.
 
@@ -24,7 +54,7 @@ def read_archive(spark: SparkSession, path: str, days: Days | None = None) -> Da
     whose ``file_path`` then starts with the folder it is in. With ``days``, only the folders of those days are
     listed and read, and files outside any dated folder are left out.
     """
-    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX, days=days))
+    return _as_text(Tree.at(spark, path, scraped_csv.SUFFIX, days).read())
 
 
 def read_archive_in_parts(
@@ -34,8 +64,7 @@ def read_archive_in_parts(
 
     ``scraped_csv.parse_archive`` gives the same records from either, and this way a file may have any size.
     """
-    cut = partial(csv_parts.cut_files, part_bytes=part_bytes, needed=scraped_csv.NEEDED_HEADINGS)
-    return _as_text(file_tree.read_files(spark, path, scraped_csv.SUFFIX, cut, days))
+    return ListedArchive.at(spark, path, part_bytes, days).parts()
 
 
 def _as_text(files: DataFrame) -> DataFrame:

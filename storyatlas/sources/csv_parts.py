@@ -3,27 +3,46 @@
 Fields span lines, so a reader that starts in the middle of a file cannot tell whether it is inside quotes, and Spark
 reads such a file in one task. Here each stretch of a file is scanned for both cases (Ge et al., "Speculative
 distributed CSV data parsing for big data analytics", 2019). Chaining those few figures tells which case holds for
-each stretch, where its first record starts and what number that has. No text is shuffled.
+each stretch, where its first record starts and what number that has.
+
+Where tasks can seek in a file, no text is shuffled. Elsewhere the stretches come from Spark's line reader.
 """
 
+import bisect
 import codecs
 import csv
 import io
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from storyatlas.execution import materialize, ship_with_tasks
+from storyatlas.execution import broadcast_if_small, materialize, materialize_columns, ship_with_tasks, unbounded
 
 ship_with_tasks(__name__)
 
 _CASES = "array<struct<ends_quoted: boolean, records: bigint, first_starts: array<bigint>>>"
 _PARTS = "array<struct<heading_size: bigint, start: bigint, size: bigint, first_record: bigint>>"
+_STRETCH = f"path string, split bigint, number bigint, length bigint, cases {_CASES}, opening binary, content binary"
+_PIECES = "array<struct<split: bigint, number: bigint, before: binary, start: int, length: int, first_record: bigint>>"
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+_OPENING_BYTES = 64 * 1024
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
+
+class Cut(NamedTuple):
+    """Files are cut into whole records of about ``part_bytes``, if their heading has the ``needed`` names."""
+
+    part_bytes: int
+    needed: frozenset[str]
 
 
 def cut_files(system: fs.FileSystem, files: DataFrame, part_bytes: int, needed: frozenset[str]) -> DataFrame:
@@ -53,7 +72,7 @@ def cut_files(system: fs.FileSystem, files: DataFrame, part_bytes: int, needed:
         return pa.array(found)
 
     scanned = (
-        stretches.repartition(count, "path", "start")
+        _deal(stretches, count * part_bytes, "path", "start")
         .withColumn("cases", F.arrow_udf(scan, _CASES)("path", "start"))
         .groupBy(files.columns)
         .agg(F.sort_array(F.collect_list(F.struct("start", "cases")))["cases"].alias("scans"))
@@ -62,12 +81,96 @@ def cut_files(system: fs.FileSystem, files: DataFrame, part_bytes: int, needed:
     return whole.unionByName(materialize(scanned.select(*files.drop("size").columns, parts)))
 
 
-def scan_stretch(file: io.BufferedIOBase, start: int, stop: int) -> list[dict]:
-    """What the lines that start in a range of bytes hold, if they begin outside quotes and if inside.
+def cut_lines(lines: DataFrame, files: DataFrame, part_bytes: int, needed: frozenset[str]) -> DataFrame:
+    """Replace the ``size`` of each ``path`` with a row of ``first_record, content`` for each part, heading included.
 
-    An even run of quotes changes nothing. An odd one ends a quoted field, or else opens one if it starts a field.
-    So an odd run at the start of a field flips the state, and any other leaves it unquoted.
+    ``lines`` are the ``path, split, value`` of the files, straight from Spark's text reader. Another scan might be
+    split elsewhere, so they are read once and wait in a table while their stretches are chained. A record may
+    cross any split, and one shuffle brings each part together. A file that changes its size meanwhile fails the job.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (path, split), chunks in itertools.groupby(_chunks(batches), lambda chunk: chunk[:2]):
+            for number, content in enumerate(_stretches((chunk[2] for chunk in chunks), part_bytes)):
+                opening = b"" if split or number else content[:_OPENING_BYTES]
+                values = path, split, number, len(content), _scan_lines(content, 0), opening, content
+                yield pa.record_batch([[value] for value in values], schema)
+
+    def chain(paths: pa.Array, sizes: pa.Array, scans: pa.Array) -> pa.Array:
+        each_file = zip(paths.to_pylist(), sizes.to_pylist(), scans.to_pylist())
+        return pa.array([list(_pieces(*file, needed)) for file in each_file])
+
+    schema, kept = to_arrow_schema(StructType.fromDDL(_STRETCH)), files.drop("size").columns
+    ended = lines.selectExpr("path", "split", "concat(binary(value), X'0A') AS line")
+    stretches = materialize_columns(ended.mapInArrow(scan, _STRETCH))
+    figures = F.struct(stretches.drop("path", "content").columns)
+    scanned = stretches.groupBy("path").agg(F.sort_array(F.collect_list(figures)).alias("scans"))
+    chained = F.inline(F.arrow_udf(chain, _PIECES)("path", "size", F.coalesce("scans", F.array())))
+    pieces = materialize(files.join(unbounded(scanned), "path", "left").select(*kept, chained))
+    piece = "struct(split, number, string(concat(before, substring(content, start + 1, length))) AS bytes) AS piece"
+    placed = stretches.drop("length").join(broadcast_if_small(pieces), ["path", "split", "number"])
+    total_bytes = files.agg(F.sum("size")).first()[0]
+    return (
+        _deal(placed.selectExpr(*kept, "first_record", piece), total_bytes, "path", "first_record")
+        .groupBy(*kept, "first_record")
+        .agg(F.expr("binary(array_join(sort_array(collect_list(piece)).bytes, '')) AS content"))
+    )
+
+
+def _deal(rows: DataFrame, total_bytes: int, *keys: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(total_bytes // _BYTES_PER_TASK, cores), *keys)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """The lines that each batch has of each split, end to end."""
+    for paths, splits, lines in (batch.columns for batch in batches if len(batch)):
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(splits[1:], splits[:-1]))
+        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(lines)]
+        for at, chunk in zip(bounds, pc.binary_join(pa.ListArray.from_arrays(bounds, lines), b"").to_pylist()):
+            yield paths[at].as_py(), splits[at].as_py(), chunk
+
+
+def _stretches(chunks: Iterator[bytes], part_bytes: int) -> Iterator[bytes]:
+    """Regroup whole lines, so that each stretch but the last ends with the line that brings it to ``part_bytes``."""
+    waiting = bytearray()
+    for chunk in chunks:
+        waiting += chunk
+        while end := waiting.find(b"\n", part_bytes - 1) + 1:
+            yield bytes(waiting[:end])
+            del waiting[:end]
+    if waiting:
+        yield bytes(waiting)
+
+
+def _pieces(path: str, size: int, stretches: list[dict], needed: frozenset[str]) -> Iterator[dict]:
+    """The ranges of a file's stretches that make up each part, and what goes ``before`` each.
+
+    The line reader drops a byte order mark, and does not tell whether the last line was ended. The size tells both.
     """
+    unexplained = size - sum(stretch["length"] for stretch in stretches)
+    if not stretches or unexplained not in (-1, 0, 2, 3):
+        raise OSError(f"{path} has changed since it was listed.")
+    mark = codecs.BOM_UTF8 if unexplained > 0 else b""
+    opening = mark + stretches[0]["opening"]
+    offsets = list(itertools.accumulate((stretch["length"] for stretch in stretches), initial=len(mark)))
+    scans = [
+        [case | {"first_starts": [offset + start for start in case["first_starts"]]} for case in stretch["cases"]]
+        for stretch, offset in zip(stretches, offsets)
+    ]
+    for part in chain_stretches(io.BytesIO(opening), size, scans, needed):
+        at, stop = max(part["start"], len(mark)), part["start"] + part["size"]
+        before = opening[: part["heading_size"]] or mark
+        while at < stop:
+            own = bisect.bisect(offsets, at) - 1
+            end = min(stop, offsets[own + 1])
+            place = {"split": stretches[own]["split"], "number": stretches[own]["number"], "before": before}
+            yield place | {"start": at - offsets[own], "length": end - at, "first_record": part["first_record"]}
+            at, before = end, b""
+
+
+def scan_stretch(file: io.BufferedIOBase, start: int, stop: int) -> list[dict]:
+    """What the lines that start in a range of bytes hold, if they begin outside quotes and if inside."""
     if start:
         file.seek(start - 1)
         file.readline(stop - start + 1)
@@ -76,6 +179,15 @@ def scan_stretch(file: io.BufferedIOBase, start: int, stop: int) -> list[dict]:
     offset, content = file.tell(), file.read(max(stop - file.tell(), 0))
     if (content or not start) and not content.endswith(b"\n"):
         content += file.readline()
+    return _scan_lines(content, offset)
+
+
+def _scan_lines(content: bytes, offset: int) -> list[dict]:
+    """Both cases for whole lines that start at an offset.
+
+    An even run of quotes changes nothing. An odd one ends a quoted field, or else opens one if it starts a field.
+    So an odd run at the start of a field flips the state, and any other leaves it unquoted.
+    """
     data = np.frombuffer(b"\n" + content + b"\0", np.uint8)
     lines = np.flatnonzero(data[:-2] == _LF) + 1
     lines = lines[(data[lines] != _LF) & ((data[lines] != _CR) | (data[lines + 1] != _LF))]
@@ -98,7 +210,7 @@ def chain_stretches(file: io.IOBase, size: int, scans: list[list[dict]], needed:
         if case["records"] and number > 0:
             cuts.append((case["first_starts"][0], number))
         quoted, number, openings = case["ends_quoted"], number + case["records"], (openings + case["first_starts"])[:2]
-    if len(cuts) > 1 and not needed <= _names(file.read(openings[1])):
+    if len(cuts) > 1 and not (len(heading := file.read(openings[1])) == openings[1] and needed <= _names(heading)):
         del cuts[1:]
     for (start, number), stop in zip(cuts, [*(start for start, _ in cuts[1:]), size]):
         yield {"heading_size": start and openings[1], "start": start, "size": stop - start, "first_record": number}

@@ -8,7 +8,8 @@ has left out. Either way the rows are the same, and a file that cannot be listed
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 from urllib.parse import quote
@@ -18,8 +19,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, ship_with_tasks, unbounded
-from storyatlas.sources import filesystem
+from storyatlas.execution import broadcast_if_small, materialize, ship_with_tasks, unbounded
+from storyatlas.sources import csv_parts, filesystem
+from storyatlas.sources.csv_parts import Cut
 from storyatlas.sources.selection import Days, Selection
 
 ship_with_tasks(__name__)
@@ -35,54 +37,121 @@ _BYTES_PER_BATCH = 16 * 1024 * 1024
 _OPEN_COST = 16 * 1024
 _UP_TO_LAST_HIDDEN_FOLDER = re.compile(r".*/[_.][^/]*(?=/)", re.DOTALL)
 
-Cutter = Callable[[fs.FileSystem, DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Tree:
+    """The files under a folder, listed once, so that a job can choose among them before any is opened.
 
-def read_files(
-    spark: SparkSession, path: str, suffix: str = "", cut: Cutter | None = None, days: Days | None = None
-) -> DataFrame:
-    """``file_path, modified_at, content`` for every file under a folder whose name ends in ``suffix``.
-
-    ``file_path`` is relative to the folder; for a path that names one file, it is that file and its parent.
-    ``modified_at`` is given to the millisecond. Content is read only where it is used. A path that does not
-    exist raises ``FileNotFoundError``.
-
-    With ``cut``, as from :mod:`storyatlas.sources.csv_parts`, a row is a part of a file and has its ``first_record``.
-    Spark's reader cannot start within a file, so where it stands in, every file is one part.
-
-    With ``days``, only the files in the dated folders of those days are taken, and no other day's folder is listed.
+    Attributes:
+        entries: the ``path, size, modified`` of each file.
+        system: Arrow's file system, or ``None`` where only Hadoop has one.
+        roots: the folders that Spark's reader is pointed at in that case.
+        narrowed: whether those hold more files than the entries.
     """
-    address = filesystem.qualified(spark, path)
-    try:
-        system, root = fs.FileSystem.from_uri(_as_uri(address).replace("s3a://", "s3://", 1))
-        top = system.get_file_info(root)
-    except (OSError, pa.ArrowException):
-        whole = _read_through_hadoop(spark, address, suffix, days)
-        return whole.withColumn("first_record", F.lit(0)) if cut else whole
-    if top.type == fs.FileType.NotFound:
-        raise FileNotFoundError(path)
-    selection = Selection.at(root, top.is_file, suffix, days)
-    files, wanted = _list_tree(spark, system, top, selection), F.struct("path")
-    if cut:
-        files, wanted = cut(system, files), F.struct("path", "heading_size", "start", "size")
-    weight = files.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
-
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for parts in batches:
-            contents, size = [], 0
-            for number, part in enumerate(parts.to_pylist(), 1):
-                contents.append(_read_part(system, **part))
-                size += len(contents[-1])
-                if size >= _BYTES_PER_BATCH or number == len(parts):
-                    yield pa.array(contents, pa.binary())
-                    contents, size = [], 0
-
-    return _spread(files, weight // _BYTES_PER_TASK).select(
-        _relative_path(selection),
-        _modified_at(),
-        F.arrow_udf(read, "binary")(wanted).alias("content"),
-        *(["first_record"] if cut else []),
-    )
+
+    entries: DataFrame
+    selection: Selection
+    system: fs.FileSystem | None = None
+    roots: frozenset[str] = frozenset()
+    narrowed: bool = False
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, suffix: str = "", days: Days | None = None) -> "Tree":
+        """List the files whose names end in ``suffix``. A path that does not exist raises ``FileNotFoundError``.
+
+        With ``days``, only the dated folders of those days count, and no other day's folder is listed.
+        """
+        address = filesystem.qualified(spark, path)
+        try:
+            system, root = fs.FileSystem.from_uri(_as_uri(address).replace("s3a://", "s3://", 1))
+            top = system.get_file_info(root)
+        except (OSError, pa.ArrowException):
+            selection = Selection.at(address, filesystem.is_file(spark, address), suffix, days)
+            entries, roots = _list_through_hadoop(spark, address, selection)
+            return cls(entries, selection, roots=roots)
+        if top.type == fs.FileType.NotFound:
+            raise FileNotFoundError(path)
+        selection = Selection.at(root, top.is_file, suffix, days)
+        return cls(_list_tree(spark, system, top, selection), selection, system)
+
+    def listing(self) -> DataFrame:
+        """``file_path, modified_at`` for every file, the time to the millisecond.
+
+        ``file_path`` is relative to the folder; for a path that names one file, it is that file and its parent.
+        """
+        return self.entries.select(_relative_path(self.selection), _modified_at())
+
+    def only(self, chosen: DataFrame) -> "Tree":
+        """The files with one of these ``file_path``. No other is opened, or by Spark's reader none but neighbours."""
+        named = self.entries.select("*", _relative_path(self.selection))
+        entries = materialize(named.join(unbounded(chosen), "file_path", "left_semi").drop("file_path"))
+        if self.system:
+            return replace(self, entries=entries)
+        folders = entries.select(F.regexp_replace("path", r"/[^/]*\z", "/")).distinct()
+        roots = frozenset(folder for (folder,) in folders.toLocalIterator())
+        return replace(self, entries=entries, roots=roots, narrowed=True)
+
+    def read(self, cut: Cut | None = None) -> DataFrame:
+        """The :meth:`listing` with each file's ``content``, which is read only where it is used.
+
+        With ``cut``, a row is a part of a file and has its ``first_record``. Large files are then scanned at once.
+        """
+        files = self._read_by_tasks(cut) if self.system else self._read_by_spark(cut)
+        return files.select(_relative_path(self.selection), "modified_at", "content", *["first_record"] * bool(cut))
+
+    def _read_by_tasks(self, cut: Cut | None) -> DataFrame:
+        system, files, wanted = self.system, self.entries, F.struct("path")
+        if cut:
+            files, wanted = csv_parts.cut_files(system, files, *cut), F.struct("path", "heading_size", "start", "size")
+        weight = files.agg(F.sum(F.col("size") + _OPEN_COST)).first()[0] or 0
+
+        def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for parts in batches:
+                contents, size = [], 0
+                for number, part in enumerate(parts.to_pylist(), 1):
+                    contents.append(_read_part(system, **part))
+                    size += len(contents[-1])
+                    if size >= _BYTES_PER_BATCH or number == len(parts):
+                        yield pa.array(contents, pa.binary())
+                        contents, size = [], 0
+
+        content = F.arrow_udf(read, "binary")(wanted).alias("content")
+        return _spread(files, weight // _BYTES_PER_TASK).select("*", _modified_at(), content)
+
+    def _read_by_spark(self, cut: Cut | None) -> DataFrame:
+        """Spark can start within a file only to read lines, so the parts of a large one are made from those."""
+        if not cut:
+            return self._whole_files(F.lit(True))
+        spark, is_small = self.entries.sparkSession, F.col("size") <= cut.part_bytes
+        files, large = self._whole_files(is_small).withColumn("first_record", F.lit(0)), self.entries.where(~is_small)
+        lines = [
+            _load(spark, "text", paths, {"lineSep": "\n", **links}).select(
+                _mounted_path("_metadata.file_name"), F.col("_metadata.file_block_start").alias("split"), "value"
+            )
+            for paths, links in _under_plain_names(large)
+        ]
+        if lines:
+            parts = csv_parts.cut_lines(reduce(DataFrame.union, lines), large, *cut)
+            files = files.union(parts.select("path", _modified_at(), "content", "first_record"))
+        return files
+
+    def _whole_files(self, fits: Column) -> DataFrame:
+        """What Spark's reader offers of the files whose ``size`` fits, made complete from the listing.
+
+        The reader enters a hidden folder if it is pointed at it, and an empty file needs no reading. That leaves the
+        files with content and a hidden name. It is shown those under plain names, so all content is read by tasks.
+        """
+        spark, wanted = self.entries.sparkSession, self.entries.where(fits)
+        if not self.roots:
+            return wanted.select("path", _modified_at(), F.lit(b"").alias("content"))
+        offered = _binary_files(spark, sorted(self.roots), {"pathGlobFilter": f"*{self.selection.suffix}"}).where(fits)
+        missed = materialize(wanted.join(unbounded(offered), "path", "left_anti"))
+        if self.narrowed:
+            offered = offered.join(broadcast_if_small(wanted.select("path")), "path", "left_semi")
+        whole = offered.union(missed.where("size = 0").select("path", "size", _modified_at(), F.lit(b"")))
+        for paths, links in _under_plain_names(missed.where("size > 0")):
+            whole = whole.union(_binary_files(spark, paths, links).withColumn("path", _mounted_path("path")))
+        return whole.drop("size")
 
 
 def _as_uri(path: str) -> str:
@@ -135,26 +204,13 @@ def _list_tree(spark: SparkSession, system: fs.FileSystem, top: fs.FileInfo, sel
     return reduce(DataFrame.union, levels).where("NOT is_folder")
 
 
-def _read_through_hadoop(spark: SparkSession, address: str, suffix: str, days: Days | None) -> DataFrame:
-    """What Spark's reader offers of a tree, made complete from a listing of it, which like Spark's is in one place.
-
-    The reader enters a hidden folder if it is pointed at it, and an empty file needs no reading. That leaves the
-    files with content and a hidden name. It is shown those under plain names, so all content is read by tasks.
-    """
-    selection = Selection.at(address, filesystem.is_file(spark, address), suffix, days)
+def _list_through_hadoop(spark: SparkSession, address: str, selection: Selection) -> tuple[DataFrame, frozenset[str]]:
+    """The entries of the files and the roots to read them from. Like Spark's own listing, this is in one place."""
     parts, roots = [], set()
     for files in batched(filesystem.walk(spark, address, selection.wants), _FILES_PER_BATCH):
         parts.append(pa.record_batch(list(map(list, zip(*files))), _FILE))
         roots.update(_root_for(file.path, address, selection) for file in files)
-    if not parts:
-        return spark.createDataFrame([], "file_path string, modified_at timestamp, content binary").limit(0)
-    listing = spark.createDataFrame(pa.Table.from_batches(parts))
-    offered = _binary_files(spark, sorted(roots), {"pathGlobFilter": f"*{suffix}"})
-    missed = materialize(listing.join(unbounded(offered), "path", "left_anti"))
-    whole = offered.union(missed.where("size = 0").select("path", _modified_at(), F.lit(b"")))
-    for hidden in batched(missed.where("size > 0").toLocalIterator(), _FILES_PER_BATCH):
-        whole = whole.union(_under_plain_names(spark, (row.path for row in hidden)))
-    return whole.select(_relative_path(selection), "modified_at", "content")
+    return spark.createDataFrame(pa.Table.from_batches(parts, _FILE)), frozenset(roots)
 
 
 def _root_for(path: str, address: str, selection: Selection) -> str:
@@ -167,18 +223,26 @@ def _root_for(path: str, address: str, selection: Selection) -> str:
     return max(roots, key=len)
 
 
-def _under_plain_names(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read files through a view file system, in which each is mounted under its path in hexadecimal digits."""
-    view, targets = f"v{uuid.uuid4().hex}", {path.encode().hex(): _as_uri(path) for path in paths}
-    links = {f"fs.viewfs.mounttable.{view}.link./{name}": target for name, target in targets.items()}
-    files = _binary_files(spark, [f"viewfs://{view}/{name}" for name in targets], links)
-    return files.withColumn("path", F.expr("string(unhex(substring_index(path, '/', -1)))"))
+def _under_plain_names(files: DataFrame) -> Iterator[tuple[list[str], dict[str, str]]]:
+    """Paths and reader options for view file systems, in which each file is mounted under its path in hexadecimal."""
+    for rows in batched(files.select("path").toLocalIterator(), _FILES_PER_BATCH):
+        view, targets = f"v{uuid.uuid4().hex}", {path.encode().hex(): _as_uri(path) for (path,) in rows}
+        links = {f"fs.viewfs.mounttable.{view}.link./{name}": target for name, target in targets.items()}
+        yield [f"viewfs://{view}/{name}" for name in targets], links
 
 
-def _binary_files(spark: SparkSession, roots: list[str], options: dict[str, str]) -> DataFrame:
-    """``path, modified_at, content`` by Spark's reader, which may not skip a bad file whatever the session says."""
-    reader = spark.read.format("binaryFile").options(
+def _mounted_path(plain_name: str) -> Column:
+    return F.expr(f"string(unhex(substring_index({plain_name}, '/', -1))) AS path")
+
+
+def _load(spark: SparkSession, file_format: str, roots: list[str], options: dict[str, str]) -> DataFrame:
+    """Open files with Spark's reader, which may not skip a bad one whatever the session says."""
+    reader = spark.read.format(file_format).options(
         recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False, **options
     )
-    files = reader.load([filesystem.as_pattern(root) for root in roots])
-    return files.selectExpr("path", "modificationTime AS modified_at", "content")
+    return reader.load([filesystem.as_pattern(root) for root in roots])
+
+
+def _binary_files(spark: SparkSession, roots: list[str], options: dict[str, str]) -> DataFrame:
+    files = _load(spark, "binaryFile", roots, options)
+    return files.selectExpr("path", "length AS size", "modificationTime AS modified_at", "content")

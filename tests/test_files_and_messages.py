@@ -3,15 +3,17 @@
 import csv
 import hashlib
 import io
+import itertools
 import json
 import os
 import random
-import uuid
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from storyatlas import cli
+from storyatlas.execution import materialize
 from storyatlas.operators import messages, scraped_csv
 from storyatlas.operators.scraped_csv import MessageLimits
 from storyatlas.plans import ingest
@@ -140,16 +142,6 @@ def test_exported_articles_lie_in_folders_by_year_day_and_section(spark, tmp_pat
     }
 
 
-@pytest.fixture(params=["local", "hadoop only"])
-def reach(request, spark, tmp_path):
-    """A session, and the address of ``tmp_path`` in it: as it is, or on a file system that Arrow cannot open."""
-    if request.param == "local":
-        return spark, str(tmp_path)
-    table = f"t{uuid.uuid4().hex}"
-    spark.conf.set(f"fs.viewfs.mounttable.{table}.link./news", tmp_path.as_uri())
-    return spark, f"viewfs://{table}/news"
-
-
 def test_a_tree_gives_every_file_on_any_file_system(reach, tmp_path):
     spark, address = reach
     names = ["a.csv", "_b.csv", ".c.csv", "_old/2024/2024-01-02/d.csv", ".hidden/day=1/e.csv", "_old/.deep/f.csv"]
@@ -257,6 +249,67 @@ def test_one_large_file_is_read_by_many_tasks_without_a_shuffle_of_its_text(spar
     assert rows_of(parsed) == rows_of(scraped_csv.parse_archive(archive.read_archive(spark, root)))
 
 
+@pytest.fixture
+def small_splits(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "1"}
+    settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = "50"
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_parts_hold_the_records_of_their_files_on_any_file_system(reach, tmp_path, small_splits):
+    spark, address = reach
+    rng, files = random.Random(3), {}
+    scraps = [text.encode() for text in [*'"""",,\n\n\ré1\ufeff', "\r\n", "\n7,", '\n7,"a\n",b\n', ',"']] + [b"\xff"]
+    openings = ["", "\ufeff", "\ufeff\r\n\n", "\ufeff\ufeff", "\n" * 200]
+    for number, (opening, end) in enumerate(itertools.product(openings, [b"x", b"\n", b',"open', b',"open\n'])):
+        body = b"".join(rng.choices(scraps, k=rng.choice([80, 900])))
+        files[f"_[{number}]/_a b.csv"] = f'{opening},"Header",Detail\n'.encode() + body + end
+    files["one record.csv"] = b',Header,Detail\n0,h,d\n1,h,"' + b"a line\n" * 500 + b'"\n2,h,d'
+    write_files(tmp_path, files | {"page.csv": "\ufeff" + "<p>\r\n" * 500, "empty.csv": "", "small.csv": HEADING})
+    parts = materialize(archive.read_archive_in_parts(spark, address, part_bytes=150).coalesce(3))
+    whole = archive.read_archive(spark, str(tmp_path))
+    assert rows_of(scraped_csv.parse_archive(parts)) == rows_of(scraped_csv.parse_archive(whole))
+    counts = dict(rows_of(parts.groupBy("file_path").count()))
+    assert max(counts.values()) > 8 and counts["one record.csv"] == 2 and counts["page.csv"] == 1
+
+
+def test_only_the_chosen_files_are_opened(reach, tmp_path):
+    spark, address = reach
+    files = {name: HEADING + f"0,{name},s,d,l,c,\n" for name in ("old/a.csv", "new/a.csv", "new/_b.csv", "new/c.csv")}
+    files |= {"new/empty.csv": "", "old/large.csv": HEADING + "0,h,s,d,l,c,\n" * 99}
+    write_files(tmp_path, files)
+    listed = archive.ListedArchive.at(spark, address, part_bytes=500)
+    assert rows_of(listed.listing(), "file_path") == [(name,) for name in sorted(files)]
+    for name in ("old/a.csv", "old/large.csv"):
+        (tmp_path / name).unlink()
+    chosen = frame(spark, "file_path string", [("new/_b.csv",), ("new/a.csv",), ("new/empty.csv",)])
+    assert rows_of(listed.parts(chosen), "file_path", "file_text") == [(n, files[n]) for (n,) in rows_of(chosen)]
+    assert listed.parts(chosen.limit(0)).collect() == []
+
+
+def test_a_file_that_is_read_by_lines_may_not_have_changed_since_its_listing(spark):
+    lines = spark.range(1).selectExpr("'grown.csv' AS path", "0L AS split", "',Header,Detail' AS value")
+    with pytest.raises(Exception, match="grown.csv has changed"):
+        csv_parts.cut_lines(lines, frame(spark, "path string, size bigint", [("grown.csv", 9)]), 5, frozenset())
+
+
+def test_a_file_that_is_sent_in_parts_arrives_as_the_same_articles(spark, tmp_path):
+    file = io.StringIO()
+    csv.writer(file).writerows([("", "Header", "Detail"), *((n, n, text) for n, text in enumerate(awkward_texts(900)))])
+    root, topic = write_files(tmp_path / "tree", {"large.csv": file.getvalue()}), str(tmp_path / "topic")
+    cli.main(["publish-archive", "--archive", root, "--topic", topic, "--part-bytes", "1000"], spark)
+    sent = spark.read.parquet(topic)
+    *usual, (with_huge_record,) = rows_of(messages.decode(sent).select(F.octet_length("payload").alias("bytes")))
+    assert len(usual) > 5 and usual[-1][0] < 1_200 < with_huge_record
+    wanted = scraped_csv.good_records(scraped_csv.parse_archive(archive.read_archive(spark, root)))
+    columns = scraped_csv.ARTICLE_COLUMNS
+    assert rows_of(ingest.feed_articles(sent), *columns) == rows_of(wanted, *columns)
+
+
 def test_the_manifest_of_a_small_tree_worked_by_hand(reach, tmp_path):
     spark, address = reach
     mixed = '\ufeff\r\n,"Detail",Header,"a ""b"""\r\n0,"é\n",h,\nx,d,h,\n1,d\n\n2,d,h,\n3,d,h,"open'

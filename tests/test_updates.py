@@ -1,10 +1,15 @@
+from datetime import date
+
 import pytest
 
 from storyatlas.operators.gazetteer import Gazetteer
 from storyatlas.plans import updates
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources import filesystem, tables
-from tests.support import assert_same_table
+from storyatlas.sources.archive import ListedArchive
+from storyatlas.sources.store import Store
+from tests.odd_rows import HEADING
+from tests.support import assert_same_table, frame, rows_of, write_files
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +50,21 @@ def test_each_file_is_enriched_once_however_the_runs_fall(inputs, expected):
     assert_same_table(store.read(updates.ENRICHED).select(*located.column_names).toArrow(), located)
 
 
+def test_a_run_over_a_tree_reads_a_large_new_file_in_parts_and_no_finished_one(reach, gazetteer, tmp_path):
+    spark, address = reach
+    store, first, second = Store(spark, str(tmp_path / "out")), date(2024, 1, 1), date(2024, 1, 2)
+    records = "".join(f'{n},h,s,"{"Lahore" if n % 2 else "Nowhere"}\ntoday",l,c,\n' for n in range(200))
+    write_files(tmp_path / "tree", {f"{first}/a.csv": HEADING + records, f"{second}/a.csv": HEADING + records})
+    finished = (f"{first}/a.csv", 200, 100, first, first)
+    ledger = frame(spark, store.read(updates.LEDGER).schema.toDDL(), [finished])
+    store.append({updates.ENRICHED: store.read(updates.ENRICHED), updates.LEDGER: ledger})
+    listed = ListedArchive.at(spark, f"{address}/tree", part_bytes=500)
+    (tmp_path / "tree" / finished[0]).unlink()
+    ledger = updates.enrich_new_files(listed, gazetteer, store)
+    assert rows_of(ledger) == [finished, (f"{second}/a.csv", 200, 100, second, second)]
+    assert rows_of(store.read(updates.ENRICHED), "record_no") == [(n,) for n in range(1, 200, 2)]
+
+
 def test_relocating_equals_a_full_run_and_a_rerun_changes_nothing(inputs, expected):
     store = inputs.new_store()
     next_edition = Gazetteer.load(inputs.table("gazetteer_next", tables.GAZETTEER), inputs.lexicon)
