@@ -3,7 +3,8 @@
 Turns are digested where they are read, so no text is shuffled. A sample of the conversations cuts their sorted order
 into shards, and the trie of these splitters, the skeleton, is broadcast. Each shard is sorted by one task, which
 finishes every node outside the skeleton. For the skeleton's nodes it gives partial figures, which are then added
-up. So the work is the same two shuffles at any depth, and a first turn that all conversations share is no hot key.
+up. So the work takes no step for each depth, and a first turn that all conversations share is no hot key. Nor is a
+very long conversation, which is cut into :mod:`~storyatlas.llm.trie_bands`.
 """
 
 from dataclasses import dataclass
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from storyatlas.execution import broadcast_limit, materialize, shuffle_partitions, unbounded
 from storyatlas.llm.batches import valid_text
+from storyatlas.llm.trie_bands import BAND, Bands
 from storyatlas.llm.trie_shards import PART_COLUMNS, STEP_BYTES, SUMS, Skeleton, Splitter
 
 NODE = ["conv_id", "depth"]
+BAND_TURNS = 256
 
 _CELLS_PER_SHARD = 1_000_000
 _DRAWS_PER_SHARD = 16
@@ -47,6 +50,7 @@ class PrefixTrie:
         conversations: DataFrame | None = None,
         size: Column | None = None,
         shards: int | None = None,
+        band_turns: int = BAND_TURNS,
     ) -> "PrefixTrie":
         """The trie of ``conv_id, turn, role, text`` rows. Turns are the same if both role and text are.
 
@@ -54,28 +58,27 @@ class PrefixTrie:
             conversations: the ``conv_id`` of conversations that count even if they have no turns.
             size: the tokens of a turn, alike for equal turns; null counts as 0. By default the text's code points.
             shards: into how many the work is cut, which changes no result. By default as the size calls for.
+            band_turns: the most turns that one row holds on the way, at 24 bytes each. It changes no result either.
 
         A null role or text is empty, and a text may have any length. A null ``turn`` comes first. Rows with the same
         ``turn``, repeated ones too, all count, in the order of their digests. Rows with a null ``conv_id`` are in no
         conversation. An empty table has no nodes, not even a root. Other columns are ignored, whatever their names.
-        One conversation is one row on the way, of 24 bytes for each turn.
+        A conversation may have any number of turns.
         """
-        paths = materialize(_paths(turns, conversations, F.length(valid_text("text")) if size is None else size))
-        parts = materialize(_shard_nodes(paths, Skeleton.of(_splitters(paths, shards))))
-        joints = materialize(
-            parts.where("joint IS NOT NULL")
-            .groupBy("joint", "parent_joint", "depth", "step")
-            .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in SUMS))
-        )
-        names = F.broadcast(joints.selectExpr("joint AS named_joint", "conv_id AS name"))
-        nodes = (
-            parts.where("joint IS NULL")
-            .unionByName(joints, allowMissingColumns=True)
-            .join(names, F.expr("parent_joint = named_joint"), "left")
-            .select(*NODE, F.coalesce("name", "parent_conv_id").alias("parent_conv_id"), *SUMS, "step")
-        )
-        endings = parts.where("n_ends > 0").join(names, F.expr("joint = named_joint"), "left")
-        return cls(nodes, endings.select(F.coalesce("name", "conv_id").alias("conv_id"), "depth", "ends"))
+        if band_turns < 1:
+            raise ValueError("A band needs at least one turn.")
+        size = F.length(valid_text("text")) if size is None else size
+        bands = Bands.of(_entries(turns, conversations, size), band_turns)
+        if bands.cut is None:
+            return cls(*(table.drop("band") for table in _nodes_and_endings(bands.whole, shards)))
+
+        unbooked, _ = _nodes_and_endings(bands.cut.where("band > 0"), shards)
+        booked = bands.book(unbooked.where("depth = 1"))
+        top = _nodes_and_endings(bands.whole.unionByName(booked.where("band = 0")), shards)
+        depth = F.col("band") * band_turns + F.col("depth") - 1
+        later = _nodes_and_endings(booked.where("band > 0"), shards)
+        deeper = (table.where("depth > 1").withColumn("depth", depth) for table in later)
+        return cls(*(table.unionByName(rest).drop("band") for table, rest in zip(top, deeper)))
 
     def with_texts(self, turns: DataFrame) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn, null for the root: each opening just once."""
@@ -90,22 +93,33 @@ def _step() -> Column:
     return F.unhex(F.substring(digest, 1, 2 * STEP_BYTES)).alias("step")
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, size: Column) -> DataFrame:
-    """``conv_id``, the digests of its turns end to end as its ``path``, and their ``sizes``."""
+def _entries(turns: DataFrame, conversations: DataFrame | None, size: Column) -> DataFrame:
+    """``conv_id`` and an ``entry`` with the number, digest and size of each turn; a null one for each conversation."""
     entry = F.struct("turn", _step(), F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"))
     entries = turns.select("conv_id", entry.alias("entry"))
     if conversations is not None:
         entries = entries.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
-    return (
-        entries.where("conv_id IS NOT NULL")
-        .groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .selectExpr(
-            "conv_id",
-            "unhex(array_join(transform(entries, entry -> hex(entry.step)), '')) AS path",
-            "entries.size AS sizes",
-        )
+    return entries.where("conv_id IS NOT NULL").withColumn("conv_id", F.col("conv_id").cast("bigint"))
+
+
+def _nodes_and_endings(paths: DataFrame, shards: int | None) -> tuple[DataFrame, DataFrame]:
+    """The two tables of the trie of some paths, each with the ``band`` that its nodes lie in."""
+    paths = materialize(paths)
+    parts = materialize(_shard_nodes(paths, Skeleton.of(_splitters(paths, shards))))
+    joints = materialize(
+        parts.where("joint IS NOT NULL")
+        .groupBy("joint", "parent_joint", "band", "depth", "step")
+        .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in SUMS))
+    )
+    names = F.broadcast(joints.selectExpr("joint AS named_joint", "conv_id AS name"))
+    nodes = (
+        parts.where("joint IS NULL")
+        .unionByName(joints, allowMissingColumns=True)
+        .join(names, F.expr("parent_joint = named_joint"), "left")
+        .select(*NODE, F.coalesce("name", "parent_conv_id").alias("parent_conv_id"), *SUMS, "step", "band")
     )
+    endings = parts.where("n_ends > 0").join(names, F.expr("joint = named_joint"), "left")
+    return nodes, endings.select(F.coalesce("name", "conv_id").alias("conv_id"), "depth", "ends", "band")
 
 
 def _splitters(paths: DataFrame, shards: int | None) -> list[Splitter]:
@@ -117,7 +131,7 @@ def _splitters(paths: DataFrame, shards: int | None) -> list[Splitter]:
     spark, weight = paths.sparkSession, F.size("sizes") + 1
     cells = paths.agg(F.sum(weight)).first()[0] or 1
     shards = shards or max(shuffle_partitions(spark), cells // _CELLS_PER_SHARD)
-    draw = F.pmod(F.xxhash64("conv_id"), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
+    draw = F.pmod(F.xxhash64(*BAND), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
     entries = F.sum(F.length("path") / STEP_BYTES + F.size("ids")).over(Window.orderBy(F.length("path"), "path"))
     chosen = (
         paths.where(draw < weight * (_DRAWS_PER_SHARD * shards / cells))

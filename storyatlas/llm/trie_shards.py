@@ -20,9 +20,11 @@ ship_with_tasks(__name__)
 
 STEP_BYTES = 16
 SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens", "n_ends")
+# What a path brings along from beyond its last turn, if it is only a band of its conversation.
+BELOW = ("children_below", "leaves_below", "saved_below")
 PART_COLUMNS = (
     f"conv_id bigint, depth bigint, step binary, parent_conv_id bigint, {' bigint, '.join(SUMS)} bigint, "
-    "ends array<bigint>, joint bigint, parent_joint bigint"
+    "ends array<bigint>, band bigint, joint bigint, parent_joint bigint"
 )
 
 Splitter = tuple[bytes, int]
@@ -60,7 +62,7 @@ class Skeleton:
         return pa.array([bisect.bisect_left(self.splitters, each) for each in conversations], pa.int32())
 
     def nodes_of(self, shard: int, rows: pa.Table) -> pa.Table:
-        """The nodes that the ``conv_id, path, sizes`` of a shard lie on. All are finished except the joints.
+        """The nodes that the bands in a shard lie on. All are finished except the joints.
 
         There is a cell for each conversation at each depth. A node is a run of the cells of one depth.
         """
@@ -73,12 +75,14 @@ class Skeleton:
         depth = np.arange(len(row)) - bounds[row]
         is_repeat, is_end = depth <= shared[row], depth == lengths[row]
         savings = offsets_of(np.insert(sizes, offsets_of(lengths)[:-1], 0) * is_repeat)
+        children_below, leaves_below, saved_below = (rows[name].to_numpy()[row] for name in BELOW)
+        stops = is_end & ~rows["goes_on"].to_numpy()[row]
         shares = {
             "n_convs": np.ones_like(row),
-            "n_children": ~is_end & (depth >= shared[row]),
-            "n_leaves": ~is_repeat | branches[row],
-            "saved_tokens": savings[bounds[row + 1]] - savings[:-1],
-            "n_ends": is_end,
+            "n_children": np.where(is_end, children_below, depth >= shared[row]),
+            "n_leaves": (~is_repeat | branches[row]) + leaves_below,
+            "saved_tokens": savings[bounds[row + 1]] - savings[:-1] + saved_below,
+            "n_ends": stops,
         }
 
         by_depth = np.argsort(depth, kind="stable")
@@ -103,7 +107,8 @@ class Skeleton:
                 "step": as_binary(last_steps.ravel(), offsets_of(~is_root * STEP_BYTES)),
                 "parent_conv_id": pa.array(smallest[parent], mask=is_root),
                 **sums,
-                "ends": as_lists(ids[row[by_depth[is_end[by_depth]]]], offsets_of(sums["n_ends"])),
+                "ends": as_lists(ids[row[by_depth[stops[by_depth]]]], offsets_of(sums["n_ends"])),
+                "band": rows["band"].to_numpy()[row[cell]] * ~is_root,
                 "joint": pa.array(joint, mask=joint < 0),
                 "parent_joint": pa.array(joint[parent], mask=is_root | (joint[parent] < 0)),
             }

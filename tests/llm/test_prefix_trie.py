@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storyatlas.llm.prefix_trie import PrefixTrie
+from storyatlas.llm.trie_bands import Bands
 from storyatlas.llm.trie_shards import STEP_BYTES, Skeleton
 from tests.llm.brute_force import trie_nodes
 from tests.support import frame, rows_of
@@ -57,6 +58,22 @@ def test_the_nodes_are_those_of_brute_force_for_any_number_of_shards(spark, shar
     assert nodes_of(trie_of(spark, conversations, shards=shards)) == trie_nodes(conversations)
 
 
+@pytest.mark.parametrize("band_turns, shards, count", [(1, 9, 300), (2, 1, 40), (3, 12, 300)])
+def test_the_nodes_are_those_of_brute_force_for_bands_of_any_depth(spark, band_turns, shards, count):
+    conversations = random_conversations(band_turns, count)
+    assert nodes_of(trie_of(spark, conversations, shards=shards, band_turns=band_turns)) == trie_nodes(conversations)
+
+
+def test_a_conversation_with_a_third_of_all_rows_is_cut_even_if_they_are_copies(spark):
+    entry = "named_struct('turn', 0, 'step', unhex(md5('again')), 'size', 5L) AS entry"
+    bands = Bands.of(spark.range(9_000).selectExpr("IF(id % 3 = 0, -1, id) AS conv_id", entry), 100)
+    assert bands.whole.count() == 6_000
+    assert rows_of(bands.cut.selectExpr("conv_id", "band", "size(sizes) AS steps", "goes_on")) == [
+        (-1, band, (band > 0) + 100 * (band < 30), band < 29) for band in range(31)
+    ]
+    assert bands.cut.select("path").distinct().count() == 31
+
+
 def test_splitters_beyond_the_broadcast_limit_are_done_without(spark, broadcast_limit):
     broadcast_limit(1_000)
     conversations = random_conversations(5, 200)
