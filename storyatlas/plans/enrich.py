@@ -61,14 +61,14 @@ class CorpusTopics:
         their topics are too many to broadcast.
         """
         read = with_terms(located, lexicon)
+        waiting = materialize(read) if self.vocabulary else layout.materialize(read)
+        (bucket,) = ["article_id"] if self.vocabulary else layout.keys
+        bags = waiting.select(*dict.fromkeys(["article_id", bucket]), "terms")
+        picked = self.picker(Corpus(bags, self.vocabulary or Vocabulary.fit(bags), bucket))
+        topics = picked.select(*(name for name in picked.columns if name in ("article_id", bucket, "topics")))
         if self.vocabulary:
-            waiting = materialize(read)
-            topics = self.picker(Corpus(waiting, self.vocabulary)).select("article_id", "topics")
             joined = waiting.join(broadcast_if_small(materialize(topics)), "article_id", "left")
         else:
-            waiting = layout.materialize(read)
-            picked = self.picker(Corpus(waiting, Vocabulary.fit(waiting), *layout.keys))
-            topics = picked.select(*(name for name in picked.columns if name in (*layout.keys, "article_id", "topics")))
             joined = _join_in_place(waiting, topics, layout, "left")
         return joined.withColumn("topics", F.expr("coalesce(topics, array())"))
 
