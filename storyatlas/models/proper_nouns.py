@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyatlas.execution import broadcast_limit, materialize, total_bytes, unbounded
+from storyatlas.functions import text
 from storyatlas.operators.lexicon import Lexicon
-from storyatlas.operators.skew import commonest
+from storyatlas.operators.skew import among_commonest
 from storyatlas.operators.tokens import neighbour_columns, segment_words
 from storyatlas.sources.store import Dataset, Store
 
@@ -25,7 +26,9 @@ SUMMARY = Dataset("tagger", "prior double, size bigint")
 _CUE_WEIGHTS = {"word": 1.0, "ending": 0.3, "previous": 0.6, "following": 0.3}
 # Log odds are multiples of the inverse of this, so that their sums are exact in any order.
 _ODDS_STEPS = 2**24
-_TOKEN_KEY = ["article_id", "seg", "pos"]
+_ENDING_LETTERS = 3
+# The bytes that a row with the shifts of all cues takes besides its value.
+_ROW_BYTES = 48 + 8 * len(_CUE_WEIGHTS)
 
 
 def _words_in_context(articles: DataFrame, lexicon: Lexicon, by_segment: bool = True, look_ahead: int = 0) -> DataFrame:
@@ -45,13 +48,28 @@ def _words_in_context(articles: DataFrame, lexicon: Lexicon, by_segment: bool =
             "words[i] AS spelling",
             *neighbour_columns(look_ahead),
             "lower(words[i]) AS word",
-            "right(lower(words[i]), 3) AS ending",
+            f"right(lower(words[i]), {_ENDING_LETTERS}) AS ending",
             "coalesce(lower(get(words, i - 1)), '') AS previous",
             "coalesce(lower(get(words, i + 1)), '') AS following",
         )
     )
 
 
+def _with_rare_shifts(articles: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add ``rare_shifts``: a map from each value that the article's cues may have to its shifts, if it is ``rare``."""
+    values = (
+        articles.select("article_id", F.explode_outer(text.words(text.without_soft_hyphens("detail"))).alias("word"))
+        .selectExpr("article_id", f"explode(array(lower(word), right(lower(word), {_ENDING_LETTERS}))) AS value")
+        .join(common, "value", "left_anti")
+    )
+    own = (
+        values.join(unbounded(rare), "value")
+        .groupBy("article_id")
+        .agg(F.expr("map_from_entries(collect_set(struct(value, shifts))) AS rare_shifts"))
+    )
+    return articles.join(unbounded(own), "article_id", "left").select(*articles.columns, "rare_shifts")
+
+
 @dataclass(frozen=True)
 class ProperNounTagger:
     """What a corpus says about proper nouns.
@@ -101,25 +119,26 @@ class ProperNounTagger:
     def tag(self, articles: DataFrame, lexicon: Lexicon, by_segment: bool = True, look_ahead: int = 0) -> DataFrame:
         """The rows of ``clean_tokens`` with their ``spelling``, where ``is_candidate`` marks the proper nouns.
 
-        Adds the ``probability`` of one. Of a model too large to broadcast only the commonest values are,
-        and the tokens with other values, none of which is a hot key, fetch theirs by a join.
+        Adds the ``probability`` of one. Of a model too large to broadcast only the commonest values are.
+        The others come to their article before it is cut up, so the text is shuffled once and its tokens never.
         """
-        fits = self.size <= broadcast_limit(articles.sparkSession)
-        common = F.broadcast((self.shifts if fits else commonest(self.shifts, "seen")).drop("seen"))
-        words = _words_in_context(articles, lexicon, by_segment, look_ahead)
-        kept = words.drop(*_CUE_WEIGHTS).columns
-        for cue in _CUE_WEIGHTS:
-            words = words.join(common, F.expr(f"cue = '{cue}' AND value = {cue}"), "left")
-            words = words.selectExpr("* EXCEPT (cue, value, shift)", f"shift AS {cue}_shift")
-        shifts = [f"{cue}_shift" for cue in _CUE_WEIGHTS]
+        by_cue = ", ".join(f"coalesce(sum(shift) FILTER (WHERE cue = '{cue}'), 0D)" for cue in _CUE_WEIGHTS)
+        model = self.shifts.groupBy("value").agg(F.expr("sum(seen) AS seen"), F.expr(f"array({by_cue}) AS shifts"))
+        is_common, fits = F.lit(True), True
+        if self.size > (limit := broadcast_limit(articles.sparkSession)):
+            model = materialize(model)
+            is_common, fits = among_commonest(model, "value", "seen", F.octet_length("value") + _ROW_BYTES, limit)
+            # The empty value stands for the edge of a segment, which every article has.
+            is_common |= F.col("value") == ""
+        common = F.broadcast(model.where(is_common).drop("seen"))
         if not fits:
-            unmatched = ", ".join(f"'{cue}', nvl2({cue}_shift, NULL, {cue})" for cue in _CUE_WEIGHTS)
-            rare = (
-                words.selectExpr(*_TOKEN_KEY, f"stack({len(_CUE_WEIGHTS)}, {unmatched}) AS (cue, value)")
-                .join(unbounded(self.shifts), ["cue", "value"])
-                .groupBy(_TOKEN_KEY)
-                .agg(F.expr("sum(shift) AS rare_shift"))
-            )
-            words, shifts = words.join(unbounded(rare), _TOKEN_KEY, "left"), [*shifts, "rare_shift"]
-        odds = sum((F.coalesce(shift, F.lit(0.0)) for shift in shifts), F.lit(self.prior))
+            articles = _with_rare_shifts(articles, common, model.where(~is_common))
+        words = _words_in_context(articles, lexicon, by_segment, look_ahead)
+        kept = words.drop(*_CUE_WEIGHTS, "rare_shifts").columns
+        odds = F.lit(self.prior)
+        for number, cue in enumerate(_CUE_WEIGHTS):
+            shifts = "shifts" if fits else f"coalesce(shifts, rare_shifts[{cue}])"
+            words = words.join(common, F.expr(f"value = {cue}"), "left")
+            words = words.selectExpr("* EXCEPT (value, shifts)", f"{shifts}[{number}] AS {cue}_shift")
+            odds += F.coalesce(f"{cue}_shift", F.lit(0.0))
         return words.select(*kept, (odds > 0).alias("is_candidate"), (1 / (1 + F.exp(-odds))).alias("probability"))
