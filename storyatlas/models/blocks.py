@@ -1,6 +1,6 @@
 """The article-by-term matrix, as a table of sparse blocks that tasks work on with NumPy."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks
+from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks, unbounded
 from storyatlas.operators.terms import Corpus
 from storyatlas.operators.tree_sum import Batches
 
@@ -37,25 +37,24 @@ class Block:
     term_numbers: np.ndarray | None = None
 
     @classmethod
-    def of(cls, vectors: pa.RecordBatch) -> "Block":
-        """The block of some ``article_id, terms, weights`` rows."""
-        entries = vectors["terms"].flatten().dictionary_encode()
-        sizes, weights = vectors["terms"].value_lengths().to_numpy(), vectors["weights"].flatten().to_numpy()
-        columns = entries.indices.to_numpy().astype(np.intp)
-        return cls(vectors["article_id"], entries.dictionary, sizes, columns, weights)
-
-    @classmethod
-    def weighed(cls, bags: pa.RecordBatch, vocabulary: pa.Table) -> "Block":
-        """The block of some ``article_id, terms`` bags, under a sorted ``term, idf`` vocabulary."""
-        term_no = pc.index_in(bags["terms"].flatten(), vocabulary["term"]).fill_null(-1).to_numpy()
+    def counted(cls, bags: pa.RecordBatch) -> "Block":
+        """The block of some ``article_id, terms`` bags, with sorted terms and their counts as the weights."""
+        words = bags["terms"].flatten()
+        terms = words.unique().drop_null().sort()
+        term_no = pc.index_in(words, terms).fill_null(-1).to_numpy()
         article = np.repeat(np.arange(len(bags)), bags["terms"].value_lengths().fill_null(0))
-        cells, tf = np.unique((article * len(vocabulary) + term_no)[term_no >= 0], return_counts=True)
-        article, term_no = np.divmod(cells, len(vocabulary))
-        raw = tf * vocabulary["idf"].to_numpy()[term_no]
-        used, columns = np.unique(term_no, return_inverse=True)
+        cells, counts = np.unique((article * len(terms) + term_no)[term_no >= 0], return_counts=True)
+        article, columns = np.divmod(cells, len(terms))
         with_terms, sizes = np.unique(article, return_counts=True)
-        terms, weights = vocabulary["term"].take(used), raw / np.sqrt(np.bincount(article, raw * raw))[article]
-        return cls(bags["article_id"].take(with_terms), terms.combine_chunks(), sizes, columns, weights, used)
+        return cls(bags["article_id"].take(with_terms), terms, sizes, columns, counts)
+
+    def narrowed(self, terms: np.ndarray) -> "Block":
+        """The block of the marked terms, without the articles that have none of them."""
+        entries = terms[self.columns]
+        sizes = self.by_article(entries.astype(np.intp))
+        columns = (np.cumsum(terms) - 1)[self.columns[entries]]
+        ids = self.ids.filter(sizes > 0)
+        return Block(ids, self.terms.filter(terms), sizes[sizes > 0], columns, self.weights[entries])
 
     def only(self, rows: np.ndarray, terms: np.ndarray) -> "Block":
         """The block of the marked rows, which must have none but the marked terms."""
@@ -85,48 +84,107 @@ def to_blocks(corpus: Corpus) -> DataFrame:
 
     If the vocabulary may be broadcast, each task weighs its own articles and nothing is shuffled.
     """
-    spark = corpus.bags.sparkSession
+    spark, weights = corpus.bags.sparkSession, corpus.vocabulary.terms.select("term", "idf")
     if corpus.vocabulary.size <= broadcast_limit(spark):
-        rows, weights = corpus.bags, corpus.vocabulary.terms.select("term", "idf").toArrow()
-        vocabulary = spark.sparkContext.broadcast(weights.sort_by("term").combine_chunks())
+        rows, vocabulary = corpus.bags, spark.sparkContext.broadcast(weights.toArrow().sort_by("term").combine_chunks())
+
+        def pack(batches: Batches) -> Batches:
+            for block in map(Block.counted, batches):
+                numbers = positions_among(block.terms, vocabulary.value["term"])
+                known = numbers[numbers >= 0]
+                yield from _packed(block.narrowed(numbers >= 0), vocabulary.value["idf"].to_numpy()[known], known)
     else:
-        rows, vocabulary = corpus.vectors(), None
+        rows = look_up_terms(corpus.bags, weights)
+
+        def pack(batches: Batches) -> Batches:
+            for block, found in looked_up(batches):
+                yield from _packed(block, found.field("idf").to_numpy())
+
+    return _stored(rows.mapInArrow(pack, _schema(corpus.bags)))
+
+
+def look_up_terms(bags: DataFrame, table: DataFrame) -> DataFrame:
+    """Count ``article_id, terms`` bags in blocks, and give each block the rows of a table that hold its terms.
+
+    The table has any size and a unique ``term``. A term travels once for each block that has it, so none is a hot key.
+    """
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            block = Block.of(batch) if vocabulary is None else Block.weighed(batch, vocabulary.value)
-            if len(block.ids):
-                yield pa.record_batch(
-                    {
-                        "ids": as_lists(block.ids, [len(block.ids)]),
-                        "terms": as_lists(block.terms, [len(block.terms)]),
-                        "sizes": [block.sizes.astype(np.int32).tobytes()],
-                        "columns": [block.columns.astype(np.int32).tobytes()],
-                        "weights": [block.weights.tobytes()],
-                        "term_numbers": [b"" if vocabulary is None else block.term_numbers.astype(np.int32).tobytes()],
-                    }
-                )
-
-    id_type = rows.schema["article_id"].dataType.simpleString()
-    packed = "sizes binary, columns binary, weights binary, term_numbers binary"
-    schema = f"ids array<{id_type}>, terms array<string>, {packed}"
-    return materialize(rows.mapInArrow(pack, schema).withColumn("block_id", F.monotonically_increasing_id()))
+            yield from _packed(Block.counted(batch))
+
+    blocks = _stored(bags.mapInArrow(pack, _schema(bags)))
+    found = (
+        blocks.selectExpr("block_id", "posexplode(terms) AS (position, term)")
+        .join(unbounded(table), "term")
+        .groupBy("block_id")
+        .agg(F.collect_list(F.struct("position", *table.drop("term").columns)).alias("found"))
+    )
+    return blocks.join(unbounded(found), "block_id")
+
+
+def looked_up(batches: Batches) -> Iterator[tuple[Block, pa.StructArray]]:
+    """Each block of :func:`look_up_terms` with only the terms that were found, and the table's row for each."""
+    for batch in batches:
+        for row in range(len(batch)):
+            block, found = unpack(batch, row), batch["found"][row].values
+            positions = found.field("position").to_numpy()
+            is_found = np.bincount(positions, minlength=len(block.terms)) > 0
+            yield block.narrowed(is_found), found.take(np.argsort(positions))
+
+
+def positions_among(own: pa.Array, terms: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each of a block's terms stands among many, or -1. Only the block's are put in a hash table."""
+    found = pc.index_in(terms, own).fill_null(-1).to_numpy()
+    positions = np.full(len(own), -1)
+    positions[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return positions
+
+
+def _schema(bags: DataFrame) -> str:
+    packed = "sizes binary, columns binary, counts binary, weights binary, term_numbers binary"
+    return f"ids array<{bags.schema['article_id'].dataType.simpleString()}>, terms array<string>, {packed}"
+
+
+def _stored(packed: DataFrame) -> DataFrame:
+    return materialize(packed.withColumn("block_id", F.monotonically_increasing_id()))
+
+
+def _packed(counted: Block, term_weights: Iterable[float] = (), term_numbers: Iterable[int] = ()) -> Batches:
+    """A block of counts as one row, or none if it is empty. Weights are kept for each term, not for each entry."""
+
+    def narrowest(numbers: Iterable[int]) -> list[bytes]:
+        numbers = np.asarray(numbers, np.intp)
+        stored_as = np.min_scalar_type(numbers.max(initial=0))
+        return [numbers.astype(stored_as).tobytes() + bytes([stored_as.itemsize])]
+
+    if len(counted.ids):
+        yield pa.record_batch(
+            {
+                "ids": as_lists(counted.ids, [len(counted.ids)]),
+                "terms": as_lists(counted.terms, [len(counted.terms)]),
+                "sizes": narrowest(counted.sizes),
+                "columns": narrowest(counted.columns),
+                "counts": narrowest(counted.weights),
+                "weights": [np.asarray(term_weights, np.float64).tobytes()],
+                "term_numbers": narrowest(term_numbers),
+            }
+        )
 
 
 def unpack(batch: pa.RecordBatch, row: int) -> Block:
-    """The block in one row of a table made by :func:`to_blocks`."""
-
-    def numbers(name: str, stored_as: type) -> np.ndarray:
-        return np.frombuffer(batch[name][row].as_buffer(), stored_as)
-
-    return Block(
-        ids=batch["ids"][row].values,
-        terms=batch["terms"][row].values,
-        sizes=numbers("sizes", np.int32).astype(np.intp),
-        columns=numbers("columns", np.int32).astype(np.intp),
-        weights=numbers("weights", np.float64),
-        term_numbers=known.astype(np.intp) if len(known := numbers("term_numbers", np.int32)) else None,
-    )
+    """The block in one row of a table: unit-length vectors if its terms have weights, and else counts."""
+
+    def numbers(name: str) -> np.ndarray:
+        stored = batch[name][row].as_py()
+        return np.frombuffer(stored[:-1], f"u{stored[-1]}").astype(np.intp)
+
+    sizes, columns, weights, known = map(numbers, ("sizes", "columns", "counts", "term_numbers"))
+    if len(term_weights := np.frombuffer(batch["weights"][row].as_py(), np.float64)):
+        raw, article = weights * term_weights[columns], np.repeat(np.arange(len(sizes)), sizes)
+        weights = raw / np.sqrt(np.bincount(article, raw * raw))[article]
+    ids, terms = batch["ids"][row].values, batch["terms"][row].values
+    return Block(ids, terms, sizes, columns, weights, known if len(known) else None)
 
 
 def as_lists(values: pa.Array, sizes: Iterable[int]) -> pa.ListArray:

@@ -2,13 +2,18 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_limit, materialize, total_bytes, unbounded
+from storyatlas.execution import materialize, ship_with_tasks
 from storyatlas.functions import text
+from storyatlas.models.blocks import Block, look_up_terms, looked_up
 from storyatlas.operators.lexicon import Lexicon
-from storyatlas.operators.skew import commonest, split_join
+from storyatlas.operators.tree_sum import Batches
+
+ship_with_tasks(__name__)
 
 # Log probabilities are whole multiples of the inverse of this, so that their sums are exact in any order.
 _STEPS = 2**24
@@ -28,6 +33,34 @@ def text_features(articles: DataFrame, lexicon: Lexicon, ignoring: Lexicon | Non
     return tokens.selectExpr("article_id", "label", "array_append(tokens, '') AS tokens")
 
 
+def _best_labels(block: Block, gains: pa.StructArray, labels: pa.Table) -> pa.RecordBatch:
+    """Score a block of token counts for one label after another, keeping only each article's best so far.
+
+    ``gains`` lists ``label_nos`` and ``gains`` for each token. The sorted ``labels`` have a ``prior`` and ``unseen``.
+    """
+    label_no, gain = (gains.field(name).flatten().to_numpy() for name in ("label_nos", "gains"))
+    token = np.repeat(np.arange(len(gains)), gains.field("gains").value_lengths())
+    order = np.argsort(label_no)
+    numbers, starts = np.unique(label_no[order], return_index=True)
+    prior, unseen, length = labels["prior"].to_numpy(), labels["unseen"].to_numpy(), block.by_article(block.weights)
+    best, top, odds = np.full(len(length), -1), np.full(len(length), -np.inf), np.zeros(len(length))
+    for number, entries in zip(numbers, np.split(order, starts[1:])):
+        of_token = np.zeros(len(gains), np.int64)
+        of_token[token[entries]] = gain[entries]
+        gained = block.by_article(block.weights * of_token[block.columns])
+        rows = np.flatnonzero(gained)
+        score = prior[number] + length[rows] * unseen[number] + gained[rows] / _STEPS
+        higher = np.maximum(top[rows], score)
+        odds[rows] = odds[rows] * np.exp(top[rows] - higher) + np.exp(score - higher)
+        best[rows[score > top[rows]]] = number
+        top[rows] = higher
+    scored = np.flatnonzero(best >= 0)
+    predicted = labels["label"].take(best[scored]).combine_chunks()
+    return pa.record_batch(
+        {"article_id": block.ids.take(scored), "predicted": predicted, "confidence": 1 / odds[scored]}
+    )
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """Multinomial naive Bayes, held as a table of any number of tokens and labels.
@@ -56,39 +89,32 @@ class TextClassifier:
     def predict(self, articles: DataFrame) -> DataFrame:
         """``article_id, predicted, confidence`` for each row's ``tokens``. A tie goes to the smaller label.
 
-        A label's score starts as if it had seen none of the tokens, and gains from those that it has seen,
-        so only counts that exist are joined. Of a model too large to broadcast only the commonest tokens are.
+        A label's score starts as if it had seen none of the tokens, and gains from those that it has seen.
+        Each block of articles is joined to the gains of its distinct tokens, so there is never a row for an
+        article's token and label. Only three values for each label are broadcast. Rows of one id are one text.
         """
-        gains = materialize(
-            self.counts.withColumn("gain", F.expr(f"bigint(ln(1 + count / {self.smoothing}D) * {_STEPS})"))
-            .groupBy("token")
-            .agg(F.expr("sum(count) AS uses"), F.expr("collect_list(struct(label, gain)) AS gains"))
-        )
-        tokens, size = gains.agg(F.count("*"), total_bytes()).first()
-        labels = self.counts.groupBy("label").agg(
+        spark, counts = articles.sparkSession, self.counts
+        tokens = counts.select("token").distinct().count()
+        figures = counts.where("label IS NOT NULL").groupBy("label").agg(
             F.expr("ln(sum(IF(token = '', count, 0))) AS prior"),
             F.expr(f"ln({self.smoothing}D / (sum(count) + {self.smoothing * tokens}D)) AS unseen"),
         )
-        bags = (
-            articles.repartition("article_id")
-            .selectExpr("article_id", "explode(tokens) AS token")
-            .groupBy("article_id", "token")
-            .agg(F.expr("count(*) AS tf"))
-        )
-        if size <= broadcast_limit(articles.sparkSession):
-            known, labels = bags.join(F.broadcast(gains), "token"), F.broadcast(labels)
-        else:
-            known = split_join(bags, commonest(gains, "uses"), gains, ["token"], partitioned_by="article_id")
-            labels = unbounded(labels)
-        by_article = "OVER (PARTITION BY article_id)"
-        return (
-            known.selectExpr("article_id", "tf", "gains", f"sum(tf) {by_article} AS length")
-            .selectExpr("article_id", "tf", "length", "inline(gains)")
-            .groupBy("article_id", "length", "label")
-            .agg(F.expr(f"sum(tf * gain) / {_STEPS} AS gain"))
-            .join(labels, "label")
-            .selectExpr("article_id", "label", "prior + length * unseen + gain AS score")
-            .selectExpr("*", f"exp(score - max(score) {by_article}) AS odds")
-            .groupBy("article_id")
-            .agg(F.expr("min(struct(-score, label)).label AS predicted"), F.expr("1 / sum(odds) AS confidence"))
+        labels = spark.sparkContext.broadcast(figures.toArrow().sort_by("label").combine_chunks())
+        numbered = pa.table({"label": labels.value["label"], "label_no": np.arange(len(labels.value), dtype=np.int32)})
+        gains = (
+            counts.join(F.broadcast(spark.createDataFrame(numbered)), "label", "left")
+            .withColumn("gain", F.expr(f"int(ln(1 + count / {self.smoothing}D) * {_STEPS})"))
+            .groupBy(F.col("token").alias("term"))
+            .agg(F.expr("collect_list(struct(label_no, gain)) FILTER (WHERE label IS NOT NULL) AS seen"))
+            .selectExpr("term", "seen.label_no AS label_nos", "seen.gain AS gains")
         )
+        bags = articles.selectExpr("article_id", "tokens AS terms")
+        if not bags.groupBy("article_id").count().where("count > 1").isEmpty():
+            bags = bags.groupBy("article_id").agg(F.expr("flatten(collect_list(terms)) AS terms"))
+
+        def score(batches: Batches) -> Batches:
+            for block, found in looked_up(batches):
+                yield _best_labels(block, found, labels.value)
+
+        schema = f"article_id {bags.schema['article_id'].dataType.simpleString()}, predicted string, confidence double"
+        return look_up_terms(bags, gains).mapInArrow(score, schema)

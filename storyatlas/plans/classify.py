@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, unbounded
+from storyatlas.execution import materialize, materialize_columns, unbounded
 from storyatlas.functions.text import WHITE_SPACE
 from storyatlas.models.classifier import TextClassifier, text_features
 from storyatlas.operators import places
@@ -29,7 +29,7 @@ def _learn_and_predict(labelled: DataFrame, role_without_label: str, output: Sto
     The ``baseline`` is the accuracy of always guessing the commonest label.
     """
     role = f"CASE WHEN label IS NULL THEN '{role_without_label}' WHEN article_id % 5 = 0 THEN 'test' ELSE 'train' END"
-    examples = materialize(labelled.withColumn("role", F.expr(role)))
+    examples = materialize_columns(labelled.withColumn("role", F.expr(role)))
     classifier = TextClassifier.fit(examples.where("role = 'train'"))
     predictions = materialize(examples.drop("tokens").join(unbounded(classifier.predict(examples)), "article_id"))
     is_test = F.col("role") == "test"

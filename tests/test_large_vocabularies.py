@@ -1,10 +1,14 @@
 """Models that outgrow the broadcast limit give the same results, and move little more than smaller ones do."""
 
+import random
+
+import numpy as np
 import pytest
 
+from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.operators import places
-from tests.support import articles_of, exchanges_of, rows_of
+from tests.support import articles_of, exchanges_of, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +24,23 @@ def test_places_are_found_by_a_large_tagger_without_shuffling_tokens(reports, ga
     candidates = places.place_candidates(reports, gazetteer, rules)
     assert not any("pos" in columns for columns in exchanges_of(candidates))
     assert wanted and rows_of(candidates) == wanted
+
+
+def test_a_classifier_scores_like_naive_bayes_without_a_row_for_each_article_and_token(spark, broadcast_limit):
+    rng = random.Random(0)
+    words = ["", *(f"w{n}" for n in range(60))]
+    bags = [(n, f"l{n % 7}", ["", *rng.choices(words[1:], k=300 if n == 0 else 12)]) for n in range(70)]
+    examples = frame(spark, "article_id bigint, label string, tokens array<string>", bags)
+    tf = np.array([[tokens.count(word) for word in words] for _, _, tokens in bags])
+    counts = np.array([tf[label::7].sum(axis=0) for label in range(7)]) + 0.3
+    scores = tf @ np.log(counts / counts.sum(axis=1, keepdims=True)).T
+    confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+    wanted = [(n, f"l{scores[n].argmax()}", pytest.approx(confidence[n], abs=1e-4)) for n in range(70)]
+    broadcast_limit(0)
+    classifier = TextClassifier.fit(examples)
+    predicted = classifier.predict(examples)
+    moved = [set(columns) for columns in exchanges_of(predicted)]
+    assert not any("article_id" in columns and columns & {"token", "term", "gains"} for columns in moved)
+    assert rows_of(predicted) == wanted
+    in_pieces = examples.selectExpr("article_id", "explode(array(slice(tokens, 1, 5), slice(tokens, 6, 300))) tokens")
+    assert rows_of(classifier.predict(in_pieces)) == wanted
