@@ -1,7 +1,7 @@
 """Where a topic model keeps its topics-by-terms matrix, and how a pass over the corpus renews it.
 
-The matrix grows with the vocabulary. While it is within the broadcast limit it is sent to every
-task; beyond that it stays a table and is joined to the blocks. Both ways give the same model.
+The matrix grows with the vocabulary. As much of it as the broadcast limit allows is sent to every task, the
+commonest terms first. The rest stays a table and is joined to the blocks. Any such split gives the same model.
 """
 
 from abc import ABC, abstractmethod
@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyatlas.execution import broadcast_limit, materialize, materialize_by, ship_with_tasks, unbounded
-from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, unpack
+from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, positions_among, unpack
 from storyatlas.models.solvers import Solver
+from storyatlas.operators.skew import among_commonest
 from storyatlas.operators.terms import Vocabulary
-from storyatlas.operators.tree_sum import Batches, tree_sum
+from storyatlas.operators.tree_sum import Batches, sum_parts, to_part, tree_sum
 
 ship_with_tasks(__name__)
 
 BlockFunction = Callable[[Block, np.ndarray], pa.RecordBatch]
 
+# The bytes that a broadcast term takes besides its letters and factors.
+_TERM_BYTES = 4
+
 
 class Factors(ABC):
     """A factor for each topic and term, and the solver's ``summary`` of them all."""
@@ -53,27 +57,55 @@ class Factors(ABC):
 def hold_factors(table: DataFrame, solver: Solver, vocabulary: Vocabulary) -> Factors:
     """Choose by the vocabulary's measured size where to keep its ``term, factors`` table."""
     spark = table.sparkSession
-    if vocabulary.size_with(8 * solver.topics) > broadcast_limit(spark):
-        return TableFactors(solver, table)
-    rows = table.toArrow().sort_by("term")
-    terms = spark.sparkContext.broadcast(rows["term"].combine_chunks())
-    return BroadcastFactors(spark, solver, terms, lists_to_matrix(rows["factors"].combine_chunks(), solver.topics))
+    no_terms = spark.sparkContext.broadcast(pa.array([], pa.string()))
+    common = BroadcastFactors(spark, solver, no_terms, np.zeros((solver.topics, 0)))
+    if vocabulary.size_with(8 * solver.topics) <= broadcast_limit(spark):
+        return common.extended(table)
+    return _split(common, materialize(table.join(unbounded(vocabulary.terms.select("term", "df")), "term")))
+
+
+def _split(common: "BroadcastFactors", others: DataFrame, placement: "_Placement | None" = None) -> Factors:
+    """Move the commonest of some materialized ``term, factors, df`` rows to the broadcast while it has room."""
+    row_size = F.octet_length("term") + _TERM_BYTES + 8 * common.solver.topics
+    room = broadcast_limit(others.sparkSession) - common.size
+    is_common, fits = among_commonest(others, "term", "df", row_size, room)
+    common = common.extended(others.where(is_common))
+    return common if fits else TableFactors(common, others.where(~is_common), placement)
 
 
 class BroadcastFactors(Factors):
-    """Factors of a checked size. A pass needs no shuffle: tasks return sums, which are added in a tree."""
+    """Factors of a checked size, as ``values`` for the sorted ``terms``.
+
+    A pass has a task for each core, however many blocks there are. Each returns one sum for the terms that it met.
+    """
 
-    def __init__(self, spark: SparkSession, solver: Solver, terms: Broadcast, values: np.ndarray) -> None:
+    def __init__(
+        self, spark: SparkSession, solver: Solver, terms: Broadcast, values: np.ndarray, met: int | None = None
+    ) -> None:
         self.solver, self.summary = solver, solver.summarize(values)
-        self._spark, self._terms, self._values = spark, terms, values
+        self.terms, self.values = terms, values
+        self._spark, self._met = spark, met
+
+    @property
+    def size(self) -> int:
+        """The bytes that are broadcast."""
+        return self.terms.value.nbytes + self.values.nbytes
+
+    def extended(self, table: DataFrame) -> "BroadcastFactors":
+        """These factors and those of a ``term, factors`` table, whose size the caller has checked."""
+        rows = table.select("term", "factors").toArrow()
+        terms = pa.concat_arrays([self.terms.value.cast(rows["term"].type), *rows["term"].chunks])
+        values = np.hstack([self.values, lists_to_matrix(rows["factors"].combine_chunks(), self.solver.topics)])
+        order = pc.sort_indices(terms).to_numpy().astype(np.intp)
+        terms = self._spark.sparkContext.broadcast(terms.take(order))
+        return BroadcastFactors(self._spark, self.solver, terms, values.take(order, axis=1))
 
     def table(self) -> DataFrame:
-        return self._spark.createDataFrame(
-            pa.table({"term": self._terms.value, "factors": matrix_to_lists(self._values)})
-        )
+        rows = pa.table({"term": self.terms.value, "factors": matrix_to_lists(self.values)})
+        return self._spark.createDataFrame(rows)
 
     def map_blocks(self, blocks: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
-        terms, values = self._terms, self._spark.sparkContext.broadcast(self._values)
+        terms, values = self.terms, self._spark.sparkContext.broadcast(self.values)
 
         def apply(batches: Batches) -> Batches:
             for block, positions in _positioned_blocks(batches, terms):
@@ -83,116 +115,150 @@ class BroadcastFactors(Factors):
 
     def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
         solver, summary = self.solver, self.summary
-        terms, values = self._terms, self._spark.sparkContext.broadcast(self._values)
+        terms, values = self.terms, self._spark.sparkContext.broadcast(self.values)
 
         def evidence(batches: Batches) -> Iterator[list[np.ndarray]]:
             term_sums, totals = np.zeros_like(values.value), []
+            is_met = np.zeros(term_sums.shape[1], bool)
             for block, positions in _positioned_blocks(batches, terms):
                 own_sums, own_totals = solver.sums(block, np.take(values.value, positions, axis=1), summary)
                 term_sums[:, positions] += own_sums
+                is_met[positions] = True
                 totals.append(own_totals)
             if totals:
-                yield [term_sums, sum(totals)]
+                yield [term_sums, sum(totals), is_met.sum(keepdims=True)]
 
-        term_sums, totals = tree_sum(blocks, evidence, self._values.nbytes)
+        sent_bytes = self._met and self._met * 8 * solver.topics
+        term_sums, totals, (met,) = tree_sum(_one_task_per_core(blocks), evidence, self.values.nbytes, sent_bytes)
         values.destroy()
-        updated = solver.update(self._values, term_sums, totals)
-        return BroadcastFactors(self._spark, solver, terms, updated), totals
+        updated = solver.update(self.values, term_sums, totals)
+        return BroadcastFactors(self._spark, solver, terms, updated, int(met)), totals
 
-    def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> Factors:
-        return BroadcastFactors(self._spark, solver, self._terms, function(self._values))
+    def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> "BroadcastFactors":
+        return BroadcastFactors(self._spark, solver, self.terms, function(self.values), self._met)
 
 
 class _Placement(NamedTuple):
-    """The ``source`` blocks arranged for joins: themselves by ``block_id``, and their lists of terms by ``term``."""
+    """The ``source`` blocks arranged for joins: themselves by ``block_id``, and their rare terms by ``term``."""
 
     source: DataFrame
     blocks: DataFrame
     terms: DataFrame
 
 
-def _term_lists(blocks: DataFrame) -> DataFrame:
-    return blocks.selectExpr("block_id", "posexplode(terms) AS (position, term)")
-
-
 class TableFactors(Factors):
-    """Factors of any size. A term travels once for each block that has it, never once for each article.
+    """Factors of any size: the ``common`` ones, which are broadcast, and the ``rare`` ones as ``term, factors, df``.
 
-    The first pass partitions the corpus and hands it on to the next factors, so later passes move only factors.
+    A rare term travels once for each of the few blocks that have it. The first pass partitions the corpus and
+    hands it on to the next factors, so later passes move only factors. The table must be materialized.
     """
 
-    def __init__(self, solver: Solver, table: DataFrame, placement: _Placement | None = None) -> None:
+    def __init__(self, common: BroadcastFactors, rare: DataFrame, placement: _Placement | None = None) -> None:
+        solver = common.solver
+
         def summaries(batches: Batches) -> Iterator[list[np.ndarray]]:
-            yield [solver.summarize(np.zeros((solver.topics, 0)))]
             for batch in batches:
                 yield [solver.summarize(lists_to_matrix(batch["factors"], solver.topics))]
 
-        self._table, self._placement = materialize(table), placement
-        self.solver, (self.summary,) = solver, tree_sum(self._table, summaries, 8 * solver.topics**2)
+        (of_rare,) = tree_sum(rare.select("factors"), summaries, 8 * solver.topics**2) or [0]
+        self.solver, self.summary = solver, common.summary + of_rare
+        self._common, self._rare, self._placement = common, rare, placement
 
     def table(self) -> DataFrame:
-        return self._table
+        return self._common.table().union(self._rare.select("term", "factors"))
 
     def map_blocks(self, blocks: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
-        topics = self.solver.topics
+        terms, values = self._common.terms, blocks.sparkSession.sparkContext.broadcast(self._common.values)
 
         def apply(batches: Batches) -> Batches:
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield function(unpack(batch, row), lists_to_matrix(batch["factors"][row].values, topics))
+            for block, factors, _ in _supplied_blocks(batches, terms, values):
+                yield function(block, factors)
 
-        blocks, terms = self._placement[1:] if self._has_placed(blocks) else (blocks, _term_lists(blocks))
-        needed = (
-            terms.join(unbounded(self._table), "term")
-            .groupBy("block_id")
-            .agg(F.expr("sort_array(collect_list(struct(position, factors))).factors AS factors"))
-        )
-        return blocks.join(unbounded(needed), "block_id").mapInArrow(apply, schema)
+        return self._with_rare_factors(blocks).mapInArrow(apply, schema)
 
     def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
         solver, summary = self.solver, self.summary
+        terms, values = self._common.terms, blocks.sparkSession.sparkContext.broadcast(self._common.values)
         if not self._has_placed(blocks):
-            arranged = materialize_by(blocks, "block_id"), materialize_by(_term_lists(blocks), "term")
+            arranged = materialize_by(blocks, "block_id"), materialize_by(self._rare_terms(blocks), "term")
             self._placement = _Placement(blocks, *arranged)
 
-        def evidence(block: Block, factors: np.ndarray) -> pa.RecordBatch:
-            term_sums, totals = solver.sums(block, factors, summary)
-            count = totals.shape[1]
-            return pa.record_batch(
-                {
-                    "term": pa.concat_arrays([block.terms, pa.nulls(count, block.terms.type)]),
-                    "total_no": np.concatenate([np.full(len(block.terms), -1), np.arange(count)]),
-                    "sums": matrix_to_lists(np.hstack([term_sums, totals])),
-                }
-            )
-
-        sums = materialize(
-            self.map_blocks(blocks, evidence, "term string, total_no bigint, sums array<double>")
-            .groupBy("term", "total_no")
-            .agg(F.array(*(F.expr(f"sum(sums[{topic}])") for topic in range(solver.topics))).alias("sums"))
-        )
-        total_rows = sums.where("total_no >= 0").select("total_no", "sums").collect()
-        totals = np.column_stack([row.sums for row in sorted(total_rows)])
-        rows = self._table.join(unbounded(sums), "term").select("term", "factors", "sums")
-        updated = self._map_terms(rows, partial(solver.update, totals=totals))
-        return TableFactors(solver, updated, self._placement), totals
+        def evidence(batches: Batches) -> Batches:
+            """The ``sums`` of each block's rare terms, and one ``part`` for all the common terms and the totals."""
+            term_sums, totals = np.zeros_like(values.value), []
+            for block, factors, positions in _supplied_blocks(batches, terms, values):
+                own_sums, own_totals = solver.sums(block, factors, summary)
+                is_rare = positions < 0
+                term_sums[:, positions[~is_rare]] += own_sums[:, ~is_rare]
+                totals.append(own_totals)
+                rows = pa.record_batch(
+                    {
+                        "term": block.terms.filter(is_rare),
+                        "sums": matrix_to_lists(own_sums[:, is_rare]),
+                        "part": pa.nulls(is_rare.sum(), pa.binary()),
+                    }
+                )
+                yield rows
+            if totals:
+                yield pa.RecordBatch.from_pylist([{"part": to_part([term_sums, sum(totals)])}], rows.schema)
+
+        supplied = _one_task_per_core(self._with_rare_factors(blocks))
+        found = materialize(supplied.mapInArrow(evidence, "term string, sums array<double>, part binary"))
+        term_sums, totals = sum_parts(found, self._common.values.nbytes)
+        values.destroy()
+        update = partial(solver.update, totals=totals)
+        added = F.array(*(F.expr(f"sum(sums[{topic}])") for topic in range(solver.topics))).alias("sums")
+        sums = found.where("term IS NOT NULL").groupBy("term").agg(added)
+        rare = self._map_terms(self._rare.join(unbounded(sums), "term"), update, "factors", "sums")
+        common = self._common.convert(solver, partial(update, term_sums=term_sums))
+        return TableFactors(common, materialize_by(rare, "term"), self._placement), totals
 
     def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> Factors:
-        return TableFactors(solver, self._map_terms(self._table, function), self._placement)
+        """Fewer topics leave room to broadcast more terms, and maybe all."""
+        others = materialize(self._map_terms(self._rare, function, "factors"))
+        return _split(self._common.convert(solver, function), others, self._placement)
 
     def _has_placed(self, blocks: DataFrame) -> bool:
         return self._placement is not None and self._placement.source is blocks
 
-    def _map_terms(self, rows: DataFrame, function: Callable[..., np.ndarray]) -> DataFrame:
-        """New ``factors`` for each term, from the matrices that the columns after ``term`` hold."""
+    def _rare_terms(self, blocks: DataFrame) -> DataFrame:
+        """``block_id, position, term`` for the terms of each block that are not broadcast."""
+        terms = self._common.terms
+
+        def listed(batches: Batches) -> Batches:
+            for batch in batches:
+                for block_id, own in zip(batch["block_id"], batch["terms"]):
+                    rare = np.flatnonzero(positions_among(own.values, terms.value) < 0).astype(np.int32)
+                    yield pa.record_batch(
+                        {"block_id": pa.repeat(block_id, len(rare)), "position": rare, "term": own.values.take(rare)}
+                    )
+
+        return blocks.select("block_id", "terms").mapInArrow(listed, "block_id bigint, position int, term string")
+
+    def _with_rare_factors(self, blocks: DataFrame) -> DataFrame:
+        """Add to each block its ``rare`` terms' positions and factors."""
+        blocks, terms = self._placement[1:] if self._has_placed(blocks) else (blocks, self._rare_terms(blocks))
+        needed = (
+            terms.join(unbounded(self._rare), "term")
+            .groupBy("block_id")
+            .agg(F.expr("collect_list(struct(position, factors)) AS rare"))
+        )
+        return blocks.join(unbounded(needed), "block_id", "left")
+
+    def _map_terms(self, rows: DataFrame, function: Callable[..., np.ndarray], *matrices: str) -> DataFrame:
+        """New ``factors`` for each term, from the columns that hold ``matrices``."""
         topics = self.solver.topics
 
         def apply(batches: Batches) -> Batches:
             for batch in batches:
-                factors = function(*(lists_to_matrix(column, topics) for column in batch.columns[1:]))
-                yield pa.record_batch({"term": batch["term"], "factors": matrix_to_lists(factors)})
+                factors = function(*(lists_to_matrix(batch[name], topics) for name in matrices))
+                yield pa.record_batch({"term": batch["term"], "factors": matrix_to_lists(factors), "df": batch["df"]})
+
+        return rows.mapInArrow(apply, "term string, factors array<double>, df bigint")
 
-        return rows.mapInArrow(apply, "term string, factors array<double>")
+
+def _one_task_per_core(blocks: DataFrame) -> DataFrame:
+    return blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
 
 
 def _positioned_blocks(batches: Batches, terms: Broadcast) -> Iterator[tuple[Block, np.ndarray]]:
@@ -201,4 +267,20 @@ def _positioned_blocks(batches: Batches, terms: Broadcast) -> Iterator[tuple[Blo
         for row in range(len(batch)):
             block = unpack(batch, row)
             known = block.term_numbers
-            yield block, pc.index_in(block.terms, terms.value).to_numpy() if known is None else known
+            yield block, positions_among(block.terms, terms.value) if known is None else known
+
+
+def _supplied_blocks(
+    batches: Batches, terms: Broadcast, values: Broadcast
+) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+    """Each block with the factors of all its terms, and their positions among the common terms; -1 for rare ones."""
+    for batch in batches:
+        for row in range(len(batch)):
+            block = unpack(batch, row)
+            positions = positions_among(block.terms, terms.value)
+            factors = np.zeros((len(values.value), len(positions)))
+            factors[:, positions >= 0] = np.take(values.value, positions[positions >= 0], axis=1)
+            if batch["rare"][row].is_valid:
+                at, of_rare = batch["rare"][row].values.flatten()
+                factors[:, at.to_numpy()] = lists_to_matrix(of_rare, len(factors))
+            yield block, factors, positions

@@ -7,7 +7,10 @@ import pytest
 
 from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
+from storyatlas.models.solvers import Lda, Nmf
+from storyatlas.models.topics import fit_models
 from storyatlas.operators import places
+from storyatlas.operators.terms import Corpus
 from tests.support import articles_of, exchanges_of, frame, rows_of
 
 
@@ -44,3 +47,27 @@ def test_a_classifier_scores_like_naive_bayes_without_a_row_for_each_article_and
     assert rows_of(predicted) == wanted
     in_pieces = examples.selectExpr("article_id", "explode(array(slice(tokens, 1, 5), slice(tokens, 6, 300))) tokens")
     assert rows_of(classifier.predict(in_pieces)) == wanted
+
+
+@pytest.fixture(scope="module")
+def wordy(spark):
+    """Made-up articles on three subjects, each with two words that no other has."""
+    rng = random.Random(0)
+    subjects = [" ".join(f"{'xyz'[n % 3]}{rng.randrange(12)}" for _ in range(40)) for n in range(90)]
+    return articles_of(spark, [f"{body} only{n} just{n}" for n, body in enumerate(subjects)])
+
+
+@pytest.fixture(scope="module")
+def corpus(wordy, lexicon):
+    return Corpus.fit(wordy, lexicon)
+
+
+def test_only_the_factors_of_rare_terms_are_shuffled(corpus, broadcast_limit):
+    solvers = Lda(3, max_passes=2), Nmf(3, max_passes=2)
+    blocks, models = fit_models(corpus, *solvers)
+    wanted = [[shares for _, shares in rows_of(model.shares(blocks))] for model in models]
+    broadcast_limit(5_000)
+    blocks, models = fit_models(corpus, *solvers)
+    for model, expectation in zip(models, wanted):
+        assert rows_of(model.factors._rare.select("df").distinct()) == [(1,)]
+        np.testing.assert_allclose([shares for _, shares in rows_of(model.shares(blocks))], expectation, atol=1e-5)
