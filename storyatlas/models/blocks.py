@@ -15,6 +15,9 @@ from storyatlas.operators.tree_sum import Batches
 
 ship_with_tasks(__name__)
 
+# Bags are gathered up to this size, since every block lists and looks up its terms anew.
+_BAG_BYTES_PER_BLOCK = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Block:
@@ -80,7 +83,7 @@ class Block:
 
 
 def to_blocks(corpus: Corpus) -> DataFrame:
-    """The corpus's unit-length TF-IDF vectors, materialized with one row for each Arrow batch of articles.
+    """The corpus's unit-length TF-IDF vectors, materialized with one row for each block of articles.
 
     If the vocabulary may be broadcast, each task weighs its own articles and nothing is shuffled.
     """
@@ -89,7 +92,7 @@ def to_blocks(corpus: Corpus) -> DataFrame:
         rows, vocabulary = corpus.bags, spark.sparkContext.broadcast(weights.toArrow().sort_by("term").combine_chunks())
 
         def pack(batches: Batches) -> Batches:
-            for block in map(Block.counted, batches):
+            for block in _counted(batches):
                 numbers = positions_among(block.terms, vocabulary.value["term"])
                 known = numbers[numbers >= 0]
                 yield from _packed(block.narrowed(numbers >= 0), vocabulary.value["idf"].to_numpy()[known], known)
@@ -110,8 +113,8 @@ def look_up_terms(bags: DataFrame, table: DataFrame) -> DataFrame:
     """
 
     def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from _packed(Block.counted(batch))
+        for block in _counted(batches):
+            yield from _packed(block)
 
     blocks = _stored(bags.mapInArrow(pack, _schema(bags)))
     found = (
@@ -141,6 +144,18 @@ def positions_among(own: pa.Array, terms: pa.Array | pa.ChunkedArray) -> np.ndar
     return positions
 
 
+def _counted(bags: Batches) -> Iterator[Block]:
+    held, size = [], 0
+    for batch in bags:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BAG_BYTES_PER_BLOCK:
+            yield Block.counted(pa.concat_batches(held))
+            held, size = [], 0
+    if held:
+        yield Block.counted(pa.concat_batches(held))
+
+
 def _schema(bags: DataFrame) -> str:
     packed = "sizes binary, columns binary, counts binary, weights binary, term_numbers binary"
     return f"ids array<{bags.schema['article_id'].dataType.simpleString()}>, terms array<string>, {packed}"

@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from storyatlas.execution import planned_with
+from storyatlas.models.blocks import to_blocks
 from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.solvers import Lda, Nmf
-from storyatlas.models.topics import fit_models
+from storyatlas.models.topics import consensus_topics, fit_models
 from storyatlas.operators import places
 from storyatlas.operators.terms import Corpus
 from tests.support import articles_of, exchanges_of, frame, rows_of
@@ -71,3 +73,16 @@ def test_only_the_factors_of_rare_terms_are_shuffled(corpus, broadcast_limit):
     for model, expectation in zip(models, wanted):
         assert rows_of(model.factors._rare.select("df").distinct()) == [(1,)]
         np.testing.assert_allclose([shares for _, shares in rows_of(model.shares(blocks))], expectation, atol=1e-5)
+
+
+def test_topics_that_fit_the_broadcast_are_picked_without_joining_factors(corpus, broadcast_limit):
+    wanted = rows_of(consensus_topics(corpus, topics=1, model_topics=3))
+    broadcast_limit(10_000)
+    picked = consensus_topics(corpus, topics=1, model_topics=3)
+    assert not any("factors" in columns for columns in exchanges_of(picked))
+    assert rows_of(picked) == wanted
+
+
+def test_small_arrow_batches_are_gathered_into_one_block(corpus):
+    bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
