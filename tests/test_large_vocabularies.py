@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from storyatlas.execution import planned_with
+from storyatlas.models import factors
 from storyatlas.models.blocks import to_blocks
 from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
@@ -83,6 +84,12 @@ def test_topics_that_fit_the_broadcast_are_picked_without_joining_factors(corpus
     assert rows_of(picked) == wanted
 
 
+def test_each_model_of_a_sweep_is_held_as_its_own_size_allows(corpus, broadcast_limit):
+    broadcast_limit(10_000)
+    _, models = fit_models(corpus, Nmf(3, max_passes=1), Nmf(10, max_passes=1))
+    assert [type(model.factors) for model in models] == [factors.BroadcastFactors, factors.TableFactors]
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
