@@ -12,9 +12,9 @@ from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.solvers import Lda, Nmf
 from storyatlas.models.topics import consensus_topics, fit_models
-from storyatlas.operators import places
+from storyatlas.operators import places, tree_sum
 from storyatlas.operators.terms import Corpus
-from tests.support import articles_of, exchanges_of, frame, rows_of
+from tests.support import articles_of, exchanges_of, frame, plans_run_by, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,13 @@ def test_each_model_of_a_sweep_is_held_as_its_own_size_allows(corpus, broadcast_
     assert [type(model.factors) for model in models] == [factors.BroadcastFactors, factors.TableFactors]
 
 
+def test_a_pass_over_many_blocks_shuffles_no_sums(spark, corpus, monkeypatch):
+    monkeypatch.setattr(tree_sum, "_GATHER_BYTES", 0)
+    blocks, (model,) = fit_models(Corpus(corpus.bags.repartition(12), corpus.vocabulary), Lda(3, max_passes=1))
+    (plan,) = plans_run_by(spark, lambda: model.factors.advance(blocks))
+    assert "Exchange" not in dict(plan)
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
