@@ -97,6 +97,15 @@ def test_a_pass_over_many_blocks_shuffles_no_sums(spark, corpus, monkeypatch):
     assert "Exchange" not in dict(plan)
 
 
+def test_a_task_sends_sums_only_for_the_terms_that_it_met(spark):
+    sums = np.zeros((5, 10_000))
+    sums[:, ::100] = np.arange(500).reshape(5, 100)
+    part = tree_sum.to_part([sums, np.arange(3)])
+    assert len(part) < sums.nbytes / 20
+    total, numbers = tree_sum.sum_parts(frame(spark, "part binary", [(part,), (None,), (part,)]), sums.nbytes)
+    assert (total == 2 * sums).all() and numbers.tolist() == [0, 2, 4]
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
