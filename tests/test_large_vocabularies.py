@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from storyatlas.execution import planned_with
-from storyatlas.models import factors
+from storyatlas.models import factors, saved
 from storyatlas.models.blocks import to_blocks
 from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
@@ -14,6 +14,7 @@ from storyatlas.models.solvers import Lda, Nmf
 from storyatlas.models.topics import consensus_topics, fit_models
 from storyatlas.operators import places, tree_sum
 from storyatlas.operators.terms import Corpus
+from storyatlas.sources.store import Store
 from tests.support import articles_of, exchanges_of, frame, plans_run_by, rows_of
 
 
@@ -106,6 +107,16 @@ def test_a_task_sends_sums_only_for_the_terms_that_it_met(spark):
     assert (total == 2 * sums).all() and numbers.tolist() == [0, 2, 4]
 
 
+def test_a_saved_model_is_broadcast_again_if_its_factors_fit(spark, corpus, broadcast_limit, tmp_path):
+    store = Store(spark, str(tmp_path))
+    blocks, (model,) = fit_models(corpus, Nmf(3, max_passes=2))
+    saved.save_topic_model(store, model, corpus.vocabulary)
+    broadcast_limit(10_000)
+    shares = saved.load_topic_model(store).shares(blocks)
+    assert not exchanges_of(shares)
+    assert rows_of(shares) == rows_of(model.shares(blocks))
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
