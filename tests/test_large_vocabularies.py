@@ -117,6 +117,18 @@ def test_a_saved_model_is_broadcast_again_if_its_factors_fit(spark, corpus, broa
     assert rows_of(shares) == rows_of(model.shares(blocks))
 
 
+def test_a_large_tagger_gives_every_token_the_same_odds_without_shuffling_it(spark, reports, lexicon, broadcast_limit):
+    tagger = ProperNounTagger.fit(reports, lexicon)
+    bodies = ["rain hit TOWN7 and town\N{SOFT HYPHEN}31. Newtown12 of town3", "", None]
+    unseen = articles_of(spark, bodies).select("article_id", "detail")
+    wanted = [rows_of(tagger.tag(unseen, lexicon, by_segment)) for by_segment in (True, False)]
+    broadcast_limit(1_500)
+    for by_segment, expectation in zip((True, False), wanted):
+        tagged = tagger.tag(unseen, lexicon, by_segment)
+        assert not any("pos" in columns for columns in exchanges_of(tagged))
+        assert rows_of(tagged) == expectation
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
