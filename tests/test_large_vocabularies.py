@@ -129,6 +129,20 @@ def test_a_large_tagger_gives_every_token_the_same_odds_without_shuffling_it(spa
         assert rows_of(tagged) == expectation
 
 
+def test_a_large_saved_tagger_reads_records_that_are_known_by_file_and_number(
+    spark, reports, lexicon, broadcast_limit, tmp_path
+):
+    store = Store(spark, str(tmp_path))
+    ProperNounTagger.fit(reports, lexicon).save(store)
+    key = "struct(string(article_id % 3) AS file_path, article_id DIV 3 AS record_no) AS article_id"
+    records, tagger = reports.selectExpr(key, "detail"), ProperNounTagger.load(store)
+    wanted = rows_of(tagger.tag(records, lexicon))
+    broadcast_limit(1_500)
+    tagged = tagger.tag(records, lexicon)
+    assert not any("pos" in columns for columns in exchanges_of(tagged))
+    assert rows_of(tagged) == wanted
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
