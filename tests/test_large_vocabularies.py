@@ -14,8 +14,9 @@ from storyatlas.models.solvers import Lda, Nmf
 from storyatlas.models.topics import consensus_topics, fit_models
 from storyatlas.operators import places, tree_sum
 from storyatlas.operators.terms import Corpus
+from storyatlas.reports import themes
 from storyatlas.sources.store import Store
-from tests.support import articles_of, exchanges_of, frame, plans_run_by, rows_of
+from tests.support import articles_of, assert_same_table, exchanges_of, frame, plans_run_by, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +144,20 @@ def test_a_large_saved_tagger_reads_records_that_are_known_by_file_and_number(
     assert rows_of(tagged) == wanted
 
 
+def test_topic_trends_join_no_factors_when_those_fit_the_broadcast(wordy, corpus, broadcast_limit):
+    located = wordy.selectExpr("article_id", "article_id % 2 AS focus_location", "DATE'2024-01-05' publication_date")
+
+    def trends():
+        blocks, (model,) = fit_models(corpus, Nmf(3, max_passes=2))
+        return themes.place_topic_trends(located, model, blocks)
+
+    wanted = trends().toArrow()
+    broadcast_limit(10_000)
+    found = trends()
+    assert not any("factors" in columns for columns in exchanges_of(found))
+    assert_same_table(found.toArrow(), wanted)
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
