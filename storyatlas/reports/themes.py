@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import materialize, unbounded
+from storyatlas.execution import materialize, planned_with, unbounded
 from storyatlas.functions import text
 from storyatlas.models.solvers import Nmf
 from storyatlas.models.topics import TopicModel, fit_models
@@ -31,6 +31,8 @@ def place_keywords(locations: DataFrame, corpus: Corpus, gazetteer: Gazetteer, c
         .groupBy("focus_location", "term")
         .agg(F.expr("sum(weight) AS score"), F.expr("count(*) AS articles"))
     )
+    if corpus.partitions:
+        scores = planned_with(scores, {"spark.sql.shuffle.partitions": str(corpus.partitions)})
     # Sums differ in their last digits with the order of addition, which must not decide a rank.
     ranked = top_terms(without_own_place_words(scores, gazetteer), ["focus_location"], count, "round(score, 9) DESC")
     return ranked.select("focus_location", "term_rank", "term", "score", "articles")

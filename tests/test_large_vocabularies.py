@@ -12,7 +12,7 @@ from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.solvers import Lda, Nmf
 from storyatlas.models.topics import consensus_topics, fit_models
-from storyatlas.operators import places, tree_sum
+from storyatlas.operators import places, terms, tree_sum
 from storyatlas.operators.terms import Corpus
 from storyatlas.reports import themes
 from storyatlas.sources.store import Store
@@ -158,6 +158,16 @@ def test_topic_trends_join_no_factors_when_those_fit_the_broadcast(wordy, corpus
     assert_same_table(found.toArrow(), wanted)
 
 
+def test_a_larger_corpus_is_weighed_in_more_tasks(wordy, corpus, gazetteer, monkeypatch):
+    located = wordy.select("article_id").crossJoin(gazetteer.names.selectExpr("min(name) AS focus_location"))
+    monkeypatch.setattr(terms, "_USES_PER_TASK", 100)
+    spread = Corpus.fit(wordy, gazetteer.lexicon)
+    assert spread.weights().rdd.getNumPartitions() > corpus.weights().count() / 100
+    found, wanted = (themes.place_keywords(located, each, gazetteer).toArrow() for each in (spread, corpus))
+    assert len(wanted) == 10
+    assert_same_table(found, wanted)
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
