@@ -168,6 +168,16 @@ def test_a_larger_corpus_is_weighed_in_more_tasks(wordy, corpus, gazetteer, monk
     assert_same_table(found, wanted)
 
 
+def test_records_known_by_file_and_number_get_their_topics_without_joining_factors(corpus, broadcast_limit):
+    key = "struct(string(article_id % 3) AS file_path, article_id DIV 3 AS record_no) AS article_id"
+    records = Corpus(corpus.bags.selectExpr(key, "terms"), corpus.vocabulary)
+    wanted = rows_of(consensus_topics(records, topics=1, model_topics=3))
+    broadcast_limit(10_000)
+    picked = consensus_topics(records, topics=1, model_topics=3)
+    assert not any("factors" in columns for columns in exchanges_of(picked))
+    assert rows_of(picked) == wanted
+
+
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
