@@ -5,6 +5,7 @@ Arrow batch at once, as one block-diagonal matrix, which an article leaves when
 """
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ ship_with_tasks(__name__)
 
 _NMF_TOLERANCE = 1e-4
 _NMF_STEPS_BETWEEN_CHECKS = 5
-_ARTICLES_AT_ONCE = 256
+_ARTICLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -60,15 +61,9 @@ class _Matrices:
             sentence_counts,
         )
 
-    def only(self, kept: np.ndarray) -> tuple["_Matrices", np.ndarray, np.ndarray]:
-        """The matrices of the marked articles, and marks for the sentences and the columns that they have."""
-        rows, columns = np.repeat(kept, self.sentence_counts), np.repeat(kept, self.articles.sizes)
-        parts = self.sentences.only(rows, columns), self.articles.only(kept, columns), self.sentence_counts[kept]
-        return _Matrices(*parts), rows, columns
-
     def over_sentences(self, values: np.ndarray) -> np.ndarray:
         """Sum values of the sentences, along the last axis, for each article."""
-        return np.add.reduceat(values, np.cumsum(self.sentence_counts) - self.sentence_counts, axis=-1)
+        return _run_sums(values, self.sentence_counts)
 
     def first_mix(self, topics: int) -> np.ndarray:
         """Start each topic on its own stretch of the article, which needs no random numbers."""
@@ -81,38 +76,105 @@ class _Matrices:
         return pick_terms(self.articles, factors.round(5), self.over_sentences(mix).round(5), len(factors), terms)
 
 
-def _sweep(solution: np.ndarray, targets: np.ndarray, grams: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-    """Solve for one topic after another, holding the rest fixed. Each article has a Gram matrix of its own."""
-    solution = solution.copy()
-    for topic, gram in enumerate(np.repeat(grams, repeats, axis=-1)):
-        step = (targets[topic] - (gram * solution).sum(axis=0)) / gram[topic]
-        solution[topic] = np.maximum(solution[topic] + step, 1e-9)
-    return solution
+@dataclass(frozen=True)
+class _Axis:
+    """The rows or the columns of a block-diagonal matrix. Equal ones are held as one line.
+
+    Attributes:
+        counts: how many lines each article has.
+        lines: the line of each entry.
+        copies: how many rows or columns each line stands for.
+    """
+
+    counts: np.ndarray
+    lines: np.ndarray
+    copies: np.ndarray
+
+    def only(self, articles: np.ndarray) -> tuple["_Axis", np.ndarray]:
+        """The axis of the marked articles, and marks for the lines that they have."""
+        kept = np.repeat(articles, self.counts)
+        lines = (np.cumsum(kept) - 1)[self.lines[kept[self.lines]]]
+        return _Axis(self.counts[articles], lines, self.copies[kept]), kept
+
+
+def _run_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, counts.cumsum() - counts, axis=-1)
+
+
+def _without_twins(matrices: _Matrices) -> tuple[_Axis, _Axis, np.ndarray, np.ndarray]:
+    """Rows, columns and weights of the sentences, and the line that stands for each of the original columns.
+
+    Most terms occur in one sentence only. Those that share it and their weight have equal factors at every step.
+    """
+    sentences = matrices.sentences
+    rows = np.repeat(np.arange(len(sentences.sizes)), sentences.sizes)
+    lone = np.flatnonzero(np.bincount(sentences.columns)[sentences.columns] == 1)
+    lone = lone[np.lexsort((sentences.weights[lone], rows[lone]))]
+    leads = (np.diff(rows[lone], prepend=-1) != 0) | (np.diff(sentences.weights[lone], prepend=0) != 0)
+    leader = np.arange(len(sentences.terms))
+    leader[sentences.columns[lone]] = sentences.columns[lone[leads]][np.cumsum(leads) - 1]
+    copies = np.bincount(leader, minlength=len(leader)).astype(float)
+    kept = copies > 0
+    line, entries = np.cumsum(kept) - 1, kept[sentences.columns]
+    return (
+        _Axis(matrices.sentence_counts, rows[entries], np.ones(len(sentences.sizes))),
+        _Axis(matrices.articles.by_article(kept.astype(np.intp)), line[sentences.columns[entries]], copies[kept]),
+        sentences.weights[entries],
+        line[leader],
+    )
+
+
+def _sweep(solution: np.ndarray, own: _Axis, fixed: np.ndarray, other: _Axis, weights: np.ndarray) -> None:
+    """Solve in place for one topic after another, holding the rest. Each article has a Gram matrix of its own."""
+    counted, grams = fixed * other.copies, {}
+    for topic, partner in combinations_with_replacement(range(len(fixed)), 2):
+        gram = _run_sums(counted[topic] * fixed[partner], other.counts).repeat(own.counts)
+        grams[topic, partner] = grams[partner, topic] = gram
+    for topic, values in enumerate(counted):
+        rest = np.bincount(own.lines, values[other.lines] * weights)
+        for partner in range(len(fixed)):
+            if partner != topic:
+                rest -= grams[topic, partner] * solution[partner]
+        rest /= grams[topic, topic]
+        np.maximum(rest, 1e-9, out=solution[topic])
 
 
 def _fit_nmf(matrices: _Matrices, topics: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Factors and sentence mixes by hierarchical alternating least squares (Cichocki and Phan, 2009)."""
+    """Factors and sentence mixes by hierarchical alternating least squares (Cichocki and Phan, 2009).
+
+    An article's result is taken when it converges. Such articles leave the arrays once they make up an eighth.
+    """
+    rows, columns, weights, line_of_column = _without_twins(matrices)
     mix = matrices.first_mix(topics)
-    factors = matrices.sentences.project_back(mix, matrices.sentences.weights)
-    mix /= np.repeat(matrices.sentence_counts, matrices.sentence_counts)
-    active, rows, columns = matrices, np.arange(mix.shape[1]), np.arange(factors.shape[1])
-    for _ in range(0, max_steps, _NMF_STEPS_BETWEEN_CHECKS):
-        sentences, articles = active.sentences, active.articles
-        own_mix, own_factors = mix[:, rows], factors[:, columns]
+    factors = np.stack([np.bincount(columns.lines, topic[rows.lines] * weights) for topic in mix])
+    mix /= np.repeat(rows.counts, rows.counts)
+    final_mix, final_factors = mix.copy(), factors.copy()
+    held_rows, held_columns = np.arange(mix.shape[1]), np.arange(factors.shape[1])
+    moving = np.ones(len(rows.counts), bool)
+    for steps_left in range(max_steps, 0, -_NMF_STEPS_BETWEEN_CHECKS):
+        earlier = factors.copy()
         for _ in range(_NMF_STEPS_BETWEEN_CHECKS):
-            grams = articles.by_article(own_factors[:, None] * own_factors)
-            own_mix = _sweep(own_mix, sentences.project(own_factors), grams, active.sentence_counts)
-            grams = active.over_sentences(own_mix[:, None] * own_mix)
-            own_factors = _sweep(own_factors, sentences.project_back(own_mix, sentences.weights), grams, articles.sizes)
-        change = articles.by_article(np.square(own_factors - factors[:, columns]).sum(axis=0))
-        size = articles.by_article(np.square(own_factors).sum(axis=0))
-        mix[:, rows], factors[:, columns] = own_mix, own_factors
-        if not (moving := change > _NMF_TOLERANCE**2 * size).any():
+            _sweep(mix, rows, factors, columns, weights)
+            _sweep(factors, columns, mix, rows, weights)
+        change, size = (
+            _run_sums(np.square(values).sum(axis=0) * columns.copies, columns.counts)
+            for values in (factors - earlier, factors)
+        )
+        goes_on = (change > _NMF_TOLERANCE**2 * size) & (steps_left > _NMF_STEPS_BETWEEN_CHECKS)
+        done_rows, done_columns = (np.flatnonzero((moving & ~goes_on).repeat(axis.counts)) for axis in (rows, columns))
+        final_mix[:, held_rows[done_rows]] = mix[:, done_rows]
+        final_factors[:, held_columns[done_columns]] = factors[:, done_columns]
+        moving &= goes_on
+        if not moving.any():
             break
-        active, kept_rows, kept_columns = active.only(moving)
-        rows, columns = rows[kept_rows], columns[kept_columns]
+        if 8 * moving.sum() <= 7 * len(moving):
+            weights = weights[np.repeat(moving, rows.counts)[rows.lines]]
+            (rows, kept_rows), (columns, kept_columns) = rows.only(moving), columns.only(moving)
+            mix, factors = mix.compress(kept_rows, axis=1), factors.compress(kept_columns, axis=1)
+            held_rows, held_columns, moving = held_rows[kept_rows], held_columns[kept_columns], moving[moving]
+    factors = final_factors.take(line_of_column, axis=1)
     lengths = np.sqrt(matrices.articles.by_article(factors * factors))
-    return factors, mix * np.repeat(lengths, matrices.sentence_counts, axis=1)
+    return factors, final_mix * np.repeat(lengths, matrices.sentence_counts, axis=1)
 
 
 def _fit_lda(matrices: _Matrices, topics: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:

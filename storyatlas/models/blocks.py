@@ -59,12 +59,6 @@ class Block:
         ids = self.ids.filter(sizes > 0)
         return Block(ids, self.terms.filter(terms), sizes[sizes > 0], columns, self.weights[entries])
 
-    def only(self, rows: np.ndarray, terms: np.ndarray) -> "Block":
-        """The block of the marked rows, which must have none but the marked terms."""
-        entries = np.repeat(rows, self.sizes)
-        columns = (np.cumsum(terms) - 1)[self.columns[entries]]
-        return Block(self.ids.filter(rows), self.terms.filter(terms), self.sizes[rows], columns, self.weights[entries])
-
     def by_article(self, values: np.ndarray) -> np.ndarray:
         """Sum values of the entries, along the last axis, for each article."""
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)

@@ -183,20 +183,21 @@ class Lda(TopicSolver):
         all_weights = block.weights.astype(np.float32)
         mix = np.ones((self.topics, len(block.sizes)))
         held, sizes, entries, weights = np.arange(len(block.sizes)), block.sizes, all_entries, all_weights
-        moving = np.ones(len(held), bool)
-        for _ in range(self.max_mix_steps):
-            expected_mix, scaled_weights = _scale_weights(mix[:, held], sizes, entries, weights)
+        moving, current = np.ones(len(held), bool), mix.copy()
+        for steps_left in range(self.max_mix_steps, 0, -1):
+            expected_mix, scaled_weights = _scale_weights(current, sizes, entries, weights)
             evidence = np.add.reduceat(entries * scaled_weights, np.cumsum(sizes) - sizes, axis=1)
-            renewed = self.prior + (expected_mix * evidence).astype(np.float64)
-            change = np.abs(renewed - mix[:, held]).mean(axis=0)
-            mix[:, held[moving]] = renewed[:, moving]
-            moving &= change > self.mix_tolerance
+            earlier, current = current, self.prior + (expected_mix * evidence).astype(np.float64)
+            goes_on = (np.abs(current - earlier).mean(axis=0) > self.mix_tolerance) & (steps_left > 1)
+            done = np.flatnonzero(moving & ~goes_on)
+            mix[:, held[done]] = current.take(done, axis=1)
+            moving &= goes_on
             if not moving.any():
                 break
             if 3 * moving.sum() <= 2 * len(moving):
                 kept = np.flatnonzero(np.repeat(moving, sizes))
                 held, sizes, entries, weights = held[moving], sizes[moving], entries.take(kept, axis=1), weights[kept]
-                moving = moving[moving]
+                moving, current = moving[moving], current.compress(moving, axis=1)
         return mix, expected_terms * block.project_back(*_scale_weights(mix, block.sizes, all_entries, all_weights))
 
 
