@@ -86,11 +86,15 @@ def pick_terms(block: Block, factors: np.ndarray, mix: np.ndarray, topics: int,
     strongest = np.argsort(-mix, axis=0, kind="stable")[:topics]
     owner = np.repeat(np.arange(len(block.sizes)), block.sizes)
     leading = np.arange(len(owner)) - (np.cumsum(block.sizes) - block.sizes)[owner] < terms
-    entries = np.concatenate(
-        [np.lexsort((-factors[topic[owner], block.columns], owner))[leading] for topic in strongest]
-    )
-    entries = entries[np.argsort(owner[entries], kind="stable")]
-    return as_lists(block.terms.take(block.columns[entries]), np.minimum(block.sizes, terms) * len(strongest))
+    # Each topic ranks the terms once, so that an entry's article and rank make one whole number to sort.
+    by_weight = np.argsort(-factors, axis=1, kind="stable")
+    ranks, width = np.argsort(by_weight, axis=1), factors.shape[1]
+    picked = [
+        by_weight[topic[owner[leading]], np.sort(owner * width + ranks[topic[owner], block.columns])[leading] % width]
+        for topic in strongest
+    ]
+    columns = np.concatenate(picked)[np.argsort(np.tile(owner[leading], len(strongest)), kind="stable")]
+    return as_lists(block.terms.take(columns), np.minimum(block.sizes, terms) * len(strongest))
 
 
 def _id_field(blocks: DataFrame) -> str:
