@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyatlas.execution import broadcast_limit, materialize, ship_with_tasks, unbounded
+from storyatlas.execution import materialize, ship_with_tasks, unbounded
+from storyatlas.operators.bags import count_terms, positions_among
 from storyatlas.operators.terms import Corpus
 from storyatlas.operators.tree_sum import Batches
 
@@ -42,12 +42,7 @@ class Block:
     @classmethod
     def counted(cls, bags: pa.RecordBatch) -> "Block":
         """The block of some ``article_id, terms`` bags, with sorted terms and their counts as the weights."""
-        words = bags["terms"].flatten()
-        terms = words.unique().drop_null().sort()
-        term_no = pc.index_in(words, terms).fill_null(-1).to_numpy()
-        article = np.repeat(np.arange(len(bags)), bags["terms"].value_lengths().fill_null(0))
-        cells, counts = np.unique((article * len(terms) + term_no)[term_no >= 0], return_counts=True)
-        article, columns = np.divmod(cells, len(terms))
+        terms, article, columns, counts = count_terms(bags["terms"])
         with_terms, sizes = np.unique(article, return_counts=True)
         return cls(bags["article_id"].take(with_terms), terms, sizes, columns, counts)
 
@@ -81,9 +76,8 @@ def to_blocks(corpus: Corpus) -> DataFrame:
 
     If the vocabulary may be broadcast, each task weighs its own articles and nothing is shuffled.
     """
-    spark, weights = corpus.bags.sparkSession, corpus.vocabulary.terms.select("term", "idf")
-    if corpus.vocabulary.size <= broadcast_limit(spark):
-        rows, vocabulary = corpus.bags, spark.sparkContext.broadcast(weights.toArrow().sort_by("term").combine_chunks())
+    if vocabulary := corpus.vocabulary.broadcast():
+        rows = corpus.bags
 
         def pack(batches: Batches) -> Batches:
             for block in _counted(batches):
@@ -91,7 +85,7 @@ def to_blocks(corpus: Corpus) -> DataFrame:
                 known = numbers[numbers >= 0]
                 yield from _packed(block.narrowed(numbers >= 0), vocabulary.value["idf"].to_numpy()[known], known)
     else:
-        rows = look_up_terms(corpus.bags, weights)
+        rows = look_up_terms(corpus.bags, corpus.vocabulary.terms.select("term", "idf"))
 
         def pack(batches: Batches) -> Batches:
             for block, found in looked_up(batches):
@@ -130,14 +124,6 @@ def looked_up(batches: Batches) -> Iterator[tuple[Block, pa.StructArray]]:
             yield block.narrowed(is_found), found.take(np.argsort(positions))
 
 
-def positions_among(own: pa.Array, terms: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Where each of a block's terms stands among many, or -1. Only the block's are put in a hash table."""
-    found = pc.index_in(terms, own).fill_null(-1).to_numpy()
-    positions = np.full(len(own), -1)
-    positions[found[found >= 0]] = np.flatnonzero(found >= 0)
-    return positions
-
-
 def _counted(bags: Batches) -> Iterator[Block]:
     held, size = [], 0
     for batch in bags:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyatlas.execution import broadcast_limit, materialize, materialize_by, ship_with_tasks, unbounded
-from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, positions_among, unpack
+from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, unpack
 from storyatlas.models.solvers import Solver
+from storyatlas.operators.bags import positions_among
 from storyatlas.operators.skew import among_commonest
 from storyatlas.operators.terms import Vocabulary
 from storyatlas.operators.tree_sum import Batches, sum_parts, to_part, tree_sum

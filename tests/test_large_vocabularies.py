@@ -181,3 +181,14 @@ def test_records_known_by_file_and_number_get_their_topics_without_joining_facto
 def test_small_arrow_batches_are_gathered_into_one_block(corpus):
     bags = planned_with(corpus.bags.coalesce(1), {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     assert rows_of(to_blocks(Corpus(bags, corpus.vocabulary)).selectExpr("size(ids)")) == [(90,)]
+
+
+def test_a_corpus_is_packed_without_a_join_while_its_packed_vocabulary_fits_the_broadcast(
+    spark, corpus, broadcast_limit
+):
+    def is_joined(limit: int) -> bool:
+        broadcast_limit(limit)
+        return any("SortMergeJoin" in dict(plan) for plan in plans_run_by(spark, lambda: to_blocks(corpus)))
+
+    packed = sum(len(term.encode()) + 12 for (term,) in rows_of(corpus.vocabulary.terms, "term"))
+    assert [is_joined(packed), is_joined(packed - 1)] == [False, True]
