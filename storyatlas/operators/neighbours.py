@@ -20,6 +20,8 @@ _DENSE_SHARE = 1 / 400
 # A group is cut into up to this many tiles for the sake of parallel work, and into more only when they are full.
 _SMALL_TILES = 4
 _TILE_GROWTH = 16
+# Groups of up to half this many articles are compared in packs of about this many.
+_PACK_SIZE = 96
 
 
 def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -62,7 +64,8 @@ def _best_peers(seekers: pa.Table, peers: pa.Table, count: int) -> tuple[pa.Tabl
     """
     peers = peers.sort_by("article_id")
     similarity = _dot_products(seekers, peers)
-    closeness = np.where(similarity > 0, np.floor(similarity * 1e9 + 0.5), -1)
+    same_group = seekers["group_no"].to_numpy()[:, None] == peers["group_no"].to_numpy()
+    closeness = np.where(same_group & (similarity > 0), np.floor(similarity * 1e9 + 0.5), -1)
     story = peers["story"].combine_chunks().dictionary_encode().indices.to_numpy()
     everyone = np.arange(len(seekers))
     picks, found = [], []
@@ -122,15 +125,16 @@ def nearest_peers(vectors: DataFrame, group: list[str], count: int = 3, tile_siz
     is a task that multiplies two sparse matrices and passes on only a shortlist. So every peer is
     considered, but no pair of articles is ever a row unless it is among the best. A vector travels
     once for each tile, so tiles grow with the group, up to 16 times the ``tile_size`` that is multiplied at once.
+    Small groups are packed together, since starting a comparison costs more than making theirs.
     """
 
     def compare(cell: pa.Table) -> pa.Table:
         tiles = [cell.filter(pc.equal(cell["tile"], tile)) for tile in {cell["low"][0], cell["high"][0]}]
-        found = [_best_peers(cell.slice(0, 0), cell.slice(0, 1), count)[0]]
+        found = []
         for own, other in zip(tiles, reversed(tiles)):
             if len(other):
                 found += _search_tile(own.filter(own["is_seeker"]), other, count, tile_size)
-        return pa.concat_tables(found)
+        return pa.concat_tables(found or [_best_peers(cell.slice(0, 0), cell.slice(0, 1), count)[0]])
 
     content = f"{', '.join(group)}, terms, weights"
     members = materialize(
@@ -141,16 +145,19 @@ def nearest_peers(vectors: DataFrame, group: list[str], count: int = 3, tile_siz
         )
     )
     stand_ins = materialize(_shortlist(members, "article_id", count))
-    tile_counts = stand_ins.groupBy(*group).count().where("count > 1")
+    tile_counts = materialize(stand_ins.groupBy(*group).count().where("count > 1"))
+    is_small = f"2 * count <= {min(_PACK_SIZE, tile_size)}"
+    packs = (tile_counts.where(is_small).agg(F.sum("count")).first()[0] or 0) // _PACK_SIZE + 1
     tiles = f"greatest(least(ceil(count / {tile_size}), {_SMALL_TILES}), ceil(count / {tile_size * _TILE_GROWTH}))"
-    tile_counts = tile_counts.withColumn("tiles", F.expr(tiles))
+    tile_counts = tile_counts.withColumns({"tiles": F.expr(tiles), "group_no": F.monotonically_increasing_id()})
+    pack = f"IF({is_small}, -1 - pmod(xxhash64({', '.join(group)}), {packs}), group_no)"
     id_type = vectors.schema["article_id"].dataType.simpleString()
     compared = (
-        with_group_figures(stand_ins, tile_counts, group, "count")
+        with_group_figures(stand_ins, tile_counts.withColumn("pack", F.expr(pack)), group, "count")
         .selectExpr("*", "list_no = 1 AS is_seeker", "pmod(xxhash64(article_id), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0L, tiles - 1)) AS other")
         .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
-        .groupBy(*group, "low", "high")
+        .groupBy("pack", "low", "high")
         .applyInArrow(
             compare, f"text_key string, article_id {id_type}, story string, closeness double, similarity double"
         )
