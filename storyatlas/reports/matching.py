@@ -100,11 +100,19 @@ def threshold_sweep(
     """How many locations are gained, lost or moved at other first-word thresholds than that of the rules.
 
     The text is matched once, at the loosest threshold; each stricter one keeps some of those matches.
+    An article is scored only at the thresholds beyond which it loses a match, as the others repeat the next of those.
     """
     levels = sorted({*thresholds, rules.first_word_ratio})
+    reached = " ".join(f"WHEN ratio >= {level} THEN {level}" for level in reversed(levels))
+
+    def at(level: int) -> str:
+        return f"coalesce({', '.join(f'at[{stricter}]' for stricter in levels if stricter >= level)})"
+
     matches = (
         places.phrase_matches(articles, gazetteer, replace(rules, first_word_ratio=levels[0]))
-        .withColumn("threshold", F.explode(F.lit(levels)))
+        .selectExpr(*MATCH_COLUMNS, "ratio", f"CASE {reached} END AS reached")
+        .withColumn("thresholds", F.expr("collect_set(reached) OVER (PARTITION BY article_id)"))
+        .withColumn("threshold", F.explode("thresholds"))
         .where("ratio >= threshold")
         .withColumn("article_id", F.struct("article_id", "threshold"))
         .select(*MATCH_COLUMNS)
@@ -113,14 +121,14 @@ def threshold_sweep(
     by_article = outcomes.groupBy("article_id.article_id").agg(
         F.expr("map_from_entries(collect_list(struct(article_id.threshold, struct(focus_location, mentions)))) AS at")
     )
-    usual = f"at[{rules.first_word_ratio}].focus_location"
+    usual = f"{at(rules.first_word_ratio)}.focus_location"
     figures = [
         f"""struct({level} AS threshold,
-            coalesce(sum(at[{level}].mentions), 0) AS mentions,
-            count(at[{level}].focus_location) AS located,
-            count_if(at[{level}].focus_location IS NOT NULL AND {usual} IS NULL) AS gained,
-            count_if(at[{level}].focus_location IS NULL AND {usual} IS NOT NULL) AS lost,
-            count_if(at[{level}].focus_location != {usual}) AS moved)"""
+            coalesce(sum({at(level)}.mentions), 0) AS mentions,
+            count({at(level)}.focus_location) AS located,
+            count_if({at(level)}.focus_location IS NOT NULL AND {usual} IS NULL) AS gained,
+            count_if({at(level)}.focus_location IS NULL AND {usual} IS NOT NULL) AS lost,
+            count_if({at(level)}.focus_location != {usual}) AS moved)"""
         for level in thresholds
     ]
     return by_article.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline(figures)")
