@@ -17,3 +17,10 @@ def test_only_candidates_and_the_neighbours_of_matches_are_put_in_base_form(spar
     articles = articles_of(spark, ["Nobody idle? idle talks on Lahore. Stoke on the Falls"], header="Talk")
     mentions = places.place_mentions(articles, replace(gazetteer, lexicon=lexicon))
     assert rows_of(mentions, "seg", "pos", "label", "points") == [(1, 2, "lahore", 3), (2, 0, "stoke fall", 1)]
+
+
+def test_cleaning_a_text_lowers_each_word_once(spark, lexicon):
+    articles = articles_of(spark, ["The TALKS on fallsé_2x, Falls"]).select("detail")
+    cleaned = lexicon.with_tokens(articles, "tokens", "detail")
+    assert rows_of(cleaned, "tokens") == [(["talk", "fallsé_2x", "fall"],)]
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
