@@ -58,13 +58,16 @@ class CorpusTopics:
         While the corpus is fitted, the articles wait in a table of that layout, of which fitting reads only the
         terms. Those are weighed in their buckets, without a shuffle. With a given vocabulary, as for the batches
         of a stream, the articles wait in a checkpoint, which Spark clears away. Then they move a second time if
-        their topics are too many to broadcast.
+        their topics are too many to broadcast. Keywords that an article's own row can give need no join at all.
         """
         read = with_terms(located, lexicon)
         waiting = materialize(read) if self.vocabulary else layout.materialize(read)
         (bucket,) = ["article_id"] if self.vocabulary else layout.keys
         bags = waiting.select(*dict.fromkeys(["article_id", bucket]), "terms")
-        picked = self.picker(Corpus(bags, self.vocabulary or Vocabulary.fit(bags), bucket))
+        corpus = Corpus(bags, self.vocabulary or Vocabulary.fit(bags), bucket)
+        if self.picker is Corpus.keywords and (keywords := corpus.keyword_column()) is not None:
+            return waiting.withColumn("topics", keywords)
+        picked = self.picker(corpus)
         topics = picked.select(*(name for name in picked.columns if name in ("article_id", bucket, "topics")))
         if self.vocabulary:
             joined = waiting.join(broadcast_if_small(materialize(topics)), "article_id", "left")

@@ -1,6 +1,7 @@
 """Bags that are weighed in their own rows give exactly what joining their terms gives."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -23,3 +24,15 @@ def test_vectors_are_weighed_without_a_shuffle(corpus, broadcast_limit):
     assert not exchanges_of(vectors)
     broadcast_limit(0)
     assert rows_of(vectors) == rows_of(corpus.vectors()) != []
+
+
+def test_keywords_are_picked_without_a_shuffle(corpus, broadcast_limit):
+    keywords = corpus.keywords()
+    assert not exchanges_of(keywords)
+    broadcast_limit(0)
+    assert rows_of(keywords) == rows_of(corpus.keywords()) != []
+
+
+def test_an_article_in_several_bags_gets_the_keywords_of_them_all(corpus):
+    halves = corpus.bags.selectExpr("article_id", "explode(array(slice(terms, 1, 4), slice(terms, 5, 99))) AS terms")
+    assert rows_of(replace(corpus, bags=halves).keywords()) == rows_of(corpus.keywords())
