@@ -27,6 +27,11 @@ def test_articles_are_shuffled_once_on_their_way_to_topics(spark, inputs):
     assert shuffles_of_text(spark, lambda: enrich.enrich_articles(articles, gazetteer, inputs.new_store())) == 1
 
 
+def test_articles_are_shuffled_once_on_their_way_to_a_table_split_by_day(spark, inputs):
+    articles, gazetteer = with_publication_date(inputs.table("articles", tables.ARTICLES)), inputs.gazetteer
+    assert shuffles_of_text(spark, lambda: enrich.enrich_to_table(articles, gazetteer, inputs.new_store())) == 1
+
+
 def test_archive_records_are_shuffled_once(spark, inputs):
     files, gazetteer = inputs.table("archive_files", tables.ARCHIVE_FILES), inputs.gazetteer
     assert shuffles_of_text(spark, lambda: enrich.enrich_archive(files, gazetteer, inputs.new_store())) == 1
