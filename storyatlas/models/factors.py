@@ -1,11 +1,12 @@
 """Where a topic model keeps its topics-by-terms matrix, and how a pass over the corpus renews it.
 
 The matrix grows with the vocabulary. As much of it as the broadcast limit allows is sent to every task, the
-commonest terms first. The rest stays a table and is joined to the blocks. Any such split gives the same model.
+commonest terms first. Of the rest, a term that only one block has stays with that block, and the others form a table
+that is joined to the blocks. Any such split gives the same model.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -15,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from storyatlas.execution import broadcast_limit, materialize, materialize_by, ship_with_tasks, unbounded
-from storyatlas.models.blocks import Block, lists_to_matrix, matrix_to_lists, unpack
+from storyatlas.execution import broadcast_limit, concurrently, materialize, materialize_by, ship_with_tasks, unbounded
+from storyatlas.models.blocks import Block, as_lists, lists_to_matrix, matrix_to_lists, unpack
 from storyatlas.models.solvers import Solver
 from storyatlas.operators.bags import positions_among
 from storyatlas.operators.skew import among_commonest
@@ -30,6 +33,9 @@ BlockFunction = Callable[[Block, np.ndarray], pa.RecordBatch]
 
 # The bytes that a broadcast term takes besides its letters and factors.
 _TERM_BYTES = 4
+# The terms that only one block has: their positions in it, their ``df``, and their factors, term after term.
+_OWN_TERMS = "block_id bigint, own_at array<int>, own_df array<bigint>, own_factors array<double>"
+_EVIDENCE = f"term string, sums array<double>, part binary, {_OWN_TERMS}"
 
 
 class Factors(ABC):
@@ -140,7 +146,10 @@ class BroadcastFactors(Factors):
 
 
 class _Placement(NamedTuple):
-    """The ``source`` blocks arranged for joins: themselves by ``block_id``, and their rare terms by ``term``."""
+    """The ``source`` blocks arranged for joins: themselves by ``block_id``, and their rare terms by ``term``.
+
+    A term ``is_own`` if no other block has it.
+    """
 
     source: DataFrame
     blocks: DataFrame
@@ -148,22 +157,40 @@ class _Placement(NamedTuple):
 
 
 class TableFactors(Factors):
-    """Factors of any size: the ``common`` ones, which are broadcast, and the ``rare`` ones as ``term, factors, df``.
+    """Factors of any size: the ``common`` ones, which are broadcast, and the rare ones, in materialized tables.
 
-    A rare term travels once for each of the few blocks that have it. The first pass partitions the corpus and
-    hands it on to the next factors, so later passes move only factors. The table must be materialized.
+    Rare terms start as ``joined`` rows of ``term, factors, df``, which travel once for each of the few blocks that
+    have them. The first pass partitions the corpus and hands it on to the next factors, so later passes move only
+    factors. It also packs each block's ``own`` terms into one row. Most rare terms are such, and their sums are
+    complete where they are found.
     """
 
-    def __init__(self, common: BroadcastFactors, rare: DataFrame, placement: _Placement | None = None) -> None:
+    def __init__(
+        self,
+        common: BroadcastFactors,
+        joined: DataFrame,
+        placement: _Placement | None = None,
+        own: DataFrame | None = None,
+    ) -> None:
         solver = common.solver
 
         def summaries(batches: Batches) -> Iterator[list[np.ndarray]]:
             for batch in batches:
                 yield [solver.summarize(lists_to_matrix(batch["factors"], solver.topics))]
 
-        (of_rare,) = tree_sum(rare.select("factors"), summaries, 8 * solver.topics**2) or [0]
+        rare = joined.select("factors") if own is None else joined.select("factors").union(own.select("own_factors"))
+        (of_rare,) = tree_sum(_one_task_per_core(rare), summaries, 8 * solver.topics**2) or [0]
         self.solver, self.summary = solver, common.summary + of_rare
-        self._common, self._rare, self._placement = common, rare, placement
+        self._common, self._joined, self._placement, self._own = common, joined, placement, own
+
+    @property
+    def _rare(self) -> DataFrame:
+        """``term, factors, df`` for all the terms that are not broadcast."""
+        if self._own is None:
+            return self._joined
+        factors = f"slice(own_factors, n * {self.solver.topics} + 1, {self.solver.topics})"
+        rows = f"inline(transform(own_at, (at, n) -> struct(terms[at] AS term, {factors} AS factors, own_df[n] AS df)))"
+        return self._joined.unionByName(self._placement.blocks.join(unbounded(self._own), "block_id").selectExpr(rows))
 
     def table(self) -> DataFrame:
         return self._common.table().union(self._rare.select("term", "factors"))
@@ -172,47 +199,74 @@ class TableFactors(Factors):
         terms, values = self._common.terms, blocks.sparkSession.sparkContext.broadcast(self._common.values)
 
         def apply(batches: Batches) -> Batches:
-            for block, factors, _ in _supplied_blocks(batches, terms, values):
-                yield function(block, factors)
+            for supplied in _supplied_blocks(batches, terms, values):
+                yield function(supplied.block, supplied.factors)
 
         return self._with_rare_factors(blocks).mapInArrow(apply, schema)
 
     def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
-        solver, summary = self.solver, self.summary
-        terms, values = self._common.terms, blocks.sparkSession.sparkContext.broadcast(self._common.values)
         if not self._has_placed(blocks):
-            arranged = materialize_by(blocks, "block_id"), materialize_by(self._rare_terms(blocks), "term")
-            self._placement = _Placement(blocks, *arranged)
+            is_own = F.expr("count(*) OVER (PARTITION BY term) = 1")
+            terms = materialize_by(self._rare_terms(blocks), "term").withColumn("is_own", is_own)
+            self._placement = _Placement(blocks, materialize_by(blocks, "block_id"), terms)
+        values = blocks.sparkSession.sparkContext.broadcast(self._common.values)
+        # The evidence serves only this pass, and a lost part of it can be found again from materialized tables.
+        found = self._evidence(blocks, values).persist()
+        try:
+            any_joined = found.agg(F.count("term")).first()[0] > 0
+            term_sums, totals = sum_parts(found, self._common.values.nbytes)
+            return self._updated(found, any_joined, term_sums, totals), totals
+        finally:
+            found.unpersist()
+            values.destroy()
+
+    def _evidence(self, blocks: DataFrame, values: Broadcast) -> DataFrame:
+        """``sums`` for each joined ``term`` of a block and for its own terms, and a task's ``part`` for the rest."""
+        solver, summary, terms = self.solver, self.summary, self._common.terms
+        schema = to_arrow_schema(StructType.fromDDL(_EVIDENCE))
+
+        def rows(count: int, **columns: Iterable) -> pa.RecordBatch:
+            return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema)
 
         def evidence(batches: Batches) -> Batches:
-            """The ``sums`` of each block's rare terms, and one ``part`` for all the common terms and the totals."""
             term_sums, totals = np.zeros_like(values.value), []
-            for block, factors, positions in _supplied_blocks(batches, terms, values):
-                own_sums, own_totals = solver.sums(block, factors, summary)
-                is_rare = positions < 0
-                term_sums[:, positions[~is_rare]] += own_sums[:, ~is_rare]
-                totals.append(own_totals)
-                rows = pa.record_batch(
-                    {
-                        "term": block.terms.filter(is_rare),
-                        "sums": matrix_to_lists(own_sums[:, is_rare]),
-                        "part": pa.nulls(is_rare.sum(), pa.binary()),
-                    }
-                )
-                yield rows
+            for block_id, block, factors, positions, own_df in _supplied_blocks(batches, terms, values):
+                sums, block_totals = solver.sums(block, factors, summary)
+                term_sums[:, positions[positions >= 0]] += sums[:, positions >= 0]
+                totals.append(block_totals)
+                if len(joined := np.flatnonzero((positions < 0) & (own_df == 0))):
+                    yield rows(len(joined), term=block.terms.take(joined), sums=matrix_to_lists(sums[:, joined]))
+                if len(own := np.flatnonzero(own_df).astype(np.int32)):
+                    packed = {"own_factors": [factors[:, own].T.ravel()], "sums": [sums[:, own].T.ravel()]}
+                    yield rows(1, block_id=[block_id], own_at=[own], own_df=[own_df[own]], **packed)
             if totals:
-                yield pa.RecordBatch.from_pylist([{"part": to_part([term_sums, sum(totals)])}], rows.schema)
+                yield rows(1, part=[to_part([term_sums, sum(totals)])])
 
-        supplied = _one_task_per_core(self._with_rare_factors(blocks))
-        found = materialize(supplied.mapInArrow(evidence, "term string, sums array<double>, part binary"))
-        term_sums, totals = sum_parts(found, self._common.values.nbytes)
-        values.destroy()
-        update = partial(solver.update, totals=totals)
-        added = F.array(*(F.expr(f"sum(sums[{topic}])") for topic in range(solver.topics))).alias("sums")
-        sums = found.where("term IS NOT NULL").groupBy("term").agg(added)
-        rare = self._map_terms(self._rare.join(unbounded(sums), "term"), update, "factors", "sums")
-        common = self._common.convert(solver, partial(update, term_sums=term_sums))
-        return TableFactors(common, materialize_by(rare, "term"), self._placement), totals
+        return _one_task_per_core(self._with_rare_factors(blocks)).mapInArrow(evidence, _EVIDENCE)
+
+    def _updated(self, found: DataFrame, any_joined: bool, term_sums: np.ndarray, totals: np.ndarray) -> Factors:
+        """The next factors, from the evidence that a pass has ``found`` and the sums of its parts."""
+        topics, update = self.solver.topics, partial(self.solver.update, totals=totals)
+
+        def update_own(batches: Batches) -> Batches:
+            for batch in batches:
+                factors = update(*(lists_to_matrix(batch[name], topics) for name in ("own_factors", "sums")))
+                packed = as_lists(pa.array(factors.T.ravel()), batch["sums"].value_lengths().to_numpy())
+                yield batch.select(["block_id", "own_at", "own_df"]).append_column("own_factors", packed)
+
+        def update_joined() -> DataFrame:
+            if not any_joined:
+                return found.sparkSession.sql("SELECT '' AS term, array(0D) AS factors, 0L AS df LIMIT 0")
+            added = F.array(*(F.expr(f"sum(sums[{topic}])") for topic in range(topics))).alias("sums")
+            sums = found.where("term IS NOT NULL").groupBy("term").agg(added)
+            # Both sides read one table. Spark renames its second reading, which would then miss the cached evidence.
+            rows = sums.join(unbounded(self._joined), "term")
+            return materialize_by(self._map_terms(rows, update, "factors", "sums"), "term")
+
+        own = found.where("block_id IS NOT NULL").drop("term", "part").mapInArrow(update_own, _OWN_TERMS)
+        joined, own = concurrently(update_joined, partial(materialize, own))
+        common = self._common.convert(self.solver, partial(update, term_sums=term_sums))
+        return TableFactors(common, joined, self._placement, own)
 
     def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> Factors:
         """Fewer topics leave room to broadcast more terms, and maybe all."""
@@ -237,12 +291,17 @@ class TableFactors(Factors):
         return blocks.select("block_id", "terms").mapInArrow(listed, "block_id bigint, position int, term string")
 
     def _with_rare_factors(self, blocks: DataFrame) -> DataFrame:
-        """Add to each block its ``rare`` terms' positions and factors."""
-        blocks, terms = self._placement[1:] if self._has_placed(blocks) else (blocks, self._rare_terms(blocks))
+        """Add to each block the positions and factors of its ``joined`` terms, and those of its own if it has any."""
+        if self._has_placed(blocks):
+            (_, blocks, terms), table = self._placement, self._joined
+            if self._own is not None:
+                blocks = blocks.join(unbounded(self._own), "block_id", "left")
+        else:
+            terms, table = self._rare_terms(blocks).withColumn("is_own", F.lit(False)), self._rare
         needed = (
-            terms.join(unbounded(self._rare), "term")
+            terms.join(unbounded(table), "term")
             .groupBy("block_id")
-            .agg(F.expr("collect_list(struct(position, factors)) AS rare"))
+            .agg(F.expr("collect_list(struct(position, factors, IF(is_own, df, 0L))) AS joined"))
         )
         return blocks.join(unbounded(needed), "block_id", "left")
 
@@ -271,17 +330,33 @@ def _positioned_blocks(batches: Batches, terms: Broadcast) -> Iterator[tuple[Blo
             yield block, positions_among(block.terms, terms.value) if known is None else known
 
 
-def _supplied_blocks(
-    batches: Batches, terms: Broadcast, values: Broadcast
-) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
-    """Each block with the factors of all its terms, and their positions among the common terms; -1 for rare ones."""
+class _Supplied(NamedTuple):
+    """A block with the ``factors`` of all its terms.
+
+    Attributes:
+        positions: where each term stands among the common ones; -1 for a rare one.
+        own_df: the ``df`` of each rare term that only this block has; 0 for any other.
+    """
+
+    block_id: int
+    block: Block
+    factors: np.ndarray
+    positions: np.ndarray
+    own_df: np.ndarray
+
+
+def _supplied_blocks(batches: Batches, terms: Broadcast, values: Broadcast) -> Iterator[_Supplied]:
     for batch in batches:
         for row in range(len(batch)):
             block = unpack(batch, row)
             positions = positions_among(block.terms, terms.value)
-            factors = np.zeros((len(values.value), len(positions)))
+            factors, own_df = np.zeros((len(values.value), len(positions))), np.zeros(len(positions), np.int64)
             factors[:, positions >= 0] = np.take(values.value, positions[positions >= 0], axis=1)
-            if batch["rare"][row].is_valid:
-                at, of_rare = batch["rare"][row].values.flatten()
-                factors[:, at.to_numpy()] = lists_to_matrix(of_rare, len(factors))
-            yield block, factors, positions
+            rare = [batch["joined"][row].values.flatten()] if batch["joined"][row].is_valid else []
+            if "own_at" in batch.column_names and batch["own_at"][row].is_valid:
+                rare.append([batch[name][row].values for name in ("own_at", "own_factors", "own_df")])
+            for at, of_rare, df in rare:
+                flat = of_rare.flatten() if isinstance(of_rare, pa.ListArray) else of_rare
+                factors[:, at.to_numpy()] = flat.to_numpy().reshape(-1, len(factors)).T
+                own_df[at.to_numpy()] = df.to_numpy()
+            yield _Supplied(batch["block_id"][row].as_py(), block, factors, positions, own_df)

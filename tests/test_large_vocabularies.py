@@ -1,11 +1,12 @@
 """Models that outgrow the broadcast limit give the same results, and move little more than smaller ones do."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from storyatlas.execution import planned_with
+from storyatlas.execution import planned_with, shared_folder
 from storyatlas.models import factors, saved
 from storyatlas.models.blocks import to_blocks
 from storyatlas.models.classifier import TextClassifier
@@ -192,3 +193,42 @@ def test_a_corpus_is_packed_without_a_join_while_its_packed_vocabulary_fits_the_
 
     packed = sum(len(term.encode()) + 12 for (term,) in rows_of(corpus.vocabulary.terms, "term"))
     assert [is_joined(packed), is_joined(packed - 1)] == [False, True]
+
+
+def bytes_written_by(spark, job) -> int:
+    """The size of the checkpoints that a job writes, without the compression that this session gives them."""
+    java, folder = spark._jvm.java.io, Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("*/rdd-*"))
+    kept_alive = job()
+    files = [str(path) for made in set(folder.glob("*/rdd-*")) - before for path in made.glob("part-*")]
+    streams = (spark._jvm.net.jpountz.lz4.LZ4BlockInputStream(java.FileInputStream(path)) for path in files)
+    size = sum(stream.transferTo(java.OutputStream.nullOutputStream()) for stream in streams)
+    del kept_alive
+    return size
+
+
+@pytest.fixture(scope="module")
+def long_tailed(spark, lexicon):
+    """Made-up articles, each with a common word, one that its neighbours share, and forty that no other has."""
+    bodies = [f"subject{n % 3} near{n // 4} " + " ".join(f"only{n}x{k}" for k in range(40)) for n in range(60)]
+    return Corpus.fit(articles_of(spark, bodies), lexicon)
+
+
+def test_a_pass_writes_the_factors_of_rare_terms_once_and_nothing_else(spark, long_tailed, broadcast_limit):
+    broadcast_limit(300)
+    blocks, (model,) = fit_models(long_tailed, Lda(5, max_passes=1))
+    factor_bytes = 8 * 5 * long_tailed.vocabulary.terms.count()
+    assert factor_bytes < bytes_written_by(spark, lambda: model.factors.advance(blocks)) < 1.5 * factor_bytes
+
+
+def test_terms_that_stay_with_their_block_serve_other_articles_too(corpus, broadcast_limit):
+    others = to_blocks(Corpus(corpus.bags.where("article_id % 2 = 0").repartition(3), corpus.vocabulary))
+
+    def results() -> list[np.ndarray]:
+        _, (model,) = fit_models(corpus, Nmf(3, max_passes=3))
+        return [np.array([row[-1] for row in rows_of(each)]) for each in (model.term_weights(), model.shares(others))]
+
+    wanted = results()
+    broadcast_limit(500)
+    for result, expectation in zip(results(), wanted):
+        np.testing.assert_allclose(result, expectation, atol=1e-8)
