@@ -145,40 +145,56 @@ def _stored(packed: DataFrame) -> DataFrame:
     return materialize(packed.withColumn("block_id", F.monotonically_increasing_id()))
 
 
-def _packed(counted: Block, term_weights: Iterable[float] = (), term_numbers: Iterable[int] = ()) -> Batches:
-    """A block of counts as one row, or none if it is empty. Weights are kept for each term, not for each entry."""
+def _compressed(values: np.ndarray) -> bytes:
+    """The fast codec that Spark uses for shuffles and checkpoints gains little on such numbers."""
+    return pa.compress(values.tobytes(), "zstd", asbytes=True) + values.nbytes.to_bytes(8)
+
+
+def _decompressed(stored: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(stored[:-8], int.from_bytes(stored[-8:]), "zstd"), dtype)
+
 
-    def narrowest(numbers: Iterable[int]) -> list[bytes]:
-        numbers = np.asarray(numbers, np.intp)
-        stored_as = np.min_scalar_type(numbers.max(initial=0))
-        return [numbers.astype(stored_as).tobytes() + bytes([stored_as.itemsize])]
+def _packed_numbers(numbers: Iterable[int]) -> bytes:
+    """Whole numbers in as few bytes as hold them, ordered by significance so that the high ones compress well."""
+    numbers = np.asarray(numbers, np.intp)
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    return _compressed(numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T) + bytes([width])
 
+
+def _unpacked_numbers(stored: bytes) -> np.ndarray:
+    by_significance = _decompressed(stored[:-1], np.uint8).reshape(stored[-1], -1)
+    return np.stack(by_significance, axis=1).ravel().view(f"<u{stored[-1]}").astype(np.intp)
+
+
+def _packed(counted: Block, term_weights: Iterable[float] = (), term_numbers: Iterable[int] = ()) -> Batches:
+    """A block of counts as one row, or none if it is empty. Weights are kept for each term, not for each entry.
+
+    Positions mostly rise, so the small steps between them are kept, going round to the first term after the last.
+    """
     if len(counted.ids):
         yield pa.record_batch(
             {
                 "ids": as_lists(counted.ids, [len(counted.ids)]),
                 "terms": as_lists(counted.terms, [len(counted.terms)]),
-                "sizes": narrowest(counted.sizes),
-                "columns": narrowest(counted.columns),
-                "counts": narrowest(counted.weights),
-                "weights": [np.asarray(term_weights, np.float64).tobytes()],
-                "term_numbers": narrowest(term_numbers),
+                "sizes": [_packed_numbers(counted.sizes)],
+                "columns": [_packed_numbers(np.diff(counted.columns, prepend=0) % len(counted.terms))],
+                "counts": [_packed_numbers(counted.weights)],
+                "weights": [_compressed(np.asarray(term_weights, np.float64))],
+                "term_numbers": [_packed_numbers(term_numbers)],
             }
         )
 
 
 def unpack(batch: pa.RecordBatch, row: int) -> Block:
     """The block in one row of a table: unit-length vectors if its terms have weights, and else counts."""
-
-    def numbers(name: str) -> np.ndarray:
-        stored = batch[name][row].as_py()
-        return np.frombuffer(stored[:-1], f"u{stored[-1]}").astype(np.intp)
-
-    sizes, columns, weights, known = map(numbers, ("sizes", "columns", "counts", "term_numbers"))
-    if len(term_weights := np.frombuffer(batch["weights"][row].as_py(), np.float64)):
+    ids, terms = batch["ids"][row].values, batch["terms"][row].values
+    sizes, steps, weights, known = (
+        _unpacked_numbers(batch[name][row].as_py()) for name in ("sizes", "columns", "counts", "term_numbers")
+    )
+    columns = np.cumsum(steps) % len(terms)
+    if len(term_weights := _decompressed(batch["weights"][row].as_py(), np.float64)):
         raw, article = weights * term_weights[columns], np.repeat(np.arange(len(sizes)), sizes)
         weights = raw / np.sqrt(np.bincount(article, raw * raw))[article]
-    ids, terms = batch["ids"][row].values, batch["terms"][row].values
     return Block(ids, terms, sizes, columns, weights, known if len(known) else None)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from storyatlas.execution import planned_with, shared_folder
 from storyatlas.models import factors, saved
-from storyatlas.models.blocks import to_blocks
+from storyatlas.models.blocks import to_blocks, unpack
 from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.solvers import Lda, Nmf
@@ -232,3 +232,19 @@ def test_terms_that_stay_with_their_block_serve_other_articles_too(corpus, broad
     broadcast_limit(500)
     for result, expectation in zip(results(), wanted):
         np.testing.assert_allclose(result, expectation, atol=1e-8)
+
+
+def test_a_packed_corpus_takes_under_a_byte_and_a_half_for_each_weight_and_loses_none(spark, lexicon):
+    rng = random.Random(0)
+    bodies = [" ".join(f"w{rng.randrange(600)}" for _ in range(150)) for _ in range(600)]
+    dense = Corpus.fit(articles_of(spark, [*bodies, "w1 " * 70_000 + "w2", "w2"]), lexicon)
+    wanted = rows_of(dense.weights(), "article_id", "term", "weight")
+    assert bytes_written_by(spark, lambda: to_blocks(dense)) < 1.5 * len(wanted)
+    blocks = [unpack(batch, row) for batch in to_blocks(dense).toArrow().to_batches() for row in range(len(batch))]
+    found = sorted(
+        entry
+        for block in blocks
+        for entry in zip(np.repeat(block.ids, block.sizes), block.terms.take(block.columns).to_pylist(), block.weights)
+    )
+    assert [entry[:2] for entry in found] == [entry[:2] for entry in wanted]
+    np.testing.assert_allclose([entry[2] for entry in found], [entry[2] for entry in wanted], rtol=1e-12)
