@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,20 +62,36 @@ class Factors(ABC):
 
 
 def hold_factors(table: DataFrame, solver: Solver, vocabulary: Vocabulary) -> Factors:
-    """Choose by the vocabulary's measured size where to keep its ``term, factors`` table."""
-    spark = table.sparkSession
-    no_terms = spark.sparkContext.broadcast(pa.array([], pa.string()))
-    common = BroadcastFactors(spark, solver, no_terms, np.zeros((solver.topics, 0)))
-    if vocabulary.size_with(8 * solver.topics) <= broadcast_limit(spark):
+    """Choose by its measured size where to keep the stored ``term, factors`` table of a vocabulary."""
+    common, limit = _no_factors(table.sparkSession, solver), broadcast_limit(table.sparkSession)
+    if vocabulary.size_with(8 * solver.topics) <= limit or (table.agg(F.sum(_bytes(solver))).first()[0] or 0) <= limit:
         return common.extended(table)
-    return _split(common, materialize(table.join(unbounded(vocabulary.terms.select("term", "df")), "term")))
+    return _split(common, materialize_by(table.join(unbounded(vocabulary.terms.select("term", "df")), "term"), "term"))
+
+
+def derive_factors(factors: Column, solver: Solver, vocabulary: Vocabulary) -> Factors:
+    """Hold factors that follow from the ``term`` alone. They are computed where they are needed, and never stored."""
+    terms = vocabulary.terms.select("term", "df")
+    common = _no_factors(terms.sparkSession, solver)
+    if vocabulary.size_with(8 * solver.topics) <= broadcast_limit(terms.sparkSession):
+        return common.extended(terms.withColumn("factors", factors))
+    return _split(common, materialize_by(terms, "term").withColumn("factors", factors))
+
+
+def _no_factors(spark: SparkSession, solver: Solver) -> "BroadcastFactors":
+    no_terms = spark.sparkContext.broadcast(pa.array([], pa.string()))
+    return BroadcastFactors(spark, solver, no_terms, np.zeros((solver.topics, 0)))
+
+
+def _bytes(solver: Solver) -> Column:
+    """What a ``term`` and its factors take in the broadcast."""
+    return F.octet_length("term") + _TERM_BYTES + 8 * solver.topics
 
 
 def _split(common: "BroadcastFactors", others: DataFrame, placement: "_Placement | None" = None) -> Factors:
     """Move the commonest of some materialized ``term, factors, df`` rows to the broadcast while it has room."""
-    row_size = F.octet_length("term") + _TERM_BYTES + 8 * common.solver.topics
     room = broadcast_limit(others.sparkSession) - common.size
-    is_common, fits = among_commonest(others, "term", "df", row_size, room)
+    is_common, fits = among_commonest(others, "term", "df", _bytes(common.solver), room)
     common = common.extended(others.where(is_common))
     return common if fits else TableFactors(common, others.where(~is_common), placement)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storyatlas.execution import concurrently, ship_with_tasks, unbounded
 from storyatlas.models.blocks import Block, as_lists, matrix_to_lists, to_blocks
-from storyatlas.models.factors import Factors, hold_factors
+from storyatlas.models.factors import Factors, derive_factors
 from storyatlas.models.solvers import Lda, Nmf, Svd, TopicSolver
 from storyatlas.operators.terms import Corpus, top_terms
 
@@ -108,8 +108,7 @@ def fit_models(corpus: Corpus, *solvers: TopicSolver, seed: int = 10) -> tuple[D
     """
     svd = Svd(max(solver.topics for solver in solvers) + _SPARE_DIRECTIONS)
     noise = F.array(*(F.expr(f"xxhash64(term, {seed}, {row}) / pow(2, 63)") for row in range(svd.topics)))
-    start = corpus.vocabulary.terms.select("term", noise.alias("factors"))
-    blocks, factors = concurrently(lambda: to_blocks(corpus), lambda: hold_factors(start, svd, corpus.vocabulary))
+    blocks, factors = concurrently(lambda: to_blocks(corpus), lambda: derive_factors(noise, svd, corpus.vocabulary))
     directions = TopicModel.fit(blocks, factors).factors
     sides = partial(svd.heavier_sides, summary=directions.summary)
 

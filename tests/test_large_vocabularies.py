@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storyatlas.execution import planned_with, shared_folder
 from storyatlas.models import factors, saved
@@ -248,3 +249,21 @@ def test_a_packed_corpus_takes_under_a_byte_and_a_half_for_each_weight_and_loses
     )
     assert [entry[:2] for entry in found] == [entry[:2] for entry in wanted]
     np.testing.assert_allclose([entry[2] for entry in found], [entry[2] for entry in wanted], rtol=1e-12)
+
+
+def test_a_saved_model_that_fits_the_broadcast_is_loaded_without_a_join(spark, corpus, broadcast_limit, tmp_path):
+    store = Store(spark, str(tmp_path))
+    _, (model,) = fit_models(corpus, Nmf(3, max_passes=1))
+    saved.save_topic_model(store, model, corpus.vocabulary)
+    broadcast_limit(10_000)
+    assert not any("SortMergeJoin" in dict(plan) for plan in plans_run_by(spark, lambda: saved.load_topic_model(store)))
+    broadcast_limit(2_000)
+    loaded = saved.load_topic_model(store).factors
+    assert isinstance(loaded, factors.TableFactors) and rows_of(loaded.table()) == rows_of(model.factors.table())
+
+
+def test_factors_that_follow_from_their_term_are_not_stored(spark, long_tailed, broadcast_limit):
+    broadcast_limit(300)
+    lengths, vocabulary = F.expr("array_repeat(double(length(term)), 15)"), long_tailed.vocabulary
+    written = bytes_written_by(spark, lambda: factors.derive_factors(lengths, Lda(15), vocabulary))
+    assert written < 8 * 15 * vocabulary.terms.count() / 2
