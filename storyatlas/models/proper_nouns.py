@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storyatlas.execution import broadcast_limit, materialize, total_bytes, unbounded
 from storyatlas.functions import text
 from storyatlas.operators.lexicon import Lexicon
+from storyatlas.operators.lookup import sparse_left_join
 from storyatlas.operators.skew import among_commonest
 from storyatlas.operators.tokens import neighbour_columns, segment_words
 from storyatlas.sources.store import Dataset, Store
@@ -55,11 +56,14 @@ def _words_in_context(articles: DataFrame, lexicon: Lexicon, by_segment: bool =
     )
 
 
-def _with_rare_shifts(articles: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
+def _with_rare_shifts(articles: DataFrame, lexicon: Lexicon, common: DataFrame, rare: DataFrame) -> DataFrame:
     """Add ``rare_shifts``: a map from each value that the article's cues may have to its shifts, if it is ``rare``."""
+    # A stop word is never tagged, so its ending can be rare in the model and yet stand in most articles.
+    ending = f"IF({lexicon.is_surely_stop_word('word')}, '', right(word, {_ENDING_LETTERS}))"
     values = (
         articles.select("article_id", F.explode_outer(text.words(text.without_soft_hyphens("detail"))).alias("word"))
-        .selectExpr("article_id", f"explode(array(lower(word), right(lower(word), {_ENDING_LETTERS}))) AS value")
+        .withColumn("word", F.lower("word"))
+        .selectExpr("article_id", f"explode(array(word, {ending})) AS value")
         .join(common, "value", "left_anti")
     )
     own = (
@@ -67,7 +71,7 @@ def _with_rare_shifts(articles: DataFrame, common: DataFrame, rare: DataFrame) -
         .groupBy("article_id")
         .agg(F.expr("map_from_entries(collect_set(struct(value, shifts))) AS rare_shifts"))
     )
-    return articles.join(unbounded(own), "article_id", "left").select(*articles.columns, "rare_shifts")
+    return sparse_left_join(articles, own, "article_id")
 
 
 @dataclass(frozen=True)
@@ -120,7 +124,8 @@ class ProperNounTagger:
         """The rows of ``clean_tokens`` with their ``spelling``, where ``is_candidate`` marks the proper nouns.
 
         Adds the ``probability`` of one. Of a model too large to broadcast only the commonest values are.
-        The others come to their article before it is cut up, so the text is shuffled once and its tokens never.
+        The others come to their article before it is cut up. So tokens are never shuffled, and a text only
+        if it may have such a value.
         """
         by_cue = ", ".join(f"coalesce(sum(shift) FILTER (WHERE cue = '{cue}'), 0D)" for cue in _CUE_WEIGHTS)
         model = self.shifts.groupBy("value").agg(F.expr("sum(seen) AS seen"), F.expr(f"array({by_cue}) AS shifts"))
@@ -132,7 +137,7 @@ class ProperNounTagger:
             is_common |= F.col("value") == ""
         common = F.broadcast(model.where(is_common).drop("seen"))
         if not fits:
-            articles = _with_rare_shifts(articles, common, model.where(~is_common))
+            articles = _with_rare_shifts(articles, lexicon, common, model.where(~is_common))
         words = _words_in_context(articles, lexicon, by_segment, look_ahead)
         kept = words.drop(*_CUE_WEIGHTS, "rare_shifts").columns
         odds = F.lit(self.prior)

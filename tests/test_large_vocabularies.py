@@ -14,7 +14,7 @@ from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.solvers import Lda, Nmf
 from storyatlas.models.topics import consensus_topics, fit_models
-from storyatlas.operators import places, terms, tree_sum
+from storyatlas.operators import lookup, places, terms, tree_sum
 from storyatlas.operators.terms import Corpus
 from storyatlas.reports import themes
 from storyatlas.sources.store import Store
@@ -267,3 +267,25 @@ def test_factors_that_follow_from_their_term_are_not_stored(spark, long_tailed,
     lengths, vocabulary = F.expr("array_repeat(double(length(term)), 15)"), long_tailed.vocabulary
     written = bytes_written_by(spark, lambda: factors.derive_factors(lengths, Lda(15), vocabulary))
     assert written < 8 * 15 * vocabulary.terms.count() / 2
+
+
+def test_rows_without_a_partner_stay_where_they_are_and_odd_keys_join_as_usual(spark, broadcast_limit):
+    rows = spark.range(2_000, numPartitions=1).selectExpr("nullif(id DIV 2, 7) AS key", "id")
+    extras = frame(spark, "key bigint, extra string", [(3, "a"), (3, "b"), (500, "c"), (None, "d"), (-1, "e")])
+    for limit in (10_000, 0):
+        broadcast_limit(limit)
+        joined = lookup.sparse_left_join(rows, extras, "key")
+        assert rows_of(joined) == rows_of(rows.join(extras, "key", "left"))
+        assert max(joined.rdd.glom().map(len).collect()) > 1_700
+
+
+def test_a_large_tagger_leaves_texts_without_rare_words_where_they_are(spark, reports, lexicon, broadcast_limit):
+    rare_endings = articles_of(spark, ["We bathe in Poland" + ", the Lahore and Lahore" * 50])
+    tagger = ProperNounTagger.fit(reports.union(rare_endings), lexicon)
+    body = "IF(id = 0, 'Rain hit Town7 and Finland', 'Crews reached Lahore and the Lahore') AS detail"
+    articles = spark.range(600, numPartitions=2).selectExpr("id AS article_id", "int(id DIV 300) AS read_by", body)
+    wanted = rows_of(tagger.tag(articles, lexicon))
+    broadcast_limit(1_500)
+    tagged = rows_of(tagger.tag(articles, lexicon).withColumn("tagged_by", F.spark_partition_id()))
+    assert [row[:-1] for row in tagged] == wanted
+    assert sum(row[1] == row[-1] for row in tagged) > 0.9 * len(tagged)
