@@ -278,7 +278,11 @@ def extract_archive(archive: DataFrame, gazetteer: Gazetteer, tagger: ProperNoun
         f"transform({name}.tags, tag -> struct('{name.title()}' AS section, tag.char_offset, tag.phrase, tag.tag_date))"
         for name in SECTIONS
     )
+    known = [*key, "link", "creation_date"]
     flat = written.selectExpr(
-        *key, "focus_location", "focus_time", "details.text AS details", f"concat({tags}) AS tags", "topics"
+        *known, "focus_location", "focus_time", "details.text AS details", f"concat({tags}) AS tags", "topics"
     )
-    return articles.select(*key, "link", "creation_date").join(unbounded(flat), key, "left")
+    # A record has all that its row needs, so only keys are shuffled to find the articles without one.
+    located = written.select(F.struct(*key).alias("article_id"))
+    others = articles.join(unbounded(located), "article_id", "left_anti").select(*known)
+    return flat.unionByName(others, allowMissingColumns=True)

@@ -2,11 +2,13 @@
 
 import pytest
 
+from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.operators.validation import with_publication_date
 from storyatlas.plans import enrich
+from storyatlas.queries.ingest import scan_archive
 from storyatlas.queries.inputs import Inputs
 from storyatlas.sources import tables
-from tests.support import plans_run_by
+from tests.support import exchanges_of, plans_run_by, rows_of
 
 
 @pytest.fixture
@@ -35,3 +37,11 @@ def test_articles_are_shuffled_once_on_their_way_to_a_table_split_by_day(spark,
 def test_archive_records_are_shuffled_once(spark, inputs):
     files, gazetteer = inputs.table("archive_files", tables.ARCHIVE_FILES), inputs.gazetteer
     assert shuffles_of_text(spark, lambda: enrich.enrich_archive(files, gazetteer, inputs.new_store())) == 1
+
+
+def test_extracted_records_are_returned_without_shuffling_their_text_again(spark, inputs):
+    tagger = ProperNounTagger.fit(inputs.articles, inputs.lexicon)
+    extracted = enrich.extract_archive(inputs.archive, inputs.gazetteer, tagger, inputs.new_store())
+    assert not any("details" in columns for columns in exchanges_of(extracted))
+    known = "file_path", "record_no", "link", "creation_date"
+    assert rows_of(extracted, *known) == rows_of(scan_archive(spark, inputs.folder), *known)
