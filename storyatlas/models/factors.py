@@ -30,6 +30,7 @@ from storyatlas.operators.tree_sum import Batches, sum_parts, to_part, tree_sum
 ship_with_tasks(__name__)
 
 BlockFunction = Callable[[Block, np.ndarray], pa.RecordBatch]
+TotalsTest = Callable[[np.ndarray], bool]
 
 # The bytes that a broadcast term takes besides its letters and factors.
 _TERM_BYTES = 4
@@ -53,8 +54,11 @@ class Factors(ABC):
         """Call a function on each block with the factors of that block's terms."""
 
     @abstractmethod
-    def advance(self, blocks: DataFrame) -> tuple["Factors", np.ndarray]:
-        """Make one pass over the corpus. Returns the next factors, and the totals seen under these."""
+    def advance(self, blocks: DataFrame, are_final: TotalsTest | None = None) -> tuple["Factors", np.ndarray]:
+        """Make one pass over the corpus. Returns the next factors, and the totals seen under these.
+
+        If the totals show that these factors ``are_final``, they are returned and no others are made.
+        """
 
     @abstractmethod
     def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> "Factors":
@@ -136,7 +140,7 @@ class BroadcastFactors(Factors):
 
         return blocks.mapInArrow(apply, schema)
 
-    def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
+    def advance(self, blocks: DataFrame, are_final: TotalsTest | None = None) -> tuple[Factors, np.ndarray]:
         solver, summary = self.solver, self.summary
         terms, values = self.terms, self._spark.sparkContext.broadcast(self.values)
 
@@ -154,6 +158,8 @@ class BroadcastFactors(Factors):
         sent_bytes = self._met and self._met * 8 * solver.topics
         term_sums, totals, (met,) = tree_sum(_one_task_per_core(blocks), evidence, self.values.nbytes, sent_bytes)
         values.destroy()
+        if are_final and are_final(totals):
+            return self, totals
         updated = solver.update(self.values, term_sums, totals)
         return BroadcastFactors(self._spark, solver, terms, updated, int(met)), totals
 
@@ -220,7 +226,7 @@ class TableFactors(Factors):
 
         return self._with_rare_factors(blocks).mapInArrow(apply, schema)
 
-    def advance(self, blocks: DataFrame) -> tuple[Factors, np.ndarray]:
+    def advance(self, blocks: DataFrame, are_final: TotalsTest | None = None) -> tuple[Factors, np.ndarray]:
         if not self._has_placed(blocks):
             is_own = F.expr("count(*) OVER (PARTITION BY term) = 1")
             terms = materialize_by(self._rare_terms(blocks), "term").withColumn("is_own", is_own)
@@ -231,6 +237,8 @@ class TableFactors(Factors):
         try:
             any_joined = found.agg(F.count("term")).first()[0] > 0
             term_sums, totals = sum_parts(found, self._common.values.nbytes)
+            if are_final and are_final(totals):
+                return self, totals
             return self._updated(found, any_joined, term_sums, totals), totals
         finally:
             found.unpersist()

@@ -34,12 +34,20 @@ class TopicModel:
         if not factors.summary.any():
             return cls(factors, 0, None)
         history = []
+
+        def is_done(shares: list[float | None]) -> bool:
+            return len(shares) >= solver.max_passes or solver.has_converged(shares)
+
+        def are_final(totals: np.ndarray) -> bool:
+            """A measured share describes the factors that went into the pass, so the last pass keeps those."""
+            explained = solver.explained(totals, factors.summary)
+            return explained is not None and is_done([*history, explained])
+
         while True:
-            advanced, totals = factors.advance(blocks)
+            advanced, totals = factors.advance(blocks, are_final)
             history.append(solver.explained(totals, factors.summary))
-            if len(history) >= solver.max_passes or solver.has_converged(history):
-                # A measured share describes the factors that went into the pass.
-                return cls(advanced if history[-1] is None else factors, len(history), history[-1])
+            if is_done(history):
+                return cls(advanced, len(history), history[-1])
             factors = advanced
 
     def term_weights(self) -> DataFrame:

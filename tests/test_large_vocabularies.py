@@ -13,7 +13,7 @@ from storyatlas.models.blocks import to_blocks, unpack
 from storyatlas.models.classifier import TextClassifier
 from storyatlas.models.proper_nouns import ProperNounTagger
 from storyatlas.models.solvers import Lda, Nmf
-from storyatlas.models.topics import consensus_topics, fit_models
+from storyatlas.models.topics import TopicModel, consensus_topics, fit_models
 from storyatlas.operators import lookup, places, terms, tree_sum
 from storyatlas.operators.terms import Corpus
 from storyatlas.reports import themes
@@ -289,3 +289,11 @@ def test_a_large_tagger_leaves_texts_without_rare_words_where_they_are(spark, re
     tagged = rows_of(tagger.tag(articles, lexicon).withColumn("tagged_by", F.spark_partition_id()))
     assert [row[:-1] for row in tagged] == wanted
     assert sum(row[1] == row[-1] for row in tagged) > 0.9 * len(tagged)
+
+
+def test_the_pass_that_only_measures_a_model_renews_no_factors(spark, corpus, broadcast_limit):
+    broadcast_limit(5_000)
+    blocks, (model,) = fit_models(corpus, Nmf(3, max_passes=1))
+    plans = plans_run_by(spark, lambda: TopicModel.fit(blocks, model.factors))
+    assert not any("sum(sums" in details for plan in plans for _, details in plan)
+    assert TopicModel.fit(blocks, model.factors).factors is model.factors
