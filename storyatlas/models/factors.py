@@ -92,12 +92,17 @@ def _bytes(solver: Solver) -> Column:
     return F.octet_length("term") + _TERM_BYTES + 8 * solver.topics
 
 
-def _split(common: "BroadcastFactors", others: DataFrame, placement: "_Placement | None" = None) -> Factors:
-    """Move the commonest of some materialized ``term, factors, df`` rows to the broadcast while it has room."""
+def _room_for(common: "BroadcastFactors", others: DataFrame) -> tuple[Column, bool]:
+    """A test for the commonest of some ``term, df`` rows that still fit the broadcast, and whether all do."""
     room = broadcast_limit(others.sparkSession) - common.size
-    is_common, fits = among_commonest(others, "term", "df", _bytes(common.solver), room)
+    return among_commonest(others, "term", "df", _bytes(common.solver), room)
+
+
+def _split(common: "BroadcastFactors", others: DataFrame) -> Factors:
+    """Move the commonest of some materialized ``term, factors, df`` rows to the broadcast while it has room."""
+    is_common, fits = _room_for(common, others)
     common = common.extended(others.where(is_common))
-    return common if fits else TableFactors(common, others.where(~is_common), placement)
+    return common if fits else TableFactors(common, others.where(~is_common))
 
 
 class BroadcastFactors(Factors):
@@ -293,9 +298,14 @@ class TableFactors(Factors):
         return TableFactors(common, joined, self._placement, own)
 
     def convert(self, solver: Solver, function: Callable[[np.ndarray], np.ndarray]) -> Factors:
-        """Fewer topics leave room to broadcast more terms, and maybe all."""
-        others = materialize(self._map_terms(self._rare, function, "factors"))
-        return _split(self._common.convert(solver, function), others, self._placement)
+        """Fewer topics leave room to broadcast more terms, and maybe all. Only those that stay rare are written."""
+        common, rare = self._common.convert(solver, function), self._rare
+        is_common, fits = _room_for(common, rare)
+        common = common.extended(self._map_terms(rare.where(is_common), function, "factors"))
+        if fits:
+            return common
+        others = self._map_terms(rare.where(~is_common), function, "factors")
+        return TableFactors(common, materialize(others), self._placement)
 
     def _has_placed(self, blocks: DataFrame) -> bool:
         return self._placement is not None and self._placement.source is blocks

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storyatlas.execution import planned_with, shared_folder
+from storyatlas.execution import planned_with
 from storyatlas.models import factors, saved
 from storyatlas.models.blocks import to_blocks, unpack
 from storyatlas.models.classifier import TextClassifier
@@ -198,10 +198,10 @@ def test_a_corpus_is_packed_without_a_join_while_its_packed_vocabulary_fits_the_
 
 def bytes_written_by(spark, job) -> int:
     """The size of the checkpoints that a job writes, without the compression that this session gives them."""
-    java, folder = spark._jvm.java.io, Path(shared_folder(spark).removeprefix("file:"))
-    before = set(folder.glob("*/rdd-*"))
+    java, folder = spark._jvm.java.io, Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
     kept_alive = job()
-    files = [str(path) for made in set(folder.glob("*/rdd-*")) - before for path in made.glob("part-*")]
+    files = [str(path) for made in set(folder.glob("rdd-*")) - before for path in made.glob("part-*")]
     streams = (spark._jvm.net.jpountz.lz4.LZ4BlockInputStream(java.FileInputStream(path)) for path in files)
     size = sum(stream.transferTo(java.OutputStream.nullOutputStream()) for stream in streams)
     del kept_alive
@@ -297,3 +297,12 @@ def test_the_pass_that_only_measures_a_model_renews_no_factors(spark, corpus, br
     plans = plans_run_by(spark, lambda: TopicModel.fit(blocks, model.factors))
     assert not any("sum(sums" in details for plan in plans for _, details in plan)
     assert TopicModel.fit(blocks, model.factors).factors is model.factors
+
+
+def test_factors_that_move_to_the_broadcast_are_not_written_on_their_way(spark, corpus, broadcast_limit):
+    broadcast_limit(10_000)
+    _, (model,) = fit_models(corpus, Lda(10, max_passes=1))
+    assert bytes_written_by(spark, lambda: model.factors.convert(Lda(2), lambda values: values[:2])) == 0
+    narrowed = model.factors.convert(Lda(2), lambda values: values[:2])
+    assert [type(model.factors), type(narrowed)] == [factors.TableFactors, factors.BroadcastFactors]
+    assert rows_of(narrowed.table()) == [(term, values[:2]) for term, values in rows_of(model.factors.table())]
